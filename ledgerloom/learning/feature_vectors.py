@@ -1,0 +1,38 @@
+"""Linear models over hashed features: a row's score is the sum of its features' vectors."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def summed_vectors(
+    spark: SparkSession,
+    features: np.ndarray,
+    vectors: np.ndarray,
+    finish: Callable[[np.ndarray], pa.Array],
+    result_type: str,
+) -> Callable[[Column | str], Column]:
+    """A function from a column of feature lists to ``finish`` of their summed vectors.
+
+    ``features`` are hash buckets, each with its row in ``vectors``; any other adds nothing. The
+    number of buckets bounds what is broadcast, however much data the model was trained on.
+    """
+    row_of_feature = np.full(features.max(initial=0) + 2, -1, np.int32)
+    row_of_feature[features] = np.arange(len(features))
+    model = spark.sparkContext.broadcast((row_of_feature, vectors.T.astype(np.float32, order="C")))
+
+    @F.arrow_udf(result_type)
+    def summed(feature_lists: pa.Array) -> pa.Array:
+        rows, axes = model.value
+        found = rows.take(feature_lists.flatten().to_numpy(), mode="clip")
+        owners = feature_lists.value_parent_indices().to_numpy()[found >= 0]
+        found = found[found >= 0]
+        sums = [np.bincount(owners, axis[found], len(feature_lists)) for axis in axes]
+        return finish(np.column_stack(sums))
+
+    return summed
