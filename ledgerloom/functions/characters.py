@@ -32,7 +32,13 @@ _CUT = "\x00"
 
 
 def trim_space(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(_has_visible_ends(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def trim_to_null(text: Column) -> Column:
+    """The trimmed text, or null if it is blank."""
+    trimmed = non_empty(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(_has_visible_ends(text), text).otherwise(trimmed)
 
 
 def non_empty(text: Column) -> Column:
@@ -94,3 +100,9 @@ def any_of(words: Iterable[str]) -> str:
 def whole_word(words: Iterable[str]) -> str:
     """A pattern for any of the words, where no other word character touches it."""
     return f"{WORD_START}{any_of(words)}{WORD_END}"
+
+
+def _has_visible_ends(text: Column) -> Column:
+    """Most texts begin and end in visible ASCII, which is far cheaper to see than to trim."""
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))

@@ -44,8 +44,9 @@ def all_present(values: Iterable[Column | str]) -> Column:
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    """The names, which have no comma, whose condition holds; in the order given."""
+    listed = F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+    return F.array_remove(F.split(listed, ","), "")
 
 
 def folder_name(value: Column) -> Column:

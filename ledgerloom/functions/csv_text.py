@@ -25,15 +25,12 @@ def csv_records(text: Column) -> Column:
     return matches(text, _RECORD)
 
 
-def plain_cells(record: Column) -> Column:
-    """The cells of a record, still in their quotes; see ``unquote``."""
-    return F.when(record.contains('"'), matches(F.concat(record, F.lit(",")), _CELL, 1)).otherwise(
-        F.split(record, ",")
-    )
-
-
-def unquote(cell: Column) -> Column:
-    """The text of a cell; null if it is empty."""
-    is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
-    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(is_quoted, inner).otherwise(cell)
+def csv_cells(record: Column) -> Column:
+    """The texts of a record's cells. Most records have no quotes, and are simply split."""
+    quoted = matches(F.concat(record, F.lit(",")), _CELL, 1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
+
+
+def _unquote(cell: Column) -> Column:
+    inner = F.regexp_replace(cell, r'\A"|"(")|"\z', "$1")
+    return F.when(cell.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(cell)

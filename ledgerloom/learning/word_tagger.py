@@ -12,16 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.characters import replace_in_order
-from ledgerloom.functions.columns import computed_once, or_empty
+from ledgerloom.functions.columns import computed_once
 from ledgerloom.learning.feature_vectors import summed_vectors
+from ledgerloom.operators.relational import exploded
 
 FEATURE_BUCKETS = 2**20
 MOST_LABELS = 64
 
-# A word's shape: X for capitals, x for small letters, 9 for digits, at most two in a row.
-_SHAPE_RULES = [(r"\p{Lu}", "X"), (r"\p{Ll}", "x"), (r"\p{Nd}", "9"), (r"(.)\1\1++", "$1$1")]
-
 
 def fit_tagger(sequences: DataFrame) -> DataFrame:
     """The model for sequences of ``words`` and ``labels``. A null in either teaches nothing."""
@@ -87,15 +84,29 @@ def _word_contexts(sequences: DataFrame) -> DataFrame:
         F.pmod(F.hash(F.lit(number), *parts), FEATURE_BUCKETS)
         for number, parts in enumerate(templates)
     )
+    described = sequences.withColumns(
+        {
+            "_lowered": F.transform("words", lambda word: F.hash(F.lower(word))),
+            "_shapes": F.transform("words", _shape),
+        }
+    )
     return (
-        sequences.select(
-            "*",
-            F.transform("words", lambda word: F.hash(F.lower(word))).alias("_lowered"),
-            F.transform("words", lambda word: F.hash(replace_in_order(word, _SHAPE_RULES))).alias(
-                "_shapes"
-            ),
-        )
-        .select("*", F.posexplode(or_empty("words")).alias("place", "word"))
+        exploded(described, "words", "place", "word")
         .where(F.col("word").isNotNull())
         .withColumn("features", F.array(*features))
     )
+
+
+def _shape(word: Column) -> Column:
+    """The classes of a word's first and last character: ``Mills`` is ``Xx``, ``12.`` is ``9.``."""
+
+    def character_class(character: Column) -> Column:
+        return (
+            F.when(character.between("a", "z"), "x")
+            .when(character.between("0", "9"), "9")
+            .when(character != F.lower(character), "X")
+            .when(character != F.upper(character), "x")
+            .otherwise(character)
+        )
+
+    return F.hash(*(character_class(F.substring(word, place, 1)) for place in (1, -1)))

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cells import number_or_zero, parse_date
-from ledgerloom.functions.characters import trim_space
+from ledgerloom.functions.characters import non_empty, trim_space
 from ledgerloom.functions.columns import constant_map
-from ledgerloom.operators.csv_files import cell_at, data_rows, open_csv
+from ledgerloom.operators.csv_files import data_rows, open_csv
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def header_mappings(files: DataFrame) -> DataFrame:
         .select(
             *files.drop("content").columns,
             (F.col("_place") + 1).alias("column_no"),
-            F.col("_column.header").alias("header"),
+            non_empty(F.col("_column.header")).alias("header"),
             field.alias("field_name"),
             (field.isNotNull() & (columns_of_field > 1)).alias("competing"),
         )
@@ -71,21 +71,14 @@ def declared_records(files: DataFrame, data_type: str) -> DataFrame:
     """
     fields = DECLARED_FIELDS[data_type]
 
-    def places(field: Field) -> Column:
-        return F.array_compact(F.transform("_fields", lambda at, i: F.when(at == field.name, i)))
-
     def leftmost_text(field: Field) -> Column:
-        texts = F.transform(f"_at_{field.name}", lambda place: trim_space(cell_at(place)))
-        return F.get(F.filter(texts, lambda text: text != ""), 0)
+        own = F.filter("texts", lambda text, at: (F.get("_fields", at) == field.name) & (text != ""))
+        return F.get(own, 0).alias(field.name)
 
-    opened = _open_with_fields(files.where(F.col("data_type") == data_type))
     return (
-        data_rows(opened.withColumns({f"_at_{field.name}": places(field) for field in fields}))
-        .select(
-            *files.drop("content", "data_type").columns,
-            "row_no",
-            *(leftmost_text(field).alias(field.name) for field in fields),
-        )
+        data_rows(_open_with_fields(files.where(F.col("data_type") == data_type)))
+        .withColumn("texts", F.transform("cells", trim_space))
+        .select(*files.drop("content", "data_type").columns, "row_no", *map(leftmost_text, fields))
         .withColumns({field.name: field.read(F.col(field.name)) for field in fields if field.read})
     )
 

@@ -12,7 +12,7 @@ from ledgerloom.functions.times import SECONDS_PER_DAY
 from ledgerloom.functions.vectors import is_usable
 from ledgerloom.operators.fusion import hybrid_hits
 from ledgerloom.operators.relational import top_per_group
-from ledgerloom.operators.sales import LINE_COLUMNS, check_sales_rows, latest_lines, sales_records
+from ledgerloom.operators.sales import latest_lines, storable_lines
 from ledgerloom.operators.scopes import in_period, packed_scope
 from ledgerloom.operators.text_search import HITS, query_terms
 from ledgerloom.session import checkpointed
@@ -79,7 +79,7 @@ def _product_sales(requests: DataFrame, sales_rows: DataFrame) -> DataFrame:
     """Per request and product, the sales of its business on the days that start in its period."""
     own_rows = sales_rows.join(requests.select("business_id"), "business_id", "left_semi")
     daily = (
-        latest_lines(sales_records(check_sales_rows(own_rows), LINE_COLUMNS))
+        latest_lines(storable_lines(own_rows))
         .groupBy("business_id", "product", "sale_date")
         .agg(
             F.count("*").alias("records"),

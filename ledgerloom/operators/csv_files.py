@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.characters import non_empty
 from ledgerloom.functions.charsets import decode_utf8
-from ledgerloom.functions.columns import or_empty
-from ledgerloom.functions.csv_text import csv_records, is_readable_csv, plain_cells, unquote
+from ledgerloom.functions.csv_text import csv_cells, csv_records, is_readable_csv
+from ledgerloom.operators.relational import exploded
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
@@ -29,27 +30,22 @@ def open_csv(files: DataFrame) -> DataFrame:
     return (
         files.where(is_readable_csv(F.col("content")))
         .withColumn("_lines", csv_records(decode_utf8(F.col("content"))))
-        .withColumn("header", F.transform(plain_cells(F.get(lines, 0)), unquote))
+        .withColumn("header", csv_cells(F.get(lines, 0)))
         .withColumn("records", F.slice(lines, 2, F.size(lines)))
         .drop("content", "_lines")
     )
 
 
 def data_rows(opened: DataFrame) -> DataFrame:
-    """One row per record of the opened files, with ``row_no`` from 1; read it with ``cell_at``."""
+    """One row per record of the opened files, with ``row_no`` from 1 and its ``cells``."""
     return (
-        opened.select("*", F.posexplode(or_empty("records")).alias("_place", "_record"))
+        exploded(opened, "records", "_place", "_record")
         .withColumn("row_no", F.col("_place").cast("bigint") + 1)
-        .withColumn("cells", plain_cells(F.col("_record")))
+        .withColumn("cells", csv_cells(F.col("_record")))
         .drop("header", "records", "_place", "_record")
     )
 
 
-def cell_at(place: Column) -> Column:
-    """The text of a data row's cell, counting from 0; null if it is empty or absent."""
-    return unquote(F.get("cells", place))
-
-
 def read_by_header(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Data rows with one text column for each entry ``column: header``.
 
@@ -66,5 +62,5 @@ def read_by_header(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return data_rows(open_csv(files).withColumns(places)).select(
         *files.drop("content").columns,
         "row_no",
-        *(cell_at(F.col(f"_at_{name}")).alias(name) for name in headers),
+        *(non_empty(F.get("cells", f"_at_{name}")).alias(name) for name in headers),
     )

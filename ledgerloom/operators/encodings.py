@@ -21,7 +21,7 @@ from ledgerloom.functions.charsets import (
     WINDOWS_1252,
     marked_encoding,
 )
-from ledgerloom.functions.columns import constant_map
+from ledgerloom.functions.columns import computed_once, constant_map
 from ledgerloom.operators.relational import join_hot_keys
 from ledgerloom.operators.storage import with_decoded_text
 
@@ -58,7 +58,7 @@ def guess_encodings(files: DataFrame) -> DataFrame:
     unmarked = (
         files.where(marked_encoding(F.col("content")).isNull())
         .withColumn("octets", F.decode("content", "iso-8859-1"))
-        .withColumn("evident", _evident_encoding(F.col("content"), F.col("octets")))
+        .withColumn("evident", computed_once(_evident_encoding(F.col("content"), F.col("octets"))))
     )
     is_evident = F.col("evident").isNotNull()
     return (

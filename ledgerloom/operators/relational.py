@@ -17,6 +17,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def exploded(rows: DataFrame, values: Column | str, place: str, element: str) -> DataFrame:
+    """One row per element of a list, with its place from 0.
+
+    A plain explode makes Spark add a filter for empty lists and push it towards the scan, which
+    computes a derived list a second time. An outer explode does not.
+    """
+    return rows.select("*", F.posexplode_outer(values).alias(place, element)).where(
+        F.col(place).isNotNull()
+    )
+
+
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     """All rows if there are at most ``limit``; otherwise None, and the caller must join."""
     found = rows.take(limit + 1)
@@ -28,9 +39,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Adaptive execution would make the same choice, but only after shuffling the large side.
     """
+    return measured(rows)[0]
+
+
+def measured(rows: DataFrame, *summaries: Column) -> tuple:
+    """``broadcast_if_small``, followed by the values of some aggregates from the same pass."""
     row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns))) + 8 * len(rows.columns)
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= MOST_BROADCAST_BYTES else rows
+    size, *values = rows.agg(F.sum(row_bytes), *summaries).first()
+    return (F.broadcast(rows) if (size or 0) <= MOST_BROADCAST_BYTES else rows, *values)
 
 
 def join_hot_keys(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import PARTIALLY_PROCESSED, PROCESSED, ROW_KEY, SKIPPED, UPLOAD_KEY
 from ledgerloom.functions.cells import number_or_zero, parse_date
-from ledgerloom.functions.characters import non_empty, trim_space
+from ledgerloom.functions.characters import trim_to_null
 from ledgerloom.functions.columns import all_present, computed_once, names_where
 from ledgerloom.operators.relational import join_hot_keys, latest_per_key
 
@@ -39,7 +39,8 @@ SALE_COLUMNS = ["product", "customer_id", *NUMBER_CELLS, "payment_method", "sale
 RECORD_COLUMNS = [*ROW_KEY, "business_region", "subscription_type", *SALE_COLUMNS, "status"]
 
 # A file that is sent again under its name writes to the same lines.
-LINE_KEY = ["business_id", "file_name", "row_no"]
+FILE_KEY = ["business_id", "file_name"]
+LINE_KEY = [*FILE_KEY, "row_no"]
 LINE_COLUMNS = [*LINE_KEY, "upload_timestamp", *SALE_COLUMNS]
 
 MISSING_FIELDS = "missing_fields"
@@ -51,19 +52,16 @@ ROW_COUNTS = ["rows_read", "rows_skipped", "rows_failed", "rows_stored"]
 
 
 def with_trimmed_cells(rows: DataFrame) -> DataFrame:
-    """Trim the required cells, making blank ones null. The cells as typed stay as ``raw_*``."""
-    return rows.withColumns(
-        {f"raw_{name}": F.col(name) for name in SALES_HEADERS}
-        | {name: non_empty(trim_space(F.col(name))) for name in REQUIRED_CELLS}
-    ).drop("category")
+    """Trim the required cells, making blank ones null."""
+    return rows.withColumns({name: trim_to_null(F.col(name)) for name in REQUIRED_CELLS})
 
 
 def check_sales_rows(rows: DataFrame) -> DataFrame:
     """Type every row's cells, and add the ``reason`` why it cannot be stored, or null.
 
-    An invalid number becomes 0.0 and rejects nothing; an invalid date becomes null.
+    An invalid number becomes 0.0 and rejects nothing; an invalid date becomes null. The cells as
+    they were typed stay as ``raw_*``.
     """
-    missing = names_where({SALES_HEADERS[name]: F.isnull(name) for name in REQUIRED_CELLS})
     quantity = F.col("quantity")
     reason = (
         F.when(~F.col("_is_complete"), MISSING_FIELDS)
@@ -71,17 +69,16 @@ def check_sales_rows(rows: DataFrame) -> DataFrame:
         .when((quantity <= -(2**31) - 1) | (quantity >= 2**31), QUANTITY_OUT_OF_RANGE)
     )
     return (
-        with_trimmed_cells(rows)
+        with_trimmed_cells(rows.withColumns({f"raw_{name}": F.col(name) for name in SALES_HEADERS}))
         .withColumns(
             {
                 "_is_complete": all_present(REQUIRED_CELLS),
-                "missing_fields": missing,
                 "sale_date": parse_date(F.col("sale_date")),
                 **{name: number_or_zero(F.col(name)) for name in NUMBER_CELLS},
             }
         )
         .withColumn("reason", computed_once(reason))
-        .drop("_is_complete")
+        .drop("_is_complete", "category")
     )
 
 
@@ -109,41 +106,35 @@ def sales_records(checked: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -
 
 def rejected_rows(checked: DataFrame, *file_columns: str) -> DataFrame:
     """The other rows, with the reason, the missing fields and every cell as it was typed."""
+    missing = names_where(
+        {SALES_HEADERS[name]: trim_to_null(F.col(f"raw_{name}")).isNull() for name in REQUIRED_CELLS}
+    )
     return checked.where(F.col("reason").isNotNull()).select(
         *ROW_KEY,
         *file_columns,
         "reason",
-        "missing_fields",
+        missing.alias("missing_fields"),
         *(f"raw_{name}" for name in SALES_HEADERS),
     )
 
 
-def latest_lines(lines: DataFrame, **totals: Column) -> DataFrame:
-    """For each line of each file name, the record of the latest upload that could store it."""
-    return latest_per_key(lines, LINE_KEY, ["upload_timestamp"], **totals)
+def storable_lines(rows: DataFrame) -> DataFrame:
+    """The storable ones of some raw rows, as lines of their file."""
+    return sales_records(check_sales_rows(rows), LINE_COLUMNS)
 
 
-def changed_lines(stored: DataFrame, incoming: DataFrame, all_writes: DataFrame) -> DataFrame:
-    """The lines that ``incoming`` touches, each with its latest record and number of ``writes``.
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """For each line of each file name, the record of the latest upload that could store it."""
+    return latest_per_key(lines, LINE_KEY[::-1], ["upload_timestamp"]).select(*LINE_COLUMNS)
 
-    ``all_writes`` has one row per line and upload, the incoming ones included. The three inputs
-    meet in a single aggregation.
-    """
-    record = F.struct("upload_timestamp", *SALE_COLUMNS).alias("record")
-    evidence = (
-        incoming.select(*LINE_KEY, record, F.lit(True).alias("is_touched"))
-        .unionByName(stored.select(*LINE_KEY, record), allowMissingColumns=True)
-        .unionByName(all_writes.select(*LINE_KEY), allowMissingColumns=True)
-    )
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The file names under which a business made more than one upload."""
     return (
-        evidence.groupBy(*LINE_KEY)
-        .agg(
-            F.max_by("record", "record.upload_timestamp").alias("latest"),
-            F.count_if(F.col("record").isNull()).alias("writes"),
-            F.bool_or("is_touched").alias("is_touched"),
-        )
-        .where("is_touched")
-        .select(*LINE_KEY, "latest.*", "writes")
+        lines.groupBy(*FILE_KEY)
+        .agg((F.min("upload_timestamp") < F.max("upload_timestamp")).alias("is_resent"))
+        .where("is_resent")
+        .select(*FILE_KEY)
     )
 
 

@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.characters import NOT_SPACE, WORD, WORD_END, WORD_START, matches
-from ledgerloom.operators.relational import join_hot_keys
+from ledgerloom.functions.characters import SPACE, WORD, WORD_END, WORD_START, matches
+from ledgerloom.operators.relational import broadcast_if_small
+from ledgerloom.session import checkpointed
 
 MOST_EDITS = 2
 
@@ -53,18 +54,23 @@ def corrected_texts(texts: DataFrame, key: str, suggestions: DataFrame) -> DataF
 
     The words are joined by single spaces, with none before a punctuation mark.
     """
-    token = F.col("token")
-    tokens = texts.select(
-        key,
-        F.col("text").isNotNull().alias("has_text"),
-        F.posexplode_outer(matches(F.col("text"), f"{WORD}++|{NOT_SPACE}")).alias("place", "token"),
-    ).withColumn("word", F.when(token.rlike(rf"\A{_SPELLABLE}\z"), F.lower(token)))
-    corrections = suggestions.where(F.col("suggestion").isNotNull()).select("word", "suggestion")
-    gap = F.when((F.col("place") > 0) & token.rlike(rf"\A{WORD}"), " ").otherwise("")
-    piece = F.struct("place", F.concat(gap, F.coalesce("suggestion", token)).alias("text"))
-    text = F.array_join(F.sort_array(F.collect_list(piece))["text"], "")
+    spaced = F.ltrim(F.regexp_replace("text", f"{SPACE}*+({WORD}++)", " $1"))
+    # Each piece is a spellable word, if one starts there, and all that comes before the next one.
+    pieces = F.split(
+        F.regexp_replace(spaced, f"{SPACE}++(?!{WORD})", ""), f" (?={_SPELLABLE}{WORD_END})"
+    )
+    spelling = F.regexp_extract("piece", rf"\A{_SPELLABLE}{WORD_END}", 0)
+    words = texts.select(
+        key, F.col("text").isNotNull().alias("has_text"), F.posexplode_outer(pieces).alias("place", "piece")
+    ).withColumn("word", F.lower(spelling))
+    corrections = checkpointed(
+        suggestions.where(F.col("suggestion").isNotNull()).select("word", "suggestion")
+    )
+    corrected = F.concat("suggestion", F.substr("piece", F.length(spelling) + 1))
+    placed = F.struct("place", F.coalesce(corrected, "piece").alias("piece"))
+    text = F.array_join(F.sort_array(F.collect_list(placed))["piece"], " ")
     return (
-        join_hot_keys(tokens, corrections, ["word"], "left")
+        words.join(broadcast_if_small(corrections), "word", "left")
         .groupBy(key, "has_text")
         .agg(
             F.when(F.col("has_text"), text).alias("corrected_text"),

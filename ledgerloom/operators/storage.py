@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.conventions import OBJECT_KEY
 from ledgerloom.functions.charsets import decode, detect_encoding
 from ledgerloom.functions.object_keys import KEY_PARTS, key_fields
-from ledgerloom.operators.relational import broadcast_if_small, join_hot_keys, latest_per_key
+from ledgerloom.operators.relational import join_hot_keys, latest_per_key, measured
 from ledgerloom.session import checkpointed
 
 VERSION_ORDER = ["last_modified", "object_id"]
@@ -27,12 +27,15 @@ def fetch_contents(files: DataFrame, objects: DataFrame) -> DataFrame:
     scanned. The files are then dealt out evenly, as many of them may name one object.
     """
     versions = current_versions(objects).select(*OBJECT_KEY, "object_id")
-    located = checkpointed(join_hot_keys(files, versions, OBJECT_KEY))
-    first_id, last_id = located.agg(F.min("object_id"), F.max("object_id")).first()
+    located, first_id, last_id = measured(
+        checkpointed(join_hot_keys(files, versions, OBJECT_KEY)),
+        F.min("object_id"),
+        F.max("object_id"),
+    )
     return (
         objects.where(F.col("object_id").between(first_id, last_id) & F.col("content").isNotNull())
         .select("object_id", "content")
-        .join(broadcast_if_small(located), "object_id")
+        .join(located, "object_id")
         .hint("rebalance")
     )
 

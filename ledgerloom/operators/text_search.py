@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_empty
 from ledgerloom.functions.segments import joined, search_terms
-from ledgerloom.operators.relational import join_hot_keys, top_per_group
+from ledgerloom.operators.relational import broadcast_if_small, exploded, join_hot_keys, top_per_group
 from ledgerloom.operators.scopes import ENTRY_SCOPE, EXACT_FILTERS, in_scope, packed_scope
 from ledgerloom.session import checkpointed
 
@@ -39,33 +39,31 @@ def postings(entries: DataFrame) -> DataFrame:
 
     An entry's occurrences are grouped by sorting them inside its row, which saves a shuffle.
     """
-    terms, ends, run = F.col("terms"), F.col("ends"), F.col("run")
+    in_order = F.col("occurrences")
     occurrences = F.transform(
         _entry_terms(), lambda term, at: F.struct(term.alias("term"), (at + 1).alias("position"))
     )
     run_ends = F.transform(
-        terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at + 1)
+        in_order,
+        lambda this, at: F.when(~this["term"].eqNullSafe(F.get(in_order, at + 1)["term"]), at + 1),
     )
-    start = F.coalesce(F.get(ends, run - 1), F.lit(0))
-    held = (
-        entries.select("entry_id", F.sort_array(occurrences).alias("sorted"))
-        .select("entry_id", F.col("sorted.term").alias("terms"), "sorted.position")
-        .withColumn("ends", F.array_compact(run_ends))
-        .select("*", F.posexplode(or_empty(ends)).alias("run", "end"))
-        .select(
-            terms[start].alias("term"),
-            "entry_id",
-            (F.col("end") - start).alias("term_count"),
-            F.slice("position", start + 1, F.col("end") - start).alias("positions"),
-            F.size(terms).alias("entry_length"),
-        )
+    runs = entries.select("entry_id", F.sort_array(occurrences).alias("occurrences")).select(
+        "entry_id", "occurrences.term", "occurrences.position", F.array_compact(run_ends).alias("ends")
+    )
+    start = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(0))
+    held = exploded(runs, "ends", "run", "end").select(
+        F.col("term")[start].alias("term"),
+        "entry_id",
+        (F.col("end") - start).alias("term_count"),
+        F.slice("position", start + 1, F.col("end") - start).alias("positions"),
+        F.size("term").alias("entry_length"),
     )
     holders = (
         entries.select(F.explode(F.array_distinct(_entry_terms())).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("entries_with_term"))
     )
-    return join_hot_keys(held, holders, ["term"])
+    return join_hot_keys(held, holders, ["term"], "left")
 
 
 def full_text_hits(entries: DataFrame, requests: DataFrame, k: int = HITS) -> DataFrame:
@@ -82,7 +80,7 @@ def full_text_hits(entries: DataFrame, requests: DataFrame, k: int = HITS) -> Da
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length)
     weight = F.col("rarity") * (SATURATION + 1) * F.col("uses") / (F.col("uses") + damping)
     scored = (
-        held.join(asked.join(rarities, "term"), "term")
+        held.join(broadcast_if_small(checkpointed(asked.join(rarities, "term"))), "term")
         .where(in_scope())
         .groupBy("request_id", "entry_id")
         .agg(F.sum(weight).alias("score"))
@@ -180,7 +178,7 @@ def _sharing_a_term(offered: DataFrame, requests: DataFrame) -> DataFrame:
     A pair is kept only at the first term that the two share, so none comes twice and no shuffle
     is needed to remove repeats.
     """
-    by_term = requests.select("*", F.posexplode(or_empty("asked")).alias("place", "term"))
+    by_term = exploded(requests, "asked", "place", "term")
     by_term = by_term.withColumn("asked_before", F.slice("asked", 1, F.col("place")))
     return (
         offered.withColumn("term", F.explode(F.array_distinct("terms")))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ledgerloom.conventions import INDEX_DIMENSION
 from ledgerloom.functions.matrices import as_matrix, unit_rows
 from ledgerloom.functions.vectors import is_usable
-from ledgerloom.operators.relational import join_hot_keys
 from ledgerloom.operators.scopes import ENTRY_SCOPE, REQUEST_SCOPE, scope_mask
 from ledgerloom.operators.text_search import HITS, ranked_hits
 
@@ -120,6 +119,7 @@ def nearest_in_cells(members: DataFrame, visitors: DataFrame, search: VectorSear
     is cut into slices on both sides, and each pair of slices is one task's tile, so no task holds
     more than about ``TILE_ROWS`` of either.
     """
+    # One row per cell, and there are at most vector_cells.MOST_CELLS.
     grid = (
         members.select("cell_id", F.lit(True).alias("is_member"))
         .union(visitors.select("cell_id", F.lit(False)))
@@ -139,7 +139,7 @@ def nearest_in_cells(members: DataFrame, visitors: DataFrame, search: VectorSear
 
     def in_tiles(rows: DataFrame, member_slice: Column, visitor_slice: Column) -> GroupedData:
         return (
-            join_hot_keys(rows, grid, ["cell_id"])
+            rows.join(F.broadcast(grid), "cell_id")
             .select(*rows.columns, member_slice, visitor_slice)
             .toDF(*rows.columns, "across", "down")
             .groupBy("cell_id", "across", "down")

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import ROW_KEY, UPLOAD_KEY
 from ledgerloom.operators import sales, sales_reports
-from ledgerloom.operators.relational import broadcast_if_small
-from ledgerloom.operators.sales import LINE_COLUMNS, LINE_KEY
+from ledgerloom.operators.relational import broadcast_if_small, union_all
+from ledgerloom.operators.sales import FILE_KEY, LINE_COLUMNS, LINE_KEY
 from ledgerloom.session import cached, checkpointed, run_together
 from ledgerloom.sources.inputs import read_spread, read_table
-from ledgerloom.sources.outputs import OutputFolder, OutputTable
-
-_FILE_KEY = ["business_id", "file_name"]
+from ledgerloom.sources.outputs import OutputFolder
 
 
 def clean_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +48,14 @@ def load_sales_records(
     registry = read_table(spark, data_dir, "file_registry")
     checked = sales.with_registry_context(_checked_rows(spark, data_dir), registry)
     table = output.table("bulk_sales_records", ROW_KEY)
-    rejected = sales.rejected_rows(checked, "file_name").distinct()
-    run_together(
+    records, rejected = run_together(
         spark,
-        lambda: table.upsert(sales.sales_records(checked).distinct()),
-        lambda: output.table("bulk_sales_rejects").replace(rejected),
-        lambda: output.table("bulk_sales_counts").replace(sales_reports.load_outcomes(checked)),
+        lambda: table.upsert(sales.sales_records(checked).distinct()).read(),
+        lambda: output.publish("bulk_sales_rejects", sales.rejected_rows(checked, "file_name").distinct()),
     )
-    return table.read()
+    fates = records.unionByName(rejected, allowMissingColumns=True)
+    output.table("bulk_sales_counts").replace(sales.row_counts(fates))
+    return records
 
 
 def upsert_sales_records(
@@ -76,25 +74,34 @@ def upsert_sales_records(
 
 
 def merge_sales_lines(output: OutputFolder, rows: DataFrame) -> None:
-    """Merge raw rows into ``sales_lines``, counting each line's ``writes``.
+    """Merge raw rows into ``sales_lines``, rewriting only the files that they belong to.
 
-    ``sales_line_writes`` lists every upload that ever wrote a line. The touched lines are
-    recounted from it rather than incremented, so a replayed or resumed merge changes nothing.
+    A line of a file sent once has one write. For the files sent again, ``sales_line_writes`` lists
+    every upload that wrote each line. Writes are counted from that list rather than incremented,
+    so a replayed or resumed merge changes nothing.
     """
+    table, ledger = output.table("sales_lines", FILE_KEY), output.table("sales_line_writes", FILE_KEY)
+    incoming = sales.storable_lines(rows)
+    stored = incoming.limit(0)
+    if table.exists():
+        touched = broadcast_if_small(checkpointed(rows.select(*FILE_KEY).distinct()))
+        stored = table.read().join(touched, FILE_KEY, "left_semi").select(*LINE_COLUMNS)
+
     write_key = [*LINE_KEY, "upload_timestamp"]
-    ledger, table = output.table("sales_line_writes"), output.table("sales_lines", LINE_KEY)
-    incoming = sales.sales_records(sales.check_sales_rows(rows), LINE_COLUMNS).distinct()
-    with cached(incoming):
-        files = broadcast_if_small(checkpointed(incoming.select(*_FILE_KEY).distinct()))
+    uploads = rows.select(*write_key).union(stored.select(*write_key))
+    resent = broadcast_if_small(checkpointed(sales.resent_files(uploads)))
+
+    def of_resent_files(lines: DataFrame) -> DataFrame:
+        return lines.join(resent, FILE_KEY, "left_semi")
 
-        def of_these_files(source: OutputTable) -> DataFrame:
-            if not source.exists():
-                return incoming.limit(0)
-            return source.read().join(files, _FILE_KEY, "left_semi")
+    writes = [sales.storable_lines(of_resent_files(rows)), of_resent_files(stored)]
+    if ledger.exists():
+        writes.append(of_resent_files(ledger.read()))
+    ledger.upsert(union_all(lines.select(*write_key) for lines in writes).distinct())
 
-        writes = incoming.select(*write_key)
-        ledger.append(writes.join(of_these_files(ledger), write_key, "left_anti"))
-        table.upsert(sales.changed_lines(of_these_files(table), incoming, of_these_files(ledger)))
+    counts = of_resent_files(ledger.read()).groupBy(*LINE_KEY).agg(F.count("*").alias("writes"))
+    merged = sales.latest_lines(incoming.union(stored))
+    table.upsert(merged.join(counts, LINE_KEY, "left").fillna({"writes": 1}))
 
 
 def sales_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +116,8 @@ def sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each business's sales by month, a file sent again counting once."""
-    lines = sales.latest_lines(sales.sales_records(_checked_rows(spark, data_dir), LINE_COLUMNS))
-    return sales_reports.control_totals(lines)
+    lines = sales.storable_lines(read_spread(spark, data_dir, "raw_sales_rows"))
+    return sales_reports.control_totals(sales.latest_lines(lines))
 
 
 def approx_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:

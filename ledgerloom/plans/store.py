@@ -93,7 +93,7 @@ def _load_declared(
 ) -> DataFrame:
     output = OutputFolder(spark, output_dir)
     versions = storage.csv_objects(read_table(spark, data_dir, "stored_objects"), data_type)
-    current = versions.join(storage.current_versions(versions).select("object_id"), "object_id")
+    current = versions.join(storage.current_versions(versions), "object_id", "left_semi")
     with cached(current.hint("rebalance")) as files:
         contents = files.select("object_id", "business_id", "data_type", "content")
         records = output.publish(f"stored_{data_type}", declared_records(contents, data_type))

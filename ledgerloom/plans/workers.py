@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import INDEX_DIMENSION, SKIPPED, SNAPSHOT_TIME, UPLOAD_KEY
 from ledgerloom.operators import documents, processors, routing
+from ledgerloom.operators.column_aliases import DECLARED_FIELDS
 from ledgerloom.operators.models import ModelLoader
 from ledgerloom.operators.noise import business_profiles
 from ledgerloom.operators.registry import restated_rows
@@ -66,18 +67,16 @@ def load_sales_files(
     """Load the announced sales CSV files, and return the sales table.
 
     A bad row never fails its file. Writes ``sales_records``, the quarantines
-    ``rejected_messages`` and ``rejected_sales_rows``, ``file_outcomes`` and the ``registry``.
+    ``rejected_messages``, ``rejected_files`` and ``rejected_sales_rows``, and last
+    ``file_outcomes`` and the ``registry``.
     """
     output = OutputFolder(spark, output_dir)
     messages = read_queue(spark, data_dir, "work_messages", queue, queue_format)
     files = _accept_messages(output, messages).where(processors.is_sales_csv())
     objects = read_store(spark, data_dir, store, store_format)
-    with (
-        cached(fetch_contents(files, objects)) as fetched,
-        cached(processors.process_sales(fetched)) as sales,
-    ):
-        outcomes = checkpointed(processors.file_outcomes(files, fetched, row_counts(sales)))
-        _store(output, files, _sales_tables(sales))
+    with cached(fetch_contents(files, objects)) as fetched:
+        counts = _load_sales(output, files, fetched)
+        outcomes = checkpointed(processors.file_outcomes(files, fetched, counts))
     _record_outcomes(output, outcomes, read_table(spark, data_dir, "file_registry", registry))
     return output.read("sales_records")
 
@@ -180,40 +179,43 @@ def ingest_uploads_end_to_end(
 def _accept_messages(output: OutputFolder, messages: DataFrame) -> DataFrame:
     """Quarantine the invalid work messages, and return the files that the others announce."""
     with cached(check_work_messages(messages)) as checked:
-        files = checkpointed(announced_files(checked))
-        service_tables.rejected_messages(output).upsert(invalid_messages(checked))
+        files, _ = run_together(
+            output.spark,
+            lambda: checkpointed(announced_files(checked)),
+            lambda: service_tables.rejected_messages(output).upsert(invalid_messages(checked)),
+        )
     return files
 
 
 def _process_files(output: OutputFolder, files: DataFrame, objects: DataFrame) -> DataFrame:
-    """Fetch the files, store what every processor makes of them, and return their outcomes."""
-    with (
-        cached(fetch_contents(files.where(processors.is_supported()), objects)) as fetched,
-        cached(processors.process_sales(fetched)) as sales,
-    ):
-        chunks = checkpointed(processors.process_texts(fetched))
-        counts = [
-            row_counts(sales),
-            processors.other_csv_counts(fetched),
-            processors.chunk_counts(chunks),
-        ]
-        outcomes = checkpointed(processors.file_outcomes(files, fetched, *counts))
+    """Fetch the files, let every loader store and count its own, and return their outcomes."""
+    loaders = [_load_sales, _load_texts, _load_other_csv]
+    with cached(fetch_contents(files.where(processors.is_supported()), objects)) as fetched:
+        counts = run_together(output.spark, *(partial(load, output, files, fetched) for load in loaders))
+        return checkpointed(processors.file_outcomes(files, fetched, *counts))
+
+
+def _load_sales(output: OutputFolder, files: DataFrame, fetched: DataFrame) -> DataFrame:
+    with cached(processors.process_sales(fetched)) as checked:
         tables = {
-            **_sales_tables(sales),
-            "inventory": processors.process_declared(fetched, "inventory"),
-            "marketing": processors.process_declared(fetched, "marketing"),
-            "text_chunks": chunks.drop("chunk_text"),
-            "rejected_files": _rejected_files(outcomes),
+            "sales_records": sales_records(checked),
+            "rejected_sales_rows": rejected_rows(checked, "s3_key"),
         }
-        _store(output, files, tables)
-    return outcomes
+        counts, _ = run_together(
+            output.spark, lambda: checkpointed(row_counts(checked)), lambda: _store(output, files, tables)
+        )
+    return counts
 
 
-def _sales_tables(checked: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "sales_records": sales_records(checked),
-        "rejected_sales_rows": rejected_rows(checked, "s3_key"),
-    }
+def _load_texts(output: OutputFolder, files: DataFrame, fetched: DataFrame) -> DataFrame:
+    chunks = checkpointed(processors.process_texts(fetched).drop("chunk_text"))
+    _store(output, files, {"text_chunks": chunks})
+    return processors.chunk_counts(chunks)
+
+
+def _load_other_csv(output: OutputFolder, files: DataFrame, fetched: DataFrame) -> DataFrame:
+    _store(output, files, {name: processors.process_declared(fetched, name) for name in DECLARED_FIELDS})
+    return processors.other_csv_counts(fetched)
 
 
 def _rejected_files(outcomes: DataFrame) -> DataFrame:
@@ -238,9 +240,8 @@ def _record_outcomes(output: OutputFolder, outcomes: DataFrame, known_files: Dat
         registry = service_tables.registry(output, known_files)
         registry.upsert(restated_rows(registry.read(), outcomes.where(F.col("status") != SKIPPED)))
 
-    table = service_tables.per_upload(output, "file_outcomes")
-    run_together(
-        output.spark,
-        lambda: table.upsert(outcomes.select(*processors.OUTCOME_COLUMNS)),
-        restate_registry,
-    )
+    tables = {
+        "file_outcomes": outcomes.select(*processors.OUTCOME_COLUMNS),
+        "rejected_files": _rejected_files(outcomes),
+    }
+    run_together(output.spark, lambda: _store(output, outcomes, tables), restate_registry)

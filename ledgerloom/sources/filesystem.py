@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,13 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups of a Parquet file, from its footer."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def children(self) -> list[str]:
         """Names in the folder; none if it does not exist."""
         if not self.exists():
@@ -31,19 +40,13 @@ class Location:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
     def read_text(self) -> str:
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Write a new small file, which appears whole or not at all."""
         draft = self._path.suffix(".draft")
-        stream = self._system.create(draft, False)
-        try:
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.qualified())

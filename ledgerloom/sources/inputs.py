@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.conventions import ROW_KEY
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.schemas import TABLE_SCHEMAS
 
 QueueFormat = Literal["parquet", "envelopes"]
 StoreFormat = Literal["parquet", "files"]
 
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 LARGEST_FETCHABLE_BYTES = 1024 * 1024 * 1024
 
 ENVELOPE_SCHEMA = "Records array<struct<messageId: string, body: string>>"
@@ -35,15 +38,15 @@ def read_spread(
 ) -> DataFrame:
     """An input table for work that costs much per row.
 
-    A scan has at most one task per Parquet row group. A table too small to give each core one is
-    dealt out over the cores; a larger table is not shuffled.
+    A table too small for its scan to occupy most cores is dealt out over them by its row key. A
+    larger table is not shuffled.
     """
-    location = location or table_path(data_dir, name)
     table = read_table(spark, data_dir, name, location)
     cores = spark.sparkContext.defaultParallelism
-    if Location(spark, location).size() < cores * ROW_GROUP_BYTES:
-        return table.repartition(cores)
-    return table
+    files = table.inputFiles()
+    if len(files) >= cores or sum(_scan_tasks(spark, file) for file in files) >= 0.75 * cores:
+        return table
+    return table.repartition(cores, *(ROW_KEY if "row_no" in table.columns else table.columns[:1]))
 
 
 def read_queue(
@@ -127,5 +130,11 @@ def read_object_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _scan_tasks(spark: SparkSession, file: str) -> int:
+    """Spark splits a Parquet file neither inside a row group nor into very small pieces."""
+    stored = Location(spark, unquote(file))
+    return min(stored.row_groups(), math.ceil(stored.size() / SMALLEST_SPLIT_BYTES))
+
+
 def _files_below(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)

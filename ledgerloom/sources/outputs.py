@@ -52,6 +52,7 @@ class OutputTable:
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
     dated_by: str | None = None
+    rows_per_file: int | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> OutputTable:
@@ -124,6 +125,8 @@ class OutputTable:
         commit = self._last_commit()
         if self._has_batch(commit, batch):
             return self
+        if commit and _column_types(StructType.fromJson(commit["schema"])) != dict(rows.dtypes):
+            raise ValueError(f"{self.path} has other columns than {rows.schema.simpleString()}.")
         if withdraw is not None and (commit is None or withdraw.isEmpty()):
             withdraw = None
         live = self._write(rows, withdraw, commit["live"] if commit else [], batch)
@@ -143,9 +146,10 @@ class OutputTable:
         name = f"v{max(used, default=0) + 1:06d}"
         folder = f"{self.path}/{name}"
         stored = rows.withColumn(_DAY, utc_date(F.col(self.dated_by))) if self.dated_by else rows
-        stored.write.options(**_FORMAT_OPTIONS[self.file_format]).save(
-            folder, self.file_format, partitionBy=list(self.partition_by)
-        )
+        writer = stored.write.options(**_FORMAT_OPTIONS[self.file_format])
+        if self.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self.rows_per_file)
+        writer.save(folder, self.file_format, partitionBy=list(self.partition_by))
         if withdraw is not None:
             withdraw.select(*self.keys).write.parquet(folder + _WITHDRAWN)
         commit = {
@@ -246,3 +250,7 @@ class OutputFolder:
 def _number(folder_name: str) -> int:
     found = _VERSION.match(folder_name)
     return int(found[1]) if found else 0
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}

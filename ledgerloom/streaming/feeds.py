@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.conventions import UPLOAD_KEY
 from ledgerloom.functions.times import utc_date
-from ledgerloom.operators.relational import broadcast_if_small, collect_if_small
+from ledgerloom.operators.relational import measured
+from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.inputs import read_table, table_path
 from ledgerloom.sources.outputs import OutputFolder, OutputTable
 from ledgerloom.sources.schemas import TABLE_SCHEMAS
 
+BatchHandler = Callable[[DataFrame, int | None], None]
+
 MOST_LISTED_DAYS = 1_000
 
-_ARRIVAL_TIMES = {
-    "upload_messages": "received_at",
-    "work_messages": "received_at",
-    "status_updates": "updated_at",
-    "raw_sales_rows": "upload_timestamp",
-    "business_notes": "upload_timestamp",
-    "tagged_chunks": "upload_timestamp",
-    "search_entries": "indexed_at",
-}
+_PROGRESS = "progress"
 
 
 @dataclass(frozen=True)
@@ -55,22 +50,21 @@ class Feed:
     def run(self, writer: DataStreamWriter, output: OutputFolder) -> None:
         """Run a stream, resuming from the progress that it has saved in ``output``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{output.path}/progress")
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{output.path}/{_PROGRESS}")
         query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def consume(
-        self,
-        output: OutputFolder,
-        data_dir: str,
-        table: str,
-        handle: Callable[[DataFrame, int], None],
-    ) -> None:
-        """Call ``handle`` with the rows and the number of each micro-batch."""
-        self.run(self.rows(output, data_dir, table).writeStream.foreachBatch(handle), output)
+    def consume(self, rows: DataFrame, handle: BatchHandler, output: OutputFolder) -> None:
+        """Call ``handle`` with the rows and the number of each micro-batch.
+
+        If nothing has ever arrived, it is called once without rows, so that its tables exist.
+        """
+        self.run(rows.writeStream.foreachBatch(handle), output)
+        if not Location(output.spark, f"{output.path}/{_PROGRESS}/commits").children():
+            handle(output.spark.createDataFrame([], rows.schema), None)
 
     def _replay(self, output: OutputFolder, data_dir: str, table: str) -> tuple[str, int]:
         """A table of enough files is streamed where it lies. Any other is copied in slices."""
@@ -79,7 +73,7 @@ class Feed:
             copy = output.table("replayed_input")
             if not copy.exists():
                 slices = self.replay_batches * output.spark.sparkContext.defaultParallelism
-                copy.replace(rows.repartitionByRange(slices, _ARRIVAL_TIMES[table]))
+                replace(copy, rows_per_file=math.ceil(rows.count() / slices)).replace(rows)
             rows, (folder,) = copy.read(), copy.live_folders()
         return folder, max(1, math.ceil(len(rows.inputFiles()) / self.replay_batches))
 
@@ -91,12 +85,12 @@ class UploadHistory:
     the age of the stream.
     """
 
-    def __init__(self, uploads: DataFrame, batch: int):
-        """``uploads`` is checkpointed and has one row per upload."""
-        days = uploads.select(utc_date(F.col("upload_timestamp"))).distinct()
-        listed = collect_if_small(days, MOST_LISTED_DAYS)
-        self._days = listed and [day for (day,) in listed]
-        self._uploads = broadcast_if_small(uploads.select(*UPLOAD_KEY))
+    def __init__(self, uploads: DataFrame, batch: int | None):
+        """``uploads`` is checkpointed and names each upload at least once."""
+        days = F.collect_set(utc_date(F.col("upload_timestamp")))
+        self._uploads, self._days = measured(
+            uploads.select(*UPLOAD_KEY), F.when(F.size(days) <= MOST_LISTED_DAYS, days)
+        )
         self._batch = batch
 
     def of(self, table: OutputTable, like: DataFrame) -> DataFrame:
@@ -107,6 +101,6 @@ class UploadHistory:
         return rows.join(self._uploads, UPLOAD_KEY, "left_semi").select(*like.columns)
 
 
-def before_batch(table: OutputTable, batch: int, like: DataFrame) -> DataFrame:
+def before_batch(table: OutputTable, batch: int | None, like: DataFrame) -> DataFrame:
     """All rows of ``table`` before a micro-batch, in the columns of ``like``."""
     return table.read(batch).select(*like.columns) if table.exists(batch) else like.limit(0)

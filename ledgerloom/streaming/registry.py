@@ -33,8 +33,8 @@ def stream_route_uploads(
     output = OutputFolder(spark, output_dir)
     registry = service_tables.per_upload(output, "registry")
 
-    def route(messages: DataFrame, batch: int) -> None:
-        with cached(with_file_metadata(parse_notifications(messages))) as records:
+    def route(records: DataFrame, batch: int | None) -> None:
+        with cached(records):
             arrived = checkpointed(routing.notified_files(records))
             known = UploadHistory(arrived, batch).of(registry, like=arrived)
             file = F.struct(*routing.FILE_COLUMNS)
@@ -59,7 +59,8 @@ def stream_route_uploads(
                 ),
             )
 
-    feed.consume(output, data_dir, "upload_messages", route)
+    messages = feed.rows(output, data_dir, "upload_messages").drop("message_attributes")
+    feed.consume(with_file_metadata(parse_notifications(messages)), route, output)
     return registry.read().select(*UPLOAD_KEY, "s3_key", "file_size", "status", "route", "notifications")
 
 
@@ -81,12 +82,15 @@ def stream_file_status(
     applied = output.table("applied_updates", dated_by="upload_timestamp")
     unmatched = output.table("unmatched_updates", dated_by="upload_timestamp")
 
-    def merge(updates: DataFrame, batch: int) -> None:
+    def merge(updates: DataFrame, batch: int | None) -> None:
         updates = checkpointed(updates.distinct())
         history = UploadHistory(updates, batch)
-        files = checkpointed(history.of(registry, like=initial))
         seen = history.of(applied, like=updates).union(history.of(unmatched, like=updates))
-        fresh = checkpointed(updates.join(seen, "update_id", "left_anti"))
+        files, fresh = run_together(
+            spark,
+            lambda: checkpointed(history.of(registry, like=initial)),
+            lambda: checkpointed(updates.join(seen, "update_id", "left_anti")),
+        )
         run_together(
             spark,
             lambda: registry.upsert(_updated(files, fresh), batch),
@@ -94,7 +98,7 @@ def stream_file_status(
             lambda: unmatched.append(fresh.join(files, UPLOAD_KEY, "left_anti"), batch),
         )
 
-    feed.consume(output, data_dir, "status_updates", merge)
+    feed.consume(feed.rows(output, data_dir, "status_updates"), merge, output)
     return registry.read().select(*UPLOAD_KEY, "status", "updated_at", "updates")
 
 

@@ -58,7 +58,7 @@ def stream_noise_profiles(
     profiles = service_tables.noise_profiles(output)
     tallies = output.table("word_tallies", ["business_id"], dated_by="upload_timestamp")
 
-    def refresh(chunks: DataFrame, batch: int) -> None:
+    def refresh(chunks: DataFrame, batch: int | None) -> None:
         uploads = chunks.select("business_id", F.col("upload_timestamp").alias("last_updated"))
         newest = checkpointed(
             uploads.withColumn("upload_timestamp", F.col("last_updated"))
@@ -79,7 +79,7 @@ def stream_noise_profiles(
             ),
         )
 
-    feed.consume(output, data_dir, "tagged_chunks", refresh)
+    feed.consume(feed.rows(output, data_dir, "tagged_chunks").drop("sentences"), refresh, output)
     return profiles.read()
 
 
@@ -101,10 +101,11 @@ def stream_search_results(
     requests = read_table(spark, data_dir, "search_requests")
     search = VectorSearch(k, scoped=True, dimension=dimension)
 
-    def compete(entries: DataFrame, batch: int) -> None:
+    def compete(entries: DataFrame, batch: int | None) -> None:
         found = nearest_entries(entries, requests, search).drop("hit_rank")
         contenders = found.union(before_batch(current, batch, like=found))
         current.replace(ranked_hits(contenders, [F.desc("score")], k), batch)
 
-    feed.consume(output, data_dir, "search_entries", compete)
+    entries = search.usable_entries(feed.rows(output, data_dir, "search_entries"))
+    feed.consume(entries, compete, output)
     return current.read()

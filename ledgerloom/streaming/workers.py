@@ -45,8 +45,8 @@ def stream_worker_queue(
         for name in ("announced_files", "sales_records", "rejected_sales_rows", "file_outcomes")
     )
 
-    def work(messages: DataFrame, batch: int) -> None:
-        checked = checkpointed(check_work_messages(messages))
+    def work(checked: DataFrame, batch: int | None) -> None:
+        checked = checkpointed(checked)
         arrived = announced_files(checked)
         known = UploadHistory(checked.where("is_valid"), batch).of(announced, like=arrived)
         message = F.struct(*MESSAGE_FIELDS.values())
@@ -66,7 +66,7 @@ def stream_worker_queue(
             cached(fetch_contents(files, objects)) as fetched,
             cached(processors.process_sales(fetched)) as rows,
         ):
-            ended = checkpointed(processors.file_outcomes(files, fetched, sales.row_counts(rows)))
+            ended = processors.file_outcomes(files, fetched, sales.row_counts(rows))
             run_together(
                 spark,
                 lambda: records.upsert(sales.sales_records(rows), batch, outdated),
@@ -78,7 +78,7 @@ def stream_worker_queue(
                 ),
             )
 
-    feed.consume(output, data_dir, "work_messages", work)
+    feed.consume(check_work_messages(feed.rows(output, data_dir, "work_messages")), work, output)
     return outcomes.read().select(*UPLOAD_KEY, "status", "error_code", "rows_read", "rows_stored")
 
 
@@ -94,11 +94,11 @@ def stream_load_sales(
     rejects = output.table("rejected_sales_rows", dated_by="upload_timestamp")
     outcomes = service_tables.per_upload(output, "upload_outcomes")
 
-    def load(rows: DataFrame, batch: int) -> None:
+    def load(rows: DataFrame, batch: int | None) -> None:
         history = UploadHistory(checkpointed(rows.select(*UPLOAD_KEY).distinct()), batch)
         keys = rows.select(*ROW_KEY)
         seen = history.of(records, like=keys).union(history.of(rejects, like=keys))
-        unseen = rows.join(seen, ROW_KEY, "left_anti").distinct()
+        unseen = rows.distinct().join(seen, ROW_KEY, "left_anti")
         with cached(sales.check_sales_rows(unseen)) as checked:
             amount = F.when(F.col("reason").isNull(), F.col("total_sales")).otherwise(0.0)
             added = checkpointed(sales.row_counts(checked, F.sum(amount).alias("total_sales")))
@@ -114,7 +114,7 @@ def stream_load_sales(
                 lambda: outcomes.upsert(totals.withColumn("status", sales.load_status()), batch),
             )
 
-    feed.consume(output, data_dir, "raw_sales_rows", load)
+    feed.consume(feed.rows(output, data_dir, "raw_sales_rows"), load, output)
     return outcomes.read().select(
         *UPLOAD_KEY, "rows_stored", "rows_skipped", "rows_failed", "total_sales", "status"
     )
@@ -132,8 +132,8 @@ def stream_dead_letters(
     message_key = ["queue_name", "message_id"]
     quarantine, dead = output.table("failed_deliveries"), output.table("dead_letters", message_key)
 
-    def bury(messages: DataFrame, batch: int) -> None:
-        failed = checkpointed(invalid_messages(check_work_messages(messages)))
+    def bury(failed: DataFrame, batch: int | None) -> None:
+        failed = checkpointed(failed)
         earlier = before_batch(quarantine, batch, like=failed).join(
             broadcast_if_small(failed.select(*message_key)), message_key, "left_semi"
         )
@@ -142,5 +142,6 @@ def stream_dead_letters(
             spark, lambda: quarantine.append(failed, batch), lambda: dead.upsert(letters, batch)
         )
 
-    feed.consume(output, data_dir, "work_messages", bury)
+    checked = check_work_messages(feed.rows(output, data_dir, "work_messages"))
+    feed.consume(invalid_messages(checked), bury, output)
     return dead.read().drop("delivery_id")
