@@ -1,4 +1,7 @@
-"""Recovery of plain text from HTML, compatibility characters and RTF residue."""
+"""Recovery of plain text from HTML, compatibility characters and RTF residue.
+
+These functions read their argument several times, so it should be a plain column.
+"""
 
 from __future__ import annotations
 
@@ -14,38 +17,49 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.characters import DIGIT, SPACE, WORD_START, replace_in_order
 
 # Comments, script and style elements with their content, and then any other tag.
-_HTML_MARKUP = (
-    r"(?is)<(?:!--.*?-->|(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*+>|[a-z/!?][^>]*+>)"
-)
+_HTML_MARKUP = r"(?is)<(?:!--.*?-->|(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*+>|[a-z/!?][^>]*+>)"
 
-# RTF control words, destinations and braces, the two spellings of Unicode escapes that they leave
+# RTF destinations; control words and braces; the two spellings of Unicode escapes that those leave
 # behind, and the name in a leading font table.
+_RTF_DESTINATION = r"\{\\\*\\[^}]++\}"
+_RTF_CONTROL = rf"\\[a-z]++{DIGIT}*+|[{{}}]"
 _RTF_RESIDUE = [
-    rf"\\[a-z]+{DIGIT}*|\{{\\\*\\[^}}]+\}}|[{{}}]",
-    f"uc0u{DIGIT}+",
+    f"uc0u{DIGIT}++",
     f"(?=u){WORD_START}u{DIGIT}{{4}}",
-    rf"\A(?i:Helvetica);[{SPACE};]*",
+    rf"\A(?i:Helvetica);[{SPACE};]*+",
 ]
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode HTML5 character references, once. ``text`` should be a plain column."""
+    """Decode HTML5 character references, once."""
     return _in_python(text, html.unescape, needed=text.contains("&"))
 
 
 def normalize_unicode(text: Column, form: str) -> Column:
-    """Bring a text to a Unicode normal form. ``text`` should be a plain column."""
+    """Bring a text to a Unicode normal form."""
     is_not_ascii = F.octet_length(text) > F.length(text)
     return _in_python(text, partial(unicodedata.normalize, form), needed=is_not_ascii)
 
 
 def strip_tags(text: Column) -> Column:
     """Delete HTML markup. A ``<`` that opens no tag stays."""
-    return F.regexp_replace(text, _HTML_MARKUP, "")
+    closed, rest = _through_last(text, ">")
+    return F.concat(F.regexp_replace(closed, _HTML_MARKUP, ""), rest)
 
 
 def strip_rtf(text: Column) -> Column:
-    return replace_in_order(text, ((pattern, "") for pattern in _RTF_RESIDUE))
+    closed, rest = _through_last(text, "}")
+    without_controls = F.concat(
+        F.regexp_replace(closed, f"{_RTF_DESTINATION}|{_RTF_CONTROL}", ""),
+        F.regexp_replace(rest, _RTF_CONTROL, ""),
+    )
+    return replace_in_order(without_controls, ((pattern, "") for pattern in _RTF_RESIDUE))
+
+
+def _through_last(text: Column, closer: str) -> tuple[Column, Column]:
+    """Cut after the last ``closer``, so that no opener searches the rest for one in vain."""
+    rest = F.substring_index(text, closer, -1)
+    return F.left(text, F.length(text) - F.length(rest)), rest
 
 
 def _in_python(text: Column, convert: Callable[[str], str], needed: Column) -> Column:

@@ -6,12 +6,13 @@ each repetition that it might have to take back, and long texts would overflow i
 
 from ledgerloom.functions.characters import DIGIT, WORD_END, WORD_START
 
-MAILBOX_CHARACTER = "[a-zA-Z0-9_.+-]"
-MAIL_DOMAIN = r"@[a-zA-Z0-9-]++\.[a-zA-Z0-9.-]++"
+_MAILBOX = "[a-zA-Z0-9_.+-]"
+REST_OF_EMAIL = rf"{_MAILBOX}*+@[a-zA-Z0-9-]++\.[a-zA-Z0-9.-]++"
 
-# An address starts where a run of mailbox characters does, or where the last match ended. Saying
-# so keeps the search linear on long runs without an at sign, such as Base64.
-EMAIL = rf"{MAILBOX_CHARACTER}(?:(?<!{MAILBOX_CHARACTER}.)|(?<=\G.)){MAILBOX_CHARACTER}*+{MAIL_DOMAIN}"
+# An address starts where a run of mailbox characters does, or where the last one ended. Saying so
+# keeps the search linear on long runs without an at sign, such as Base64.
+EMAIL = rf"{_MAILBOX}(?:(?<!{_MAILBOX}.)|(?<=\G.)){REST_OF_EMAIL}"
+ADJOINING_EMAILS = f"(?<!{_MAILBOX})(?:{_MAILBOX}{REST_OF_EMAIL})++"
 
 DATE = f"(?={DIGIT}){WORD_START}{DIGIT}{{1,2}}[/-]{DIGIT}{{1,2}}[/-]{DIGIT}{{2,4}}{WORD_END}"
 IFSC = f"(?=[A-Z]){WORD_START}[A-Z]{{4}}0[A-Z0-9]{{6}}{WORD_END}"

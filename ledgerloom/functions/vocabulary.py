@@ -16,7 +16,7 @@ from ledgerloom.functions.characters import (
     whole_word,
 )
 from ledgerloom.functions.columns import constant_map
-from ledgerloom.functions.patterns import EMAIL, MAIL_DOMAIN, MAILBOX_CHARACTER
+from ledgerloom.functions.patterns import ADJOINING_EMAILS, REST_OF_EMAIL
 
 # Currency words and their symbols.
 CURRENCIES = {
@@ -72,7 +72,9 @@ ABBREVIATIONS = {
 }
 
 _DOT_BEFORE_WORD = rf"\.(?={WORD})"
-_OUTSIDE_ADDRESS = f"(?!{MAILBOX_CHARACTER}*+{MAIL_DOMAIN})"
+
+# Only "s/o" can begin outside an e-mail address and end inside one.
+_OUTSIDE_ADDRESS = f"(?!(?<=/.){REST_OF_EMAIL})"
 
 _CURRENCY_WORD = f"{whole_word(CURRENCIES)}(?:(?<=[rR][sS])(?<![aA]..){_DOT_BEFORE_WORD})?"
 
@@ -98,13 +100,13 @@ def spell_out_units(text: Column) -> Column:
 
 def expand_abbreviations(text: Column, protected: str | None = None) -> Column:
     """Expand abbreviations outside e-mail addresses and outside matches of ``protected``."""
-    passed_over = f"{protected}|{EMAIL}" if protected else EMAIL
+    passed_over = f"{protected}|{ADJOINING_EMAILS}" if protected else ADJOINING_EMAILS
     return _translate(text, f"{passed_over}|{_ABBREVIATION}", ABBREVIATIONS)
 
 
 def dictionary_words(text: Column) -> Column:
     """The lower-cased words that are in a dictionary, less abbreviations in e-mail addresses."""
-    abbreviations = matches(text, f"{EMAIL}|({whole_word(ABBREVIATIONS)}){_OUTSIDE_ADDRESS}", 1)
+    abbreviations = matches(text, f"{ADJOINING_EMAILS}|({whole_word(ABBREVIATIONS)}){_OUTSIDE_ADDRESS}", 1)
     others = matches(text, whole_word(CURRENCIES | UNITS))
     return F.transform(F.concat(F.array_remove(abbreviations, ""), others), F.lower)
 

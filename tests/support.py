@@ -1,7 +1,9 @@
 """Reading, writing and comparing small tables."""
 
+import io
 import math
 from collections import defaultdict
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -53,6 +55,12 @@ def rows_of(frame):
     ]
 
 
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def pick(row, names):
     return {name: row[name] for name in names.split()}
 
