@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_empty
 from ledgerloom.functions.segments import joined, search_terms
-from ledgerloom.operators.relational import broadcast_if_small, exploded, join_hot_keys, top_per_group
+from ledgerloom.operators.relational import broadcast_if_small, collect_if_small, exploded, join_hot_keys, top_per_group
 from ledgerloom.operators.scopes import ENTRY_SCOPE, EXACT_FILTERS, in_scope, packed_scope
 from ledgerloom.session import checkpointed
 
 HITS = 10
+MOST_LISTED_TERMS = 2_000
 
 # The BM25 parameters: how soon repeats of a term stop counting, and how much length matters.
 SATURATION = 1.2
@@ -68,24 +69,33 @@ def postings(entries: DataFrame) -> DataFrame:
 
 def full_text_hits(entries: DataFrame, requests: DataFrame, k: int = HITS) -> DataFrame:
     """Each request's ``k`` best entries in scope by BM25, with statistics of the whole index."""
-    asked = requests.select("request_id", packed_scope(), F.explode(query_terms()).alias("term"))
+    asked = _asked_terms(requests)
     counts = checkpointed(_counts_of_asked_terms(entries, asked))
     is_census = F.col("term") == _EVERY_ENTRY
-    entry_count, mean_length = counts.where(is_census).agg(F.count("*"), F.avg("length")).first()
-    held = counts.where(~is_census)
-    holders = F.count("*")
-    rarities = held.groupBy("term").agg(
-        F.log1p((entry_count - holders + 0.5) / (holders + 0.5)).alias("rarity")
-    )
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length)
-    weight = F.col("rarity") * (SATURATION + 1) * F.col("uses") / (F.col("uses") + damping)
-    scored = (
-        held.join(broadcast_if_small(checkpointed(asked.join(rarities, "term"))), "term")
-        .where(in_scope())
-        .groupBy("request_id", "entry_id")
-        .agg(F.sum(weight).alias("score"))
-    )
-    return ranked_hits(scored, [F.round("score", 9).desc()], k)
+    statistics = _summed_up(counts.where(is_census)).first()
+    return _ranked_by_bm25(counts.where(~is_census), asked, statistics, k)
+
+
+def index_statistics(index: DataFrame) -> DataFrame:
+    """The number of ``entries`` in some postings and their ``mean_length``, as one row."""
+    return _summed_up(index.where(F.col("positions")[0] == 1))
+
+
+def hits_from_postings(
+    index: DataFrame, statistics: Row, entries: DataFrame, requests: DataFrame, k: int = HITS
+) -> DataFrame:
+    """``full_text_hits`` from written postings, so that no text is read.
+
+    A short list of asked terms goes into the scan as a filter, which skips the other row groups.
+    """
+    asked = _asked_terms(requests)
+    listed = collect_if_small(asked.select("term").distinct(), MOST_LISTED_TERMS)
+    if listed is None:
+        held = index.join(asked, "term", "left_semi")
+    else:
+        held = index.where(F.col("term").isin([row.term for row in listed]))
+    in_context = held.join(entries.select("entry_id", *ENTRY_SCOPE), "entry_id", "left")
+    return _ranked_by_bm25(in_context, asked, statistics, k)
 
 
 def keyword_hits(entries: DataFrame, requests: DataFrame, k: int = HITS) -> DataFrame:
@@ -154,21 +164,48 @@ def _entry_terms() -> Column:
     return search_terms(joined(F.col("sentences")))
 
 
+def _asked_terms(requests: DataFrame) -> DataFrame:
+    return requests.select("request_id", packed_scope(), F.explode(query_terms()).alias("term"))
+
+
+def _summed_up(one_per_entry: DataFrame) -> DataFrame:
+    return one_per_entry.agg(
+        F.count("*").alias("entries"), F.avg("entry_length").alias("mean_length")
+    )
+
+
+def _ranked_by_bm25(held: DataFrame, asked: DataFrame, statistics: Row, k: int) -> DataFrame:
+    """``held`` has every posting of the asked terms, in scope or not, with its entry's context."""
+    holders, uses = F.count("*"), F.col("term_count")
+    rarities = held.groupBy("term").agg(
+        F.log1p((statistics.entries - holders + 0.5) / (holders + 0.5)).alias("rarity")
+    )
+    relative_length = F.col("entry_length") / statistics.mean_length
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
+    scored = (
+        held.join(broadcast_if_small(checkpointed(asked.join(rarities, "term"))), "term")
+        .where(in_scope())
+        .groupBy("request_id", "entry_id")
+        .agg(F.sum(F.col("rarity") * (SATURATION + 1) * uses / (uses + damping)).alias("score"))
+    )
+    return ranked_hits(scored, [F.round("score", 9).desc()], k)
+
+
 def _counts_of_asked_terms(entries: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each entry's ``uses`` of the asked terms, and a row for every entry that has any term.
+    """Each entry's counts of the asked terms, and a row for every entry that has any term.
 
     Those extra rows give the size of the index without a second pass over its texts.
     """
     census = entries.sparkSession.range(1).select(F.lit(_EVERY_ENTRY).alias("term"))
     return (
         entries.select("entry_id", *ENTRY_SCOPE, _entry_terms().alias("terms"))
-        .withColumn("length", F.size("terms"))
+        .withColumn("entry_length", F.size("terms"))
         .withColumn(
-            "term", F.explode(F.when(F.col("length") > 0, F.array_append("terms", _EVERY_ENTRY)))
+            "term", F.explode(F.when(F.size("terms") > 0, F.array_append("terms", _EVERY_ENTRY)))
         )
         .join(asked.select("term").union(census), "term", "left_semi")
-        .groupBy("entry_id", "term", *ENTRY_SCOPE, "length")
-        .agg(F.count("*").alias("uses"))
+        .groupBy("entry_id", "term", *ENTRY_SCOPE, "entry_length")
+        .agg(F.count("*").alias("term_count"))
     )
 
 

@@ -11,7 +11,7 @@ from ledgerloom.conventions import INDEX_DIMENSION, SNAPSHOT_TIME
 from ledgerloom.functions.vectors import is_usable, vector_problem
 from ledgerloom.operators import approximate_search, documents, embeddings, layout, vector_cells
 from ledgerloom.operators.processors import FILE_CONTEXT
-from ledgerloom.operators.text_search import postings
+from ledgerloom.operators.text_search import index_statistics, postings
 from ledgerloom.session import cached, run_together
 from ledgerloom.sources.inputs import read_spread, read_table
 from ledgerloom.sources.outputs import OutputFolder
@@ -108,13 +108,15 @@ def validate_search_entries(
 def build_text_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the full-text index: each term's entries, positions and ranking statistics.
 
-    Writes ``postings``, bucketed and sorted by term; see ``read_postings``.
+    Writes ``postings``, bucketed and sorted by term, and ``posting_statistics``.
     """
     by_term = layout.bucketed(
         postings(read_spread(spark, data_dir, "search_entries")), "term", "entry_id"
     )
     output = OutputFolder(spark, output_dir)
-    return output.publish("postings", by_term, partition_by=[layout.BUCKET]).drop(layout.BUCKET)
+    index = output.publish("postings", by_term, partition_by=[layout.BUCKET]).drop(layout.BUCKET)
+    output.table("posting_statistics").replace(index_statistics(index))
+    return index
 
 
 def read_postings(spark: SparkSession, output_dir: str, term: str) -> DataFrame:

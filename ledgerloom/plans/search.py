@@ -11,7 +11,7 @@ from ledgerloom.operators.context import request_contexts
 from ledgerloom.operators.fusion import hybrid_hits
 from ledgerloom.operators.text_search import HITS
 from ledgerloom.operators.vector_search import VectorSearch, nearest_entries
-from ledgerloom.plans.indexing import build_vector_index
+from ledgerloom.plans.indexing import build_text_index, build_vector_index
 from ledgerloom.sources.inputs import read_spread, read_table
 from ledgerloom.sources.outputs import OutputFolder
 
@@ -56,6 +56,25 @@ def search_full_text(spark: SparkSession, data_dir: str, *, k: int = HITS) -> Da
     return text_search.full_text_hits(_entries(spark, data_dir), _requests(spark, data_dir), k)
 
 
+def search_text_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = HITS
+) -> DataFrame:
+    """Give the hits of ``search_full_text`` from the written ``postings``, reading no text.
+
+    The index is built first if ``output_dir`` has none; ``build_text_index`` refreshes it.
+    """
+    output = OutputFolder(spark, output_dir)
+    if not output.table("posting_statistics").exists():
+        build_text_index(spark, data_dir, output.path)
+    return text_search.hits_from_postings(
+        output.read("postings"),
+        output.read("posting_statistics").first(),
+        read_table(spark, data_dir, "search_entries"),
+        _requests(spark, data_dir),
+        k,
+    )
+
+
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each search's matches by region, tier, data type, sentiment and location."""
     return text_search.facet_counts(_entries(spark, data_dir), _requests(spark, data_dir))

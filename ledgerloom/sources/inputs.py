@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.conventions import ROW_KEY
+from ledgerloom.operators.work_messages import as_deliveries
 from ledgerloom.sources.filesystem import Location
+from ledgerloom.sources.outputs import OutputTable
 from ledgerloom.sources.schemas import TABLE_SCHEMAS
 
-QueueFormat = Literal["parquet", "envelopes"]
+QueueFormat = Literal["parquet", "envelopes", "routed"]
 StoreFormat = Literal["parquet", "files"]
 
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -56,12 +58,14 @@ def read_queue(
     location: str | None = None,
     queue_format: QueueFormat = "parquet",
 ) -> DataFrame:
-    """Deliveries of a queue, from a table or from a folder of JSON envelopes."""
+    """Deliveries of a queue: a table, a folder of JSON envelopes, or the router's own output."""
     if queue_format == "parquet":
         return read_spread(spark, data_dir, name, location).drop("message_attributes")
     if queue_format == "envelopes" and location:
         return read_envelopes(spark, location).withColumn("queue_name", F.lit(name))
-    raise ValueError("A queue is a 'parquet' table, or 'envelopes' with the folder as location.")
+    if queue_format == "routed" and location:
+        return as_deliveries(OutputTable.open(spark, location).read())
+    raise ValueError("A queue is a 'parquet' table, or 'envelopes' or 'routed' with a location.")
 
 
 def read_store(

@@ -162,6 +162,9 @@ def search_full_text(tables):
         yield from top_hits(request, hits, lambda hit: -round(hit["score"], 9))
 
 
+search_text_index = search_full_text
+
+
 def search_facets(tables):
     for request in tables.search_requests:
         asked, counts = set(terms_of(request["query_text"])), Counter()

@@ -145,6 +145,17 @@ def test_the_whole_service_accounts_for_every_file_and_record(spark, odd, output
     assert len(written["rejected_files"]) == sum(file["status"] == "Failed" for file in files)
 
 
+def test_workers_take_the_routers_output_as_their_queue(spark, odd, output):
+    router.route_uploads(spark, odd.path, output.path)
+    options = {"queue": f"{output.path}/work_messages", "queue_format": "routed"}
+    ended = rows_of(workers.run_worker_queue(spark, odd.path, output.path, **options))
+    assert statuses(ended) == {
+        key_of(file, UPLOAD): expected_files.processed(odd, file)["ending"]
+        for file in expected_messages.route_uploads(odd)
+        if file["route"] and file["file_size"] > 0
+    }
+
+
 def test_workers_restate_registered_files_only(spark, sample, output):
     ended = statuses(rows_of(workers.run_worker_queue(spark, sample.path, output.path)))
     assert statuses(rows_of(output.read("registry"))) == {

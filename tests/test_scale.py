@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom import cli, session
-from ledgerloom.operators import chunking, lexicon, relational, vector_search
+from ledgerloom.operators import chunking, lexicon, relational, text_search, vector_search
 from ledgerloom.plans import annotation, registry, router, sales, search, store, text, workers
 from ledgerloom.sources.schemas import TABLE_SCHEMAS
 from tests.expected import annotation as expected_annotation
@@ -89,6 +89,7 @@ def test_top_rows_are_cut_before_a_group_gathers(lopsided, k):
         (chunking, "MOST_BROADCAST_PIECES", annotation.chunk_subwords, expected_annotation),
         (vector_search, "MOST_BROADCAST_REQUESTS", search.knn_inner_product, expected_search),
         (vector_search, "MOST_BROADCAST_REQUESTS", search.knn_cosine_scoped, expected_search),
+        (text_search, "MOST_LISTED_TERMS", search.search_text_index, expected_search),
         (relational, "MOST_BROADCAST_BYTES", search.fuse_search_results, expected_search),
         (relational, "MOST_BROADCAST_BYTES", text.correct_spelling, expected_text),
         (relational, "MOST_BROADCAST_BYTES", workers.load_sales_files, expected_files),
