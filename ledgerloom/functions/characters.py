@@ -41,6 +41,11 @@ def trim_to_null(text: Column) -> Column:
     return F.when(_has_visible_ends(text), text).otherwise(trimmed)
 
 
+def is_blank(text: Column) -> Column:
+    """Whether the text is null or only white space."""
+    return ~text.rlike(NOT_SPACE).eqNullSafe(True)
+
+
 def non_empty(text: Column) -> Column:
     """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))

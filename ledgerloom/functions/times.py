@@ -28,6 +28,14 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def epoch_hour(instant: Column) -> Column:
+    return F.floor(F.unix_seconds(instant) / 3600)
+
+
+def utc_midnight(day: Column) -> Column:
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
 def plus_days(instant: Column, days: Column | int) -> Column:
     """Add days of exactly 24 hours, whatever daylight saving does."""
     return F.timestamp_micros(F.unix_micros(instant) + days * F.lit(SECONDS_PER_DAY * 1_000_000))

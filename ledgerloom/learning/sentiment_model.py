@@ -21,7 +21,7 @@ NEGATIONS = ["not", "no", "never"]
 MOST_TERMS = 50_000
 LEAST_CHUNKS_PER_TERM = 3
 PENALTY = 0.1
-PASSES = 25
+PASSES = 15
 
 # Every chunk has the empty term, so even one without text has a feature, and a model a row.
 _EVERY_CHUNK = ""

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.characters import non_empty, squeeze_space
 from ledgerloom.functions.columns import names_where, or_empty
 from ledgerloom.functions.segments import search_terms
-from ledgerloom.functions.times import SECONDS_PER_DAY
+from ledgerloom.functions.times import utc_midnight
 from ledgerloom.functions.vectors import is_usable
 from ledgerloom.operators.fusion import hybrid_hits
-from ledgerloom.operators.relational import top_per_group
+from ledgerloom.operators.relational import broadcast_if_small, join_hot_keys, top_per_group
 from ledgerloom.operators.sales import latest_lines, storable_lines
 from ledgerloom.operators.scopes import in_period, packed_scope
 from ledgerloom.operators.text_search import HITS, query_terms
-from ledgerloom.session import checkpointed
+from ledgerloom.session import checkpointed, run_together
 
 PASSAGES = 5
 PRODUCTS = 5
@@ -48,8 +48,12 @@ def request_contexts(
         "keywords": has_terms,
         "sales": wants_sales,
     }
-    hits = hybrid_hits(entries, requests, max(HITS, passages)).where(F.col("hit_rank") <= passages)
-    sold = checkpointed(_product_sales(requests.where(wants_sales), sales_rows))
+    hits, sold = run_together(
+        requests.sparkSession,
+        lambda: hybrid_hits(entries, requests, max(HITS, passages)),
+        lambda: checkpointed(_product_sales(requests.where(wants_sales), sales_rows)),
+    )
+    hits = hits.where(F.col("hit_rank") <= passages)
     totals = sold.groupBy("request_id").agg(
         F.sum("records").alias("sales_records"), F.sum("revenue").alias("sales_revenue")
     )
@@ -77,7 +81,12 @@ def request_contexts(
 
 def _product_sales(requests: DataFrame, sales_rows: DataFrame) -> DataFrame:
     """Per request and product, the sales of its business on the days that start in its period."""
-    own_rows = sales_rows.join(requests.select("business_id"), "business_id", "left_semi")
+    asking = broadcast_if_small(
+        checkpointed(
+            requests.select("request_id", "business_id", packed_scope(), query_terms().alias("asked"))
+        )
+    )
+    own_rows = join_hot_keys(sales_rows, asking, ["business_id"], "left_semi")
     daily = (
         latest_lines(storable_lines(own_rows))
         .groupBy("business_id", "product", "sale_date")
@@ -87,10 +96,9 @@ def _product_sales(requests: DataFrame, sales_rows: DataFrame) -> DataFrame:
             F.sum("total_sales").alias("revenue"),
         )
     )
-    asking = requests.select("request_id", "business_id", packed_scope(), query_terms().alias("asked"))
     return (
-        daily.join(asking, "business_id")
-        .where(in_period(F.timestamp_seconds(F.unix_date("sale_date").cast("bigint") * SECONDS_PER_DAY)))
+        join_hot_keys(daily, asking, ["business_id"])
+        .where(in_period(utc_midnight(F.col("sale_date"))))
         .groupBy("request_id", "asked", "product")
         .agg(
             F.sum("records").alias("records"),

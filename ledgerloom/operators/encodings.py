@@ -50,16 +50,12 @@ _CATEGORY_WEIGHTS = {
 _RARE, _UNDEFINED = 0.02, 1e-9
 
 # Text in UTF-16 has a NUL in most units if it is Latin, and at least in its spaces otherwise.
-_LEAST_NUL_SHARE = 0.05
+_NUL, _LEAST_NUL_SHARE = "\x00", 0.05
 
 
 def guess_encodings(files: DataFrame) -> DataFrame:
     """The ``encoding`` of each file without a byte-order mark, and a ``confidence`` up to 1."""
-    unmarked = (
-        files.where(marked_encoding(F.col("content")).isNull())
-        .withColumn("octets", F.decode("content", "iso-8859-1"))
-        .withColumn("evident", computed_once(_evident_encoding(F.col("content"), F.col("octets"))))
-    )
+    unmarked = _with_evident_encoding(files.where(marked_encoding(F.col("content")).isNull()))
     is_evident = F.col("evident").isNotNull()
     return (
         unmarked.where(is_evident)
@@ -68,26 +64,36 @@ def guess_encodings(files: DataFrame) -> DataFrame:
     )
 
 
-def _evident_encoding(content: Column, octets: Column) -> Column:
+def _with_evident_encoding(files: DataFrame) -> DataFrame:
+    """Add ``octets``, one character per byte, and the ``evident`` verdict if there is one."""
+
     def verdict(encoding: str, confidence: Column | float) -> Column:
         return F.struct(F.lit(encoding).alias("encoding"), F.lit(confidence).alias("confidence"))
 
-    def nuls(kept_byte: str) -> Column:
-        return F.regexp_count(F.regexp_replace(octets, "(?s)(.)(.?)", kept_byte), F.lit("\x00"))
+    def nuls(byte_of_pair: str) -> Column:
+        count = F.regexp_count(F.regexp_replace("octets", "(?s)(.)(.?)", byte_of_pair), F.lit(_NUL))
+        return F.when(F.col("octets").contains(_NUL), count).otherwise(0)
 
-    first, second = nuls("$1"), nuls("$2")
+    as_utf8, size = F.col("content").cast("string"), F.length("content")
+    statistics = {
+        "first_nuls": nuls("$1"),
+        "second_nuls": nuls("$2"),
+        "continuations": F.when(F.is_valid_utf8(as_utf8), size - F.length(as_utf8)),
+    }
+    first, second, continuations = map(F.col, statistics)
+    is_utf16 = F.abs(first - second) > _LEAST_NUL_SHARE * size / 2
     lopsidedness = (F.greatest(first, second) + 1) / (first + second + 2)
-    is_utf16 = octets.contains("\x00") & (
-        F.abs(first - second) >= _LEAST_NUL_SHARE * F.length(content) / 2
-    )
     # Each continuation byte that is where UTF-8 wants it makes chance a poorer explanation.
-    continuations = F.length(content) - F.length(content.cast("string"))
-    is_utf8 = F.is_valid_utf8(content.cast("string"))
-    return (
+    evident = (
         F.when(is_utf16 & (second > first), verdict(UTF_16LE, lopsidedness))
         .when(is_utf16, verdict(UTF_16BE, lopsidedness))
-        .when(is_utf8 & (continuations == 0), verdict("ascii", 1.0))
-        .when(is_utf8, verdict(UTF_8, 1 - F.pow(0.1, continuations)))
+        .when(continuations == 0, verdict("ascii", 1.0))
+        .when(continuations > 0, verdict(UTF_8, 1 - F.pow(0.1, continuations)))
+    )
+    return (
+        files.withColumn("octets", F.decode("content", "iso-8859-1"))
+        .withColumns(statistics)
+        .withColumn("evident", computed_once(evident))
     )
 
 
@@ -168,5 +174,5 @@ def _reading(byte: int, encoding: str) -> dict:
         "character": character,
         "category": category,
         "script": unicodedata.name(character).split()[0] if character.isalpha() else None,
-        "weight": _UNDEFINED if character == "�" else _CATEGORY_WEIGHTS.get(category, _RARE),
+        "weight": _UNDEFINED if character == "\ufffd" else _CATEGORY_WEIGHTS.get(category, _RARE),
     }

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.characters import DIGIT, SPACE, WORD_CHARACTERS, trim_space
 from ledgerloom.functions.columns import or_empty
 from ledgerloom.operators.lexicon import stopwords
-from ledgerloom.operators.relational import broadcast_if_small, count_elements, top_per_group
+from ledgerloom.operators.relational import (
+    broadcast_if_small,
+    count_elements,
+    join_hot_keys,
+    top_per_group,
+)
 from ledgerloom.session import checkpointed
 
 SHORTEST_WORD = 3
@@ -133,7 +138,7 @@ def sketched_frequent_words(
     if flat.isEmpty():
         return estimates
     counts = (
-        chunks.join(broadcast_if_small(flat), "business_id")
+        join_hot_keys(chunks, broadcast_if_small(flat), ["business_id"])
         .withColumn("word", F.explode(_counted_words()))
         .groupBy("business_id", "word", "total_tokens")
         .agg(F.count("*").alias("estimated_count"))

@@ -19,6 +19,7 @@ from ledgerloom.conventions import (
 from ledgerloom.functions.columns import constant_map, or_empty
 from ledgerloom.functions.times import plus_days, seconds_between
 from ledgerloom.operators.relational import (
+    broadcast_if_small,
     join_hot_keys,
     latest_per_key,
     with_previous,
@@ -70,7 +71,7 @@ def restated_rows(registry: DataFrame, statuses: DataFrame) -> DataFrame:
     """The registry rows that ``statuses`` names, with their new ``status``. It creates no row."""
     return (
         registry.drop("status")
-        .join(statuses.select(*UPLOAD_KEY, "status"), UPLOAD_KEY)
+        .join(broadcast_if_small(statuses.select(*UPLOAD_KEY, "status")), UPLOAD_KEY)
         .select(*registry.columns)
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import PARTIALLY_PROCESSED, PROCESSED, ROW_KEY, SKIPPED, UPLOAD_KEY
 from ledgerloom.functions.cells import number_or_zero, parse_date
-from ledgerloom.functions.characters import trim_to_null
+from ledgerloom.functions.characters import is_blank, trim_to_null
 from ledgerloom.functions.columns import all_present, computed_once, names_where
 from ledgerloom.operators.relational import join_hot_keys, latest_per_key
 
@@ -59,8 +59,8 @@ def with_trimmed_cells(rows: DataFrame) -> DataFrame:
 def check_sales_rows(rows: DataFrame) -> DataFrame:
     """Type every row's cells, and add the ``reason`` why it cannot be stored, or null.
 
-    An invalid number becomes 0.0 and rejects nothing; an invalid date becomes null. The cells as
-    they were typed stay as ``raw_*``.
+    An invalid number becomes 0.0 and rejects nothing; an invalid date becomes null. A rejected
+    row keeps its cells as they were typed in ``raw``.
     """
     quantity = F.col("quantity")
     reason = (
@@ -69,7 +69,7 @@ def check_sales_rows(rows: DataFrame) -> DataFrame:
         .when((quantity <= -(2**31) - 1) | (quantity >= 2**31), QUANTITY_OUT_OF_RANGE)
     )
     return (
-        with_trimmed_cells(rows.withColumns({f"raw_{name}": F.col(name) for name in SALES_HEADERS}))
+        with_trimmed_cells(rows.withColumn("raw", F.struct(*SALES_HEADERS)))
         .withColumns(
             {
                 "_is_complete": all_present(REQUIRED_CELLS),
@@ -78,6 +78,7 @@ def check_sales_rows(rows: DataFrame) -> DataFrame:
             }
         )
         .withColumn("reason", computed_once(reason))
+        .withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw")))
         .drop("_is_complete", "category")
     )
 
@@ -106,15 +107,14 @@ def sales_records(checked: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -
 
 def rejected_rows(checked: DataFrame, *file_columns: str) -> DataFrame:
     """The other rows, with the reason, the missing fields and every cell as it was typed."""
-    missing = names_where(
-        {SALES_HEADERS[name]: trim_to_null(F.col(f"raw_{name}")).isNull() for name in REQUIRED_CELLS}
-    )
+    raw = F.col("raw")
+    missing = {SALES_HEADERS[name]: is_blank(raw[name]) for name in REQUIRED_CELLS}
     return checked.where(F.col("reason").isNotNull()).select(
         *ROW_KEY,
         *file_columns,
         "reason",
-        missing.alias("missing_fields"),
-        *(f"raw_{name}" for name in SALES_HEADERS),
+        names_where(missing).alias("missing_fields"),
+        *(raw[name].alias(f"raw_{name}") for name in SALES_HEADERS),
     )
 
 

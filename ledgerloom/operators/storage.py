@@ -1,4 +1,7 @@
-"""The versioned object store: current versions, fetching, listing and reconciling."""
+"""The versioned object store: current versions, fetching, listing and reconciling.
+
+A store without ``bucket_name``, such as a folder of files, is matched on its keys alone.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,12 @@ from pyspark.sql import functions as F
 from ledgerloom.conventions import OBJECT_KEY
 from ledgerloom.functions.charsets import decode, detect_encoding
 from ledgerloom.functions.object_keys import KEY_PARTS, key_fields
-from ledgerloom.operators.relational import join_hot_keys, latest_per_key, measured
+from ledgerloom.operators.relational import (
+    broadcast_if_small,
+    join_hot_keys,
+    latest_per_key,
+    measured,
+)
 from ledgerloom.session import checkpointed
 
 VERSION_ORDER = ["last_modified", "object_id"]
@@ -16,8 +24,14 @@ VERSION_ORDER = ["last_modified", "object_id"]
 
 def current_versions(objects: DataFrame) -> DataFrame:
     """The newest version of each key, without its content, so that no bytes are shuffled."""
-    listing = objects.select(*OBJECT_KEY, *VERSION_ORDER, "size_bytes")
-    return latest_per_key(listing, OBJECT_KEY, VERSION_ORDER)
+    key = _key_of(objects)
+    return latest_per_key(objects.select(*key, *VERSION_ORDER, "size_bytes"), key, VERSION_ORDER)
+
+
+def versions_named_by(files: DataFrame, objects: DataFrame) -> DataFrame:
+    """The versions of the keys of a few checkpointed files, so that the rest is never shuffled."""
+    key = _key_of(objects)
+    return join_hot_keys(objects, broadcast_if_small(files.select(*key).distinct()), key, "left_semi")
 
 
 def fetch_contents(files: DataFrame, objects: DataFrame) -> DataFrame:
@@ -26,9 +40,10 @@ def fetch_contents(files: DataFrame, objects: DataFrame) -> DataFrame:
     Versions are resolved on the listing alone, and only the range of ids that was asked for is
     scanned. The files are then dealt out evenly, as many of them may name one object.
     """
-    versions = current_versions(objects).select(*OBJECT_KEY, "object_id")
+    key = _key_of(objects)
+    versions = current_versions(objects).select(*key, "object_id")
     located, first_id, last_id = measured(
-        checkpointed(join_hot_keys(files, versions, OBJECT_KEY)),
+        checkpointed(join_hot_keys(files, versions, key)),
         F.min("object_id"),
         F.max("object_id"),
     )
@@ -64,7 +79,8 @@ def with_decoded_text(files: DataFrame) -> DataFrame:
 
 def prefix_totals(objects: DataFrame, deepest: int = len(KEY_PARTS) - 1) -> DataFrame:
     """Objects, versions and bytes below every prefix of up to ``deepest`` slashes."""
-    per_key = objects.groupBy(*OBJECT_KEY).agg(
+    key = _key_of(objects)
+    per_key = objects.groupBy(*key).agg(
         F.max_by("size_bytes", F.struct(*VERSION_ORDER)).alias("current_bytes"),
         F.count("*").alias("versions"),
         F.sum("size_bytes").alias("all_bytes"),
@@ -75,7 +91,7 @@ def prefix_totals(objects: DataFrame, deepest: int = len(KEY_PARTS) - 1) -> Data
     prefix = F.when(F.col("depth") == 0, "").otherwise(F.concat(folders, F.lit("/")))
     return (
         per_key.withColumn("depth", F.explode(depths))
-        .groupBy("bucket_name", prefix.alias("prefix"), "depth")
+        .groupBy(*set(key) - {"s3_key"}, prefix.alias("prefix"), "depth")
         .agg(
             F.count("*").alias("objects"),
             *(F.sum(name).alias(name) for name in ("current_bytes", "versions", "all_bytes")),
@@ -86,8 +102,9 @@ def prefix_totals(objects: DataFrame, deepest: int = len(KEY_PARTS) - 1) -> Data
 
 def reconcile(objects: DataFrame, registry: DataFrame) -> DataFrame:
     """The keys on which the store's current version and the newest registration disagree."""
-    stored = current_versions(objects).select(*OBJECT_KEY, F.col("size_bytes").alias("stored_size"))
-    registered = registry.groupBy(*OBJECT_KEY).agg(
+    key = _key_of(objects)
+    stored = current_versions(objects).select(*key, F.col("size_bytes").alias("stored_size"))
+    registered = registry.groupBy(*key).agg(
         F.max_by("file_size", F.struct("upload_timestamp", "business_id")).alias("registered_size")
     )
     finding = (
@@ -96,7 +113,11 @@ def reconcile(objects: DataFrame, registry: DataFrame) -> DataFrame:
         .when(F.col("stored_size") != F.col("registered_size"), "size_mismatch")
     )
     return (
-        stored.join(registered, OBJECT_KEY, "full")
-        .select("bucket_name", "s3_key", finding.alias("finding"), "stored_size", "registered_size")
+        stored.join(registered, key, "full")
+        .select(*sorted(key), finding.alias("finding"), "stored_size", "registered_size")
         .where(F.col("finding").isNotNull())
     )
+
+
+def _key_of(objects: DataFrame) -> list[str]:
+    return [name for name in OBJECT_KEY if name in objects.columns]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import ROW_KEY, UPLOAD_KEY
 from ledgerloom.operators import sales, sales_reports
-from ledgerloom.operators.relational import broadcast_if_small, union_all
+from ledgerloom.operators.relational import broadcast_if_small, join_hot_keys, union_all
 from ledgerloom.operators.sales import FILE_KEY, LINE_COLUMNS, LINE_KEY
 from ledgerloom.session import cached, checkpointed, run_together
 from ledgerloom.sources.inputs import read_spread, read_table
@@ -85,14 +85,14 @@ def merge_sales_lines(output: OutputFolder, rows: DataFrame) -> None:
     stored = incoming.limit(0)
     if table.exists():
         touched = broadcast_if_small(checkpointed(rows.select(*FILE_KEY).distinct()))
-        stored = table.read().join(touched, FILE_KEY, "left_semi").select(*LINE_COLUMNS)
+        stored = join_hot_keys(table.read(), touched, FILE_KEY, "left_semi").select(*LINE_COLUMNS)
 
     write_key = [*LINE_KEY, "upload_timestamp"]
     uploads = rows.select(*write_key).union(stored.select(*write_key))
     resent = broadcast_if_small(checkpointed(sales.resent_files(uploads)))
 
     def of_resent_files(lines: DataFrame) -> DataFrame:
-        return lines.join(resent, FILE_KEY, "left_semi")
+        return join_hot_keys(lines, resent, FILE_KEY, "left_semi")
 
     writes = [sales.storable_lines(of_resent_files(rows)), of_resent_files(stored)]
     if ledger.exists():

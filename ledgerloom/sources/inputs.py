@@ -111,7 +111,7 @@ def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_object_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files laid out as ``folder/<bucket>/<key>``, in the shape of ``stored_objects``.
+    """One bucket's files, laid out as ``folder/<key>``: ``stored_objects`` without a bucket name.
 
     Bytes are read only if ``content`` is selected, so this also serves as a listing. Files too
     large for one row are listed without content. Spark's listing leaves out empty files and names
@@ -123,11 +123,9 @@ def read_object_files(spark: SparkSession, folder: str) -> DataFrame:
         files.where(~fetchable).drop("content"), allowMissingColumns=True
     )
     root = Location(spark, folder).qualified().rstrip("/")
-    bucket_and_key = F.split(F.substr("path", F.lit(len(root) + 2)), "/", 2)
     return files.select(
         F.xxhash64("path").alias("object_id"),
-        F.get(bucket_and_key, 0).alias("bucket_name"),
-        F.coalesce(F.get(bucket_and_key, 1), F.lit("")).alias("s3_key"),
+        F.substr("path", F.lit(len(root) + 2)).alias("s3_key"),
         F.col("modificationTime").alias("last_modified"),
         F.col("length").alias("size_bytes"),
         "content",

@@ -14,14 +14,13 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.times import JSON_TIME_OPTIONS, utc_date
+from ledgerloom.functions.times import JSON_TIME_OPTIONS, epoch_hour
 from ledgerloom.operators.relational import join_hot_keys, union_all
 from ledgerloom.session import fresh_folder
 from ledgerloom.sources.filesystem import Location
@@ -30,7 +29,7 @@ MOST_LIVE_FOLDERS = 16
 
 _VERSION = re.compile(r"v(\d{6,})")
 _WITHDRAWN = "-withdrawn"
-_DAY = "utc_day"
+_HOUR = "epoch_hour"
 _FORMAT_OPTIONS = {"parquet": {}, "json": {**JSON_TIME_OPTIONS, "ignoreNullFields": "false"}}
 
 
@@ -39,7 +38,7 @@ class OutputTable:
     """A written table.
 
     ``keys`` are the non-null columns by which an upsert replaces rows; a key may have many rows.
-    ``dated_by`` names a timestamp whose day is stored beside it, so that a read of a few days
+    ``dated_by`` names a timestamp whose hour is stored beside it, so that a read of a few hours
     skips the other row groups.
 
     A stream passes its micro-batch number as ``batch``. A write whose number is already committed
@@ -63,11 +62,11 @@ class OutputTable:
         return self._last_commit(before_batch) is not None
 
     def read(
-        self, before_batch: int | None = None, days: Sequence[date] | None = None
+        self, before_batch: int | None = None, hours: Sequence[int] | None = None
     ) -> DataFrame:
-        """The current rows, or those from before a micro-batch; of all days, or of some."""
+        """The current rows, or those from before a micro-batch; all, or of some epoch hours."""
         commit = self._required_commit(before_batch)
-        return self._merged(commit, commit["live"], days)
+        return self._merged(commit, commit["live"], hours)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> OutputTable:
         """Make ``rows`` the whole table."""
@@ -97,12 +96,12 @@ class OutputTable:
         commit = self._required_commit()
         kept, merged = commit["live"][:keep], commit["live"][keep:]
         withdrawn = [self._withdrawn(commit, part) for part in merged if part["withdraws"]]
-        self._write(
-            self._merged(commit, merged, None),
-            union_all(withdrawn) if kept and withdrawn else None,
-            kept,
-            commit["batch"],
-        )
+        rows = self._merged(commit, merged, None)
+        if self.dated_by:
+            rows = rows.repartitionByRange(self.dated_by).sortWithinPartitions(self.dated_by)
+        else:
+            rows = rows.hint("rebalance", *self.partition_by)
+        self._write(rows, union_all(withdrawn) if kept and withdrawn else None, kept, commit["batch"])
         return self
 
     def live_folders(self) -> list[str]:
@@ -145,7 +144,7 @@ class OutputTable:
         used = map(_number, Location(self.spark, self.path).children())
         name = f"v{max(used, default=0) + 1:06d}"
         folder = f"{self.path}/{name}"
-        stored = rows.withColumn(_DAY, utc_date(F.col(self.dated_by))) if self.dated_by else rows
+        stored = rows.withColumn(_HOUR, epoch_hour(F.col(self.dated_by))) if self.dated_by else rows
         writer = stored.write.options(**_FORMAT_OPTIONS[self.file_format])
         if self.rows_per_file:
             writer = writer.option("maxRecordsPerFile", self.rows_per_file)
@@ -164,9 +163,9 @@ class OutputTable:
         Location(self.spark, f"{folder}/_commit.json").create_text(json.dumps(commit))
         return commit["live"]
 
-    def _merged(self, commit: dict, parts: list[dict], days: Sequence[date] | None) -> DataFrame:
+    def _merged(self, commit: dict, parts: list[dict], hours: Sequence[int] | None) -> DataFrame:
         """The rows of ``parts``, less those whose key a later part writes or withdraws."""
-        rows = [self._rows(commit, part, days) for part in parts]
+        rows = [self._rows(commit, part, hours) for part in parts]
         if not self.keys or len(parts) == 1:
             return union_all(rows)
         rows = [frame.withColumn("_part", F.lit(age)) for age, frame in enumerate(rows)]
@@ -184,16 +183,15 @@ class OutputTable:
             .select(*StructType.fromJson(commit["schema"]).names)
         )
 
-    def _rows(self, commit: dict, part: dict, days: Sequence[date] | None) -> DataFrame:
+    def _rows(self, commit: dict, part: dict, hours: Sequence[int] | None) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
         columns = schema.fieldNames()
-        by_day = days is not None and self.dated_by is not None
-        rows = self.spark.read.options(**_FORMAT_OPTIONS[self.file_format]).load(
-            f"{self.path}/{part['name']}",
-            self.file_format,
-            schema.add(_DAY, "date") if by_day else schema,
-        )
-        return (rows.where(F.col(_DAY).isin(list(days))) if by_day else rows).select(*columns)
+        reader = self.spark.read.options(**_FORMAT_OPTIONS[self.file_format])
+        folder = f"{self.path}/{part['name']}"
+        if not (hours and self.dated_by):
+            return reader.load(folder, self.file_format, schema).select(*columns)
+        rows = reader.load(folder, self.file_format, schema.add(_HOUR, "long"))
+        return rows.where(f"{_HOUR} IN ({', '.join(f'{hour:d}' for hour in hours)})").select(*columns)
 
     def _withdrawn(self, commit: dict, part: dict) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])

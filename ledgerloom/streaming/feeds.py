@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.conventions import UPLOAD_KEY
-from ledgerloom.functions.times import utc_date
-from ledgerloom.operators.relational import measured
+from ledgerloom.functions.times import epoch_hour
+from ledgerloom.operators.relational import join_hot_keys, measured
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.inputs import read_table, table_path
 from ledgerloom.sources.outputs import OutputFolder, OutputTable
@@ -20,7 +20,7 @@ from ledgerloom.sources.schemas import TABLE_SCHEMAS
 
 BatchHandler = Callable[[DataFrame, int | None], None]
 
-MOST_LISTED_DAYS = 1_000
+MOST_LISTED_HOURS = 500
 
 _PROGRESS = "progress"
 
@@ -81,15 +81,15 @@ class Feed:
 class UploadHistory:
     """What earlier micro-batches wrote about the uploads that this one touches.
 
-    Only the row groups of those uploads' days are read, so the cost follows the batch and not
+    Only the row groups of those uploads' hours are read, so the cost follows the batch and not
     the age of the stream.
     """
 
     def __init__(self, uploads: DataFrame, batch: int | None):
-        """``uploads`` is checkpointed and names each upload at least once."""
-        days = F.collect_set(utc_date(F.col("upload_timestamp")))
-        self._uploads, self._days = measured(
-            uploads.select(*UPLOAD_KEY), F.when(F.size(days) <= MOST_LISTED_DAYS, days)
+        """``uploads`` has one row per upload, and is cheap to read again."""
+        hours = F.collect_set(epoch_hour(F.col("upload_timestamp")))
+        self._uploads, self._hours = measured(
+            uploads.select(*UPLOAD_KEY), F.when(F.size(hours) <= MOST_LISTED_HOURS, hours)
         )
         self._batch = batch
 
@@ -97,8 +97,8 @@ class UploadHistory:
         """The uploads' rows in ``table`` before this batch, in the columns of ``like``."""
         if not table.exists(self._batch):
             return like.limit(0)
-        rows = table.read(self._batch, self._days)
-        return rows.join(self._uploads, UPLOAD_KEY, "left_semi").select(*like.columns)
+        rows = table.read(self._batch, self._hours)
+        return join_hot_keys(rows, self._uploads, UPLOAD_KEY, "left_semi").select(*like.columns)
 
 
 def before_batch(table: OutputTable, batch: int | None, like: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def stream_file_status(
 
     def merge(updates: DataFrame, batch: int | None) -> None:
         updates = checkpointed(updates.distinct())
-        history = UploadHistory(updates, batch)
+        history = UploadHistory(updates.select(*UPLOAD_KEY).distinct(), batch)
         seen = history.of(applied, like=updates).union(history.of(unmatched, like=updates))
         files, fresh = run_together(
             spark,

@@ -9,7 +9,7 @@ from ledgerloom.conventions import ROW_KEY, UPLOAD_KEY
 from ledgerloom.operators import processors, sales
 from ledgerloom.operators.dead_letters import RETENTION_DAYS, dead_letters
 from ledgerloom.operators.relational import broadcast_if_small, latest_per_key
-from ledgerloom.operators.storage import fetch_contents
+from ledgerloom.operators.storage import fetch_contents, versions_named_by
 from ledgerloom.operators.work_messages import (
     DELIVERY_ORDER,
     MESSAGE_FIELDS,
@@ -47,8 +47,8 @@ def stream_worker_queue(
 
     def work(checked: DataFrame, batch: int | None) -> None:
         checked = checkpointed(checked)
-        arrived = announced_files(checked)
-        known = UploadHistory(checked.where("is_valid"), batch).of(announced, like=arrived)
+        arrived = checkpointed(announced_files(checked))
+        known = UploadHistory(arrived, batch).of(announced, like=arrived)
         message = F.struct(*MESSAGE_FIELDS.values())
         winners = checkpointed(
             latest_per_key(
@@ -61,7 +61,7 @@ def stream_worker_queue(
         news = winners.where(~message.eqNullSafe(F.col("before")))
         outdated = news.where(F.col("before").isNotNull())
         files = news.where(processors.is_sales_csv()).drop("before")
-        objects = read_store(spark, data_dir, store, store_format)
+        objects = versions_named_by(files, read_store(spark, data_dir, store, store_format))
         with (
             cached(fetch_contents(files, objects)) as fetched,
             cached(processors.process_sales(fetched)) as rows,
@@ -134,9 +134,8 @@ def stream_dead_letters(
 
     def bury(failed: DataFrame, batch: int | None) -> None:
         failed = checkpointed(failed)
-        earlier = before_batch(quarantine, batch, like=failed).join(
-            broadcast_if_small(failed.select(*message_key)), message_key, "left_semi"
-        )
+        failing = broadcast_if_small(failed.select(*message_key).distinct())
+        earlier = before_batch(quarantine, batch, like=failed).join(failing, message_key, "left_semi")
         letters = dead_letters(failed.unionByName(earlier), "queue_name", RETENTION_DAYS["work"])
         run_together(
             spark, lambda: quarantine.append(failed, batch), lambda: dead.upsert(letters, batch)

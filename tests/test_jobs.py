@@ -47,7 +47,7 @@ def shop(spark, tmp_path):
     tables = Tables.write(tmp_path / "input", work_messages=deliveries, file_registry=[], word_lexicon=[])
 
     def put(key, *lines):
-        file = tmp_path / "the store" / "main" / key
+        file = tmp_path / "the store" / key
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text("\n".join(lines))
 

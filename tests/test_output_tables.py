@@ -1,5 +1,4 @@
 import os
-from datetime import date
 from random import Random
 
 import pytest
@@ -82,11 +81,12 @@ def test_replacing_deletes_nothing(output, frame):
     assert table.superseded_folders() == [first]
 
 
-def test_a_read_of_some_days_is_pushed_into_the_scan(spark, output):
+def test_a_read_of_some_hours_is_pushed_into_the_scan(spark, output):
     rows = spark.createDataFrame([(instant(1, -1),), (instant(1),), (instant(2),)], "at timestamp")
-    found = output.table("t", dated_by="at").append(rows).read(days=[date(2025, 1, 2)])
+    hour = int(instant(1).timestamp()) // 3600
+    found = output.table("t", dated_by="at").append(rows).read(hours=[hour])
     assert rows_of(found) == [{"at": instant(1)}]
-    assert "EqualTo(utc_day,2025-01-02)" in plan_of(found)
+    assert f"EqualTo(epoch_hour,{hour})" in plan_of(found)
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(output, frame):
