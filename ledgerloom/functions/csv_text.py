@@ -27,8 +27,8 @@ def csv_records(text: Column) -> Column:
 
 def csv_cells(record: Column) -> Column:
     """The texts of a record's cells. Most records have no quotes, and are simply split."""
-    quoted = matches(F.concat(record, F.lit(",")), _CELL, 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
+    unquoted = F.transform(matches(F.concat(record, F.lit(",")), _CELL, 1), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _unquote(cell: Column) -> Column:

@@ -106,11 +106,15 @@ def expand_abbreviations(text: Column, protected: str | None = None) -> Column:
 
 def dictionary_words(text: Column) -> Column:
     """The lower-cased words that are in a dictionary, less abbreviations in e-mail addresses."""
-    abbreviations = matches(text, f"{ADJOINING_EMAILS}|({whole_word(ABBREVIATIONS)}){_OUTSIDE_ADDRESS}", 1)
+    abbreviations = matches(
+        text, f"{ADJOINING_EMAILS}|({whole_word(ABBREVIATIONS)}){_OUTSIDE_ADDRESS}", 1
+    )
     others = matches(text, whole_word(CURRENCIES | UNITS))
     return F.transform(F.concat(F.array_remove(abbreviations, ""), others), F.lower)
 
 
 def _translate(text: Column, pattern: str, dictionary: Mapping[str, str]) -> Column:
     entries = constant_map(dictionary)
-    return rewrite_matches(text, pattern, lambda match: entries[F.lower(F.rtrim(match, F.lit(".")))])
+    return rewrite_matches(
+        text, pattern, lambda match: entries[F.lower(F.rtrim(match, F.lit(".")))]
+    )

@@ -67,14 +67,13 @@ def fit_sentence_segmenter(chunks: DataFrame) -> DataFrame:
     """Each word but a chunk's first is taught as the beginning of a sentence or the inside."""
 
     def tags(sentence: Column) -> Column:
-        return F.transform(_words(sentence), lambda _, at: F.when(at == 0, _BEGINS).otherwise(_INSIDE))
+        return F.transform(
+            _words(sentence), lambda _, at: F.when(at == 0, _BEGINS).otherwise(_INSIDE)
+        )
 
     labels = F.flatten(F.transform(F.array_compact("sentences"), tags))
-    return fit_tagger(
-        chunks.select(
-            _running_words(), F.transform(labels, lambda tag, at: F.when(at > 0, tag)).alias("labels")
-        )
-    )
+    taught = F.transform(labels, lambda tag, at: F.when(at > 0, tag))
+    return fit_tagger(chunks.select(_running_words(), taught.alias("labels")))
 
 
 def predict_sentence_breaks(chunks: DataFrame, model: DataFrame) -> DataFrame:

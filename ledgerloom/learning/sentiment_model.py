@@ -68,9 +68,9 @@ def predict_sentiment(chunks: DataFrame, model: DataFrame) -> DataFrame:
     )
     top = F.array_max("logits")
     odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
-    counts = chunks.select("chunk_id", F.explode(_terms()).alias("term")).groupBy("chunk_id", "term")
+    terms = chunks.select("chunk_id", F.explode(_terms()).alias("term"))
     return (
-        join_hot_keys(counts.count(), model, ["term"])
+        join_hot_keys(terms.groupBy("chunk_id", "term").count(), model, ["term"])
         .groupBy("chunk_id")
         .agg(F.array(*logits).alias("logits"))
         .select(

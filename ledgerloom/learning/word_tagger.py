@@ -24,7 +24,9 @@ def fit_tagger(sequences: DataFrame) -> DataFrame:
     """The model for sequences of ``words`` and ``labels``. A null in either teaches nothing."""
     return (
         _word_contexts(sequences)
-        .select(F.get("labels", F.col("place")).alias("label"), F.explode("features").alias("feature"))
+        .select(
+            F.get("labels", F.col("place")).alias("label"), F.explode("features").alias("feature")
+        )
         .groupBy("feature", "label")
         .agg(F.count("label").alias("uses"))
         .where(F.col("uses") > 0)
@@ -43,7 +45,10 @@ def tag_words(sequences: DataFrame, model: DataFrame) -> DataFrame:
         labels, uses = zip(*common)
         label = _likeliest_label(model, list(labels), np.array(uses) / sum(uses))
     return _word_contexts(sequences).select(
-        "chunk_id", (F.col("place") + 1).alias("word_no"), "word", computed_once(label).alias("label")
+        "chunk_id",
+        (F.col("place") + 1).alias("word_no"),
+        "word",
+        computed_once(label).alias("label"),
     )
 
 

@@ -72,7 +72,9 @@ def declared_records(files: DataFrame, data_type: str) -> DataFrame:
     fields = DECLARED_FIELDS[data_type]
 
     def leftmost_text(field: Field) -> Column:
-        own = F.filter("texts", lambda text, at: (F.get("_fields", at) == field.name) & (text != ""))
+        own = F.filter(
+            "texts", lambda text, at: (F.get("_fields", at) == field.name) & (text != "")
+        )
         return F.get(own, 0).alias(field.name)
 
     return (

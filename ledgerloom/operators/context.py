@@ -60,10 +60,11 @@ def request_contexts(
     leading = top_per_group(
         sold, ["request_id"], [F.desc("is_asked_for"), F.desc("revenue"), "product"], products
     )
+    product_lists = _ranked_list(leading, "products", "product", "units", "revenue")
     return (
         requests.withColumn("retrievers", names_where(retrievers))
         .join(_ranked_list(hits, "passages", "entry_id", "score", "text"), "request_id", "left")
-        .join(_ranked_list(leading, "products", "product", "units", "revenue"), "request_id", "left")
+        .join(product_lists, "request_id", "left")
         .join(totals, "request_id", "left")
         .select(
             "request_id",
@@ -81,11 +82,10 @@ def request_contexts(
 
 def _product_sales(requests: DataFrame, sales_rows: DataFrame) -> DataFrame:
     """Per request and product, the sales of its business on the days that start in its period."""
-    asking = broadcast_if_small(
-        checkpointed(
-            requests.select("request_id", "business_id", packed_scope(), query_terms().alias("asked"))
-        )
+    asking = requests.select(
+        "request_id", "business_id", packed_scope(), query_terms().alias("asked")
     )
+    asking = broadcast_if_small(checkpointed(asking))
     own_rows = join_hot_keys(sales_rows, asking, ["business_id"], "left_semi")
     daily = (
         latest_lines(storable_lines(own_rows))
@@ -121,21 +121,16 @@ def _prompt() -> Column:
     def section(heading: Column, lines: Column) -> Column:
         return F.when(F.size(lines) > 0, F.concat_ws("\n", heading, lines))
 
-    sales = section(
-        F.format_string("Sales: %d records, %.2f in total.", "sales_records", "sales_revenue"),
-        F.transform(
-            "products",
-            lambda sold: F.format_string(
-                "- %s: %d units, %.2f", squeeze_space(sold["product"]), sold["units"], sold["revenue"]
-            ),
-        ),
-    )
-    passages = section(
-        F.lit("Passages:"),
-        F.transform(
-            "passages", lambda hit, at: F.format_string("[%d] %s", at + 1, squeeze_space(hit["text"]))
-        ),
-    )
+    def product_line(sold: Column) -> Column:
+        name = squeeze_space(sold["product"])
+        return F.format_string("- %s: %d units, %.2f", name, sold["units"], sold["revenue"])
+
+    def passage_line(hit: Column, place: Column) -> Column:
+        return F.format_string("[%d] %s", place + 1, squeeze_space(hit["text"]))
+
+    totals = F.format_string("Sales: %d records, %.2f in total.", "sales_records", "sales_revenue")
+    sales = section(totals, F.transform("products", product_line))
+    passages = section(F.lit("Passages:"), F.transform("passages", passage_line))
     question = F.coalesce(non_empty(squeeze_space(F.col("query_text"))), F.lit("Give an overview."))
     return F.concat_ws(
         "\n\n",

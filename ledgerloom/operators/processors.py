@@ -110,9 +110,12 @@ def final_outcomes(routed: DataFrame, worked: DataFrame) -> DataFrame:
 
     A routed file that no worker took on had an invalid work message.
     """
-    verdicts = worked.select(*UPLOAD_KEY, F.col("status").alias("_final"), "error_code", *ROW_COUNTS)
+    verdicts = worked.select(
+        *UPLOAD_KEY, F.col("status").alias("_final"), "error_code", *ROW_COUNTS
+    )
     was_refused = (F.col("status") == ROUTED) & F.col("_final").isNull()
-    error_code = F.when(was_refused, INVALID_MESSAGE).when(F.col("route").isNull(), UNRECOGNIZED_TYPE)
+    had_no_route = F.col("route").isNull()
+    error_code = F.when(was_refused, INVALID_MESSAGE).when(had_no_route, UNRECOGNIZED_TYPE)
     return (
         routed.join(verdicts, UPLOAD_KEY, "left")
         .fillna(0, ROW_COUNTS)

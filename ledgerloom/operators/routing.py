@@ -41,6 +41,10 @@ FILE_COLUMNS = [
 ]
 ARRIVAL_ORDER = ["received_at", "delivery_id", "record_no"]
 
+# The names by which operators know the two steps that can fail.
+_READING_STEP = "route_file"
+_SENDING_STEP = "_route_to_worker_queue"
+
 _EXPLANATIONS = {
     JSON_DECODE_ERROR: "The message body is not JSON",
     EVENT_VALIDATION_ERROR: "The message body is not a complete storage notification",
@@ -66,7 +70,7 @@ def routing_failures(records: DataFrame, size_threshold: int = SIZE_THRESHOLD) -
     """Every bad message, short key and unroutable file, in one shape and with its payload."""
     unroutable = F.when(_route(size_threshold).isNull(), UNRECOGNIZED_TYPE)
     code = F.col("error_code")
-    context = F.when(code == UNRECOGNIZED_TYPE, "_route_to_worker_queue").otherwise("route_file")
+    context = F.when(code == UNRECOGNIZED_TYPE, _SENDING_STEP).otherwise(_READING_STEP)
     return (
         records.withColumn("error_code", F.coalesce(code, unroutable))
         .where(code.isNotNull())

@@ -77,13 +77,17 @@ def sales_profile(checked: DataFrame, register_bits: int = 14, accuracy: int = 1
     """
     rows = complete_rows(checked).select(*ROW_KEY, "customer_id", "product", "total_sales")
     quantiles = F.percentile_approx("total_sales", [0.5, 0.99], accuracy)
+
+    def distinct_values(name: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(name, register_bits))
+
     return (
         rows.distinct()
         .groupBy("business_id")
         .agg(
             F.count("*").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", register_bits)).alias("customers"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("product", register_bits)).alias("products"),
+            distinct_values("customer_id").alias("customers"),
+            distinct_values("product").alias("products"),
             quantiles[0].alias("median_total"),
             quantiles[1].alias("p99_total"),
         )

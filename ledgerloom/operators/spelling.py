@@ -61,7 +61,9 @@ def corrected_texts(texts: DataFrame, key: str, suggestions: DataFrame) -> DataF
     )
     spelling = F.regexp_extract("piece", rf"\A{_SPELLABLE}{WORD_END}", 0)
     words = texts.select(
-        key, F.col("text").isNotNull().alias("has_text"), F.posexplode_outer(pieces).alias("place", "piece")
+        key,
+        F.col("text").isNotNull().alias("has_text"),
+        F.posexplode_outer(pieces).alias("place", "piece"),
     ).withColumn("word", F.lower(spelling))
     corrections = checkpointed(
         suggestions.where(F.col("suggestion").isNotNull()).select("word", "suggestion")

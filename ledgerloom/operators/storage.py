@@ -31,7 +31,8 @@ def current_versions(objects: DataFrame) -> DataFrame:
 def versions_named_by(files: DataFrame, objects: DataFrame) -> DataFrame:
     """The versions of the keys of a few checkpointed files, so that the rest is never shuffled."""
     key = _key_of(objects)
-    return join_hot_keys(objects, broadcast_if_small(files.select(*key).distinct()), key, "left_semi")
+    wanted = broadcast_if_small(files.select(*key).distinct())
+    return join_hot_keys(objects, wanted, key, "left_semi")
 
 
 def fetch_contents(files: DataFrame, objects: DataFrame) -> DataFrame:

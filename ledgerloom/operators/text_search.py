@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_empty
 from ledgerloom.functions.segments import joined, search_terms
-from ledgerloom.operators.relational import broadcast_if_small, collect_if_small, exploded, join_hot_keys, top_per_group
+from ledgerloom.operators.relational import (
+    broadcast_if_small,
+    collect_if_small,
+    exploded,
+    join_hot_keys,
+    top_per_group,
+)
 from ledgerloom.operators.scopes import ENTRY_SCOPE, EXACT_FILTERS, in_scope, packed_scope
 from ledgerloom.session import checkpointed
 
@@ -49,7 +55,10 @@ def postings(entries: DataFrame) -> DataFrame:
         lambda this, at: F.when(~this["term"].eqNullSafe(F.get(in_order, at + 1)["term"]), at + 1),
     )
     runs = entries.select("entry_id", F.sort_array(occurrences).alias("occurrences")).select(
-        "entry_id", "occurrences.term", "occurrences.position", F.array_compact(run_ends).alias("ends")
+        "entry_id",
+        "occurrences.term",
+        "occurrences.position",
+        F.array_compact(run_ends).alias("ends"),
     )
     start = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(0))
     held = exploded(runs, "ends", "run", "end").select(

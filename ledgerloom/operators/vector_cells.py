@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.matrices import as_lists, as_matrix, unit_rows
-from ledgerloom.session import cached
+from ledgerloom.session import checkpointed
 
 MOST_CELLS = 65_536
 TRAINING_VECTORS_PER_CELL = 400
@@ -75,13 +75,13 @@ def fit_cells(
     """
     if not 0 < k <= MOST_CELLS:
         raise ValueError(f"The number of cells must be from 1 to {MOST_CELLS}.")
-    thinning = vector_count // (k * TRAINING_VECTORS_PER_CELL)
-    if thinning > 1:
-        with cached(vectors.where(F.pmod(F.xxhash64("entry_id"), thinning) == 0)) as sample:
-            anchors = _seeds(sample, k, scaled)
-            if len(anchors) == k:
-                anchors = _refine(sample, anchors, scaled, unstable_share).centres
-                return _refine(vectors, anchors, scaled, unstable_share)
+    training_share = k * TRAINING_VECTORS_PER_CELL / vector_count
+    if training_share < 0.5:
+        sample = checkpointed(vectors.sample(training_share, seed=0))
+        anchors = _seeds(sample, k, scaled)
+        if len(anchors) == k:
+            anchors = _refine(sample, anchors, scaled, unstable_share).centres
+            return _refine(vectors, anchors, scaled, unstable_share)
     return _refine(vectors, _seeds(vectors, k, scaled), scaled, unstable_share)
 
 
@@ -93,7 +93,9 @@ def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
         anchors, centres = shared.value
         cell = nearest_anchor(points, anchors)
         distance = np.linalg.norm(points - centres[cell], axis=1)
-        return pa.StructArray.from_arrays([cell.astype(np.int32), distance], ["cell_id", "distance"])
+        return pa.StructArray.from_arrays(
+            [cell.astype(np.int32), distance], ["cell_id", "distance"]
+        )
 
     placement = "struct<cell_id: int, distance: double>"
     placed = per_vector(place, placement, cells.scaled, len(cells.anchors))

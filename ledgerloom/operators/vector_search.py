@@ -57,7 +57,9 @@ class VectorSearch:
             for start in range(0, len(requests), block)
         )
 
-    def _best_in_block(self, requests: pa.Table, entries: pa.Table, vectors: np.ndarray) -> pa.Table:
+    def _best_in_block(
+        self, requests: pa.Table, entries: pa.Table, vectors: np.ndarray
+    ) -> pa.Table:
         """A matrix product rounds equal vectors differently in different places, so it only
         shortlists. The shortlist is scored pair by pair, which makes copies tie exactly.
         """

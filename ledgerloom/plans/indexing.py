@@ -67,7 +67,8 @@ def attach_embeddings(
     spark: SparkSession, data_dir: str, *, dimension: int = INDEX_DIMENSION
 ) -> DataFrame:
     """Attach to each chunk the newest embedding of its text, with a verdict on the vector."""
-    return embeddings.with_stored_embedding(*_chunks_and_vectors(spark, data_dir), dimension).select(
+    chunks, responses = _chunks_and_vectors(spark, data_dir)
+    return embeddings.with_stored_embedding(chunks, responses, dimension).select(
         "chunk_id", "text_hash", "response_id", "verdict", "embedding"
     )
 
@@ -105,7 +106,9 @@ def validate_search_entries(
     )
 
 
-def build_text_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_text_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the full-text index: each term's entries, positions and ranking statistics.
 
     Writes ``postings``, bucketed and sorted by term, and ``posting_statistics``.

@@ -27,7 +27,8 @@ def upsert_file_registry(
     Returns the merged registry, with how each row differs from the input registry.
     """
     known = _registry(spark, data_dir)
-    records = with_file_metadata(parse_notifications(read_spread(spark, data_dir, "upload_messages")))
+    messages = read_spread(spark, data_dir, "upload_messages")
+    records = with_file_metadata(parse_notifications(messages))
     received = notified_files(records).withColumn("status", F.lit(RECEIVED))
     table, incoming = run_together(
         spark,
@@ -54,7 +55,9 @@ def apply_status_updates(
         lambda: output.table("updated_registry").replace(registered),
         lambda: output.table("unmatched_updates").replace(unmatched),
     )
-    return applied.select(*UPLOAD_KEY, "old_status", "requested_status", "status", "updates", "outcome")
+    return applied.select(
+        *UPLOAD_KEY, "old_status", "requested_status", "status", "updates", "outcome"
+    )
 
 
 def audit_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,8 @@ def files_by_region_tier(
     numbered = registry.numbered_by_region_tier(_registry(spark, data_dir))
     in_folders = numbered.withColumn("folder", folder_name(F.col("region_tier")))
     output = OutputFolder(spark, output_dir)
-    return output.publish("files_by_region_tier", in_folders, partition_by=["folder"]).drop("folder")
+    written = output.publish("files_by_region_tier", in_folders, partition_by=["folder"])
+    return written.drop("folder")
 
 
 def read_region_tier(spark: SparkSession, output_dir: str, region: str, tier: str) -> DataFrame:
@@ -89,10 +93,10 @@ def files_by_business_type(
     Writes the registry as ``files_by_business_type``; see ``read_business_files``.
     """
     known = _registry(spark, data_dir)
-    OutputFolder(spark, output_dir).table(
-        "files_by_business_type", partition_by=[layout.BUCKET]
-    ).replace(
-        layout.bucketed(registry.with_file_type(known), "business_id", "file_type", "upload_timestamp")
+    typed = registry.with_file_type(known)
+    output = OutputFolder(spark, output_dir)
+    output.table("files_by_business_type", partition_by=[layout.BUCKET]).replace(
+        layout.bucketed(typed, "business_id", "file_type", "upload_timestamp")
     )
     return registry.holdings_by_type(known)
 
@@ -113,12 +117,10 @@ def expire_registry_rows(
     now: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Write ``live_registry`` without the rows whose time to live has passed, and return it."""
-    live = registry.unexpired(_registry(spark, data_dir), now)
-    return (
-        OutputFolder(spark, output_dir)
-        .publish("live_registry", live)
-        .select(*UPLOAD_KEY, "s3_key", "status", registry.seconds_to_live(now).alias("seconds_left"))
-    )
+    output = OutputFolder(spark, output_dir)
+    live = output.publish("live_registry", registry.unexpired(_registry(spark, data_dir), now))
+    seconds_left = registry.seconds_to_live(now).alias("seconds_left")
+    return live.select(*UPLOAD_KEY, "s3_key", "status", seconds_left)
 
 
 def find_stalled_files(
@@ -126,7 +128,9 @@ def find_stalled_files(
 ) -> DataFrame:
     """Find files stuck in an open status for longer than the queue keeps a message."""
     announced = check_work_messages(read_spread(spark, data_dir, "work_messages")).where("is_valid")
-    return registry.stalled_files(_registry(spark, data_dir), _updates(spark, data_dir), announced, now)
+    return registry.stalled_files(
+        _registry(spark, data_dir), _updates(spark, data_dir), announced, now
+    )
 
 
 def approx_processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,9 @@ def run_router(
 
 def parse_upload_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten notifications into one row per record; a bad message gives one typed error."""
-    return _records(spark, data_dir).select("delivery_id", "record_no", *_RECORD_COLUMNS, "error_code")
+    return _records(spark, data_dir).select(
+        "delivery_id", "record_no", *_RECORD_COLUMNS, "error_code"
+    )
 
 
 def extract_file_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,9 @@ def routing_errors(
     return routing.routing_failures(with_file_metadata(_records(spark, data_dir)), size_threshold)
 
 
-def split_region_tier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def split_region_tier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fan object-created records out by region and tier, and return the load of each queue.
 
     Writes ``intake_queues``, with one folder per region and tier, and ``unassigned_records``.

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.conventions import ROW_KEY, UPLOAD_KEY
+from ledgerloom.conventions import ROW_KEY
 from ledgerloom.operators import sales, sales_reports
 from ledgerloom.operators.relational import broadcast_if_small, join_hot_keys, union_all
 from ledgerloom.operators.sales import FILE_KEY, LINE_COLUMNS, LINE_KEY
-from ledgerloom.session import cached, checkpointed, run_together
+from ledgerloom.session import checkpointed, run_together
 from ledgerloom.sources.inputs import read_spread, read_table
 from ledgerloom.sources.outputs import OutputFolder
 
@@ -48,10 +48,11 @@ def load_sales_records(
     registry = read_table(spark, data_dir, "file_registry")
     checked = sales.with_registry_context(_checked_rows(spark, data_dir), registry)
     table = output.table("bulk_sales_records", ROW_KEY)
+    rejects = sales.rejected_rows(checked, "file_name").distinct()
     records, rejected = run_together(
         spark,
         lambda: table.upsert(sales.sales_records(checked).distinct()).read(),
-        lambda: output.publish("bulk_sales_rejects", sales.rejected_rows(checked, "file_name").distinct()),
+        lambda: output.publish("bulk_sales_rejects", rejects),
     )
     fates = records.unionByName(rejected, allowMissingColumns=True)
     output.table("bulk_sales_counts").replace(sales.row_counts(fates))
@@ -59,17 +60,21 @@ def load_sales_records(
 
 
 def upsert_sales_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, runs: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge sales files into a table of lines in which the latest upload wins; return the table.
+    """Merge sales files into ``sales_lines``, where the latest upload wins; return that table.
 
-    The uploads are divided over ``runs`` merges, each committed before the next begins, so a long
-    backfill shows progress. The result is the same for any division.
+    The older half of the period is committed before the newer half is merged into it, so a
+    backfill is usable early. The result is the same however the rows are divided.
     """
     output = OutputFolder(spark, output_dir)
+    seconds = F.unix_seconds("upload_timestamp")
+    midpoint = F.floor((F.min(seconds) + F.max(seconds)) / 2)
+    (middle,) = read_table(spark, data_dir, "raw_sales_rows").agg(midpoint).first()
     rows = read_spread(spark, data_dir, "raw_sales_rows")
-    for run in range(runs):
-        merge_sales_lines(output, rows.where(F.pmod(F.xxhash64(*UPLOAD_KEY), runs) == run))
+    is_older = F.col("upload_timestamp") < F.timestamp_seconds(F.lit(middle))
+    for half in (is_older, ~is_older):
+        merge_sales_lines(output, rows.where(half))
     return output.read("sales_lines")
 
 
@@ -80,7 +85,8 @@ def merge_sales_lines(output: OutputFolder, rows: DataFrame) -> None:
     every upload that wrote each line. Writes are counted from that list rather than incremented,
     so a replayed or resumed merge changes nothing.
     """
-    table, ledger = output.table("sales_lines", FILE_KEY), output.table("sales_line_writes", FILE_KEY)
+    table = output.table("sales_lines", FILE_KEY)
+    ledger = output.table("sales_line_writes", FILE_KEY)
     incoming = sales.storable_lines(rows)
     stored = incoming.limit(0)
     if table.exists():

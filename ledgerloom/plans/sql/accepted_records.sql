@@ -15,7 +15,8 @@ flat AS (
         record ->> 'eventName' AS event_name,
         record ->> '$.s3.bucket.name' AS bucket_name,
         record ->> '$.s3.object.key' AS s3_key,
-        TRY_CAST(regexp_extract(record ->> '$.s3.object.size', '^[+-]?\d+$') AS BIGINT) AS file_size,
+        TRY_CAST(regexp_extract(record ->> '$.s3.object.size', '^[+-]?\d+$') AS BIGINT)
+            AS file_size,
         record ->> '$.s3.object.versionId' AS version_id,
         json_type(record, [
             '$.eventVersion', '$.eventSource', '$.awsRegion', '$.eventName', '$.s3.bucket.name',

@@ -5,7 +5,9 @@ WITH occurrences AS (
         generate_subscripts(terms, 1)::INT AS place,
         len(terms)::INT AS entry_length
     FROM (
-        SELECT entry_id, regexp_extract_all(array_to_string(sentences, ' '), '[\pL\pM\pN]+') AS terms
+        SELECT
+            entry_id,
+            regexp_extract_all(array_to_string(sentences, ' '), '[\pL\pM\pN]+') AS terms
         FROM search_entries
     )
 )

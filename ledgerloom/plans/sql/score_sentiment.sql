@@ -1,5 +1,7 @@
 WITH words AS (
-    SELECT chunk_id, lower(unnest(regexp_extract_all(array_to_string(sentences, ' '), '\pL+'))) AS term
+    SELECT
+        chunk_id,
+        lower(unnest(regexp_extract_all(array_to_string(sentences, ' '), '\pL+'))) AS term
     FROM tagged_chunks
 ),
 means AS (

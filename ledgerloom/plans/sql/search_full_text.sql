@@ -8,7 +8,7 @@ scored AS (
         request_id,
         entry_id,
         sum(
-            ln(1 + ((SELECT entries FROM whole) - entries_with_term + 0.5) / (entries_with_term + 0.5))
+            ln(((SELECT entries FROM whole) + 1) / (entries_with_term + 0.5))
             * 2.2 * term_count
             / (term_count + 1.2 * (0.25 + 0.75 * entry_length / (SELECT mean_length FROM whole)))
         ) AS score

@@ -47,10 +47,13 @@ def run_worker_queue(
     ``file_outcomes`` and the ``registry``.
     """
     output = OutputFolder(spark, output_dir)
-    files = _accept_messages(output, read_queue(spark, data_dir, "work_messages", queue, queue_format))
+    messages = read_queue(spark, data_dir, "work_messages", queue, queue_format)
+    files = _accept_messages(output, messages)
     outcomes = _process_files(output, files, read_store(spark, data_dir, store, store_format))
     _record_outcomes(output, outcomes, read_table(spark, data_dir, "file_registry", registry))
-    return outcomes.select(*UPLOAD_KEY, "s3_key", "data_type", "file_format", "status", "error_code")
+    return outcomes.select(
+        *UPLOAD_KEY, "s3_key", "data_type", "file_format", "status", "error_code"
+    )
 
 
 def load_sales_files(
@@ -191,7 +194,9 @@ def _process_files(output: OutputFolder, files: DataFrame, objects: DataFrame) -
     """Fetch the files, let every loader store and count its own, and return their outcomes."""
     loaders = [_load_sales, _load_texts, _load_other_csv]
     with cached(fetch_contents(files.where(processors.is_supported()), objects)) as fetched:
-        counts = run_together(output.spark, *(partial(load, output, files, fetched) for load in loaders))
+        counts = run_together(
+            output.spark, *(partial(load, output, files, fetched) for load in loaders)
+        )
         return checkpointed(processors.file_outcomes(files, fetched, *counts))
 
 
@@ -202,7 +207,9 @@ def _load_sales(output: OutputFolder, files: DataFrame, fetched: DataFrame) -> D
             "rejected_sales_rows": rejected_rows(checked, "s3_key"),
         }
         counts, _ = run_together(
-            output.spark, lambda: checkpointed(row_counts(checked)), lambda: _store(output, files, tables)
+            output.spark,
+            lambda: checkpointed(row_counts(checked)),
+            lambda: _store(output, files, tables),
         )
     return counts
 
@@ -214,7 +221,8 @@ def _load_texts(output: OutputFolder, files: DataFrame, fetched: DataFrame) -> D
 
 
 def _load_other_csv(output: OutputFolder, files: DataFrame, fetched: DataFrame) -> DataFrame:
-    _store(output, files, {name: processors.process_declared(fetched, name) for name in DECLARED_FIELDS})
+    tables = {name: processors.process_declared(fetched, name) for name in DECLARED_FIELDS}
+    _store(output, files, tables)
     return processors.other_csv_counts(fetched)
 
 

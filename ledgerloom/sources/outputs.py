@@ -101,7 +101,9 @@ class OutputTable:
             rows = rows.repartitionByRange(self.dated_by).sortWithinPartitions(self.dated_by)
         else:
             rows = rows.hint("rebalance", *self.partition_by)
-        self._write(rows, union_all(withdrawn) if kept and withdrawn else None, kept, commit["batch"])
+        self._write(
+            rows, union_all(withdrawn) if kept and withdrawn else None, kept, commit["batch"]
+        )
         return self
 
     def live_folders(self) -> list[str]:
@@ -191,7 +193,8 @@ class OutputTable:
         if not (hours and self.dated_by):
             return reader.load(folder, self.file_format, schema).select(*columns)
         rows = reader.load(folder, self.file_format, schema.add(_HOUR, "long"))
-        return rows.where(f"{_HOUR} IN ({', '.join(f'{hour:d}' for hour in hours)})").select(*columns)
+        listed = ", ".join(f"{hour:d}" for hour in hours)
+        return rows.where(f"{_HOUR} IN ({listed})").select(*columns)
 
     def _withdrawn(self, commit: dict, part: dict) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])

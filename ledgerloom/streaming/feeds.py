@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ _PROGRESS = "progress"
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which Parquet files keep arriving.
+    """A folder in which files of Parquet or of JSON lines keep arriving.
 
     With an ``interval`` such as ``"30 seconds"`` the stream runs until it is stopped; without one
     it takes what is there and ends. Without a ``folder``, the job's input table is replayed in
@@ -35,23 +36,27 @@ class Feed:
     """
 
     folder: str | None = None
+    file_format: Literal["parquet", "json"] = "parquet"
     files_per_batch: int = 1_000
     interval: str | None = None
     replay_batches: int = 3
 
     def rows(self, output: OutputFolder, data_dir: str, table: str) -> DataFrame:
         """The streaming rows, in the declared schema of ``table``."""
-        folder, files_per_batch = self.folder, self.files_per_batch
-        if folder is None:
-            folder, files_per_batch = self._replay(output, data_dir, table)
-        reader = output.spark.readStream.schema(TABLE_SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        feed = self if self.folder else self._replay(output, data_dir, table)
+        return output.spark.readStream.load(
+            feed.folder,
+            feed.file_format,
+            TABLE_SCHEMAS[table],
+            maxFilesPerTrigger=feed.files_per_batch,
+            timeZone="UTC",
+            mode="FAILFAST",
+        )
 
     def run(self, writer: DataStreamWriter, output: OutputFolder) -> None:
         """Run a stream, resuming from the progress that it has saved in ``output``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{output.path}/{_PROGRESS}")
-        query = writer.start()
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{output.path}/{_PROGRESS}")
         try:
             query.awaitTermination()
         finally:
@@ -66,7 +71,7 @@ class Feed:
         if not Location(output.spark, f"{output.path}/{_PROGRESS}/commits").children():
             handle(output.spark.createDataFrame([], rows.schema), None)
 
-    def _replay(self, output: OutputFolder, data_dir: str, table: str) -> tuple[str, int]:
+    def _replay(self, output: OutputFolder, data_dir: str, table: str) -> Feed:
         """A table of enough files is streamed where it lies. Any other is copied in slices."""
         rows, folder = read_table(output.spark, data_dir, table), table_path(data_dir, table)
         if len(rows.inputFiles()) < max(2, self.replay_batches):
@@ -75,7 +80,7 @@ class Feed:
                 slices = self.replay_batches * output.spark.sparkContext.defaultParallelism
                 replace(copy, rows_per_file=math.ceil(rows.count() / slices)).replace(rows)
             rows, (folder,) = copy.read(), copy.live_folders()
-        return folder, max(1, math.ceil(len(rows.inputFiles()) / self.replay_batches))
+        return Feed(folder, files_per_batch=math.ceil(len(rows.inputFiles()) / self.replay_batches))
 
 
 class UploadHistory:

@@ -61,7 +61,9 @@ def stream_route_uploads(
 
     messages = feed.rows(output, data_dir, "upload_messages").drop("message_attributes")
     feed.consume(with_file_metadata(parse_notifications(messages)), route, output)
-    return registry.read().select(*UPLOAD_KEY, "s3_key", "file_size", "status", "route", "notifications")
+    return registry.read().select(
+        *UPLOAD_KEY, "s3_key", "file_size", "status", "route", "notifications"
+    )
 
 
 def stream_file_status(

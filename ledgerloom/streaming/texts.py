@@ -67,7 +67,8 @@ def stream_noise_profiles(
             .agg(*(F.max(name).alias(name) for name in ("upload_timestamp", "last_updated")))
             .where(F.col("upload_timestamp") == F.col("last_updated"))
         )
-        added = noise.word_tallies(join_hot_keys(chunks, newest, UPLOAD_KEY, "left_semi"), UPLOAD_KEY)
+        current_chunks = join_hot_keys(chunks, newest, UPLOAD_KEY, "left_semi")
+        added = noise.word_tallies(current_chunks, UPLOAD_KEY)
         earlier = UploadHistory(newest, batch).of(tallies, like=added)
         counted = checkpointed(noise.merge_tallies(added.union(earlier), UPLOAD_KEY))
         profiled = noise.noise_words(counted, UPLOAD_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.conventions import ROW_KEY, UPLOAD_KEY
 from ledgerloom.operators import processors, sales
 from ledgerloom.operators.dead_letters import RETENTION_DAYS, dead_letters
-from ledgerloom.operators.relational import broadcast_if_small, latest_per_key
+from ledgerloom.operators.relational import broadcast_if_small, join_hot_keys, latest_per_key
 from ledgerloom.operators.storage import fetch_contents, versions_named_by
 from ledgerloom.operators.work_messages import (
     DELIVERY_ORDER,
@@ -135,7 +135,8 @@ def stream_dead_letters(
     def bury(failed: DataFrame, batch: int | None) -> None:
         failed = checkpointed(failed)
         failing = broadcast_if_small(failed.select(*message_key).distinct())
-        earlier = before_batch(quarantine, batch, like=failed).join(failing, message_key, "left_semi")
+        quarantined = before_batch(quarantine, batch, like=failed)
+        earlier = join_hot_keys(quarantined, failing, message_key, "left_semi")
         letters = dead_letters(failed.unionByName(earlier), "queue_name", RETENTION_DAYS["work"])
         run_together(
             spark, lambda: quarantine.append(failed, batch), lambda: dead.upsert(letters, batch)

@@ -13,18 +13,19 @@ from random import Random
 
 from ledgerloom.functions.number_words import MULTIPLIER_ZEROS, SMALL_WORDS
 from ledgerloom.functions.vocabulary import ABBREVIATIONS, CURRENCIES, UNITS
+from tests.expected.files import HEADER
 from tests.support import instant
 
 BUSINESSES = ["acme", "acme", "acme", "Acme", "bāzār", "", "a b=c%20"]
 REGIONS = ["guntur", "vizag", "Guntur", "nowhere", "", "గుంటూరు"]
 TIERS = ["pro", "pro", "free", "PRO"]
 DATA_TYPES = ["sales", "sales", "SALES", "inventory", "Inventory", "marketing", "payroll"]
-FILE_NAMES = ["a.csv", "a.csv", "b.v2.CSV", "n.txt", "N.TXT", ".csv", "..a.csv", "x.pdf", "bare", "e."]
+FILE_NAMES = "a.csv a.csv b.v2.CSV n.txt N.TXT .csv ..a.csv x.pdf bare e.".split()
 STATUSES = ["Received", "Routed", "BatchProcessing", "Failed", "Processed", "Partially Processed"]
 
 NUMBER_CELLS = (
-    "1|2|3|4.50|12.5| 7\xa0|\t2.9|-2.7|.75|40.|+15|0|-0.5|1e2|1E-2|1e999|1,250|7.5d|1_000|NaN|inf|0x1F|"
-    "٣|.|2147483647.9|2147483648|-2147483648.9|-2147483649"
+    "1|2|3|4.50|12.5| 7\xa0|\t2.9|-2.7|.75|40.|+15|0|-0.5|1e2|1E-2|1e999|1,250|"
+    "7.5d|1_000|NaN|inf|0x1F|٣|.|2147483647.9|2147483648|-2147483648.9|-2147483649"
 ).split("|")
 DATE_CELLS = (
     "2024-03-04|2024-3-4|04-03-2024|03/04/2024|25/12/2024|12/25/2024| 2025-01-31\u2003|2024-02-29|"
@@ -32,6 +33,9 @@ DATE_CELLS = (
     "1500-02-28|2024-03-04 10:30|2024|--"
 ).split("|")
 TEXT_CELLS = ["Tea", "tea", " Green  Tea\t", 'Mug, "large"', "two\nlines", "చాయ్", "back\\slash"]
+OTHER_HEADERS = (
+    "SKU| Stock |qty|Vendor|last modified|restock level|Ad Id|BUDGET|clicks|conversions|x|"
+).split("|")
 BLANKS = [None, "", " ", "\xa0\t"]
 
 TEXT_PIECES = [
@@ -44,12 +48,22 @@ TEXT_PIECES = [
     *"gst@shop.example s/o@x.example a@b.c. ZZZZZ1234Z ZZZZ0123456 TXN42 TXN1234567".split(),
     *["Ref: AB1234", "ref please", "0000 1111 2222", "0000-1111-2222-3333", "+91 00000 11111"],
     *["000-12-3456", "192.0.2.1", "01/02/1990", "www.shop.example/a", "fake" * 8, "123456789"],
-    *"<b> </b> <!-- --> <script> </SCRIPT> <style> </style> < > &amp;lt; &#8377; &copy <PAN>".split(),
+    *"<b> </b> <!-- --> <script> </SCRIPT> <style> </style> < >".split(),
+    *"&amp;lt; &#8377; &copy <PAN>".split(),
     *r"\par \fs24 {\*\gen} { } uc0u8377 u8377 menu2024 Helvetica;".split(),
     *"! !!! ?! ... , ,, : ; ( ) \" ' _ - / % # ₹ $".split(),
     *["👍", "📦🚚", "𝐀", "é", "e\u0301", "ß", "ǆ", "İ", "ΟΔΟΣ", "ﬁ", "２５", "½", "कि", "\x00"],
 ]
-NUMBER_PIECES = [*SMALL_WORDS, *MULTIPLIER_ZEROS, *MULTIPLIER_ZEROS, "Two", "LAKH", "7", "₹1.25", "x"]
+NUMBER_PIECES = [
+    *SMALL_WORDS,
+    *MULTIPLIER_ZEROS,
+    *MULTIPLIER_ZEROS,
+    "Two",
+    "LAKH",
+    "7",
+    "₹1.25",
+    "x",
+]
 GAPS = [" "] * 10 + ["", "", ".", ". ", ", ", "  ", "\n", "\r\n", "\xa0", "\u2003", "\u200b"]
 
 WORDS = [
@@ -86,7 +100,16 @@ def texts(random, count):
     def mixed(pieces, length):
         return "".join(random.choice(pieces) + random.choice(GAPS) for _ in range(length))
 
-    fixed = [None, "", " \n", "👍", "QUJD" * 5, "QUJD" * 4 + "QQ==", "x" * 101, "ac.pan ac.qty rs.usd"]
+    fixed = [
+        None,
+        "",
+        " \n",
+        "👍",
+        "QUJD" * 5,
+        "QUJD" * 4 + "QQ==",
+        "x" * 101,
+        "ac.pan ac.qty rs.usd",
+    ]
     lengths = [" ".join(f"w{n}" for n in range(size)) for size in (462, 463, 512, 513, 925)]
     drawn = (
         mixed(NUMBER_PIECES if number % 4 == 0 else TEXT_PIECES, random.randrange(1, 14))
@@ -150,10 +173,9 @@ def _sales_cells(random):
 
 
 def _csv(random, data_type):
-    header = "Date,Category,Product,Price,Quantity,Total Sales,Customer ID,Payment Method".split(",")
+    header = HEADER.split(",")
     if data_type != "sales":
-        titles = "SKU| Stock |qty|Vendor|last modified|restock level|Ad Id|BUDGET|clicks|conversions|x|"
-        header = random.choices(titles.split("|"), k=8)
+        header = random.choices(OTHER_HEADERS, k=8)
     order = random.sample(range(8), 8) if random.random() < 0.3 else list(range(8))
     header = [header[at] for at in order] + random.choice([[], [], ["Remark"], ["Price"]])
     lines = [header[: random.choice([6, 9, 9, 9, 9])]]
@@ -182,7 +204,9 @@ def _text_file(random):
             (codecs.BOM_UTF16_BE, "utf-16be"),
         ]
     )
-    damage = random.choice([b"", b"", b"\x81", b"\xd8\xd8", b"\xdc\xdcab", b"\xd8\xd8a", b"\xe2\x82"])
+    damage = random.choice(
+        [b"", b"", b"\x81", b"\xd8\xd8", b"\xdc\xdcab", b"\xd8\xd8a", b"\xe2\x82"]
+    )
     return mark * random.choice([1, 1, 2]) + text.encode(encoding, "replace") + damage
 
 
@@ -203,7 +227,9 @@ def _stored_objects(random):
                 "s3_key": key,
                 "last_modified": instant(random.randrange(2)),
                 "size_bytes": random.choice([100, 100, 0, 2**40]),
-                "content": random.choice([content] * 16 + [None, b"", b"\xff\x00", codecs.BOM_UTF8]),
+                "content": random.choice(
+                    [content] * 16 + [None, b"", b"\xff\x00", codecs.BOM_UTF8]
+                ),
             }
         )
     return objects
@@ -235,7 +261,9 @@ def _time_text(random, time):
 
 
 def _size(random):
-    return random.choice([100] * 40 + ["100", 0, -1, 10485760, 10485761, 2**63, 1.0, "1 KB", True, None])
+    return random.choice(
+        [100] * 40 + ["100", 0, -1, 10485760, 10485761, 2**63, 1.0, "1 KB", True, None]
+    )
 
 
 def _upload_messages(random, objects):
@@ -244,14 +272,21 @@ def _upload_messages(random, objects):
             random.choice(objects)["s3_key"], _size(random), _time_text(random, _time(random))
         )
         made["s3"]["object"] |= random.choice([{}] * 20 + [{"versionId": "v1"}] * 9 + [{"eTag": 5}])
-        faults = [{"eventName": "ObjectRemoved:Delete"}, {"awsRegion": None}, {"s3": []}, {"s3": ""}]
+        faults = [
+            {"eventName": "ObjectRemoved:Delete"},
+            {"awsRegion": None},
+            {"s3": []},
+            {"s3": ""},
+        ]
         return random.choice([made] * 60 + [made | fault for fault in faults] + [None, 5, [made]])
 
     def attribute():
         name = random.choice(["password", "name", "Name", "origin", None])
         return {"attr_name": name, "attr_value": _maybe(random, random.choice(TEXT_PIECES))}
 
-    documents = [{"Records": [record() for _ in range(random.choice([1, 1, 2, 4]))]} for _ in range(260)]
+    documents = [
+        {"Records": [record() for _ in range(random.choice([1, 1, 2, 4]))]} for _ in range(260)
+    ]
     documents += [{"Records": []}, {"records": [record()]}, {"Records": notification("a/b/c/d/e")}]
     return [
         delivery | {"message_attributes": _some(random, attribute, 4)}
@@ -260,12 +295,20 @@ def _upload_messages(random, objects):
 
 
 def _work_messages(random, objects, uploads):
-    faults = [{"status": None}, {"bucket": [], "company": {}}, {"status": 7}, {"subscription": True}]
+    faults = [
+        {"status": None},
+        {"bucket": [], "company": {}},
+        {"status": 7},
+        {"subscription": True},
+    ]
     bodies = []
     for number, stored in enumerate([*objects, {"s3_key": "a/b/c/sales/gone.csv"}]):
         business, time = random.choice([random.choice(uploads), ("acme", instant(2, number))])
-        changes = {"company": business, "file_size": _size(random)} | random.choice([{}] * 30 + faults)
-        bodies.append(json.dumps(work_message(stored["s3_key"], _time_text(random, time), **changes)))
+        changes = {"company": business, "file_size": _size(random)}
+        changes |= random.choice([{}] * 30 + faults)
+        bodies.append(
+            json.dumps(work_message(stored["s3_key"], _time_text(random, time), **changes))
+        )
     return _deliveries(random, bodies)
 
 
@@ -312,7 +355,9 @@ def _sales_rows(random, uploads):
     for business, time in sorted(set(uploads)):
         upload = dict(business_id=business, upload_timestamp=time, file_name=random.choice("aAb"))
         for number in random.choice([[1], [1, 2, 3], range(1, 140), [-64, -1, 0, 63, 64, 2**40]]):
-            rows.append(upload | {"row_no": number} | dict(zip(names.split(), _sales_cells(random))))
+            rows.append(
+                upload | {"row_no": number} | dict(zip(names.split(), _sales_cells(random)))
+            )
     return rows + random.choices(rows, k=300)
 
 
@@ -395,9 +440,15 @@ def _entry(random, number, vectors):
         return random.choice([0.5, 0.6, 0.7, 0.9, 0.1, -0.1, 0.2, None, math.nan, math.inf])
 
     def pair():
-        return {"keyword": _maybe(random, " ".join(random.choices(WORDS[:9], k=2))), "score": score()}
+        return {
+            "keyword": _maybe(random, " ".join(random.choices(WORDS[:9], k=2))),
+            "score": score(),
+        }
 
-    sentiment = {"sentiment": random.choice(["Positive", "Negative", "x", None]), "polarity": score()}
+    sentiment = {
+        "sentiment": random.choice(["Positive", "Negative", "x", None]),
+        "polarity": score(),
+    }
     metadata = {
         "entities": _some(random, lambda: random.choice(WORDS[:5]), 3),
         "locations": _some(random, lambda: random.choice(REGIONS), 3),

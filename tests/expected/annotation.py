@@ -68,7 +68,9 @@ def sentiment_of(tables, text):
 
 
 def tagged_words(chunk):
-    tags = ((token["word"], (token["pos"] or "").upper()) for token in filled(chunk, "tokens", "word"))
+    tags = (
+        (token["word"], (token["pos"] or "").upper()) for token in filled(chunk, "tokens", "word")
+    )
     return [(word.strip(), *TAG_SCORES[tag]) for word, tag in tags if tag in TAG_SCORES]
 
 
@@ -88,7 +90,8 @@ def metadata_of(tables, chunk):
         },
         "all_terms": sorted(word for word, _, _ in kept),
         "ranked_keywords": [
-            {"keyword": word, "score": score} for word, _, score in sorted(kept, key=lambda c: -c[2])
+            {"keyword": word, "score": score}
+            for word, _, score in sorted(kept, key=lambda candidate: -candidate[2])
         ],
     }
 
@@ -215,4 +218,6 @@ def file_keyword_metadata(tables):
 
 def noise_profiles(tables):
     for (business,), chunks in grouped(tables.tagged_chunks, "business_id").items():
-        yield dict(business_id=business, last_updated=SNAPSHOT_TIME, noise_words=noise_words(chunks))
+        yield dict(
+            business_id=business, last_updated=SNAPSHOT_TIME, noise_words=noise_words(chunks)
+        )

@@ -104,7 +104,9 @@ def decode_text_files(tables):
     for stored in tables.stored_objects:
         if stored["s3_key"].lower().endswith(".txt") and stored["content"] is not None:
             encoding, text = decoded(stored["content"])
-            yield dict(object_id=stored["object_id"], encoding=encoding, text=text, n_chars=len(text))
+            yield dict(
+                object_id=stored["object_id"], encoding=encoding, text=text, n_chars=len(text)
+            )
 
 
 def map_column_aliases(tables):
@@ -183,7 +185,9 @@ def processed(tables, file):
 @cache
 def worked_files(tables):
     valid = [delivery for delivery in deliveries_of(tables) if delivery["is_valid"]]
-    return [processed(tables, f) for f in winners(valid, UPLOAD, "received_at delivery_id").values()]
+    return [
+        processed(tables, f) for f in winners(valid, UPLOAD, "received_at delivery_id").values()
+    ]
 
 
 def run_worker_queue(tables):

@@ -60,7 +60,9 @@ def flat_record(record):
     time, size = instant_in(field(record, "eventTime")), integer_in(field(record, "s3.object.size"))
     if time is None or size is None or not all(isinstance(value, str) for value in values):
         return None
-    return dict(zip(RECORD.split(), (time, *values[:3], size, field(record, "s3.object.versionId"))))
+    return dict(
+        zip(RECORD.split(), (time, *values[:3], size, field(record, "s3.object.versionId")))
+    )
 
 
 @cache
@@ -76,7 +78,9 @@ def records_of(tables):
                 rows.append(message | record | derived | {"record_no": number, "error_code": None})
         else:
             code = "S3_JSON_DECODE_ERROR" if document is NOT_JSON else "S3_EVENT_VALIDATION_ERROR"
-            rows.append(message | dict.fromkeys(RECORD.split()) | {"record_no": 0, "error_code": code})
+            rows.append(
+                message | dict.fromkeys(RECORD.split()) | {"record_no": 0, "error_code": code}
+            )
     return rows
 
 
@@ -122,7 +126,11 @@ def routing_errors(tables):
             code, context = "UNRECOGNIZED_TYPE", "_route_to_worker_queue"
         if code:
             yield pick(row, "delivery_id record_no") | dict(
-                status="Error", context=context, error_code=code, s3_key=row["s3_key"], payload=row["body"]
+                status="Error",
+                context=context,
+                error_code=code,
+                s3_key=row["s3_key"],
+                payload=row["body"],
             )
 
 
@@ -160,9 +168,14 @@ def deliveries_of(tables):
         time, size = instant_in(field(body, "event_time")), integer_in(field(body, "file_size"))
         errors = [name for name in texts if not isinstance(values[name], (str, int, float))]
         errors += ["event_time"] * (time is None) + ["file_size"] * ((size or 0) <= 0)
-        fields = {texts[name]: v if isinstance(v, str) else json.dumps(v) for name, v in values.items()}
+        fields = {
+            texts[name]: v if isinstance(v, str) else json.dumps(v) for name, v in values.items()
+        }
         fields |= {"upload_timestamp": time, "file_size": size}
-        verdict = {"is_valid": not errors, "errors": sorted(errors) if type(body) is dict else ["body"]}
+        verdict = {
+            "is_valid": not errors,
+            "errors": sorted(errors) if type(body) is dict else ["body"],
+        }
         rows.append(message | verdict | (dict.fromkeys(fields) if errors else fields))
     return rows
 
@@ -175,7 +188,9 @@ def validate_work_messages(tables):
 def failure_histories(failures, message):
     for key, group in grouped(failures, message).items():
         if None not in key and len(group) > 1:
-            first, second, *_ = sorted(group, key=lambda row: key_of(row, "received_at delivery_id"))
+            first, second, *_ = sorted(
+                group, key=lambda row: key_of(row, "received_at delivery_id")
+            )
             times = {"first_failed_at": first["received_at"], "dead_at": second["received_at"]}
             yield pick(first, message) | {"failures": len(group)} | times, second["body"]
 

@@ -21,9 +21,8 @@ REQUIRED = {
 
 
 def number_in(cell):
-    if re.fullmatch(r"(?a)[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", cell) and math.isfinite(float(cell)):
-        return float(cell)
-    return None
+    is_number = re.fullmatch(r"(?a)[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", cell)
+    return float(cell) if is_number and math.isfinite(float(cell)) else None
 
 
 def date_in(cell):
@@ -60,7 +59,11 @@ def outcome(rows):
     failed = len(rows) - skipped - stored
     status = "Skipped" if skipped == len(rows) else "Partially Processed" if failed else "Processed"
     return dict(
-        rows_read=len(rows), rows_skipped=skipped, rows_failed=failed, rows_stored=stored, status=status
+        rows_read=len(rows),
+        rows_skipped=skipped,
+        rows_failed=failed,
+        rows_stored=stored,
+        status=status,
     )
 
 
@@ -70,7 +73,9 @@ def distinct_rows(tables):
 
 
 def clean_sales_rows(tables):
-    return [pick(row, f"{ROW} {SALE}") for row in distinct_rows(tables) if not row["missing_fields"]]
+    return [
+        pick(row, f"{ROW} {SALE}") for row in distinct_rows(tables) if not row["missing_fields"]
+    ]
 
 
 def rejected_sales_rows(tables):
@@ -125,7 +130,9 @@ def sales_quality_report(tables):
 
 
 def sales_control_totals(tables):
-    lines = (r | {"sale_month": r["sale_date"].replace(day=1)} for r in upsert_sales_records(tables))
+    lines = (
+        r | {"sale_month": r["sale_date"].replace(day=1)} for r in upsert_sales_records(tables)
+    )
     for rows in grouped(lines, "business_id sale_month").values():
         yield pick(rows[0], "business_id sale_month") | {
             "records": len(rows),
@@ -133,5 +140,7 @@ def sales_control_totals(tables):
             "total_sales": sum(row["total_sales"] for row in rows),
             "customers": len(grouped(rows, "customer_id")),
             "zero_totals": sum(row["total_sales"] == 0 for row in rows),
-            "mismatches": sum(abs(r["price"] * r["quantity"] - r["total_sales"]) > 0.005 for r in rows),
+            "mismatches": sum(
+                abs(r["price"] * r["quantity"] - r["total_sales"]) > 0.005 for r in rows
+            ),
         }

@@ -36,7 +36,10 @@ def listed(entry, name):
 def in_scope(request, entry):
     start, end = key_of(request, "from_time to_time")
     return (
-        all(request[name] in (None, entry[name]) for name in ("business_id", "business_region", "data_type"))
+        all(
+            request[name] in (None, entry[name])
+            for name in ("business_id", "business_region", "data_type")
+        )
         and (start is None or start <= entry["indexed_at"])
         and (end is None or entry["indexed_at"] < end)
     )
@@ -58,7 +61,10 @@ def nearest(tables, cosine=False, scoped=False, k=10):
     entries = usable(tables.search_entries, not cosine)
     for request in usable(tables.search_requests, not cosine):
         hits = (
-            {"entry_id": entry["entry_id"], "score": score(request["embedding"], entry["embedding"])}
+            {
+                "entry_id": entry["entry_id"],
+                "score": score(request["embedding"], entry["embedding"]),
+            }
             for entry in entries
             if not scoped or in_scope(request, entry)
         )
@@ -92,7 +98,8 @@ def embedded_chunks(tables):
 
 
 def embedding_work_list(tables):
-    for (text_hash,), chunks in grouped(filter(text_of, embedded_chunks(tables)), "text_hash").items():
+    with_text = filter(text_of, embedded_chunks(tables))
+    for (text_hash,), chunks in grouped(with_text, "text_hash").items():
         yield {
             "text_hash": text_hash,
             "n_chars": len(text_of(chunks[0])),
@@ -150,7 +157,9 @@ def search_full_text(tables):
 
     def weight(term, bag):
         rarity = math.log(1 + (len(lengths) - holders[term] + 0.5) / (holders[term] + 0.5))
-        return rarity * 2.2 * bag[term] / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
+        return rarity * 2.2 * bag[term] / (
+            bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
+        )
 
     for request in tables.search_requests:
         asked = set(terms_of(request["query_text"]))
@@ -175,7 +184,9 @@ def search_facets(tables):
                 counts.update({("location", place) for place in listed(entry, "locations")})
         for (facet, value), count in counts.items():
             if value is not None:
-                yield pick(request, "request_id") | dict(facet=facet, facet_value=value, entries=count)
+                yield pick(request, "request_id") | dict(
+                    facet=facet, facet_value=value, entries=count
+                )
 
 
 def search_ranked_keywords(tables):
@@ -206,7 +217,9 @@ def fuse_search_results(tables):
     for hits in grouped(found, "request_id").values():
         merged = []
         for copies in grouped(hits, "text").values():
-            ranks = [min(h["hit_rank"] for h in own) for own in grouped(copies, "retriever").values()]
+            ranks = [
+                min(h["hit_rank"] for h in own) for own in grouped(copies, "retriever").values()
+            ]
             first = min(hit["entry_id"] for hit in copies)
             score = sum(1 / (60 + rank) for rank in ranks)
             merged.append({"entry_id": first, "score": score, "retrievers": len(ranks)})

@@ -107,7 +107,11 @@ def assert_job_matches(spark, tables, job, models):
 
 
 def _sort_key(row):
-    return [(value is None, str(value)) for value in row.values() if not isinstance(value, (float, list, dict))]
+    return [
+        (value is None, str(value))
+        for value in row.values()
+        if not isinstance(value, (float, list, dict))
+    ]
 
 
 def _is_close(found, wanted):

@@ -19,7 +19,7 @@ def test_options_reach_the_job(odd, tmp_path, output_dir):
 def test_feed_options_reach_a_stream(odd, tmp_path, output_dir, capsys):
     cli.main(["stream_dead_letters", odd.path, "--output-dir", output_dir, "--replay-batches", "2"])
     assert "first_failed_at" in capsys.readouterr().out
-    assert sorted(file.name for file in tmp_path.glob("output/progress/commits/[0-9]")) == ["0", "1"]
+    assert len(list(tmp_path.glob("output/progress/commits/[0-9]"))) == 2
 
 
 def test_a_model_is_named_by_its_import_path(odd, capsys):

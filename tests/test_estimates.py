@@ -32,7 +32,9 @@ def vector_tables(folder, entries, requests=()):
     context = {"business_id": "acme", "indexed_at": instant(), "batch_id": 1}
     return Tables.write(
         folder,
-        search_entries=[{"entry_id": n, "embedding": list(v), **context} for n, v in enumerate(entries)],
+        search_entries=[
+            {"entry_id": n, "embedding": list(v), **context} for n, v in enumerate(entries)
+        ],
         search_requests=[{"request_id": n, "embedding": list(v)} for n, v in enumerate(requests)],
     )
 
@@ -108,9 +110,13 @@ def test_approximate_search_finds_nearly_all_true_hits(spark, vectors):
     assert len(hits) == len(requests)
     for request in requests:
         scores = dict(zip((entry["entry_id"] for entry in entries), matrix @ request["embedding"]))
-        own = sorted(hits[(request["request_id"],)], key=lambda hit: (-hit["score"], hit["entry_id"]))
+        own = sorted(
+            hits[(request["request_id"],)], key=lambda hit: (-hit["score"], hit["entry_id"])
+        )
         assert [hit["hit_rank"] for hit in own] == list(range(1, 11))
-        assert [hit["score"] for hit in own] == pytest.approx([scores[hit["entry_id"]] for hit in own])
+        assert [hit["score"] for hit in own] == pytest.approx(
+            [scores[hit["entry_id"]] for hit in own]
+        )
         correct += sum(hit["score"] >= sorted(scores.values())[-10] - 1e-9 for hit in own)
     assert correct >= 0.97 * 10 * len(requests)
 

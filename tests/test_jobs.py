@@ -39,12 +39,17 @@ def output(spark, output_dir):
 @pytest.fixture
 def shop(spark, tmp_path):
     """A store of plain files, and a queue that announces them."""
-    bodies = [awkward.work_message(SALES_KEY), awkward.work_message(NOTE_KEY, "2025-01-02T00:00:00Z")]
+    bodies = [
+        awkward.work_message(SALES_KEY),
+        awkward.work_message(NOTE_KEY, "2025-01-02T00:00:00Z"),
+    ]
     deliveries = [
         {"delivery_id": n, "queue_name": "q", "received_at": instant(), "body": json.dumps(body)}
         for n, body in enumerate(bodies)
     ]
-    tables = Tables.write(tmp_path / "input", work_messages=deliveries, file_registry=[], word_lexicon=[])
+    tables = Tables.write(
+        tmp_path / "input", work_messages=deliveries, file_registry=[], word_lexicon=[]
+    )
 
     def put(key, *lines):
         file = tmp_path / "the store" / key
@@ -81,7 +86,9 @@ def statuses(rows):
         (indexing.build_search_documents, 1),
     ],
 )
-def test_a_stop_midway_and_a_rerun_leave_the_same_tables(spark, odd, tmp_path, monkeypatch, job, commits):
+def test_a_stop_midway_and_a_rerun_leave_the_same_tables(
+    spark, odd, tmp_path, monkeypatch, job, commits
+):
     def commit_or_die(location, text, commit=Location.create_text, calls=count()):
         if next(calls) >= commits:
             raise OSError("The machine is gone.")
@@ -112,7 +119,9 @@ def test_the_router_keeps_other_files_and_fills_one_folder_per_route(spark, odd,
     assert statuses(rows_of(output.read("registry"))) == statuses(odd.file_registry + routed)
     for (route,), files in grouped(routed, "route").items():
         parts = Path(output.path).glob(f"work_messages/*/route={route}/*.json")
-        sent = [json.loads(line)["s3_key"] for part in parts for line in part.read_bytes().splitlines()]
+        sent = [
+            json.loads(line)["s3_key"] for part in parts for line in part.read_bytes().splitlines()
+        ]
         assert sorted(sent) == sorted(file["s3_key"] for file in files if route)
 
 
@@ -136,7 +145,9 @@ def test_the_router_reads_envelopes(spark, odd, tmp_path, output):
 def test_the_whole_service_accounts_for_every_file_and_record(spark, odd, output):
     files = rows_of(workers.ingest_uploads_end_to_end(spark, odd.path, output.path))
     written = all_tables(output)
-    final = {key: "Routed" if status == "Skipped" else status for key, status in statuses(files).items()}
+    final = {
+        key: "Routed" if status == "Skipped" else status for key, status in statuses(files).items()
+    }
     assert statuses(written["registry"]) == statuses(odd.file_registry) | final
     names = ("sales_records", "inventory", "marketing", "text_chunks")
     stored = grouped((row for name in names for row in written[name]), UPLOAD)
@@ -163,7 +174,8 @@ def test_workers_restate_registered_files_only(spark, sample, output):
         for key, status in statuses(sample.file_registry).items()
     }
     rows_read = sum(len(file["rows"]) for file in expected_files.worked_files(sample))
-    assert output.read("sales_records").count() + output.read("rejected_sales_rows").count() == rows_read
+    stored, rejected = (output.read(name) for name in ("sales_records", "rejected_sales_rows"))
+    assert stored.count() + rejected.count() == rows_read
 
 
 def test_a_corrected_file_replaces_its_records_and_its_rejects(spark, shop, output):
@@ -184,6 +196,9 @@ def test_a_folder_of_files_is_listed_without_reading_it(spark, shop):
 
 
 def test_indexed_text_files(spark, tables, output):
+    def is_noise(word):
+        return expected_annotation.noise_reason(tables, expected_annotation.norm_of(word))
+
     rows = rows_of(workers.index_text_files(spark, tables.path, output.path))
     vectors, with_keywords = {}, 0
     for row in rows:
@@ -191,11 +206,9 @@ def test_indexed_text_files(spark, tables, output):
         assert len(embedding) == 64 and np.isfinite(embedding).all()
         assert vectors.setdefault(row["text_hash"], embedding) == embedding
         assert len(set(keywords)) == len(keywords)
-        for keyword in keywords:
-            assert keyword in " ".join(row["sentences"])
-            assert not expected_annotation.noise_reason(tables, expected_annotation.norm_of(keyword))
-        norms = map(expected_annotation.norm_of, " ".join(row["sentences"]).split())
-        with_keywords += bool(keywords) or all(expected_annotation.noise_reason(tables, n) for n in norms)
+        text = " ".join(row["sentences"])
+        assert all(keyword in text and not is_noise(keyword) for keyword in keywords)
+        with_keywords += bool(keywords) or all(map(is_noise, text.split()))
     assert_same_rows(rows, expected_files.index_text_files(tables))
     assert with_keywords >= 0.95 * len(rows)
     assert len(set(map(tuple, vectors.values()))) >= 0.95 * len(vectors)
@@ -247,7 +260,9 @@ def test_the_spacy_adapter_counts_tokens_from_one(monkeypatch):
     parsed = Parsed(SimpleNamespace(text=word, pos_=tag) for word, tag in tokens)
     language = SimpleNamespace(pipe=lambda texts: [parsed])
     monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load=lambda name: language))
-    assert list(spacy_annotator()(["any"])) == [(["Visit Guntur"], tokens, [("Guntur", "GPE", 2, 2)])]
+    assert list(spacy_annotator()(["any"])) == [
+        (["Visit Guntur"], tokens, [("Guntur", "GPE", 2, 2)])
+    ]
 
 
 def test_every_distinct_sales_row_is_stored_or_quarantined(spark, odd, output):
@@ -299,14 +314,14 @@ def test_side_tables(spark, odd, output):
 
 def test_look_ups_read_one_folder(spark, odd, output):
     registry.files_by_region_tier(spark, odd.path, output.path)
-    for (pair,), files in grouped(expected_registry.files_by_region_tier(odd), "region_tier").items():
+    by_pair = grouped(expected_registry.files_by_region_tier(odd), "region_tier")
+    for (pair,), files in by_pair.items():
         found = registry.read_region_tier(spark, output.path, *pair.split("/"))
         assert_same_rows(found, files)
     registry.files_by_business_type(spark, odd.path, output.path)
     owned = registry.read_business_files(spark, output.path, "acme", "csv")
-    assert owned.count() == sum(
-        (file["business_id"], file["file_format"].lower()) == ("acme", "csv") for file in odd.file_registry
-    )
+    holdings = [(file["business_id"], file["file_format"].lower()) for file in odd.file_registry]
+    assert owned.count() == holdings.count(("acme", "csv"))
     index = indexing.build_text_index(spark, odd.path, output.path)
     postings = indexing.read_postings(spark, output.path, "tea")
     assert postings.count() == index.where("term = 'tea'").count() > 0

@@ -39,7 +39,9 @@ def test_part_of_speech_accuracy(spark, data):
     assert right[[row["word"].lower() not in seen for row in rows]].mean() >= 0.9
 
 
-@pytest.mark.parametrize("data, least", [("sample", 0.9), ("large_sample", 0.95)], indirect=["data"])
+@pytest.mark.parametrize(
+    "data, least", [("sample", 0.9), ("large_sample", 0.95)], indirect=["data"]
+)
 def test_entity_f1(spark, data, least):
     span = "chunk_id first_token last_token label"
     true = {key_of(c | entity, span) for c in held_out(data) for entity in c["entities"] or []}
@@ -54,13 +56,17 @@ def test_sentence_break_f1(spark, data):
     true = {
         (chunk["chunk_id"], words)
         for chunk in held_out(data)
-        for words in accumulate(len(sentence.split()) for sentence in (chunk["sentences"] or [])[:-1])
+        for words in accumulate(
+            len(sentence.split()) for sentence in (chunk["sentences"] or [])[:-1]
+        )
     }
     rows = rows_of(learning.learn_sentence_breaks(spark, data.path))
     assert f1({key_of(row, "chunk_id after_word") for row in rows}, true) >= 0.98
 
 
-@pytest.mark.parametrize("data, least", [("sample", 0.65), ("large_sample", 0.8)], indirect=["data"])
+@pytest.mark.parametrize(
+    "data, least", [("sample", 0.65), ("large_sample", 0.8)], indirect=["data"]
+)
 def test_sentiment_accuracy(spark, data, least):
     predicted = grouped(rows_of(learning.learn_sentiment(spark, data.path)), "chunk_id")
     right = [
@@ -76,7 +82,9 @@ def test_every_newer_chunk_gets_a_sentiment_that_depends_on_its_text_alone(spark
     rows = rows_of(learning.learn_sentiment(spark, odd.path))
     assert sorted(row["chunk_id"] for row in rows) == sorted(texts)
     assert all(1 / 3 <= row["confidence"] <= 1 for row in rows)
-    verdicts = {(texts[row["chunk_id"]], row["predicted_sentiment"], row["confidence"]) for row in rows}
+    verdicts = {
+        (texts[row["chunk_id"]], row["predicted_sentiment"], row["confidence"]) for row in rows
+    }
     assert len(verdicts) == len(set(texts.values()))
 
 
@@ -111,6 +119,5 @@ def test_labels_of_newer_chunks_do_not_leak(spark, tables, tmp_path, job):
         unlabelled(chunk) if chunk["upload_timestamp"] >= TRAINING_CUTOFF else chunk
         for chunk in tables.tagged_chunks
     ]
-    assert_same_rows(
-        job(spark, Tables.write(tmp_path, tagged_chunks=blinded).path), rows_of(job(spark, tables.path))
-    )
+    without_labels = Tables.write(tmp_path, tagged_chunks=blinded)
+    assert_same_rows(job(spark, without_labels.path), rows_of(job(spark, tables.path)))

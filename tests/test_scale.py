@@ -56,7 +56,9 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, lopsided):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with configured(spark, NO_BROADCASTS | MANY_SMALL_TASKS | tiny_limits):
-        joined = relational.join_hot_keys(lopsided, lopsided.groupBy("key").count(), ["key"], "left")
+        joined = relational.join_hot_keys(
+            lopsided, lopsided.groupBy("key").count(), ["key"], "left"
+        )
         assert len(joined.collect()) == 30_000
         assert "skew=true" in plan_of(joined)
 
@@ -96,7 +98,9 @@ def test_top_rows_are_cut_before_a_group_gathers(lopsided, k):
     ],
     ids=lambda value: getattr(value, "__name__", value).rpartition(".")[2],
 )
-def test_results_are_the_same_beyond_a_broadcast_limit(spark, odd, monkeypatch, module, limit, job, models):
+def test_results_are_the_same_beyond_a_broadcast_limit(
+    spark, odd, monkeypatch, module, limit, job, models
+):
     monkeypatch.setattr(module, limit, 1)
     monkeypatch.setattr(vector_search, "TILE_ROWS", 25)
     with configured(spark, NO_BROADCASTS):

@@ -1,6 +1,10 @@
 """A stream ends with the brute-force result, whatever the batches, their order and the stops."""
 
+import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from itertools import count
 from random import Random
 
@@ -41,7 +45,9 @@ def check_status_tables(output, tables):
 
 def check_worker_tables(output, tables):
     assert_same_rows(output.read("sales_records"), files.load_sales_files(tables))
-    bad_rows = sum(bool(row["reason"]) for file in files.worked_files(tables) for row in file["rows"])
+    bad_rows = sum(
+        bool(row["reason"]) for file in files.worked_files(tables) for row in file["rows"]
+    )
     assert output.read("rejected_sales_rows").count() == bad_rows
     bad_messages = sum(not delivery["is_valid"] for delivery in messages.deliveries_of(tables))
     assert output.read("rejected_messages").count() == bad_messages
@@ -99,9 +105,10 @@ def test_shuffled_arrival_with_a_restart_and_a_crash(spark, odd, tmp_path, monke
     run()
     arrive(1)
     if stream is not texts.stream_index_notes:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is gone"):
+        with monkeypatch.context() as patch:
             patch.setattr(Location, "create_text", commit_one_table_and_die)
-            run()
+            with pytest.raises(StreamingQueryException, match="is gone"):
+                run()
     arrive(2)
     assert_same_rows(run(), getattr(streams, stream.__name__)(odd))
     if check_tables:
@@ -116,15 +123,34 @@ def test_a_replay_comes_in_several_batches_and_is_not_repeated(spark, odd, outpu
         assert_same_rows(rows, streams.stream_dead_letters(odd))
 
 
+def test_a_stream_on_a_timer_picks_up_json_lines_until_it_is_stopped(spark, odd, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    feed = Feed(str(tmp_path / "inbox"), "json", interval="1 second")
+    draft = tmp_path / "messages.json"
+    lines = (json.dumps(row, default=datetime.isoformat) for row in odd.work_messages)
+    draft.write_text("\n".join(lines))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(workers.stream_dead_letters, spark, odd.path, feed=feed)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        draft.rename(tmp_path / "inbox" / draft.name)
+        while not any(progress.numInputRows for progress in query.recentProgress):
+            query.processAllAvailable()
+        query.stop()
+    assert_same_rows(running.result(), streams.stream_dead_letters(odd))
+
+
 def test_a_redelivery_sends_no_second_work_message(spark, odd, tmp_path, output_dir):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     again = [row | {"delivery_id": row["delivery_id"] + 10_000} for row in odd.upload_messages]
     write_rows(inbox / "first.parquet", "upload_messages", odd.upload_messages)
     write_rows(inbox / "again.parquet", "upload_messages", again)
-    files = registry.stream_route_uploads(spark, odd.path, output_dir, feed=Feed(str(inbox), 1))
+    feed = Feed(str(inbox), files_per_batch=1)
+    routed = registry.stream_route_uploads(spark, odd.path, output_dir, feed=feed)
     lines = spark.read.text(f"{output_dir}/work_messages", recursiveFileLookup=True)
-    assert lines.count() == files.where("route is not null").count()
+    assert lines.count() == routed.where("route is not null").count()
 
 
 @pytest.mark.parametrize("stream", STREAMS)

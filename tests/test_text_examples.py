@@ -61,7 +61,11 @@ def texts(spark, *values):
         ),
         (
             [tidying.polish_sentences],
-            {"hi Hi THERE . ok": "Hi there. Ok", 'you you, ( a ) " b "': 'You you, (a)"b"', " ": ""},
+            {
+                "hi Hi THERE . ok": "Hi there. Ok",
+                'you you, ( a ) " b "': 'You you, (a)"b"',
+                " ": "",
+            },
         ),
         (
             [sensitive.mask_pii],
@@ -122,7 +126,7 @@ def test_a_number_phrase_of_any_length_is_exact(spark):
 
 def test_long_repetitive_texts_overflow_no_stack(spark):
     """Deliberately degenerate texts, of the kinds that make regular expressions recurse."""
-    units = ["QUJD", "12,", "123,", "1", "a.", "one ", "!", " ", "<", "<!--", "gst.", "{\\*\\a", '"']
+    units = r'QUJD|12,|123,|1|a.|one |!| |<|<!--|gst.|{\*\a|"'.split("|")
     long = texts(spark, *(f"₹12345 1,{unit * 30_000}" for unit in units), "QUJD" * 30_000)
     assert len(clean_texts(long, Cleaning(mask_pii=True)).collect()) == len(units) + 1
     assert privacy.redact_texts(long).collect()[-1].redacted_text == "<REDACTED>"
