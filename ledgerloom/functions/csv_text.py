@@ -25,6 +25,15 @@ def csv_records(text: Column) -> Column:
     return matches(text, _RECORD)
 
 
+def csv_blocks(text: Column, records: int) -> Column:
+    """The text cut after every so many records."""
+    return matches(text, rf"(?:{_RECORD}(?:\r?\n)*+){{1,{records}}}+")
+
+
+def csv_header_record(text: Column) -> Column:
+    return F.regexp_extract(text, _RECORD, 0)
+
+
 def csv_cells(record: Column) -> Column:
     """The texts of a record's cells. Most records have no quotes, and are simply split."""
     unquoted = F.transform(matches(F.concat(record, F.lit(",")), _CELL, 1), _unquote)

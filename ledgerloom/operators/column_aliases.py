@@ -70,6 +70,7 @@ def declared_records(files: DataFrame, data_type: str) -> DataFrame:
     A field takes the leftmost non-blank cell among its columns. No field is required.
     """
     fields = DECLARED_FIELDS[data_type]
+    file_columns = files.drop("content", "data_type", "rows_before").columns
 
     def leftmost_text(field: Field) -> Column:
         own = F.filter(
@@ -80,7 +81,7 @@ def declared_records(files: DataFrame, data_type: str) -> DataFrame:
     return (
         data_rows(_open_with_fields(files.where(F.col("data_type") == data_type)))
         .withColumn("texts", F.transform("cells", trim_space))
-        .select(*files.drop("content", "data_type").columns, "row_no", *map(leftmost_text, fields))
+        .select(*file_columns, "row_no", *map(leftmost_text, fields))
         .withColumns({field.name: field.read(F.col(field.name)) for field in fields if field.read})
     )
 

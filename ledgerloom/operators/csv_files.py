@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,18 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.characters import non_empty
 from ledgerloom.functions.charsets import decode_utf8
-from ledgerloom.functions.csv_text import csv_cells, csv_records, is_readable_csv
+from ledgerloom.functions.csv_text import (
+    csv_blocks,
+    csv_cells,
+    csv_header_record,
+    csv_records,
+    is_readable_csv,
+)
 from ledgerloom.operators.relational import exploded
 
+LONG_FILE_BYTES = 1024 * 1024
+PIECE_RECORDS = 5_000
+
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files that give no rows, with the ``reason`` in place of their content."""
@@ -24,6 +34,36 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     )
 
 
+def is_long() -> Column:
+    return F.length("content") > LONG_FILE_BYTES
+
+
+def in_pieces(files: DataFrame, is_csv: Column | bool = True) -> DataFrame:
+    """Cut long CSV files into short ones, and deal all files out evenly over the tasks.
+
+    Each piece repeats its file's header, and ``rows_before`` counts the data rows ahead of it. So
+    only the search for the cuts falls to a single task; every other file is one piece.
+    """
+    content, text, piece = F.col("content"), F.col("_text"), F.col("_piece")
+    other_columns = files.drop("content").columns
+    is_cut = is_long() & is_csv & is_readable_csv(content)
+    # An uncut file is all start and no rest. A piece starts with a byte-order mark, so that its
+    # own first character cannot be mistaken for one.
+    start = F.when(text.isNull(), content).otherwise(F.lit(codecs.BOM_UTF8))
+    rest = F.concat_ws("\r\n", F.when(piece > 0, F.col("_header")), "_block").cast("binary")
+    return (
+        files.withColumn("_text", F.when(is_cut, decode_utf8(content)))
+        .withColumns({"_start": start, "_header": csv_header_record(text)})
+        .select("*", F.posexplode_outer(csv_blocks(text, PIECE_RECORDS)).alias("_piece", "_block"))
+        .select(
+            *other_columns,
+            F.concat("_start", rest).alias("content"),
+            F.greatest(piece * PIECE_RECORDS - 1, F.lit(0)).alias("rows_before"),
+        )
+        .hint("rebalance")
+    )
+
+
 def open_csv(files: DataFrame) -> DataFrame:
     """The readable files, with the cells of their ``header`` and their data ``records``."""
     lines = F.col("_lines")
@@ -37,10 +77,11 @@ def open_csv(files: DataFrame) -> DataFrame:
 
 
 def data_rows(opened: DataFrame) -> DataFrame:
-    """One row per record of the opened files, with ``row_no`` from 1 and its ``cells``."""
+    """One row per record of opened files or pieces, with ``row_no`` from 1 and its ``cells``."""
+    rows_before = F.col("rows_before") if "rows_before" in opened.columns else 0
     return (
         exploded(opened, "records", "_place", "_record")
-        .withColumn("row_no", F.col("_place").cast("bigint") + 1)
+        .withColumn("row_no", F.col("_place").cast("bigint") + rows_before + 1)
         .withColumn("cells", csv_cells(F.col("_record")))
         .drop("header", "records", "_place", "_record")
     )
@@ -60,7 +101,7 @@ def read_by_header(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
     places = {f"_at_{name}": last_place(header) for name, header in headers.items()}
     return data_rows(open_csv(files).withColumns(places)).select(
-        *files.drop("content").columns,
+        *files.drop("content", "rows_before").columns,
         "row_no",
         *(non_empty(F.get("cells", f"_at_{name}")).alias(name) for name in headers),
     )

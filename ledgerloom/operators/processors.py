@@ -1,6 +1,6 @@
 """The workers' processors, one per kind of file, and the outcome that each file ends with.
 
-A processor takes fetched files, as ``storage.fetch_contents`` gives them, and picks its own.
+A processor takes fetched files, as ``fetch_files`` gives them, and picks its own.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from ledgerloom.functions.csv_text import is_readable_csv
 from ledgerloom.operators.chunking import clean_chunks
 from ledgerloom.operators.cleaning import Cleaning
 from ledgerloom.operators.column_aliases import declared_records
-from ledgerloom.operators.csv_files import open_csv, read_by_header
+from ledgerloom.operators.csv_files import in_pieces, open_csv, read_by_header
 from ledgerloom.operators.routing import UNRECOGNIZED_TYPE
 from ledgerloom.operators.sales import ROW_COUNTS, SALES_HEADERS, check_sales_rows, load_status
-from ledgerloom.operators.storage import with_decoded_text
+from ledgerloom.operators.storage import fetch_contents, with_decoded_text
 
 UNSUPPORTED_FORMAT = "UNSUPPORTED_FORMAT"
 NOT_FOUND = "NOT_FOUND"
@@ -43,6 +43,11 @@ def is_sales_csv() -> Column:
     return is_csv() & (F.col("data_type") == "sales")
 
 
+def fetch_files(files: DataFrame, objects: DataFrame) -> DataFrame:
+    """The contents of the files of a supported format, with long CSV files in pieces."""
+    return in_pieces(fetch_contents(files.where(is_supported()), objects), is_csv())
+
+
 def process_sales(fetched: DataFrame) -> DataFrame:
     """The checked rows of the sales CSV files, stamped with their message's context."""
     files = fetched.where(is_sales_csv()).select(
@@ -52,13 +57,14 @@ def process_sales(fetched: DataFrame) -> DataFrame:
         F.col("announced_status").alias("status"),
         "s3_key",
         "content",
+        "rows_before",
     )
     return check_sales_rows(read_by_header(files, SALES_HEADERS))
 
 
 def process_declared(fetched: DataFrame, data_type: str) -> DataFrame:
     """The records of the inventory or of the marketing CSV files."""
-    files = fetched.where(is_csv()).select(*UPLOAD_KEY, "data_type", "content")
+    files = fetched.where(is_csv()).select(*UPLOAD_KEY, "data_type", "content", "rows_before")
     return declared_records(files, data_type)
 
 

@@ -39,7 +39,7 @@ def fetch_contents(files: DataFrame, objects: DataFrame) -> DataFrame:
     """Those ``files`` whose key's current version has bytes, with ``object_id`` and ``content``.
 
     Versions are resolved on the listing alone, and only the range of ids that was asked for is
-    scanned. The files are then dealt out evenly, as many of them may name one object.
+    scanned.
     """
     key = _key_of(objects)
     versions = current_versions(objects).select(*key, "object_id")
@@ -52,7 +52,6 @@ def fetch_contents(files: DataFrame, objects: DataFrame) -> DataFrame:
         objects.where(F.col("object_id").between(first_id, last_id) & F.col("content").isNotNull())
         .select("object_id", "content")
         .join(located, "object_id")
-        .hint("rebalance")
     )
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.conventions import OBJECT_KEY
-from ledgerloom.operators import storage
+from ledgerloom.functions.csv_text import is_readable_csv
+from ledgerloom.operators import csv_files, storage
 from ledgerloom.operators.column_aliases import DECLARED_FIELDS, declared_records, header_mappings
-from ledgerloom.operators.csv_files import read_by_header, unreadable_files
 from ledgerloom.operators.encodings import guess_encodings
+from ledgerloom.operators.relational import union_all
 from ledgerloom.operators.sales import SALES_HEADERS
-from ledgerloom.session import cached, run_together
+from ledgerloom.session import cached, checkpointed, run_together
 from ledgerloom.sources.inputs import StoreFormat, read_spread, read_store, read_table
 from ledgerloom.sources.outputs import OutputFolder
 
@@ -45,8 +46,16 @@ def read_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``unreadable_sales_files``.
     """
     files = storage.csv_objects(_objects(spark, data_dir), "sales")
-    OutputFolder(spark, output_dir).table("unreadable_sales_files").replace(_unreadable(files))
-    return read_by_header(files.select("object_id", "content"), SALES_HEADERS)
+    files = files.select("object_id", *OBJECT_KEY, "content")
+    # Only the long files are shuffled. One scan finds both them and the unreadable ones.
+    is_ordinary = is_readable_csv(F.col("content")) & ~csv_files.is_long()
+    others = checkpointed(files.where(~is_ordinary))
+    OutputFolder(spark, output_dir).table("unreadable_sales_files").replace(_unreadable(others))
+    parts, long_files = [files.where(is_ordinary)], others.where(csv_files.is_long())
+    if not long_files.isEmpty():
+        parts.append(csv_files.in_pieces(long_files))
+    rows = union_all(csv_files.read_by_header(part, SALES_HEADERS) for part in parts)
+    return rows.drop(*OBJECT_KEY)
 
 
 def decode_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +103,13 @@ def _load_declared(
     output = OutputFolder(spark, output_dir)
     versions = storage.csv_objects(read_table(spark, data_dir, "stored_objects"), data_type)
     current = versions.join(storage.current_versions(versions), "object_id", "left_semi")
-    with cached(current.hint("rebalance")) as files:
-        contents = files.select("object_id", "business_id", "data_type", "content")
-        records = output.publish(f"stored_{data_type}", declared_records(contents, data_type))
-        unmapped = header_mappings(contents).where(F.col("field_name").isNull())
-        run_together(
+    with cached(csv_files.in_pieces(current)) as pieces:
+        contents = pieces.select("object_id", "business_id", "data_type", "content", "rows_before")
+        files = pieces.where(F.col("rows_before") == 0)
+        unmapped = header_mappings(files).where(F.col("field_name").isNull())
+        records, *_ = run_together(
             spark,
+            lambda: output.publish(f"stored_{data_type}", declared_records(contents, data_type)),
             lambda: output.table(f"unreadable_{data_type}_files").replace(_unreadable(files)),
             lambda: output.table(f"unmapped_{data_type}_headers").replace(
                 unmapped.select("object_id", "column_no", "header")
@@ -109,7 +119,7 @@ def _load_declared(
 
 
 def _unreadable(files: DataFrame) -> DataFrame:
-    return unreadable_files(files.select("object_id", *OBJECT_KEY, "content"))
+    return csv_files.unreadable_files(files.select("object_id", *OBJECT_KEY, "content"))
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from ledgerloom.operators.models import ModelLoader
 from ledgerloom.operators.noise import business_profiles
 from ledgerloom.operators.registry import restated_rows
 from ledgerloom.operators.sales import rejected_rows, row_counts, sales_records
-from ledgerloom.operators.storage import fetch_contents
 from ledgerloom.operators.work_messages import (
     announced_files,
     as_deliveries,
@@ -77,7 +76,7 @@ def load_sales_files(
     messages = read_queue(spark, data_dir, "work_messages", queue, queue_format)
     files = _accept_messages(output, messages).where(processors.is_sales_csv())
     objects = read_store(spark, data_dir, store, store_format)
-    with cached(fetch_contents(files, objects)) as fetched:
+    with cached(processors.fetch_files(files, objects)) as fetched:
         counts = _load_sales(output, files, fetched)
         outcomes = checkpointed(processors.file_outcomes(files, fetched, counts))
     _record_outcomes(output, outcomes, read_table(spark, data_dir, "file_registry", registry))
@@ -107,7 +106,8 @@ def index_text_files(
     messages = read_queue(spark, data_dir, "work_messages", queue, queue_format)
     files = _accept_messages(output, messages).where(processors.is_text())
     lexicon = read_table(spark, data_dir, "word_lexicon")
-    with cached(fetch_contents(files, read_store(spark, data_dir, store, store_format))) as fetched:
+    objects = read_store(spark, data_dir, store, store_format)
+    with cached(processors.fetch_files(files, objects)) as fetched:
         chunks = processors.process_texts(fetched)
         drafts = checkpointed(
             documents.from_models(chunks, lexicon, load_annotator, load_embedder, dimension)
@@ -193,7 +193,7 @@ def _accept_messages(output: OutputFolder, messages: DataFrame) -> DataFrame:
 def _process_files(output: OutputFolder, files: DataFrame, objects: DataFrame) -> DataFrame:
     """Fetch the files, let every loader store and count its own, and return their outcomes."""
     loaders = [_load_sales, _load_texts, _load_other_csv]
-    with cached(fetch_contents(files.where(processors.is_supported()), objects)) as fetched:
+    with cached(processors.fetch_files(files, objects)) as fetched:
         counts = run_together(
             output.spark, *(partial(load, output, files, fetched) for load in loaders)
         )

@@ -9,7 +9,7 @@ from ledgerloom.conventions import ROW_KEY, UPLOAD_KEY
 from ledgerloom.operators import processors, sales
 from ledgerloom.operators.dead_letters import RETENTION_DAYS, dead_letters
 from ledgerloom.operators.relational import broadcast_if_small, join_hot_keys, latest_per_key
-from ledgerloom.operators.storage import fetch_contents, versions_named_by
+from ledgerloom.operators.storage import versions_named_by
 from ledgerloom.operators.work_messages import (
     DELIVERY_ORDER,
     MESSAGE_FIELDS,
@@ -63,7 +63,7 @@ def stream_worker_queue(
         files = news.where(processors.is_sales_csv()).drop("before")
         objects = versions_named_by(files, read_store(spark, data_dir, store, store_format))
         with (
-            cached(fetch_contents(files, objects)) as fetched,
+            cached(processors.fetch_files(files, objects)) as fetched,
             cached(processors.process_sales(fetched)) as rows,
         ):
             ended = processors.file_outcomes(files, fetched, sales.row_counts(rows))

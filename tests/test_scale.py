@@ -9,7 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom import cli, session
-from ledgerloom.operators import chunking, lexicon, relational, text_search, vector_search
+from ledgerloom.operators import (
+    chunking,
+    csv_files,
+    lexicon,
+    relational,
+    text_search,
+    vector_search,
+)
 from ledgerloom.plans import annotation, registry, router, sales, search, store, text, workers
 from ledgerloom.sources.schemas import TABLE_SCHEMAS
 from tests.expected import annotation as expected_annotation
@@ -107,6 +114,31 @@ def test_results_are_the_same_beyond_a_broadcast_limit(
         assert_job_matches(spark, odd, job, models)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        store.read_sales_csv,
+        store.load_inventory_files,
+        workers.load_sales_files,
+        workers.ingest_uploads_end_to_end,
+    ],
+)
+def test_results_are_the_same_when_files_are_cut_into_pieces(spark, odd, monkeypatch, job):
+    monkeypatch.setattr(csv_files, "LONG_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "PIECE_RECORDS", 2)
+    assert_job_matches(spark, odd, job, expected_files)
+
+
+def test_one_long_file_is_parsed_by_many_tasks(spark):
+    content = b"n,note\n" + b"".join(b'%d,"two\nlines"\n' % n for n in range(1, 200_001))
+    file = spark.createDataFrame([(content,)], "content binary")
+    with configured(spark, MANY_SMALL_TASKS):
+        rows = csv_files.read_by_header(csv_files.in_pieces(file), {"n": "n"}).where("n = row_no")
+        per_task = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200_000
+    assert max(per_task) <= 25_000
+
+
 @pytest.mark.parametrize(
     "job",
     [
