@@ -1,24 +1,55 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count
+from math import inf
 from pathlib import Path
 
 import pytest
 
 from ledgerloom.session import build_session
+from ledgerloom.sources.filesystem import Location
 from tests import awkward
 from tests.support import Tables
 
+CASES_AT_ONCE = 4
+
+_started_cases = {}
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all selected cases of a ``concurrent`` test when the first is due, and report each alone.
+
+    One small Spark job leaves most cores idle. Such a test may use only session fixtures.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if pyfuncitem not in _started_cases:
+        test = pyfuncitem.function
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    _started_cases[case] = pool.submit(test, **shared | case.callspec.params)
+    _started_cases.pop(pyfuncitem).result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The session runs in a zone far from UTC, since no result may depend on that."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
+        "spark.buffer.pageSize": "4m",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -52,3 +83,29 @@ def tables(request):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def dying_machine():
+    """A context in which a job dies right after so many commits below a folder."""
+    commit, budgets = Location.create_text, {}
+
+    def commit_or_die(location, text):
+        path = location.qualified()
+        left = next((next(n) for folder, n in list(budgets.items()) if f"{folder}/" in path), inf)
+        if left >= 1:
+            commit(location, text)
+        if left <= 1:
+            raise OSError("The machine is gone.")
+
+    @contextmanager
+    def dying(folder, after_commits):
+        budgets[folder] = count(after_commits, -1)
+        try:
+            yield
+        finally:
+            del budgets[folder]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "create_text", commit_or_die)
+        yield dying

@@ -321,6 +321,11 @@ def redact_message_attributes(tables):
                 }
 
 
+def letter_bits(word):
+    """The set of letters as bits, of which one edit changes at most two."""
+    return sum({1 << ord(letter) % 30 for letter in word})
+
+
 def within_edits(word, term, edits):
     """Whether the optimal string alignment distance is at most ``edits``."""
     if abs(len(word) - len(term)) > edits or not edits:
@@ -336,7 +341,7 @@ def within_edits(word, term, edits):
 @cache
 def suggest_spellings(tables):
     known = {e["term"]: e["frequency"] for e in tables.word_lexicon if e["frequency"] is not None}
-    by_rank = [(term, set(term)) for term in sorted(known, key=lambda term: (-known[term], term))]
+    by_rank = [(term, letter_bits(term)) for term in sorted(known, key=lambda t: (-known[t], t))]
     words = Counter(
         word.lower()
         for note in tables.business_notes
@@ -345,8 +350,8 @@ def suggest_spellings(tables):
     )
     rows = []
     for word in words.keys() - known.keys():
-        letters = set(word)
-        alike = [term for term, its in by_rank if len(letters ^ its) <= 4]
+        letters = letter_bits(word)
+        alike = [term for term, its in by_rank if (letters ^ its).bit_count() <= 4]
         near = ((term, n) for n in (1, 2) for term in alike if within_edits(word, term, n))
         term, distance = next(near, (None, None))
         rows.append(dict(word=word, occurrences=words[word], suggestion=term, distance=distance))

@@ -5,8 +5,10 @@ import math
 from collections import defaultdict
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from functools import cache
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -55,6 +57,21 @@ def rows_of(frame):
     ]
 
 
+@cache
+def result_of(spark, tables, job):
+    """A job's rows with its default options, computed once for all tests."""
+    return rows_of(job(spark, tables.path))
+
+
+def rows_from_sql(tables, statement):
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        for table in TABLE_SCHEMAS:
+            database.read_parquet(f"{tables.path}/{table}.parquet").create_view(table)
+        result = database.sql(statement)
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
 def plan_of(frame):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")

@@ -21,7 +21,7 @@ from tests.expected import registry as expected_registry
 from tests.expected import sales as expected_sales
 from tests.expected import search as expected_search
 from tests.expected import text as expected_text
-from tests.support import assert_job_matches
+from tests.support import assert_job_matches, assert_same_rows, result_of
 
 JOBS = {
     expected_messages: [
@@ -111,10 +111,19 @@ JOBS = {
     ],
 }
 
+CASES = [
+    pytest.param(job, models, id=job.__name__) for models, jobs in JOBS.items() for job in jobs
+]
 
-@pytest.mark.parametrize(
-    "job, models",
-    [pytest.param(job, models, id=job.__name__) for models, jobs in JOBS.items() for job in jobs],
-)
-def test_job_equals_brute_force(spark, tables, job, models):
-    assert_job_matches(spark, tables, job, models)
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("job, models", CASES)
+def test_on_ordinary_rows(spark, sample, job, models):
+    assert_same_rows(result_of(spark, sample, job), getattr(models, job.__name__)(sample))
+    assert result_of(spark, sample, job)
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("job, models", CASES)
+def test_on_odd_rows(spark, odd, job, models):
+    assert_job_matches(spark, odd, job, models)

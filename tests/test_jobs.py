@@ -2,7 +2,6 @@
 
 import json
 import sys
-from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +12,6 @@ from pyspark.errors import PythonException
 from ledgerloom.conventions import SNAPSHOT_TIME
 from ledgerloom.operators.annotation import spacy_annotator
 from ledgerloom.plans import annotation, indexing, queues, registry, router, sales, store, workers
-from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.inputs import read_table
 from ledgerloom.sources.outputs import OutputFolder
 from tests import awkward
@@ -71,6 +69,7 @@ def statuses(rows):
     return {key_of(row, UPLOAD): row["status"] for row in rows}
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     "job, commits",
     [
@@ -87,17 +86,12 @@ def statuses(rows):
     ],
 )
 def test_a_stop_midway_and_a_rerun_leave_the_same_tables(
-    spark, odd, tmp_path, monkeypatch, job, commits
+    spark, odd, tmp_path_factory, dying_machine, job, commits
 ):
-    def commit_or_die(location, text, commit=Location.create_text, calls=count()):
-        if next(calls) >= commits:
-            raise OSError("The machine is gone.")
-        commit(location, text)
-
-    smooth, troubled = (OutputFolder(spark, tmp_path / name) for name in ("smooth", "troubled"))
+    folder = tmp_path_factory.mktemp(job.__name__)
+    smooth, troubled = (OutputFolder(spark, folder / name) for name in ("smooth", "troubled"))
     result = rows_of(job(spark, odd.path, smooth.path))
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="is gone"):
-        patch.setattr(Location, "create_text", commit_or_die)
+    with dying_machine(troubled.path, commits), pytest.raises(OSError, match="is gone"):
         job(spark, odd.path, troubled.path)
     job(spark, odd.path, troubled.path)
     assert_same_rows(job(spark, odd.path, troubled.path), result)

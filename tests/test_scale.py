@@ -51,7 +51,7 @@ def lopsided(spark):
     return spark.range(0, 30_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("value"))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def empty(spark, tmp_path_factory):
     return Tables.write(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, []))
 
@@ -188,6 +188,7 @@ def test_unused_columns_are_not_read(spark, sample, job, column):
     assert scans and not any(column in scan for scan in scans)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("job", cli.jobs().values())
 def test_every_job_copes_with_empty_tables(spark, empty, job):
     assert job(spark, empty.path).collect() == []

@@ -2,29 +2,17 @@
 
 from importlib.resources import files
 
-import duckdb
 import pytest
 
 from ledgerloom import cli
 from ledgerloom.plans import sql
-from ledgerloom.sources.schemas import TABLE_SCHEMAS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, result_of, rows_from_sql
 
 STATED_JOBS = [job for name, job in cli.jobs().items() if (files(sql) / f"{name}.sql").is_file()]
 
 
-@pytest.fixture(scope="module")
-def database(large_sample):
-    with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLE_SCHEMAS:
-            connection.read_parquet(f"{large_sample.path}/{table}.parquet").create_view(table)
-        yield connection
-
-
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_equals_its_statement(spark, large_sample, database, job):
-    result = database.sql(sql.statement(job.__name__))
-    expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
+def test_job_equals_its_statement(spark, sample, job):
+    expected = rows_from_sql(sample, sql.statement(job.__name__))
     assert expected
-    assert_same_rows(job(spark, large_sample.path), expected)
+    assert_same_rows(result_of(spark, sample, job), expected)

@@ -5,13 +5,11 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from itertools import count
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.streaming import registry, texts, workers
 from ledgerloom.streaming.feeds import Feed
@@ -78,15 +76,20 @@ STREAMS = {
 }
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("stream", STREAMS)
 def test_replayed_table(spark, sample, stream):
     assert_job_matches(spark, sample, stream, streams)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("stream", STREAMS)
-def test_shuffled_arrival_with_a_restart_and_a_crash(spark, odd, tmp_path, monkeypatch, stream):
+def test_shuffled_arrival_with_a_restart_and_a_crash(
+    spark, odd, tmp_path_factory, dying_machine, stream
+):
     table, check_tables = STREAMS[stream]
-    inbox, output = tmp_path / "inbox", OutputFolder(spark, tmp_path / "output")
+    folder = tmp_path_factory.mktemp(stream.__name__)
+    inbox, output = folder / "inbox", OutputFolder(spark, folder / "output")
     inbox.mkdir()
     rows = Random(1).sample(getattr(odd, table), len(getattr(odd, table)))
 
@@ -96,19 +99,12 @@ def test_shuffled_arrival_with_a_restart_and_a_crash(spark, odd, tmp_path, monke
     def run():
         return stream(spark, odd.path, output.path, feed=Feed(str(inbox), files_per_batch=1))
 
-    def commit_one_table_and_die(location, text, commit=Location.create_text, calls=count()):
-        if next(calls) == 0:
-            commit(location, text)
-        raise OSError("The machine is gone.")
-
     arrive(0)
     run()
     arrive(1)
     if stream is not texts.stream_index_notes:
-        with monkeypatch.context() as patch:
-            patch.setattr(Location, "create_text", commit_one_table_and_die)
-            with pytest.raises(StreamingQueryException, match="is gone"):
-                run()
+        with dying_machine(output.path, 1), pytest.raises(StreamingQueryException, match="is gone"):
+            run()
     arrive(2)
     assert_same_rows(run(), getattr(streams, stream.__name__)(odd))
     if check_tables:
@@ -153,9 +149,8 @@ def test_a_redelivery_sends_no_second_work_message(spark, odd, tmp_path, output_
     assert lines.count() == routed.where("route is not null").count()
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("stream", STREAMS)
-def test_nothing_has_arrived_yet(spark, odd, tmp_path, output_dir, stream):
-    (tmp_path / "inbox").mkdir()
-    assert stream(spark, odd.path, output_dir, feed=Feed(str(tmp_path / "inbox"))).count() == (
-        len(odd.file_registry) if stream is registry.stream_file_status else 0
-    )
+def test_nothing_has_arrived_yet(spark, odd, tmp_path_factory, stream):
+    rows = stream(spark, odd.path, feed=Feed(str(tmp_path_factory.mktemp(stream.__name__))))
+    assert rows.count() == (len(odd.file_registry) if stream is registry.stream_file_status else 0)
