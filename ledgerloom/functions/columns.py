@@ -38,6 +38,17 @@ def or_empty(values: Column | str) -> Column:
     return F.coalesce(values, F.array())
 
 
+def first_of_each(items: Column, field: str, ascending: bool = True) -> Column:
+    """Sort structs that begin with ``field``, and keep the first of each non-null value."""
+
+    def firsts(in_order: Column) -> Column:
+        return F.filter(
+            in_order, lambda item, at: ~item[field].eqNullSafe(F.get(in_order, at - 1)[field])
+        )
+
+    return let(F.sort_array(items, ascending), firsts)
+
+
 def all_present(values: Iterable[Column | str]) -> Column:
     """Whether none of the values is null."""
     return reduce(operator.and_, map(F.isnotnull, values))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.characters import NOT_SPACE, matches
+from ledgerloom.functions.columns import first_of_each, or_empty
 from ledgerloom.functions.segments import joined
 from ledgerloom.learning.word_tagger import fit_tagger, tag_words
 
@@ -23,25 +24,30 @@ def predict_pos(chunks: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def fit_entity_recognizer(chunks: DataFrame) -> DataFrame:
-    """Each token is taught as the beginning of an entity, the inside of one, or outside all."""
+    """Each token is taught as the beginning of an entity, the inside of one, or outside all.
 
-    def tag(_: Column, place: Column) -> Column:
-        number = place + 1
-        covering = F.filter(
-            "entities", lambda entity: number.between(entity["first_token"], entity["last_token"])
-        )
-        tags = F.transform(
-            covering,
-            lambda entity: F.concat(
-                F.when(entity["first_token"] == number, _BEGINS).otherwise(_INSIDE), entity["label"]
-            ),
-        )
-        return F.array_append(tags, _OUTSIDE)[0]
+    Every token is claimed as outside, and by each entity over it, whose claim sorts first.
+    """
+
+    def claim(number: Column, tag: Column) -> Column:
+        return F.struct(number.alias("number"), tag.alias("tag"))
+
+    def claims_of(entity: Column) -> Column:
+        first, last = entity["first_token"], entity["last_token"]
+
+        def at(number: Column) -> Column:
+            part = F.when(number == first, _BEGINS).otherwise(_INSIDE)
+            return claim(number, F.concat(part, entity["label"]))
+
+        fits = (first >= 1) & last.between(first, F.size("tokens"))
+        return or_empty(F.when(fits, F.transform(F.sequence(first, last), at)))
 
-    annotated = chunks.where(F.col("entities").isNotNull())
-    return fit_tagger(
-        annotated.select(_token_words(), F.transform("tokens.word", tag).alias("labels"))
+    claims = F.concat(
+        F.flatten(F.transform("entities", claims_of)),
+        F.transform("tokens", lambda _, place: claim(place + 1, F.lit(_OUTSIDE))),
     )
+    labels = first_of_each(claims, "number")["tag"].alias("labels")
+    return fit_tagger(chunks.where(F.col("entities").isNotNull()).select(_token_words(), labels))
 
 
 def predict_entities(chunks: DataFrame, model: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from ledgerloom.functions.matrices import as_lists, as_matrix, unit_rows
 from ledgerloom.operators.relational import top_per_group
 from ledgerloom.operators.vector_cells import (
     Cells,
-    balanced_cell_count,
     divide,
     fit_cells,
     nearest_anchor,
@@ -55,9 +54,9 @@ def search_index(
 ) -> DataFrame:
     """Each request's best entries by inner product, from the cells that could hold one.
 
-    The cells with the best centres soon hold ``k`` entries, and the last of those centres sets a
-    bar. A cell is visited if a member ``reach`` spreads above its centre would clear it. So few
-    cells are read where they are well separated, and many where they are not.
+    The cells with the best centres are visited until they hold twice ``k`` entries, and the last
+    of those centres sets a bar. Any other cell is visited if a member ``reach`` spreads above its
+    centre would clear it. So few cells are read where they are well separated, and many where not.
     """
     requests = search.usable_requests(requests)
     members = index.where(F.col("kind") == "member").select("entry_id", "embedding", "cell_id")
@@ -72,11 +71,12 @@ def search_index(
         centre, size, spread = shared.value
         expected = queries @ centre.T
         order = np.argsort(-expected, axis=1)
-        filled = np.minimum((size[order].cumsum(axis=1) < 2 * search.k).sum(axis=1), len(size) - 1)
-        each = np.arange(len(queries))
-        bar = expected[each, order[each, filled]]
+        is_leading = np.empty(expected.shape, bool)
+        entries_ahead = size[order].cumsum(axis=1) - size[order]
+        np.put_along_axis(is_leading, order, entries_ahead < 2 * search.k, axis=1)
+        bar = expected.min(axis=1, where=is_leading, initial=np.inf, keepdims=True)
         best_case = expected + reach * np.outer(np.linalg.norm(queries, axis=1), spread)
-        return pa.array(map(np.flatnonzero, best_case >= bar[:, None]), pa.list_(pa.int32()))
+        return pa.array(map(np.flatnonzero, is_leading | (best_case > bar)), pa.list_(pa.int32()))
 
     chosen = per_vector(promising, "array<int>", False, len(stored))
     visitors = checkpointed(requests.withColumn("cell_id", F.explode(chosen)))
@@ -102,7 +102,7 @@ def neighbor_graph(
     if count <= CALIBRATION_ENTRIES:
         links = nearest_entries(vectors, _as_requests(vectors), search)
     else:
-        cells = fit_cells(vectors, count, balanced_cell_count(count), True, ROUGHLY_STABLE)
+        cells = fit_cells(vectors, count, None, True, ROUGHLY_STABLE)
         visits = _visits_needed(vectors, cells, search, target_recall)
         anchors = entries.sparkSession.sparkContext.broadcast(cells.anchors)
 

@@ -55,12 +55,13 @@ def in_pieces(files: DataFrame, is_csv: Column | bool = True) -> DataFrame:
         files.withColumn("_text", F.when(is_cut, decode_utf8(content)))
         .withColumns({"_start": start, "_header": csv_header_record(text)})
         .select("*", F.posexplode_outer(csv_blocks(text, PIECE_RECORDS)).alias("_piece", "_block"))
+        .select(*other_columns, "_start", "_header", "_piece", "_block")
+        .hint("rebalance")
         .select(
             *other_columns,
             F.concat("_start", rest).alias("content"),
             F.greatest(piece * PIECE_RECORDS - 1, F.lit(0)).alias("rows_before"),
         )
-        .hint("rebalance")
     )
 
 

@@ -12,7 +12,7 @@ from ledgerloom.functions.segments import joined
 from ledgerloom.operators.relational import broadcast_if_small, union_all
 from ledgerloom.operators.text_search import HITS, full_text_hits, keyword_hits, ranked_hits
 from ledgerloom.operators.vector_search import VectorSearch, nearest_entries
-from ledgerloom.session import checkpointed
+from ledgerloom.session import checkpointed, run_together
 
 RANK_OFFSET = 60
 
@@ -22,12 +22,13 @@ def hybrid_hits(
 ) -> DataFrame:
     """Each request's best ``k`` texts in scope by vector, full-text and keyword search together."""
     by_cosine = VectorSearch(k, cosine=True, scoped=True, dimension=dimension)
-    hits = {
-        "vector": nearest_entries(entries, requests, by_cosine),
-        "full_text": full_text_hits(entries, requests, k),
-        "keywords": keyword_hits(entries, requests, k),
+    retrievers = {
+        "vector": lambda: checkpointed(nearest_entries(entries, requests, by_cosine)),
+        "full_text": lambda: full_text_hits(entries, requests, k),
+        "keywords": lambda: checkpointed(keyword_hits(entries, requests, k)),
     }
-    return fuse(hits, entries, k)
+    hits = run_together(entries.sparkSession, *retrievers.values())
+    return fuse(dict(zip(retrievers, hits)), entries, k)
 
 
 def fuse(hits: Mapping[str, DataFrame], entries: DataFrame, k: int = HITS) -> DataFrame:

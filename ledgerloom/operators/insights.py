@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import first_of_each
 from ledgerloom.functions.times import utc_date
 from ledgerloom.operators.relational import top_per_group
 from ledgerloom.operators.sentiment import NEGATIVE, POSITIVE
@@ -20,18 +21,13 @@ def top_keywords(entries: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
     Within an entry a keyword counts once, with its highest score. That is settled by sorting
     inside the row, so only per-business sums are shuffled.
     """
-    pairs = F.col("pairs")
     sound = F.filter(
         "indexed_metadata.ranked_keywords",
         lambda pair: pair["keyword"].isNotNull() & _is_finite(pair["score"]),
     )
     lowered = F.transform(sound, lambda pair: pair.withField("keyword", F.lower(pair["keyword"])))
-    best = F.filter(
-        pairs, lambda pair, at: ~pair["keyword"].eqNullSafe(F.get(pairs, at - 1)["keyword"])
-    )
     weights = (
-        entries.select("business_id", F.sort_array(lowered, asc=False).alias("pairs"))
-        .select("business_id", F.inline(best))
+        entries.select("business_id", F.inline(first_of_each(lowered, "keyword", ascending=False)))
         .groupBy("business_id", "keyword")
         .agg(F.count("*").alias("entries"), F.sum("score").alias("weight"))
     )

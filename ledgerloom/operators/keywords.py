@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import UPLOAD_KEY
 from ledgerloom.functions.characters import trim_space
-from ledgerloom.functions.columns import constant_map, or_empty
+from ledgerloom.functions.columns import constant_map, first_of_each, or_empty
 from ledgerloom.operators.lexicon import stopwords, with_lookup
 from ledgerloom.operators.noise import (
     noise_reason,
@@ -48,26 +48,32 @@ def with_keyword_metadata(chunks: DataFrame, keys: Sequence[str], lexicon: DataF
     ).withColumn("_norms", F.transform("_candidates.keyword", norm_of))
     rows, is_stopword = with_lookup(rows, keys, norms, stopwords(lexicon), "is_stopword")
 
-    def is_kept(_: Column, place: Column) -> Column:
-        norm = norms[place]
-        is_first = F.array_position(norms, norm) == place + 1
-        return is_first & noise_reason(norm, is_stopword(norm)).isNull()
+    def keyed(candidate: Column, place: Column) -> Column:
+        return F.struct(
+            norms[place].alias("norm"),
+            place.alias("place"),
+            *(candidate[name].alias(name) for name in ("keyword", "rating")),
+        )
+
+    def is_useful(candidate: Column) -> Column:
+        return noise_reason(candidate["norm"], is_stopword(candidate["norm"])).isNull()
 
     def in_group(group: str) -> Column:
         members = F.filter(kept, lambda candidate: candidate["rating"]["keyword_group"] == group)
         return F.sort_array(members["keyword"]).alias(group)
 
-    def by_score(candidate: Column, place: Column) -> Column:
+    def by_score(candidate: Column) -> Column:
         score = candidate["rating"]["score"]
         pair = F.struct(candidate["keyword"].alias("keyword"), score.alias("score"))
-        return F.struct((-score).alias("rank"), place.alias("place"), pair.alias("pair"))
+        return F.struct(-score, candidate["place"], pair.alias("pair"))
 
     metadata = F.struct(
         *map(in_group, KEYWORD_GROUPS),
         F.sort_array(kept["keyword"]).alias("all_terms"),
         F.sort_array(F.transform(kept, by_score))["pair"].alias("ranked_keywords"),
     )
-    return rows.withColumn("_kept", F.filter("_candidates", is_kept)).select(
+    firsts = first_of_each(F.transform("_candidates", keyed), "norm")
+    return rows.withColumn("_kept", F.filter(firsts, is_useful)).select(
         *chunks.columns, metadata.alias("indexed_metadata")
     )
 

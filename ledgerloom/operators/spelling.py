@@ -112,23 +112,26 @@ def _with_remainders(rows: DataFrame, word: Column) -> DataFrame:
 
 
 def _alignment_distances(words: pa.Array, terms: pa.Array) -> pa.Array:
-    """Optimal string alignment distances of a batch of pairs, one table cell at a time.
+    """Optimal string alignment distances of a batch of pairs, one table row at a time.
 
     Spark's own ``levenshtein`` charges two edits for swapped neighbours, where this charges one.
     """
     left, left_lengths = _code_points(words)
     right, right_lengths = _code_points(terms)
-    table = np.zeros((len(left) + 1, len(right) + 1, len(words)), np.int16)
-    table[:, 0] = np.arange(len(left) + 1)[:, None]
-    table[0, :] = np.arange(len(right) + 1)[:, None]
-    for i, j in np.ndindex(len(left), len(right)):
-        cost = np.minimum(table[i, j + 1], table[i + 1, j]) + 1
-        np.minimum(cost, table[i, j] + (left[i] != right[j]), out=cost)
-        if i and j:
-            swapped = (left[i] == right[j - 1]) & (left[i - 1] == right[j])
-            np.minimum(cost, table[i - 1, j - 1] + 1, out=cost, where=swapped)
-        table[i + 1, j + 1] = cost
-    return pa.array(table[left_lengths, right_lengths, np.arange(len(words))], pa.int32())
+    pairs = np.arange(len(words))
+    distances = right_lengths
+    above = row = np.tile(np.arange(len(right) + 1, dtype=np.int32)[:, None], len(words))
+    for i, letter in enumerate(left):
+        two_above, above = above, row
+        row = above + 1
+        np.minimum(row[1:], above[:-1] + (letter != right), out=row[1:])
+        if i:
+            swapped = (letter == right[:-1]) & (left[i - 1] == right[1:])
+            np.minimum(row[2:], two_above[:-2] + 1, out=row[2:], where=swapped)
+        for j in range(len(right)):
+            np.minimum(row[j + 1], row[j] + 1, out=row[j + 1])
+        distances = np.where(left_lengths == i + 1, row[right_lengths, pairs], distances)
+    return pa.array(distances, pa.int32())
 
 
 def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.matrices import as_lists, as_matrix, unit_rows
 from ledgerloom.session import checkpointed
 
-MOST_CELLS = 65_536
+# The centres are broadcast, so their number times their dimension is bounded.
+MOST_CENTRE_NUMBERS = 2**22
 TRAINING_VECTORS_PER_CELL = 400
 NEARER_BY = 1e-6
 
@@ -45,12 +46,12 @@ class Cells:
 def divide(
     vectors: DataFrame, k: int | None, scaled: bool, unstable_share: float
 ) -> tuple[DataFrame, DataFrame]:
-    """The cells of ``fit_cells``, and the vectors with theirs. Without ``k``, a balanced number."""
+    """A table of the cells of ``fit_cells``, and the vectors with their cell."""
     spark, count = vectors.sparkSession, vectors.count()
     if not count:
         unplaced = vectors.withColumns({"cell_id": F.lit(0), "distance": F.lit(0.0)})
         return spark.createDataFrame([], _CENTRE_SCHEMA), unplaced
-    cells = fit_cells(vectors, count, k or balanced_cell_count(count), scaled, unstable_share)
+    cells = fit_cells(vectors, count, k, scaled, unstable_share)
     centres = {
         "cell_id": np.arange(len(cells.sizes), dtype=np.int32),
         "centre": as_lists(cells.centres),
@@ -60,21 +61,21 @@ def divide(
     return spark.createDataFrame(pa.table(centres), _CENTRE_SCHEMA), with_cell(vectors, cells)
 
 
-def balanced_cell_count(vector_count: int) -> int:
-    """As many cells as a cell has members, so that choosing one costs as much as searching it."""
-    return min(MOST_CELLS, math.isqrt(vector_count))
-
-
 def fit_cells(
-    vectors: DataFrame, vector_count: int, k: int, scaled: bool, unstable_share: float
+    vectors: DataFrame, vector_count: int, k: int | None, scaled: bool, unstable_share: float
 ) -> Cells:
     """Divide at least one ``embedding`` into ``k`` cells, or as many as there are distinct ones.
 
     Passes go on until no cell is empty and at most ``unstable_share`` of the vectors are nearer
     to another centre than to their own. On a large input the first passes see only a sample.
+
+    Without ``k`` there are as many cells as a cell has members, so that choosing a cell costs as
+    much as searching it.
     """
-    if not 0 < k <= MOST_CELLS:
-        raise ValueError(f"The number of cells must be from 1 to {MOST_CELLS}.")
+    most_cells = MOST_CENTRE_NUMBERS // len(vectors.first().embedding)
+    k = min(most_cells, math.isqrt(vector_count)) if k is None else k
+    if not 0 < k <= most_cells:
+        raise ValueError(f"The number of cells must be from 1 to {most_cells}.")
     training_share = k * TRAINING_VECTORS_PER_CELL / vector_count
     if training_share < 0.5:
         sample = checkpointed(vectors.sample(training_share, seed=0))
@@ -123,7 +124,8 @@ def nearest_anchor(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """Close calls are measured again directly, so that copies always get the same answer."""
     rough = remoteness(points, anchors)
     nearest = rough.argmin(axis=1)
-    contenders = rough <= rough.min(axis=1, keepdims=True) + _TOO_CLOSE_TO_CALL
+    margin = _TOO_CLOSE_TO_CALL * np.einsum("ij,ij->i", points, points)
+    contenders = rough <= (rough.min(axis=1) + margin)[:, None]
     for row in np.flatnonzero(contenders.sum(axis=1) > 1):
         among = np.flatnonzero(contenders[row])
         nearest[row] = among[np.linalg.norm(anchors[among] - points[row], axis=1).argmin()]

@@ -121,7 +121,7 @@ def nearest_in_cells(members: DataFrame, visitors: DataFrame, search: VectorSear
     is cut into slices on both sides, and each pair of slices is one task's tile, so no task holds
     more than about ``TILE_ROWS`` of either.
     """
-    # One row per cell, and there are at most vector_cells.MOST_CELLS.
+    # One row per cell, and vector_cells.fit_cells bounds their number.
     grid = (
         members.select("cell_id", F.lit(True).alias("is_member"))
         .union(visitors.select("cell_id", F.lit(False)))

@@ -1,4 +1,4 @@
-"""Where a stream's rows come from, how often it fires, and what a micro-batch may look up."""
+"""Where a stream's rows come from, and how often it fires."""
 
 from __future__ import annotations
 
@@ -8,21 +8,15 @@ from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.conventions import UPLOAD_KEY
-from ledgerloom.functions.times import epoch_hour
-from ledgerloom.operators.relational import join_hot_keys, measured
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.inputs import read_table, table_path
-from ledgerloom.sources.outputs import OutputFolder, OutputTable
+from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.schemas import TABLE_SCHEMAS
 
 BatchHandler = Callable[[DataFrame, int | None], None]
 
-MOST_LISTED_HOURS = 500
-
 _PROGRESS = "progress"
 
 
@@ -81,31 +75,3 @@ class Feed:
                 replace(copy, rows_per_file=math.ceil(rows.count() / slices)).replace(rows)
             rows, (folder,) = copy.read(), copy.live_folders()
         return Feed(folder, files_per_batch=math.ceil(len(rows.inputFiles()) / self.replay_batches))
-
-
-class UploadHistory:
-    """What earlier micro-batches wrote about the uploads that this one touches.
-
-    Only the row groups of those uploads' hours are read, so the cost follows the batch and not
-    the age of the stream.
-    """
-
-    def __init__(self, uploads: DataFrame, batch: int | None):
-        """``uploads`` has one row per upload, and is cheap to read again."""
-        hours = F.collect_set(epoch_hour(F.col("upload_timestamp")))
-        self._uploads, self._hours = measured(
-            uploads.select(*UPLOAD_KEY), F.when(F.size(hours) <= MOST_LISTED_HOURS, hours)
-        )
-        self._batch = batch
-
-    def of(self, table: OutputTable, like: DataFrame) -> DataFrame:
-        """The uploads' rows in ``table`` before this batch, in the columns of ``like``."""
-        if not table.exists(self._batch):
-            return like.limit(0)
-        rows = table.read(self._batch, self._hours)
-        return join_hot_keys(rows, self._uploads, UPLOAD_KEY, "left_semi").select(*like.columns)
-
-
-def before_batch(table: OutputTable, batch: int | None, like: DataFrame) -> DataFrame:
-    """All rows of ``table`` before a micro-batch, in the columns of ``like``."""
-    return table.read(batch).select(*like.columns) if table.exists(batch) else like.limit(0)

@@ -1,0 +1,65 @@
+"""A stream's memory: what its tables held before the micro-batch in hand."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.conventions import UPLOAD_KEY
+from ledgerloom.functions.times import epoch_hour
+from ledgerloom.operators.relational import join_hot_keys, latest_per_key, measured
+from ledgerloom.session import checkpointed
+from ledgerloom.sources.outputs import OutputTable
+
+MOST_LISTED_HOURS = 500
+
+
+class UploadHistory:
+    """What earlier micro-batches wrote about the uploads that this one touches.
+
+    Only the row groups of those uploads' hours are read, so the cost follows the batch and not
+    the age of the stream.
+    """
+
+    def __init__(self, uploads: DataFrame, batch: int | None):
+        """``uploads`` has one row per upload, and is cheap to read again."""
+        hours = F.collect_set(epoch_hour(F.col("upload_timestamp")))
+        self._uploads, self._hours = measured(
+            uploads.select(*UPLOAD_KEY), F.when(F.size(hours) <= MOST_LISTED_HOURS, hours)
+        )
+        self._batch = batch
+
+    def of(self, table: OutputTable, like: DataFrame) -> DataFrame:
+        """The uploads' rows in ``table`` before this batch, in the columns of ``like``."""
+        if not table.exists(self._batch):
+            return like.limit(0)
+        rows = table.read(self._batch, self._hours)
+        return join_hot_keys(rows, self._uploads, UPLOAD_KEY, "left_semi").select(*like.columns)
+
+
+def before_batch(table: OutputTable, batch: int | None, like: DataFrame) -> DataFrame:
+    """All rows of ``table`` before a micro-batch, in the columns of ``like``."""
+    return table.read(batch).select(*like.columns) if table.exists(batch) else like.limit(0)
+
+
+def merge_winners(
+    table: OutputTable,
+    batch: int | None,
+    arrived: DataFrame,
+    order: Sequence[str],
+    content: Iterable[str],
+    **totals: Column,
+) -> DataFrame:
+    """For each upload in ``arrived``, the later in ``order`` of that row and the one in ``table``.
+
+    ``change`` is ``new`` for an upload not seen before, ``corrected`` if the winner says something
+    else in the ``content`` columns than the stored row did, and null for a mere repeat.
+    """
+    arrived, said = checkpointed(arrived), F.struct(*content)
+    known = UploadHistory(arrived, batch).of(table, like=arrived).withColumn("before", said)
+    both = known.unionByName(arrived, allowMissingColumns=True)
+    change = F.when(F.col("before").isNull(), "new").when(said != F.col("before"), "corrected")
+    winners = latest_per_key(both, UPLOAD_KEY, order, before=F.max("before"), **totals)
+    return checkpointed(winners.withColumn("change", change).drop("before"))

@@ -9,12 +9,12 @@ from ledgerloom.conventions import UPLOAD_KEY
 from ledgerloom.operators import routing
 from ledgerloom.operators.notifications import parse_notifications, with_file_metadata
 from ledgerloom.operators.registry import UPDATE_ORDER, latest_updates
-from ledgerloom.operators.relational import latest_per_key
 from ledgerloom.session import cached, checkpointed, run_together
 from ledgerloom.sources import service_tables
 from ledgerloom.sources.inputs import read_table
 from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.streaming.feeds import Feed, UploadHistory
+from ledgerloom.streaming.feeds import Feed
+from ledgerloom.streaming.history import UploadHistory, merge_winners
 
 
 def stream_route_uploads(
@@ -35,28 +35,23 @@ def stream_route_uploads(
 
     def route(records: DataFrame, batch: int | None) -> None:
         with cached(records):
-            arrived = checkpointed(routing.notified_files(records))
-            known = UploadHistory(arrived, batch).of(registry, like=arrived)
-            file = F.struct(*routing.FILE_COLUMNS)
-            merged = latest_per_key(
-                known.withColumn("before", file).unionByName(arrived, allowMissingColumns=True),
-                UPLOAD_KEY,
+            files = merge_winners(
+                registry,
+                batch,
+                routing.notified_files(records),
                 routing.ARRIVAL_ORDER,
+                routing.FILE_COLUMNS,
                 notifications=F.sum("notifications"),
-                before=F.max("before"),
             )
-            routed = checkpointed(routing.with_route(merged, size_threshold))
-            news = routed.where(~file.eqNullSafe(F.col("before")))
+            routed = routing.with_route(files, size_threshold)
+            news = routing.as_work_messages(routed.where(F.col("change").isNotNull()))
+            void = routing.unrouted_keys(routed.where(F.col("change") == "corrected"))
             failures = routing.routing_failures(records, size_threshold)
             run_together(
                 spark,
-                lambda: registry.upsert(routed.drop("before"), batch),
+                lambda: registry.upsert(routed.drop("change"), batch),
                 lambda: service_tables.rejected_notifications(output).upsert(failures, batch),
-                lambda: service_tables.work_messages(output).upsert(
-                    routing.as_work_messages(news),
-                    batch,
-                    withdraw=routing.unrouted_keys(news.where(F.col("before").isNotNull())),
-                ),
+                lambda: service_tables.work_messages(output).upsert(news, batch, withdraw=void),
             )
 
     messages = feed.rows(output, data_dir, "upload_messages").drop("message_attributes")

@@ -15,7 +15,8 @@ from ledgerloom.session import checkpointed, run_together
 from ledgerloom.sources import service_tables
 from ledgerloom.sources.inputs import read_table
 from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.streaming.feeds import Feed, UploadHistory, before_batch
+from ledgerloom.streaming.feeds import Feed
+from ledgerloom.streaming.history import UploadHistory, before_batch
 
 
 def stream_index_notes(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.conventions import ROW_KEY, UPLOAD_KEY
 from ledgerloom.operators import processors, sales
 from ledgerloom.operators.dead_letters import RETENTION_DAYS, dead_letters
-from ledgerloom.operators.relational import broadcast_if_small, join_hot_keys, latest_per_key
+from ledgerloom.operators.relational import broadcast_if_small, join_hot_keys
 from ledgerloom.operators.storage import versions_named_by
 from ledgerloom.operators.work_messages import (
     DELIVERY_ORDER,
@@ -21,7 +21,8 @@ from ledgerloom.session import cached, checkpointed, run_together
 from ledgerloom.sources import service_tables
 from ledgerloom.sources.inputs import StoreFormat, read_store
 from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.streaming.feeds import Feed, UploadHistory, before_batch
+from ledgerloom.streaming.feeds import Feed
+from ledgerloom.streaming.history import UploadHistory, before_batch, merge_winners
 
 
 def stream_worker_queue(
@@ -40,6 +41,7 @@ def stream_worker_queue(
     ``rejected_messages`` and ``rejected_sales_rows``.
     """
     output = OutputFolder(spark, output_dir)
+    bad_messages = service_tables.rejected_messages(output)
     announced, records, rejects, outcomes = (
         service_tables.per_upload(output, name)
         for name in ("announced_files", "sales_records", "rejected_sales_rows", "file_outcomes")
@@ -47,36 +49,25 @@ def stream_worker_queue(
 
     def work(checked: DataFrame, batch: int | None) -> None:
         checked = checkpointed(checked)
-        arrived = checkpointed(announced_files(checked))
-        known = UploadHistory(arrived, batch).of(announced, like=arrived)
-        message = F.struct(*MESSAGE_FIELDS.values())
-        winners = checkpointed(
-            latest_per_key(
-                known.withColumn("before", message).unionByName(arrived, allowMissingColumns=True),
-                UPLOAD_KEY,
-                DELIVERY_ORDER,
-                before=F.max("before"),
-            )
+        winners = merge_winners(
+            announced, batch, announced_files(checked), DELIVERY_ORDER, MESSAGE_FIELDS.values()
         )
-        news = winners.where(~message.eqNullSafe(F.col("before")))
-        outdated = news.where(F.col("before").isNotNull())
-        files = news.where(processors.is_sales_csv()).drop("before")
+        outdated = winners.where(F.col("change") == "corrected")
+        files = winners.where(F.col("change").isNotNull() & processors.is_sales_csv())
         objects = versions_named_by(files, read_store(spark, data_dir, store, store_format))
         with (
             cached(processors.fetch_files(files, objects)) as fetched,
             cached(processors.process_sales(fetched)) as rows,
         ):
-            ended = processors.file_outcomes(files, fetched, sales.row_counts(rows))
             run_together(
                 spark,
                 lambda: records.upsert(sales.sales_records(rows), batch, outdated),
                 lambda: rejects.upsert(sales.rejected_rows(rows, "s3_key"), batch, outdated),
-                lambda: outcomes.upsert(ended.select(*processors.OUTCOME_COLUMNS), batch, outdated),
-                lambda: announced.upsert(winners.drop("before"), batch),
-                lambda: service_tables.rejected_messages(output).upsert(
-                    invalid_messages(checked), batch
-                ),
+                lambda: announced.upsert(winners.drop("change"), batch),
+                lambda: bad_messages.upsert(invalid_messages(checked), batch),
             )
+            ended = processors.file_outcomes(files, fetched, sales.row_counts(rows))
+            outcomes.upsert(ended.select(*processors.OUTCOME_COLUMNS), batch, outdated)
 
     feed.consume(check_work_messages(feed.rows(output, data_dir, "work_messages")), work, output)
     return outcomes.read().select(*UPLOAD_KEY, "status", "error_code", "rows_read", "rows_stored")

@@ -132,8 +132,8 @@ def test_results_are_the_same_when_files_are_cut_into_pieces(spark, odd, monkeyp
 def test_one_long_file_is_parsed_by_many_tasks(spark):
     content = b"n,note\n" + b"".join(b'%d,"two\nlines"\n' % n for n in range(1, 200_001))
     file = spark.createDataFrame([(content,)], "content binary")
-    with configured(spark, MANY_SMALL_TASKS):
-        rows = csv_files.read_by_header(csv_files.in_pieces(file), {"n": "n"}).where("n = row_no")
+    with configured(spark, MANY_SMALL_TASKS), session.cached(csv_files.in_pieces(file)) as pieces:
+        rows = csv_files.read_by_header(pieces, {"n": "n"}).where("n = row_no")
         per_task = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 200_000
     assert max(per_task) <= 25_000
