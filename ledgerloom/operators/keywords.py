@@ -42,19 +42,21 @@ def with_keyword_metadata(chunks: DataFrame, keys: Sequence[str], lexicon: DataF
     Entities come before tagged words, and of the candidates with one norm the first is kept,
     unless it is noise. All of this happens inside the chunk's row.
     """
-    norms, kept = F.col("_norms"), F.col("_kept")
-    rows = chunks.withColumn(
-        "_candidates", F.concat(_entity_candidates(), _token_candidates())
-    ).withColumn("_norms", F.transform("_candidates.keyword", norm_of))
-    rows, is_stopword = with_lookup(rows, keys, norms, stopwords(lexicon), "is_stopword")
+    kept = F.col("_kept")
 
-    def keyed(candidate: Column, place: Column) -> Column:
+    def normed(candidate: Column, place: Column) -> Column:
         return F.struct(
-            norms[place].alias("norm"),
+            norm_of(candidate["keyword"]).alias("norm"),
             place.alias("place"),
             *(candidate[name].alias(name) for name in ("keyword", "rating")),
         )
 
+    candidates = F.transform(F.concat(_entity_candidates(), _token_candidates()), normed)
+    rows = chunks.withColumn("_firsts", first_of_each(candidates, "norm"))
+    rows, is_stopword = with_lookup(
+        rows, keys, F.col("_firsts.norm"), stopwords(lexicon), "is_stopword"
+    )
+
     def is_useful(candidate: Column) -> Column:
         return noise_reason(candidate["norm"], is_stopword(candidate["norm"])).isNull()
 
@@ -72,8 +74,7 @@ def with_keyword_metadata(chunks: DataFrame, keys: Sequence[str], lexicon: DataF
         F.sort_array(kept["keyword"]).alias("all_terms"),
         F.sort_array(F.transform(kept, by_score))["pair"].alias("ranked_keywords"),
     )
-    firsts = first_of_each(F.transform("_candidates", keyed), "norm")
-    return rows.withColumn("_kept", F.filter(firsts, is_useful)).select(
+    return rows.withColumn("_kept", F.filter("_firsts", is_useful)).select(
         *chunks.columns, metadata.alias("indexed_metadata")
     )
 

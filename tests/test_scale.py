@@ -2,6 +2,7 @@
 
 import re
 from contextlib import contextmanager
+from threading import Timer
 from types import SimpleNamespace
 
 import pytest
@@ -17,13 +18,23 @@ from ledgerloom.operators import (
     text_search,
     vector_search,
 )
-from ledgerloom.plans import annotation, registry, router, sales, search, store, text, workers
+from ledgerloom.plans import (
+    annotation,
+    learning,
+    registry,
+    router,
+    sales,
+    search,
+    store,
+    text,
+    workers,
+)
 from ledgerloom.sources.schemas import TABLE_SCHEMAS
 from tests.expected import annotation as expected_annotation
 from tests.expected import files as expected_files
 from tests.expected import search as expected_search
 from tests.expected import text as expected_text
-from tests.support import Tables, assert_job_matches, plan_of
+from tests.support import Tables, assert_job_matches, instant, plan_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_SMALL_TASKS = {
@@ -129,6 +140,26 @@ def test_results_are_the_same_when_files_are_cut_into_pieces(spark, odd, monkeyp
     assert_job_matches(spark, odd, job, expected_files)
 
 
+@pytest.mark.parametrize(
+    "job", [annotation.keyword_metadata, annotation.score_sentiment, learning.learn_named_entities]
+)
+def test_work_inside_a_very_long_chunk_is_not_quadratic(spark, odd, tmp_path, job):
+    words = [f"word{number}" for number in range(60_000)]
+    chunk = odd.tagged_chunks[0] | {
+        "upload_timestamp": instant(),
+        "sentences": words,
+        "tokens": [(word, "NOUN") for word in words],
+        "entities": [(word, "ORG", number, number) for number, word in enumerate(words, 1)],
+    }
+    tables = Tables.write(tmp_path, tagged_chunks=[chunk], word_lexicon=odd.word_lexicon)
+    patience = Timer(90, spark.sparkContext.cancelAllJobs)
+    patience.start()
+    try:
+        job(spark, tables.path).collect()
+    finally:
+        patience.cancel()
+
+
 def test_one_long_file_is_parsed_by_many_tasks(spark):
     content = b"n,note\n" + b"".join(b'%d,"two\nlines"\n' % n for n in range(1, 200_001))
     file = spark.createDataFrame([(content,)], "content binary")
