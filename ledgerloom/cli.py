@@ -20,6 +20,21 @@ from ledgerloom.streaming.feeds import Feed
 
 Job = Callable[..., DataFrame]
 
+_OPTION_HELP = {
+    "output_dir": "folder of the tables that the job writes",
+    "queue": "where the messages are, if not in data_dir",
+    "queue_format": "a table, a folder of JSON envelopes, or the router's work_messages",
+    "store": "where the objects are, if not in data_dir",
+    "store_format": "a table, or a folder of files laid out by key",
+    "registry": "the registry to start from, if not in data_dir",
+    "size_threshold": "bytes above which a file goes to the batch tier",
+    "now": "the time of the run",
+    "cutoff": "rows from before this time are for training",
+    "dimension": "numbers in an embedding",
+    "folder": "folder in which files arrive; without it the input table is replayed",
+    "interval": "time between batches, such as '30 seconds'; without it the stream ends when done",
+}
+
 
 def jobs() -> dict[str, Job]:
     """Every public function of ``(spark, data_dir, ...)`` in the plans and the streams."""
@@ -75,11 +90,12 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., Any])
             _add_options(command, Feed)
         elif parameter.default is not parameter.empty:
             is_clock = name == "now"
+            default_note = " (default: %(default)s)" if parameter.default else ""
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 required=name == "output_dir",
                 default=datetime.now(timezone.utc) if is_clock else parameter.default,
-                help="default: %(default)s" if parameter.default else None,
+                help=_OPTION_HELP.get(name, "") + default_note,
                 **_how_to_read(parameter.annotation),
             )
 

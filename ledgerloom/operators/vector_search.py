@@ -60,8 +60,9 @@ class VectorSearch:
     def _best_in_block(
         self, requests: pa.Table, entries: pa.Table, vectors: np.ndarray
     ) -> pa.Table:
-        """A matrix product rounds equal vectors differently in different places, so it only
-        shortlists. The shortlist is scored pair by pair, which makes copies tie exactly.
+        """Shortlist by matrix product, then score the shortlist pair by pair.
+
+        The product's last bits depend on a vector's place in the matrix, and copies must tie.
         """
         queries = self._matrix(requests)
         request_ids, entry_ids = requests["request_id"].to_numpy(), entries["entry_id"].to_numpy()
