@@ -7,8 +7,9 @@ import dataclasses
 import inspect
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
+from types import ModuleType
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame
@@ -37,12 +38,16 @@ _OPTION_HELP = {
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of ``(spark, data_dir, ...)`` in the plans and the streams."""
-    modules = (
+    """The jobs of the plans and the streams."""
+    return jobs_in(
         pkgutil.resolve_name(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Every public function of ``(spark, data_dir, ...)`` that the modules define."""
     return {
         name: function
         for module in modules
@@ -53,8 +58,8 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, result, shown = options.pop("job"), options.pop("result"), options.pop("show")
     spark = build_session(options.pop("master"))
     if "feed" in inspect.signature(job).parameters:
@@ -67,10 +72,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         rows.show(shown, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Run one of the jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import Literal
 from urllib.parse import unquote
 
@@ -38,17 +39,19 @@ def read_table(
 def read_spread(
     spark: SparkSession, data_dir: str, name: str, location: str | None = None
 ) -> DataFrame:
-    """An input table for work that costs much per row.
-
-    A table too small for its scan to occupy most cores is dealt out over them by its row key. A
-    larger table is not shuffled.
-    """
+    """An input table for work that costs much per row."""
     table = read_table(spark, data_dir, name, location)
+    return spread(table, ROW_KEY if "row_no" in table.columns else table.columns[:1])
+
+
+def spread(table: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """Deal out a Parquet table too small for its scan to occupy most cores; leave a larger one."""
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = table.inputFiles()
     if len(files) >= cores or sum(_scan_tasks(spark, file) for file in files) >= 0.75 * cores:
         return table
-    return table.repartition(cores, *(ROW_KEY if "row_no" in table.columns else table.columns[:1]))
+    return table.repartition(cores, *row_key)
 
 
 def read_queue(

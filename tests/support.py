@@ -66,8 +66,8 @@ def result_of(spark, tables, job):
 def rows_from_sql(tables, statement):
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLE_SCHEMAS:
-            database.read_parquet(f"{tables.path}/{table}.parquet").create_view(table)
+        for table in Path(tables.path).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
