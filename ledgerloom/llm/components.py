@@ -1,0 +1,67 @@
+"""Connected components by alternating large and small stars (Kiveris et al., 2014)."""
+
+from __future__ import annotations
+
+from itertools import count
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.relational import join_hot_keys
+from ledgerloom.session import checkpointed, scratch_folder
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``root``, the least node that it can reach.
+
+    A link goes from a ``high`` node to a ``low`` one. No step adds to the number of links, and a
+    node's neighbours meet only in partial aggregates and in joins that Spark can split.
+    """
+    spark = links.sparkSession
+    with scratch_folder(spark) as folder:
+        for step in count():
+            # A checkpoint would hand on its plan's size estimate, which every join squares.
+            links.distinct().write.parquet(f"{folder}/{step}")
+            links = spark.read.schema(links.schema).parquet(f"{folder}/{step}")
+            if _are_stars(links):
+                break
+            links = _small_star(_large_star(links))
+        ends = F.explode(F.array("high", "low")).alias("node")
+        return checkpointed(links.select(ends, F.col("low").alias("root")).distinct())
+
+
+def spanning_links(links: np.ndarray) -> np.ndarray:
+    """Thin out a task's links, two rows of ends, to one from each node to its least relative."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a link to a lower one has no other link."""
+    nodes = links.select(F.posexplode(F.array("high", "low")).alias("end", "node")).groupBy("node")
+    tangled = (F.min("end") == 0) & (F.count("*") > 1)
+    return nodes.agg(tangled.alias("tangled")).where("tangled").count() == 0
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link the higher neighbours of each node to its least neighbour instead."""
+    least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    joined = join_hot_keys(links.withColumnRenamed("low", "node"), least, ["node"], "left")
+    return joined.select("high", F.coalesce("least", "node").alias("low"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its lower neighbours to the least of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return join_hot_keys(links, least, ["high"]).select(
+        moved.alias("high"), F.col("least").alias("low")
+    )
