@@ -19,6 +19,15 @@ from ledgerloom.functions.characters import DIGIT, SPACE, WORD_START, replace_in
 # Comments, script and style elements with their content, and then any other tag.
 _HTML_MARKUP = r"(?is)<(?:!--.*?-->|(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*+>|[a-z/!?][^>]*+>)"
 
+# A comment, script or style that opens after the last closer of its kind is only a tag. Each of
+# these skips to that closer and shortens the later openers to plain tags, which spares every one of
+# them a search of the rest of the text.
+_UNCLOSED_OPENERS = [
+    r"(?s)(\A.*-->)|(<!)-++",
+    r"(?is)(\A.*</script\s*+>)|(<s)cript(?=[\s/>])",
+    r"(?is)(\A.*</style\s*+>)|(<s)tyle(?=[\s/>])",
+]
+
 # RTF destinations; control words and braces; the two spellings of Unicode escapes that those leave
 # behind, and the name in a leading font table.
 _RTF_DESTINATION = r"\{\\\*\\[^}]++\}"
@@ -44,6 +53,8 @@ def normalize_unicode(text: Column, form: str) -> Column:
 def strip_tags(text: Column) -> Column:
     """Delete HTML markup. A ``<`` that opens no tag stays."""
     closed, rest = _through_last(text, ">")
+    defused = replace_in_order(closed, ((pattern, "$1$2") for pattern in _UNCLOSED_OPENERS))
+    closed = F.when(text.rlike("(?i)<(?:!--|script|style)"), defused).otherwise(closed)
     return F.concat(F.regexp_replace(closed, _HTML_MARKUP, ""), rest)
 
 
