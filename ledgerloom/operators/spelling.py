@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.characters import SPACE, WORD, WORD_END, WORD_START, matches
-from ledgerloom.operators.relational import broadcast_if_small
+from ledgerloom.operators.lexicon import with_lookup
 from ledgerloom.session import checkpointed
 
 MOST_EDITS = 2
@@ -52,33 +52,25 @@ def spelling_suggestions(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
 def corrected_texts(texts: DataFrame, key: str, suggestions: DataFrame) -> DataFrame:
     """Each ``text`` with its misspelled words replaced, and the number of ``corrections``.
 
-    The words are joined by single spaces, with none before a punctuation mark.
+    The words are joined by single spaces, with none before a punctuation mark. A text is rewritten
+    inside its row; at most its distinct words take part in a join.
     """
     spaced = F.ltrim(F.regexp_replace("text", f"{SPACE}*+({WORD}++)", " $1"))
-    # Each piece is a spellable word, if one starts there, and all that comes before the next one.
-    pieces = F.split(
-        F.regexp_replace(spaced, f"{SPACE}++(?!{WORD})", ""), f" (?={_SPELLABLE}{WORD_END})"
-    )
-    spelling = F.regexp_extract("piece", rf"\A{_SPELLABLE}{WORD_END}", 0)
-    words = texts.select(
+    tight = F.regexp_replace(spaced, f"{SPACE}++(?!{WORD})", "")
+    spellable = f"{WORD_START}{_SPELLABLE}{WORD_END}"
+    corrections = checkpointed(suggestions.select(F.col("word").alias("term"), "suggestion"))
+    rows = texts.select(key, tight.alias("text"))
+    rows = rows.withColumn("words", matches(F.col("text"), spellable))
+    lowered = F.transform("words", F.lower)
+    rows, correction_of = with_lookup(rows, [key], lowered, corrections, "suggestion")
+
+    words = F.zip_with("fixes", "words", lambda fix, word: F.coalesce(fix, word))
+    gaps = F.split("text", spellable)
+    parts = F.zip_with(gaps, words, lambda gap, word: F.concat_ws("", gap, word))
+    return rows.withColumn("fixes", F.transform(lowered, correction_of)).select(
         key,
-        F.col("text").isNotNull().alias("has_text"),
-        F.posexplode_outer(pieces).alias("place", "piece"),
-    ).withColumn("word", F.lower(spelling))
-    corrections = checkpointed(
-        suggestions.where(F.col("suggestion").isNotNull()).select("word", "suggestion")
-    )
-    corrected = F.concat("suggestion", F.substr("piece", F.length(spelling) + 1))
-    placed = F.struct("place", F.coalesce(corrected, "piece").alias("piece"))
-    text = F.array_join(F.sort_array(F.collect_list(placed))["piece"], " ")
-    return (
-        words.join(broadcast_if_small(corrections), "word", "left")
-        .groupBy(key, "has_text")
-        .agg(
-            F.when(F.col("has_text"), text).alias("corrected_text"),
-            F.when(F.col("has_text"), F.count("suggestion").cast("int")).alias("corrections"),
-        )
-        .drop("has_text")
+        F.array_join(parts, "").alias("corrected_text"),
+        F.array_size(F.array_compact("fixes")).alias("corrections"),
     )
 
 
