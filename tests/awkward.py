@@ -11,8 +11,13 @@ import json
 import math
 from random import Random
 
-from ledgerloom.functions.number_words import MULTIPLIER_ZEROS, SMALL_WORDS
-from ledgerloom.functions.vocabulary import ABBREVIATIONS, CURRENCIES, UNITS
+from tests.expected.dictionaries import (
+    ABBREVIATIONS,
+    CURRENCIES,
+    MULTIPLIER_ZEROS,
+    SMALL_WORDS,
+    UNITS,
+)
 from tests.expected.files import HEADER
 from tests.support import instant
 

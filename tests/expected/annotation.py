@@ -7,7 +7,7 @@ from functools import cache
 from itertools import groupby
 
 from ledgerloom.conventions import SNAPSHOT_TIME
-from ledgerloom.operators.keywords import ENTITY_SCORES, TAG_SCORES
+from tests.expected.dictionaries import ENTITY_SCORES, TAG_SCORES
 from tests.expected.text import DATE, EMAIL, FIGURE, IFSC
 from tests.support import grouped, key_of, pick
 
@@ -127,31 +127,35 @@ def chunk_notes(tables, size=512, overlap=50):
             }
 
 
-def chunk_subwords(tables):
-    vocabulary = [entry["term"] for entry in tables.word_lexicon if entry["is_piece"]]
-
-    @cache
-    def pieces_of(word, mark=""):
-        fitting = [p for p in vocabulary if (mark + word).startswith(p) and len(p) > len(mark)]
-        if not fitting or len(word) > 100:
-            return [None]
-        piece = max(fitting, key=len)
-        rest = (mark + word)[len(piece) :]
-        tail = pieces_of(rest, "##") if rest else []
-        return tail if tail == [None] else [piece, *tail]
+@cache
+def pieces_of(tables, word, mark=""):
+    starts = (mark + word[:length] for length in range(1, len(word) + 1))
+    fitting = [start for start in starts if lexicon_of(tables).get(start, {}).get("is_piece")]
+    if not fitting or len(word) > 100:
+        return [None]
+    rest = (mark + word)[len(fitting[-1]) :]
+    tail = pieces_of(tables, rest, "##") if rest else []
+    return tail if tail == [None] else [fitting[-1], *tail]
+
+
+def subword_windows(tables, text):
+    decomposed = unicodedata.normalize("NFD", (text or "").lower())
+    plain = "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
+    words = re.findall(r"[^\W_]+|\S", plain)
+    pieces = [piece for word in words for piece in pieces_of(tables, word)]
+    for number, window in enumerate(windows(pieces), 1):
+        yield {
+            "batch_id": number,
+            "piece_count": len(window),
+            "unknown_pieces": window.count(None),
+            "chunk_text": " ".join(filter(None, window)).replace(" ##", ""),
+        }
+
 
+def chunk_subwords(tables):
     for note in tables.business_notes:
-        decomposed = unicodedata.normalize("NFD", (note["text"] or "").lower())
-        plain = "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
-        pieces = [piece for word in re.findall(r"[^\W_]+|\S", plain) for piece in pieces_of(word)]
-        for number, window in enumerate(windows(pieces), 1):
-            yield {
-                "doc_id": note["doc_id"],
-                "batch_id": number,
-                "piece_count": len(window),
-                "unknown_pieces": window.count(None),
-                "chunk_text": " ".join(filter(None, window)).replace(" ##", ""),
-            }
+        for window in subword_windows(tables, note["text"]):
+            yield pick(note, "doc_id") | window
 
 
 def split_sentences(tables):

@@ -6,9 +6,14 @@ from fractions import Fraction
 from functools import cache
 from itertools import groupby, takewhile
 
-from ledgerloom.functions.number_words import MULTIPLIER_ZEROS, SMALL_WORDS
-from ledgerloom.functions.sensitive import SENSITIVE_KEYS
-from ledgerloom.functions.vocabulary import ABBREVIATIONS, CURRENCIES, UNITS
+from tests.expected.dictionaries import (
+    ABBREVIATIONS,
+    CURRENCIES,
+    MULTIPLIER_ZEROS,
+    SENSITIVE_KEYS,
+    SMALL_WORDS,
+    UNITS,
+)
 from tests.support import grouped
 
 EMAIL = r"[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+"
