@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from ledgerloom import plans, streaming
 from ledgerloom.operators.models import ModelLoader
 from ledgerloom.session import build_session
-from ledgerloom.streaming.feeds import Feed
 
 Job = Callable[..., DataFrame]
 
@@ -29,6 +28,12 @@ _OPTION_HELP = {
     "store_format": "a table, or a folder of files laid out by key",
     "registry": "the registry to start from, if not in data_dir",
     "size_threshold": "bytes above which a file goes to the batch tier",
+    "entries": "where the search documents are, if not in data_dir; may be a written table",
+    "models": "folder in which learn_annotator saved its models",
+    "subwords": "measure chunks in the lexicon's subword pieces instead of in words",
+    "mask_pii": "replace personal and financial identifiers before anything is stored",
+    "mark_emoji": "mark emoji and keep symbols instead of removing both",
+    "convert_numbers": "write number words as digits",
     "now": "the time of the run",
     "cutoff": "rows from before this time are for training",
     "dimension": "numbers in an embedding",
@@ -62,9 +67,10 @@ def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | No
     options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, result, shown = options.pop("job"), options.pop("result"), options.pop("show")
     spark = build_session(options.pop("master"))
-    if "feed" in inspect.signature(job).parameters:
-        settings = {field.name: options.pop(field.name) for field in dataclasses.fields(Feed)}
-        options["feed"] = Feed(**settings)
+    for name, parameter in inspect.signature(job).parameters.items():
+        if dataclasses.is_dataclass(parameter.default):
+            settings = {field: options.pop(field) for field in vars(parameter.default)}
+            options[name] = dataclasses.replace(parameter.default, **settings)
     rows = job(spark, **options)
     if result:
         rows.write.parquet(result)
@@ -91,8 +97,9 @@ def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, function: Callable[..., Any]) -> None:
     for name, parameter in inspect.signature(function, eval_str=True).parameters.items():
-        if parameter.annotation is Feed:
-            _add_options(command, Feed)
+        if dataclasses.is_dataclass(parameter.default):
+            _add_options(command, parameter.annotation)
+            command.set_defaults(**vars(parameter.default))
         elif parameter.default is not parameter.empty:
             is_clock = name == "now"
             default_note = " (default: %(default)s)" if parameter.default else ""

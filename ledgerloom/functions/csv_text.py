@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.characters import matches
 
-_QUOTED = '"(?:[^"]++|"")*+"'
+QUOTED = '"(?:[^"]++|"")*+"'
 
 # A quote opens a quoted cell only at the start of a cell, and only if it is closed. Any other
 # quote is an ordinary character, as in: 5" pipe.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_CELL = f"((?:{_QUOTED})?+[^,]*+),"
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED}|"|\r(?!\n))++'
+_CELL = f"((?:{QUOTED})?+[^,]*+),"
 
 
 def is_readable_csv(content: Column) -> Column:
@@ -22,16 +22,16 @@ def is_readable_csv(content: Column) -> Column:
 
 def csv_records(text: Column) -> Column:
     """The non-empty lines, where a line break inside a quoted cell ends no line."""
-    return matches(text, _RECORD)
+    return matches(text, RECORD)
 
 
 def csv_blocks(text: Column, records: int) -> Column:
     """The text cut after every so many records."""
-    return matches(text, rf"(?:{_RECORD}(?:\r?\n)*+){{1,{records}}}+")
+    return matches(text, rf"(?:{RECORD}(?:\r?\n)*+){{1,{records}}}+")
 
 
 def csv_header_record(text: Column) -> Column:
-    return F.regexp_extract(text, _RECORD, 0)
+    return F.regexp_extract(text, RECORD, 0)
 
 
 def csv_cells(record: Column) -> Column:
@@ -42,4 +42,4 @@ def csv_cells(record: Column) -> Column:
 
 def _unquote(cell: Column) -> Column:
     inner = F.regexp_replace(cell, r'\A"|"(")|"\z', "$1")
-    return F.when(cell.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(cell)
+    return F.when(cell.rlike(rf"\A{QUOTED}\z"), inner).otherwise(cell)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.characters import SPACE, matches, trim_space
+from ledgerloom.functions.characters import NOT_SPACE, SPACE, matches, trim_space
 
 WINDOW_TOKENS = 512
 OVERLAP_TOKENS = 50
 
+# A run of letters and numbers, or any other visible character by itself.
+WORD_OR_MARK = rf"[\p{{L}}\p{{N}}]++|{NOT_SPACE}"
+
 
 def sentences(text: Column) -> Column:
     """The trimmed parts, longer than one character, between white space after ``.!?``."""

@@ -2,28 +2,119 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.characters import NOT_SPACE, matches
 from ledgerloom.functions.columns import first_of_each, or_empty
-from ledgerloom.functions.segments import joined
-from ledgerloom.learning.word_tagger import fit_tagger, tag_words
+from ledgerloom.functions.segments import WORD_OR_MARK, joined, sentences
+from ledgerloom.learning.word_tagger import Tagger, fit_tagger, with_features
+from ledgerloom.operators.annotation import ANNOTATION, Annotator
+from ledgerloom.operators.chunking import CONTINUATION
+from ledgerloom.operators.relational import exploded, union_all
 
 _OUTSIDE, _BEGINS, _INSIDE = "O", "B-", "I-"
 
+# A token with the spaces after it. A subword chunk may start in the middle of a word.
+_STRETCH = rf"(?:\A{CONTINUATION})?(?:{WORD_OR_MARK}) *+"
+
 
 def fit_pos_tagger(chunks: DataFrame) -> DataFrame:
-    return fit_tagger(chunks.select(_token_words(), F.col("tokens.pos").alias("labels")))
+    return fit_tagger(_pos_lessons(chunks))
 
 
 def predict_pos(chunks: DataFrame, model: DataFrame) -> DataFrame:
     """One row per token with a word, numbered from 1, with its ``predicted_pos``."""
-    tagged = tag_words(chunks.select("chunk_id", _token_words()), model)
-    return tagged.toDF("chunk_id", "token_no", "word", "predicted_pos")
+    return _tagged_words(chunks, _token_words(), model).toDF(
+        "chunk_id", "token_no", "word", "predicted_pos"
+    )
 
 
 def fit_entity_recognizer(chunks: DataFrame) -> DataFrame:
+    return fit_tagger(_entity_lessons(chunks))
+
+
+def predict_entities(chunks: DataFrame, model: DataFrame) -> DataFrame:
+    """One row per predicted span of tokens, labelled as its first token is."""
+    spans = _entity_spans(F.col("labels"))
+    return _tagged(chunks, _token_words(), model).select("chunk_id", F.inline(spans))
+
+
+def fit_sentence_segmenter(chunks: DataFrame) -> DataFrame:
+    """Each word but a chunk's first is taught as the beginning of a sentence or the inside."""
+
+    def tags(sentence: Column) -> Column:
+        return F.transform(
+            _words(sentence), lambda _, at: F.when(at == 0, _BEGINS).otherwise(_INSIDE)
+        )
+
+    labels = F.flatten(F.transform(F.array_compact("sentences"), tags))
+    taught = F.transform(labels, lambda tag, at: F.when(at > 0, tag))
+    return fit_tagger(chunks.select(_running_words(), taught.alias("labels")))
+
+
+def predict_sentence_breaks(chunks: DataFrame, model: DataFrame) -> DataFrame:
+    """One row per predicted break, with the position of the word before it."""
+    return (
+        _tagged_words(chunks, _running_words(), model)
+        .where((F.col("label") == _BEGINS) & (F.col("word_no") > 1))
+        .select("chunk_id", (F.col("word_no") - 1).alias("after_word"))
+    )
+
+
+def fit_annotator(chunks: DataFrame) -> DataFrame:
+    """Taggers for the ``task`` of pos and of entities that need no capitals and no tokenizer.
+
+    Cleaning lower-cases a text, and subword chunks set every mark apart. So the tagged chunks are
+    taught in that form too.
+    """
+
+    def spread(parts: Column, label: Column) -> Column:
+        later = F.regexp_replace(label, f"^{_BEGINS}", _INSIDE)
+        return F.transform(parts, lambda _, at: F.when(at == 0, label).otherwise(later))
+
+    def fitted(task: str, lessons: DataFrame) -> DataFrame:
+        parts = F.transform("words", lambda word: or_empty(matches(F.lower(word), WORD_OR_MARK)))
+        plain = lessons.withColumn("parts", parts).select(
+            F.flatten("parts").alias("words"),
+            F.flatten(F.zip_with("parts", "labels", spread)).alias("labels"),
+        )
+        return fit_tagger(plain).withColumn("task", F.lit(task))
+
+    lessons = {"pos": _pos_lessons(chunks), "entities": _entity_lessons(chunks)}
+    return union_all(map(fitted, lessons, lessons.values()))
+
+
+def learned_annotator(model: DataFrame) -> Annotator:
+    """The step that annotates with a model of ``fit_annotator``. Entities keep their spelling."""
+    pos, entities = (Tagger(model.where(F.col("task") == task)) for task in ("pos", "entities"))
+
+    def entity(span: Column) -> Column:
+        first, last = span["first_token"], span["last_token"]
+        text = F.rtrim(F.array_join(F.slice("_stretches", first, last - first + 1), ""))
+        return F.struct(text, span["label"], first, last)
+
+    def annotate(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+        text = F.col("chunk_text")
+        rows = chunks.withColumn("_stretches", matches(text, _STRETCH))
+        words = F.transform("_stretches", lambda stretch: F.lower(F.rtrim(stretch)))
+        rows = with_features(rows.withColumn("words", words))
+        rows = entities.with_labels(pos.with_labels(rows, keys, "_tags"), keys, "_marks")
+        tokens = F.zip_with("_stretches", "_tags", lambda word, tag: F.struct(F.rtrim(word), tag))
+        found = F.transform(_entity_spans(F.col("_marks")), entity)
+        annotation = F.struct(sentences(text), tokens, found).cast(ANNOTATION)
+        return rows.select(*chunks.columns, annotation.alias("annotation"))
+
+    return annotate
+
+
+def _pos_lessons(chunks: DataFrame) -> DataFrame:
+    return chunks.select(_token_words(), F.col("tokens.pos").alias("labels"))
+
+
+def _entity_lessons(chunks: DataFrame) -> DataFrame:
     """Each token is taught as the beginning of an entity, the inside of one, or outside all.
 
     Every token is claimed as outside, and by each entity over it, whose claim sorts first.
@@ -47,47 +138,44 @@ def fit_entity_recognizer(chunks: DataFrame) -> DataFrame:
         F.transform("tokens", lambda _, place: claim(place + 1, F.lit(_OUTSIDE))),
     )
     labels = first_of_each(claims, "number")["tag"].alias("labels")
-    return fit_tagger(chunks.where(F.col("entities").isNotNull()).select(_token_words(), labels))
+    return chunks.where(F.col("entities").isNotNull()).select(_token_words(), labels)
 
 
-def predict_entities(chunks: DataFrame, model: DataFrame) -> DataFrame:
-    """One row per predicted span of tokens, labelled as its first token is."""
-    tagged = tag_words(chunks.select("chunk_id", _token_words()), model)
-    in_order = Window.partitionBy("chunk_id").orderBy("word_no")
-    follows = F.lag("word_no").over(in_order).eqNullSafe(F.col("word_no") - 1)
-    return (
-        tagged.where(F.col("label") != _OUTSIDE)
-        .withColumn("starts", F.col("label").startswith(_BEGINS) | ~follows)
-        .withColumn("span", F.count_if("starts").over(in_order))
-        .groupBy("chunk_id", "span")
-        .agg(
-            F.min("word_no").alias("first_token"),
-            F.max("word_no").alias("last_token"),
-            F.substr(F.min_by("label", "word_no"), F.lit(len(_BEGINS) + 1)).alias("label"),
-        )
-        .drop("span")
-    )
+def _entity_spans(labels: Column) -> Column:
+    """The ``first_token``, ``last_token`` and ``label`` of each entity in a list of labels."""
 
+    def is_within(place: Column) -> Column:
+        return F.coalesce(F.get(labels, place) != _OUTSIDE, F.lit(False))
 
-def fit_sentence_segmenter(chunks: DataFrame) -> DataFrame:
-    """Each word but a chunk's first is taught as the beginning of a sentence or the inside."""
+    def continues(place: Column) -> Column:
+        return is_within(place - 1) & is_within(place) & F.get(labels, place).startswith(_INSIDE)
 
-    def tags(sentence: Column) -> Column:
-        return F.transform(
-            _words(sentence), lambda _, at: F.when(at == 0, _BEGINS).otherwise(_INSIDE)
+    def edges(outwards: int) -> Column:
+        numbers = F.transform(
+            labels, lambda _, at: F.when(is_within(at) & ~continues(at + outwards), at + 1)
         )
+        return F.array_compact(numbers)
 
-    labels = F.flatten(F.transform(F.array_compact("sentences"), tags))
-    taught = F.transform(labels, lambda tag, at: F.when(at > 0, tag))
-    return fit_tagger(chunks.select(_running_words(), taught.alias("labels")))
+    def span(first: Column, last: Column) -> Column:
+        label = F.substr(F.get(labels, first - 1), F.lit(len(_BEGINS) + 1))
+        return F.struct(first.alias("first_token"), last.alias("last_token"), label.alias("label"))
 
+    return F.zip_with(edges(0), edges(1), span)
 
-def predict_sentence_breaks(chunks: DataFrame, model: DataFrame) -> DataFrame:
-    """One row per predicted break, with the position of the word before it."""
+
+def _tagged(chunks: DataFrame, words: Column, model: DataFrame) -> DataFrame:
+    sequences = with_features(chunks.select("chunk_id", words))
+    return Tagger(model).with_labels(sequences, ["chunk_id"], "labels")
+
+
+def _tagged_words(chunks: DataFrame, words: Column, model: DataFrame) -> DataFrame:
+    """One row per non-null ``word`` of each chunk, with ``word_no`` and its ``label``."""
+    pairs = F.arrays_zip("words", "labels")
     return (
-        tag_words(chunks.select("chunk_id", _running_words()), model)
-        .where((F.col("label") == _BEGINS) & (F.col("word_no") > 1))
-        .select("chunk_id", (F.col("word_no") - 1).alias("after_word"))
+        exploded(_tagged(chunks, words, model), pairs, "place", "pair")
+        .select("chunk_id", F.col("place") + 1, "pair.*")
+        .toDF("chunk_id", "word_no", "word", "label")
+        .where(F.col("word").isNotNull())
     )
 
 

@@ -18,8 +18,8 @@ from ledgerloom.session import cached
 LABELS = [NEUTRAL, POSITIVE, NEGATIVE]
 NEGATIONS = ["not", "no", "never"]
 
-MOST_TERMS = 50_000
-LEAST_CHUNKS_PER_TERM = 3
+# Terms are hashed into so many buckets, which bounds the model without leaving any term out.
+TERM_BUCKETS = 2**20
 PENALTY = 0.1
 PASSES = 15
 
@@ -28,7 +28,7 @@ _EVERY_CHUNK = ""
 
 
 def fit_sentiment_model(chunks: DataFrame) -> DataFrame:
-    """A table of ``term``, its ``weights`` per label, and the ``intercepts`` of the labels.
+    """A table of each hashed ``term``, its ``weights`` per label, and the labels' ``intercepts``.
 
     One text-less example of each label is added, so all three stay possible however few or
     one-sided the reviews are.
@@ -42,7 +42,7 @@ def fit_sentiment_model(chunks: DataFrame) -> DataFrame:
     )
     with cached(examples):
         counter = CountVectorizer(
-            inputCol="terms", outputCol="counts", vocabSize=MOST_TERMS, minDF=LEAST_CHUNKS_PER_TERM
+            inputCol="terms", outputCol="counts", vocabSize=TERM_BUCKETS + 1
         ).fit(examples)
         scaled = Normalizer(inputCol="counts", outputCol="features")
         fitted = LogisticRegression(
@@ -84,7 +84,9 @@ def predict_sentiment(chunks: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _terms() -> Column:
-    """A chunk's terms, where one that follows a negation is joined to it."""
+    """A chunk's hashed terms, where one that follows a negation is joined to it."""
     running = F.array_join(search_terms(joined(F.col("sentences"))), " ")
     negated = F.regexp_replace(running, f"(?<![^ ])({'|'.join(NEGATIONS)}) ", "$1_")
-    return F.array_append(F.array_remove(F.split(negated, " "), ""), _EVERY_CHUNK)
+    terms = F.array_remove(F.split(negated, " "), "")
+    hashed = F.transform(terms, lambda term: F.pmod(F.hash(term), TERM_BUCKETS).cast("string"))
+    return F.array_append(hashed, _EVERY_CHUNK)

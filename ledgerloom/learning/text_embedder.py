@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.conventions import INDEX_DIMENSION
-from ledgerloom.functions.matrices import as_lists, as_matrix
+from ledgerloom.functions.columns import let
+from ledgerloom.functions.matrices import as_lists
 from ledgerloom.functions.segments import joined, search_terms
-from ledgerloom.learning.feature_vectors import summed_vectors
+from ledgerloom.session import checkpointed
 
 MOST_MODEL_NUMBERS = 2**25
 
@@ -26,41 +28,59 @@ _EVERY_ENTRY = 0
 
 
 def fit_text_embedder(entries: DataFrame, dimension: int = INDEX_DIMENSION) -> DataFrame:
-    """Per hashed term, the ``entries`` that hold it and the ``total`` of their unit vectors.
+    """The weighted ``vector`` of every hashed term, and as the first feature the overall mean.
 
     All entries must have a usable embedding other than zero.
     """
-    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     totals = (F.sum(F.col("embedding")[axis] / F.col("length")) for axis in range(dimension))
-    return (
-        entries.withColumn("length", F.sqrt(square))
+    sums = checkpointed(
+        entries.withColumn("length", F.sqrt(_squared_length("embedding")))
         .withColumn("feature", F.explode(F.array_append(_features(dimension), _EVERY_ENTRY)))
         .groupBy("feature")
-        .agg(F.count("*").alias("entries"), F.array(*totals).cast("array<float>").alias("total"))
-        .where((F.col("entries") > 1) | (F.col("feature") == _EVERY_ENTRY))
+        .agg(F.count("*").alias("entries"), F.array(*totals).alias("total"))
     )
+    is_mean, holders = F.col("feature") == _EVERY_ENTRY, F.col("entries")
+    overall = sums.where(is_mean).first()
+    mean = F.lit([total / overall.entries for total in overall.total] if overall else [0.0])
+    deviation = F.zip_with(
+        "total", mean, lambda total, usual: (total - holders * usual) / (holders + SHRINKAGE)
+    )
+    weighted = let(
+        _squared_length("deviation"), lambda weight: F.transform("deviation", lambda x: x * weight)
+    )
+    vector = F.when(is_mean, mean).otherwise(weighted).cast("array<float>")
+    return sums.withColumn("deviation", deviation).select("feature", vector.alias("vector"))
 
 
 def predict_embeddings(
     entries: DataFrame, model: DataFrame, dimension: int = INDEX_DIMENSION
 ) -> DataFrame:
-    """Each entry's ``predicted_embedding``, of length 1. Without known terms it is the mean."""
-    stored = model.toArrow().sort_by("feature")
-    features, counts = stored["feature"].to_numpy(), stored["entries"].to_numpy()[:, None]
-    totals = as_matrix(stored["total"]) if len(stored) else np.zeros((0, dimension))
-    mean = totals[0] / counts[0] if len(stored) else np.zeros(dimension)
-    deviations = (totals - counts * mean) / (counts + SHRINKAGE)
-    weighted = deviations * (deviations**2).sum(axis=1, keepdims=True)
-    step = np.sqrt(max(0.0, 1 - mean @ mean))
-
-    def embedded(sums: np.ndarray) -> pa.Array:
-        points = mean + step * _directions(sums, if_none=0.0)
+    """Each entry's ``predicted_embedding``, of length 1. Without known terms it is the mean.
+
+    The number of hash buckets bounds what is broadcast, however much the model was trained on.
+    """
+    shared = model.sparkSession.sparkContext.broadcast(model.toArrow().combine_chunks())
+
+    @F.arrow_udf("array<float>")
+    def embed(feature_lists: pa.Array) -> pa.Array:
+        features, vectors = shared.value.columns
+        vectors = pc.list_flatten(vectors).to_numpy().reshape(-1, dimension)
+        mean = vectors[features.to_numpy() == _EVERY_ENTRY].sum(axis=0)
+        found = pc.index_in(feature_lists.flatten(), features)
+        owners = feature_lists.value_parent_indices().filter(found.is_valid()).to_numpy()
+        known = found.drop_null().to_numpy()
+        sums = [np.bincount(owners, axis[known], len(feature_lists)) for axis in vectors.T]
+        step = np.sqrt(max(0.0, 1 - mean @ mean))
+        points = mean + step * _directions(np.column_stack(sums), if_none=0.0)
         return as_lists(_directions(points, if_none=dimension**-0.5).astype(np.float32))
 
-    embed = summed_vectors(model.sparkSession, features, weighted, embedded, "array<float>")
     return entries.select("entry_id", embed(_features(dimension)).alias("predicted_embedding"))
 
 
+def _squared_length(vector: str) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+
+
 def _directions(matrix: np.ndarray, if_none: float) -> np.ndarray:
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return np.divide(matrix, lengths, out=np.full(matrix.shape, if_none), where=lengths > 0)

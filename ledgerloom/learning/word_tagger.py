@@ -1,105 +1,174 @@
 """A naive Bayes tagger that labels each word of a sequence by the words around it.
 
 The model is a table of counts per hashed feature and label. Training is one aggregation, and
-models of separate data add up. Tagging is one scan without a shuffle.
+models of separate data add up. Only pairs that occurred carry any weight, so the model stays sparse
+however many labels there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import computed_once
-from ledgerloom.learning.feature_vectors import summed_vectors
-from ledgerloom.operators.relational import exploded
+from ledgerloom.functions.columns import computed_once, or_empty
+from ledgerloom.operators.relational import exploded, join_hot_keys
 
 FEATURE_BUCKETS = 2**20
-MOST_LABELS = 64
+MOST_BROADCAST_WEIGHTS = 4_000_000
+
+_FEATURES_PER_WORD = 14
+_SCORES_PER_BLOCK = 200_000
+# Weights are whole numbers of this fraction, so their sums do not depend on the order of adding.
+_WEIGHT_UNIT = 2.0**-16
 
 
 def fit_tagger(sequences: DataFrame) -> DataFrame:
     """The model for sequences of ``words`` and ``labels``. A null in either teaches nothing."""
+    word, place = F.col("word"), F.col("place")
     return (
-        _word_contexts(sequences)
-        .select(
-            F.get("labels", F.col("place")).alias("label"), F.explode("features").alias("feature")
-        )
-        .groupBy("feature", "label")
+        exploded(_described(sequences), "words", "place", "word")
+        .where(word.isNotNull())
+        .select(F.get("labels", place).alias("label"), F.explode(_features(word, place)))
+        .groupBy(F.col("col").alias("feature"), "label")
         .agg(F.count("label").alias("uses"))
         .where(F.col("uses") > 0)
     )
 
 
-def tag_words(sequences: DataFrame, model: DataFrame) -> DataFrame:
-    """One row per non-null ``word`` of each ``chunk_id``, with ``word_no`` and its ``label``.
+def with_features(sequences: DataFrame) -> DataFrame:
+    """Add the ``features`` of all ``words``, one word's after another's, which any tagger reads."""
+    features = or_empty(F.flatten(F.transform("words", _features)))
+    return _described(sequences).select(*sequences.columns, features.alias("features"))
 
-    Only the ``MOST_LABELS`` most common labels are predicted; an empty model predicts null.
+
+class Tagger:
+    """A model made ready for use. A small one is broadcast and needs no shuffle; a large is joined.
+
+    Each feature's label shares are smoothed towards the priors, so a rare one says little. Ties go
+    to the label that sorts first.
     """
-    totals = model.groupBy("label").agg(F.sum("uses").alias("uses"))
-    common = totals.orderBy(F.desc("uses"), "label").take(MOST_LABELS)
-    label = F.lit(None).cast("string")
-    if common:
-        labels, uses = zip(*common)
-        label = _likeliest_label(model, list(labels), np.array(uses) / sum(uses))
-    return _word_contexts(sequences).select(
-        "chunk_id",
-        (F.col("place") + 1).alias("word_no"),
-        "word",
-        computed_once(label).alias("label"),
-    )
 
+    def __init__(self, model: DataFrame):
+        def in_units(weight: Column) -> Column:
+            return F.round(weight / _WEIGHT_UNIT).cast("int")
 
-def _likeliest_label(model: DataFrame, labels: list[str], priors: np.ndarray) -> Column:
-    """Each feature's label shares are smoothed towards the priors, so a rare one says little."""
-    counts = model.where(F.col("label").isin(labels)).toArrow()
-    features, row = np.unique(counts["feature"].to_numpy(), return_inverse=True)
-    uses = np.zeros((len(features), len(labels)), np.float32)
-    uses[row, pc.index_in(counts["label"], pa.array(labels)).to_numpy()] = counts["uses"].to_numpy()
-    evidence = np.log((uses / priors + 1) / (uses.sum(axis=1, keepdims=True) + 1))
+        prior = F.col("total") / model.select(F.sum("uses")).scalar()
+        totals = model.groupBy("label").agg(F.sum("uses").alias("total"))
+        self._priors = totals.select(
+            "label", prior.alias("prior"), in_units(F.log(prior)).alias("bias")
+        )
+        self._weights = join_hot_keys(model, self._priors, ["label"]).select(
+            "feature", "label", "bias", in_units(F.expr("log1p(uses / prior)")).alias("weight")
+        )
+        self._size = model.count()
+        self._shared = None
+        if 0 < self._size <= MOST_BROADCAST_WEIGHTS:
+            sparse = _by_feature(self._weights.toArrow())
+            self._shared = model.sparkSession.sparkContext.broadcast(sparse)
+
+    def with_labels(self, sequences: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add to rows with ``features`` one label per word: null for a null word or empty model."""
+        if not self._size:
+            labelled = sequences.withColumn(name, F.array().cast("array<string>"))
+        elif self._shared:
+            labelled = sequences.withColumn(name, computed_once(self._in_row()))
+        else:
+            labelled = sequences.join(self._by_join(sequences, keys, name), list(keys), "left")
+        labels = F.transform("words", lambda word, at: F.when(word.isNotNull(), F.get(name, at)))
+        return labelled.withColumn(name, labels)
+
+    def _in_row(self) -> Column:
+        shared = self._shared
+
+        @F.arrow_udf("array<string>")
+        def likeliest(feature_lists: pa.Array) -> pa.Array:
+            labels, *sparse = shared.value
+            words = feature_lists.flatten().to_numpy().reshape(-1, _FEATURES_PER_WORD)
+            blocks = np.array_split(words, 1 + len(words) * len(labels) // _SCORES_PER_BLOCK)
+            best = np.concatenate([_best_labels(block, *sparse) for block in blocks])
+            offsets = feature_lists.offsets.to_numpy() // _FEATURES_PER_WORD
+            return pa.ListArray.from_arrays(offsets - offsets[0], labels.take(best))
+
+        return likeliest("features")
+
+    def _by_join(self, sequences: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Weights are positive, so of the labels without any only the commonest could win."""
+        slots = exploded(sequences.select(*keys, "features"), "features", "_slot", "feature")
+        uses = slots.select(*keys, F.expr(f"_slot DIV {_FEATURES_PER_WORD} AS _word"), "feature")
+        commonest = self._priors.orderBy(F.desc("bias"), "label").first()
+        in_order = F.sort_array(F.collect_list(F.struct("_word", "label")))["label"]
+        return (
+            join_hot_keys(uses, self._weights, ["feature"])
+            .unionByName(uses, allowMissingColumns=True)
+            .fillna({"label": commonest.label, "bias": commonest.bias, "weight": 0})
+            .groupBy(*keys, "_word", "label")
+            .agg((F.max("bias") + F.sum("weight")).alias("_score"))
+            .groupBy(*keys, "_word")
+            .agg(F.min(F.struct(-F.col("_score"), "label"))["label"].alias("label"))
+            .groupBy(*keys)
+            .agg(in_order.alias(name))
+        )
 
-    def best(sums: np.ndarray) -> pa.Array:
-        return pa.array(labels).take((sums + np.log(priors)).argmax(axis=1))
 
-    return summed_vectors(model.sparkSession, features, evidence, best, "string")("features")
+def _by_feature(weights: pa.Table) -> tuple:
+    """The labels, their biases, where a feature's entries start, and their labels and weights."""
+    weights = weights.sort_by("label")
+    labels = weights["label"].combine_chunks().dictionary_encode()
+    numbers, features = labels.indices.to_numpy(), weights["feature"].to_numpy()
+    biases = np.zeros(len(labels.dictionary))
+    biases[numbers] = weights["bias"].to_numpy()
+    order = np.argsort(features)
+    starts = features[order].searchsorted(np.arange(FEATURE_BUCKETS + 1)).astype(np.int32)
+    return labels.dictionary, biases, starts, numbers[order], weights["weight"].to_numpy()[order]
+
+
+def _best_labels(
+    words: np.ndarray, biases: np.ndarray, starts: np.ndarray, *entries: np.ndarray
+) -> np.ndarray:
+    """For each row of features, the number of the label with the highest score."""
+    firsts = starts[words.ravel()]
+    counts = starts[words.ravel() + 1] - firsts
+    found = np.arange(counts.sum()) + np.repeat(firsts - (counts.cumsum() - counts), counts)
+    labels, weights = (column[found] for column in entries)
+    owners = np.repeat(np.arange(words.size) // _FEATURES_PER_WORD, counts)
+    scores = np.bincount(owners * len(biases) + labels, weights, len(words) * len(biases))
+    return (scores.reshape(-1, len(biases)) + biases).argmax(axis=1)
+
+
+def _described(sequences: DataFrame) -> DataFrame:
+    return sequences.withColumns(
+        {
+            "_lowered": F.transform("words", lambda word: F.hash(F.lower(word))),
+            "_shapes": F.transform("words", _shape),
+        }
+    )
 
 
-def _word_contexts(sequences: DataFrame) -> DataFrame:
-    """One row per non-null ``word``, with its ``place`` from 0 and its hashed ``features``."""
+def _features(word: Column, place: Column) -> Column:
+    """The hashed features of the word at a place, from 0, of a described sequence."""
 
     def neighbours(name: str, *offsets: int) -> list[Column]:
-        return [F.coalesce(F.get(name, F.col("place") + offset), F.lit(0)) for offset in offsets]
+        return [F.coalesce(F.get(name, place + offset), F.lit(0)) for offset in offsets]
 
     far_left, left, this, right, far_right = neighbours("_lowered", -2, -1, 0, 1, 2)
     shapes = neighbours("_shapes", -1, 0, 1)
     templates = [
-        *([word] for word in (far_left, left, this, right, far_right)),
+        *([each] for each in (far_left, left, this, right, far_right)),
         [far_left, left],
         [left, this],
         [this, right],
         [right, far_right],
         [left, right],
-        *([F.right(F.lower("word"), F.lit(length))] for length in (2, 3)),
+        *([F.substring(F.lower(word), -length, length)] for length in (2, 3)),
         [shapes[1]],
         shapes,
     ]
-    features = (
-        F.pmod(F.hash(F.lit(number), *parts), FEATURE_BUCKETS)
-        for number, parts in enumerate(templates)
-    )
-    described = sequences.withColumns(
-        {
-            "_lowered": F.transform("words", lambda word: F.hash(F.lower(word))),
-            "_shapes": F.transform("words", _shape),
-        }
-    )
-    return (
-        exploded(described, "words", "place", "word")
-        .where(F.col("word").isNotNull())
-        .withColumn("features", F.array(*features))
-    )
+    numbered = zip(range(_FEATURES_PER_WORD), templates, strict=True)
+    return F.array(*(F.pmod(F.hash(F.lit(at), *parts), FEATURE_BUCKETS) for at, parts in numbered))
 
 
 def _shape(word: Column) -> Column:

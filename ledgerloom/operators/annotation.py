@@ -1,13 +1,13 @@
 """Sentences, part-of-speech tags and named entities of chunks, from a pluggable model.
 
-An annotator answers each text with ``(sentences, tokens, entities)``. A token is ``(word, pos)``
-and an entity ``(text, label, first_token, last_token)``, counting tokens from 1.
+A model answers each text with ``(sentences, tokens, entities)``. A token is ``(word, pos)`` and
+an entity ``(text, label, first_token, last_token)``, counting tokens from 1.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,9 @@ from ledgerloom.sources.schemas import ENTITIES, TOKENS
 
 ANNOTATION = f"struct<sentences: array<string>, tokens: {TOKENS}, entities: {ENTITIES}>"
 
+# A step that adds the ``annotation`` of ``chunk_text`` to chunks, given their key columns.
+Annotator = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 # English function words by part of speech, and the endings that give other words away.
 _FUNCTION_WORDS = {
     "DET": "a an the this that these those every each some any no both such",
@@ -40,17 +43,15 @@ _TOKEN_SHAPES = re.compile(
 _NUMBER_LABELS = ("DATE", "MONEY", "CARDINAL")
 
 
-def with_annotation(chunks: DataFrame, load_annotator: ModelLoader | None = None) -> DataFrame:
-    """Add the ``annotation`` of ``chunk_text``, by the user's model or else by the baseline."""
-    return chunks.withColumn(
-        "annotation",
-        apply_model(
-            chunks.sparkSession,
-            load_annotator or baseline_annotator,
-            F.col("chunk_text"),
-            ANNOTATION,
-        ),
-    )
+def model_annotator(load_model: ModelLoader | None = None) -> Annotator:
+    """The step that runs a user's model, or else the baseline."""
+
+    def annotate(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+        loader, text = load_model or baseline_annotator, F.col("chunk_text")
+        annotation = apply_model(chunks.sparkSession, loader, text, ANNOTATION)
+        return chunks.withColumn("annotation", annotation)
+
+    return annotate
 
 
 def spacy_annotator(model_name: str = "en_core_web_sm") -> Model:

@@ -8,27 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.conventions import INDEX_DIMENSION
-from ledgerloom.functions.matrices import as_lists, as_matrix, unit_rows
+from ledgerloom.functions.matrices import as_matrix
 from ledgerloom.operators.relational import top_per_group
-from ledgerloom.operators.vector_cells import (
-    Cells,
-    divide,
-    fit_cells,
-    nearest_anchor,
-    per_vector,
-    remoteness,
-)
+from ledgerloom.operators.vector_cells import divide, fit_cells, nearest_anchor, per_vector
 from ledgerloom.operators.vector_search import VectorSearch, nearest_entries, nearest_in_cells
 from ledgerloom.session import checkpointed
 
 NEIGHBORS = 24
 TARGET_RECALL = 0.92
-CALIBRATION_ENTRIES = 128
 REACH = 4.0
 
 # Cells for searching need only be compact, not final.
 ROUGHLY_STABLE = 0.15
 
+# With this factor the logistic curve follows the normal distribution.
+_LOGISTIC_SCALE = 1.702
+_BISECTIONS = 14
+
 
 def index_rows(vectors: DataFrame) -> DataFrame:
     """The rows of a vector index, of ``kind`` centre or member.
@@ -46,7 +42,7 @@ def index_centres(index: DataFrame) -> DataFrame:
     return index.where(F.col("kind") == "centre").select("cell_id", "centre", "entries", "spread")
 
 
-def search_index(
+def search_vector_index(
     index: DataFrame,
     requests: DataFrame,
     search: VectorSearch = VectorSearch(),
@@ -92,59 +88,74 @@ def neighbor_graph(
 ) -> DataFrame:
     """Link each entry to about its ``k`` most similar others by cosine.
 
-    Every entry visits its nearest cells, as many as an exact search for a few entries shows to be
-    needed for ``target_recall``. Copies tie and ties go to smaller ids, so of each vector only
-    the first ``k + 1`` copies can be anyone's neighbour; the others visit but are not scored.
+    Each entry decides for itself how many cells it must visit to expect ``target_recall`` of its
+    neighbours. Copies tie and ties go to smaller ids, so of each vector only the first ``k + 1``
+    copies can be anyone's neighbour; the others visit but are not scored.
     """
     search = VectorSearch(k, cosine=True, skip_own_id=True, dimension=dimension)
-    vectors = checkpointed(search.usable_entries(entries))
-    count = vectors.count()
-    if count <= CALIBRATION_ENTRIES:
-        links = nearest_entries(vectors, _as_requests(vectors), search)
-    else:
-        cells = fit_cells(vectors, count, None, True, ROUGHLY_STABLE)
-        visits = _visits_needed(vectors, cells, search, target_recall)
-        anchors = entries.sparkSession.sparkContext.broadcast(cells.anchors)
-
-        def nearest_cells(points: np.ndarray) -> pa.Array:
-            order = np.argpartition(remoteness(points, anchors.value), [0, visits - 1], axis=1)
-            return as_lists(order[:, :visits].astype(np.int32))
-
-        nearby = per_vector(nearest_cells, "array<int>", True, len(cells.anchors))
-        placed = checkpointed(vectors.withColumn("cells", nearby))
-        members = top_per_group(
-            placed.withColumn("digest", F.xxhash64("embedding")),
-            ["digest", "embedding"],
-            ["entry_id"],
-            k + 1,
-        ).select("entry_id", "embedding", F.col("cells")[0].alias("cell_id"))
-        visitors = _as_requests(placed).withColumn("cell_id", F.explode("cells")).drop("cells")
-        links = nearest_in_cells(members, visitors, search)
+    placed = checkpointed(with_visits(search.usable_entries(entries), k + 1, target_recall))
+    members = top_per_group(
+        placed.withColumn("digest", F.xxhash64("embedding")),
+        ["digest", "embedding"],
+        ["entry_id"],
+        k + 1,
+    ).select("entry_id", "embedding", "cell_id")
+    visitors = placed.select(
+        F.col("entry_id").alias("request_id"), "embedding", F.explode("visits").alias("cell_id")
+    )
+    links = nearest_in_cells(members, visitors, search)
     return links.toDF("entry_id", "hit_rank", "neighbor_id", "score")
 
 
-def _visits_needed(
-    vectors: DataFrame, cells: Cells, search: VectorSearch, target_recall: float
-) -> int:
-    """How many of an entry's nearest cells hold the wanted share of its true neighbours."""
-    probes = checkpointed(
-        _as_requests(vectors.orderBy(F.xxhash64("entry_id")).limit(CALIBRATION_ENTRIES))
-    )
-    # There are at most CALIBRATION_ENTRIES times k of these pairs.
-    truth = F.broadcast(
-        nearest_entries(vectors, probes, search).join(
-            probes.withColumnRenamed("embedding", "probe"), "request_id"
-        )
+def with_visits(vectors: DataFrame, wanted: int, target_recall: float) -> DataFrame:
+    """Add each vector's own ``cell_id``, and the cells that it ``visits`` for its neighbours.
+
+    It goes through the cells by the chance that a member is one of the ``wanted``, and stops once
+    it expects to have met ``target_recall`` of them and has seen at least twice their number.
+    """
+    vectors = checkpointed(vectors)
+    count = vectors.count()
+    if not count:
+        return vectors.withColumns({"cell_id": F.lit(0), "visits": F.lit([0])})
+    cells = fit_cells(vectors, count, None, True, ROUGHLY_STABLE)
+    shared = vectors.sparkSession.sparkContext.broadcast(
+        (cells.anchors, cells.centres, cells.sizes, cells.spreads)
     )
-    pairs = vectors.join(truth, "entry_id").select("probe", "embedding").toArrow()
-    places = []
-    for part in pairs.to_batches(max_chunksize=CALIBRATION_ENTRIES):
-        homes = nearest_anchor(unit_rows(as_matrix(part["embedding"])), cells.anchors)
-        distances = remoteness(unit_rows(as_matrix(part["probe"])), cells.anchors)
-        to_home = np.take_along_axis(distances, homes[:, None], axis=1)
-        places.extend((distances <= to_home).sum(axis=1))
-    return int(np.quantile(places, target_recall, method="higher"))
-
-
-def _as_requests(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumnRenamed("entry_id", "request_id")
+
+    def plan(points: np.ndarray) -> pa.Array:
+        anchors, centres, sizes, spreads = shared.value
+        odds = _odds_of_being_best(points @ centres.T, spreads, sizes, wanted)
+        order = np.argsort(-odds, axis=1)
+        seen = sizes[order]
+        met = seen * _chance(np.take_along_axis(odds, order, axis=1))
+        goes_on = met.cumsum(axis=1) - met < target_recall * met.sum(axis=1, keepdims=True)
+        is_visited = np.empty(odds.shape, bool)
+        np.put_along_axis(is_visited, order, goes_on | (seen.cumsum(axis=1) - seen < 2 * wanted), 1)
+        homes = nearest_anchor(points, anchors).astype(np.int32)
+        is_visited[np.arange(len(homes)), homes] = True
+        visits = pa.array(map(np.flatnonzero, is_visited), pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([homes, visits], ["cell_id", "visits"])
+
+    planned = per_vector(plan, "struct<cell_id: int, visits: array<int>>", True, len(cells.sizes))
+    return vectors.select("*", F.inline(F.array(planned)))
+
+
+def _odds_of_being_best(
+    expected: np.ndarray, spreads: np.ndarray, sizes: np.ndarray, wanted: int
+) -> np.ndarray:
+    """Per point and cell, the log-odds that a member is among the ``wanted`` best for the point.
+
+    A cell's scores are taken to scatter around that of its centre by its spread. Bisection finds
+    the score that ``wanted`` members of all cells together are expected to beat.
+    """
+    expected, sizes = expected.astype(np.float32), sizes.astype(np.float32)
+    steepness = (_LOGISTIC_SCALE / np.maximum(spreads, 2.0**-_BISECTIONS)).astype(np.float32)
+    bar = np.zeros((len(expected), 1), np.float32)
+    for step in range(_BISECTIONS):
+        beaten_by = _chance((expected - bar) * steepness) @ sizes
+        bar[:, 0] += np.where(beaten_by > wanted, 0.5, -0.5) / 2**step
+    return (expected - bar) * steepness
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2

@@ -9,19 +9,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.characters import NOT_SPACE, matches, squeeze_space
-from ledgerloom.functions.columns import or_empty
+from ledgerloom.functions.characters import matches, squeeze_space
+from ledgerloom.functions.columns import computed_once, or_empty
 from ledgerloom.functions.markup import normalize_unicode
 from ledgerloom.functions.segments import (
     OVERLAP_TOKENS,
     WINDOW_TOKENS,
+    WORD_OR_MARK,
     count_tokens,
     sentences,
     text_hash,
     token_windows,
 )
 from ledgerloom.operators.cleaning import Cleaning, clean_texts
-from ledgerloom.operators.relational import collect_if_small
+from ledgerloom.operators.relational import collect_if_small, exploded
 
 CONTINUATION = "##"
 UNKNOWN_PIECE = "<unknown>"
@@ -46,17 +47,22 @@ def token_chunks(
     )
 
 
-def clean_chunks(texts: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
-    """Clean ``text`` and cut it into chunks, each with its ``sentences`` and ``text_hash``."""
-    cleaned = clean_texts(texts, cleaning).select(
-        *texts.drop("text").columns, F.col("clean_text").alias("text")
-    )
-    return (
-        token_chunks(cleaned)
-        .withColumn("sentences", sentences(F.col("chunk_text")))
-        .withColumn("text_hash", text_hash(F.col("sentences")))
-        .drop("token_count")
-    )
+def clean_chunks(
+    texts: DataFrame, cleaning: Cleaning = Cleaning(), vocabulary: DataFrame | None = None
+) -> DataFrame:
+    """Clean ``text`` and cut it into chunks, each with its ``sentences`` and ``text_hash``.
+
+    ``piece_count`` is in the subword pieces of a ``vocabulary`` if there is one, for which the
+    other columns must be a key without nulls. Otherwise it is in white-space tokens.
+    """
+    others = texts.drop("text").columns
+    cleaned = clean_texts(texts, cleaning).select(*others, F.col("clean_text").alias("text"))
+    if vocabulary is None:
+        chunks = token_chunks(cleaned).withColumnRenamed("token_count", "piece_count")
+    else:
+        chunks = subword_chunks(cleaned, others, vocabulary).drop("unknown_pieces")
+    split = chunks.withColumn("sentences", sentences(F.col("chunk_text")))
+    return split.withColumn("text_hash", text_hash(F.col("sentences")))
 
 
 def subword_chunks(
@@ -72,8 +78,8 @@ def subword_chunks(
     """
     text, window = F.col("text"), F.col("window")
     unaccented = F.regexp_replace(normalize_unicode(text, "NFD"), r"\p{Mn}++", "")
-    words = texts.select(*keys, F.lower(text).alias("text")).select(
-        *keys, or_empty(matches(unaccented, rf"[\p{{L}}\p{{N}}]++|{NOT_SPACE}")).alias("words")
+    words = texts.select(*keys, computed_once(F.lower(text)).alias("text")).select(
+        *keys, computed_once(or_empty(matches(unaccented, WORD_OR_MARK))).alias("words")
     )
     pieces = _with_pieces(words, keys, lexicon.where("is_piece").select("term"))
     windows = token_windows(F.col("pieces"), size, overlap)
@@ -146,6 +152,4 @@ def _cut_word(word: str, vocabulary: Container[str]) -> str:
 
 
 def _numbered(rows: DataFrame, parts: Column, number: str, part: str) -> DataFrame:
-    return rows.select("*", F.posexplode(parts).alias(number, part)).withColumn(
-        number, F.col(number) + 1
-    )
+    return exploded(rows, parts, number, part).withColumn(number, F.col(number) + 1)

@@ -11,7 +11,7 @@ from ledgerloom.functions.segments import search_terms
 from ledgerloom.functions.times import utc_midnight
 from ledgerloom.functions.vectors import is_usable
 from ledgerloom.operators.fusion import hybrid_hits
-from ledgerloom.operators.relational import broadcast_if_small, join_hot_keys, top_per_group
+from ledgerloom.operators.relational import as_lookup, join_hot_keys, top_per_group
 from ledgerloom.operators.sales import latest_lines, storable_lines
 from ledgerloom.operators.scopes import in_period, packed_scope
 from ledgerloom.operators.text_search import HITS, query_terms
@@ -85,7 +85,7 @@ def _product_sales(requests: DataFrame, sales_rows: DataFrame) -> DataFrame:
     asking = requests.select(
         "request_id", "business_id", packed_scope(), query_terms().alias("asked")
     )
-    asking = broadcast_if_small(checkpointed(asking))
+    asking = as_lookup(asking)
     own_rows = join_hot_keys(sales_rows, asking, ["business_id"], "left_semi")
     daily = (
         latest_lines(storable_lines(own_rows))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.conventions import INDEX_DIMENSION, UPLOAD_KEY
+from ledgerloom.conventions import INDEX_DIMENSION, SNAPSHOT_TIME, UPLOAD_KEY
+from ledgerloom.functions.columns import or_empty
 from ledgerloom.functions.vectors import vector_problem
-from ledgerloom.operators.annotation import with_annotation
+from ledgerloom.operators.annotation import Annotator, model_annotator
+from ledgerloom.operators.chunking import clean_chunks
+from ledgerloom.operators.cleaning import Cleaning
 from ledgerloom.operators.embeddings import with_new_embedding, with_stored_embedding
 from ledgerloom.operators.keywords import with_keyword_metadata
 from ledgerloom.operators.models import ModelLoader
@@ -17,9 +21,13 @@ from ledgerloom.operators.processors import FILE_CONTEXT
 from ledgerloom.operators.relational import join_hot_keys
 from ledgerloom.operators.sales import UNREGISTERED
 from ledgerloom.operators.sentiment import with_sentiment
+from ledgerloom.session import checkpointed
 
 CHUNK_KEY = [*UPLOAD_KEY, "batch_id"]
 
+# The entity labels of firms, people, products and places.
+NAME_LABELS = ["ORG", "PERSON", "PRODUCT", "GPE"]
+
 
 def from_service_output(
     chunks: DataFrame,
@@ -42,28 +50,37 @@ def from_service_output(
     return join_hot_keys(embedded, context, UPLOAD_KEY, "left").withColumn("reason", reason)
 
 
-def from_models(
-    chunks: DataFrame,
-    lexicon: DataFrame,
-    load_annotator: ModelLoader | None = None,
-    load_embedder: ModelLoader | None = None,
-    dimension: int = INDEX_DIMENSION,
-) -> DataFrame:
-    """Draft documents from cleaned chunks, by running an annotator and an embedder over them."""
-    embedded = with_new_embedding(with_annotation(chunks, load_annotator), load_embedder, dimension)
-    tagged = embedded.withColumns(
-        {
-            "chunk_id": F.xxhash64(*CHUNK_KEY),
-            "tokens": F.col("annotation.tokens"),
-            "entities": F.col("annotation.entities"),
-            "reason": vector_problem(F.col("embedding"), dimension),
-        }
-    )
-    return _described(tagged.drop("annotation", "chunk_text"), CHUNK_KEY, lexicon)
-
-
-def search_documents(drafts: DataFrame, indexed_at: datetime) -> DataFrame:
-    """The sound drafts, nested like ``search_entries``, with their upload time and text hash."""
+@dataclass(frozen=True)
+class Indexing:
+    """How texts become documents: cleaned, cut by words or ``subwords``, annotated and embedded."""
+
+    lexicon: DataFrame
+    cleaning: Cleaning = Cleaning()
+    subwords: bool = False
+    annotator: Annotator = model_annotator()
+    load_embedder: ModelLoader | None = None
+    dimension: int = INDEX_DIMENSION
+    now: datetime = SNAPSHOT_TIME
+
+    def drafts(self, texts: DataFrame) -> DataFrame:
+        """Draft documents from uploads' texts, with the distinct ``names`` in each."""
+        chunks = clean_chunks(texts, self.cleaning, self.lexicon if self.subwords else None)
+        annotated = self.annotator(checkpointed(chunks), CHUNK_KEY)
+        named = F.filter("annotation.entities", lambda entity: entity["label"].isin(NAME_LABELS))
+        tagged = with_new_embedding(annotated, self.load_embedder, self.dimension).withColumns(
+            {
+                "chunk_id": F.xxhash64(*CHUNK_KEY),
+                "tokens": F.col("annotation.tokens"),
+                "entities": F.col("annotation.entities"),
+                "names": or_empty(F.array_distinct(named["text"])),
+                "reason": vector_problem(F.col("embedding"), self.dimension),
+            }
+        )
+        return _described(tagged.drop("annotation", "chunk_text"), CHUNK_KEY, self.lexicon)
+
+
+def search_documents(drafts: DataFrame, indexed_at: datetime, *more: str) -> DataFrame:
+    """The sound drafts, nested like ``search_entries``, with upload time, hash and ``more``."""
     return drafts.where(F.col("reason").isNull()).select(
         F.col("chunk_id").alias("entry_id"),
         "business_id",
@@ -76,6 +93,7 @@ def search_documents(drafts: DataFrame, indexed_at: datetime) -> DataFrame:
         "embedding",
         "upload_timestamp",
         "text_hash",
+        *more,
     )
 
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.conventions import INDEX_DIMENSION
 from ledgerloom.functions.segments import joined
-from ledgerloom.operators.relational import broadcast_if_small, union_all
+from ledgerloom.operators.relational import as_lookup, union_all
 from ledgerloom.operators.text_search import HITS, full_text_hits, keyword_hits, ranked_hits
 from ledgerloom.operators.vector_search import VectorSearch, nearest_entries
-from ledgerloom.session import checkpointed, run_together
+from ledgerloom.session import run_together
 
 RANK_OFFSET = 60
 
@@ -23,29 +23,29 @@ def hybrid_hits(
     """Each request's best ``k`` texts in scope by vector, full-text and keyword search together."""
     by_cosine = VectorSearch(k, cosine=True, scoped=True, dimension=dimension)
     retrievers = {
-        "vector": lambda: checkpointed(nearest_entries(entries, requests, by_cosine)),
+        "vector": lambda: nearest_entries(entries, requests, by_cosine),
         "full_text": lambda: full_text_hits(entries, requests, k),
-        "keywords": lambda: checkpointed(keyword_hits(entries, requests, k)),
+        "keywords": lambda: keyword_hits(entries, requests, k),
     }
-    hits = run_together(entries.sparkSession, *retrievers.values())
-    return fuse(dict(zip(retrievers, hits)), entries, k)
+    return fuse(retrievers, entries, k)
 
 
-def fuse(hits: Mapping[str, DataFrame], entries: DataFrame, k: int = HITS) -> DataFrame:
-    """Merge named hit lists into one per request, in which no ``text`` comes twice.
+def fuse(
+    retrievers: Mapping[str, Callable[[], DataFrame]], entries: DataFrame, k: int = HITS
+) -> DataFrame:
+    """Merge the retrievers' hit lists into one per request, in which no ``text`` comes twice.
 
     Entries with one text count as one hit, under their least id and with each retriever's best
     rank for any of them.
     """
-    found = checkpointed(
-        union_all(
-            ranked.select("request_id", "entry_id", "hit_rank", F.lit(name).alias("retriever"))
-            for name, ranked in hits.items()
-        )
+    hits = dict(zip(retrievers, run_together(entries.sparkSession, *retrievers.values())))
+    found = union_all(
+        ranked.select("request_id", "entry_id", "hit_rank", F.lit(name).alias("retriever"))
+        for name, ranked in hits.items()
     )
     best_ranks = [F.min(F.when(F.col("retriever") == name, F.col("hit_rank"))) for name in hits]
     scored = (
-        entries.join(broadcast_if_small(found), "entry_id")
+        entries.join(as_lookup(found), "entry_id")
         .groupBy("request_id", joined(F.col("sentences")).alias("text"))
         .agg(
             F.min("entry_id").alias("entry_id"),

@@ -16,14 +16,14 @@ def by_folder(rows: DataFrame, folder: str, *order: str) -> DataFrame:
 
 def bucketed(rows: DataFrame, key: str, *order: str, buckets: int = BUCKETS) -> DataFrame:
     """Rows for a table partitioned by ``BUCKET``, when ``key`` has too many values for folders."""
-    return by_folder(rows.withColumn(BUCKET, _bucket(F.col(key), buckets)), BUCKET, key, *order)
+    return by_folder(rows.withColumn(BUCKET, bucket_of(F.col(key), buckets)), BUCKET, key, *order)
 
 
 def look_up(rows: DataFrame, key: str, value: str, buckets: int = BUCKETS) -> DataFrame:
     """The rows of one key, from the one folder of a ``bucketed`` table that can hold them."""
-    in_bucket = F.col(BUCKET) == _bucket(F.lit(value), buckets)
+    in_bucket = F.col(BUCKET) == bucket_of(F.lit(value), buckets)
     return rows.where(in_bucket & (F.col(key) == value)).drop(BUCKET)
 
 
-def _bucket(value: Column, buckets: int) -> Column:
+def bucket_of(value: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(value), buckets).cast("int")

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.conventions import UPLOAD_KEY
 from ledgerloom.functions.characters import DIGIT, SPACE, WORD_CHARACTERS, trim_space
 from ledgerloom.functions.columns import or_empty
 from ledgerloom.operators.lexicon import stopwords
@@ -115,6 +116,11 @@ def business_profiles(chunks: DataFrame, last_updated: datetime) -> DataFrame:
     return profiles.select("business_id", F.lit(last_updated).alias("last_updated"), "noise_words")
 
 
+def upload_profiles(tallies: DataFrame) -> DataFrame:
+    """Profiles from the tallies of one upload of each business, dated by that upload."""
+    return noise_words(tallies, UPLOAD_KEY).withColumnRenamed("upload_timestamp", "last_updated")
+
+
 def sketched_frequent_words(
     chunks: DataFrame, size: int = PROFILE_WORDS, tracked: int = SKETCH_WORDS
 ) -> DataFrame:

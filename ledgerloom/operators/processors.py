@@ -5,18 +5,18 @@ A processor takes fetched files, as ``fetch_files`` gives them, and picks its ow
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.conventions import FAILED, ROUTED, UPLOAD_KEY
 from ledgerloom.functions.csv_text import is_readable_csv
-from ledgerloom.operators.chunking import clean_chunks
-from ledgerloom.operators.cleaning import Cleaning
 from ledgerloom.operators.column_aliases import declared_records
-from ledgerloom.operators.csv_files import in_pieces, open_csv, read_by_header
+from ledgerloom.operators.csv_files import open_csv, read_by_header
 from ledgerloom.operators.routing import UNRECOGNIZED_TYPE
 from ledgerloom.operators.sales import ROW_COUNTS, SALES_HEADERS, check_sales_rows, load_status
-from ledgerloom.operators.storage import fetch_contents, with_decoded_text
+from ledgerloom.operators.storage import with_decoded_text
 
 UNSUPPORTED_FORMAT = "UNSUPPORTED_FORMAT"
 NOT_FOUND = "NOT_FOUND"
@@ -26,6 +26,10 @@ INVALID_MESSAGE = "INVALID_MESSAGE"
 FILE_CONTEXT = ["business_region", "subscription_type", "data_type", "file_format"]
 OUTCOME_COLUMNS = [*UPLOAD_KEY, "s3_key", "status", "error_code", *ROW_COUNTS]
 
+# From files and which of them are CSV to those that exist, with ``content`` and ``rows_before``.
+# A CSV file may come in pieces. Any other file too long for one row comes without its content.
+Store = Callable[[DataFrame, Column], DataFrame]
+
 
 def is_csv() -> Column:
     return F.col("file_format") == "csv"
@@ -43,9 +47,9 @@ def is_sales_csv() -> Column:
     return is_csv() & (F.col("data_type") == "sales")
 
 
-def fetch_files(files: DataFrame, objects: DataFrame) -> DataFrame:
+def fetch_files(files: DataFrame, store: Store) -> DataFrame:
     """The contents of the files of a supported format, with long CSV files in pieces."""
-    return in_pieces(fetch_contents(files.where(is_supported()), objects), is_csv())
+    return store(files.where(is_supported()), is_csv())
 
 
 def process_sales(fetched: DataFrame) -> DataFrame:
@@ -68,10 +72,9 @@ def process_declared(fetched: DataFrame, data_type: str) -> DataFrame:
     return declared_records(files, data_type)
 
 
-def process_texts(fetched: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
-    """The cleaned chunks of the text files, stamped with their message's context."""
-    texts = with_decoded_text(fetched.where(is_text())).select(*UPLOAD_KEY, *FILE_CONTEXT, "text")
-    return clean_chunks(texts, cleaning)
+def decoded_texts(fetched: DataFrame) -> DataFrame:
+    """The ``text`` of each text file, stamped with its message's context."""
+    return with_decoded_text(fetched.where(is_text())).select(*UPLOAD_KEY, *FILE_CONTEXT, "text")
 
 
 def other_csv_counts(fetched: DataFrame) -> DataFrame:
@@ -86,9 +89,10 @@ def chunk_counts(chunks: DataFrame) -> DataFrame:
 
 def file_outcomes(files: DataFrame, fetched: DataFrame, *counts: DataFrame) -> DataFrame:
     """Add to each announced file its row counts, ``error_code`` and final ``status``."""
+    is_readable = F.when(is_csv(), is_readable_csv(F.col("content")))
     facts = fetched.select(
         *UPLOAD_KEY,
-        (~is_csv() | is_readable_csv(F.col("content"))).alias("_is_readable"),
+        is_readable.otherwise(F.col("content").isNotNull()).alias("_is_readable"),
         *(F.lit(0).alias(name) for name in ROW_COUNTS),
     )
     for more in counts:
@@ -135,5 +139,13 @@ def final_outcomes(routed: DataFrame, worked: DataFrame) -> DataFrame:
     )
 
 
+def refused_for_their_type(files: DataFrame) -> DataFrame:
+    """The outcomes of files of a data type that no worker handles."""
+    nothing = {name: F.lit(0).cast("bigint") for name in ROW_COUNTS}
+    return files.withColumns(
+        {**nothing, "error_code": F.lit(UNRECOGNIZED_TYPE), "status": F.lit(FAILED)}
+    )
+
+
 def _all_stored(rows: DataFrame, count: Column) -> DataFrame:
     return rows.select(*UPLOAD_KEY, count.alias("rows_read"), count.alias("rows_stored"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.session import checkpointed
@@ -39,14 +39,24 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Adaptive execution would make the same choice, but only after shuffling the large side.
     """
-    return measured(rows)[0]
+    (is_small,) = rows.agg(_is_small(rows)).first()
+    return F.broadcast(rows) if is_small else rows
 
 
-def measured(rows: DataFrame, *summaries: Column) -> tuple:
-    """``broadcast_if_small``, followed by the values of some aggregates from the same pass."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns))) + 8 * len(rows.columns)
-    size, *values = rows.agg(F.sum(row_bytes), *summaries).first()
-    return (F.broadcast(rows) if (size or 0) <= MOST_BROADCAST_BYTES else rows, *values)
+def measured_checkpoint(rows: DataFrame, *summaries: Column) -> tuple:
+    """Checkpointed rows, whether they may be broadcast, and the values of some aggregates.
+
+    All is measured while the checkpoint is written, so it takes no job of its own.
+    """
+    observation = Observation()
+    named = (each.alias(f"_{at}") for at, each in enumerate([_is_small(rows), *summaries]))
+    return checkpointed(rows.observe(observation, *named)), *observation.get.values()
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows for use in joins, which broadcast them if they turn out small."""
+    saved, is_small = measured_checkpoint(rows)
+    return F.broadcast(saved) if is_small else saved
 
 
 def join_hot_keys(
@@ -176,6 +186,11 @@ def with_previous(
     )
 
 
+def _is_small(rows: DataFrame) -> Column:
+    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns))) + 8 * len(rows.columns)
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= MOST_BROADCAST_BYTES
+
+
 def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Sort into ranges of even size, which may cut through a group.
 

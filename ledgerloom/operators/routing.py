@@ -88,8 +88,8 @@ def routing_failures(records: DataFrame, size_threshold: int = SIZE_THRESHOLD) -
 
 
 def as_work_messages(routed: DataFrame) -> DataFrame:
-    """The message that announces each routed file to its worker, and its ``route``."""
-    return routed.where(F.col("route").isNotNull()).select(
+    """The message that announces each file to its worker, and its ``route`` if it has one."""
+    return routed.select(
         F.col("business_id").alias("company"),
         F.col("upload_timestamp").alias("event_time"),
         "data_type",
@@ -105,11 +105,6 @@ def as_work_messages(routed: DataFrame) -> DataFrame:
     )
 
 
-def unrouted_keys(routed: DataFrame) -> DataFrame:
-    """The work-message keys of the files without a route, whose earlier message is now void."""
-    return routed.where(F.col("route").isNull()).select(*UPLOAD_KEY).toDF("company", "event_time")
-
-
 def assign_intake_queues(
     records: DataFrame, regions: Sequence[str] = REGIONS, tiers: Sequence[str] = TIERS
 ) -> DataFrame:

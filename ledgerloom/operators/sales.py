@@ -128,14 +128,23 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, LINE_KEY[::-1], ["upload_timestamp"]).select(*LINE_COLUMNS)
 
 
-def resent_files(lines: DataFrame) -> DataFrame:
-    """The file names under which a business made more than one upload."""
-    return (
-        lines.groupBy(*FILE_KEY)
-        .agg((F.min("upload_timestamp") < F.max("upload_timestamp")).alias("is_resent"))
-        .where("is_resent")
-        .select(*FILE_KEY)
+def contested_files(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The files of the incoming lines that come in several uploads, or have stored lines too."""
+    uploads = incoming.select(*FILE_KEY, "upload_timestamp").unionByName(
+        stored.select(*FILE_KEY), allowMissingColumns=True
     )
+    first, last = F.min("upload_timestamp"), F.max("upload_timestamp")
+    is_contested = (first < last) | (first.isNotNull() & F.bool_or(F.isnull("upload_timestamp")))
+    files = uploads.groupBy(*FILE_KEY).agg(is_contested.alias("is_contested"))
+    return files.where("is_contested").select(*FILE_KEY)
+
+
+def winning_lines(claims: DataFrame) -> DataFrame:
+    """Each line's latest record and its number of ``writes``. A claim without cells only counts."""
+    ranked = claims.withColumn("_has_cells", F.col("product").isNotNull())
+    writes = F.count_distinct("upload_timestamp")
+    winners = latest_per_key(ranked, LINE_KEY, ["_has_cells", "upload_timestamp"], writes=writes)
+    return winners.select(*LINE_COLUMNS, "writes")
 
 
 def row_fates() -> dict[str, Column]:

@@ -5,7 +5,10 @@ A store without ``bucket_name``, such as a folder of files, is matched on its ke
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.conventions import OBJECT_KEY
@@ -15,12 +18,15 @@ from ledgerloom.operators.relational import (
     broadcast_if_small,
     join_hot_keys,
     latest_per_key,
-    measured,
+    measured_checkpoint,
 )
-from ledgerloom.session import checkpointed
 
 VERSION_ORDER = ["last_modified", "object_id"]
 
+# A scan is told of at most so many stretches of ids, none for less than so many ids.
+MOST_ID_STRETCHES = 64
+SHORTEST_ID_STRETCH = 20_000
+
 
 def current_versions(objects: DataFrame) -> DataFrame:
     """The newest version of each key, without its content, so that no bytes are shuffled."""
@@ -28,31 +34,26 @@ def current_versions(objects: DataFrame) -> DataFrame:
     return latest_per_key(objects.select(*key, *VERSION_ORDER, "size_bytes"), key, VERSION_ORDER)
 
 
-def versions_named_by(files: DataFrame, objects: DataFrame) -> DataFrame:
-    """The versions of the keys of a few checkpointed files, so that the rest is never shuffled."""
-    key = _key_of(objects)
-    wanted = broadcast_if_small(files.select(*key).distinct())
-    return join_hot_keys(objects, wanted, key, "left_semi")
-
-
 def fetch_contents(files: DataFrame, objects: DataFrame) -> DataFrame:
-    """Those ``files`` whose key's current version has bytes, with ``object_id`` and ``content``.
+    """The checkpointed ``files`` whose current version has bytes, with its id and ``content``.
 
-    Versions are resolved on the listing alone, and only the range of ids that was asked for is
-    scanned.
+    Versions are resolved on the listing alone, of which only the wanted keys are shuffled. Bytes
+    are read only in those stretches of ids in which one is wanted.
     """
     key = _key_of(objects)
-    versions = current_versions(objects).select(*key, "object_id")
-    located, first_id, last_id = measured(
-        checkpointed(join_hot_keys(files, versions, key)),
+    named = join_hot_keys(objects, broadcast_if_small(files.select(*key)), key, "left_semi")
+    located, is_small, first_id, last_id = measured_checkpoint(
+        join_hot_keys(files, current_versions(named).select(*key, "object_id"), key),
         F.min("object_id"),
         F.max("object_id"),
     )
-    return (
-        objects.where(F.col("object_id").between(first_id, last_id) & F.col("content").isNotNull())
-        .select("object_id", "content")
-        .join(located, "object_id")
+    contents = objects.select("object_id", "content").where(
+        _in_id_stretches(located, first_id or 0, last_id or 0) & F.col("content").isNotNull()
     )
+    if is_small:
+        return contents.join(F.broadcast(located), "object_id")
+    wanted_ids = broadcast_if_small(located.select("object_id"))
+    return contents.join(wanted_ids, "object_id", "left_semi").join(located, "object_id")
 
 
 def csv_objects(objects: DataFrame, *data_types: str) -> DataFrame:
@@ -119,5 +120,16 @@ def reconcile(objects: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def _in_id_stretches(located: DataFrame, first_id: int, last_id: int) -> Column:
+    """A filter that every located id passes, and by which a scan can skip the gaps between them."""
+    stretches = [(first_id, last_id)]
+    count = min((last_id - first_id) // SHORTEST_ID_STRETCH, MOST_ID_STRETCHES)
+    if count > 1:
+        stretch = F.width_bucket("object_id", F.lit(first_id), F.lit(last_id), count - 1)
+        ends = located.groupBy(stretch).agg(F.min("object_id"), F.max("object_id")).collect()
+        stretches = [row[1:] for row in ends]
+    return reduce(operator.or_, (F.col("object_id").between(*ends) for ends in stretches))
+
+
 def _key_of(objects: DataFrame) -> list[str]:
     return [name for name in OBJECT_KEY if name in objects.columns]

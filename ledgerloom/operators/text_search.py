@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_empty
 from ledgerloom.functions.segments import joined, search_terms
-from ledgerloom.operators.relational import (
-    broadcast_if_small,
-    collect_if_small,
-    exploded,
-    join_hot_keys,
-    top_per_group,
-)
+from ledgerloom.operators.relational import as_lookup, exploded, join_hot_keys, top_per_group
 from ledgerloom.operators.scopes import ENTRY_SCOPE, EXACT_FILTERS, in_scope, packed_scope
 from ledgerloom.session import checkpointed
 
 HITS = 10
-MOST_LISTED_TERMS = 2_000
 
 # The BM25 parameters: how soon repeats of a term stop counting, and how much length matters.
 SATURATION = 1.2
@@ -42,7 +35,7 @@ def query_terms() -> Column:
 
 
 def postings(entries: DataFrame) -> DataFrame:
-    """One row per term and entry that holds it, with positions and the statistics for ranking.
+    """One row per term and entry that holds it, with positions, length and scope.
 
     An entry's occurrences are grouped by sorting them inside its row, which saves a shuffle.
     """
@@ -54,20 +47,26 @@ def postings(entries: DataFrame) -> DataFrame:
         in_order,
         lambda this, at: F.when(~this["term"].eqNullSafe(F.get(in_order, at + 1)["term"]), at + 1),
     )
-    runs = entries.select("entry_id", F.sort_array(occurrences).alias("occurrences")).select(
+    runs = entries.withColumn("occurrences", F.sort_array(occurrences)).select(
         "entry_id",
+        *ENTRY_SCOPE,
         "occurrences.term",
         "occurrences.position",
         F.array_compact(run_ends).alias("ends"),
     )
     start = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(0))
-    held = exploded(runs, "ends", "run", "end").select(
+    return exploded(runs, "ends", "run", "end").select(
         F.col("term")[start].alias("term"),
         "entry_id",
         (F.col("end") - start).alias("term_count"),
         F.slice("position", start + 1, F.col("end") - start).alias("positions"),
         F.size("term").alias("entry_length"),
+        *ENTRY_SCOPE,
     )
+
+
+def with_holder_counts(held: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to postings the number of ``entries_with_term``."""
     holders = (
         entries.select(F.explode(F.array_distinct(_entry_terms())).alias("term"))
         .groupBy("term")
@@ -76,35 +75,21 @@ def postings(entries: DataFrame) -> DataFrame:
     return join_hot_keys(held, holders, ["term"], "left")
 
 
+def size_of_index(entries: DataFrame) -> DataFrame:
+    """The number of ``entries`` that have terms and of all their ``terms``, as one row."""
+    return entries.select(F.size(_entry_terms()).alias("length")).selectExpr(
+        "count_if(length > 0) AS entries", "sum(length) AS terms"
+    )
+
+
 def full_text_hits(entries: DataFrame, requests: DataFrame, k: int = HITS) -> DataFrame:
     """Each request's ``k`` best entries in scope by BM25, with statistics of the whole index."""
-    asked = _asked_terms(requests)
+    asked = asked_terms(requests)
     counts = checkpointed(_counts_of_asked_terms(entries, asked))
     is_census = F.col("term") == _EVERY_ENTRY
-    statistics = _summed_up(counts.where(is_census)).first()
-    return _ranked_by_bm25(counts.where(~is_census), asked, statistics, k)
-
-
-def index_statistics(index: DataFrame) -> DataFrame:
-    """The number of ``entries`` in some postings and their ``mean_length``, as one row."""
-    return _summed_up(index.where(F.col("positions")[0] == 1))
-
-
-def hits_from_postings(
-    index: DataFrame, statistics: Row, entries: DataFrame, requests: DataFrame, k: int = HITS
-) -> DataFrame:
-    """``full_text_hits`` from written postings, so that no text is read.
-
-    A short list of asked terms goes into the scan as a filter, which skips the other row groups.
-    """
-    asked = _asked_terms(requests)
-    listed = collect_if_small(asked.select("term").distinct(), MOST_LISTED_TERMS)
-    if listed is None:
-        held = index.join(asked, "term", "left_semi")
-    else:
-        held = index.where(F.col("term").isin([row.term for row in listed]))
-    in_context = held.join(entries.select("entry_id", *ENTRY_SCOPE), "entry_id", "left")
-    return _ranked_by_bm25(in_context, asked, statistics, k)
+    census = counts.where(is_census)
+    statistics = census.selectExpr("count(*) AS entries", "avg(entry_length) AS mean_length")
+    return ranked_by_bm25(counts.where(~is_census), asked, statistics.first(), k)
 
 
 def keyword_hits(entries: DataFrame, requests: DataFrame, k: int = HITS) -> DataFrame:
@@ -169,21 +154,12 @@ def ranked_hits(scored: DataFrame, order: list[Column], k: int) -> DataFrame:
     )
 
 
-def _entry_terms() -> Column:
-    return search_terms(joined(F.col("sentences")))
-
-
-def _asked_terms(requests: DataFrame) -> DataFrame:
+def asked_terms(requests: DataFrame) -> DataFrame:
+    """One row per request and distinct ``term`` of its query, with the request's ``scope``."""
     return requests.select("request_id", packed_scope(), F.explode(query_terms()).alias("term"))
 
 
-def _summed_up(one_per_entry: DataFrame) -> DataFrame:
-    return one_per_entry.agg(
-        F.count("*").alias("entries"), F.avg("entry_length").alias("mean_length")
-    )
-
-
-def _ranked_by_bm25(held: DataFrame, asked: DataFrame, statistics: Row, k: int) -> DataFrame:
+def ranked_by_bm25(held: DataFrame, asked: DataFrame, statistics: Row, k: int) -> DataFrame:
     """``held`` has every posting of the asked terms, in scope or not, with its entry's context."""
     holders, uses = F.count("*"), F.col("term_count")
     rarities = held.groupBy("term").agg(
@@ -192,7 +168,7 @@ def _ranked_by_bm25(held: DataFrame, asked: DataFrame, statistics: Row, k: int)
     relative_length = F.col("entry_length") / statistics.mean_length
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
     scored = (
-        held.join(broadcast_if_small(checkpointed(asked.join(rarities, "term"))), "term")
+        held.join(as_lookup(asked.join(rarities, "term")), "term")
         .where(in_scope())
         .groupBy("request_id", "entry_id")
         .agg(F.sum(F.col("rarity") * (SATURATION + 1) * uses / (uses + damping)).alias("score"))
@@ -200,6 +176,10 @@ def _ranked_by_bm25(held: DataFrame, asked: DataFrame, statistics: Row, k: int)
     return ranked_hits(scored, [F.round("score", 9).desc()], k)
 
 
+def _entry_terms() -> Column:
+    return search_terms(joined(F.col("sentences")))
+
+
 def _counts_of_asked_terms(entries: DataFrame, asked: DataFrame) -> DataFrame:
     """Each entry's counts of the asked terms, and a row for every entry that has any term.
 

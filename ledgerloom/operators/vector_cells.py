@@ -16,11 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.matrices import as_lists, as_matrix, unit_rows
-from ledgerloom.session import checkpointed
 
 # The centres are broadcast, so their number times their dimension is bounded.
-MOST_CENTRE_NUMBERS = 2**22
-TRAINING_VECTORS_PER_CELL = 400
+MOST_CENTRE_NUMBERS = 2**24
 NEARER_BY = 1e-6
 
 _CENTRE_SCHEMA = "cell_id int, centre array<double>, entries bigint, spread double"
@@ -67,7 +65,7 @@ def fit_cells(
     """Divide at least one ``embedding`` into ``k`` cells, or as many as there are distinct ones.
 
     Passes go on until no cell is empty and at most ``unstable_share`` of the vectors are nearer
-    to another centre than to their own. On a large input the first passes see only a sample.
+    to another centre than to their own. Every pass sees every vector.
 
     Without ``k`` there are as many cells as a cell has members, so that choosing a cell costs as
     much as searching it.
@@ -76,13 +74,6 @@ def fit_cells(
     k = min(most_cells, math.isqrt(vector_count)) if k is None else k
     if not 0 < k <= most_cells:
         raise ValueError(f"The number of cells must be from 1 to {most_cells}.")
-    training_share = k * TRAINING_VECTORS_PER_CELL / vector_count
-    if training_share < 0.5:
-        sample = checkpointed(vectors.sample(training_share, seed=0))
-        anchors = _seeds(sample, k, scaled)
-        if len(anchors) == k:
-            anchors = _refine(sample, anchors, scaled, unstable_share).centres
-            return _refine(vectors, anchors, scaled, unstable_share)
     return _refine(vectors, _seeds(vectors, k, scaled), scaled, unstable_share)
 
 

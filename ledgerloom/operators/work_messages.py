@@ -76,12 +76,13 @@ def invalid_messages(checked: DataFrame) -> DataFrame:
 
 def announced_files(checked: DataFrame) -> DataFrame:
     """The last valid delivery about each upload, with data type and format in lower case."""
-    valid = (
-        checked.where("is_valid")
-        .select(*MESSAGE_FIELDS.values(), *DELIVERY_ORDER)
-        .withColumns({name: F.lower(name) for name in ("data_type", "file_format")})
-    )
-    return latest_per_key(valid, UPLOAD_KEY, DELIVERY_ORDER)
+    valid = checked.where("is_valid").select(*MESSAGE_FIELDS.values(), *DELIVERY_ORDER)
+    return latest_per_key(_in_lower_case(valid), UPLOAD_KEY, DELIVERY_ORDER)
+
+
+def as_files(work_messages: DataFrame) -> DataFrame:
+    """The files that the router's own messages announce, taken at their word."""
+    return _in_lower_case(work_messages.select(*MESSAGE_FIELDS).toDF(*MESSAGE_FIELDS.values()))
 
 
 def as_deliveries(work_messages: DataFrame) -> DataFrame:
@@ -94,3 +95,7 @@ def as_deliveries(work_messages: DataFrame) -> DataFrame:
         F.col("event_time").alias("received_at"),
         "body",
     )
+
+
+def _in_lower_case(files: DataFrame) -> DataFrame:
+    return files.withColumns({name: F.lower(name) for name in ("data_type", "file_format")})

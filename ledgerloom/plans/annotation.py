@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.conventions import SNAPSHOT_TIME
 from ledgerloom.functions.segments import OVERLAP_TOKENS, WINDOW_TOKENS
 from ledgerloom.operators import chunking, keywords, noise
-from ledgerloom.operators.annotation import with_annotation
 from ledgerloom.operators.cleaning import MARKUP_STEPS, apply_steps
 from ledgerloom.operators.mentions import pattern_entities
 from ledgerloom.operators.models import ModelLoader
 from ledgerloom.operators.sentiment import with_sentiment
+from ledgerloom.plans.learning import choose_annotator, saved_annotator
 from ledgerloom.sources import service_tables
 from ledgerloom.sources.inputs import read_spread, read_table
 from ledgerloom.sources.outputs import OutputFolder
@@ -46,18 +46,23 @@ def extract_rule_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annotate_with_model(
-    spark: SparkSession, data_dir: str, *, load_annotator: ModelLoader | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: str | None = None,
+    load_annotator: ModelLoader | None = None,
 ) -> DataFrame:
     """Run a language model over every chunk of every note, for sentences, tags and entities.
 
-    Only markup is removed beforehand, as a model needs the capitals. Without ``load_annotator``
-    a rule-based baseline runs in the model's place.
+    The model is a user's, or the one that ``learn_annotator`` saved in ``models``. With neither,
+    one is first learned from the tagged chunks. Only markup is removed beforehand.
     """
+    if not (models or load_annotator):
+        models = saved_annotator(OutputFolder(spark), data_dir)
     notes = _notes(spark, data_dir).select("doc_id", "business_id", "text")
     chunks = chunking.token_chunks(apply_steps(notes, MARKUP_STEPS, "text", "text"))
-    return with_annotation(chunks, load_annotator).select(
-        "doc_id", "batch_id", "business_id", "annotation.*"
-    )
+    annotated = choose_annotator(spark, models, load_annotator)(chunks, ["doc_id", "batch_id"])
+    return annotated.select("doc_id", "batch_id", "business_id", "annotation.*")
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +97,12 @@ def noise_profiles(
 ) -> DataFrame:
     """Find each business's most frequent words that are not names.
 
-    Writes ``noise_profiles``, where each business's JSON profile replaces its earlier one.
+    Writes ``noise_profiles``, where each business's JSON file replaces its earlier one.
     """
     profiles = noise.business_profiles(_chunks(spark, data_dir), now)
-    return service_tables.noise_profiles(OutputFolder(spark, output_dir)).upsert(profiles).read()
+    files = service_tables.noise_profiles(OutputFolder(spark, output_dir))
+    files.write(profiles)
+    return files.read(profiles.schema)
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

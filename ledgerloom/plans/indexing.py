@@ -9,16 +9,25 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import INDEX_DIMENSION, SNAPSHOT_TIME
 from ledgerloom.functions.vectors import is_usable, vector_problem
-from ledgerloom.operators import approximate_search, documents, embeddings, layout, vector_cells
+from ledgerloom.operators import (
+    approximate_search,
+    documents,
+    embeddings,
+    layout,
+    search_index,
+    vector_cells,
+)
 from ledgerloom.operators.processors import FILE_CONTEXT
-from ledgerloom.operators.text_search import index_statistics, postings
+from ledgerloom.operators.text_search import postings, with_holder_counts
 from ledgerloom.session import cached, run_together
-from ledgerloom.sources.inputs import read_spread, read_table
+from ledgerloom.sources.inputs import read_entries, read_spread, read_table
 from ledgerloom.sources.outputs import OutputFolder
 
 SIMILARITY_CELLS = 32
 UNSTABLE_SHARE = 0.015
 
+_POSTING_COLUMNS = "term entry_id term_count positions entry_length entries_with_term".split()
+
 
 def build_search_documents(
     spark: SparkSession,
@@ -31,7 +40,8 @@ def build_search_documents(
     """Combine tagged chunks, embeddings and registry context into documents; return the index.
 
     The bulk enters ``search_documents`` wholly or not at all. Chunks without a valid vector or a
-    registered upload go to ``unindexed_chunks``.
+    registered upload go to ``unindexed_chunks``. A chunk whose verdict has changed since an earlier
+    run leaves the table that it was in.
     """
     output = OutputFolder(spark, output_dir)
     drafts = documents.from_service_output(
@@ -42,11 +52,14 @@ def build_search_documents(
         dimension,
     )
     index = output.table("search_documents", ["entry_id"])
-    run_together(
-        spark,
-        lambda: index.upsert(documents.search_documents(drafts, now)),
-        lambda: output.table("unindexed_chunks").replace(documents.rejected_chunks(drafts)),
-    )
+    quarantine = output.table("unindexed_chunks", ["chunk_id"])
+    with cached(drafts):
+        sound, faulty = documents.search_documents(drafts, now), documents.rejected_chunks(drafts)
+        run_together(
+            spark,
+            lambda: index.upsert(sound, withdraw=faulty.selectExpr("chunk_id AS entry_id")),
+            lambda: quarantine.upsert(faulty, withdraw=sound.selectExpr("entry_id AS chunk_id")),
+        )
     return index.read().select(
         F.col("entry_id").alias("chunk_id"),
         "business_id",
@@ -107,24 +120,30 @@ def validate_search_entries(
 
 
 def build_text_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    entries: str | None = None,
+    buckets: int = layout.BUCKETS,
 ) -> DataFrame:
     """Build the full-text index: each term's entries, positions and ranking statistics.
 
-    Writes ``postings``, bucketed and sorted by term, and ``posting_statistics``.
+    Writes ``text_index``: postings with their entries' scope in ``buckets`` folders by term, and
+    the statistics of the whole. It is one commit, so they always belong together.
     """
-    by_term = layout.bucketed(
-        postings(read_spread(spark, data_dir, "search_entries")), "term", "entry_id"
-    )
-    output = OutputFolder(spark, output_dir)
-    index = output.publish("postings", by_term, partition_by=[layout.BUCKET]).drop(layout.BUCKET)
-    output.table("posting_statistics").replace(index_statistics(index))
-    return index
+    indexed = read_entries(spark, data_dir, entries)
+    held = with_holder_counts(postings(indexed), indexed)
+    rows = search_index.text_index_rows(indexed, held, buckets)
+    index = OutputFolder(spark, output_dir).table("text_index", partition_by=[layout.BUCKET])
+    return search_index.postings_in(index.replace(rows).read()).select(*_POSTING_COLUMNS)
 
 
 def read_postings(spark: SparkSession, output_dir: str, term: str) -> DataFrame:
     """One term's postings, from the one bucket of the written index that has them."""
-    return layout.look_up(OutputFolder(spark, output_dir).read("postings"), "term", term)
+    index = OutputFolder(spark, output_dir).read("text_index")
+    held = layout.look_up(index, "term", term, search_index.statistics_of(index).buckets)
+    return held.select(*_POSTING_COLUMNS)
 
 
 def partition_vector_index(
@@ -132,6 +151,7 @@ def partition_vector_index(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    entries: str | None = None,
     k: int = SIMILARITY_CELLS,
     dimension: int = INDEX_DIMENSION,
 ) -> DataFrame:
@@ -140,7 +160,7 @@ def partition_vector_index(
     Writes ``cell_centres`` and ``cell_members``, which has one folder per cell.
     """
     output = OutputFolder(spark, output_dir)
-    with cached(_vectors(spark, data_dir, dimension, allow_zero=False)) as vectors:
+    with cached(_vectors(spark, data_dir, entries, dimension, allow_zero=False)) as vectors:
         centres, members = vector_cells.divide(vectors, k, True, UNSTABLE_SHARE)
         _, written = run_together(
             spark,
@@ -157,6 +177,7 @@ def build_vector_index(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    entries: str | None = None,
     dimension: int = INDEX_DIMENSION,
 ) -> DataFrame:
     """Build the index for approximate search, and return its cells.
@@ -164,7 +185,7 @@ def build_vector_index(
     Writes ``vector_index``: one folder with the cells' centres, and one with the entries in order
     of their cell. Both are one commit, so they always belong together.
     """
-    with cached(_vectors(spark, data_dir, dimension, allow_zero=True)) as vectors:
+    with cached(_vectors(spark, data_dir, entries, dimension, allow_zero=True)) as vectors:
         index = OutputFolder(spark, output_dir).publish(
             "vector_index", approximate_search.index_rows(vectors), partition_by=["kind"]
         )
@@ -175,17 +196,20 @@ def approx_neighbor_graph(
     spark: SparkSession,
     data_dir: str,
     *,
+    entries: str | None = None,
     k: int = approximate_search.NEIGHBORS,
     target_recall: float = approximate_search.TARGET_RECALL,
     dimension: int = INDEX_DIMENSION,
 ) -> DataFrame:
     """Link every entry to about its ``k`` most similar others, for related-document look-ups."""
-    entries = read_spread(spark, data_dir, "search_entries")
-    return approximate_search.neighbor_graph(entries, k, target_recall, dimension)
+    indexed = read_entries(spark, data_dir, entries)
+    return approximate_search.neighbor_graph(indexed, k, target_recall, dimension)
 
 
-def _vectors(spark: SparkSession, data_dir: str, dimension: int, allow_zero: bool) -> DataFrame:
-    entries = read_spread(spark, data_dir, "search_entries").select("entry_id", "embedding")
+def _vectors(
+    spark: SparkSession, data_dir: str, location: str | None, dimension: int, allow_zero: bool
+) -> DataFrame:
+    entries = read_entries(spark, data_dir, location).select("entry_id", "embedding")
     return entries.where(is_usable(F.col("embedding"), dimension, allow_zero))
 
 

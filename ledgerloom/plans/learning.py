@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerloom.conventions import INDEX_DIMENSION
 from ledgerloom.functions.vectors import is_usable
 from ledgerloom.learning import annotators, sentiment_model, text_embedder
+from ledgerloom.operators.annotation import Annotator, model_annotator
+from ledgerloom.operators.models import ModelLoader
 from ledgerloom.sources.inputs import read_spread
 from ledgerloom.sources.outputs import OutputFolder
 
@@ -90,6 +92,32 @@ def learn_text_embeddings(
     return text_embedder.predict_embeddings(entries.where(~teaches), model, dimension)
 
 
+def learn_annotator(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train on all tagged chunks an annotator for cleaned text, and list the labels that it knows.
+
+    It is saved as ``annotator_model``. The text jobs use it if given ``output_dir`` as ``models``.
+    """
+    model = annotators.fit_annotator(read_spread(spark, data_dir, "tagged_chunks"))
+    saved = OutputFolder(spark, output_dir).publish("annotator_model", model, partition_by=["task"])
+    return saved.groupBy("task", "label").agg(F.count("*").alias("features"))
+
+
+def saved_annotator(output: OutputFolder, data_dir: str) -> str:
+    """A folder to pass as ``models``: ``output``, where an annotator is learned if none is yet."""
+    if not output.table("annotator_model").exists():
+        learn_annotator(output.spark, data_dir, output.path)
+    return output.path
+
+
+def choose_annotator(
+    spark: SparkSession, models: str | None, load_annotator: ModelLoader | None = None
+) -> Annotator:
+    """A user's model, or the one saved in the folder ``models``, or else the baseline."""
+    if load_annotator or not models:
+        return model_annotator(load_annotator)
+    return annotators.learned_annotator(OutputFolder(spark, models).read("annotator_model"))
+
+
 def _chunks_around(
     spark: SparkSession, data_dir: str, cutoff: datetime
 ) -> tuple[DataFrame, DataFrame]:

@@ -31,8 +31,8 @@ def route_uploads(
     """Register and route every notified file, and return each one's ``status`` and ``route``.
 
     Files above ``size_threshold`` go to the batch tier and the others to the worker of their data
-    type. Writes ``registry``, ``work_messages`` with one folder per route, and
-    ``rejected_notifications``.
+    type. Writes ``registry``, ``rejected_notifications``, and ``work_messages`` with one folder of
+    JSON lines per route, to which a rerun adds nothing.
     """
     messages = read_queue(spark, data_dir, "upload_messages", queue, queue_format)
     known_files = read_table(spark, data_dir, "file_registry", registry)
@@ -51,9 +51,7 @@ def run_router(
             output.spark,
             lambda: service_tables.rejected_notifications(output).upsert(failures),
             lambda: service_tables.registry(output, known_files).upsert(as_registry_rows(routed)),
-            lambda: service_tables.work_messages(output).upsert(
-                routing.as_work_messages(routed), withdraw=routing.unrouted_keys(routed)
-            ),
+            lambda: service_tables.work_messages(output).send(routing.as_work_messages(routed)),
         )
     return routed
 

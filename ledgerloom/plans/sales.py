@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.conventions import ROW_KEY
+from ledgerloom.conventions import ROW_KEY, UPLOAD_KEY
 from ledgerloom.operators import sales, sales_reports
-from ledgerloom.operators.relational import broadcast_if_small, join_hot_keys, union_all
+from ledgerloom.operators.relational import as_lookup, join_hot_keys
 from ledgerloom.operators.sales import FILE_KEY, LINE_COLUMNS, LINE_KEY
-from ledgerloom.session import checkpointed, run_together
+from ledgerloom.session import cached, checkpointed, run_together
+from ledgerloom.sources import service_tables
+from ledgerloom.sources.history import History
 from ledgerloom.sources.inputs import read_spread, read_table
-from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.outputs import OutputFolder, OutputTable
 
 
 def clean_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,22 +43,29 @@ def load_sales_records(
 ) -> DataFrame:
     """Load the rows of registered uploads as typed records with their context; return the table.
 
-    Writes ``bulk_sales_records``, and for this run ``bulk_sales_rejects`` and
-    ``bulk_sales_counts``, in which the rows of an unregistered upload count as failed.
+    Keeps ``bulk_sales_records``, ``bulk_sales_rejects`` and ``bulk_sales_counts``, in which the
+    rows of an unregistered upload count as failed. An upload may come in several loads, and a row
+    that is judged otherwise than before leaves the table that it was in.
     """
     output = OutputFolder(spark, output_dir)
-    registry = read_table(spark, data_dir, "file_registry")
-    checked = sales.with_registry_context(_checked_rows(spark, data_dir), registry)
-    table = output.table("bulk_sales_records", ROW_KEY)
-    rejects = sales.rejected_rows(checked, "file_name").distinct()
-    records, rejected = run_together(
-        spark,
-        lambda: table.upsert(sales.sales_records(checked).distinct()).read(),
-        lambda: output.publish("bulk_sales_rejects", rejects),
+    records, rejects = (
+        output.table(name, ROW_KEY, located_by="upload_timestamp")
+        for name in ("bulk_sales_records", "bulk_sales_rejects")
     )
-    fates = records.unionByName(rejected, allowMissingColumns=True)
-    output.table("bulk_sales_counts").replace(sales.row_counts(fates))
-    return records
+    counts = service_tables.per_upload(output, "bulk_sales_counts")
+    rows = sales.check_sales_rows(read_spread(spark, data_dir, "raw_sales_rows").distinct())
+    registry = read_table(spark, data_dir, "file_registry")
+    with cached(sales.with_registry_context(rows, registry)) as checked:
+        fates, turned = checked.select(*ROW_KEY, "reason"), None
+        if records.exists() and rejects.exists():
+            fates, turned = _with_earlier_fates(fates, records, rejects)
+        run_together(
+            spark,
+            lambda: records.upsert(sales.sales_records(checked), withdraw=turned),
+            lambda: rejects.upsert(sales.rejected_rows(checked, "file_name"), withdraw=turned),
+            lambda: counts.upsert(sales.row_counts(fates)),
+        )
+    return records.read()
 
 
 def upsert_sales_records(
@@ -81,33 +90,28 @@ def upsert_sales_records(
 def merge_sales_lines(output: OutputFolder, rows: DataFrame) -> None:
     """Merge raw rows into ``sales_lines``, rewriting only the files that they belong to.
 
-    A line of a file sent once has one write. For the files sent again, ``sales_line_writes`` lists
-    every upload that wrote each line. Writes are counted from that list rather than incremented,
-    so a replayed or resumed merge changes nothing.
+    Each row is parsed once. The lines of a file seen for the first time are stored as they are.
+    Only for the other files is there a winner to choose, and ``sales_line_writes`` lists every
+    upload that wrote each of their lines. Writes are counted from that list rather than
+    incremented, so a replayed or resumed merge changes nothing.
     """
     table = output.table("sales_lines", FILE_KEY)
     ledger = output.table("sales_line_writes", FILE_KEY)
-    incoming = sales.storable_lines(rows)
-    stored = incoming.limit(0)
-    if table.exists():
-        touched = broadcast_if_small(checkpointed(rows.select(*FILE_KEY).distinct()))
-        stored = join_hot_keys(table.read(), touched, FILE_KEY, "left_semi").select(*LINE_COLUMNS)
-
     write_key = [*LINE_KEY, "upload_timestamp"]
-    uploads = rows.select(*write_key).union(stored.select(*write_key))
-    resent = broadcast_if_small(checkpointed(sales.resent_files(uploads)))
+    with cached(sales.storable_lines(rows).distinct()) as incoming:
+        stored = table.read().select(*LINE_COLUMNS) if table.exists() else incoming.limit(0)
+        contested = as_lookup(sales.contested_files(incoming, stored))
 
-    def of_resent_files(lines: DataFrame) -> DataFrame:
-        return join_hot_keys(lines, resent, FILE_KEY, "left_semi")
+        def of_contested(lines: DataFrame, how: str = "left_semi") -> DataFrame:
+            return join_hot_keys(lines, contested, FILE_KEY, how)
 
-    writes = [sales.storable_lines(of_resent_files(rows)), of_resent_files(stored)]
-    if ledger.exists():
-        writes.append(of_resent_files(ledger.read()))
-    ledger.upsert(union_all(lines.select(*write_key) for lines in writes).distinct())
-
-    counts = of_resent_files(ledger.read()).groupBy(*LINE_KEY).agg(F.count("*").alias("writes"))
-    merged = sales.latest_lines(incoming.union(stored))
-    table.upsert(merged.join(counts, LINE_KEY, "left").fillna({"writes": 1}))
+        claims = incoming.union(stored)
+        if ledger.exists():
+            claims = claims.unionByName(ledger.read(), allowMissingColumns=True)
+        claims = checkpointed(of_contested(claims))
+        ledger.upsert(claims.select(*write_key).distinct())
+        sole = of_contested(incoming, "left_anti").withColumn("writes", F.lit(1).cast("bigint"))
+        table.upsert(sole.unionByName(sales.winning_lines(claims)))
 
 
 def sales_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,5 +135,25 @@ def approx_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_reports.sales_profile(_checked_rows(spark, data_dir))
 
 
+def _with_earlier_fates(
+    fates: DataFrame, records: OutputTable, rejects: OutputTable
+) -> tuple[DataFrame, DataFrame]:
+    """The fates of all rows so far of the uploads in ``fates``, and the rows that change sides.
+
+    Of earlier loads, only those uploads are read.
+    """
+    history = History(fates.select(*UPLOAD_KEY).distinct(), None)
+    earlier = history.of(rejects, like=fates).unionByName(
+        history.of(records, like=fates.select(*ROW_KEY)), allowMissingColumns=True
+    )
+    before, now = (
+        rows.select(*ROW_KEY, F.struct("reason").alias(name))
+        for name, rows in (("before", earlier), ("now", fates))
+    )
+    both = checkpointed(now.join(before, ROW_KEY, "full"))
+    latest = both.select(*ROW_KEY, F.coalesce("now", "before")["reason"].alias("reason")).distinct()
+    return latest, both.dropna().where(F.isnull("now.reason") != F.isnull("before.reason"))
+
+
 def _checked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.check_sales_rows(read_spread(spark, data_dir, "raw_sales_rows"))

@@ -1,35 +1,51 @@
-"""Answers to the saved searches, and reports on the indexed documents."""
+"""Answers to the saved searches, and reports on the indexed documents.
+
+The documents are those of ``search_entries``, or those at ``entries``: Parquet files of the same
+shape, or a table that an indexing job has written.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.conventions import INDEX_DIMENSION
-from ledgerloom.operators import insights, text_search
-from ledgerloom.operators.approximate_search import search_index
-from ledgerloom.operators.context import request_contexts
+from ledgerloom.operators import context, insights, layout, search_index, text_search
+from ledgerloom.operators.approximate_search import search_vector_index
 from ledgerloom.operators.fusion import hybrid_hits
 from ledgerloom.operators.text_search import HITS
 from ledgerloom.operators.vector_search import VectorSearch, nearest_entries
-from ledgerloom.plans.indexing import build_text_index, build_vector_index
-from ledgerloom.sources.inputs import read_spread, read_table
+from ledgerloom.plans.indexing import build_search_documents, build_text_index, build_vector_index
+from ledgerloom.session import cached, run_together
+from ledgerloom.sources.inputs import read_entries, read_spread, read_table
 from ledgerloom.sources.outputs import OutputFolder
 
+BULKS = 3
+
 
 def knn_inner_product(
-    spark: SparkSession, data_dir: str, *, k: int = HITS, dimension: int = INDEX_DIMENSION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    entries: str | None = None,
+    k: int = HITS,
+    dimension: int = INDEX_DIMENSION,
 ) -> DataFrame:
     """Find each search's ``k`` entries of greatest inner product in the whole index, exactly."""
-    search = VectorSearch(k, dimension=dimension)
-    return nearest_entries(_entries(spark, data_dir), _requests(spark, data_dir), search)
+    return nearest_entries(*_inputs(spark, data_dir, entries), VectorSearch(k, dimension=dimension))
 
 
 def knn_cosine_scoped(
-    spark: SparkSession, data_dir: str, *, k: int = HITS, dimension: int = INDEX_DIMENSION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    entries: str | None = None,
+    k: int = HITS,
+    dimension: int = INDEX_DIMENSION,
 ) -> DataFrame:
     """Find each search's ``k`` entries of greatest cosine within its filters, exactly."""
     search = VectorSearch(k, cosine=True, scoped=True, dimension=dimension)
-    return nearest_entries(_entries(spark, data_dir), _requests(spark, data_dir), search)
+    return nearest_entries(*_inputs(spark, data_dir, entries), search)
 
 
 def knn_approx(
@@ -37,6 +53,7 @@ def knn_approx(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    entries: str | None = None,
     k: int = HITS,
     dimension: int = INDEX_DIMENSION,
 ) -> DataFrame:
@@ -46,74 +63,143 @@ def knn_approx(
     """
     output = OutputFolder(spark, output_dir)
     if not output.table("vector_index").exists():
-        build_vector_index(spark, data_dir, output.path, dimension=dimension)
+        build_vector_index(spark, data_dir, output.path, entries=entries, dimension=dimension)
     search = VectorSearch(k, dimension=dimension)
-    return search_index(output.read("vector_index"), _requests(spark, data_dir), search)
+    return search_vector_index(output.read("vector_index"), _requests(spark, data_dir), search)
 
 
-def search_full_text(spark: SparkSession, data_dir: str, *, k: int = HITS) -> DataFrame:
+def search_full_text(
+    spark: SparkSession, data_dir: str, *, entries: str | None = None, k: int = HITS
+) -> DataFrame:
     """Find each search's ``k`` best full-text matches by BM25, within its filters."""
-    return text_search.full_text_hits(_entries(spark, data_dir), _requests(spark, data_dir), k)
+    return text_search.full_text_hits(*_inputs(spark, data_dir, entries), k)
 
 
 def search_text_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = HITS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    entries: str | None = None,
+    k: int = HITS,
 ) -> DataFrame:
-    """Give the hits of ``search_full_text`` from the written ``postings``, reading no text.
+    """Give the hits of ``search_full_text`` from the written ``text_index`` alone.
 
     The index is built first if ``output_dir`` has none; ``build_text_index`` refreshes it.
     """
     output = OutputFolder(spark, output_dir)
-    if not output.table("posting_statistics").exists():
-        build_text_index(spark, data_dir, output.path)
-    return text_search.hits_from_postings(
-        output.read("postings"),
-        output.read("posting_statistics").first(),
-        read_table(spark, data_dir, "search_entries"),
-        _requests(spark, data_dir),
-        k,
-    )
-
-
-def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    if not output.table("text_index").exists():
+        build_text_index(spark, data_dir, output.path, entries=entries)
+    return search_index.full_text_hits(output.read("text_index"), _requests(spark, data_dir), k)
+
+
+def extend_search_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    entries: str | None = None,
+    documents: str | None = None,
+    requests: str | None = None,
+    bulks: int = BULKS,
+    buckets: int = layout.BUCKETS,
+    k: int = HITS,
+    dimension: int = INDEX_DIMENSION,
+) -> DataFrame:
+    """Add new documents to the standing ``search_index``, and answer the searches from all of it.
+
+    The index starts as the entries, in so many ``buckets``. The new ``documents`` are a written
+    table, by default that of ``build_search_documents``. They are added in ``bulks``, each of which
+    becomes searchable at once, statistics included. A document already there is not added again.
+    """
+    output = OutputFolder(spark, output_dir)
+    index = output.table("search_index", partition_by=[layout.BUCKET])
+
+    def start_index() -> int:
+        if not index.exists():
+            first = search_index.as_documents(read_entries(spark, data_dir, entries), "entry")
+            index.replace(search_index.bulk_rows(first, buckets))
+        return search_index.statistics_of(index.read()).buckets
+
+    def written_documents() -> DataFrame:
+        if not documents:
+            build_search_documents(spark, data_dir, output.path, dimension=dimension)
+        written = read_entries(spark, data_dir, documents or f"{output.path}/search_documents")
+        return search_index.as_documents(written, "chunk")
+
+    buckets_in_use, written = run_together(spark, start_index, written_documents)
+    present = search_index.documents_in(index.read())
+    with cached(written.join(present, "entry_id", "left_anti")) as new:
+        for number in range(bulks):
+            bulk = new.where(F.pmod(F.xxhash64("entry_id"), bulks) == number)
+            if not bulk.isEmpty():
+                index.append(search_index.bulk_rows(bulk, buckets_in_use))
+    searches = _requests(spark, data_dir, requests)
+    return search_index.hybrid_hits(index.read(), searches, k, dimension)
+
+
+def search_facets(spark: SparkSession, data_dir: str, *, entries: str | None = None) -> DataFrame:
     """Count each search's matches by region, tier, data type, sentiment and location."""
-    return text_search.facet_counts(_entries(spark, data_dir), _requests(spark, data_dir))
+    return text_search.facet_counts(*_inputs(spark, data_dir, entries))
 
 
-def search_ranked_keywords(spark: SparkSession, data_dir: str, *, k: int = HITS) -> DataFrame:
+def search_ranked_keywords(
+    spark: SparkSession, data_dir: str, *, entries: str | None = None, k: int = HITS
+) -> DataFrame:
     """Find each search's ``k`` entries whose ranked keywords match it with a high enough score."""
-    return text_search.keyword_hits(_entries(spark, data_dir), _requests(spark, data_dir), k)
+    return text_search.keyword_hits(*_inputs(spark, data_dir, entries), k)
 
 
 def fuse_search_results(
-    spark: SparkSession, data_dir: str, *, k: int = HITS, dimension: int = INDEX_DIMENSION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    entries: str | None = None,
+    k: int = HITS,
+    dimension: int = INDEX_DIMENSION,
 ) -> DataFrame:
     """Merge vector, full-text and keyword hits into one list per search, with no text twice."""
-    hits = hybrid_hits(_entries(spark, data_dir), _requests(spark, data_dir), k, dimension)
-    return hits.drop("text")
+    return hybrid_hits(*_inputs(spark, data_dir, entries), k, dimension).drop("text")
+
 
+def retrieve_context(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    entries: str | None = None,
+    passages: int = context.PASSAGES,
+    products: int = context.PRODUCTS,
+) -> DataFrame:
+    """For each request choose retrievers, fetch passages and sales, and lay out a prompt.
 
-def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request choose retrievers, fetch passages and sales, and lay out a prompt."""
+    A prompt has up to so many ``passages`` of text and best-selling ``products``.
+    """
+    indexed, requests = _inputs(spark, data_dir, entries)
     sales_rows = read_spread(spark, data_dir, "raw_sales_rows")
-    return request_contexts(_requests(spark, data_dir), _entries(spark, data_dir), sales_rows)
+    return context.request_contexts(requests, indexed, sales_rows, passages, products)
 
 
 def business_top_keywords(
-    spark: SparkSession, data_dir: str, *, k: int = insights.TOP_KEYWORDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    entries: str | None = None,
+    k: int = insights.TOP_KEYWORDS,
 ) -> DataFrame:
     """Show the ``k`` weightiest keywords of each business's indexed documents."""
-    return insights.top_keywords(_entries(spark, data_dir), k)
+    return insights.top_keywords(read_entries(spark, data_dir, entries), k)
 
 
-def entity_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_sentiment_trend(
+    spark: SparkSession, data_dir: str, *, entries: str | None = None
+) -> DataFrame:
     """Track by month how each business's documents speak of the entities that they name."""
-    return insights.entity_sentiment_by_month(_entries(spark, data_dir))
+    return insights.entity_sentiment_by_month(read_entries(spark, data_dir, entries))
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "search_entries")
+def _inputs(spark: SparkSession, data_dir: str, entries: str | None) -> tuple[DataFrame, DataFrame]:
+    return read_entries(spark, data_dir, entries), _requests(spark, data_dir)
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "search_requests")
+def _requests(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    return read_table(spark, data_dir, "search_requests", location)

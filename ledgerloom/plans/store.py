@@ -13,8 +13,9 @@ from ledgerloom.operators.encodings import guess_encodings
 from ledgerloom.operators.relational import union_all
 from ledgerloom.operators.sales import SALES_HEADERS
 from ledgerloom.session import cached, checkpointed, run_together
-from ledgerloom.sources.inputs import StoreFormat, read_spread, read_store, read_table
+from ledgerloom.sources.inputs import read_spread, read_table
 from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.stores import StoreFormat, list_store
 
 
 def list_storage_prefixes(
@@ -25,7 +26,7 @@ def list_storage_prefixes(
     store_format: StoreFormat = "parquet",
 ) -> DataFrame:
     """Count objects and bytes below every region, tier, business and data-type prefix."""
-    return storage.prefix_totals(read_store(spark, data_dir, store, store_format))
+    return storage.prefix_totals(list_store(spark, data_dir, store, store_format))
 
 
 def reconcile_store_registry(
@@ -36,7 +37,7 @@ def reconcile_store_registry(
     store_format: StoreFormat = "parquet",
 ) -> DataFrame:
     """Find objects that are not registered, and registered files that vanished or changed size."""
-    objects = read_store(spark, data_dir, store, store_format)
+    objects = list_store(spark, data_dir, store, store_format)
     return storage.reconcile(objects, read_table(spark, data_dir, "file_registry"))
 
 

@@ -3,29 +3,43 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.conventions import INDEX_DIMENSION, SKIPPED, SNAPSHOT_TIME, UPLOAD_KEY
-from ledgerloom.operators import documents, processors, routing
-from ledgerloom.operators.column_aliases import DECLARED_FIELDS
+from ledgerloom.conventions import INDEX_DIMENSION, ROUTED, SNAPSHOT_TIME, UPLOAD_KEY
+from ledgerloom.operators import processors, routing
+from ledgerloom.operators.cleaning import Cleaning
+from ledgerloom.operators.documents import CHUNK_KEY, Indexing
 from ledgerloom.operators.models import ModelLoader
 from ledgerloom.operators.noise import business_profiles
-from ledgerloom.operators.registry import restated_rows
-from ledgerloom.operators.sales import rejected_rows, row_counts, sales_records
 from ledgerloom.operators.work_messages import (
     announced_files,
     as_deliveries,
+    as_files,
     check_work_messages,
     invalid_messages,
 )
+from ledgerloom.plans.learning import choose_annotator, saved_annotator
+from ledgerloom.plans.loading import (
+    Load,
+    Loader,
+    chunk_loader,
+    document_loader,
+    load_other_csv,
+    load_sales,
+)
 from ledgerloom.plans.router import run_router
 from ledgerloom.session import cached, checkpointed, run_together
 from ledgerloom.sources import service_tables
-from ledgerloom.sources.inputs import QueueFormat, StoreFormat, read_queue, read_store, read_table
+from ledgerloom.sources.history import History
+from ledgerloom.sources.inputs import QueueFormat, read_queue, read_table
+from ledgerloom.sources.json_folders import MESSAGE_KEY, Mailbox
 from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.stores import StoreFormat, open_store
+
+# A size threshold so low that ordinary files reach the batch tier, for trying it out.
+TRIAL_SIZE_THRESHOLD = 2048
 
 
 def run_worker_queue(
@@ -38,6 +52,7 @@ def run_worker_queue(
     store: str | None = None,
     store_format: StoreFormat = "parquet",
     registry: str | None = None,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Hand every announced file to the processor of its format, and return how each ended.
 
@@ -48,8 +63,9 @@ def run_worker_queue(
     output = OutputFolder(spark, output_dir)
     messages = read_queue(spark, data_dir, "work_messages", queue, queue_format)
     files = _accept_messages(output, messages)
-    outcomes = _process_files(output, files, read_store(spark, data_dir, store, store_format))
-    _record_outcomes(output, outcomes, read_table(spark, data_dir, "file_registry", registry))
+    load, objects = Load(output, files), open_store(spark, data_dir, store, store_format)
+    outcomes = load.process(files, objects, *_every_loader(cleaning))
+    load.conclude(outcomes, read_table(spark, data_dir, "file_registry", registry))
     return outcomes.select(
         *UPLOAD_KEY, "s3_key", "data_type", "file_format", "status", "error_code"
     )
@@ -75,11 +91,9 @@ def load_sales_files(
     output = OutputFolder(spark, output_dir)
     messages = read_queue(spark, data_dir, "work_messages", queue, queue_format)
     files = _accept_messages(output, messages).where(processors.is_sales_csv())
-    objects = read_store(spark, data_dir, store, store_format)
-    with cached(processors.fetch_files(files, objects)) as fetched:
-        counts = _load_sales(output, files, fetched)
-        outcomes = checkpointed(processors.file_outcomes(files, fetched, counts))
-    _record_outcomes(output, outcomes, read_table(spark, data_dir, "file_registry", registry))
+    load, objects = Load(output, files), open_store(spark, data_dir, store, store_format)
+    outcomes = load.process(files, objects, load_sales)
+    load.conclude(outcomes, read_table(spark, data_dir, "file_registry", registry))
     return output.read("sales_records")
 
 
@@ -92,6 +106,9 @@ def index_text_files(
     queue_format: QueueFormat = "parquet",
     store: str | None = None,
     store_format: StoreFormat = "parquet",
+    cleaning: Cleaning = Cleaning(),
+    subwords: bool = False,
+    models: str | None = None,
     load_annotator: ModelLoader | None = None,
     load_embedder: ModelLoader | None = None,
     dimension: int = INDEX_DIMENSION,
@@ -99,41 +116,21 @@ def index_text_files(
 ) -> DataFrame:
     """Decode, clean, chunk, annotate and embed the announced text files; return their chunks.
 
-    Writes ``text_documents``, stamped with ``now``, ``noise_profiles``, and the quarantines
-    ``rejected_messages``, ``rejected_files`` and, for faulty vectors, ``rejected_chunks``.
+    The annotator is a user's, or the one that ``learn_annotator`` saved in ``models``, or else a
+    baseline that finds no names. Writes ``text_documents``, stamped with ``now``,
+    ``noise_profiles``, ``file_outcomes``, and the quarantines ``rejected_messages``,
+    ``rejected_files`` and, for faulty vectors, ``rejected_chunks``.
     """
     output = OutputFolder(spark, output_dir)
     messages = read_queue(spark, data_dir, "work_messages", queue, queue_format)
     files = _accept_messages(output, messages).where(processors.is_text())
     lexicon = read_table(spark, data_dir, "word_lexicon")
-    objects = read_store(spark, data_dir, store, store_format)
-    with cached(processors.fetch_files(files, objects)) as fetched:
-        chunks = processors.process_texts(fetched)
-        drafts = checkpointed(
-            documents.from_models(chunks, lexicon, load_annotator, load_embedder, dimension)
-        )
-        tables = {
-            "text_documents": documents.search_documents(drafts, now),
-            "rejected_chunks": documents.rejected_chunks(drafts),
-            "rejected_files": _rejected_files(processors.file_outcomes(files, fetched)),
-        }
-        run_together(
-            spark,
-            lambda: _store(output, files, tables),
-            lambda: service_tables.noise_profiles(output).upsert(business_profiles(drafts, now)),
-        )
-    return output.read("text_documents").select(
-        *documents.CHUNK_KEY,
-        "business_region",
-        "subscription_type",
-        "data_type",
-        "sentences",
-        "text_hash",
-        "sentiment_analysis.polarity",
-        "sentiment_analysis.sentiment",
-        F.col("indexed_metadata.all_terms").alias("keywords"),
-        "embedding",
-    )
+    annotator = choose_annotator(spark, models, load_annotator)
+    indexing = Indexing(lexicon, cleaning, subwords, annotator, load_embedder, dimension, now)
+    load, objects = Load(output, files), open_store(spark, data_dir, store, store_format)
+    load.record(load.process(files, objects, _document_loader(output, indexing)))
+    keywords = F.col("indexed_metadata.all_terms").alias("keywords")
+    return _written_chunks(output, keywords).drop("piece_count")
 
 
 def ingest_uploads_end_to_end(
@@ -147,6 +144,7 @@ def ingest_uploads_end_to_end(
     store_format: StoreFormat = "parquet",
     registry: str | None = None,
     size_threshold: int = routing.SIZE_THRESHOLD,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Run the router and then the workers, and return each notified file's final status.
 
@@ -156,19 +154,12 @@ def ingest_uploads_end_to_end(
     output = OutputFolder(spark, output_dir)
     known_files = read_table(spark, data_dir, "file_registry", registry)
     notifications = read_queue(spark, data_dir, "upload_messages", queue, queue_format)
-    routed = run_router(output, notifications, known_files, size_threshold)
-
-    mailbox = service_tables.work_messages(output)
-    messages = (
-        mailbox.read()
-        .where(F.col("route").isin(routing.WORKER_ROUTES))
-        .join(routed.select(*UPLOAD_KEY).toDF(*mailbox.keys), list(mailbox.keys), "left_semi")
-    )
-    files = _accept_messages(output, as_deliveries(messages))
-    worked = _process_files(output, files, read_store(spark, data_dir, store, store_format))
+    routed, files = _route_to_workers(output, notifications, known_files, size_threshold)
 
+    objects = open_store(spark, data_dir, store, store_format)
+    worked = Load(output, files).process(files, objects, *_every_loader(cleaning))
     outcomes = checkpointed(processors.final_outcomes(routed, worked))
-    _record_outcomes(output, outcomes, known_files)
+    Load(output, routed).conclude(outcomes, known_files)
     return outcomes.select(
         *UPLOAD_KEY,
         "s3_key",
@@ -179,6 +170,110 @@ def ingest_uploads_end_to_end(
     )
 
 
+def index_uploads_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    queue: str | None = None,
+    queue_format: QueueFormat = "parquet",
+    store: str | None = None,
+    store_format: StoreFormat = "parquet",
+    registry: str | None = None,
+    size_threshold: int = routing.SIZE_THRESHOLD,
+    cleaning: Cleaning = Cleaning(mask_pii=True),
+    models: str | None = None,
+    load_embedder: ModelLoader | None = None,
+    dimension: int = INDEX_DIMENSION,
+    now: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Make notified text files searchable, and return their chunks with the names found in them.
+
+    Texts are masked before anything of them is written, cut into subword chunks, annotated and
+    embedded. Without ``models``, the annotator is learned from the tagged chunks and saved with the
+    output. Writes the tables of ``route_uploads`` and of ``index_text_files``; give the searches
+    the folder of ``text_documents`` as their ``entries``.
+    """
+    output = OutputFolder(spark, output_dir)
+    known_files = read_table(spark, data_dir, "file_registry", registry)
+    notifications = read_queue(spark, data_dir, "upload_messages", queue, queue_format)
+    (routed, files), annotator = run_together(
+        spark,
+        lambda: _route_to_workers(output, notifications, known_files, size_threshold),
+        lambda: choose_annotator(spark, models or saved_annotator(output, data_dir)),
+    )
+    texts = routed.where(processors.is_text() & (F.col("status") == ROUTED))
+    lexicon = read_table(spark, data_dir, "word_lexicon")
+    indexing = Indexing(lexicon, cleaning, True, annotator, load_embedder, dimension, now)
+
+    load, objects = Load(output, texts), open_store(spark, data_dir, store, store_format)
+    loader = _document_loader(output, indexing)
+    worked = load.process(files.where(processors.is_text()), objects, loader)
+    load.conclude(checkpointed(processors.final_outcomes(texts, worked)), known_files)
+    return _written_chunks(output, F.col("names"))
+
+
+def run_batch_tier(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    queue: str | None = None,
+    store: str | None = None,
+    store_format: StoreFormat = "parquet",
+    registry: str | None = None,
+    size_threshold: int = TRIAL_SIZE_THRESHOLD,
+    cleaning: Cleaning = Cleaning(),
+) -> DataFrame:
+    """Load the files that the router found too large for a worker, and return how each ended.
+
+    ``queue`` is the router's ``work_messages``. Without it the router runs first, setting aside the
+    files above ``size_threshold``. The rows go into the tables of ``run_worker_queue`` just as a
+    worker would store them. From a folder, a CSV file is read by many tasks and may be of any size.
+    """
+    output = OutputFolder(spark, output_dir)
+    known_files = read_table(spark, data_dir, "file_registry", registry)
+    mailbox = Mailbox(spark, queue) if queue else service_tables.work_messages(output)
+    if not queue:
+        notifications = read_queue(spark, data_dir, "upload_messages")
+        run_router(output, notifications, known_files, size_threshold)
+    history = History(as_files(mailbox.read().where(F.col("route") == routing.BATCH_ROUTE)), None)
+    files, has_worker = history.arrived, F.col("data_type").isin(routing.WORKER_ROUTES)
+
+    load, objects = Load(output, files), open_store(spark, data_dir, store, store_format)
+    worked = load.process(files.where(has_worker), objects, *_every_loader(cleaning))
+    outcomes = worked.unionByName(processors.refused_for_their_type(files.where(~has_worker)))
+    load.conclude(outcomes, known_files)
+
+    rejects = service_tables.per_upload(output, "rejected_sales_rows")
+    last_rejects = history.of(rejects, like=rejects.read()).groupBy(*UPLOAD_KEY).max("row_no")
+    return outcomes.join(last_rejects, UPLOAD_KEY, "left").select(
+        *UPLOAD_KEY,
+        "s3_key",
+        "file_size",
+        "data_type",
+        "status",
+        "error_code",
+        F.col("rows_stored").alias("records_stored"),
+        (F.col("rows_read") - F.col("rows_stored")).alias("rows_rejected"),
+        F.col("max(row_no)").alias("last_rejected_row"),
+    )
+
+
+def _route_to_workers(
+    output: OutputFolder, notifications: DataFrame, known_files: DataFrame, size_threshold: int
+) -> tuple[DataFrame, DataFrame]:
+    """All notified files with their routes, and those that reach a worker through its folder."""
+    routed = run_router(output, notifications, known_files, size_threshold)
+    messages = (
+        service_tables.work_messages(output)
+        .read()
+        .where(F.col("route").isin(routing.WORKER_ROUTES))
+        .join(routed.select(*UPLOAD_KEY).toDF(*MESSAGE_KEY), MESSAGE_KEY, "left_semi")
+    )
+    return routed, _accept_messages(output, as_deliveries(messages))
+
+
 def _accept_messages(output: OutputFolder, messages: DataFrame) -> DataFrame:
     """Quarantine the invalid work messages, and return the files that the others announce."""
     with cached(check_work_messages(messages)) as checked:
@@ -190,66 +285,28 @@ def _accept_messages(output: OutputFolder, messages: DataFrame) -> DataFrame:
     return files
 
 
-def _process_files(output: OutputFolder, files: DataFrame, objects: DataFrame) -> DataFrame:
-    """Fetch the files, let every loader store and count its own, and return their outcomes."""
-    loaders = [_load_sales, _load_texts, _load_other_csv]
-    with cached(processors.fetch_files(files, objects)) as fetched:
-        counts = run_together(
-            output.spark, *(partial(load, output, files, fetched) for load in loaders)
-        )
-        return checkpointed(processors.file_outcomes(files, fetched, *counts))
-
-
-def _load_sales(output: OutputFolder, files: DataFrame, fetched: DataFrame) -> DataFrame:
-    with cached(processors.process_sales(fetched)) as checked:
-        tables = {
-            "sales_records": sales_records(checked),
-            "rejected_sales_rows": rejected_rows(checked, "s3_key"),
-        }
-        counts, _ = run_together(
-            output.spark,
-            lambda: checkpointed(row_counts(checked)),
-            lambda: _store(output, files, tables),
-        )
-    return counts
-
-
-def _load_texts(output: OutputFolder, files: DataFrame, fetched: DataFrame) -> DataFrame:
-    chunks = checkpointed(processors.process_texts(fetched).drop("chunk_text"))
-    _store(output, files, {"text_chunks": chunks})
-    return processors.chunk_counts(chunks)
-
+def _every_loader(cleaning: Cleaning) -> list[Loader]:
+    return [load_sales, load_other_csv, chunk_loader(cleaning)]
 
-def _load_other_csv(output: OutputFolder, files: DataFrame, fetched: DataFrame) -> DataFrame:
-    tables = {name: processors.process_declared(fetched, name) for name in DECLARED_FIELDS}
-    _store(output, files, tables)
-    return processors.other_csv_counts(fetched)
 
+def _document_loader(output: OutputFolder, indexing: Indexing) -> Loader:
+    def profile(chunks: DataFrame) -> None:
+        service_tables.noise_profiles(output).write(business_profiles(chunks, indexing.now))
 
-def _rejected_files(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(F.col("error_code").isNotNull()).select(
-        *UPLOAD_KEY, "bucket_name", "s3_key", "error_code"
-    )
+    return document_loader(indexing, profile)
 
 
-def _store(output: OutputFolder, files: DataFrame, tables: dict[str, DataFrame]) -> None:
-    """In each table, put the new rows in the place of whatever ``files`` had there before."""
-    writes = (
-        partial(service_tables.per_upload(output, name).upsert, rows, withdraw=files)
-        for name, rows in tables.items()
+def _written_chunks(output: OutputFolder, findings: Column) -> DataFrame:
+    return output.read("text_documents").select(
+        *CHUNK_KEY,
+        "business_region",
+        "subscription_type",
+        "data_type",
+        "piece_count",
+        "sentences",
+        "text_hash",
+        "sentiment_analysis.polarity",
+        "sentiment_analysis.sentiment",
+        findings,
+        "embedding",
     )
-    run_together(output.spark, *writes)
-
-
-def _record_outcomes(output: OutputFolder, outcomes: DataFrame, known_files: DataFrame) -> None:
-    """Statuses are written after the data, so no file is ever called processed too early."""
-
-    def restate_registry() -> None:
-        registry = service_tables.registry(output, known_files)
-        registry.upsert(restated_rows(registry.read(), outcomes.where(F.col("status") != SKIPPED)))
-
-    tables = {
-        "file_outcomes": outcomes.select(*processors.OUTCOME_COLUMNS),
-        "rejected_files": _rejected_files(outcomes),
-    }
-    run_together(output.spark, lambda: _store(output, outcomes, tables), restate_registry)

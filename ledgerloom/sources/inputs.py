@@ -1,29 +1,38 @@
-"""Readers of the service's inputs: Parquet tables, queue envelopes and folders of raw files."""
+"""Readers of the service's inputs: Parquet tables, queues and search documents."""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from typing import Literal
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.conventions import ROW_KEY
+from ledgerloom.functions.json_values import is_json
+from ledgerloom.operators.relational import exploded
+from ledgerloom.operators.routing import WORKER_ROUTES
 from ledgerloom.operators.work_messages import as_deliveries
 from ledgerloom.sources.filesystem import Location
+from ledgerloom.sources.folders import Folder, whole_file
+from ledgerloom.sources.json_folders import Mailbox
 from ledgerloom.sources.outputs import OutputTable
 from ledgerloom.sources.schemas import TABLE_SCHEMAS
 
 QueueFormat = Literal["parquet", "envelopes", "routed"]
-StoreFormat = Literal["parquet", "files"]
 
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-LARGEST_FETCHABLE_BYTES = 1024 * 1024 * 1024
 
 ENVELOPE_SCHEMA = "Records array<struct<messageId: string, body: string>>"
 
+_NOT_SPACE = re.compile(r"[^ \t\r\n\ufeff]")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -67,79 +76,64 @@ def read_queue(
     if queue_format == "envelopes" and location:
         return read_envelopes(spark, location).withColumn("queue_name", F.lit(name))
     if queue_format == "routed" and location:
-        return as_deliveries(OutputTable.open(spark, location).read())
+        messages = Mailbox(spark, location).read()
+        return as_deliveries(messages.where(F.col("route").isin(WORKER_ROUTES)))
     raise ValueError("A queue is a 'parquet' table, or 'envelopes' or 'routed' with a location.")
 
 
-def read_store(
-    spark: SparkSession,
-    data_dir: str,
-    location: str | None = None,
-    store_format: StoreFormat = "parquet",
-) -> DataFrame:
-    """Versions of stored objects, from a table or from a folder of files."""
-    if store_format == "parquet":
-        return read_table(spark, data_dir, "stored_objects", location)
-    if store_format == "files" and location:
-        return read_object_files(spark, location)
-    raise ValueError("A store is a 'parquet' table, or 'files' with the folder as location.")
+def read_entries(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Search documents: ``search_entries``, or at ``location`` those that a job has written."""
+    if location and OutputTable(spark, location).exists():
+        columns = StructType.fromDDL(TABLE_SCHEMAS["search_entries"]).names
+        return OutputTable.open(spark, location).read().select(*columns)
+    return read_spread(spark, data_dir, "search_entries", location)
 
 
-def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """One delivery per element of ``Records`` in each JSON file below ``folder``.
+def read_envelopes(spark: SparkSession, location: str) -> DataFrame:
+    """One delivery per element of ``Records`` in each envelope of each file below a folder.
 
     A delivery is received when its file was written. Its id is stable across runs, and grows with
-    its place in the envelope. A file that is no envelope becomes a single delivery of its whole
-    text, so that it reaches the quarantine instead of vanishing.
+    its place in the file. Whatever in a file is no envelope becomes a delivery of its own text, so
+    that it reaches the quarantine instead of vanishing.
     """
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    deliveries = _files_below(spark, folder).select(
-        "path",
-        "modificationTime",
-        F.posexplode(
-            F.coalesce(
-                F.from_json(text, ENVELOPE_SCHEMA)["Records"],
-                F.array(
-                    F.struct(F.lit(None).cast("string").alias("messageId"), text.alias("body"))
-                ),
-            )
-        ).alias("place", "record"),
-    )
-    return deliveries.select(
-        (F.shiftrightunsigned(F.xxhash64("path"), 2) + F.col("place")).alias("delivery_id"),
+
+    @F.arrow_udf("array<string>")
+    def json_values(texts: pa.Array) -> pa.Array:
+        return pa.array([list(_json_values(text)) for text in texts.to_pylist()])
+
+    def records_of(text: Column) -> Column:
+        stray = F.struct(F.lit(None).cast("string").alias("messageId"), text.alias("body"))
+        records = F.when(is_json(text), F.from_json(text, ENVELOPE_SCHEMA)["Records"])
+        return F.coalesce(records, F.array(stray))
+
+    folder = Folder.at(spark, location)
+    listed = folder.listing(spark).withColumn("spans", whole_file("size"))
+    files = folder.with_content(listed, "key")
+    values = json_values(F.make_valid_utf8(F.col("content").cast("string")))
+    records = F.flatten(F.transform("values", records_of))
+    return exploded(files.withColumn("values", values), records, "place", "record").select(
+        (F.shiftrightunsigned(F.xxhash64("key"), 2) + F.col("place")).alias("delivery_id"),
         F.col("record.messageId").alias("message_id"),
-        F.col("modificationTime").alias("received_at"),
+        F.col("modified").alias("received_at"),
         F.col("record.body").alias("body"),
     )
 
 
-def read_object_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One bucket's files, laid out as ``folder/<key>``: ``stored_objects`` without a bucket name.
-
-    Bytes are read only if ``content`` is selected, so this also serves as a listing. Files too
-    large for one row are listed without content. Spark's listing leaves out empty files and names
-    that start with a dot or an underscore.
-    """
-    files = _files_below(spark, folder)
-    fetchable = F.col("length") <= LARGEST_FETCHABLE_BYTES
-    files = files.where(fetchable).unionByName(
-        files.where(~fetchable).drop("content"), allowMissingColumns=True
-    )
-    root = Location(spark, folder).qualified().rstrip("/")
-    return files.select(
-        F.xxhash64("path").alias("object_id"),
-        F.substr("path", F.lit(len(root) + 2)).alias("s3_key"),
-        F.col("modificationTime").alias("last_modified"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
+def _json_values(text: str) -> Iterator[str]:
+    """The JSON values that follow one another in a text, and then whatever is left of it."""
+    start, decoder = 0, json.JSONDecoder()
+    while value := _NOT_SPACE.search(text, start):
+        try:
+            _, end = decoder.raw_decode(text, value.start())
+        except (ValueError, RecursionError):
+            end = len(text)
+        yield text[value.start() : end]
+        start = end
+    if not start:
+        yield text
 
 
 def _scan_tasks(spark: SparkSession, file: str) -> int:
     """Spark splits a Parquet file neither inside a row group nor into very small pieces."""
     stored = Location(spark, unquote(file))
     return min(stored.row_groups(), math.ceil(stored.size() / SMALLEST_SPLIT_BYTES))
-
-
-def _files_below(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)

@@ -1,4 +1,4 @@
-"""The tables that jobs write: numbered folders of plain Parquet or JSON.
+"""The tables that jobs write: numbered folders of plain Parquet.
 
 Every write goes to a new folder, ``v000001``, ``v000002`` and so on, and counts only once its
 ``_commit.json`` exists. So a job can read the table that it is updating, a reader never sees half
@@ -16,11 +16,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.times import JSON_TIME_OPTIONS, epoch_hour
+from ledgerloom.functions.times import epoch_hour
 from ledgerloom.operators.relational import join_hot_keys, union_all
 from ledgerloom.session import fresh_folder
 from ledgerloom.sources.filesystem import Location
@@ -29,8 +29,13 @@ MOST_LIVE_FOLDERS = 16
 
 _VERSION = re.compile(r"v(\d{6,})")
 _WITHDRAWN = "-withdrawn"
-_HOUR = "epoch_hour"
-_FORMAT_OPTIONS = {"parquet": {}, "json": {**JSON_TIME_OPTIONS, "ignoreNullFields": "false"}}
+_SLOT = "lookup_slot"
+
+
+def slot_of(rows: DataFrame, column: str) -> Column:
+    """The number by which a table finds a value: a timestamp's hour, or any other value's hash."""
+    is_instant = dict(rows.dtypes)[column] == "timestamp"
+    return epoch_hour(F.col(column)) if is_instant else F.xxhash64(column)
 
 
 @dataclass(frozen=True)
@@ -38,7 +43,7 @@ class OutputTable:
     """A written table.
 
     ``keys`` are the non-null columns by which an upsert replaces rows; a key may have many rows.
-    ``dated_by`` names a timestamp whose hour is stored beside it, so that a read of a few hours
+    ``located_by`` names a column whose slot is stored beside it, so that a read of a few slots
     skips the other row groups.
 
     A stream passes its micro-batch number as ``batch``. A write whose number is already committed
@@ -48,9 +53,8 @@ class OutputTable:
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
-    file_format: str = "parquet"
     partition_by: Sequence[str] = ()
-    dated_by: str | None = None
+    located_by: str | None = None
     rows_per_file: int | None = None
 
     @classmethod
@@ -62,11 +66,11 @@ class OutputTable:
         return self._last_commit(before_batch) is not None
 
     def read(
-        self, before_batch: int | None = None, hours: Sequence[int] | None = None
+        self, before_batch: int | None = None, slots: Sequence[int] | None = None
     ) -> DataFrame:
-        """The current rows, or those from before a micro-batch; all, or of some epoch hours."""
+        """The current rows, or those from before a micro-batch; all, or of some slots."""
         commit = self._required_commit(before_batch)
-        return self._merged(commit, commit["live"], hours)
+        return self._merged(commit, commit["live"], slots)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> OutputTable:
         """Make ``rows`` the whole table."""
@@ -97,8 +101,9 @@ class OutputTable:
         kept, merged = commit["live"][:keep], commit["live"][keep:]
         withdrawn = [self._withdrawn(commit, part) for part in merged if part["withdraws"]]
         rows = self._merged(commit, merged, None)
-        if self.dated_by:
-            rows = rows.repartitionByRange(self.dated_by).sortWithinPartitions(self.dated_by)
+        if self.located_by:
+            slot = slot_of(rows, self.located_by)
+            rows = rows.repartitionByRange(slot, self.located_by).sortWithinPartitions(slot)
         else:
             rows = rows.hint("rebalance", *self.partition_by)
         self._write(
@@ -146,11 +151,14 @@ class OutputTable:
         used = map(_number, Location(self.spark, self.path).children())
         name = f"v{max(used, default=0) + 1:06d}"
         folder = f"{self.path}/{name}"
-        stored = rows.withColumn(_HOUR, epoch_hour(F.col(self.dated_by))) if self.dated_by else rows
-        writer = stored.write.options(**_FORMAT_OPTIONS[self.file_format])
+        writer = rows.write
+        if self.located_by:
+            writer = rows.withColumn(_SLOT, slot_of(rows, self.located_by)).write
+            writer = writer.option(f"parquet.bloom.filter.enabled#{_SLOT}", True)
+            writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
         if self.rows_per_file:
             writer = writer.option("maxRecordsPerFile", self.rows_per_file)
-        writer.save(folder, self.file_format, partitionBy=list(self.partition_by))
+        writer.parquet(folder, partitionBy=list(self.partition_by))
         if withdraw is not None:
             withdraw.select(*self.keys).write.parquet(folder + _WITHDRAWN)
         commit = {
@@ -158,16 +166,15 @@ class OutputTable:
             "live": [*live, {"name": name, "withdraws": withdraw is not None}],
             "schema": rows.schema.jsonValue(),
             "layout": {
-                field: getattr(self, field)
-                for field in ("keys", "file_format", "partition_by", "dated_by")
+                field: getattr(self, field) for field in ("keys", "partition_by", "located_by")
             },
         }
         Location(self.spark, f"{folder}/_commit.json").create_text(json.dumps(commit))
         return commit["live"]
 
-    def _merged(self, commit: dict, parts: list[dict], hours: Sequence[int] | None) -> DataFrame:
+    def _merged(self, commit: dict, parts: list[dict], slots: Sequence[int] | None) -> DataFrame:
         """The rows of ``parts``, less those whose key a later part writes or withdraws."""
-        rows = [self._rows(commit, part, hours) for part in parts]
+        rows = [self._rows(commit, part, slots) for part in parts]
         if not self.keys or len(parts) == 1:
             return union_all(rows)
         rows = [frame.withColumn("_part", F.lit(age)) for age, frame in enumerate(rows)]
@@ -185,16 +192,15 @@ class OutputTable:
             .select(*StructType.fromJson(commit["schema"]).names)
         )
 
-    def _rows(self, commit: dict, part: dict, hours: Sequence[int] | None) -> DataFrame:
+    def _rows(self, commit: dict, part: dict, slots: Sequence[int] | None) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
         columns = schema.fieldNames()
-        reader = self.spark.read.options(**_FORMAT_OPTIONS[self.file_format])
         folder = f"{self.path}/{part['name']}"
-        if not (hours and self.dated_by):
-            return reader.load(folder, self.file_format, schema).select(*columns)
-        rows = reader.load(folder, self.file_format, schema.add(_HOUR, "long"))
-        listed = ", ".join(f"{hour:d}" for hour in hours)
-        return rows.where(f"{_HOUR} IN ({listed})").select(*columns)
+        if slots is None or not self.located_by:
+            return self.spark.read.schema(schema).parquet(folder).select(*columns)
+        rows = self.spark.read.schema(schema.add(_SLOT, "long")).parquet(folder)
+        listed = ", ".join(f"{slot:d}L" for slot in slots)
+        return rows.where(f"{_SLOT} IN ({listed})" if slots else "false").select(*columns)
 
     def _withdrawn(self, commit: dict, part: dict) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])

@@ -51,3 +51,14 @@ TABLE_SCHEMAS = {
         term string, frequency bigint, is_stopword boolean, polarity double, is_piece boolean""",
     "pages": "page_id bigint, url string, html string",
 }
+
+# The columns without which a stream cannot place a row.
+REQUIRED_COLUMNS = {
+    "upload_messages": ["delivery_id", "received_at"],
+    "work_messages": ["delivery_id", "queue_name", "received_at"],
+    "status_updates": ["update_id", "business_id", "upload_timestamp", "new_status", "updated_at"],
+    "raw_sales_rows": ["business_id", "upload_timestamp", "row_no", "file_name"],
+    "business_notes": ["doc_id", "business_id", "upload_timestamp"],
+    "tagged_chunks": ["chunk_id", "business_id", "upload_timestamp", "batch_id"],
+    "search_entries": ["entry_id", "business_id", "indexed_at"],
+}

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerloom.conventions import UPLOAD_KEY
+from ledgerloom.sources.json_folders import JsonFiles, Mailbox
 from ledgerloom.sources.outputs import OutputFolder, OutputTable
 
 
 def per_upload(output: OutputFolder, name: str) -> OutputTable:
     """A table in which loading an upload again replaces all of its rows."""
-    return output.table(name, UPLOAD_KEY, dated_by="upload_timestamp")
+    return output.table(name, UPLOAD_KEY, located_by="upload_timestamp")
 
 
 def registry(output: OutputFolder, initial_rows: DataFrame) -> OutputTable:
@@ -19,11 +20,8 @@ def registry(output: OutputFolder, initial_rows: DataFrame) -> OutputTable:
     return table if table.exists() else table.replace(initial_rows)
 
 
-def work_messages(output: OutputFolder) -> OutputTable:
-    """One JSON message per routed file, in one folder per route."""
-    return output.table(
-        "work_messages", ["company", "event_time"], file_format="json", partition_by=["route"]
-    )
+def work_messages(output: OutputFolder) -> Mailbox:
+    return Mailbox(output.spark, f"{output.path}/work_messages")
 
 
 def rejected_notifications(output: OutputFolder) -> OutputTable:
@@ -34,6 +32,5 @@ def rejected_messages(output: OutputFolder) -> OutputTable:
     return output.table("rejected_messages", ["delivery_id"])
 
 
-def noise_profiles(output: OutputFolder) -> OutputTable:
-    """One JSON object per business."""
-    return output.table("noise_profiles", ["business_id"], file_format="json")
+def noise_profiles(output: OutputFolder) -> JsonFiles:
+    return JsonFiles(output.spark, f"{output.path}/noise_profiles", "business_id")

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import all_present
+from ledgerloom.functions.json_values import is_json_object
+from ledgerloom.session import cached
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.inputs import read_table, table_path
 from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.sources.schemas import TABLE_SCHEMAS
+from ledgerloom.sources.schemas import REQUIRED_COLUMNS, TABLE_SCHEMAS
 
 BatchHandler = Callable[[DataFrame, int | None], None]
 
@@ -35,34 +38,47 @@ class Feed:
     interval: str | None = None
     replay_batches: int = 3
 
-    def rows(self, output: OutputFolder, data_dir: str, table: str) -> DataFrame:
-        """The streaming rows, in the declared schema of ``table``."""
+    def consume(
+        self,
+        output: OutputFolder,
+        data_dir: str,
+        table: str,
+        handle: BatchHandler,
+        unused: Sequence[str] = (),
+    ) -> None:
+        """Call ``handle`` with the rows and the number of each micro-batch.
+
+        The rows have the declared schema of ``table``, less the ``unused`` columns. A JSON line
+        that is no such row goes to ``unreadable_lines``. The stream resumes from the progress that
+        it has saved in ``output``. If nothing has ever arrived, ``handle`` is called once without
+        rows, so that its tables exist.
+        """
         feed = self if self.folder else self._replay(output, data_dir, table)
-        return output.spark.readStream.load(
-            feed.folder,
-            feed.file_format,
-            TABLE_SCHEMAS[table],
-            maxFilesPerTrigger=feed.files_per_batch,
-            timeZone="UTC",
-            mode="FAILFAST",
-        )
+        reader = output.spark.readStream.option("maxFilesPerTrigger", feed.files_per_batch)
 
-    def run(self, writer: DataStreamWriter, output: OutputFolder) -> None:
-        """Run a stream, resuming from the progress that it has saved in ``output``."""
+        def handle_lines(lines: DataFrame, batch: int | None) -> None:
+            with cached(_parsed(lines, table)) as parsed:
+                is_row = F.col("reason").isNull()
+                output.table("unreadable_lines").append(parsed.where(~is_row).drop("row"), batch)
+                handle(parsed.where(is_row).select("row.*").drop(*unused), batch)
+
+        if feed.file_format == "json":
+            lines = reader.text(feed.folder).select("value", "_metadata.file_path")
+            self._run(lines, handle_lines, output)
+        else:
+            rows = reader.schema(TABLE_SCHEMAS[table]).parquet(feed.folder)
+            self._run(rows.drop(*unused), handle, output)
+
+    def _run(self, rows: DataFrame, handle: BatchHandler, output: OutputFolder) -> None:
+        progress = f"{output.path}/{_PROGRESS}"
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{output.path}/{_PROGRESS}")
+        writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
+        query = writer.start(checkpointLocation=progress)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-    def consume(self, rows: DataFrame, handle: BatchHandler, output: OutputFolder) -> None:
-        """Call ``handle`` with the rows and the number of each micro-batch.
-
-        If nothing has ever arrived, it is called once without rows, so that its tables exist.
-        """
-        self.run(rows.writeStream.foreachBatch(handle), output)
-        if not Location(output.spark, f"{output.path}/{_PROGRESS}/commits").children():
+        if not Location(output.spark, f"{progress}/commits").children():
             handle(output.spark.createDataFrame([], rows.schema), None)
 
     def _replay(self, output: OutputFolder, data_dir: str, table: str) -> Feed:
@@ -75,3 +91,25 @@ class Feed:
                 replace(copy, rows_per_file=math.ceil(rows.count() / slices)).replace(rows)
             rows, (folder,) = copy.read(), copy.live_folders()
         return Feed(folder, files_per_batch=math.ceil(len(rows.inputFiles()) / self.replay_batches))
+
+
+def _parsed(lines: DataFrame, table: str) -> DataFrame:
+    """Each line that is not blank as a ``row``, or else its ``payload`` and the ``reason``."""
+    line, row = F.make_valid_utf8("value"), F.col("row")
+    options = {"timeZone": "UTC", "columnNameOfCorruptRecord": "_mistyped"}
+    reason = (
+        F.when(~is_json_object(line), "not_a_json_object")
+        .when(row["_mistyped"].isNotNull(), "wrong_type")
+        .when(~all_present(row[name] for name in REQUIRED_COLUMNS[table]), "missing_fields")
+    )
+    return (
+        lines.where(F.trim("value") != "")
+        .withColumn("row", F.from_json(line, f"{TABLE_SCHEMAS[table]}, _mistyped string", options))
+        .withColumn("reason", reason)
+        .select(
+            "file_path",
+            F.when(F.col("reason").isNotNull(), line).alias("payload"),
+            "reason",
+            row.dropFields("_mistyped").alias("row"),
+        )
+    )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +14,10 @@ from ledgerloom.operators.notifications import parse_notifications, with_file_me
 from ledgerloom.operators.registry import UPDATE_ORDER, latest_updates
 from ledgerloom.session import cached, checkpointed, run_together
 from ledgerloom.sources import service_tables
+from ledgerloom.sources.history import History, merge_winners
 from ledgerloom.sources.inputs import read_table
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.streaming.feeds import Feed
-from ledgerloom.streaming.history import UploadHistory, merge_winners
 
 
 def stream_route_uploads(
@@ -32,10 +35,13 @@ def stream_route_uploads(
     """
     output = OutputFolder(spark, output_dir)
     registry = service_tables.per_upload(output, "registry")
+    mailbox, batches_run = service_tables.work_messages(output), count()
 
-    def route(records: DataFrame, batch: int | None) -> None:
-        with cached(records):
-            files = merge_winners(
+    def route(messages: DataFrame, batch: int | None) -> None:
+        # Only the first batch after a start can be a replay, with some of its messages sent.
+        post = partial(mailbox.add, revision=batch) if next(batches_run) else mailbox.send
+        with cached(with_file_metadata(parse_notifications(messages))) as records:
+            files, _ = merge_winners(
                 registry,
                 batch,
                 routing.notified_files(records),
@@ -44,18 +50,16 @@ def stream_route_uploads(
                 notifications=F.sum("notifications"),
             )
             routed = routing.with_route(files, size_threshold)
-            news = routing.as_work_messages(routed.where(F.col("change").isNotNull()))
-            void = routing.unrouted_keys(routed.where(F.col("change") == "corrected"))
+            news = routed.where("change = 'corrected' OR change = 'new' AND route IS NOT NULL")
             failures = routing.routing_failures(records, size_threshold)
             run_together(
                 spark,
                 lambda: registry.upsert(routed.drop("change"), batch),
                 lambda: service_tables.rejected_notifications(output).upsert(failures, batch),
-                lambda: service_tables.work_messages(output).upsert(news, batch, withdraw=void),
+                lambda: post(routing.as_work_messages(news)),
             )
 
-    messages = feed.rows(output, data_dir, "upload_messages").drop("message_attributes")
-    feed.consume(with_file_metadata(parse_notifications(messages)), route, output)
+    feed.consume(output, data_dir, "upload_messages", route, unused=["message_attributes"])
     return registry.read().select(
         *UPLOAD_KEY, "s3_key", "file_size", "status", "route", "notifications"
     )
@@ -76,12 +80,12 @@ def stream_file_status(
     }
     initial = read_table(spark, data_dir, "file_registry").withColumns(untouched)
     registry = service_tables.registry(output, initial)
-    applied = output.table("applied_updates", dated_by="upload_timestamp")
-    unmatched = output.table("unmatched_updates", dated_by="upload_timestamp")
+    applied = output.table("applied_updates", located_by="upload_timestamp")
+    unmatched = output.table("unmatched_updates", located_by="upload_timestamp")
 
     def merge(updates: DataFrame, batch: int | None) -> None:
         updates = checkpointed(updates.distinct())
-        history = UploadHistory(updates.select(*UPLOAD_KEY).distinct(), batch)
+        history = History(updates.select(*UPLOAD_KEY).distinct(), batch)
         seen = history.of(applied, like=updates).union(history.of(unmatched, like=updates))
         files, fresh = run_together(
             spark,
@@ -95,7 +99,7 @@ def stream_file_status(
             lambda: unmatched.append(fresh.join(files, UPLOAD_KEY, "left_anti"), batch),
         )
 
-    feed.consume(feed.rows(output, data_dir, "status_updates"), merge, output)
+    feed.consume(output, data_dir, "status_updates", merge)
     return registry.read().select(*UPLOAD_KEY, "status", "updated_at", "updates")
 
 

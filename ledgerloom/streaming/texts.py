@@ -8,42 +8,50 @@ from pyspark.sql import functions as F
 from ledgerloom.conventions import INDEX_DIMENSION, UPLOAD_KEY
 from ledgerloom.operators import noise
 from ledgerloom.operators.chunking import clean_chunks
+from ledgerloom.operators.cleaning import Cleaning
 from ledgerloom.operators.relational import join_hot_keys
 from ledgerloom.operators.text_search import HITS, ranked_hits
 from ledgerloom.operators.vector_search import VectorSearch, nearest_entries
 from ledgerloom.session import checkpointed, run_together
 from ledgerloom.sources import service_tables
+from ledgerloom.sources.history import History, before_batch
 from ledgerloom.sources.inputs import read_table
+from ledgerloom.sources.json_folders import JsonFiles
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.streaming.feeds import Feed
-from ledgerloom.streaming.history import UploadHistory, before_batch
+
+_PROFILE_SCHEMA = """
+    business_id string, last_updated timestamp, chunks bigint, noise_words array<string>"""
 
 
 def stream_index_notes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = Feed(),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Clean, chunk and hash notes as they arrive, and return the chunks.
 
-    The work needs no memory of earlier notes, so Spark's own file sink appends each chunk exactly
-    once to the Parquet folder ``note_chunks``.
+    The work needs no memory of earlier notes. Each chunk is appended once to ``note_chunks``.
     """
     output = OutputFolder(spark, output_dir)
-    folder = f"{output.path}/note_chunks"
-    chunks = clean_chunks(feed.rows(output, data_dir, "business_notes")).drop("chunk_text")
-    feed.run(chunks.writeStream.format("parquet").option("path", folder), output)
-    return (
-        spark.read.schema(chunks.schema)
-        .parquet(folder)
-        .select(
-            "doc_id",
-            "batch_id",
-            "business_id",
-            "business_region",
-            "subscription_type",
-            "data_type",
-            F.size("sentences").alias("sentence_count"),
-            "text_hash",
-        )
+    chunks = output.table("note_chunks")
+
+    def index(notes: DataFrame, batch: int | None) -> None:
+        chunks.append(clean_chunks(notes, cleaning).drop("chunk_text"), batch)
+
+    feed.consume(output, data_dir, "business_notes", index)
+    return chunks.read().select(
+        "doc_id",
+        "batch_id",
+        "business_id",
+        "business_region",
+        "subscription_type",
+        "data_type",
+        F.size("sentences").alias("sentence_count"),
+        "text_hash",
     )
 
 
@@ -52,37 +60,39 @@ def stream_noise_profiles(
 ) -> DataFrame:
     """Keep each business's noise profile that of its newest text file, and return the profiles.
 
-    Keeps ``noise_profiles`` as JSON, and in ``word_tallies`` the counts of each business's newest
-    file, to which its later chunks are added.
+    Keeps one JSON file per business in ``noise_profiles``, and in ``word_tallies`` the counts of
+    its newest file, to which its later chunks are added.
     """
     output = OutputFolder(spark, output_dir)
     profiles = service_tables.noise_profiles(output)
-    tallies = output.table("word_tallies", ["business_id"], dated_by="upload_timestamp")
+    tallies = output.table("word_tallies", ["business_id"], located_by="upload_timestamp")
 
     def refresh(chunks: DataFrame, batch: int | None) -> None:
-        uploads = chunks.select("business_id", F.col("upload_timestamp").alias("last_updated"))
-        newest = checkpointed(
-            uploads.withColumn("upload_timestamp", F.col("last_updated"))
-            .unionByName(before_batch(profiles, batch, like=uploads), allowMissingColumns=True)
-            .groupBy("business_id")
-            .agg(*(F.max(name).alias(name) for name in ("upload_timestamp", "last_updated")))
-            .where(F.col("upload_timestamp") == F.col("last_updated"))
-        )
-        current_chunks = join_hot_keys(chunks, newest, UPLOAD_KEY, "left_semi")
+        history = History(newest_uploads(chunks, profiles), batch)
+        current_chunks = join_hot_keys(chunks, history.arrived, UPLOAD_KEY, "left_semi")
         added = noise.word_tallies(current_chunks, UPLOAD_KEY)
-        earlier = UploadHistory(newest, batch).of(tallies, like=added)
+        earlier = history.of(tallies, like=added)
         counted = checkpointed(noise.merge_tallies(added.union(earlier), UPLOAD_KEY))
-        profiled = noise.noise_words(counted, UPLOAD_KEY)
         run_together(
             spark,
             lambda: tallies.upsert(counted, batch),
-            lambda: profiles.upsert(
-                profiled.withColumnRenamed("upload_timestamp", "last_updated"), batch
-            ),
+            lambda: profiles.write(noise.upload_profiles(counted)),
         )
 
-    feed.consume(feed.rows(output, data_dir, "tagged_chunks").drop("sentences"), refresh, output)
-    return profiles.read()
+    feed.consume(output, data_dir, "tagged_chunks", refresh, unused=["sentences"])
+    return profiles.read(_PROFILE_SCHEMA)
+
+
+def newest_uploads(chunks: DataFrame, profiles: JsonFiles) -> DataFrame:
+    """Each business's newest upload among the chunks, unless its profile is of a newer one."""
+    newest = checkpointed(
+        chunks.groupBy("business_id").agg(F.max("upload_timestamp").alias("upload_timestamp"))
+    )
+    return (
+        newest.join(profiles.look_up(newest, _PROFILE_SCHEMA), "business_id", "left")
+        .where("last_updated IS NULL OR upload_timestamp >= last_updated")
+        .select(*UPLOAD_KEY)
+    )
 
 
 def stream_search_results(
@@ -108,6 +118,6 @@ def stream_search_results(
         contenders = found.union(before_batch(current, batch, like=found))
         current.replace(ranked_hits(contenders, [F.desc("score")], k), batch)
 
-    entries = search.usable_entries(feed.rows(output, data_dir, "search_entries"))
-    feed.consume(entries, compete, output)
+    texts = ["sentences", "sentiment_analysis", "indexed_metadata"]
+    feed.consume(output, data_dir, "search_entries", compete, unused=texts)
     return current.read()

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.conventions import ROW_KEY, UPLOAD_KEY
-from ledgerloom.operators import processors, sales
+from ledgerloom.conventions import ROW_KEY, SKIPPED, SNAPSHOT_TIME, UPLOAD_KEY
+from ledgerloom.functions.columns import or_empty
+from ledgerloom.operators import noise, processors, sales
+from ledgerloom.operators.cleaning import Cleaning
 from ledgerloom.operators.dead_letters import RETENTION_DAYS, dead_letters
-from ledgerloom.operators.relational import broadcast_if_small, join_hot_keys
-from ledgerloom.operators.storage import versions_named_by
+from ledgerloom.operators.documents import Indexing
+from ledgerloom.operators.routing import WORKER_ROUTES
 from ledgerloom.operators.work_messages import (
     DELIVERY_ORDER,
     MESSAGE_FIELDS,
@@ -17,12 +22,16 @@ from ledgerloom.operators.work_messages import (
     check_work_messages,
     invalid_messages,
 )
+from ledgerloom.plans.learning import choose_annotator
+from ledgerloom.plans.loading import Load, document_loader, load_other_csv, load_sales
 from ledgerloom.session import cached, checkpointed, run_together
 from ledgerloom.sources import service_tables
-from ledgerloom.sources.inputs import StoreFormat, read_store
+from ledgerloom.sources.history import History, merge_winners
+from ledgerloom.sources.inputs import read_table
 from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.stores import StoreFormat, open_store
 from ledgerloom.streaming.feeds import Feed
-from ledgerloom.streaming.history import UploadHistory, before_batch, merge_winners
+from ledgerloom.streaming.texts import newest_uploads
 
 
 def stream_worker_queue(
@@ -38,39 +47,70 @@ def stream_worker_queue(
 
     A file is loaded again only if a later message says something else about it, and then its old
     rows go. Keeps ``sales_records``, ``file_outcomes``, ``announced_files``, and the quarantines
-    ``rejected_messages`` and ``rejected_sales_rows``.
+    ``rejected_messages``, ``rejected_files`` and ``rejected_sales_rows``.
     """
     output = OutputFolder(spark, output_dir)
-    bad_messages = service_tables.rejected_messages(output)
-    announced, records, rejects, outcomes = (
-        service_tables.per_upload(output, name)
-        for name in ("announced_files", "sales_records", "rejected_sales_rows", "file_outcomes")
-    )
+    objects = open_store(spark, data_dir, store, store_format)
 
-    def work(checked: DataFrame, batch: int | None) -> None:
-        checked = checkpointed(checked)
-        winners = merge_winners(
-            announced, batch, announced_files(checked), DELIVERY_ORDER, MESSAGE_FIELDS.values()
+    def work(load: Load, files: DataFrame) -> None:
+        load.record(load.process(files.where(processors.is_sales_csv()), objects, load_sales))
+
+    _consume_announcements(feed, output, data_dir, work)
+    outcomes = output.read("file_outcomes")
+    return outcomes.select(*UPLOAD_KEY, "status", "error_code", "rows_read", "rows_stored")
+
+
+def stream_announced_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = Feed(),
+    store: str | None = None,
+    store_format: StoreFormat = "parquet",
+    cleaning: Cleaning = Cleaning(),
+    models: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Run all workers on the queue, and return where each announced file's rows went.
+
+    CSV files go to ``sales_records``, ``inventory`` or ``marketing``. Text files are cut into
+    subword chunks and become searchable ``text_documents``, and a business's newest one gives its
+    file in ``noise_profiles``. A later message that says something else replaces all that its file
+    had stored. Also keeps the ``registry`` and the other tables of ``stream_worker_queue``.
+    """
+    output = OutputFolder(spark, output_dir)
+    objects = open_store(spark, data_dir, store, store_format)
+    lexicon = read_table(spark, data_dir, "word_lexicon")
+    annotator = choose_annotator(spark, models)
+    known = read_table(spark, data_dir, "file_registry").withColumn("first_status", F.col("status"))
+    registry = service_tables.registry(output, known)
+    profiles = service_tables.noise_profiles(output)
+
+    def profile(chunks: DataFrame) -> None:
+        newest = chunks.join(newest_uploads(chunks, profiles), UPLOAD_KEY, "left_semi")
+        profiles.write(noise.upload_profiles(noise.word_tallies(newest, UPLOAD_KEY)))
+
+    indexing = Indexing(lexicon, cleaning, subwords=True, annotator=annotator, now=now)
+    loaders = [load_sales, load_other_csv, document_loader(indexing, profile)]
+
+    def work(load: Load, files: DataFrame) -> None:
+        outcomes = load.process(files, objects, *loaders)
+        ending = F.nullif("status", F.lit(SKIPPED)).alias("ending")
+        history = History(outcomes.select(*UPLOAD_KEY, ending), load.batch)
+        # A skipped file goes back to its first status, in case an earlier message had changed it.
+        restated = (
+            history.of(registry, like=known)
+            .join(history.arrived, UPLOAD_KEY)
+            .withColumn("status", F.coalesce("ending", "first_status"))
+            .select(*known.columns)
+        )
+        run_together(
+            spark, lambda: load.record(outcomes), lambda: registry.upsert(restated, load.batch)
         )
-        outdated = winners.where(F.col("change") == "corrected")
-        files = winners.where(F.col("change").isNotNull() & processors.is_sales_csv())
-        objects = versions_named_by(files, read_store(spark, data_dir, store, store_format))
-        with (
-            cached(processors.fetch_files(files, objects)) as fetched,
-            cached(processors.process_sales(fetched)) as rows,
-        ):
-            run_together(
-                spark,
-                lambda: records.upsert(sales.sales_records(rows), batch, outdated),
-                lambda: rejects.upsert(sales.rejected_rows(rows, "s3_key"), batch, outdated),
-                lambda: announced.upsert(winners.drop("change"), batch),
-                lambda: bad_messages.upsert(invalid_messages(checked), batch),
-            )
-            ended = processors.file_outcomes(files, fetched, sales.row_counts(rows))
-            outcomes.upsert(ended.select(*processors.OUTCOME_COLUMNS), batch, outdated)
 
-    feed.consume(check_work_messages(feed.rows(output, data_dir, "work_messages")), work, output)
-    return outcomes.read().select(*UPLOAD_KEY, "status", "error_code", "rows_read", "rows_stored")
+    _consume_announcements(feed, output, data_dir, work)
+    return _destinations(output)
 
 
 def stream_load_sales(
@@ -81,12 +121,12 @@ def stream_load_sales(
     Keeps ``sales_records``, ``rejected_sales_rows`` and ``upload_outcomes``.
     """
     output = OutputFolder(spark, output_dir)
-    records = output.table("sales_records", dated_by="upload_timestamp")
-    rejects = output.table("rejected_sales_rows", dated_by="upload_timestamp")
+    records = output.table("sales_records", located_by="upload_timestamp")
+    rejects = output.table("rejected_sales_rows", located_by="upload_timestamp")
     outcomes = service_tables.per_upload(output, "upload_outcomes")
 
     def load(rows: DataFrame, batch: int | None) -> None:
-        history = UploadHistory(checkpointed(rows.select(*UPLOAD_KEY).distinct()), batch)
+        history = History(rows.select(*UPLOAD_KEY).distinct(), batch)
         keys = rows.select(*ROW_KEY)
         seen = history.of(records, like=keys).union(history.of(rejects, like=keys))
         unseen = rows.distinct().join(seen, ROW_KEY, "left_anti")
@@ -105,7 +145,7 @@ def stream_load_sales(
                 lambda: outcomes.upsert(totals.withColumn("status", sales.load_status()), batch),
             )
 
-    feed.consume(feed.rows(output, data_dir, "raw_sales_rows"), load, output)
+    feed.consume(output, data_dir, "raw_sales_rows", load)
     return outcomes.read().select(
         *UPLOAD_KEY, "rows_stored", "rows_skipped", "rows_failed", "total_sales", "status"
     )
@@ -121,18 +161,65 @@ def stream_dead_letters(
     """
     output = OutputFolder(spark, output_dir)
     message_key = ["queue_name", "message_id"]
-    quarantine, dead = output.table("failed_deliveries"), output.table("dead_letters", message_key)
-
-    def bury(failed: DataFrame, batch: int | None) -> None:
-        failed = checkpointed(failed)
-        failing = broadcast_if_small(failed.select(*message_key).distinct())
-        quarantined = before_batch(quarantine, batch, like=failed)
-        earlier = join_hot_keys(quarantined, failing, message_key, "left_semi")
-        letters = dead_letters(failed.unionByName(earlier), "queue_name", RETENTION_DAYS["work"])
+    quarantine = output.table("failed_deliveries", located_by="message_id")
+    dead = output.table("dead_letters", message_key)
+
+    def bury(messages: DataFrame, batch: int | None) -> None:
+        failed = checkpointed(invalid_messages(check_work_messages(messages)))
+        history = History(failed.select(*message_key).dropna().distinct(), batch, message_key)
+        failures = failed.union(history.of(quarantine, like=failed))
+        letters = dead_letters(failures, "queue_name", RETENTION_DAYS["work"])
         run_together(
             spark, lambda: quarantine.append(failed, batch), lambda: dead.upsert(letters, batch)
         )
 
-    checked = check_work_messages(feed.rows(output, data_dir, "work_messages"))
-    feed.consume(invalid_messages(checked), bury, output)
+    feed.consume(output, data_dir, "work_messages", bury)
     return dead.read().drop("delivery_id")
+
+
+def _consume_announcements(
+    feed: Feed, output: OutputFolder, data_dir: str, work: Callable[[Load, DataFrame], None]
+) -> None:
+    """Call ``work`` with the files about which a micro-batch of work messages says anything new."""
+    announced = service_tables.per_upload(output, "announced_files")
+    bad_messages = service_tables.rejected_messages(output)
+
+    def accept(messages: DataFrame, batch: int | None) -> None:
+        checked = checkpointed(check_work_messages(messages))
+        winners, corrected = merge_winners(
+            announced, batch, announced_files(checked), DELIVERY_ORDER, MESSAGE_FIELDS.values()
+        )
+        run_together(
+            output.spark,
+            lambda: work(Load(output, corrected, batch), winners.where(F.isnotnull("change"))),
+            lambda: announced.upsert(winners.drop("change"), batch),
+            lambda: bad_messages.upsert(invalid_messages(checked), batch),
+        )
+
+    feed.consume(output, data_dir, "work_messages", accept)
+
+
+def _destinations(output: OutputFolder) -> DataFrame:
+    """Each file's outcome, the table that has its rows, and the hashes of its chunks."""
+    in_order = F.sort_array(F.collect_list(F.struct("batch_id", "text_hash")))["text_hash"]
+    hashes = output.read("text_documents").groupBy(*UPLOAD_KEY).agg(in_order.alias("hashes"))
+    target = (
+        F.when(F.col("error_code").isNotNull(), None)
+        .when(processors.is_text(), "documents")
+        .when(F.col("data_type").isin(WORKER_ROUTES), F.col("data_type"))
+    )
+    return (
+        output.read("announced_files")
+        .join(output.read("file_outcomes"), UPLOAD_KEY)
+        .join(hashes, UPLOAD_KEY, "left")
+        .select(
+            *UPLOAD_KEY,
+            "data_type",
+            "file_format",
+            "status",
+            "error_code",
+            target.alias("target"),
+            F.when(target.isNull(), 0).otherwise(F.col("rows_stored")).alias("records_stored"),
+            or_empty("hashes").alias("text_hashes"),
+        )
+    )

@@ -3,10 +3,10 @@ import csv
 import io
 from functools import cache
 
-from ledgerloom.operators.column_aliases import DECLARED_FIELDS
 from tests.expected import annotation, sales
+from tests.expected.dictionaries import FIELD_OF_HEADER
 from tests.expected.messages import UPLOAD, deliveries_of, key_fields, route_uploads
-from tests.expected.text import cleaned
+from tests.expected.text import cleaned, cleaned_and_masked
 from tests.support import grouped, key_of, pick, winners
 
 OBJECT = "bucket_name s3_key"
@@ -59,8 +59,7 @@ def csv_objects(objects, data_type):
 
 
 def field_of(data_type, header):
-    fields = DECLARED_FIELDS[data_type]
-    return next((f.name for f in fields if header.strip().lower() in (f.name, *f.synonyms)), None)
+    return FIELD_OF_HEADER[data_type].get(header.strip().lower())
 
 
 def list_storage_prefixes(tables):
@@ -110,7 +109,7 @@ def decode_text_files(tables):
 
 
 def map_column_aliases(tables):
-    for data_type in DECLARED_FIELDS:
+    for data_type in FIELD_OF_HEADER:
         for stored in csv_objects(tables.stored_objects, data_type):
             header = (csv_lines(stored["content"]) or [[]])[0]
             fields = [field_of(data_type, cell) for cell in header]
@@ -171,7 +170,8 @@ def processed(tables, file):
     if error:
         return file | {"ending": "Failed"}
     if file["file_format"] == "txt":
-        file["chunks"] = annotation.windows(cleaned(decoded(content)[1])[0].split())
+        file["text"] = decoded(content)[1]
+        file["chunks"] = annotation.windows(cleaned(file["text"])[0].split())
         stored = len(file["chunks"])
     elif file["data_type"] == "sales":
         rows = [sales.checked(row) for row in sales_cells(content)]
@@ -227,3 +227,37 @@ def ingest_uploads_end_to_end(tables):
             status, error, stored = key_of(processed(tables, file), "ending error_code rows_stored")
         ending = {"status": status, "error_code": error, "records_stored": stored}
         yield pick(file, f"{UPLOAD} s3_key route") | ending
+
+
+def subword_chunks(tables, file, masked=False):
+    raw = file.get("text", "")
+    clean = cleaned_and_masked(raw) if masked else cleaned(raw)[0]
+    for window in annotation.subword_windows(tables, clean):
+        sentences = annotation.sentences_of(window["chunk_text"])
+        text = " ".join(sentences)
+        described = {"sentences": sentences, "text_hash": annotation.digest(text)}
+        yield file | window | described | annotation.sentiment_of(tables, text)
+
+
+def indexed_upload_chunks(tables):
+    """The chunks of routed text files, in the columns that depend on no model."""
+    context = "business_region subscription_type data_type"
+    text = "piece_count sentences text_hash polarity sentiment chunk_text"
+    for file in route_uploads(tables):
+        if file["status"] == "Routed" and file["file_size"] > 0:
+            for chunk in subword_chunks(tables, processed(tables, file), masked=True):
+                yield pick(chunk, f"{UPLOAD} batch_id {context} {text}")
+
+
+def run_batch_tier(tables):
+    for file in (processed(tables, f) for f in route_uploads(tables) if f["file_size"] > 2048):
+        if file["data_type"] not in ("sales", "inventory", "marketing"):
+            file |= dict(ending="Failed", error_code="UNRECOGNIZED_TYPE", rows=[], rows_stored=0)
+        rejected = [row["row_no"] for row in file["rows"] if row["reason"]]
+        yield pick(file, f"{UPLOAD} s3_key file_size data_type") | {
+            "status": file["ending"],
+            "error_code": file["error_code"],
+            "records_stored": file["rows_stored"],
+            "rows_rejected": len(rejected),
+            "last_rejected_row": max(rejected, default=None),
+        }

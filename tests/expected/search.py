@@ -1,6 +1,7 @@
 import math
 from collections import Counter, defaultdict
 from functools import cache
+from types import SimpleNamespace
 
 from ledgerloom.conventions import SNAPSHOT_TIME
 from tests.expected.annotation import UPLOAD, digest, metadata_of, runs, sentiment_of, text_of
@@ -226,6 +227,19 @@ def fuse_search_results(tables):
         yield from top_hits(hits[0], merged, lambda hit: -round(hit["score"], 12))
 
 
+def extend_search_index(tables):
+    old = [entry | {"entry_id": (0, entry["entry_id"])} for entry in tables.search_entries]
+    new = [
+        document | {"entry_id": (1, document["chunk_id"]), "indexed_metadata": document}
+        for document in build_search_documents(tables)
+    ]
+    enlarged = SimpleNamespace(search_entries=old + new, search_requests=tables.search_requests)
+    for hit in fuse_search_results(enlarged):
+        origin, doc_id = hit["entry_id"]
+        named = hit | {"origin": ("entry", "chunk")[origin], "doc_id": doc_id}
+        yield pick(named, "request_id hit_rank origin doc_id score retrievers")
+
+
 def business_top_keywords(tables):
     for (business,), entries in grouped(tables.search_entries, "business_id").items():
         scores = defaultdict(dict)

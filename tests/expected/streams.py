@@ -28,6 +28,23 @@ def stream_worker_queue(tables):
             yield pick(ended, f"{UPLOAD} status error_code rows_read rows_stored")
 
 
+def stream_announced_files(tables):
+    for file in files.worked_files(tables):
+        target, stored = None, 0
+        hashes = [chunk["text_hash"] for chunk in files.subword_chunks(tables, file)]
+        if "text" in file:
+            target, stored = "documents", len(hashes)
+        elif not file["error_code"] and file["data_type"] in ("sales", "inventory", "marketing"):
+            target, stored = key_of(file, "data_type rows_stored")
+        yield pick(file, f"{UPLOAD} data_type file_format") | {
+            "status": file["ending"],
+            "error_code": file["error_code"],
+            "target": target,
+            "records_stored": stored,
+            "text_hashes": hashes,
+        }
+
+
 def stream_load_sales(tables):
     for rows in grouped(sales.distinct_rows(tables), UPLOAD).values():
         total = sum((row["total_sales"] for row in sales.storable(rows)), 0.0)

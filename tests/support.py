@@ -1,6 +1,7 @@
 """Reading, writing and comparing small tables."""
 
 import io
+import json
 import math
 from collections import defaultdict
 from contextlib import redirect_stdout
@@ -72,12 +73,37 @@ def rows_from_sql(tables, statement):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def json_lines(folder):
+    """The lines of all JSON files below a folder, as any other program would find them."""
+    return [
+        json.loads(line) | {"folder": file.parent.name}
+        for file in Path(folder).rglob("*.json")
+        for line in file.read_bytes().splitlines()
+    ]
+
+
 def plan_of(frame):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 
 
+def rows_scanned(frame):
+    """Run a query, and count the rows that its scans had to read from files."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def pick(row, names):
     return {name: row[name] for name in names.split()}
 

@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom import cli
+from ledgerloom.sources.outputs import OutputFolder
 
 
 @pytest.fixture(autouse=True)
@@ -22,6 +23,12 @@ def test_feed_options_reach_a_stream(odd, tmp_path, output_dir, capsys):
     assert len(list(tmp_path.glob("output/progress/commits/[0-9]"))) == 2
 
 
+def test_cleaning_switches_reach_a_job(spark, odd, output_dir):
+    cli.main(["stream_index_notes", odd.path, "--output-dir", output_dir, "--mask-pii"])
+    stored = str(OutputFolder(spark, output_dir).read("note_chunks").collect())
+    assert "<TXN_ID>" in stored
+
+
 def test_a_model_is_named_by_its_import_path(odd, capsys):
     model = "ledgerloom.operators.annotation:baseline_annotator"
     cli.main(["annotate_with_model", odd.path, "--load-annotator", model, "--show", "1"])

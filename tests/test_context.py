@@ -33,3 +33,8 @@ def test_each_request_gets_its_own_passages_and_sales(spark, tables):
         assert context["sales_revenue"] == pytest.approx(sum(sold), abs=0.01)
         assert bool(context["products"]) == ("\nSales: " in context["prompt"]) == bool(sold)
         assert context["prompt"].endswith(" ".join((request["query_text"] or "").split()))
+
+
+def test_the_numbers_of_passages_and_products_can_be_chosen(spark, sample):
+    rows = rows_of(search.retrieve_context(spark, sample.path, passages=12, products=2))
+    assert [max(len(row[name]) for row in rows) for name in ("passages", "products")] == [12, 2]

@@ -52,6 +52,7 @@ JOBS = {
         workers.run_worker_queue,
         workers.load_sales_files,
         workers.ingest_uploads_end_to_end,
+        workers.run_batch_tier,
     ],
     expected_sales: [
         sales.clean_sales_rows,
@@ -106,6 +107,7 @@ JOBS = {
         search.search_facets,
         search.search_ranked_keywords,
         search.fuse_search_results,
+        search.extend_search_index,
         search.business_top_keywords,
         search.entity_sentiment_trend,
     ],

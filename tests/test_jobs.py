@@ -2,6 +2,7 @@
 
 import json
 import sys
+from itertools import compress
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +11,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from ledgerloom.conventions import SNAPSHOT_TIME
-from ledgerloom.operators.annotation import spacy_annotator
+from ledgerloom.operators.annotation import baseline_annotator, spacy_annotator
 from ledgerloom.plans import annotation, indexing, queues, registry, router, sales, store, workers
+from ledgerloom.sources import service_tables
 from ledgerloom.sources.inputs import read_table
 from ledgerloom.sources.outputs import OutputFolder
 from tests import awkward
@@ -21,7 +23,16 @@ from tests.expected import messages as expected_messages
 from tests.expected import registry as expected_registry
 from tests.expected import sales as expected_sales
 from tests.expected.messages import UPLOAD
-from tests.support import Tables, assert_same_rows, grouped, instant, key_of, plan_of, rows_of
+from tests.support import (
+    Tables,
+    assert_same_rows,
+    grouped,
+    instant,
+    json_lines,
+    key_of,
+    plan_of,
+    rows_of,
+)
 
 SALES_KEY = "guntur/pro/acme/sales/day book 100%.csv"
 NOTE_KEY = "guntur/pro/acme/marketing/note.txt"
@@ -61,8 +72,19 @@ def shop(spark, tmp_path):
 
 
 def all_tables(output):
-    names = sorted(folder.name for folder in Path(output.path).iterdir())
-    return {name: rows_of(output.read(name)) for name in names}
+    return {
+        folder.name: rows_of(output.read(folder.name))
+        if output.table(folder.name).exists()
+        else json_lines(folder)
+        for folder in sorted(Path(output.path).iterdir())
+    }
+
+
+def assert_same_tables(found, wanted):
+    found, wanted = all_tables(found), all_tables(wanted)
+    assert list(found) == list(wanted)
+    for name in wanted:
+        assert_same_rows(found[name], wanted[name])
 
 
 def statuses(rows):
@@ -77,7 +99,9 @@ def statuses(rows):
         (workers.run_worker_queue, 4),
         (workers.load_sales_files, 3),
         (workers.index_text_files, 2),
-        (workers.ingest_uploads_end_to_end, 11),
+        (workers.ingest_uploads_end_to_end, 10),
+        (workers.index_uploads_end_to_end, 6),
+        (workers.run_batch_tier, 5),
         (sales.load_sales_records, 1),
         (sales.upsert_sales_records, 3),
         (store.load_inventory_files, 1),
@@ -95,10 +119,49 @@ def test_a_stop_midway_and_a_rerun_leave_the_same_tables(
         job(spark, odd.path, troubled.path)
     job(spark, odd.path, troubled.path)
     assert_same_rows(job(spark, odd.path, troubled.path), result)
-    wanted, found = all_tables(smooth), all_tables(troubled)
-    assert list(found) == list(wanted)
-    for name in wanted:
-        assert_same_rows(found[name], wanted[name])
+    assert_same_tables(troubled, smooth)
+
+
+def test_two_sales_loads_leave_what_one_load_of_both_would(spark, odd, tmp_path, output):
+    rows, known = odd.raw_sales_rows, odd.file_registry
+    late = grouped(known[::2], UPLOAD)
+    is_late = [key_of(row, UPLOAD) in late for row in rows]
+    # Half the uploads are registered only after their first load, and then come again whole.
+    loads = [
+        (rows[::2], known[1::2]),
+        (rows[1::2] + list(compress(rows, is_late)), known),
+        ([rows[0] | {"business_id": "unrelated"}], known),
+    ]
+    for number, (some, registered) in enumerate(loads):
+        part = Tables.write(tmp_path / str(number), raw_sales_rows=some, file_registry=registered)
+        sales.load_sales_records(spark, part.path, output.path)
+
+    both = Tables.write(tmp_path / "both", raw_sales_rows=rows + loads[-1][0], file_registry=known)
+    at_once = OutputFolder(spark, tmp_path / "at once")
+    sales.load_sales_records(spark, both.path, at_once.path)
+    assert_same_tables(output, at_once)
+
+
+def test_a_chunk_whose_verdict_changes_leaves_its_table(spark, odd, tmp_path, output):
+    newer = [
+        older | {"response_id": -n, "embedded_at": instant(200), "embedding": [1.0] * (63 + n % 2)}
+        for n, older in enumerate(odd.text_vectors, 1)
+    ]
+    same = {name: getattr(odd, name) for name in ("tagged_chunks", "file_registry", "word_lexicon")}
+    later = Tables.write(tmp_path / "later", text_vectors=odd.text_vectors + newer, **same)
+    at_once = OutputFolder(spark, tmp_path / "at once")
+    for tables, folder in [(odd, output), (later, output), (later, at_once)]:
+        indexing.build_search_documents(spark, tables.path, folder.path)
+    assert_same_tables(output, at_once)
+
+
+def test_a_later_profile_replaces_the_earlier_file(spark, odd, output):
+    for day in (1, 2):
+        annotation.noise_profiles(spark, odd.path, output.path, now=instant(day))
+    profiles = json_lines(f"{output.path}/noise_profiles")
+    businesses = {chunk["business_id"] for chunk in odd.tagged_chunks}
+    assert sorted(profile["business_id"] for profile in profiles) == sorted(businesses)
+    assert {profile["last_updated"] for profile in profiles} == {"2025-01-03T00:00:00.000000Z"}
 
 
 def test_routing_errors_explain_themselves(spark, tables):
@@ -111,12 +174,22 @@ def test_routing_errors_explain_themselves(spark, tables):
 def test_the_router_keeps_other_files_and_fills_one_folder_per_route(spark, odd, output):
     routed = rows_of(router.route_uploads(spark, odd.path, output.path))
     assert statuses(rows_of(output.read("registry"))) == statuses(odd.file_registry + routed)
-    for (route,), files in grouped(routed, "route").items():
-        parts = Path(output.path).glob(f"work_messages/*/route={route}/*.json")
-        sent = [
-            json.loads(line)["s3_key"] for part in parts for line in part.read_bytes().splitlines()
-        ]
-        assert sorted(sent) == sorted(file["s3_key"] for file in files if route)
+    files_before = set(Path(output.path).glob("work_messages/route=*/*"))
+    router.route_uploads(spark, odd.path, output.path)
+    assert set(Path(output.path).glob("work_messages/route=*/*")) == files_before
+    sent = [key_of(line, "folder s3_key") for line in json_lines(f"{output.path}/work_messages")]
+    wanted = [(f"route={file['route']}", file["s3_key"]) for file in routed if file["route"]]
+    assert sorted(sent) == sorted(wanted)
+
+
+def test_a_changed_route_sends_a_correction_or_a_withdrawal(spark, odd, output):
+    router.route_uploads(spark, odd.path, output.path, size_threshold=0)
+    routed = rows_of(router.route_uploads(spark, odd.path, output.path))
+    current = service_tables.work_messages(output).read().select("s3_key", "route").collect()
+    wanted = [key_of(file, "s3_key route") for file in routed if file["route"]]
+    assert sorted(current) == sorted(wanted)
+    withdrawals = json_lines(f"{output.path}/work_messages/route=withdrawn")
+    assert {message["revision"] for message in withdrawals} == {1}
 
 
 def test_the_router_reads_envelopes(spark, odd, tmp_path, output):
@@ -157,8 +230,20 @@ def test_workers_take_the_routers_output_as_their_queue(spark, odd, output):
     assert statuses(ended) == {
         key_of(file, UPLOAD): expected_files.processed(odd, file)["ending"]
         for file in expected_messages.route_uploads(odd)
-        if file["route"] and file["file_size"] > 0
+        if file["status"] == "Routed" and file["file_size"] > 0
     }
+    routed = statuses(expected_messages.route_uploads(odd))
+    set_aside = [key for key, status in routed.items() if status == "BatchProcessing"]
+    registered = statuses(rows_of(output.read("registry")))
+    assert {registered[key] for key in set_aside} == {"BatchProcessing"}
+
+    workers_records = rows_of(output.read("sales_records"))
+    tier = rows_of(workers.run_batch_tier(spark, odd.path, output.path, queue=options["queue"]))
+    assert sorted(statuses(tier)) == sorted(set_aside)
+    changes = statuses(file for file in tier if file["status"] != "Skipped")
+    assert statuses(rows_of(output.read("registry"))) == registered | changes
+    all_records = rows_of(output.read("sales_records"))
+    assert all(record in all_records for record in workers_records)
 
 
 def test_workers_restate_registered_files_only(spark, sample, output):
@@ -183,12 +268,6 @@ def test_a_corrected_file_replaces_its_records_and_its_rejects(spark, shop, outp
     assert load() == [[1], []]
 
 
-def test_a_folder_of_files_is_listed_without_reading_it(spark, shop):
-    listing = store.list_storage_prefixes(spark, shop.path, **shop.options)
-    assert {row["prefix"]: row["objects"] for row in rows_of(listing)}["guntur/pro/acme/"] == 2
-    assert "content" not in plan_of(listing)
-
-
 def test_indexed_text_files(spark, tables, output):
     def is_noise(word):
         return expected_annotation.noise_reason(tables, expected_annotation.norm_of(word))
@@ -206,7 +285,7 @@ def test_indexed_text_files(spark, tables, output):
     assert_same_rows(rows, expected_files.index_text_files(tables))
     assert with_keywords >= 0.95 * len(rows)
     assert len(set(map(tuple, vectors.values()))) >= 0.95 * len(vectors)
-    assert output.read("noise_profiles").count() == len(grouped(rows, "business_id"))
+    assert len(json_lines(f"{output.path}/noise_profiles")) == len(grouped(rows, "business_id"))
     assert {row["indexed_at"] for row in rows_of(output.read("text_documents"))} == {SNAPSHOT_TIME}
 
 
@@ -235,8 +314,19 @@ def test_a_model_that_skips_a_text_fails_the_job(spark, odd):
         annotated.collect()
 
 
+def test_learned_entities_point_at_their_tokens(spark, sample):
+    labels = set()
+    for row in rows_of(annotation.annotate_with_model(spark, sample.path)):
+        for text, label, first, last in (entity.values() for entity in row["entities"]):
+            words = [token["word"] for token in row["tokens"][first - 1 : last]]
+            assert text.replace(" ", "") == "".join(words)
+            labels.add(label)
+    assert {"ORG", "PERSON", "PRODUCT", "GPE", "DATE", "MONEY"} <= labels
+
+
 def test_baseline_entities_point_at_their_tokens(spark, tables):
-    rows = rows_of(annotation.annotate_with_model(spark, tables.path))
+    options = {"load_annotator": baseline_annotator}
+    rows = rows_of(annotation.annotate_with_model(spark, tables.path, **options))
     labels = set()
     for row in rows:
         for text, label, first, last in (entity.values() for entity in row["entities"]):

@@ -5,11 +5,12 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
+from ledgerloom.learning import word_tagger
 from ledgerloom.plans import learning
 from ledgerloom.plans.learning import TRAINING_CUTOFF
 from tests.expected.annotation import text_of
 from tests.expected.search import usable
-from tests.support import Tables, assert_same_rows, grouped, key_of, rows_of
+from tests.support import Tables, assert_same_rows, grouped, instant, key_of, rows_of
 
 
 def held_out(tables):
@@ -121,3 +122,35 @@ def test_labels_of_newer_chunks_do_not_leak(spark, tables, tmp_path, job):
     ]
     without_labels = Tables.write(tmp_path, tagged_chunks=blinded)
     assert_same_rows(job(spark, without_labels.path), rows_of(job(spark, tables.path)))
+
+
+def old_and_new(folder, chunks):
+    """Each chunk once for training and once to be predicted."""
+    dated = (chunk | {"upload_timestamp": instant(day)} for day in (0, 100) for chunk in chunks)
+    return Tables.write(folder, tagged_chunks=(c | {"chunk_id": n} for n, c in enumerate(dated)))
+
+
+def test_every_label_can_be_predicted(spark, tmp_path):
+    def chunk(n):
+        tokens = [(f"first{n}", f"TAG{n}"), (f"last{n}", f"TAG{n + 40}")]
+        return {"tokens": tokens, "entities": [("", f"TYPE{n}", 1, 2)]}
+
+    tables = old_and_new(tmp_path, [chunk(n) for n in range(40)] * 3)
+    tags = learning.learn_pos_tags(spark, tables.path).select("word", "predicted_pos")
+    assert dict(tags.collect()) == dict(token for n in range(40) for token in chunk(n)["tokens"])
+    entities = learning.learn_named_entities(spark, tables.path).drop("chunk_id")
+    assert set(entities.collect()) == {(1, 2, f"TYPE{n}") for n in range(40)}
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_tags(spark, tables, monkeypatch):
+    broadcast = rows_of(learning.learn_pos_tags(spark, tables.path))
+    monkeypatch.setattr(word_tagger, "MOST_BROADCAST_WEIGHTS", 1)
+    assert_same_rows(learning.learn_pos_tags(spark, tables.path), broadcast)
+
+
+def test_a_term_seen_only_once_still_counts(spark, tmp_path):
+    reviews = {"splendid": "Positive", "dreadful": "Negative", "adequate": "Neutral"}
+    chunks = [{"sentences": [word], "reviewed_sentiment": label} for word, label in reviews.items()]
+    tables = old_and_new(tmp_path, chunks)
+    rows = rows_of(learning.learn_sentiment(spark, tables.path).orderBy("chunk_id"))
+    assert [row["predicted_sentiment"] for row in rows] == list(reviews.values())

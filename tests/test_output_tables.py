@@ -24,9 +24,8 @@ def contents(table, **options):
     return sorted(map(tuple, table.read(**options).collect()))
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "json"])
-def test_an_upsert_replaces_all_rows_of_its_keys(output, frame, file_format):
-    table = output.table("t", ["name"], file_format=file_format)
+def test_an_upsert_replaces_all_rows_of_its_keys(output, frame):
+    table = output.table("t", ["name"])
     table.upsert(frame(("a", 1), ("a", 2), ("b", 3), ("", 4), ("c", 5)))
     table.upsert(frame(("a", None), ("d", 6)), withdraw=frame(("c", 0), ("d", 0)))
     reopened = OutputTable.open(output.spark, table.path)
@@ -84,9 +83,9 @@ def test_replacing_deletes_nothing(output, frame):
 def test_a_read_of_some_hours_is_pushed_into_the_scan(spark, output):
     rows = spark.createDataFrame([(instant(1, -1),), (instant(1),), (instant(2),)], "at timestamp")
     hour = int(instant(1).timestamp()) // 3600
-    found = output.table("t", dated_by="at").append(rows).read(hours=[hour])
+    found = output.table("t", located_by="at").append(rows).read(slots=[hour])
     assert rows_of(found) == [{"at": instant(1)}]
-    assert f"EqualTo(epoch_hour,{hour})" in plan_of(found)
+    assert f"EqualTo(lookup_slot,{hour})" in plan_of(found)
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(output, frame):

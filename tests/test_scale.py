@@ -10,12 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom import cli, session
+from ledgerloom.functions.markup import strip_tags
 from ledgerloom.operators import (
     chunking,
     csv_files,
     lexicon,
     relational,
-    text_search,
+    search_index,
     vector_search,
 )
 from ledgerloom.plans import (
@@ -55,6 +56,16 @@ def configured(spark, settings):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def patience(spark, seconds):
+    timer = Timer(seconds, spark.sparkContext.cancelAllJobs)
+    timer.start()
+    try:
+        yield
+    finally:
+        timer.cancel()
+
+
 @pytest.fixture
 def lopsided(spark):
     """A third of the rows have key 0."""
@@ -109,7 +120,7 @@ def test_top_rows_are_cut_before_a_group_gathers(lopsided, k):
         (chunking, "MOST_BROADCAST_PIECES", annotation.chunk_subwords, expected_annotation),
         (vector_search, "MOST_BROADCAST_REQUESTS", search.knn_inner_product, expected_search),
         (vector_search, "MOST_BROADCAST_REQUESTS", search.knn_cosine_scoped, expected_search),
-        (text_search, "MOST_LISTED_TERMS", search.search_text_index, expected_search),
+        (search_index, "MOST_LISTED_TERMS", search.search_text_index, expected_search),
         (relational, "MOST_BROADCAST_BYTES", search.fuse_search_results, expected_search),
         (relational, "MOST_BROADCAST_BYTES", text.correct_spelling, expected_text),
         (relational, "MOST_BROADCAST_BYTES", workers.load_sales_files, expected_files),
@@ -151,13 +162,19 @@ def test_work_inside_a_very_long_chunk_is_not_quadratic(spark, odd, tmp_path, jo
         "tokens": [(word, "NOUN") for word in words],
         "entities": [(word, "ORG", number, number) for number, word in enumerate(words, 1)],
     }
-    tables = Tables.write(tmp_path, tagged_chunks=[chunk], word_lexicon=odd.word_lexicon)
-    patience = Timer(90, spark.sparkContext.cancelAllJobs)
-    patience.start()
-    try:
+    newer = chunk | {"chunk_id": -1, "upload_timestamp": instant(100)}
+    tables = Tables.write(tmp_path, tagged_chunks=[chunk, newer], word_lexicon=odd.word_lexicon)
+    with patience(spark, 90):
         job(spark, tables.path).collect()
-    finally:
-        patience.cancel()
+
+
+def test_a_megabyte_of_unclosed_markup_takes_seconds(spark):
+    """The texts are deliberately degenerate."""
+    closed = "<!-- a --><script>b</script><style>c</style>"
+    units = ["<!-- >x", "<script>x", "<STYLE a>x", "<!--<script <style >x"]
+    texts = spark.createDataFrame([(closed + unit * 150_000,) for unit in units], ["text"])
+    with patience(spark, 30):
+        assert texts.select(strip_tags(F.col("text"))).collect() == [("x" * 150_000,)] * len(units)
 
 
 def test_one_long_file_is_parsed_by_many_tasks(spark):

@@ -10,6 +10,8 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerloom.sources import service_tables
+from ledgerloom.sources.history import History
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.streaming import registry, texts, workers
 from ledgerloom.streaming.feeds import Feed
@@ -18,16 +20,19 @@ from tests.expected import registry as expected_registry
 from tests.support import (
     assert_job_matches,
     assert_same_rows,
+    json_lines,
     key_of,
     pick,
     rows_of,
+    rows_scanned,
     write_rows,
 )
 
 
 def check_router_tables(output, tables):
     wanted = "business_id upload_timestamp s3_key file_size route"
-    sent = output.read("work_messages").select("company", "event_time", *wanted.split()[2:])
+    mailbox = service_tables.work_messages(output)
+    sent = mailbox.read().select("company", "event_time", *wanted.split()[2:])
     routed = (pick(file, wanted) for file in messages.route_uploads(tables) if file["route"])
     assert_same_rows(sent.toDF(*wanted.split()), routed)
     rejected = output.read("rejected_notifications").drop("message")
@@ -51,6 +56,22 @@ def check_worker_tables(output, tables):
     assert output.read("rejected_messages").count() == bad_messages
 
 
+def check_tables_of_all_workers(output, tables):
+    check_worker_tables(output, tables)
+    ended = {key_of(f, messages.UPLOAD): f for f in streams.stream_announced_files(tables)}
+    for target in ("inventory", "marketing", "documents"):
+        stored = sum(file["records_stored"] for file in ended.values() if file["target"] == target)
+        assert output.read(target.replace("documents", "text_documents")).count() == stored > 0
+    statuses = {key: file["status"] for key, file in ended.items() if file["status"] != "Skipped"}
+    restated = (
+        file | {"status": statuses.get(key_of(file, messages.UPLOAD), file["status"])}
+        for file in tables.file_registry
+    )
+    assert_same_rows(output.read("registry").drop("first_status"), restated)
+    profiled = [profile["business_id"] for profile in json_lines(f"{output.path}/noise_profiles")]
+    assert all(profiled.count(f["business_id"]) == 1 for f in ended.values() if f["text_hashes"])
+
+
 def check_sales_tables(output, tables):
     written = rows_of(output.read("sales_records")) + rows_of(output.read("rejected_sales_rows"))
     assert sorted(key_of(row, sales.ROW) for row in written) == sorted(
@@ -68,6 +89,7 @@ STREAMS = {
     registry.stream_route_uploads: ("upload_messages", check_router_tables),
     registry.stream_file_status: ("status_updates", check_status_tables),
     workers.stream_worker_queue: ("work_messages", check_worker_tables),
+    workers.stream_announced_files: ("work_messages", check_tables_of_all_workers),
     workers.stream_load_sales: ("raw_sales_rows", check_sales_tables),
     workers.stream_dead_letters: ("work_messages", check_failed_deliveries),
     texts.stream_index_notes: ("business_notes", None),
@@ -102,9 +124,8 @@ def test_shuffled_arrival_with_a_restart_and_a_crash(
     arrive(0)
     run()
     arrive(1)
-    if stream is not texts.stream_index_notes:
-        with dying_machine(output.path, 1), pytest.raises(StreamingQueryException, match="is gone"):
-            run()
+    with dying_machine(output.path, 1), pytest.raises(StreamingQueryException, match="is gone"):
+        run()
     arrive(2)
     assert_same_rows(run(), getattr(streams, stream.__name__)(odd))
     if check_tables:
@@ -137,6 +158,42 @@ def test_a_stream_on_a_timer_picks_up_json_lines_until_it_is_stopped(spark, odd,
     assert_same_rows(running.result(), streams.stream_dead_letters(odd))
 
 
+def test_bad_lines_of_a_feed_are_quarantined_and_stop_nothing(spark, odd, tmp_path, output_dir):
+    """The bad lines are made up for the test."""
+    good = [json.dumps(row, default=datetime.isoformat) for row in odd.work_messages]
+    bad = {
+        good[0][:-9]: "not_a_json_object",
+        good[1] + " trailing": "not_a_json_object",
+        "[1]": "not_a_json_object",
+        '{"delivery_id": 1, "queue_name": "q", "received_at": "soon"}': "wrong_type",
+        '{"delivery_id": 1}': "missing_fields",
+    }
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "lines.json").write_text("\n".join([*bad, "", *good]))
+    feed = Feed(str(tmp_path / "inbox"), "json")
+    dead = workers.stream_dead_letters(spark, odd.path, output_dir, feed=feed)
+    assert_same_rows(dead, streams.stream_dead_letters(odd))
+    quarantine = OutputFolder(spark, output_dir).read("unreadable_lines")
+    assert dict(quarantine.select("payload", "reason").collect()) == bad
+
+
+@pytest.mark.parametrize("key", ["md5(string(id))", "timestamp_seconds(id * 3600)"])
+def test_a_look_up_reads_no_more_of_a_history_ten_times_as_long(spark, output_dir, key):
+    table = OutputFolder(spark, output_dir).table("t", located_by="key")
+
+    def rows(start, end):
+        return spark.range(start, end, 1, 1).selectExpr(f"{key} AS key")
+
+    def scanned():
+        return rows_scanned(History(rows(0, 40), None, ["key"]).of(table, like=rows(0, 0)))
+
+    table.append(rows(0, 1000))
+    at_first = scanned()
+    for start in range(1000, 10_000, 1000):
+        table.append(rows(start, start + 1000))
+    assert 40 <= scanned() <= 2 * at_first
+
+
 def test_a_redelivery_sends_no_second_work_message(spark, odd, tmp_path, output_dir):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
