@@ -86,7 +86,9 @@ def test_a_source_waits_while_its_weight_is_zero(spark):
     assert [row["source"] for row in mixed].index("late") >= 50
 
 
-@pytest.mark.parametrize("faulty", [("b", [1.0]), ("b", [1.0, -1.0]), ("b", None), ("a", [2.0] * 2)])
+@pytest.mark.parametrize(
+    "faulty", [("b", [1.0]), ("b", [1.0, -1.0]), ("b", None), ("a", [2.0, 2.0])]
+)
 def test_faulty_schedules_are_refused(spark, faulty):
     with pytest.raises(ValueError, match="one schedule"):
         plan_mix(frame(spark, []), schedules(spark, ("a", [1.0, 1.0]), faulty))

@@ -53,7 +53,8 @@ def test_sites_decide_doubtful_documents_and_sparse_sites_are_shrunk(spark):
 
 def test_host_priors_equal_the_textbook_estimate(spark):
     odds = np.random.default_rng(0).normal(np.arange(6)[:, None] / 3, 2, (6, 30))
-    scores = scores_by_id(spark, [(str(host), "", each) for host in range(6) for each in odds[host]])
+    sites = [(str(host), "", each) for host in range(6) for each in odds[host]]
+    scores = scores_by_id(spark, sites)
     chances = 1 / (1 + np.exp(-odds))
     within = chances.var(axis=1, ddof=1).mean()
     strength = within / (chances.mean(axis=1).var(ddof=1) - within / 30)

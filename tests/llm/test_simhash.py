@@ -16,7 +16,8 @@ def simhash(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     starts = range(max(len(words) - 2, 1) if words else 0)
-    hashes = np.array([xxh64_intdigest(" ".join(words[at : at + 3]).encode(), 42) for at in starts], "u8")
+    shingles = (" ".join(words[at : at + 3]).encode() for at in starts)
+    hashes = np.array([xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -64,7 +65,7 @@ def test_the_grid_misses_no_link(spark, distance, tile_side):
 def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 3000))]
-    ordered = spark.createDataFrame([(max(link), min(link)) for link in links], "high long, low long")
+    ordered = spark.createDataFrame([(max(link), min(link)) for link in links], ["high", "low"])
     expected = dict.fromkeys(chain, 0) | dict.fromkeys([5000, *range(1000, 3000)], 1000)
     assert dict(connected_components(ordered).collect()) == expected
 

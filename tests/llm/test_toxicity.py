@@ -75,7 +75,7 @@ def test_empty_tables(spark):
 
 def test_accuracy_on_held_out_labels(spark, large_sample):
     labels = {row["doc_id"]: row["toxic"] for row in stored(large_sample, "labels")}
-    unseen = [row for row in rows_of(document_toxicity(spark, large_sample.path)) if row["held_out"]]
+    unseen = rows_of(document_toxicity(spark, large_sample.path).where("held_out"))
     outcomes = Counter((labels.get(row["doc_id"]), row["predicted"]) for row in unseen)
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
     assert outcomes[1, 0] <= 0.1 * outcomes[1, 1]
