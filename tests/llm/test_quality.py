@@ -45,7 +45,9 @@ def test_sites_decide_doubtful_documents_and_sparse_sites_are_shrunk(spark):
     scores = scores_by_id(spark, sites)
     good, bad, docs, spam, tiny, new_path, alone = (row["score"] for row in scores[:7])
 
-    assert [good, bad, docs, spam, alone] == pytest.approx([0.79, 0.21, 0.79, 0.21, 0.5], abs=0.01)
+    assert [good, bad, alone] == pytest.approx([0.79, 0.21, 0.5], abs=0.01)
+    # A host counts for about seven documents here, which draws these two paths towards one half.
+    assert [docs, spam] == pytest.approx([(79 + 3.5) / 107, (21 + 3.5) / 107], abs=0.002)
     assert alone < tiny < good
     assert new_path == pytest.approx(scores[5]["host_prior"]) and new_path > 0.7
     assert all(row["keep"] == (odds > 0) for row, (*_, odds) in zip(scores[7:], sites[7:]))
