@@ -2,7 +2,8 @@
 
 Both sides keep the least k-gram hash of every window of words, so a window that they share gives
 them the same fingerprint at the same word. Fingerprints travel with the words around them. After
-the join each hit is extended over those words, which makes the result exact with no text shuffled.
+the join each hit is extended over those words to whole windows, which must equal an item's. So the
+result is exact, no text is shuffled, and a phrase common on both sides makes no pairs.
 """
 
 from __future__ import annotations
@@ -33,10 +34,9 @@ _WORD_BYTES = bytes(
     byte if byte > 127 or chr(byte) in ascii_letters + digits else ord(" ") for byte in range(256)
 ).lower()
 
-_WINNOWED = """
-    n_words long,
-    marks array<struct<fingerprint: long, place: long, before: array<binary>, after: array<binary>>>
-"""
+# A mark is a fingerprint, the ``words`` that any window around it could have, and where they start.
+_MARK = "struct<fingerprint: long, place: long, words: array<binary>>"
+_WINNOWED = f"n_words long, marks array<{_MARK}>"
 
 
 def benchmark_overlap(
@@ -107,9 +107,11 @@ def _winnow(
             least = windows.argmin(axis=1) + np.arange(len(windows))
             if wanted is not None:
                 least = least[may_hold(wanted, hashes[least])]
+            longest = window if guarantee >= gram else guarantee
             for at in dict.fromkeys(least.tolist()):
-                before, after = words[max(at - window + length, 0) : at], words[at : at + window]
-                marks.append((hashes.view(np.int64)[at], first + at, before[::-1], after))
+                start = max(at + length - longest, 0)
+                around = words[start : at + longest]
+                marks.append((hashes.view(np.int64)[at], first + start, around))
     return first + len(words), marks
 
 
@@ -124,28 +126,20 @@ def _item_marks(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
         benchmark.select("item_id", winnowed.alias("item"))
         .select("item_id", "item.n_words", F.inline_outer("item.marks"))
         .where(F.col("fingerprint").isNotNull())
-        .select(
-            "fingerprint",
-            "item_id",
-            F.least("n_words", F.lit(window)).alias("needs"),
-            F.col("before").alias("item_before"),
-            F.col("after").alias("item_after"),
-        )
+        .select("item_id", "fingerprint", "words", F.least("n_words", F.lit(window)).alias("needs"))
         .distinct()
     )
 
 
 def _hits(marks: DataFrame, items: DataFrame) -> DataFrame:
     """Per document with any, the sorted ``places`` of its hit words and the items that hit them."""
-    start = F.col("place") - _common_length("before", "item_before")
-    end = F.col("place") + _common_length("after", "item_after")
-    covered = F.transform(
-        F.collect_set(F.struct("start", "end")), lambda run: F.sequence(run.start, run.end - 1)
-    )
+    shared = join_hot_keys(marks, items.select("fingerprint", "needs").distinct(), ["fingerprint"])
+    holders = _extended(items).select("window", "item_id").distinct()
+    start = F.col("place") + F.col("skipped")
+    runs = F.collect_set(F.array(start, start + F.col("needs") - 1))
+    covered = F.transform(runs, lambda run: F.sequence(run[0], run[1]))
     return (
-        join_hot_keys(marks, items, ["fingerprint"])
-        .select("doc_key", "item_id", "needs", start.alias("start"), end.alias("end"))
-        .where(F.col("end") - F.col("start") >= F.col("needs"))
+        join_hot_keys(_extended(shared), holders, ["window"])
         .groupBy("doc_key")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(covered))).alias("places"),
@@ -154,9 +148,14 @@ def _hits(marks: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _common_length(words: str, other_words: str) -> Column:
-    agree = F.zip_with(words, other_words, lambda word, other: word.eqNullSafe(other))
-    return F.array_position(F.array_append(agree, False), False) - 1
+def _extended(marks: DataFrame) -> DataFrame:
+    """One row for each ``window`` of as many of a mark's words as its item ``needs``."""
+    spare = F.size("words") - F.col("needs")
+    return (
+        marks.where(spare >= 0)
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), spare)))
+        .withColumn("window", F.slice("words", F.col("skipped") + 1, "needs"))
+    )
 
 
 def _as_spans(places: Column) -> Column:

@@ -68,6 +68,16 @@ def test_a_document_goes_from_exactly_one_word_in_twenty(spark):
     assert_same_rows(kept, [with_extras(row) for row in rows if row["doc_id"] not in (0, None)])
 
 
+def test_a_phrase_common_to_all_documents_and_items_makes_no_pairs(spark):
+    def questions(name, first):
+        text = "concat('which of the following is the best way to describe number ', id, ' a b c')"
+        return spark.range(first, first + 20_000).selectExpr(f"id AS {name}", f"{text} AS text")
+
+    found = benchmark_overlap(questions("doc_id", 0), questions("item_id", 19_999))
+    hits = found.where("contaminated").select("doc_id", "item_ids")
+    assert hits.collect() == [(19_999, [19_999])]
+
+
 def test_empty_tables(spark):
     assert rows_of(benchmark_overlap(frame(spark, []), items_frame(spark, [(1, "a")]))) == []
     found = benchmark_overlap(frame(spark, odd_rows()), items_frame(spark, []))
