@@ -92,7 +92,7 @@ def learn_lexicon(
 ) -> Lexicon:
     """Fit ``starter`` to up to ``most_labelled`` documents whose ``label`` is 1 (toxic) or 0.
 
-    A word or stem weighs what can safely be said of its share of toxic documents beyond chance. It
+    A word or stem weighs what can safely be said of its uses in toxic documents beyond chance. It
     must make up ``least_share`` of the toxic documents' terms, which bounds the lexicon's size.
     Starter terms go if the labels show them harmless. The threshold is the one that errs least on
     documents scored by lexicons learned without them. Unless both labels occur, nothing is learned.
@@ -109,10 +109,10 @@ def learn_lexicon(
     toxic, total = examples.agg(F.count_if("label"), F.count("*")).first()
     if not 0 < toxic < total:
         return starter
-    counts = _term_counts(examples, list(starter.weights), least_share)
+    counts, chance = _term_counts(examples, list(starter.weights), least_share)
 
     def learned_from(folds: Sequence[int]) -> Lexicon:
-        weights = dict(_weights(counts, folds, starter.weights, toxic / total))
+        weights = dict(_weights(counts, folds, starter.weights, chance))
         return replace(starter, weights=weights)
 
     def unseen_densities(fold: int) -> DataFrame:
@@ -166,32 +166,35 @@ def _least_shingle(text: bytes) -> int:
 
 
 def _terms(text: str) -> list[str]:
+    """The distinct words, and the stem of each. So a stem counts once for each of its forms."""
     distinct = set()
     for _, some in word_slices(folded(text).encode()):
         distinct.update(some)
     words = [word.decode() for word in distinct]
-    return [*words, *{f"{word[:_STEM_LETTERS]}*" for word in words if len(word) >= _STEM_LETTERS}]
+    return [*words, *(f"{word[:_STEM_LETTERS]}*" for word in words if len(word) >= _STEM_LETTERS)]
 
 
-def _term_counts(examples: DataFrame, starter_terms: list[str], least_share: float) -> list[Row]:
-    """Per promising or starter term and per fold, the ``toxic`` documents and ``all`` with it."""
+def _term_counts(
+    examples: DataFrame, starter_terms: list[str], least_share: float
+) -> tuple[list[Row], float]:
+    """Promising terms' ``toxic`` and ``all`` uses per fold, and the toxic share of all uses."""
     in_fold = [F.col("fold") == fold for fold in range(_FOLDS)]
     terms = F.explode_outer(per_row(_terms, "array<string>", as_string())).alias("term")
-    held = examples.select("fold", "label", terms)
-    toxic_terms = held.where("label").count()
-    toxic, total = F.count_if("label"), F.count("*")
-    promising = (toxic >= max(least_share * toxic_terms, 2)) & (toxic > _LEAST_WEIGHT * total)
-    return (
-        held.where(F.col("term").isNotNull())
+    counts = checkpointed(
+        examples.select("fold", "label", terms)
+        .fillna({"term": ""})
         .groupBy("term")
         .agg(
-            promising.alias("promising"),
+            F.count_if("label").alias("toxic_uses"),
+            F.count("*").alias("uses"),
             F.array(*(F.count_if(each & F.col("label")) for each in in_fold)).alias("toxic"),
             F.array(*map(F.count_if, in_fold)).alias("all"),
         )
-        .where(F.col("promising") | F.col("term").isin(starter_terms))
-        .collect()
     )
+    toxic, total = counts.agg(F.sum("toxic_uses"), F.sum("uses")).first()
+    least_uses = F.greatest(F.lit(max(least_share * toxic, 2)), _LEAST_WEIGHT * F.col("uses"))
+    wanted = (F.col("toxic_uses") >= least_uses) | F.col("term").isin(starter_terms)
+    return counts.where(wanted).collect(), toxic / total
 
 
 def _weights(
