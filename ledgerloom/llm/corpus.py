@@ -10,8 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.relational import broadcast_if_small
-from ledgerloom.session import checkpointed
+from ledgerloom.operators.relational import as_lookup, broadcast_if_small
 from ledgerloom.sources.inputs import spread, table_path
 
 MOST_LABELLED = 30_000
@@ -55,7 +54,7 @@ def boxed(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows whose ``doc_key`` is not in ``rejected``. No text is shuffled if those are few."""
-    keys = broadcast_if_small(checkpointed(rejected.select("doc_key").distinct()))
+    keys = as_lookup(rejected.select("doc_key").distinct())
     return boxed(docs).join(keys, "doc_key", "left_anti").select("row.*")
 
 

@@ -20,7 +20,7 @@ from ledgerloom.llm.entities import find_mentions
 from ledgerloom.llm.lookalikes import candidate, written_like
 from ledgerloom.llm.names import GIVEN_NAMES
 from ledgerloom.llm.texts import as_string, per_row
-from ledgerloom.operators.relational import broadcast_if_small, join_hot_keys, union_all
+from ledgerloom.operators.relational import as_lookup, join_hot_keys, union_all
 from ledgerloom.session import checkpointed, scratch_folder
 
 _ENTITY = ["kind", "value"]
@@ -49,14 +49,14 @@ def replace_personal_data(
     )
     entities = checkpointed(mentions.select(*_ENTITY).distinct())
     edit = F.struct("start", "end", "kind", "surrogate")
-    edits = checkpointed(
+    edits = as_lookup(
         join_hot_keys(mentions, assign_surrogates(entities, key or _digest(entities)), _ENTITY)
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     )
     rewritten = per_row(_rewrite, _REWRITTEN, F.when(F.isnotnull("edits"), as_string()), "edits")
     return (
-        texts.join(broadcast_if_small(edits), "doc_key", "left")
+        texts.join(edits, "doc_key", "left")
         .withColumn("new", rewritten)
         .select(
             "doc_key.doc_id",
