@@ -22,6 +22,7 @@ from ledgerloom.functions.charsets import (
     marked_encoding,
 )
 from ledgerloom.functions.columns import computed_once, constant_map
+from ledgerloom.learning.encoding_model import likeliest_reading
 from ledgerloom.operators.relational import join_hot_keys
 from ledgerloom.operators.storage import with_decoded_text
 
@@ -51,6 +52,10 @@ _RARE, _UNDEFINED = 0.02, 1e-9
 
 # Text in UTF-16 has a NUL in most units if it is Latin, and at least in its spaces otherwise.
 _NUL, _LEAST_NUL_SHARE = "\x00", 0.05
+_CLEARLY_UTF_16, _MOST_CONTROL_SHARE = 0.7, 0.02
+
+# The start of a UTF-8 character at the end of a file that was cut short.
+_CUT_CHARACTER = r"(?:[\xc2-\xf4]|[\xe0-\xf4][\x80-\xbf]|[\xf0-\xf4][\x80-\xbf]{2})\z"
 
 
 def guess_encodings(files: DataFrame) -> DataFrame:
@@ -64,6 +69,35 @@ def guess_encodings(files: DataFrame) -> DataFrame:
     )
 
 
+def identify_encodings(files: DataFrame, model: DataFrame) -> DataFrame:
+    """The ``encoding``, ``confidence`` and, for a code page, ``language`` of files of any kind.
+
+    Code pages are told by a model of ``fit_encoding_model``. All three are null for a file without
+    bytes or one that is no text.
+    """
+    marked, evident = marked_encoding(F.col("content")), F.col("evident")
+    controls = F.regexp_count("octets", F.lit(r"[\x00-\x08\x0e-\x1f]"))
+    is_text = (
+        marked.isNotNull()
+        | evident["encoding"].isin(UTF_16LE, UTF_16BE) & (evident["confidence"] > _CLEARLY_UTF_16)
+        | (controls < _MOST_CONTROL_SHARE * F.length("content"))
+    )
+    unsettled = F.when(is_text & marked.isNull() & evident.isNull(), F.col("content"))
+    return (
+        _with_evident_encoding(files)
+        .withColumns({"is_text": is_text, "reading": likeliest_reading(model, unsettled)})
+        .withColumn("evident", F.when(F.col("is_text"), evident))
+        .select(
+            "object_id",
+            F.coalesce(marked, "evident.encoding", "reading.encoding").alias("encoding"),
+            F.nvl2(marked, F.lit(1.0), F.nvl("evident.confidence", "reading.confidence")).alias(
+                "confidence"
+            ),
+            "reading.language",
+        )
+    )
+
+
 def _with_evident_encoding(files: DataFrame) -> DataFrame:
     """Add ``octets``, one character per byte, and the ``evident`` verdict if there is one."""
 
@@ -74,11 +108,12 @@ def _with_evident_encoding(files: DataFrame) -> DataFrame:
         count = F.regexp_count(F.regexp_replace("octets", "(?s)(.)(.?)", byte_of_pair), F.lit(_NUL))
         return F.when(F.col("octets").contains(_NUL), count).otherwise(0)
 
-    as_utf8, size = F.col("content").cast("string"), F.length("content")
+    whole = F.encode(F.regexp_replace("octets", _CUT_CHARACTER, ""), "iso-8859-1")
+    size, as_utf8 = F.length("content"), whole.cast("string")
     statistics = {
         "first_nuls": nuls("$1"),
         "second_nuls": nuls("$2"),
-        "continuations": F.when(F.is_valid_utf8(as_utf8), size - F.length(as_utf8)),
+        "continuations": F.when(F.is_valid_utf8(as_utf8), F.length(whole) - F.length(as_utf8)),
     }
     first, second, continuations = map(F.col, statistics)
     is_utf16 = F.abs(first - second) > _LEAST_NUL_SHARE * size / 2
@@ -87,7 +122,7 @@ def _with_evident_encoding(files: DataFrame) -> DataFrame:
     evident = (
         F.when(is_utf16 & (second > first), verdict(UTF_16LE, lopsidedness))
         .when(is_utf16, verdict(UTF_16BE, lopsidedness))
-        .when(continuations == 0, verdict("ascii", 1.0))
+        .when(~F.col("octets").rlike(r"[\x80-\xff]"), verdict("ascii", 1.0))
         .when(continuations > 0, verdict(UTF_8, 1 - F.pow(0.1, continuations)))
     )
     return (

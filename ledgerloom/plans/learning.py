@@ -1,4 +1,4 @@
-"""Jobs that train a model on the rows from before ``cutoff``, save it, and apply it to the rest."""
+"""Jobs that train a model, save it and apply it. A ``cutoff`` holds out the newer rows."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import INDEX_DIMENSION
 from ledgerloom.functions.vectors import is_usable
-from ledgerloom.learning import annotators, sentiment_model, text_embedder
+from ledgerloom.learning import annotators, encoding_model, sentiment_model, text_embedder
 from ledgerloom.operators.annotation import Annotator, model_annotator
+from ledgerloom.operators.encodings import identify_encodings
 from ledgerloom.operators.models import ModelLoader
 from ledgerloom.sources.inputs import read_spread
 from ledgerloom.sources.outputs import OutputFolder
@@ -92,6 +93,18 @@ def learn_text_embeddings(
     return text_embedder.predict_embeddings(entries.where(~teaches), model, dimension)
 
 
+def learn_text_encodings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn from the language samples how to tell code pages, and name each imported file's.
+
+    The model is saved as ``encoding_model``. UTF-8 and UTF-16 are told without it.
+    """
+    model = encoding_model.fit_encoding_model(read_spread(spark, data_dir, "language_samples"))
+    saved = OutputFolder(spark, output_dir).publish("encoding_model", model)
+    return identify_encodings(read_spread(spark, data_dir, "imported_texts"), saved)
+
+
 def learn_annotator(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on all tagged chunks an annotator for cleaned text, and list the labels that it knows.
 

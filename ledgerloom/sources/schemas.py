@@ -49,6 +49,10 @@ TABLE_SCHEMAS = {
         embedding array<float>""",
     "word_lexicon": """
         term string, frequency bigint, is_stopword boolean, polarity double, is_piece boolean""",
+    "imported_texts": """
+        object_id bigint, bucket_name string, s3_key string, last_modified timestamp,
+        size_bytes bigint, content binary""",
+    "language_samples": "sample_id bigint, language string, text string",
     "pages": "page_id bigint, url string, html string",
 }
 
