@@ -1,6 +1,6 @@
 """Cutting a CSV file of any size into pieces at record boundaries, with no task reading it whole.
 
-The file is surveyed in ranges of whole lines. A line starts either a record or inside a quoted
+The file is outlined in ranges of whole lines. A line starts either a record or inside a quoted
 cell, and which of the two only the ranges before it can tell. So each range is read both ways, and
 a pass over the few numbers that this gives picks the true readings.
 """
@@ -17,7 +17,7 @@ from ledgerloom.functions.csv_text import QUOTED, RECORD
 LONGEST_VALUE_BYTES = 2**31 - 2**20
 
 _READING = "struct<records: bigint, starts: array<bigint>, ends_open: boolean>"
-SURVEY = f"struct<is_sound: boolean, closes: boolean, readings: array<array<{_READING}>>>"
+OUTLINE = f"struct<is_sound: boolean, closes: boolean, readings: array<array<{_READING}>>>"
 PIECES = "array<struct<spans: array<array<bigint>>, rows_before: bigint>>"
 
 _QUOTED = re.compile(QUOTED.encode())
@@ -25,7 +25,7 @@ _RECORD = re.compile(RECORD.encode())
 _RECORD_LEFT_OPEN = re.compile(RECORD.replace(QUOTED, rf'{QUOTED[:-1]}(?:"|\Z)').encode())
 
 
-def survey_range(file: BinaryIO, start: int, end: int) -> dict:
+def outline_range(file: BinaryIO, start: int, end: int) -> dict:
     """What can be said of the lines that start in a range without knowing what came before.
 
     ``closes`` tells whether a quoted cell that is open at its start ends in it. ``readings`` are
@@ -47,16 +47,16 @@ def survey_range(file: BinaryIO, start: int, end: int) -> dict:
     }
 
 
-def pieces_of(surveys: list[dict], size: int) -> list[tuple[list[list[int]], int]]:
-    """From a file's surveys in order, the ``spans`` of each piece and the data rows before it.
+def pieces_of(outlines: list[dict], size: int) -> list[tuple[list[list[int]], int]]:
+    """From a file's outlines in order, the ``spans`` of each piece and the data rows before it.
 
     Every piece starts with the file's header. A file that is not UTF-8, or has a record too long
     for a row, is one empty piece, and so is found unreadable as a whole.
     """
-    last_closing = max((at for at, survey in enumerate(surveys) if survey["closes"]), default=0)
+    last_closing = max((at for at, outline in enumerate(outlines) if outline["closes"]), default=0)
     cuts, starts, records, is_open = [], [], 0, False
-    for at, survey in enumerate(surveys):
-        reading = survey["readings"][is_open][at < last_closing]
+    for at, outline in enumerate(outlines):
+        reading = outline["readings"][is_open][at < last_closing]
         if reading["records"] and records > 1:
             cuts.append((reading["starts"][0], records - 1))
         starts = [*starts, *reading["starts"]][:2]
@@ -66,7 +66,7 @@ def pieces_of(surveys: list[dict], size: int) -> list[tuple[list[list[int]], int
         ([[0, starts[1]], [start, end]], before) for (start, before), end in zip(cuts, ends[1:])
     ]
     longest = max(sum(end - start for start, end in spans) for spans, _ in pieces)
-    is_sound = all(survey["is_sound"] for survey in surveys)
+    is_sound = all(outline["is_sound"] for outline in outlines)
     return pieces if is_sound and longest <= LONGEST_VALUE_BYTES else [([], 0)]
 
 

@@ -89,18 +89,18 @@ def _csv_pieces(folder: Folder, sizes: DataFrame) -> DataFrame:
     piece_lists = to_arrow_type(DataType.fromDDL(csv_ranges.PIECES))
 
     @F.arrow_udf(csv_ranges.PIECES)
-    def pieces(surveys: pa.Array, sizes: pa.Array) -> pa.Array:
-        found = map(csv_ranges.pieces_of, surveys.to_pylist(), sizes.to_pylist())
+    def pieces(outlines: pa.Array, sizes: pa.Array) -> pa.Array:
+        found = map(csv_ranges.pieces_of, outlines.to_pylist(), sizes.to_pylist())
         return pa.array(list(found), piece_lists)
 
     end = F.least(F.col("start") + RANGE_BYTES, "size")
-    survey = folder.inspect(csv_ranges.survey_range, csv_ranges.SURVEY, "s3_key", "start", end)
+    outline = folder.inspect(csv_ranges.outline_range, csv_ranges.OUTLINE, "s3_key", "start", end)
     return (
         sizes.toDF("s3_key", "size")
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(RANGE_BYTES))))
         .repartition(shuffle_partitions(sizes.sparkSession), "s3_key", "start")
-        .withColumn("survey", survey)
+        .withColumn("outline", outline)
         .groupBy("s3_key", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "survey")))["survey"].alias("surveys"))
-        .select("s3_key", F.inline_outer(pieces("surveys", "size")))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "outline"))).alias("ranges"))
+        .select("s3_key", F.inline_outer(pieces("ranges.outline", "size")))
     )

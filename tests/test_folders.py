@@ -87,12 +87,12 @@ def test_the_pieces_of_a_file_have_its_records_under_their_numbers(text, range_b
         return re.findall(RECORD, content.decode("utf-8-sig"))
 
     content = text.encode()
-    surveys = [
-        csv_ranges.survey_range(io.BytesIO(content), at, min(at + range_bytes, len(content)))
+    outlines = [
+        csv_ranges.outline_range(io.BytesIO(content), at, min(at + range_bytes, len(content)))
         for at in range(0, len(content), range_bytes)
     ]
     numbered = []
-    for spans, rows_before in csv_ranges.pieces_of(surveys, len(content)):
+    for spans, rows_before in csv_ranges.pieces_of(outlines, len(content)):
         piece = records(b"".join(content[start:end] for start, end in spans))
         assert piece[:1] == records(content)[:1]
         numbered += enumerate(piece[1:], rows_before)
