@@ -128,15 +128,15 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, LINE_KEY[::-1], ["upload_timestamp"]).select(*LINE_COLUMNS)
 
 
-def contested_files(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The files of the incoming lines that come in several uploads, or have stored lines too."""
-    uploads = incoming.select(*FILE_KEY, "upload_timestamp").unionByName(
-        stored.select(*FILE_KEY), allowMissingColumns=True
+def touched_files(claims: DataFrame) -> DataFrame:
+    """The files with a line that ``is_incoming``. One ``is_resent`` if several uploads claim it."""
+    is_resent = F.min("upload_timestamp") < F.max("upload_timestamp")
+    return (
+        claims.groupBy(*FILE_KEY)
+        .agg(is_resent.alias("is_resent"), F.bool_or("is_incoming").alias("is_touched"))
+        .where("is_touched")
+        .drop("is_touched")
     )
-    first, last = F.min("upload_timestamp"), F.max("upload_timestamp")
-    is_contested = (first < last) | (first.isNotNull() & F.bool_or(F.isnull("upload_timestamp")))
-    files = uploads.groupBy(*FILE_KEY).agg(is_contested.alias("is_contested"))
-    return files.where("is_contested").select(*FILE_KEY)
 
 
 def winning_lines(claims: DataFrame) -> DataFrame:

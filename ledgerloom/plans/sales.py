@@ -90,28 +90,23 @@ def upsert_sales_records(
 def merge_sales_lines(output: OutputFolder, rows: DataFrame) -> None:
     """Merge raw rows into ``sales_lines``, rewriting only the files that they belong to.
 
-    Each row is parsed once. The lines of a file seen for the first time are stored as they are.
-    Only for the other files is there a winner to choose, and ``sales_line_writes`` lists every
-    upload that wrote each of their lines. Writes are counted from that list rather than
-    incremented, so a replayed or resumed merge changes nothing.
+    Each row is parsed once. The lines of a file sent once only lose their copies. For the files
+    sent again there is a winner to choose, and ``sales_line_writes`` lists every upload that wrote
+    each line. Writes are counted from that list rather than incremented, so a replayed or resumed
+    merge changes nothing.
     """
     table = output.table("sales_lines", FILE_KEY)
     ledger = output.table("sales_line_writes", FILE_KEY)
-    write_key = [*LINE_KEY, "upload_timestamp"]
-    with cached(sales.storable_lines(rows).distinct()) as incoming:
-        stored = table.read().select(*LINE_COLUMNS) if table.exists() else incoming.limit(0)
-        contested = as_lookup(sales.contested_files(incoming, stored))
-
-        def of_contested(lines: DataFrame, how: str = "left_semi") -> DataFrame:
-            return join_hot_keys(lines, contested, FILE_KEY, how)
-
-        claims = incoming.union(stored)
-        if ledger.exists():
-            claims = claims.unionByName(ledger.read(), allowMissingColumns=True)
-        claims = checkpointed(of_contested(claims))
-        ledger.upsert(claims.select(*write_key).distinct())
-        sole = of_contested(incoming, "left_anti").withColumn("writes", F.lit(1).cast("bigint"))
-        table.upsert(sole.unionByName(sales.winning_lines(claims)))
+    with cached(sales.storable_lines(rows)) as incoming:
+        claims = incoming.withColumn("is_incoming", F.lit(True))
+        for earlier in (each.read() for each in (table, ledger) if each.exists()):
+            claims = claims.unionByName(earlier.drop("writes"), allowMissingColumns=True)
+        touched = join_hot_keys(claims, as_lookup(sales.touched_files(claims)), FILE_KEY)
+        resent = checkpointed(touched.where("is_resent").select(*LINE_COLUMNS))
+        ledger.upsert(resent.select(*LINE_KEY, "upload_timestamp").distinct())
+        sent_once = touched.where("NOT is_resent").select(*LINE_COLUMNS).distinct()
+        lines = sales.winning_lines(resent).unionByName(sent_once.withColumn("writes", F.lit(1)))
+        table.upsert(lines)
 
 
 def sales_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

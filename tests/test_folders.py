@@ -32,7 +32,10 @@ def put(folder, files):
 
 
 def announcing(folder, keys, **tables):
-    bodies = (awkward.work_message(key, instant(n).isoformat()) for n, key in enumerate(keys))
+    bodies = (
+        awkward.work_message(key, instant(n).isoformat(), file_format=key[-3:])
+        for n, key in enumerate(keys)
+    )
     deliveries = [
         {"delivery_id": n, "queue_name": "q", "received_at": instant(), "body": json.dumps(body)}
         for n, body in enumerate(bodies)
@@ -44,7 +47,7 @@ def test_every_kind_of_name_and_size_gets_its_outcome(spark, tmp_path):
     present = {
         "_x.csv": (ONE_SALE, "Processed"),
         ".x.csv": (ONE_SALE, "Processed"),
-        "_in.csv/a:b *{1} 5%41.csv": (ONE_SALE, "Processed"),
+        "_in/a:b *{1} 5%41.csv": (ONE_SALE, "Processed"),
         "empty.csv": (b"", "UNREADABLE"),
         "empty.txt": (b"", "Skipped"),
     }
