@@ -16,13 +16,13 @@ from ledgerloom.session import checkpointed
 
 NEIGHBORS = 24
 TARGET_RECALL = 0.92
+FEWEST_VISITS = 8
 REACH = 4.0
 
 # Cells for searching need only be compact, not final.
 ROUGHLY_STABLE = 0.15
 
-# With this factor the logistic curve follows the normal distribution.
-_LOGISTIC_SCALE = 1.702
+_ADJACENT_CELLS = 12
 _BISECTIONS = 14
 
 
@@ -111,7 +111,8 @@ def with_visits(vectors: DataFrame, wanted: int, target_recall: float) -> DataFr
     """Add each vector's own ``cell_id``, and the cells that it ``visits`` for its neighbours.
 
     It goes through the cells by the chance that a member is one of the ``wanted``, and stops once
-    it expects to have met ``target_recall`` of them and has seen at least twice their number.
+    it expects to have met ``target_recall`` of them, but not before it has been to a few cells and
+    seen twice their number.
     """
     vectors = checkpointed(vectors)
     count = vectors.count()
@@ -124,14 +125,17 @@ def with_visits(vectors: DataFrame, wanted: int, target_recall: float) -> DataFr
 
     def plan(points: np.ndarray) -> pa.Array:
         anchors, centres, sizes, spreads = shared.value
-        odds = _odds_of_being_best(points @ centres.T, spreads, sizes, wanted)
-        order = np.argsort(-odds, axis=1)
+        homes, expected = nearest_anchor(points, anchors).astype(np.int32), points @ centres.T
+        scatter = spreads * _widening(points, homes, centres, expected)
+        leads = _leads_over_bar(expected, scatter, sizes, wanted)
+        order = np.argsort(-leads, axis=1)
         seen = sizes[order]
-        met = seen * _chance(np.take_along_axis(odds, order, axis=1))
+        met = seen * _chance(np.take_along_axis(leads, order, axis=1))
         goes_on = met.cumsum(axis=1) - met < target_recall * met.sum(axis=1, keepdims=True)
-        is_visited = np.empty(odds.shape, bool)
-        np.put_along_axis(is_visited, order, goes_on | (seen.cumsum(axis=1) - seen < 2 * wanted), 1)
-        homes = nearest_anchor(points, anchors).astype(np.int32)
+        goes_on |= seen.cumsum(axis=1) - seen < 2 * wanted
+        goes_on[:, :FEWEST_VISITS] = True
+        is_visited = np.empty(leads.shape, bool)
+        np.put_along_axis(is_visited, order, goes_on, axis=1)
         is_visited[np.arange(len(homes)), homes] = True
         visits = pa.array(map(np.flatnonzero, is_visited), pa.list_(pa.int32()))
         return pa.StructArray.from_arrays([homes, visits], ["cell_id", "visits"])
@@ -140,22 +144,45 @@ def with_visits(vectors: DataFrame, wanted: int, target_recall: float) -> DataFr
     return vectors.select("*", F.inline(F.array(planned)))
 
 
-def _odds_of_being_best(
+def _widening(
+    points: np.ndarray, homes: np.ndarray, centres: np.ndarray, expected: np.ndarray
+) -> np.ndarray:
+    """Per point and cell, how much more the scores scatter than the spread along one axis says.
+
+    Vectors that fill few dimensions deviate from their centres mostly towards other cells, and a
+    point's own deviation shows how much. As members stop at their cell's border, the truth lies
+    between that and an even scatter, so the geometric mean of the two is taken.
+    """
+
+    def directions(offsets: np.ndarray) -> np.ndarray:
+        return offsets / np.maximum(np.linalg.norm(offsets, axis=1, keepdims=True), 1e-9)
+
+    squared_distances = 1 - 2 * expected + (centres**2).sum(axis=1)
+    adjacent = np.argsort(squared_distances, axis=1)[:, 1 : _ADJACENT_CELLS + 1].T
+    deviations, alignment = directions(points - centres[homes]), np.zeros(len(points))
+    for cells in adjacent:
+        towards = directions(centres[cells] - centres[homes])
+        alignment += np.einsum("ij,ij->i", deviations, towards) ** 2 / len(adjacent)
+    return np.maximum(points.shape[1] * alignment[:, None] * squared_distances, 1) ** 0.25
+
+
+def _leads_over_bar(
     expected: np.ndarray, spreads: np.ndarray, sizes: np.ndarray, wanted: int
 ) -> np.ndarray:
-    """Per point and cell, the log-odds that a member is among the ``wanted`` best for the point.
+    """Per point and cell, by how many spreads the centre's score exceeds the point's bar.
 
-    A cell's scores are taken to scatter around that of its centre by its spread. Bisection finds
-    the score that ``wanted`` members of all cells together are expected to beat.
+    A cell's scores are taken to scatter normally around that of its centre. Bisection finds the
+    bar: the score that ``wanted`` members of all cells together are expected to beat.
     """
     expected, sizes = expected.astype(np.float32), sizes.astype(np.float32)
-    steepness = (_LOGISTIC_SCALE / np.maximum(spreads, 2.0**-_BISECTIONS)).astype(np.float32)
+    spreads = np.maximum(spreads, 2.0**-_BISECTIONS).astype(np.float32)
     bar = np.zeros((len(expected), 1), np.float32)
     for step in range(_BISECTIONS):
-        beaten_by = _chance((expected - bar) * steepness) @ sizes
+        beaten_by = _chance((expected - bar) / spreads) @ sizes
         bar[:, 0] += np.where(beaten_by > wanted, 0.5, -0.5) / 2**step
-    return (expected - bar) * steepness
+    return (expected - bar) / spreads
 
 
-def _chance(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
+def _chance(lead: np.ndarray) -> np.ndarray:
+    """The normal distribution function, in Page's approximation (1977)."""
+    return (1 + np.tanh(0.7988 * lead * (1 + 0.04417 * lead * lead))) / 2

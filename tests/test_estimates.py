@@ -130,7 +130,7 @@ def test_approximate_search_reuses_its_index(spark, odd, tmp_path, output_dir):
     assert search.knn_approx(spark, without_entries.path, output_dir).count() > 0
 
 
-def test_neighbor_graph(spark, vectors):
+def assert_good_graph(spark, vectors):
     row_of, units = unit_vectors(vectors)
     links = grouped(rows_of(indexing.approx_neighbor_graph(spark, vectors.path)), "entry_id")
     assert len(links) == len(units)
@@ -147,6 +147,17 @@ def test_neighbor_graph(spark, vectors):
     assert correct >= 0.85 * 24 * len(units)
 
 
+def test_neighbor_graph(spark, vectors):
+    assert_good_graph(spark, vectors)
+
+
+@pytest.mark.parametrize("dimensions", [8, 16])
+def test_neighbor_graph_of_vectors_that_fill_few_dimensions(spark, tmp_path, dimensions):
+    random = np.random.default_rng(0)
+    flat = random.normal(size=(5000, dimensions)) @ random.normal(size=(dimensions, 64))
+    assert_good_graph(spark, vector_tables(tmp_path, flat))
+
+
 def test_entries_in_clusters_visit_few_cells_and_scattered_ones_many(spark, tmp_path):
     random = np.random.default_rng(0)
     clustered = random.normal(size=(40, 64)).repeat(100, axis=0) + random.normal(0, 0.3, (4000, 64))
