@@ -21,6 +21,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _BLOCK_BYTES = 8 << 20
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 128
+_KNOWN_WORDS = pa.schema({"word": "string", "ids": "binary"})
 _SEPARATOR = "~"
 _SPACING_PROBE = " It's  a\tsmall,\n\nsmall wörld . 12 34 !? \r\n"
 
@@ -66,9 +67,10 @@ class _Encoder:
         self._separator = self._ids(_SEPARATOR)
         word_by_word = np.concatenate(list(map(self._ids, _SPACING_PROBE.split())))
         self._ignores_spacing = np.array_equal(self._ids(_SPACING_PROBE), word_by_word)
-        self._known = pa.record_batch([[], []], pa.schema({"word": "string", "ids": "binary"}))
+        self._known = _KNOWN_WORDS.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         if self._ignores_spacing:
             words = pc.ascii_split_whitespace(texts.cast(pa.string()))
             coded = words.values.dictionary_encode()
@@ -79,22 +81,21 @@ class _Encoder:
         return pc.binary_join_element_wise(ids, self._end, b"")
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. Words not met for longest are forgotten first."""
-        is_asked = pc.is_in(self._known["word"], words)
-        met = self._known.filter(is_asked)
+        """The ids of distinct words. A full memory is emptied; common words are soon back in it."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = _KNOWN_WORDS.empty_table()
+        met = self._known.filter(pc.is_in(self._known["word"], words))
         new = words.filter(pc.invert(pc.is_in(words, met["word"])))
-        new_ids = [
-            ids
-            for start in range(0, len(new), _WORDS_PER_CALL)
-            for ids in self._ids_of_each(new.slice(start, _WORDS_PER_CALL).to_pylist())
-        ]
-        asked = pa.concat_batches([met, pa.record_batch([new, new_ids], met.schema)])
-        known = pa.concat_batches([asked, self._known.filter(pc.invert(is_asked))])
-        self._known = known.slice(0, len(known) * _REMEMBERED_BYTES // max(known.nbytes, 1))
-        return asked["ids"].take(pc.index_in(words, asked["word"]))
-
-    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = pa.chunked_array(map(self._ids_of_each, calls), pa.binary()).combine_chunks()
+        learned = pa.table([new, new_ids], schema=_KNOWN_WORDS)
+        self._known = pa.concat_tables([self._known, learned])
+        asked = pa.concat_tables([met, learned])
+        return asked["ids"].combine_chunks().take(pc.index_in(words, asked["word"]))
+
+    def _ids_of_each(self, some: pa.Array) -> list[bytes]:
         """One call for many words costs half as much, but fails if one holds the separator."""
+        words = some.to_pylist()
         ids = self._ids("".join(f"{word} {_SEPARATOR} " for word in words))
         ends = np.flatnonzero(ids == self._separator).tolist() if len(self._separator) == 1 else []
         if len(ends) != len(words):

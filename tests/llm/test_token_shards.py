@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerloom.llm import stream_vbyte
+from ledgerloom.llm import stream_vbyte, tokenizing
 from ledgerloom.llm.queries import token_files
 from ledgerloom.llm.token_shards import decode_shard, read_token_shards, write_token_shards
 from tests.llm.corpora import frame, numbered, odd_rows, prose, stored
@@ -51,6 +51,15 @@ def test_odd_rows_come_back_as_the_tokenizer_encodes_them(spark, output_dir, nam
     assert_same_rows(read_token_shards(spark, output_dir), expected)
 
 
+def test_ids_do_not_depend_on_which_words_are_remembered(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_BLOCK_BYTES", 1000)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 5000)
+    rows = numbered(map(prose, range(60)))
+    write_token_shards(frame(spark, rows, 1), output_dir)
+    expected = encoded_one_by_one(rows, vocabulary_file())
+    assert_same_rows(read_token_shards(spark, output_dir), expected)
+
+
 def test_files_can_be_read_in_order_without_spark(spark, output_dir):
     rows = numbered(prose(seed, 5) for seed in range(300))
     write_token_shards(frame(spark, rows), output_dir, order=-F.col("doc_id"), block_bytes=1)
