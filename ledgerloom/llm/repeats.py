@@ -73,7 +73,8 @@ def _repeated_spans(texts: DataFrame, window: int, bucketing: Bucketing) -> Data
     lengths = Lengths(window, min(bucketing.anchor_bytes, window))
     crowded_anchors, weight = _census(texts, lengths, bucketing.crowd)
     crowded = spark.sparkContext.broadcast(crowded_anchors)
-    buckets = max(weight / bucketing.bucket_bytes, shuffle_partitions(spark), 2)
+    tasks = shuffle_partitions(spark)
+    buckets = max(weight / bucketing.bucket_bytes, tasks, 2)
     shuffles = math.ceil(math.log(buckets, bucketing.fan_out))
     radix = math.ceil(buckets ** (1 / shuffles))
 
@@ -89,8 +90,11 @@ def _repeated_spans(texts: DataFrame, window: int, bucketing: Bucketing) -> Data
     parcels = texts.mapInArrow(deal, _PARCELS)
     for done in range(1, shuffles):
         parcels = _deal_on(parcels, lengths, radix ** (shuffles - done), radix ** (done + 1))
+    # Buckets are equally large, so tasks take them in turn rather than by chance of a hash.
     spans = (
-        parcels.groupBy("bucket")
+        parcels.withColumn("task", (F.col("bucket") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "bucket")
         .applyInArrow(sort, "doc_id long, span long")
         .repartition("doc_id")
         .groupBy("doc_id")
