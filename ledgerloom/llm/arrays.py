@@ -23,7 +23,12 @@ def extend_hashes(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 def octets(data: bytes) -> np.ndarray:
     """A view of the eight bytes at each position as one number, which sorts as they do."""
-    return np.ndarray(len(data), ">u8", data + bytes(8), strides=(1,))
+    return octets_in_place(data + bytes(8))
+
+
+def octets_in_place(padded: bytes | bytearray) -> np.ndarray:
+    """The same without a copy, for bytes that end in eight or more spare ones."""
+    return np.ndarray(len(padded) - 8, ">u8", padded, strides=(1,))
 
 
 def substring_hashes(view: np.ndarray, length: int, at: np.ndarray | None = None) -> np.ndarray:

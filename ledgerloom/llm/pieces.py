@@ -9,11 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from ledgerloom.llm.arrays import mix, octets, runs, sliding_min, substring_hashes, unrolled
+from ledgerloom.llm.arrays import (
+    mix,
+    octets,
+    octets_in_place,
+    runs,
+    sliding_min,
+    substring_hashes,
+    unrolled,
+)
 from ledgerloom.llm.bitmaps import may_hold
 from ledgerloom.llm.suffix_sort import equal_prefixes
 
@@ -40,13 +49,17 @@ class Lengths:
         if not 0 < self.anchor <= self.window < _PLACES:
             raise ValueError(f"A window has 1 to {_PLACES - 1} bytes, and its anchor no more.")
 
+    def padding(self) -> bytes:
+        """Enough zeros that the longest piece could be read from any position before them."""
+        return bytes(2 * self.window + 8)
+
 
 @dataclass(frozen=True)
 class Pieces:
-    """Pieces whose bytes lie in ``data`` from the positions ``at``."""
+    """Pieces whose bytes lie in ``data`` from the positions ``at``. Padding ends the data."""
 
     lengths: Lengths
-    data: bytes
+    data: bytes | bytearray
     at: np.ndarray
     about: np.ndarray
 
@@ -86,7 +99,7 @@ class Pieces:
         about["size"] = np.minimum(steps[run], counts[run] - part * steps[run]) + lengths.window - 1
         anchors = (least[at].view(np.int64) - at) & _PLACES - 1
         about["anchor"] = np.where(singly[run], _NO_ANCHOR, anchors)
-        return cls(lengths, data, at, about)
+        return cls(lengths, data + lengths.padding(), at, about)
 
     @classmethod
     def joined(cls, parts: Sequence[Pieces]) -> Pieces:
@@ -105,14 +118,17 @@ class Pieces:
         records = np.hstack([plane.reshape(_PIECE.itemsize, -1) for plane in planes]).T
         about = np.ascontiguousarray(records).view(_PIECE).ravel()
         at = np.cumsum(about["size"], dtype=np.int64) - about["size"]
-        return cls(lengths, b"".join(map(expand, texts)), at, about)
+        data = bytearray()
+        for part in chain(map(expand, texts), [lengths.padding()]):
+            data += part
+        return cls(lengths, data, at, about)
 
     def packed(self, buckets: int) -> Iterator[tuple[int, bytes, bytes]]:
         """Each bucket that gets any pieces, with their compressed records and bytes."""
         compress = ZstdCompressor(level=2).compress
         places = np.arange(self.about["size"].max(), dtype=np.int16)
-        padded = np.frombuffer(self.data + bytes(len(places)), np.uint8)
-        stretches = np.lib.stride_tricks.sliding_window_view(padded, len(places))
+        data = np.frombuffer(self.data, np.uint8)
+        stretches = np.lib.stride_tricks.sliding_window_view(data, len(places))
         bucket = (self.keys() % buckets).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, stable=True)
         for first, count in zip(*runs(bucket[order])):
@@ -128,7 +144,7 @@ class Pieces:
 
     def keys(self) -> np.ndarray:
         """Hashes that are equal for pieces that have a window in common."""
-        view, about = octets(self.data), self.about
+        view, about = octets_in_place(self.data), self.about
         keys = mix(about["doc_id"].astype(np.uint64)) + (about["start"] >> 16).astype(np.uint64)
         single = (about["size"] > 0) & (about["anchor"] == _NO_ANCHOR)
         anchored = (about["size"] > 0) & ~single
@@ -181,7 +197,7 @@ class Pieces:
         Yields, for the windows that occur more than once, their piece, their place in it, their
         group of equals, and whether that group has a window of an earlier document.
         """
-        view, keys, windows = octets(self.data), self.keys(), self._windows()
+        view, keys, windows = octets_in_place(self.data), self.keys(), self._windows()
         order = np.argsort(keys)
         _, sizes = runs(keys[order])
         order = order[np.repeat(sizes >= fewest_pieces, sizes)]

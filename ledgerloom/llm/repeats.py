@@ -161,7 +161,8 @@ def _parcels(pieces: Pieces, buckets: int) -> pa.RecordBatch:
 
 
 def _unpacked(parcels: pa.Table, lengths: Lengths) -> Pieces:
-    return Pieces.unpacked(parcels["about"].to_pylist(), parcels["text"].to_pylist(), lengths)
+    abouts, texts = ((each.as_py() for each in parcels[name]) for name in ("about", "text"))
+    return Pieces.unpacked(abouts, texts, lengths)
 
 
 def _merged(spans: list[int]) -> list[tuple[int, int]]:
