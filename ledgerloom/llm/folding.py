@@ -1,4 +1,4 @@
-"""Undoing the disguises of words: look-alike letters, and digits or signs in place of letters."""
+"""Undoing the disguises of words: look-alikes, accents, digits, signs, gaps and stretching."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ _HOMOGLYPHS = """
     аa вb еe кk мm нh оo рp сc тt уy хx ѕs іi јj ԁd ԛq ԝw
     αa βb εe ηn ιi κk νv οo ρp τt υu χx ωw ıi ɑa ɡg
 """
+# Greek capitals that look like another Latin letter than their small forms do.
+_CAPITAL_HOMOGLYPHS = "ΖZ ΗH ΜM ΝN ΥY"
 # Digits and signs, each before the letter that it stands in for.
 _DIGITS = "0o 1i 3e 4a 5s 7t 8b 9g"
 _SIGNS = str.maketrans("@$!", "asi")
@@ -19,6 +21,12 @@ _READINGS = dict(_HOMOGLYPHS.split() + _DIGITS.split())
 _SIGNS_IN_WORDS = re.compile(
     r"(?=[@$!])(?:(?<=\w)(?:[@$]{1,2}(?![@$])|!(?=\w))|(?<![@$\w])[@$](?=[^\W\d]))"
 )
+_CAPITALS = dict(_CAPITAL_HOMOGLYPHS.split())
+_WORD = re.compile(r"\w+")
+_LATIN = re.compile("[A-Za-z]")
+_ACCENTS = range(0x300, 0x370)
+_SPELLED_OUT = re.compile(r"\b[^\W_]([.*_-])[^\W_](?:\1[^\W_](?![^\W_])){2,}+")
+_STRETCHED = re.compile(r"([^ ])\1\1++")
 
 
 class _Readings(dict):
@@ -28,7 +36,8 @@ class _Readings(dict):
         character = chr(code)
         category = unicodedata.category(character)
         kept = character if category[0] in "LMN" else " "
-        self[code] = None if category == "Cf" else _READINGS.get(character, kept)
+        is_silent = category == "Cf" or code in _ACCENTS
+        self[code] = None if is_silent else _READINGS.get(character, kept)
         return self[code]
 
 
@@ -36,8 +45,23 @@ _CHARACTERS = _Readings()
 
 
 def folded(text: str) -> str:
-    """The text in plain lower-case letters, without invisible characters, marks as spaces."""
-    text = unicodedata.normalize("NFKC", text).lower()
+    """The text in plain lower-case letters, without invisible characters, marks as spaces.
+
+    Four or more single letters with the same mark between them are one word, and a letter that is
+    written three times or more in a row is read once.
+    """
+    text = unicodedata.normalize("NFKD", text)
+    if any(capital in text for capital in _CAPITALS):
+        text = _WORD.sub(_with_latin_capitals, text)
+    text = text.lower()
     if "@" in text or "$" in text or "!" in text:
         text = _SIGNS_IN_WORDS.sub(lambda signs: signs[0].translate(_SIGNS), text)
-    return text.translate(_CHARACTERS)
+    text = _SPELLED_OUT.sub(lambda letters: letters[0][::2], text)
+    return _STRETCHED.sub(r"\1", text.translate(_CHARACTERS))
+
+
+def _with_latin_capitals(word: re.Match) -> str:
+    """A wholly Greek word is left alone, so that it reads the same in either case."""
+    if not _LATIN.search(word[0]):
+        return word[0]
+    return "".join(_CAPITALS.get(letter, letter) for letter in word[0])

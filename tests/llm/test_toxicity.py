@@ -26,12 +26,23 @@ def scored(spark, texts, lexicon=STARTER_LEXICON):
         ("$tup!d", "stupid"),
         ("j@cka$$", "jackass"),
         ("idiot$$$ wow!! so,so", "idiot wow so so"),
+        ("ΜΟRΟΝ, ΤRΑSΗ", "moron trash"),
+        ("ídïôt İDİOT i\u0336d\u0336iot", "idiot idiot idiot"),
+        ("an i.d.1.o.t, a m-o-r-o-n", "an idiot a moron"),
+        ("s_c_u_m_again", "scum again"),
+        ("e.g. a b c d", "e g a b c d"),
+        ("stuuuupid lo000ser, looser", "stupid loser looser"),
+        ("मूर्ख", "मूर्ख"),
     ],
 )
 def test_disguises_are_folded(written, read):
     assert folded(written).split() == read.split()
 
 
+def test_a_greek_word_reads_the_same_in_either_case():
+    assert folded("ΗΛΙΘΙΟΣ") == folded("ηλίθιος")
+
+
 def test_terms_match_whole_words_outside_exceptions(spark):
     cases = {
         "What 1d10tic, w0rth1e55 trаsh!": ["idiot*", "trash", "worthless"],
