@@ -5,17 +5,30 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 import regex
 
 from ledgerloom.llm.names import FAMILY, TITLES
 
-SECRET, EMAIL, IBAN, CARD, SSN, IP_ADDRESS, PHONE = (
-    "secret email iban card ssn ip_address phone".split()
+SECRET, EMAIL, IBAN, CARD, SSN, PHONE = "secret email iban card ssn phone".split()
+IP_ADDRESS, IPV6_ADDRESS, MAC_ADDRESS, STREET_ADDRESS = (
+    "ip_address ipv6_address mac_address street_address".split()
 )
 # These are the same entity however their characters are grouped and punctuated.
-GROUPED_KINDS = (IBAN, CARD, SSN, PHONE)
+GROUPED_KINDS = (IBAN, CARD, SSN, PHONE, MAC_ADDRESS)
+
+# Words for kinds of street: English ones follow the name, French and Spanish ones lead it, with
+# particles in between, and German ones end it.
+_ENGLISH_STREETS = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Marg|Road|Rd|Street|St|Terrace"
+_FRENCH_STREETS = "allée|avenue|boulevard|chemin|impasse|quai|rue"
+_SPANISH_STREETS = "avenida|calle|paseo|plaza"
+_PARTICLES = "de|del|des|du|la|las|los"
+GERMAN_STREETS = "allee|gasse|platz|strasse|straße|weg"
+STREET_WORDS = frozenset(
+    "|".join([_ENGLISH_STREETS.lower(), _FRENCH_STREETS, _SPANISH_STREETS, _PARTICLES]).split("|")
+)
 
 
 class Mention(NamedTuple):
@@ -40,13 +53,24 @@ _SECRET_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "sk-", "sk_live_", "xoxb-",
 _CUES: dict[str, Callable[[str], object]] = {
     "prefix": lambda text: any(prefix in text for prefix in _SECRET_PREFIXES),
     "setting": lambda text: "=" in text or ":" in text,
+    "credential": lambda text: "eyJ" in text or "Bearer " in text or "PRIVATE KEY" in text,
     "at": lambda text: "@" in text,
+    "colons": re.compile(r":[0-9a-fA-F]{0,4}:").search,
     "digit": re.compile(r"\d").search,
 }
 
+_HEX = "[0-9a-fA-F]"
+_PROPER = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}"
+_STREET_NAME = rf"(?:(?:{_PARTICLES})\ ){{0,2}}{_PROPER}(?:[ -]{_PROPER}){{0,2}}"
+_HOUSE = r"[1-9](?<![\w.,:/-].)[0-9]{0,4}[A-Za-z]?\b"
+
 # Kinds with a cue without which a text need not be searched, and patterns whose one group is the
 # part to replace. What an earlier pattern takes is hidden from the later ones.
 _PATTERNS = [
+    (SECRET, "credential", r"PRIVATE\ KEY-----\s*+([A-Za-z0-9+/=\s]{16,}+)-----END"),
+    (SECRET, "credential", r"(?a)(?<![\w-])eyJ([\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,})"),
+    (SECRET, "credential", r"(?a)\bBearer\ (?=\S{0,256}\d)([\w.~+/-]{15,}\w)"),
+    (SECRET, "at", r"://[^\s:/@\0]{0,64}:([^\s/@\0]{1,256})@"),
     (EMAIL, "at", r"(?<![\w.+-])([\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"),
     (SECRET, "prefix", rf"\b(?:{'|'.join(_SECRET_PREFIXES)})([A-Za-z0-9_-]{{15,}}[A-Za-z0-9])"),
     (
@@ -62,6 +86,8 @@ _PATTERNS = [
         "digit",
         r"(?<![\w+])(\d{13,19} | \d{4}(?:[ -]\d{4}){3} | \d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
     ),
+    (MAC_ADDRESS, "digit", rf"(?<![\w:-])({_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}})(?![:-]?\w)"),
+    (IPV6_ADDRESS, "colons", rf"(?<![\w:])((?:{_HEX}{{0,4}}:){{2,7}}{_HEX}{{1,4}})(?![:.]?\w)"),
     (SSN, "digit", r"(?<![\w-])(\d{3}-\d\d-\d{4})(?!-?\w)"),
     (IP_ADDRESS, "digit", r"(?<!\w)(?<!\d\.)(\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)"),
     (
@@ -71,6 +97,18 @@ _PATTERNS = [
     ),
     (PHONE, "digit", r"(?<!\w)\+\d{1,3}?(\d{7,10})(?!\w)"),
     (PHONE, "digit", r"(?<!\w)\+\d{1,3}[ .-](\(?\d(?:\)?[ .-]?\d){6,11})(?!\w)"),
+    (
+        STREET_ADDRESS,
+        "digit",
+        rf"""({_HOUSE},?\ (?:(?:{_PROPER}\ ){{1,3}}(?:{_ENGLISH_STREETS})
+            | (?i:{_FRENCH_STREETS})\ {_STREET_NAME}))\b""",
+    ),
+    (
+        STREET_ADDRESS,
+        "digit",
+        rf"""\b((?:{_PROPER}(?:{GERMAN_STREETS}) | (?i:{_SPANISH_STREETS})\ {_STREET_NAME},?)
+            \ {_HOUSE})(?![.,:/-]\d)""",
+    ),
 ]
 _RULES = [(kind, cue, re.compile(pattern, re.VERBOSE)) for kind, cue, pattern in _PATTERNS]
 
@@ -78,6 +116,8 @@ _IS_VALID: dict[str, Callable[[str], bool]] = {
     IBAN: lambda value: iban_remainder(value) == 1,
     CARD: lambda value: value[0] in "23456" and luhn_remainder(value) == 0,
     IP_ADDRESS: lambda value: all(int(part) < 256 for part in value.split(".")),
+    # With fewer groups it is more likely a slice or a scoped name in a program.
+    IPV6_ADDRESS: lambda value: len(value.replace(":", " ").split()) >= 3,
 }
 
 _NAME = r"\b\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]{1,40}+(?:-\p{Lu}[\p{L}\p{M}]{1,40}+)?\b"
@@ -106,6 +146,11 @@ def find_mentions(text: str, given_names: Mapping[str, str]) -> list[Mention]:
 def _canonical(kind: str, written: str) -> str:
     if kind == SECRET:
         return written
+    if kind == IPV6_ADDRESS:
+        try:
+            return IPv6Address(written).compressed
+        except AddressValueError:
+            return ""
     plain = "".join(str(int(each)) if each.isdecimal() else each for each in written.lower())
     return "".join(filter(str.isalnum, plain)) if kind in GROUPED_KINDS else plain
 

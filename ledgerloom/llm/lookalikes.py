@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import hmac
 import re
+from ipaddress import IPv6Address
 from random import Random
 from string import digits
-from unicodedata import category
+from unicodedata import category, normalize
 
 from ledgerloom.llm import entities
-from ledgerloom.llm.names import NAME_KINDS, draw_name, script_of
+from ledgerloom.llm.names import draw_name, script_of
 
 # After so many collisions a format counts as used up, and candidates start to grow out of it.
 _ATTEMPTS_PER_FORMAT = 16
 _VOWELS, _CONSONANTS, _HEX_LETTERS = "aeiou", "bcdfghjklmnpqrstvwxyz", "abcdef"
 _HEXADECIMAL = re.compile("[0-9a-fA-F]+")
+_WORD = re.compile(r"\w+")
+_NAME_AND_ENDING = re.compile(rf"(\w+?)({entities.GERMAN_STREETS}|)")
 _OCTETS_BY_WIDTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
 
 
@@ -44,6 +47,14 @@ def candidate(key: bytes, kind: str, value: str, attempt: int) -> str:
         case entities.IP_ADDRESS:
             widths = [draw.randint(1, 3) if extra else len(part) for part in value.split(".")]
             return ".".join(str(draw.choice(_OCTETS_BY_WIDTH[each])) for each in widths) + extra[1:]
+        case entities.IPV6_ADDRESS:
+            if extra:
+                return IPv6Address(draw.getrandbits(128)).compressed
+            return _WORD.sub(lambda group: _number_like(group[0], draw), value)
+        case entities.MAC_ADDRESS:
+            return _scrambled(value, draw, is_hexadecimal=True) + extra
+        case entities.STREET_ADDRESS:
+            return _WORD.sub(lambda word: _street_word(word[0], key, draw, extra), value)
         case entities.SECRET:
             return _scrambled(value, draw, bool(_HEXADECIMAL.fullmatch(value))) + extra
     return draw_name(kind, value, attempt, draw)
@@ -53,14 +64,42 @@ def written_like(mention: str, kind: str, surrogate: str) -> str:
     """The surrogate with the mention's grouping, capitals and script of digits."""
     if kind == entities.SECRET:
         return surrogate
+    if kind == entities.STREET_ADDRESS:
+        words = iter(_WORD.findall(surrogate))
+        return _WORD.sub(lambda word: _cased_like(word[0], next(words)), mention)
+    if kind == entities.IPV6_ADDRESS and mention.lower() == IPv6Address(mention).exploded:
+        surrogate = IPv6Address(surrogate).exploded
     if kind in entities.GROUPED_KINDS:
         rest = iter(surrogate)
         surrogate = "".join([*(next(rest) if each.isalnum() else each for each in mention), *rest])
     zero = next((ord(each) - int(each) for each in mention if each.isdecimal()), ord("0"))
     surrogate = surrogate.translate({ord(digit): zero + int(digit) for digit in digits})
+    return _cased_like(mention, surrogate)
+
+
+def _cased_like(mention: str, surrogate: str) -> str:
     if mention.isupper():
         return surrogate.upper()
-    return surrogate.capitalize() if kind in NAME_KINDS or mention[0].isupper() else surrogate
+    return surrogate.capitalize() if mention[0].isupper() else surrogate
+
+
+def _street_word(word: str, key: bytes, draw: Random, extra: str) -> str:
+    """The kind of street stays, and houses in one street stay in one street."""
+    if word in entities.STREET_WORDS:
+        return word
+    if word[0].isdecimal():
+        return _number_like("1" * len(extra) + word, draw)
+    name, ending = _NAME_AND_ENDING.fullmatch(word).groups()
+    plain = "".join(normalize("NFD", letter)[0] for letter in name).encode("ascii", "replace")
+    return _scrambled(plain.decode().replace("?", "s"), _keyed(key, f"street {name}")) + ending
+
+
+def _number_like(number: str, draw: Random) -> str:
+    """Other digits and letters, without a leading zero. Zero itself stays."""
+    if number == "0":
+        return number
+    first = draw.choice(digits[1:] if number[0].isdecimal() else _HEX_LETTERS)
+    return first + _scrambled(number[1:], draw, is_hexadecimal=True)
 
 
 def _keyed(key: bytes, subject: str) -> Random:

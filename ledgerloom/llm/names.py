@@ -9,7 +9,6 @@ FEMALE = "female_name"
 MALE = "male_name"
 UNKNOWN_GENDER = "given_name"
 FAMILY = "family_name"
-NAME_KINDS = (FEMALE, MALE, UNKNOWN_GENDER, FAMILY)
 
 # Common given names that are not also everyday words, in Latin, Cyrillic and Greek letters.
 _FEMALE_NAMES = """

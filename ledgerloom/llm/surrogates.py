@@ -34,9 +34,9 @@ def replace_personal_data(
 ) -> DataFrame:
     """Per row ``doc_id``, the rewritten ``text``, and where in it the ``entities`` now stand.
 
-    Names, e-mail and IPv4 addresses, phone, card, IBAN and social security numbers, passwords and
-    access keys are replaced. ``given_names`` maps lower-case names to ``FEMALE`` or ``MALE``. Other
-    texts are returned as they are, and a null text stays null.
+    Replaced are names; street, e-mail, IP and MAC addresses; phone, card, IBAN and social security
+    numbers; and passwords, tokens and keys. ``given_names`` maps lower-case names to ``FEMALE`` or
+    ``MALE``. Other texts are returned as they are, and a null text stays null.
 
     The same ``key`` gives an entity the same surrogate in another corpus too, unless that collides
     there. Without one, the key is a digest of all entities found, so that reruns agree and no
