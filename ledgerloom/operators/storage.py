@@ -16,6 +16,7 @@ from ledgerloom.functions.charsets import decode, detect_encoding
 from ledgerloom.functions.object_keys import KEY_PARTS, key_fields
 from ledgerloom.operators.relational import (
     broadcast_if_small,
+    collect_if_small,
     join_hot_keys,
     latest_per_key,
     measured_checkpoint,
@@ -27,6 +28,10 @@ VERSION_ORDER = ["last_modified", "object_id"]
 MOST_ID_STRETCHES = 64
 SHORTEST_ID_STRETCH = 20_000
 
+# A scan is told of the wanted keys if they are at most so many, and none is longer than so.
+MOST_LISTED_KEYS = 5_000
+LONGEST_LISTED_KEY_BYTES = 1_024
+
 
 def current_versions(objects: DataFrame) -> DataFrame:
     """The newest version of each key, without its content, so that no bytes are shuffled."""
@@ -34,6 +39,22 @@ def current_versions(objects: DataFrame) -> DataFrame:
     return latest_per_key(objects.select(*key, *VERSION_ORDER, "size_bytes"), key, VERSION_ORDER)
 
 
+def versions_under_keys(objects: DataFrame, files: DataFrame) -> DataFrame:
+    """The versions, in any bucket, whose ``s3_key`` one of the checkpointed ``files`` has.
+
+    A micro-batch's few keys go down to the scan, which skips the row groups that their statistics,
+    dictionaries or Bloom filters rule out. More keys are joined.
+    """
+    is_short = F.octet_length("s3_key") <= LONGEST_LISTED_KEY_BYTES
+    wanted = files.select("s3_key").dropna()
+    as_hex = F.when(is_short & F.is_valid_utf8("s3_key"), F.hex("s3_key"))
+    listed = collect_if_small(wanted.select(as_hex).coalesce(1), MOST_LISTED_KEYS)
+    if listed is None or (None,) in listed:
+        return join_hot_keys(objects, broadcast_if_small(wanted), ["s3_key"], "left_semi")
+    keys = ", ".join(f"string(X'{key}')" for (key,) in sorted(set(listed)))
+    return objects.where(f"s3_key IN ({keys})" if keys else "false")
+
+
 def fetch_contents(files: DataFrame, objects: DataFrame) -> DataFrame:
     """The checkpointed ``files`` whose current version has bytes, with its id and ``content``.
 
@@ -41,9 +62,9 @@ def fetch_contents(files: DataFrame, objects: DataFrame) -> DataFrame:
     are read only in those stretches of ids in which one is wanted.
     """
     key = _key_of(objects)
-    named = join_hot_keys(objects, broadcast_if_small(files.select(*key)), key, "left_semi")
+    current = current_versions(versions_under_keys(objects, files))
     located, is_small, first_id, last_id = measured_checkpoint(
-        join_hot_keys(files, current_versions(named).select(*key, "object_id"), key),
+        join_hot_keys(files, current.select(*key, "object_id"), key),
         F.min("object_id"),
         F.max("object_id"),
     )

@@ -10,14 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.functions.csv_text import RECORD
-from ledgerloom.operators.storage import fetch_contents
+from ledgerloom.operators import storage
+from ledgerloom.operators.storage import fetch_contents, versions_under_keys
 from ledgerloom.plans import store, workers
 from ledgerloom.sources import csv_ranges, stores
 from ledgerloom.sources.inputs import read_envelopes
 from ledgerloom.sources.outputs import OutputFolder
 from tests import awkward
 from tests.expected import files as expected_files
-from tests.support import Tables, assert_same_rows, instant, key_of, plan_of, rows_of
+from tests.support import Tables, assert_same_rows, instant, key_of, plan_of, rows_of, rows_scanned
 
 SALES = "guntur/pro/acme/sales"
 ONE_SALE = f"{expected_files.HEADER}\n2025-01-05,Drinks,Tea,10,2,20,C1,Cash\n".encode()
@@ -83,6 +84,32 @@ def test_a_table_is_not_scanned_between_an_old_and_a_new_id(spark, tmp_path):
     assert "LessThanOrEqual(object_id,1000)" in plan_of(fetched)
 
 
+def test_a_look_up_reads_no_more_of_a_listing_ten_times_as_long(spark, tmp_path):
+    def objects(start, end):
+        files = max((end - start) // 1000, 1)
+        return spark.range(start, end, 1, files).selectExpr("md5(string(id)) AS s3_key")
+
+    def scanned_after_adding(start, end):
+        writer = objects(start, end).write.option("parquet.bloom.filter.enabled#s3_key", True)
+        writer.parquet(f"{tmp_path}/t", mode="append")
+        stored = spark.read.parquet(f"{tmp_path}/t")
+        return rows_scanned(versions_under_keys(stored, objects(0, 40)))
+
+    at_first = scanned_after_adding(0, 1000)
+    assert 40 <= scanned_after_adding(1000, 10_000) <= 2 * at_first
+
+
+@pytest.mark.parametrize("most_listed", [1, 100])
+@pytest.mark.parametrize("asked", [[], [None, "", "it's \\ ${x} é", "a", "a"], ["a", "x" * 2000]])
+def test_listed_and_joined_keys_find_the_same_versions(spark, monkeypatch, most_listed, asked):
+    def keys(values):
+        return spark.createDataFrame([(value,) for value in values], "s3_key string")
+
+    monkeypatch.setattr(storage, "MOST_LISTED_KEYS", most_listed)
+    found = versions_under_keys(keys([*asked, "other", None]), keys(asked))
+    assert sorted(key for (key,) in found.collect()) == sorted(k for k in asked if k is not None)
+
+
 @settings(max_examples=1500, deadline=None)
 @given(st.lists(st.sampled_from(CSV_PARTS), max_size=60).map("".join), st.integers(1, 9))
 def test_the_pieces_of_a_file_have_its_records_under_their_numbers(text, range_bytes):
