@@ -22,7 +22,7 @@ from ledgerloom.functions.segments import (
     token_windows,
 )
 from ledgerloom.operators.cleaning import Cleaning, clean_texts
-from ledgerloom.operators.relational import collect_if_small, exploded
+from ledgerloom.operators.relational import collect_if_small, exploded, join_hot_keys
 
 CONTINUATION = "##"
 UNKNOWN_PIECE = "<unknown>"
@@ -114,13 +114,15 @@ def _with_pieces_by_join(texts: DataFrame, keys: Sequence[str], vocabulary: Data
     """For a vocabulary too large to broadcast: give each text the pieces that occur in it."""
     word, start = F.col("word"), F.col("start")
     stretch = F.substr(word, start, F.col("end") - start + 1)
-    occurring = (
+    stretches = (
         texts.select(*keys, F.explode(F.array_distinct("words")).alias("word"))
         .where(F.length(word) <= LONGEST_WORD)
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(word))))
         .withColumn("end", F.explode(F.sequence(start, F.length(word))))
         .withColumn("term", F.concat(F.when(start > 1, CONTINUATION).otherwise(""), stretch))
-        .join(vocabulary, "term", "left_semi")
+    )
+    occurring = (
+        join_hot_keys(stretches, vocabulary, ["term"], "left_semi")
         .groupBy(*keys)
         .agg(F.collect_set("term").alias("known"))
     )

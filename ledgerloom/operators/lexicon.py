@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import constant_map
-from ledgerloom.operators.relational import collect_if_small
+from ledgerloom.operators.relational import collect_if_small, join_hot_keys
 
 MOST_INLINED_TERMS = 10_000
 
@@ -31,9 +31,9 @@ def with_lookup(
         # Spark searches a map from end to end but hashes a set, and most words are in neither.
         return rows, lambda word: F.when(word.isin(*values), constant[word])
     carried = f"_{attribute}_by_word"
+    used = rows.select(*keys, F.explode(F.array_distinct(words)).alias("term"))
     found = (
-        rows.select(*keys, F.explode(F.array_distinct(words)).alias("term"))
-        .join(entries, "term")
+        join_hot_keys(used, entries, ["term"])
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("term", attribute))).alias(carried))
     )

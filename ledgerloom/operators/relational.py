@@ -65,8 +65,8 @@ def join_hot_keys(
     """Join so that adaptive execution can split a key that is hot in ``rows``.
 
     Spark splits a skewed partition only if both sides are shuffled for the join itself, which is
-    not so when ``lookup`` was just aggregated by the same keys. Joining on a hash of the keys as
-    well changes no result, but gives both sides such a shuffle.
+    not so when ``lookup`` was just aggregated by the same keys, or when the next step groups by
+    them. Joining on a hash of the keys as well changes no result, but gives it shuffles of its own.
     """
     key_hash = F.xxhash64(*keys)
     return (

@@ -14,7 +14,7 @@ from ledgerloom.conventions import INDEX_DIMENSION
 from ledgerloom.operators import layout, text_search
 from ledgerloom.operators.fusion import fuse
 from ledgerloom.operators.layout import BUCKET
-from ledgerloom.operators.relational import collect_if_small, union_all
+from ledgerloom.operators.relational import collect_if_small, join_hot_keys, union_all
 from ledgerloom.operators.scopes import ENTRY_SCOPE
 from ledgerloom.operators.text_search import HITS
 from ledgerloom.operators.vector_search import VectorSearch, nearest_entries
@@ -64,7 +64,7 @@ def full_text_hits(index: DataFrame, requests: DataFrame, k: int = HITS) -> Data
     bucket = layout.bucket_of(F.col("term"), statistics.buckets).alias(BUCKET)
     listed = collect_if_small(asked.select("term", bucket).distinct(), MOST_LISTED_TERMS)
     if listed is None:
-        held = postings_in(index).join(asked, "term", "left_semi")
+        held = join_hot_keys(postings_in(index), asked, ["term"], "left_semi")
     else:
         terms, buckets = ({row[name] for row in listed} for name in ("term", BUCKET))
         held = index.where(F.col(BUCKET).isin(buckets) & F.col("term").isin(terms))

@@ -186,13 +186,15 @@ def _counts_of_asked_terms(entries: DataFrame, asked: DataFrame) -> DataFrame:
     Those extra rows give the size of the index without a second pass over its texts.
     """
     census = entries.sparkSession.range(1).select(F.lit(_EVERY_ENTRY).alias("term"))
-    return (
+    used = (
         entries.select("entry_id", *ENTRY_SCOPE, _entry_terms().alias("terms"))
         .withColumn("entry_length", F.size("terms"))
         .withColumn(
             "term", F.explode(F.when(F.size("terms") > 0, F.array_append("terms", _EVERY_ENTRY)))
         )
-        .join(asked.select("term").union(census), "term", "left_semi")
+    )
+    return (
+        join_hot_keys(used, asked.select("term").union(census), ["term"], "left_semi")
         .groupBy("entry_id", "term", *ENTRY_SCOPE, "entry_length")
         .agg(F.count("*").alias("term_count"))
     )

@@ -11,6 +11,7 @@ from ledgerloom.conventions import RECEIVED, SNAPSHOT_TIME, UPLOAD_KEY
 from ledgerloom.functions.columns import folder_name
 from ledgerloom.operators import layout, registry
 from ledgerloom.operators.notifications import parse_notifications, with_file_metadata
+from ledgerloom.operators.relational import join_hot_keys
 from ledgerloom.operators.routing import notified_files
 from ledgerloom.operators.work_messages import check_work_messages
 from ledgerloom.session import checkpointed, run_together
@@ -49,7 +50,7 @@ def apply_status_updates(
     known, updates = _registry(spark, data_dir), _updates(spark, data_dir)
     applied = checkpointed(registry.apply_updates(known, updates))
     registered = applied.where(F.col("outcome") != "not_found").select(*known.columns)
-    unmatched = updates.join(known, UPLOAD_KEY, "left_anti").distinct()
+    unmatched = join_hot_keys(updates, known, UPLOAD_KEY, "left_anti").distinct()
     run_together(
         spark,
         lambda: output.table("updated_registry").replace(registered),

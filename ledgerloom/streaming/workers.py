@@ -14,6 +14,7 @@ from ledgerloom.operators import noise, processors, sales
 from ledgerloom.operators.cleaning import Cleaning
 from ledgerloom.operators.dead_letters import RETENTION_DAYS, dead_letters
 from ledgerloom.operators.documents import Indexing
+from ledgerloom.operators.relational import join_hot_keys
 from ledgerloom.operators.routing import WORKER_ROUTES
 from ledgerloom.operators.work_messages import (
     DELIVERY_ORDER,
@@ -88,7 +89,7 @@ def stream_announced_files(
     profiles = service_tables.noise_profiles(output)
 
     def profile(chunks: DataFrame) -> None:
-        newest = chunks.join(newest_uploads(chunks, profiles), UPLOAD_KEY, "left_semi")
+        newest = join_hot_keys(chunks, newest_uploads(chunks, profiles), UPLOAD_KEY, "left_semi")
         profiles.write(noise.upload_profiles(noise.word_tallies(newest, UPLOAD_KEY)))
 
     indexing = Indexing(lexicon, cleaning, subwords=True, annotator=annotator, now=now)

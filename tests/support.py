@@ -3,8 +3,9 @@
 import io
 import json
 import math
+import re
 from collections import defaultdict
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from functools import cache
 from pathlib import Path
@@ -17,6 +18,17 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.sources.schemas import TABLE_SCHEMAS
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+MANY_SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "12",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+TINY_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 class Tables:
     """A folder of input tables. Each is an attribute, as a list of dictionaries."""
@@ -82,6 +94,25 @@ def json_lines(folder):
     ]
 
 
+@contextmanager
+def configured(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def splits_hot_key(frame, key):
+    """Run a query, and tell whether a skewed partition of a join on ``key`` went to many tasks."""
+    assert frame.collect()
+    executed = frame._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search(rf"Join\(skew=true\) \[[^]]*\b{key}#", executed))
+
+
 def plan_of(frame):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")

@@ -35,25 +35,17 @@ from tests.expected import annotation as expected_annotation
 from tests.expected import files as expected_files
 from tests.expected import search as expected_search
 from tests.expected import text as expected_text
-from tests.support import Tables, assert_job_matches, instant, plan_of
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-MANY_SMALL_TASKS = {
-    "spark.sql.shuffle.partitions": "12",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
-
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+from tests.support import (
+    MANY_SMALL_TASKS,
+    NO_BROADCASTS,
+    TINY_SKEW_LIMITS,
+    Tables,
+    assert_job_matches,
+    configured,
+    instant,
+    plan_of,
+    splits_hot_key,
+)
 
 
 @contextmanager
@@ -78,13 +70,29 @@ def empty(spark, tmp_path_factory):
     return Tables.write(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, []))
 
 
+@pytest.fixture(scope="session")
+def one_common_word(odd, tmp_path_factory):
+    """Every note, chunk and entry has the same word, which a request asks for."""
+    ids, word = range(6000), "qz"
+    note, chunk, entry = odd.business_notes[0], odd.tagged_chunks[0], odd.search_entries[0]
+    keywords = {"ranked_keywords": [(word, 1.0)], "all_terms": [word], "keywords": [word]}
+    request = dict.fromkeys(odd.search_requests[0]) | {"request_id": 1, "query_text": word}
+    known = odd.word_lexicon[0] | {"polarity": 0.5, "is_piece": True, "is_stopword": False}
+    return Tables.write(
+        tmp_path_factory.mktemp("common"),
+        business_notes=[note | {"doc_id": at, "text": word} for at in ids],
+        tagged_chunks=[chunk | {"chunk_id": at, "sentences": [word]} for at in ids],
+        search_entries=[
+            entry | {"entry_id": at, "sentences": [word], "indexed_metadata": keywords}
+            for at in ids
+        ],
+        search_requests=[request],
+        word_lexicon=[known | {"term": term} for term in (word, "other")],
+    )
+
+
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, lopsided):
-    tiny_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with configured(spark, NO_BROADCASTS | MANY_SMALL_TASKS | tiny_limits):
+    with configured(spark, NO_BROADCASTS | MANY_SMALL_TASKS | TINY_SKEW_LIMITS):
         joined = relational.join_hot_keys(
             lopsided, lopsided.groupBy("key").count(), ["key"], "left"
         )
@@ -92,6 +100,26 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, lopsided):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        annotation.score_sentiment,
+        annotation.chunk_subwords,
+        search.search_full_text,
+        search.search_text_index,
+        search.search_facets,
+        search.search_ranked_keywords,
+    ],
+)
+def test_a_common_word_is_joined_by_many_tasks(spark, one_common_word, monkeypatch, job):
+    monkeypatch.setattr(lexicon, "MOST_INLINED_TERMS", 1)
+    monkeypatch.setattr(chunking, "MOST_BROADCAST_PIECES", 1)
+    monkeypatch.setattr(search_index, "MOST_LISTED_TERMS", 0)
+    monkeypatch.setattr(relational, "MOST_BROADCAST_BYTES", 1)
+    with configured(spark, NO_BROADCASTS | MANY_SMALL_TASKS | TINY_SKEW_LIMITS):
+        assert splits_hot_key(job(spark, one_common_word.path), "term")
+
+
 def test_a_hot_group_is_numbered_across_tasks(spark, lopsided):
     in_order = Window.partitionBy("key").orderBy("value")
     with configured(spark, MANY_SMALL_TASKS):
