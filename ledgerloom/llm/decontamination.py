@@ -68,7 +68,7 @@ def benchmark_overlap(
     places = F.col("places")
     n_hit = F.size(places).cast("long")
     return (
-        rows.join(_hits(marks, items), "doc_key", "left")
+        join_hot_keys(rows, _hits(marks, items), ["doc_key"], "left")
         .withColumn("places", or_empty("places"))
         .select(
             "doc_key.doc_id",
