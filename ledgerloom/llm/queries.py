@@ -1,13 +1,15 @@
-"""The operators as jobs over the tables ``documents``, ``labels`` and ``benchmark``."""
+"""The operators as jobs over ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.centroids import CLUSTERS, ROUNDS, cluster_vectors
 from ledgerloom.llm.corpus import MOST_LABELLED, fold, read_benchmark, read_documents, read_labels
 from ledgerloom.llm.curriculum import plan_mix, schedules_in_turn
 from ledgerloom.llm.decontamination import benchmark_overlap
+from ledgerloom.llm.filter_audit import TextFilters, audit_orders, count_masks
 from ledgerloom.llm.language import identify_languages, learn_languages
 from ledgerloom.llm.quality import fit_text_classifier, score_quality
 from ledgerloom.llm.repeats import WINDOW_BYTES, remove_repeats
@@ -16,7 +18,9 @@ from ledgerloom.llm.surrogates import replace_personal_data
 from ledgerloom.llm.syncmers import fingerprint_documents
 from ledgerloom.llm.token_shards import read_token_shards, write_token_shards
 from ledgerloom.llm.toxicity import learn_lexicon, score_toxicity
+from ledgerloom.llm.word_windows import WINDOW_WORDS, remove_repeated_windows
 from ledgerloom.session import fresh_folder
+from ledgerloom.sources.inputs import spread, table_path
 
 # What ``benchmark_contamination`` returns, stated in DuckDB SQL by comparing all windows.
 BENCHMARK_CONTAMINATION_SQL = r"""
@@ -50,6 +54,69 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item
 """
 
+# What ``repeated_windows`` returns, stated in DuckDB SQL by ranking all windows.
+REPEATED_WINDOWS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n, generate_subscripts(words, 1) AS place, unnest(words) AS word
+    FROM texts
+), windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
+    FROM placed QUALIFY place + 19 <= n
+), repeats AS (
+    FROM windows QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM placed
+    ANTI JOIN (SELECT doc_id, unnest(range(place, place + 20)) AS place FROM repeats)
+        USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
+
+# What ``filter_interactions`` returns, stated in DuckDB SQL by trying every order on every text.
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT concat(a.x, b.x, c.x, d.x, e.x) AS filter_order, unnest([1, 2, 3, 4, 5]) AS step
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE list_unique([a.x, b.x, c.x, d.x, e.x]) = 5
+), tried AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+        translate(failed, left(filter_order, step - 1), '') <> failed AS is_gone
+    FROM judged, steps
+), counted AS (
+    SELECT part, filter_order, step,
+        count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+        count(*) FILTER (fails AND NOT is_gone) AS removed,
+        count(*) FILTER (fails AND is_gone) AS redundant,
+        count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+        count(*) FILTER (fails AND NOT is_gone AND quality = 1) AS good_lost,
+        count(*) FILTER (fails AND NOT is_gone AND toxic = 1) AS toxic_lost
+    FROM tried GROUP BY ALL
+)
+SELECT *, sum(removed) OVER (PARTITION BY part, filter_order[step])::BIGINT AS shapley FROM counted
+"""
+
 
 def token_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str | None = None
@@ -151,3 +218,44 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def repeated_windows(spark: SparkSession, data_dir: str, window: int = WINDOW_WORDS) -> DataFrame:
+    """Tell how much of every document is left without the runs of words that came earlier."""
+    return remove_repeated_windows(read_documents(spark, data_dir), window).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, rounds: int = ROUNDS
+) -> DataFrame:
+    """Give every sound embedding its cluster, and tell how tight the clusters are."""
+    vectors = spread(spark.read.parquet(table_path(data_dir, "embeddings")), ["vec_id"])
+    members, clusters = cluster_vectors(vectors, k, rounds)
+    (inertia,) = members.agg(F.sum("distance")).first()
+    listed = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(listed, 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def filter_interactions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    filters: TextFilters = TextFilters(),
+) -> DataFrame:
+    """Tell per language what each of five filters removes, in every order of applying them.
+
+    A later run into the same ``output_dir`` reads only the files of documents that are new.
+    """
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    documents = table_path(data_dir, "documents")
+    return audit_orders(count_masks(spark, documents, labels, output_dir, filters))
