@@ -1,4 +1,4 @@
-"""Decoding of whole files inside the JVM. Undecodable bytes become U+FFFD and never raise."""
+"""Decoding of files inside the JVM. Undecodable bytes become U+FFFD and never raise."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import codecs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import let
+
 UTF_8 = "utf-8"
 UTF_16LE = "utf-16le"
 UTF_16BE = "utf-16be"
@@ -18,6 +20,9 @@ BYTE_ORDER_MARKS = {
     UTF_16BE: codecs.BOM_UTF16_BE,
 }
 
+# So many bytes after a range finish any character that starts in it.
+LOOKAHEAD_BYTES = 3
+
 # The two halves of a surrogate pair, as patterns over hexadecimal digits.
 _SURROGATES = {
     UTF_16LE: ("..D[89AB]", "..D[C-F]"),
@@ -55,6 +60,40 @@ def decode_utf8(content: Column) -> Column:
     return F.make_valid_utf8(_without_mark(content, UTF_8).cast("string"))
 
 
+def range_is_utf8(content: Column, start: Column, length: Column) -> Column:
+    """For a range as in ``decode_range``. A file is valid UTF-8 just if all its ranges are."""
+    return F.is_valid_utf8(_whole_characters(content, start, length, F.lit(UTF_8)).cast("string"))
+
+
+def decode_range(content: Column, start: Column, length: Column, encoding: Column) -> Column:
+    """The characters that begin in ``length`` bytes from the offset ``start`` of a file.
+
+    ``content`` has those bytes and ``LOOKAHEAD_BYTES`` more. A later range is given a byte-order
+    mark to lose, so that its own first character cannot be mistaken for one.
+    """
+    marks = (F.when(encoding == name, F.lit(mark)) for name, mark in BYTE_ORDER_MARKS.items())
+    mark = F.coalesce(F.when(start > 0, F.coalesce(*marks)), F.lit(b""))
+    marked = F.concat(mark, _whole_characters(content, start, length, encoding))
+    return let(marked, lambda own: decode(own, encoding))
+
+
+def _whole_characters(content: Column, start: Column, length: Column, encoding: Column) -> Column:
+    def next_boundary(at: Column) -> Column:
+        def past(at: Column, window: int, pattern: str) -> Column:
+            found = F.regexp_extract(F.hex(F.substr(content, at + 1, F.lit(window))), pattern, 0)
+            return at + F.shiftright(F.length(found), 1)
+
+        boundary = F.when(start + at == 0, at)
+        boundary = boundary.when(encoding == UTF_8, past(at, LOOKAHEAD_BYTES, r"\A(?:[89AB].)*"))
+        even = at + ((start + at) % 2).cast("int")
+        for name, (_, low) in _SURROGATES.items():
+            boundary = boundary.when(encoding == name, past(even, 2, rf"\A(?:{low}|..\z)"))
+        return boundary.otherwise(at)
+
+    first = next_boundary(F.lit(0))
+    return F.substr(content, first + 1, next_boundary(length) - first)
+
+
 def _decode_utf16(content: Column, encoding: str) -> Column:
     """Spark raises on a lone surrogate or an odd last byte, so those are replaced beforehand."""
     high, low = _SURROGATES[encoding]

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.characters import DIGIT, SPACE, WORD_START, replace_in_order
+from ledgerloom.functions.spans import Spans
 
 # Comments, script and style elements with their content, and then any other tag.
 _HTML_MARKUP = r"(?is)<(?:!--.*?-->|(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*+>|[a-z/!?][^>]*+>)"
@@ -38,6 +39,18 @@ _RTF_RESIDUE = [
     rf"\A(?i:Helvetica);[{SPACE};]*+",
 ]
 
+# The same markup for a text in parts, each of which is followed by white space or by nothing. A
+# destination leaves a brace, which keeps a control word before it apart from what comes after.
+HTML_SPANS = Spans(
+    [
+        ("<!--", "-->"),
+        (r"<script(?![^\s/>])", ">", r"</script\s*+>"),
+        (r"<style(?![^\s/>])", ">", r"</style\s*+>"),
+        ("<[a-z/!?]", ">"),
+    ]
+)
+RTF_SPANS = Spans([(r"\{\\\*\\(?!\})", r"\}")], filler="}")
+
 
 def decode_entities(text: Column) -> Column:
     """Decode HTML5 character references, once."""

@@ -40,9 +40,9 @@ def _token(core: str) -> str:
 
 
 _MULTIPLIER = any_of(MULTIPLIER_ZEROS)
-_NUMBER_WORD = _token(any_of([*SMALL_WORDS, *MULTIPLIER_ZEROS]))
+NUMBER_WORD = _token(any_of([*SMALL_WORDS, *MULTIPLIER_ZEROS]))
 _FIGURE = _token(r"[₹$]?[0-9]++(?:\.[0-9]++)?")
-_PHRASE = f"(?<![^ ])(?:{_FIGURE} {_token(_MULTIPLIER)}|{_NUMBER_WORD}(?: {_NUMBER_WORD})*+)"
+_PHRASE = f"(?<![^ ])(?:{_FIGURE} {_token(_MULTIPLIER)}|{NUMBER_WORD}(?: {NUMBER_WORD})*+)"
 
 
 def words_to_numbers(text: Column) -> Column:

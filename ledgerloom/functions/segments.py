@@ -47,7 +47,7 @@ def token_windows(
 
 def count_tokens(window: Column) -> Column:
     """The number of tokens in a non-empty text joined by single spaces."""
-    return F.regexp_count(window, F.lit(" ")) + 1
+    return F.octet_length(window) - F.octet_length(F.replace(window, F.lit(" "))) + 1
 
 
 def lowered_runs(text: Column, characters: str) -> Column:

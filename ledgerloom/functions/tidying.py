@@ -57,12 +57,17 @@ def count_emoji_runs(text: Column) -> Column:
 
 
 def tidy_figures_and_marks(text: Column) -> Column:
-    """Mask dates, undo doubled amounts and marks, keep to ASCII letters, and squeeze spaces.
+    return drop_doubled_number(tidy_characters(text))
 
-    Last, ``PAN Number`` has become ``permanent account number Number``, and loses the extra word.
-    """
-    tidy = squeeze_space(replace_in_order(text, _FIGURE_AND_MARK_RULES))
-    return F.regexp_replace(tidy, "(?i)permanent account number number", "permanent account number")
+
+def tidy_characters(text: Column) -> Column:
+    """Mask dates, undo doubled amounts and marks, keep to ASCII letters, and squeeze spaces."""
+    return squeeze_space(replace_in_order(text, _FIGURE_AND_MARK_RULES))
+
+
+def drop_doubled_number(text: Column) -> Column:
+    """``PAN Number`` has become ``permanent account number Number``, and loses the extra word."""
+    return F.regexp_replace(text, "(?i)permanent account number number", "permanent account number")
 
 
 def drop_repeated_words(text: Column) -> Column:

@@ -58,11 +58,23 @@ def clean_chunks(
     others = texts.drop("text").columns
     cleaned = clean_texts(texts, cleaning).select(*others, F.col("clean_text").alias("text"))
     if vocabulary is None:
-        chunks = token_chunks(cleaned).withColumnRenamed("token_count", "piece_count")
+        measured = cleaned.withColumnRenamed("text", "pieces")
     else:
-        chunks = subword_chunks(cleaned, others, vocabulary).drop("unknown_pieces")
-    split = chunks.withColumn("sentences", sentences(F.col("chunk_text")))
-    return split.withColumn("text_hash", text_hash(F.col("sentences")))
+        measured = subword_pieces(cleaned, others, vocabulary)
+    windows = _numbered(measured, token_windows(F.col("pieces")), "batch_id", "window")
+    return as_chunks(windows.drop("pieces"), subwords=vocabulary is not None)
+
+
+def as_chunks(windows: DataFrame, subwords: bool) -> DataFrame:
+    """Replace each ``window`` of tokens or of ``subwords`` by the columns of ``clean_chunks``."""
+    window = F.col("window")
+    return (
+        windows.withColumn("piece_count", count_tokens(window))
+        .withColumn("chunk_text", _put_together(window) if subwords else window)
+        .withColumn("sentences", sentences(F.col("chunk_text")))
+        .withColumn("text_hash", text_hash(F.col("sentences")))
+        .drop("window")
+    )
 
 
 def subword_chunks(
@@ -76,23 +88,32 @@ def subword_chunks(
 
     ``chunk_text`` puts the known pieces back together; the unknown ones are only counted.
     """
-    text, window = F.col("text"), F.col("window")
-    unaccented = F.regexp_replace(normalize_unicode(text, "NFD"), r"\p{Mn}++", "")
-    words = texts.select(*keys, computed_once(F.lower(text)).alias("text")).select(
-        *keys, computed_once(or_empty(matches(unaccented, WORD_OR_MARK))).alias("words")
-    )
-    pieces = _with_pieces(words, keys, lexicon.where("is_piece").select("term"))
-    windows = token_windows(F.col("pieces"), size, overlap)
-    known = F.rtrim(F.regexp_replace(window, f"{UNKNOWN_PIECE} ?", ""))
-    return _numbered(pieces, windows, "batch_id", "window").select(
+    window, windows = F.col("window"), token_windows(F.col("pieces"), size, overlap)
+    return _numbered(subword_pieces(texts, keys, lexicon), windows, "batch_id", "window").select(
         *keys,
         "batch_id",
         count_tokens(window).alias("piece_count"),
         F.regexp_count(window, F.lit(UNKNOWN_PIECE)).alias("unknown_pieces"),
-        F.replace(known, F.lit(f" {CONTINUATION}")).alias("chunk_text"),
+        _put_together(window).alias("chunk_text"),
     )
 
 
+def subword_pieces(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame) -> DataFrame:
+    """The ``keys`` and, joined by spaces, the ``pieces`` of each ``text``."""
+    text = F.col("text")
+    unaccented = F.regexp_replace(normalize_unicode(text, "NFD"), r"\p{Mn}++", "")
+    words = texts.select(*keys, computed_once(F.lower(text)).alias("text")).select(
+        *keys, computed_once(or_empty(matches(unaccented, WORD_OR_MARK))).alias("words")
+    )
+    vocabulary = lexicon.where("is_piece").select("term")
+    return _with_pieces(words, keys, vocabulary).select(*keys, "pieces")
+
+
+def _put_together(window: Column) -> Column:
+    known = F.rtrim(F.regexp_replace(window, f"{UNKNOWN_PIECE} ?", ""))
+    return F.replace(known, F.lit(f" {CONTINUATION}"))
+
+
 def _with_pieces(texts: DataFrame, keys: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """Add ``pieces``, those of all ``words`` joined by spaces."""
     small = collect_if_small(vocabulary, MOST_BROADCAST_PIECES)

@@ -12,12 +12,11 @@ from ledgerloom.conventions import INDEX_DIMENSION, SNAPSHOT_TIME, UPLOAD_KEY
 from ledgerloom.functions.columns import or_empty
 from ledgerloom.functions.vectors import vector_problem
 from ledgerloom.operators.annotation import Annotator, model_annotator
-from ledgerloom.operators.chunking import clean_chunks
 from ledgerloom.operators.cleaning import Cleaning
 from ledgerloom.operators.embeddings import with_new_embedding, with_stored_embedding
 from ledgerloom.operators.keywords import with_keyword_metadata
 from ledgerloom.operators.models import ModelLoader
-from ledgerloom.operators.processors import FILE_CONTEXT
+from ledgerloom.operators.processors import FILE_CONTEXT, process_texts
 from ledgerloom.operators.relational import join_hot_keys
 from ledgerloom.operators.sales import UNREGISTERED
 from ledgerloom.operators.sentiment import with_sentiment
@@ -62,9 +61,9 @@ class Indexing:
     dimension: int = INDEX_DIMENSION
     now: datetime = SNAPSHOT_TIME
 
-    def drafts(self, texts: DataFrame) -> DataFrame:
-        """Draft documents from uploads' texts, with the distinct ``names`` in each."""
-        chunks = clean_chunks(texts, self.cleaning, self.lexicon if self.subwords else None)
+    def drafts(self, fetched: DataFrame) -> DataFrame:
+        """Draft documents from the fetched text files, with the distinct ``names`` in each."""
+        chunks = process_texts(fetched, self.cleaning, self.lexicon if self.subwords else None)
         annotated = self.annotator(checkpointed(chunks), CHUNK_KEY)
         named = F.filter("annotation.entities", lambda entity: entity["label"].isin(NAME_LABELS))
         tagged = with_new_embedding(annotated, self.load_embedder, self.dimension).withColumns(

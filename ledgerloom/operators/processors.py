@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import FAILED, ROUTED, UPLOAD_KEY
 from ledgerloom.functions.csv_text import is_readable_csv
+from ledgerloom.operators import chunking, long_texts
+from ledgerloom.operators.cleaning import Cleaning
 from ledgerloom.operators.column_aliases import declared_records
 from ledgerloom.operators.csv_files import open_csv, read_by_header
-from ledgerloom.operators.routing import UNRECOGNIZED_TYPE
+from ledgerloom.operators.routing import UNRECOGNIZED_TYPE, WORKER_ROUTES
 from ledgerloom.operators.sales import ROW_COUNTS, SALES_HEADERS, check_sales_rows, load_status
 from ledgerloom.operators.storage import with_decoded_text
 
@@ -24,10 +26,11 @@ UNREADABLE = "UNREADABLE"
 INVALID_MESSAGE = "INVALID_MESSAGE"
 
 FILE_CONTEXT = ["business_region", "subscription_type", "data_type", "file_format"]
-OUTCOME_COLUMNS = [*UPLOAD_KEY, "s3_key", "status", "error_code", *ROW_COUNTS]
+FILE_FACTS = ["s3_key", "file_size", "data_type", "file_format"]
+OUTCOME_COLUMNS = [*UPLOAD_KEY, *FILE_FACTS, "status", "error_code", *ROW_COUNTS]
 
 # From files and which of them are CSV to those that exist, with ``content`` and ``rows_before``.
-# A CSV file may come in pieces. Any other file too long for one row comes without its content.
+# A long CSV file comes in pieces, and a long text in the ranges that ``long_texts`` takes.
 Store = Callable[[DataFrame, Column], DataFrame]
 
 
@@ -48,7 +51,7 @@ def is_sales_csv() -> Column:
 
 
 def fetch_files(files: DataFrame, store: Store) -> DataFrame:
-    """The contents of the files of a supported format, with long CSV files in pieces."""
+    """The contents of the files of a supported format, with long ones in several rows."""
     return store(files.where(is_supported()), is_csv())
 
 
@@ -72,9 +75,18 @@ def process_declared(fetched: DataFrame, data_type: str) -> DataFrame:
     return declared_records(files, data_type)
 
 
-def decoded_texts(fetched: DataFrame) -> DataFrame:
-    """The ``text`` of each text file, stamped with its message's context."""
-    return with_decoded_text(fetched.where(is_text())).select(*UPLOAD_KEY, *FILE_CONTEXT, "text")
+def process_texts(
+    fetched: DataFrame, cleaning: Cleaning, vocabulary: DataFrame | None = None
+) -> DataFrame:
+    """The cleaned chunks of the text files of any size, stamped with their message's context."""
+    texts, stamp = fetched.where(is_text()), [*UPLOAD_KEY, *FILE_CONTEXT]
+    is_whole = F.col("range_start").isNull()
+    whole = with_decoded_text(texts.where(is_whole)).select(*stamp, "text")
+    ranges = texts.where(~is_whole).select(*stamp, "content", *long_texts.RANGE_COLUMNS)
+    chunks = chunking.clean_chunks(whole, cleaning, vocabulary)
+    if ranges.isEmpty():
+        return chunks
+    return chunks.unionByName(long_texts.clean_chunks(ranges, cleaning, vocabulary))
 
 
 def other_csv_counts(fetched: DataFrame) -> DataFrame:
@@ -89,10 +101,10 @@ def chunk_counts(chunks: DataFrame) -> DataFrame:
 
 def file_outcomes(files: DataFrame, fetched: DataFrame, *counts: DataFrame) -> DataFrame:
     """Add to each announced file its row counts, ``error_code`` and final ``status``."""
-    is_readable = F.when(is_csv(), is_readable_csv(F.col("content")))
+    is_readable = F.when(is_csv(), is_readable_csv(F.col("content"))).otherwise(True)
     facts = fetched.select(
         *UPLOAD_KEY,
-        is_readable.otherwise(F.col("content").isNotNull()).alias("_is_readable"),
+        is_readable.alias("_is_readable"),
         *(F.lit(0).alias(name) for name in ROW_COUNTS),
     )
     for more in counts:
@@ -139,11 +151,17 @@ def final_outcomes(routed: DataFrame, worked: DataFrame) -> DataFrame:
     )
 
 
-def refused_for_their_type(files: DataFrame) -> DataFrame:
-    """The outcomes of files of a data type that no worker handles."""
+def refusal() -> Column:
+    """Why no worker takes on a file of the router's; null if one does."""
+    unhandled = F.when(~F.col("data_type").isin(WORKER_ROUTES), UNRECOGNIZED_TYPE)
+    return unhandled.when(F.col("file_size") <= 0, INVALID_MESSAGE)
+
+
+def refused_outcomes(files: DataFrame) -> DataFrame:
+    """The outcomes of the files that have a ``refusal``."""
     nothing = {name: F.lit(0).cast("bigint") for name in ROW_COUNTS}
-    return files.withColumns(
-        {**nothing, "error_code": F.lit(UNRECOGNIZED_TYPE), "status": F.lit(FAILED)}
+    return files.where(refusal().isNotNull()).withColumns(
+        {**nothing, "error_code": refusal(), "status": F.lit(FAILED)}
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import SKIPPED, UPLOAD_KEY
 from ledgerloom.operators import documents, processors
-from ledgerloom.operators.chunking import clean_chunks
 from ledgerloom.operators.cleaning import Cleaning
 from ledgerloom.operators.column_aliases import DECLARED_FIELDS
 from ledgerloom.operators.registry import restated_rows
@@ -88,8 +87,7 @@ def chunk_loader(cleaning: Cleaning) -> Loader:
     """Text files become ``text_chunks``, ready for an outside annotator and embedder."""
 
     def load_chunks(load: Load, fetched: DataFrame) -> DataFrame:
-        chunks = clean_chunks(processors.decoded_texts(fetched), cleaning)
-        chunks = checkpointed(chunks.drop("chunk_text"))
+        chunks = checkpointed(processors.process_texts(fetched, cleaning).drop("chunk_text"))
         load.store(text_chunks=chunks)
         return processors.chunk_counts(chunks)
 
@@ -100,7 +98,7 @@ def document_loader(indexing: documents.Indexing, profile: Callable[[DataFrame],
     """Text files become searchable ``text_documents``. ``profile`` gets the annotated chunks."""
 
     def load_documents(load: Load, fetched: DataFrame) -> DataFrame:
-        drafts = checkpointed(indexing.drafts(processors.decoded_texts(fetched)))
+        drafts = checkpointed(indexing.drafts(fetched))
         sound = documents.search_documents(drafts, indexing.now, "piece_count", "names")
         faulty = documents.rejected_chunks(drafts)
         run_together(

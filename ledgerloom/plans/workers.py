@@ -242,7 +242,7 @@ def run_batch_tier(
 
     load, objects = Load(output, files), open_store(spark, data_dir, store, store_format)
     worked = load.process(files.where(has_worker), objects, *_every_loader(cleaning))
-    outcomes = worked.unionByName(processors.refused_for_their_type(files.where(~has_worker)))
+    outcomes = worked.unionByName(processors.refused_outcomes(files.where(~has_worker)))
     load.conclude(outcomes, known_files)
 
     rejects = service_tables.per_upload(output, "rejected_sales_rows")

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from ledgerloom.functions.charsets import LOOKAHEAD_BYTES
 from ledgerloom.operators.csv_files import in_pieces
 from ledgerloom.operators.processors import Store
 from ledgerloom.operators.relational import join_hot_keys, measured_checkpoint
 from ledgerloom.operators.storage import fetch_contents
 from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources import csv_ranges
-from ledgerloom.sources.folders import Folder, whole_file
+from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.inputs import read_table
 
 StoreFormat = Literal["parquet", "files"]
@@ -54,7 +55,10 @@ def open_store(
 
     def fetch_from_table(files: DataFrame, is_csv: Column) -> DataFrame:
         objects = read_table(spark, data_dir, "stored_objects", location)
-        return in_pieces(fetch_contents(files, objects), is_csv)
+        content, start = F.col("content"), F.col("range_start").cast("int")
+        own = F.substr(content, start + 1, F.lit(RANGE_BYTES + LOOKAHEAD_BYTES))
+        ranges = _in_text_ranges(fetch_contents(files, objects), F.length(content), is_csv)
+        return in_pieces(ranges.withColumn("content", F.coalesce(own, content)), is_csv)
 
     return fetch_from_table
 
@@ -66,22 +70,29 @@ def _is_folder(location: str | None, store_format: StoreFormat) -> bool:
 
 
 def _fetch_from_folder(folder: Folder, files: DataFrame, is_csv: Column) -> DataFrame:
-    size = F.col("_size")
+    size, start = F.col("_size"), F.col("range_start")
     is_long = is_csv & (size > RANGE_BYTES)
-    is_too_long = ~is_csv & (size > csv_ranges.LONGEST_VALUE_BYTES)
     dealt = files.repartition(shuffle_partitions(files.sparkSession), *files.columns)
     found, _, long_files = measured_checkpoint(
         dealt.withColumn("_size", folder.size_of("s3_key")).where(size.isNotNull()),
         F.count_if(is_long),
     )
-    pieces = found.where(~is_long & ~is_too_long).withColumns(
-        {"spans": whole_file(size), "rows_before": F.lit(0).cast("bigint")}
+    span = F.array(F.zeroifnull(start), F.least(start + RANGE_BYTES + LOOKAHEAD_BYTES, size))
+    pieces = _in_text_ranges(found.where(~is_long), size, is_csv).withColumns(
+        {"spans": F.array(span), "rows_before": F.lit(0).cast("bigint")}
     )
     if long_files:
         cuts = _csv_pieces(folder, found.where(is_long).groupBy("s3_key").agg(F.max(size)))
-        pieces = pieces.unionByName(join_hot_keys(found.where(is_long), cuts, ["s3_key"]))
-    fetched = folder.with_content(pieces, "s3_key")
-    return fetched.unionByName(found.where(is_too_long), allowMissingColumns=True).drop("_size")
+        cut = join_hot_keys(found.where(is_long), cuts, ["s3_key"])
+        pieces = pieces.unionByName(cut, allowMissingColumns=True)
+    return folder.with_content(pieces, "s3_key").drop("_size")
+
+
+def _in_text_ranges(files: DataFrame, size: Column, is_csv: Column) -> DataFrame:
+    """Give a long text a row for each ``range_start``, which is null for any other file."""
+    starts = F.sequence(F.lit(0).cast("bigint"), size - 1, F.lit(RANGE_BYTES))
+    start = F.explode_outer(F.when(~is_csv & (size > RANGE_BYTES), starts))
+    return files.select("*", start.alias("range_start"), F.lit(RANGE_BYTES).alias("range_bytes"))
 
 
 def _csv_pieces(folder: Folder, sizes: DataFrame) -> DataFrame:
