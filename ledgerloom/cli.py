@@ -38,6 +38,9 @@ _OPTION_HELP = {
     "cutoff": "rows from before this time are for training",
     "dimension": "numbers in an embedding",
     "folder": "folder in which files arrive; without it the input table is replayed",
+    "file_format": "Parquet, JSON lines, or the work_messages that a router has written",
+    "horizon_days": "how long a message id is remembered, and how late a delivery may be",
+    "idle_days": "how long an unfinished file may go without an update",
     "interval": "time between batches, such as '30 seconds'; without it the stream ends when done",
 }
 

@@ -19,7 +19,6 @@ from ledgerloom.conventions import (
 from ledgerloom.functions.columns import constant_map, or_empty
 from ledgerloom.functions.times import plus_days, seconds_between
 from ledgerloom.operators.relational import (
-    broadcast_if_small,
     join_hot_keys,
     latest_per_key,
     with_previous,
@@ -69,11 +68,8 @@ def with_change_kind(merged: DataFrame, before: DataFrame, incoming: DataFrame)
 
 def restated_rows(registry: DataFrame, statuses: DataFrame) -> DataFrame:
     """The registry rows that ``statuses`` names, with their new ``status``. It creates no row."""
-    return (
-        registry.drop("status")
-        .join(broadcast_if_small(statuses.select(*UPLOAD_KEY, "status")), UPLOAD_KEY)
-        .select(*registry.columns)
-    )
+    restated = registry.drop("status").join(statuses.select(*UPLOAD_KEY, "status"), UPLOAD_KEY)
+    return restated.select(*registry.columns)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -109,15 +105,20 @@ def transition_counts(registry: DataFrame, updates: DataFrame) -> DataFrame:
         .groupBy(*UPLOAD_KEY, "from_status", "to_status")
         .count()
     )
-    successors = or_empty(constant_map(LIFE_CYCLE, "array<string>")[F.col("from_status")])
     return (
         join_hot_keys(steps, registry.select(*UPLOAD_KEY, "status"), UPLOAD_KEY)
         .groupBy(F.coalesce("from_status", "status").alias("from_status"), "to_status")
         .agg(F.sum("count").alias("transitions"), F.count_distinct(*UPLOAD_KEY).alias("files"))
-        .withColumn("allowed", F.array_contains(successors, F.col("to_status")))
+        .withColumn("allowed", is_allowed_step())
     )
 
 
+def is_allowed_step() -> Column:
+    """Whether the life cycle leads from ``from_status`` to ``to_status``."""
+    successors = or_empty(constant_map(LIFE_CYCLE, "array<string>")[F.col("from_status")])
+    return F.array_contains(successors, F.col("to_status"))
+
+
 def numbered_by_region_tier(registry: DataFrame) -> DataFrame:
     """Each ``region_tier``'s files, numbered without gaps in upload order by ``seq_no``."""
     files = registry.select(
@@ -156,7 +157,7 @@ def seconds_to_live(now: datetime) -> Column:
     return F.col("ttl") - F.unix_seconds(F.lit(now))
 
 
-def unexpired(registry: DataFrame, now: datetime) -> DataFrame:
+def unexpired(registry: DataFrame, now: datetime | Column) -> DataFrame:
     return registry.where(F.col("ttl").isNull() | (F.col("ttl") > F.unix_seconds(F.lit(now))))
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
@@ -94,6 +96,22 @@ def latest_per_key(
     )
 
 
+def latest_in_each_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Thin out rows to the greatest in ``order`` of each key, within each batch of a task.
+
+    A stateful operator has no partial aggregate before its shuffle, so this stands in for one.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([(name, "ascending") for name in order])
+            placed = pa.table(batch.select(keys)).append_column("_place", [np.arange(len(batch))])
+            lasts = placed.group_by(keys, use_threads=False).aggregate([("_place", "max")])
+            yield batch.take(lasts["_place_max"].to_numpy())
+
+    return rows.mapInArrow(thinned, rows.schema)
+
+
 def count_elements(
     rows: DataFrame, keys: Sequence[str], values: Column, element: str, holders: str
 ) -> DataFrame:

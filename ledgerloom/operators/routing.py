@@ -62,8 +62,13 @@ def notified_files(records: DataFrame) -> DataFrame:
 def with_route(files: DataFrame, size_threshold: int = SIZE_THRESHOLD) -> DataFrame:
     """Add ``status`` and ``route``: large files go to the batch tier, the others by data type."""
     route = _route(size_threshold)
+    return files.withColumns({"status": routed_status(route), "route": route})
+
+
+def routed_status(route: Column) -> Column:
+    """The status in which the router leaves a file."""
     status = F.when(route == BATCH_ROUTE, BATCH_PROCESSING).when(route.isNull(), FAILED)
-    return files.withColumns({"status": status.otherwise(ROUTED), "route": route})
+    return status.otherwise(ROUTED)
 
 
 def routing_failures(records: DataFrame, size_threshold: int = SIZE_THRESHOLD) -> DataFrame:
@@ -87,7 +92,7 @@ def routing_failures(records: DataFrame, size_threshold: int = SIZE_THRESHOLD) -
     )
 
 
-def as_work_messages(routed: DataFrame) -> DataFrame:
+def as_work_messages(routed: DataFrame, *more: Column) -> DataFrame:
     """The message that announces each file to its worker, and its ``route`` if it has one."""
     return routed.select(
         F.col("business_id").alias("company"),
@@ -102,6 +107,7 @@ def as_work_messages(routed: DataFrame) -> DataFrame:
         F.col("bucket_name").alias("bucket"),
         F.lit(RECEIVED).alias("status"),
         "route",
+        *more,
     )
 
 

@@ -30,8 +30,13 @@ MESSAGE_FIELDS = {
     "s3_key": "s3_key",
     "status": "announced_status",
 }
+MESSAGE_KEY = ["company", "event_time"]
 DELIVERY_ORDER = ["received_at", "delivery_id"]
 
+# Among the router's own messages, the highest revision wins. This route cancels the others.
+REVISION_ORDER = ["revision", "s3_key", "file_size"]
+WITHDRAWN = "withdrawn"
+
 
 def check_work_messages(messages: DataFrame) -> DataFrame:
     """Add ``errors``, the sorted names of the faulty fields, ``is_valid``, and the fields.
@@ -81,8 +86,12 @@ def announced_files(checked: DataFrame) -> DataFrame:
 
 
 def as_files(work_messages: DataFrame) -> DataFrame:
-    """The files that the router's own messages announce, taken at their word."""
-    return _in_lower_case(work_messages.select(*MESSAGE_FIELDS).toDF(*MESSAGE_FIELDS.values()))
+    """The files that the router's own messages announce, taken at their word.
+
+    Their other fields stay, and ``written_type`` keeps the data type as the key spells it.
+    """
+    files = work_messages.withColumnsRenamed(MESSAGE_FIELDS)
+    return _in_lower_case(files.withColumn("written_type", F.col("data_type")))
 
 
 def as_deliveries(work_messages: DataFrame) -> DataFrame:

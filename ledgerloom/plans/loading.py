@@ -17,6 +17,7 @@ from ledgerloom.operators.registry import restated_rows
 from ledgerloom.operators.sales import rejected_rows, row_counts, sales_records
 from ledgerloom.session import cached, checkpointed, run_together
 from ledgerloom.sources import service_tables
+from ledgerloom.sources.history import History
 from ledgerloom.sources.outputs import OutputFolder
 
 # A loader picks its own kind from the fetched files, stores their rows, and returns their counts.
@@ -25,18 +26,26 @@ Loader = Callable[["Load", DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Load:
-    """One run or micro-batch of the workers. Whatever the ``outdated`` files had stored goes."""
+    """One run or micro-batch of the workers. Whatever the ``outdated`` files had stored goes.
+
+    Files ``from_router`` have had no check of their message, and may be refused.
+    """
 
     output: OutputFolder
     outdated: DataFrame | None
     batch: int | None = None
+    from_router: bool = False
 
     def process(self, files: DataFrame, store: processors.Store, *loaders: Loader) -> DataFrame:
         """Fetch checkpointed files, run the loaders side by side, and return the outcomes."""
-        with cached(processors.fetch_files(files, store)) as fetched:
+        taken = files.where(processors.refusal().isNull()) if self.from_router else files
+        with cached(processors.fetch_files(taken, store)) as fetched:
             loads = (partial(loader, self, fetched) for loader in loaders)
             counts = run_together(self.output.spark, *loads)
-            return checkpointed(processors.file_outcomes(files, fetched, *counts))
+            outcomes = processors.file_outcomes(taken, fetched, *counts)
+            if self.from_router:
+                outcomes = outcomes.unionByName(processors.refused_outcomes(files))
+            return checkpointed(outcomes)
 
     def store(self, **tables: DataFrame) -> None:
         """In each table, put the new rows in the place of what their files had there before."""
@@ -61,8 +70,9 @@ class Load:
 
         def restate_registry() -> None:
             registry = service_tables.registry(self.output, known_files)
-            changes = outcomes.where(F.col("status") != SKIPPED)
-            registry.upsert(restated_rows(registry.read(), changes))
+            changes = outcomes.where(F.col("status") != SKIPPED).select(*UPLOAD_KEY, "status")
+            history = History(changes, None)
+            registry.upsert(restated_rows(history.of(registry, registry.read()), history.arrived))
 
         run_together(self.output.spark, lambda: self.record(outcomes), restate_registry)
 
@@ -94,7 +104,9 @@ def chunk_loader(cleaning: Cleaning) -> Loader:
     return load_chunks
 
 
-def document_loader(indexing: documents.Indexing, profile: Callable[[DataFrame], None]) -> Loader:
+def document_loader(
+    indexing: documents.Indexing, profile: Callable[[Load, DataFrame], None]
+) -> Loader:
     """Text files become searchable ``text_documents``. ``profile`` gets the annotated chunks."""
 
     def load_documents(load: Load, fetched: DataFrame) -> DataFrame:
@@ -104,7 +116,7 @@ def document_loader(indexing: documents.Indexing, profile: Callable[[DataFrame],
         run_together(
             load.output.spark,
             lambda: load.store(text_documents=sound, rejected_chunks=faulty),
-            lambda: profile(drafts),
+            lambda: profile(load, drafts),
         )
         return processors.chunk_counts(drafts)
 

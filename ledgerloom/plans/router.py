@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.conventions import UPLOAD_KEY
 from ledgerloom.functions.object_keys import KEY_PARTS
 from ledgerloom.operators import routing
 from ledgerloom.operators.layout import by_folder
 from ledgerloom.operators.notifications import parse_notifications, with_file_metadata
 from ledgerloom.operators.registry import as_registry_rows
+from ledgerloom.operators.work_messages import MESSAGE_KEY
 from ledgerloom.session import cached, checkpointed, run_together
 from ledgerloom.sources import service_tables
 from ledgerloom.sources.inputs import QueueFormat, read_queue, read_spread, read_table
@@ -42,17 +44,34 @@ def route_uploads(
 def run_router(
     output: OutputFolder, messages: DataFrame, known_files: DataFrame, size_threshold: int
 ) -> DataFrame:
-    """The router on DataFrames. The registry starts as ``known_files`` if it is not there yet."""
-    with cached(with_file_metadata(parse_notifications(messages))) as records:
-        files = routing.notified_files(records).select(*routing.FILE_COLUMNS)
-        routed = checkpointed(routing.with_route(files, size_threshold))
-        failures = routing.routing_failures(records, size_threshold)
-        run_together(
-            output.spark,
-            lambda: service_tables.rejected_notifications(output).upsert(failures),
-            lambda: service_tables.registry(output, known_files).upsert(as_registry_rows(routed)),
-            lambda: service_tables.work_messages(output).send(routing.as_work_messages(routed)),
-        )
+    """The router on DataFrames. The registry starts as ``known_files`` if it is not there yet.
+
+    A file whose message would say nothing new keeps the status that its worker has given it. The
+    others are registered before they are announced.
+    """
+    mailbox = service_tables.work_messages(output)
+
+    def decide() -> tuple[DataFrame, DataFrame]:
+        with cached(with_file_metadata(parse_notifications(messages))) as records:
+            files = routing.notified_files(records).select(*routing.FILE_COLUMNS)
+            failures = routing.routing_failures(records, size_threshold)
+            routed, _ = run_together(
+                output.spark,
+                lambda: checkpointed(routing.with_route(files, size_threshold)),
+                lambda: service_tables.rejected_notifications(output).upsert(failures),
+            )
+        return routed, mailbox.news(routing.as_work_messages(routed))
+
+    (routed, news), registry = run_together(
+        output.spark, decide, lambda: service_tables.registry(output, known_files)
+    )
+    changed = routed
+    if mailbox.exists():
+        news = checkpointed(news)
+        keys = news.select(*MESSAGE_KEY, F.lit(True)).toDF(*UPLOAD_KEY, "is_news")
+        changed = routed.join(keys, UPLOAD_KEY, "left").where("is_news OR route IS NULL")
+    registry.upsert(as_registry_rows(changed))
+    mailbox.send(news)
     return routed
 
 

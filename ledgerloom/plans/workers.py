@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,7 @@ from ledgerloom.operators.documents import CHUNK_KEY, Indexing
 from ledgerloom.operators.models import ModelLoader
 from ledgerloom.operators.noise import business_profiles
 from ledgerloom.operators.work_messages import (
+    MESSAGE_KEY,
     announced_files,
     as_deliveries,
     as_files,
@@ -34,11 +37,10 @@ from ledgerloom.session import cached, checkpointed, run_together
 from ledgerloom.sources import service_tables
 from ledgerloom.sources.history import History
 from ledgerloom.sources.inputs import QueueFormat, read_queue, read_table
-from ledgerloom.sources.json_folders import MESSAGE_KEY, Mailbox
+from ledgerloom.sources.mailbox import Mailbox
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.stores import StoreFormat, open_store
 
-# A size threshold so low that ordinary files reach the batch tier, for trying it out.
 TRIAL_SIZE_THRESHOLD = 2048
 
 
@@ -61,11 +63,14 @@ def run_worker_queue(
     ``file_outcomes`` and the ``registry``.
     """
     output = OutputFolder(spark, output_dir)
-    messages = read_queue(spark, data_dir, "work_messages", queue, queue_format)
-    files = _accept_messages(output, messages)
-    load, objects = Load(output, files), open_store(spark, data_dir, store, store_format)
-    outcomes = load.process(files, objects, *_every_loader(cleaning))
-    load.conclude(outcomes, read_table(spark, data_dir, "file_registry", registry))
+    with _announced(output, "all_workers", data_dir, queue, queue_format) as (files, withdrawn):
+        load = Load(output, files.select(*UPLOAD_KEY).union(withdrawn))
+        objects = open_store(spark, data_dir, store, store_format)
+        outcomes = load.process(files, objects, *_every_loader(cleaning))
+        load.conclude(outcomes, read_table(spark, data_dir, "file_registry", registry))
+    if queue_format == "routed":
+        outcomes = _recorded(output, Mailbox(spark, queue), routing.WORKER_ROUTES)
+        outcomes = outcomes.where(processors.refusal().isNull())
     return outcomes.select(
         *UPLOAD_KEY, "s3_key", "data_type", "file_format", "status", "error_code"
     )
@@ -89,11 +94,11 @@ def load_sales_files(
     ``file_outcomes`` and the ``registry``.
     """
     output = OutputFolder(spark, output_dir)
-    messages = read_queue(spark, data_dir, "work_messages", queue, queue_format)
-    files = _accept_messages(output, messages).where(processors.is_sales_csv())
-    load, objects = Load(output, files), open_store(spark, data_dir, store, store_format)
-    outcomes = load.process(files, objects, load_sales)
-    load.conclude(outcomes, read_table(spark, data_dir, "file_registry", registry))
+    with _announced(output, "sales_worker", data_dir, queue, queue_format) as (files, withdrawn):
+        files = files.where(processors.is_sales_csv())
+        load = Load(output, files.select(*UPLOAD_KEY).union(withdrawn))
+        outcomes = load.process(files, open_store(spark, data_dir, store, store_format), load_sales)
+        load.conclude(outcomes, read_table(spark, data_dir, "file_registry", registry))
     return output.read("sales_records")
 
 
@@ -122,13 +127,14 @@ def index_text_files(
     ``rejected_files`` and, for faulty vectors, ``rejected_chunks``.
     """
     output = OutputFolder(spark, output_dir)
-    messages = read_queue(spark, data_dir, "work_messages", queue, queue_format)
-    files = _accept_messages(output, messages).where(processors.is_text())
     lexicon = read_table(spark, data_dir, "word_lexicon")
     annotator = choose_annotator(spark, models, load_annotator)
     indexing = Indexing(lexicon, cleaning, subwords, annotator, load_embedder, dimension, now)
-    load, objects = Load(output, files), open_store(spark, data_dir, store, store_format)
-    load.record(load.process(files, objects, _document_loader(output, indexing)))
+    objects = open_store(spark, data_dir, store, store_format)
+    with _announced(output, "text_worker", data_dir, queue, queue_format) as (files, withdrawn):
+        files = files.where(processors.is_text())
+        load = Load(output, files.select(*UPLOAD_KEY).union(withdrawn))
+        load.record(load.process(files, objects, _document_loader(indexing)))
     keywords = F.col("indexed_metadata.all_terms").alias("keywords")
     return _written_chunks(output, keywords).drop("piece_count")
 
@@ -148,19 +154,23 @@ def ingest_uploads_end_to_end(
 ) -> DataFrame:
     """Run the router and then the workers, and return each notified file's final status.
 
-    The workers read the router's route folders. Writes the tables of ``route_uploads`` and of
-    ``run_worker_queue``.
+    The workers take each of the router's messages once, so a later run fetches only new and changed
+    files. Writes the tables of ``route_uploads`` and of ``run_worker_queue``.
     """
     output = OutputFolder(spark, output_dir)
     known_files = read_table(spark, data_dir, "file_registry", registry)
     notifications = read_queue(spark, data_dir, "upload_messages", queue, queue_format)
-    routed, files = _route_to_workers(output, notifications, known_files, size_threshold)
+    routed = run_router(output, notifications, known_files, size_threshold)
 
     objects = open_store(spark, data_dir, store, store_format)
-    worked = Load(output, files).process(files, objects, *_every_loader(cleaning))
-    outcomes = checkpointed(processors.final_outcomes(routed, worked))
-    Load(output, routed).conclude(outcomes, known_files)
-    return outcomes.select(
+    with service_tables.work_messages(output).unread(output, "whole_service") as messages:
+        unroutable = routing.as_work_messages(routed.where(F.col("route").isNull()))
+        untold = unroutable.join(messages, MESSAGE_KEY, "left_anti")
+        own = messages.where(F.col("route") != routing.BATCH_ROUTE).unionByName(untold)
+        _load_routed(output, own, objects, known_files, *_every_loader(cleaning))
+    with_worker = History(routed.where(F.col("status") == ROUTED).select(*UPLOAD_KEY), None)
+    outcomes = service_tables.per_upload(output, "file_outcomes")
+    return processors.final_outcomes(routed, with_worker.of(outcomes, outcomes.read())).select(
         *UPLOAD_KEY,
         "s3_key",
         "route",
@@ -197,19 +207,18 @@ def index_uploads_end_to_end(
     output = OutputFolder(spark, output_dir)
     known_files = read_table(spark, data_dir, "file_registry", registry)
     notifications = read_queue(spark, data_dir, "upload_messages", queue, queue_format)
-    (routed, files), annotator = run_together(
+    _, annotator = run_together(
         spark,
-        lambda: _route_to_workers(output, notifications, known_files, size_threshold),
+        lambda: run_router(output, notifications, known_files, size_threshold),
         lambda: choose_annotator(spark, models or saved_annotator(output, data_dir)),
     )
-    texts = routed.where(processors.is_text() & (F.col("status") == ROUTED))
     lexicon = read_table(spark, data_dir, "word_lexicon")
     indexing = Indexing(lexicon, cleaning, True, annotator, load_embedder, dimension, now)
 
-    load, objects = Load(output, texts), open_store(spark, data_dir, store, store_format)
-    loader = _document_loader(output, indexing)
-    worked = load.process(files.where(processors.is_text()), objects, loader)
-    load.conclude(checkpointed(processors.final_outcomes(texts, worked)), known_files)
+    objects = open_store(spark, data_dir, store, store_format)
+    with service_tables.work_messages(output).unread(output, "upload_indexer") as messages:
+        texts = messages.where(processors.is_text() & (F.col("route") != routing.BATCH_ROUTE))
+        _load_routed(output, texts, objects, known_files, _document_loader(indexing))
     return _written_chunks(output, F.col("names"))
 
 
@@ -222,31 +231,31 @@ def run_batch_tier(
     store: str | None = None,
     store_format: StoreFormat = "parquet",
     registry: str | None = None,
-    size_threshold: int = TRIAL_SIZE_THRESHOLD,
+    size_threshold: int = routing.SIZE_THRESHOLD,
     cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Load the files that the router found too large for a worker, and return how each ended.
 
-    ``queue`` is the router's ``work_messages``. Without it the router runs first, setting aside the
-    files above ``size_threshold``. The rows go into the tables of ``run_worker_queue`` just as a
-    worker would store them. From a folder, a CSV file is read by many tasks and may be of any size.
+    ``queue`` is the router's ``work_messages``, by default those in ``output_dir``; each is taken
+    once. If there are none, the router runs first and sets aside the files above
+    ``size_threshold``. The rows go into the tables of ``run_worker_queue`` just as a worker would
+    store them. From a folder, a file is read by many tasks and may be of any size.
     """
     output = OutputFolder(spark, output_dir)
     known_files = read_table(spark, data_dir, "file_registry", registry)
     mailbox = Mailbox(spark, queue) if queue else service_tables.work_messages(output)
     if not queue:
-        notifications = read_queue(spark, data_dir, "upload_messages")
-        run_router(output, notifications, known_files, size_threshold)
-    history = History(as_files(mailbox.read().where(F.col("route") == routing.BATCH_ROUTE)), None)
-    files, has_worker = history.arrived, F.col("data_type").isin(routing.WORKER_ROUTES)
-
-    load, objects = Load(output, files), open_store(spark, data_dir, store, store_format)
-    worked = load.process(files.where(has_worker), objects, *_every_loader(cleaning))
-    outcomes = worked.unionByName(processors.refused_outcomes(files.where(~has_worker)))
-    load.conclude(outcomes, known_files)
-
-    rejects = service_tables.per_upload(output, "rejected_sales_rows")
-    last_rejects = history.of(rejects, like=rejects.read()).groupBy(*UPLOAD_KEY).max("row_no")
+        mailbox.complete()
+        if not mailbox.exists():
+            notifications = read_queue(spark, data_dir, "upload_messages")
+            run_router(output, notifications, known_files, size_threshold)
+    objects = open_store(spark, data_dir, store, store_format)
+    with mailbox.unread(output, "batch_tier") as messages:
+        own = messages.where(F.col("route") == routing.BATCH_ROUTE)
+        _load_routed(output, own, objects, known_files, *_every_loader(cleaning))
+
+    last_rejects = output.read("rejected_sales_rows").groupBy(*UPLOAD_KEY).max("row_no")
+    outcomes = _recorded(output, mailbox, [routing.BATCH_ROUTE])
     return outcomes.join(last_rejects, UPLOAD_KEY, "left").select(
         *UPLOAD_KEY,
         "s3_key",
@@ -260,18 +269,53 @@ def run_batch_tier(
     )
 
 
-def _route_to_workers(
-    output: OutputFolder, notifications: DataFrame, known_files: DataFrame, size_threshold: int
-) -> tuple[DataFrame, DataFrame]:
-    """All notified files with their routes, and those that reach a worker through its folder."""
-    routed = run_router(output, notifications, known_files, size_threshold)
-    messages = (
-        service_tables.work_messages(output)
-        .read()
-        .where(F.col("route").isin(routing.WORKER_ROUTES))
-        .join(routed.select(*UPLOAD_KEY).toDF(*MESSAGE_KEY), MESSAGE_KEY, "left_semi")
+def try_batch_tier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the batch tier with a threshold of 2 KiB, so that ordinary files reach it."""
+    return run_batch_tier(spark, data_dir, output_dir, size_threshold=TRIAL_SIZE_THRESHOLD)
+
+
+@contextmanager
+def _announced(
+    output: OutputFolder, worker: str, data_dir: str, queue: str | None, queue_format: QueueFormat
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The files that a ``worker`` is to load, and the keys of those that are announced no more.
+
+    Of the router's own messages it gets those that it has not finished before.
+    """
+    if queue_format != "routed" or not queue:
+        messages = read_queue(output.spark, data_dir, "work_messages", queue, queue_format)
+        files = _accept_messages(output, messages)
+        yield files, files.select(*UPLOAD_KEY).limit(0)
+        return
+    with Mailbox(output.spark, queue).unread(output, worker) as messages:
+        own = messages.where(F.col("route").isin(routing.WORKER_ROUTES))
+        withdrawn = as_files(messages).where(processors.refusal().isNotNull())
+        yield _accept_messages(output, as_deliveries(own)), withdrawn.select(*UPLOAD_KEY)
+
+
+def _load_routed(
+    output: OutputFolder,
+    messages: DataFrame,
+    objects: processors.Store,
+    known_files: DataFrame,
+    *loaders: Loader,
+) -> None:
+    """Load or refuse the files of some of the router's messages, and give each its final status."""
+    files = as_files(messages)
+    load = Load(output, files, from_router=True)
+    for_workers = as_deliveries(messages.where(F.col("route").isin(routing.WORKER_ROUTES)))
+    invalid = invalid_messages(check_work_messages(for_workers))
+    run_together(
+        output.spark,
+        lambda: load.conclude(load.process(files, objects, *loaders), known_files),
+        lambda: service_tables.rejected_messages(output).upsert(invalid),
     )
-    return routed, _accept_messages(output, as_deliveries(messages))
+
+
+def _recorded(output: OutputFolder, mailbox: Mailbox, routes: list[str]) -> DataFrame:
+    """The outcomes, of this run or an earlier one, of all files that now have one of the routes."""
+    keys = mailbox.read().where(F.col("route").isin(routes)).select(*MESSAGE_KEY).toDF(*UPLOAD_KEY)
+    return output.read("file_outcomes").join(keys, UPLOAD_KEY, "left_semi")
 
 
 def _accept_messages(output: OutputFolder, messages: DataFrame) -> DataFrame:
@@ -289,9 +333,9 @@ def _every_loader(cleaning: Cleaning) -> list[Loader]:
     return [load_sales, load_other_csv, chunk_loader(cleaning)]
 
 
-def _document_loader(output: OutputFolder, indexing: Indexing) -> Loader:
-    def profile(chunks: DataFrame) -> None:
-        service_tables.noise_profiles(output).write(business_profiles(chunks, indexing.now))
+def _document_loader(indexing: Indexing) -> Loader:
+    def profile(load: Load, chunks: DataFrame) -> None:
+        service_tables.noise_profiles(load.output).write(business_profiles(chunks, indexing.now))
 
     return document_loader(indexing, profile)
 

@@ -12,12 +12,15 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._path.suffix(f"/{name}"))
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports the paths of binary files."""
         return self._system.makeQualified(self._path).toString()
@@ -39,6 +42,13 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def create_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def date_at(self, epoch_seconds: int) -> None:
+        """Set the time of the last change. An object store keeps its own."""
+        self._system.setTimes(self._path, epoch_seconds * 1000, -1)
+
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -46,7 +56,7 @@ class Location:
     def create_text(self, text: str) -> None:
         """Write a new small file, which appears whole or not at all."""
         draft = self._path.suffix(".draft")
-        with closing(self._system.create(draft, False)) as stream:
+        with closing(self._system.create(draft, True)) as stream:
             stream.write(text.encode())
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.qualified())

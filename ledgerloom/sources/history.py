@@ -29,7 +29,7 @@ class History:
 
     def __init__(self, arrived: DataFrame, batch: int | None, keys: Sequence[str] = UPLOAD_KEY):
         self.arrived, self._is_small, self._count = measured_checkpoint(arrived, F.count("*"))
-        self._batch, self._keys = batch, keys
+        self._batch, self._keys, self.is_empty = batch, keys, not self._count
 
     def of(self, table: OutputTable, like: DataFrame) -> DataFrame:
         """The keys' rows in ``table`` before this batch, in the columns of ``like``."""

@@ -21,7 +21,7 @@ from ledgerloom.operators.routing import WORKER_ROUTES
 from ledgerloom.operators.work_messages import as_deliveries
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.folders import Folder, whole_file
-from ledgerloom.sources.json_folders import Mailbox
+from ledgerloom.sources.mailbox import Mailbox
 from ledgerloom.sources.outputs import OutputTable
 from ledgerloom.sources.schemas import TABLE_SCHEMAS
 

@@ -9,62 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.times import JSON_TIME_OPTIONS
-from ledgerloom.operators.relational import latest_per_key
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.folders import Folder, whole_file
 
-WITHDRAWN = "withdrawn"
-MESSAGE_KEY = ["company", "event_time"]
-
-_OPTIONS = {**JSON_TIME_OPTIONS, "ignoreNullFields": "false"}
-_MESSAGE_SCHEMA = """
-    company string, event_time timestamp, data_type string, business_region string,
-    subscription string, file_name string, file_size bigint, file_format string, s3_key string,
-    bucket string, status string, revision bigint, route string"""
-
-
-@dataclass(frozen=True)
-class Mailbox:
-    """Work messages as JSON lines, in one lasting folder per route: ``route=sales`` and so on.
-
-    A file gets another message only if something about it changed, and that one has a higher
-    ``revision``. A message without a route cancels the earlier ones, from ``route=withdrawn``.
-    """
-
-    spark: SparkSession
-    path: str
-
-    def read(self) -> DataFrame:
-        """The newest message of each file that has a route."""
-        return self._newest().where(F.col("route") != WITHDRAWN).drop("revision")
-
-    def send(self, messages: DataFrame) -> None:
-        """Add the messages that say something new. After a stop midway, that is the rest."""
-        if not Location(self.spark, self.path).exists():
-            return self.add(messages.where(F.col("route").isNotNull()), 0)
-        said = F.struct(*messages.drop(*MESSAGE_KEY).columns)
-        sent = self._newest().select(*MESSAGE_KEY, "revision", said.alias("before"))
-        news = (
-            messages.fillna({"route": WITHDRAWN})
-            .join(sent, MESSAGE_KEY, "left")
-            .where(F.coalesce(said != F.col("before"), F.col("route") != WITHDRAWN))
-        )
-        self.add(news.drop("before"), F.zeroifnull(F.col("revision") + 1))
-
-    def add(self, news: DataFrame, revision: Column | int) -> None:
-        """Add messages that are known to be new, without reading those sent so far."""
-        (
-            news.fillna({"route": WITHDRAWN})
-            .withColumn("revision", F.lit(revision))
-            .write.options(**_OPTIONS)
-            # Each task publishes its own files, so a stopped job leaves none for the next to adopt.
-            .option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-            .save(self.path, "json", "append", partitionBy="route")
-        )
-
-    def _newest(self) -> DataFrame:
-        messages = self.spark.read.load(self.path, "json", _MESSAGE_SCHEMA, **_OPTIONS)
-        return latest_per_key(messages, MESSAGE_KEY, ["revision"])
+JSON_OPTIONS = {**JSON_TIME_OPTIONS, "ignoreNullFields": "false"}
 
 
 @dataclass(frozen=True)
@@ -78,15 +26,21 @@ class JsonFiles:
     path: str
     key: str
 
-    def write(self, rows: DataFrame) -> None:
-        line = F.concat(F.to_json(F.struct(*rows.columns), _OPTIONS), F.lit("\n"))
+    def write(self, rows: DataFrame, withdraw: DataFrame | None = None) -> None:
+        """Of the values in ``withdraw`` that have a file but no row now, the file is emptied."""
+        folder = Folder.at(self.spark, self.path)
+        line = F.concat(F.to_json(F.struct(*rows.columns), JSON_OPTIONS), F.lit("\n"))
         files = rows.select(self._file_name().alias("key"), line.cast("binary").alias("content"))
-        Folder.at(self.spark, self.path).put(files)
+        if withdraw is not None:
+            names = withdraw.select(self._file_name().alias("key")).subtract(files.select("key"))
+            present = names.where(folder.size_of("key").isNotNull())
+            files = files.union(present.withColumn("content", F.lit(b"")))
+        folder.put(files)
 
     def read(self, schema: StructType | str) -> DataFrame:
         if not Location(self.spark, self.path).exists():
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.load(self.path, "json", schema, **_OPTIONS)
+        return self.spark.read.load(self.path, "json", schema, **JSON_OPTIONS)
 
     def look_up(self, wanted: DataFrame, schema: StructType | str) -> DataFrame:
         """The rows of the values in ``wanted``. No other file is opened or even listed."""
@@ -95,10 +49,10 @@ class JsonFiles:
             wanted.select(self._file_name().alias("name"))
             .distinct()
             .withColumn("size", folder.size_of("name"))
-            .where(F.col("size").isNotNull())
+            .where(F.col("size") > 0)
             .select("name", whole_file("size").alias("spans"))
         )
-        row = F.from_json(F.col("content").cast("string"), schema, _OPTIONS)
+        row = F.from_json(F.col("content").cast("string"), schema, JSON_OPTIONS)
         return folder.with_content(files, "name").select(row.alias("row")).select("row.*")
 
     def _file_name(self) -> Column:

@@ -31,6 +31,8 @@ _VERSION = re.compile(r"v(\d{6,})")
 _WITHDRAWN = "-withdrawn"
 _SLOT = "lookup_slot"
 
+_highest_seen: dict[str, int] = {}
+
 
 def slot_of(rows: DataFrame, column: str) -> Column:
     """The number by which a table finds a value: a timestamp's hour, or any other value's hash."""
@@ -65,6 +67,10 @@ class OutputTable:
     def exists(self, before_batch: int | None = None) -> bool:
         return self._last_commit(before_batch) is not None
 
+    def last_batch(self) -> int | None:
+        """The number of the micro-batch that wrote last, if one did."""
+        return (self._last_commit() or {}).get("batch")
+
     def read(
         self, before_batch: int | None = None, slots: Sequence[int] | None = None
     ) -> DataFrame:
@@ -148,8 +154,7 @@ class OutputTable:
     def _write(
         self, rows: DataFrame, withdraw: DataFrame | None, live: list[dict], batch: int | None
     ) -> list[dict]:
-        used = map(_number, Location(self.spark, self.path).children())
-        name = f"v{max(used, default=0) + 1:06d}"
+        name = _name(self._highest_number() + 1)
         folder = f"{self.path}/{name}"
         writer = rows.write
         if self.located_by:
@@ -208,10 +213,19 @@ class OutputTable:
             f"{self.path}/{part['name']}{_WITHDRAWN}"
         )
 
+    def _highest_number(self) -> int:
+        """Numbers are used in turn, so after one listing it is enough to look for the next."""
+        table, number = Location(self.spark, self.path), _highest_seen.get(self.path)
+        if not (number and table.has(_name(number))):
+            number = max(map(_number, table.children()), default=0)
+        while table.has(_name(number + 1)):
+            number += 1
+        _highest_seen[self.path] = number
+        return number
+
     def _last_commit(self, before_batch: int | None = None) -> dict | None:
-        versions = filter(_VERSION.fullmatch, Location(self.spark, self.path).children())
-        for name in sorted(versions, key=_number, reverse=True):
-            marker = Location(self.spark, f"{self.path}/{name}/_commit.json")
+        for number in range(self._highest_number(), 0, -1):
+            marker = Location(self.spark, f"{self.path}/{_name(number)}/_commit.json")
             if marker.exists():
                 commit = json.loads(marker.read_text())
                 if not self._has_batch(commit, before_batch):
@@ -254,6 +268,10 @@ class OutputFolder:
         return OutputTable.open(self.spark, f"{self.path}/{name}").read()
 
 
+def _name(number: int) -> str:
+    return f"v{number:06d}"
+
+
 def _number(folder_name: str) -> int:
     found = _VERSION.match(folder_name)
     return int(found[1]) if found else 0

@@ -56,6 +56,12 @@ TABLE_SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# A line in the router's folders, with the route that its folder names.
+ROUTED_MESSAGE = """
+    company string, event_time timestamp, data_type string, business_region string,
+    subscription string, file_name string, file_size bigint, file_format string, s3_key string,
+    bucket string, status string, revision bigint, route string"""
+
 # The columns without which a stream cannot place a row.
 REQUIRED_COLUMNS = {
     "upload_messages": ["delivery_id", "received_at"],

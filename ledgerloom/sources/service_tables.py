@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerloom.conventions import UPLOAD_KEY
-from ledgerloom.sources.json_folders import JsonFiles, Mailbox
+from ledgerloom.sources.json_folders import JsonFiles
+from ledgerloom.sources.mailbox import Mailbox
 from ledgerloom.sources.outputs import OutputFolder, OutputTable
 
 

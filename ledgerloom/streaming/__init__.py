@@ -1,7 +1,8 @@
 """The continuous jobs, on Structured Streaming.
 
-Late rows count however late they are, so no watermark fits and a state store would grow for ever.
-A stream's memory is its own output tables instead: each micro-batch looks up the keys that it
-touches, as they stood before it, and writes only what changed. The result does not depend on
-batch sizes, arrival order or restarts.
+Where late rows count however late they are, no watermark fits and a state store would grow for
+ever. Such a stream's memory is its own output tables instead: each micro-batch looks up the keys
+that it touches, as they stood before it, and writes only what changed. The result does not depend
+on batch sizes, arrival order or restarts. The state store holds only what can be forgotten in time:
+the alarms of unfinished files, and the message ids of the last few days.
 """

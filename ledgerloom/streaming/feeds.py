@@ -4,28 +4,62 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.columns import all_present
 from ledgerloom.functions.json_values import is_json_object
-from ledgerloom.session import cached
+from ledgerloom.operators.work_messages import MESSAGE_FIELDS
+from ledgerloom.session import cached, checkpointed, in_session
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.inputs import read_table, table_path
 from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.sources.schemas import REQUIRED_COLUMNS, TABLE_SCHEMAS
+from ledgerloom.sources.schemas import REQUIRED_COLUMNS, ROUTED_MESSAGE, TABLE_SCHEMAS
 
 BatchHandler = Callable[[DataFrame, int | None], None]
+SignalHandler = Callable[[DataFrame, DataFrame, int | None], None]
 
-_PROGRESS = "progress"
+_POLL_SECONDS = 1
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A query that is ready to start, or to resume from its saved progress."""
+
+    writer: DataStreamWriter
+    is_endless: bool
+    finish: Callable[[], None] = lambda: None
+
+
+def run_streams(*streams: Stream) -> None:
+    """Run streams of which each may feed the next.
+
+    Endless ones run side by side until one is stopped or fails, and the others one after another.
+    """
+    are_endless = any(stream.is_endless for stream in streams)
+    for together in [streams] if are_endless else zip(streams):
+        with ExitStack() as stack:
+            queries = []
+            for stream in together:
+                queries.append(stream.writer.start())
+                stack.callback(queries[-1].stop)
+            while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+                continue
+        for stream in together:
+            stream.finish()
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which files of Parquet or of JSON lines keep arriving.
+    """A folder in which files keep arriving: Parquet, JSON lines, or the router's work messages.
+
+    A ``routed`` folder is the router's ``work_messages``, or that of a single route in it.
 
     With an ``interval`` such as ``"30 seconds"`` the stream runs until it is stopped; without one
     it takes what is there and ends. Without a ``folder``, the job's input table is replayed in
@@ -33,7 +67,7 @@ class Feed:
     """
 
     folder: str | None = None
-    file_format: Literal["parquet", "json"] = "parquet"
+    file_format: Literal["parquet", "json", "routed"] = "parquet"
     files_per_batch: int = 1_000
     interval: str | None = None
     replay_batches: int = 3
@@ -46,70 +80,152 @@ class Feed:
         handle: BatchHandler,
         unused: Sequence[str] = (),
     ) -> None:
-        """Call ``handle`` with the rows and the number of each micro-batch.
+        """Call ``handle`` with the rows and the number of each micro-batch."""
+        run_streams(self.open(output, data_dir, table, unused).into(handle))
 
-        The rows have the declared schema of ``table``, less the ``unused`` columns. A JSON line
-        that is no such row goes to ``unreadable_lines``. The stream resumes from the progress that
-        it has saved in ``output``. If nothing has ever arrived, ``handle`` is called once without
-        rows, so that its tables exist.
+    def open(
+        self,
+        output: OutputFolder,
+        data_dir: str,
+        table: str,
+        unused: Sequence[str] = (),
+        replay_order: str | None = None,
+    ) -> Arrivals:
+        """The rows in the declared schema of ``table``, less the ``unused`` columns.
+
+        The batches of a replay follow the column ``replay_order``, if one is named.
         """
-        feed = self if self.folder else self._replay(output, data_dir, table)
+        is_routed = self.file_format == "routed"
+        if is_routed and not (self.folder and table == "work_messages"):
+            raise ValueError("A 'routed' feed needs a folder, and a stream of the workers.")
+        feed = self if self.folder else self._replay(output, data_dir, table, replay_order)
         reader = output.spark.readStream.option("maxFilesPerTrigger", feed.files_per_batch)
+        if feed.file_format == "parquet":
+            rows = reader.schema(TABLE_SCHEMAS[table]).parquet(feed.folder)
+            return Arrivals(output, rows.drop(*unused), None, feed.interval)
 
-        def handle_lines(lines: DataFrame, batch: int | None) -> None:
-            with cached(_parsed(lines, table)) as parsed:
-                is_row = F.col("reason").isNull()
-                output.table("unreadable_lines").append(parsed.where(~is_row).drop("row"), batch)
-                handle(parsed.where(is_row).select("row.*").drop(*unused), batch)
-
-        if feed.file_format == "json":
-            lines = reader.text(feed.folder).select("value", "_metadata.file_path")
-            self._run(lines, handle_lines, output)
+        lines = reader.text(feed.folder, recursiveFileLookup=is_routed)
+        if is_routed:
+            route = F.regexp_extract("file_path", r"/route=([^/]+)/[^/]+\z", 1)
+            parsed = _parsed(lines, ROUTED_MESSAGE, list(MESSAGE_FIELDS), unused)
+            parsed = parsed.withColumn("row", F.col("row").withField("route", route))
         else:
-            rows = reader.schema(TABLE_SCHEMAS[table]).parquet(feed.folder)
-            self._run(rows.drop(*unused), handle, output)
+            parsed = _parsed(lines, TABLE_SCHEMAS[table], REQUIRED_COLUMNS[table], unused)
+        prefix = "worker_" if is_routed else ""
+        return Arrivals(output, _sound_rows(parsed), parsed, feed.interval, prefix)
 
-    def _run(self, rows: DataFrame, handle: BatchHandler, output: OutputFolder) -> None:
-        progress = f"{output.path}/{_PROGRESS}"
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
-        query = writer.start(checkpointLocation=progress)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-        if not Location(output.spark, f"{progress}/commits").children():
-            handle(output.spark.createDataFrame([], rows.schema), None)
-
-    def _replay(self, output: OutputFolder, data_dir: str, table: str) -> Feed:
+    def _replay(self, output: OutputFolder, data_dir: str, table: str, order: str | None) -> Feed:
         """A table of enough files is streamed where it lies. Any other is copied in slices."""
         rows, folder = read_table(output.spark, data_dir, table), table_path(data_dir, table)
-        if len(rows.inputFiles()) < max(2, self.replay_batches):
+        if order or len(rows.inputFiles()) < max(2, self.replay_batches):
             copy = output.table("replayed_input")
             if not copy.exists():
                 slices = self.replay_batches * output.spark.sparkContext.defaultParallelism
-                replace(copy, rows_per_file=math.ceil(rows.count() / slices)).replace(rows)
+                sliced = replace(copy, rows_per_file=math.ceil(rows.count() / slices))
+                sliced.replace(rows.orderBy(order) if order else rows)
             rows, (folder,) = copy.read(), copy.live_folders()
+        if order:
+            # The names of a sorted table's files are in its order, but a stream goes by their age.
+            for second, file in enumerate(sorted(rows.inputFiles()), 1):
+                Location(output.spark, unquote(file)).date_at(second)
         return Feed(folder, files_per_batch=math.ceil(len(rows.inputFiles()) / self.replay_batches))
 
 
-def _parsed(lines: DataFrame, table: str) -> DataFrame:
+@dataclass(frozen=True)
+class Arrivals:
+    """The streaming ``rows`` of a feed, and for a feed of JSON all its parsed ``lines``.
+
+    A line that is no sound row goes to ``unreadable_lines``. That table and the ``progress`` have
+    a ``prefix``, so that the router and its workers can share an output folder.
+    """
+
+    output: OutputFolder
+    rows: DataFrame
+    lines: DataFrame | None
+    interval: str | None
+    prefix: str = ""
+
+    def into(self, handle: BatchHandler) -> Stream:
+        """Hand over the rows and the number of each micro-batch.
+
+        If nothing has ever arrived, ``handle`` is called once without rows, so its tables exist.
+        """
+
+        def handle_lines(lines: DataFrame, batch: int | None) -> None:
+            with cached(lines):
+                self._quarantine(lines, batch)
+                handle(_sound_rows(lines), batch)
+
+        if self.lines is None:
+            return self._in_batches(self.rows, handle)
+        return self._in_batches(self.lines, handle_lines)
+
+    def with_signals(self, signals: DataFrame, handle: SignalHandler) -> Stream:
+        """Hand over each micro-batch's rows, a stateful operator's ``signals``, and its number."""
+        rows = self.lines or self.rows.select(F.struct("*").alias("row"))
+        both = rows.unionByName(signals.select(F.struct("*").alias("signal")), True)
+
+        def handle_both(both: DataFrame, batch: int | None) -> None:
+            # The state advances as the batch is computed, so that happens once, also in a replay.
+            both = in_session(self.output.spark, checkpointed(both))
+            if self.lines is not None:
+                self._quarantine(both.drop("signal"), batch)
+            handle(_sound_rows(both), both.where("signal IS NOT NULL").select("signal.*"), batch)
+
+        return self._in_batches(both, handle_both)
+
+    def appended(self, results: DataFrame, name: str) -> DataFrame:
+        """Stream stateless ``results`` into Spark's own file sink, and return all that it holds."""
+        folder = f"{self.output.path}/{name}"
+        sink = self._triggered(results, f"{name}_progress").format("parquet").option("path", folder)
+        bad_lines = [] if self.lines is None else [self._in_batches(self.lines, self._quarantine)]
+        run_streams(Stream(sink, bool(self.interval)), *bad_lines)
+        return self.output.spark.read.schema(results.schema).parquet(folder)
+
+    def _quarantine(self, lines: DataFrame, batch: int | None) -> None:
+        bad = lines.where(F.col("reason").isNotNull()).drop("row")
+        self.output.table(f"{self.prefix}unreadable_lines").append(bad, batch)
+
+    def _in_batches(self, rows: DataFrame, handle: BatchHandler) -> Stream:
+        spark, progress = self.output.spark, f"{self.prefix}progress"
+
+        def finish() -> None:
+            if not Location(spark, f"{self.output.path}/{progress}/offsets").children():
+                handle(spark.createDataFrame([], rows.schema), None)
+
+        writer = self._triggered(rows, progress).foreachBatch(handle)
+        return Stream(writer, bool(self.interval), finish)
+
+    def _triggered(self, rows: DataFrame, progress: str) -> DataStreamWriter:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.output.path}/{progress}")
+
+
+def _sound_rows(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("row").isNotNull()).select("row.*")
+
+
+def _parsed(
+    lines: DataFrame, schema: str, required: Sequence[str], unused: Sequence[str]
+) -> DataFrame:
     """Each line that is not blank as a ``row``, or else its ``payload`` and the ``reason``."""
-    line, row = F.make_valid_utf8("value"), F.col("row")
+    line, row, is_sound = F.make_valid_utf8("value"), F.col("row"), F.col("reason").isNull()
     options = {"timeZone": "UTC", "columnNameOfCorruptRecord": "_mistyped"}
     reason = (
         F.when(~is_json_object(line), "not_a_json_object")
         .when(row["_mistyped"].isNotNull(), "wrong_type")
-        .when(~all_present(row[name] for name in REQUIRED_COLUMNS[table]), "missing_fields")
+        .when(~all_present(row[name] for name in required), "missing_fields")
     )
     return (
-        lines.where(F.trim("value") != "")
-        .withColumn("row", F.from_json(line, f"{TABLE_SCHEMAS[table]}, _mistyped string", options))
+        lines.select("value", "_metadata.file_path")
+        .where(F.trim("value") != "")
+        .withColumn("row", F.from_json(line, f"{schema}, _mistyped string", options))
         .withColumn("reason", reason)
         .select(
             "file_path",
-            F.when(F.col("reason").isNotNull(), line).alias("payload"),
+            F.when(~is_sound, line).alias("payload"),
             "reason",
-            row.dropFields("_mistyped").alias("row"),
+            F.when(is_sound, row.dropFields("_mistyped", *unused)).alias("row"),
         )
     )

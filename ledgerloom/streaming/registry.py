@@ -1,68 +1,24 @@
-"""Streams that keep the file registry current."""
+"""Streams that follow the status updates of registered files."""
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import count
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.conventions import UPLOAD_KEY
-from ledgerloom.operators import routing
-from ledgerloom.operators.notifications import parse_notifications, with_file_metadata
-from ledgerloom.operators.registry import UPDATE_ORDER, latest_updates
-from ledgerloom.session import cached, checkpointed, run_together
+from ledgerloom.conventions import SNAPSHOT_TIME, UPLOAD_KEY
+from ledgerloom.operators import lifecycle
+from ledgerloom.operators.lifecycle import ALERT_KEY, STEP_KEY
+from ledgerloom.operators.registry import QUEUE_RETENTION_DAYS, UPDATE_ORDER, latest_updates
+from ledgerloom.operators.relational import join_hot_keys
+from ledgerloom.session import checkpointed, run_together
 from ledgerloom.sources import service_tables
-from ledgerloom.sources.history import History, merge_winners
+from ledgerloom.sources.filesystem import Location
+from ledgerloom.sources.history import History
 from ledgerloom.sources.inputs import read_table
 from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.streaming.feeds import Feed
-
-
-def stream_route_uploads(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    feed: Feed = Feed(),
-    size_threshold: int = routing.SIZE_THRESHOLD,
-) -> DataFrame:
-    """Route uploads as their notifications arrive, and return the registry.
-
-    A redelivery is counted but sends no second work message. Keeps ``registry``,
-    ``work_messages`` with one folder per route, and ``rejected_notifications``.
-    """
-    output = OutputFolder(spark, output_dir)
-    registry = service_tables.per_upload(output, "registry")
-    mailbox, batches_run = service_tables.work_messages(output), count()
-
-    def route(messages: DataFrame, batch: int | None) -> None:
-        # Only the first batch after a start can be a replay, with some of its messages sent.
-        post = partial(mailbox.add, revision=batch) if next(batches_run) else mailbox.send
-        with cached(with_file_metadata(parse_notifications(messages))) as records:
-            files, _ = merge_winners(
-                registry,
-                batch,
-                routing.notified_files(records),
-                routing.ARRIVAL_ORDER,
-                routing.FILE_COLUMNS,
-                notifications=F.sum("notifications"),
-            )
-            routed = routing.with_route(files, size_threshold)
-            news = routed.where("change = 'corrected' OR change = 'new' AND route IS NOT NULL")
-            failures = routing.routing_failures(records, size_threshold)
-            run_together(
-                spark,
-                lambda: registry.upsert(routed.drop("change"), batch),
-                lambda: service_tables.rejected_notifications(output).upsert(failures, batch),
-                lambda: post(routing.as_work_messages(news)),
-            )
-
-    feed.consume(output, data_dir, "upload_messages", route, unused=["message_attributes"])
-    return registry.read().select(
-        *UPLOAD_KEY, "s3_key", "file_size", "status", "route", "notifications"
-    )
+from ledgerloom.streaming.feeds import Feed, run_streams
 
 
 def stream_file_status(
@@ -103,6 +59,81 @@ def stream_file_status(
     return registry.read().select(*UPLOAD_KEY, "status", "updated_at", "updates")
 
 
+def stream_lifecycle_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = Feed(),
+    registry: str | None = None,
+    idle_days: int = QUEUE_RETENTION_DAYS,
+    now: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Keep alerts for illegal steps and for files that time out unfinished, and return them.
+
+    Timeouts in Spark's state store flag a file even if nothing about it arrives. The clock follows
+    the updates' times up to ``now``, where a run ends, and never goes back; in an endless stream
+    the present is its only bound. A late update takes its place among the steps, and the alerts
+    that it disproves go, as does that of a stalled file when it expires.
+
+    Keeps ``lifecycle_alerts``, ``status_steps``, the registry as it was at the first start in
+    ``watched_files``, and the updates of all other files in ``unmatched_updates``.
+    """
+    output = OutputFolder(spark, output_dir)
+    known = read_table(spark, data_dir, "file_registry", registry)
+    known = known.select(*UPLOAD_KEY, "status", "ttl")
+    watched = service_tables.per_upload(output, "watched_files")
+    steps = output.table("status_steps", STEP_KEY, located_by="upload_timestamp")
+    alerts = output.table("lifecycle_alerts", ALERT_KEY, located_by="upload_timestamp")
+    unmatched = output.table("unmatched_updates", ["update_id"])
+
+    def review(updates: DataFrame, due: DataFrame, batch: int | None) -> None:
+        history = History(due, batch)
+        if history.is_empty and all(table.exists() for table in (steps, alerts, unmatched)):
+            return
+        files = checkpointed(history.of(watched, like=known).join(history.arrived, UPLOAD_KEY))
+        first = lifecycle.first_steps(files)
+        earlier = checkpointed(first.union(history.of(steps, like=first)))
+        applied = join_hot_keys(updates, files, UPLOAD_KEY, "left_semi")
+        strays = join_hot_keys(updates, files, UPLOAD_KEY, "left_anti")
+        moved = checkpointed(lifecycle.moved_steps(earlier, applied))
+
+        def restate_alerts() -> None:
+            latest = files.join(lifecycle.last_steps(earlier.union(moved)), UPLOAD_KEY)
+            raised = lifecycle.stall_alerts(latest, idle_days)
+            raised = raised.union(lifecycle.illegal_step_alerts(moved))
+            stored = history.of(alerts, like=raised).select(*ALERT_KEY)
+            is_outdated = (F.col("alert") == lifecycle.STALLED) | F.col("update_id").isNotNull()
+            outdated = stored.join(moved, STEP_KEY, "left").where(is_outdated)
+            alerts.upsert(raised, batch, withdraw=checkpointed(outdated))
+
+        run_together(
+            spark,
+            restate_alerts,
+            lambda: steps.upsert(moved, batch),
+            lambda: unmatched.upsert(strays.distinct(), batch),
+        )
+
+    if not watched.exists():
+        watched.replace(known)
+    clock = f"{output.path}/clock"
+    Location(spark, clock).create_folder()
+    arrivals = feed.open(output, data_dir, "status_updates")
+    due = lifecycle.files_to_review(
+        arrivals.rows,
+        spark.readStream.schema(known.schema).parquet(*watched.live_folders()),
+        spark.readStream.schema("clock timestamp").parquet(clock),
+        F.current_timestamp() if arrivals.interval else F.lit(now),
+        idle_days,
+    )
+    stream = arrivals.with_signals(due, review)
+    run_streams(stream)
+    if not stream.is_endless:
+        spark.range(0, 1, 1, 1).select(F.lit(now).alias("clock")).write.parquet(clock, "append")
+        run_streams(stream)
+    return alerts.read()
+
+
 def _updated(files: DataFrame, updates: DataFrame) -> DataFrame:
     """The files that have new updates. All are counted, but an older one changes no status."""
     newest = latest_updates(updates).select(

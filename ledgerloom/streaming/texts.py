@@ -9,9 +9,10 @@ from ledgerloom.conventions import INDEX_DIMENSION, UPLOAD_KEY
 from ledgerloom.operators import noise
 from ledgerloom.operators.chunking import clean_chunks
 from ledgerloom.operators.cleaning import Cleaning
-from ledgerloom.operators.relational import join_hot_keys
+from ledgerloom.operators.relational import join_hot_keys, latest_per_key
 from ledgerloom.operators.text_search import HITS, ranked_hits
 from ledgerloom.operators.vector_search import VectorSearch, nearest_entries
+from ledgerloom.plans.loading import Load
 from ledgerloom.session import checkpointed, run_together
 from ledgerloom.sources import service_tables
 from ledgerloom.sources.history import History, before_batch
@@ -34,16 +35,12 @@ def stream_index_notes(
 ) -> DataFrame:
     """Clean, chunk and hash notes as they arrive, and return the chunks.
 
-    The work needs no memory of earlier notes. Each chunk is appended once to ``note_chunks``.
+    The work needs no memory of earlier notes. Each chunk is appended once to ``note_chunks``,
+    which is read with ``spark.read.parquet``.
     """
-    output = OutputFolder(spark, output_dir)
-    chunks = output.table("note_chunks")
-
-    def index(notes: DataFrame, batch: int | None) -> None:
-        chunks.append(clean_chunks(notes, cleaning).drop("chunk_text"), batch)
-
-    feed.consume(output, data_dir, "business_notes", index)
-    return chunks.read().select(
+    notes = feed.open(OutputFolder(spark, output_dir), data_dir, "business_notes")
+    chunks = clean_chunks(notes.rows, cleaning).drop("chunk_text")
+    return notes.appended(chunks, "note_chunks").select(
         "doc_id",
         "batch_id",
         "business_id",
@@ -83,6 +80,29 @@ def stream_noise_profiles(
     return profiles.read(_PROFILE_SCHEMA)
 
 
+def refresh_profiles(load: Load, chunks: DataFrame) -> None:
+    """Keep each business's profile that of its newest text, given all chunks of some uploads.
+
+    ``upload_profiles`` has the profile of every text, to fall back on when a correction takes the
+    newest one away. The file of a business that is left without text is emptied.
+    """
+    current = service_tables.noise_profiles(load.output)
+    archive = load.output.table("upload_profiles", UPLOAD_KEY, located_by="business_id")
+    new = checkpointed(noise.upload_profiles(noise.word_tallies(chunks, UPLOAD_KEY)))
+    as_upload = new.withColumnRenamed("last_updated", "upload_timestamp")
+    rivals = current.look_up(new, _PROFILE_SCHEMA)
+    if load.outdated is not None:
+        history = History(load.outdated.select("business_id"), load.batch, ["business_id"])
+        left = history.of(archive, like=as_upload).join(load.outdated, UPLOAD_KEY, "left_anti")
+        rivals = rivals.join(history.arrived, "business_id", "left_anti").union(left)
+    newest = latest_per_key(new.union(rivals), ["business_id"], ["last_updated"])
+    run_together(
+        load.output.spark,
+        lambda: archive.upsert(as_upload, load.batch, load.outdated),
+        lambda: current.write(checkpointed(newest), withdraw=load.outdated),
+    )
+
+
 def newest_uploads(chunks: DataFrame, profiles: JsonFiles) -> DataFrame:
     """Each business's newest upload among the chunks, unless its profile is of a newer one."""
     newest = checkpointed(

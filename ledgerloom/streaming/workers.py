@@ -10,29 +10,33 @@ from pyspark.sql import functions as F
 
 from ledgerloom.conventions import ROW_KEY, SKIPPED, SNAPSHOT_TIME, UPLOAD_KEY
 from ledgerloom.functions.columns import or_empty
-from ledgerloom.operators import noise, processors, sales
+from ledgerloom.operators import processors, routing, sales
 from ledgerloom.operators.cleaning import Cleaning
 from ledgerloom.operators.dead_letters import RETENTION_DAYS, dead_letters
 from ledgerloom.operators.documents import Indexing
-from ledgerloom.operators.relational import join_hot_keys
-from ledgerloom.operators.routing import WORKER_ROUTES
+from ledgerloom.operators.registry import as_registry_rows
 from ledgerloom.operators.work_messages import (
     DELIVERY_ORDER,
     MESSAGE_FIELDS,
+    REVISION_ORDER,
+    WITHDRAWN,
     announced_files,
+    as_files,
     check_work_messages,
     invalid_messages,
 )
 from ledgerloom.plans.learning import choose_annotator
-from ledgerloom.plans.loading import Load, document_loader, load_other_csv, load_sales
+from ledgerloom.plans.loading import Load, Loader, document_loader, load_other_csv, load_sales
 from ledgerloom.session import cached, checkpointed, run_together
 from ledgerloom.sources import service_tables
+from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.history import History, merge_winners
 from ledgerloom.sources.inputs import read_table
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.sources.stores import StoreFormat, open_store
-from ledgerloom.streaming.feeds import Feed
-from ledgerloom.streaming.texts import newest_uploads
+from ledgerloom.streaming.feeds import Feed, Stream, run_streams
+from ledgerloom.streaming.router import router_stream
+from ledgerloom.streaming.texts import refresh_profiles
 
 
 def stream_worker_queue(
@@ -47,8 +51,9 @@ def stream_worker_queue(
     """Load each announced sales file once, whatever is redelivered, and return their outcomes.
 
     A file is loaded again only if a later message says something else about it, and then its old
-    rows go. Keeps ``sales_records``, ``file_outcomes``, ``announced_files``, and the quarantines
-    ``rejected_messages``, ``rejected_files`` and ``rejected_sales_rows``.
+    rows go. The feed may be the ``routed`` messages of a router. Keeps ``sales_records``,
+    ``file_outcomes``, ``announced_files``, and the quarantines ``rejected_messages``,
+    ``rejected_files`` and ``rejected_sales_rows``.
     """
     output = OutputFolder(spark, output_dir)
     objects = open_store(spark, data_dir, store, store_format)
@@ -56,7 +61,7 @@ def stream_worker_queue(
     def work(load: Load, files: DataFrame) -> None:
         load.record(load.process(files.where(processors.is_sales_csv()), objects, load_sales))
 
-    _consume_announcements(feed, output, data_dir, work)
+    run_streams(_worker_stream(feed, output, data_dir, work))
     outcomes = output.read("file_outcomes")
     return outcomes.select(*UPLOAD_KEY, "status", "error_code", "rows_read", "rows_stored")
 
@@ -82,18 +87,9 @@ def stream_announced_files(
     """
     output = OutputFolder(spark, output_dir)
     objects = open_store(spark, data_dir, store, store_format)
-    lexicon = read_table(spark, data_dir, "word_lexicon")
-    annotator = choose_annotator(spark, models)
+    loaders = _every_loader(spark, data_dir, cleaning, models, now)
     known = read_table(spark, data_dir, "file_registry").withColumn("first_status", F.col("status"))
     registry = service_tables.registry(output, known)
-    profiles = service_tables.noise_profiles(output)
-
-    def profile(chunks: DataFrame) -> None:
-        newest = join_hot_keys(chunks, newest_uploads(chunks, profiles), UPLOAD_KEY, "left_semi")
-        profiles.write(noise.upload_profiles(noise.word_tallies(newest, UPLOAD_KEY)))
-
-    indexing = Indexing(lexicon, cleaning, subwords=True, annotator=annotator, now=now)
-    loaders = [load_sales, load_other_csv, document_loader(indexing, profile)]
 
     def work(load: Load, files: DataFrame) -> None:
         outcomes = load.process(files, objects, *loaders)
@@ -110,10 +106,72 @@ def stream_announced_files(
             spark, lambda: load.record(outcomes), lambda: registry.upsert(restated, load.batch)
         )
 
-    _consume_announcements(feed, output, data_dir, work)
+    run_streams(_worker_stream(feed, output, data_dir, work))
     return _destinations(output)
 
 
+def stream_uploads_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = Feed(),
+    store: str | None = None,
+    store_format: StoreFormat = "parquet",
+    registry: str | None = None,
+    size_threshold: int = routing.SIZE_THRESHOLD,
+    cleaning: Cleaning = Cleaning(),
+    models: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Run the whole service as two chained streams, and return how each notified file ended.
+
+    The router reads the ``feed`` of notifications and writes one folder of work messages per
+    route. The workers stream those folders, the batch tier's too, and load each file once however
+    large it is. Each of the two resumes from its own progress. With a ``routed`` feed only the
+    workers run, behind a router elsewhere.
+
+    A changed notification replaces all that its file had stored, and a redelivery changes nothing.
+    The router keeps ``routed_files``, where a waiting file has its status, and its quarantine. The
+    workers keep the tables of ``stream_announced_files``, and add the files to the ``registry``.
+    """
+    output = OutputFolder(spark, output_dir)
+    objects = open_store(spark, data_dir, store, store_format)
+    loaders = _every_loader(spark, data_dir, cleaning, models, now)
+    known = read_table(spark, data_dir, "file_registry", registry)
+    registered = service_tables.registry(output, known)
+
+    def work(load: Load, files: DataFrame) -> None:
+        outcomes = load.process(files, objects, *loaders)
+        ending = F.nullif("status", F.lit(SKIPPED))
+        status = F.coalesce(ending, routing.routed_status(F.col("route")))
+        rows = outcomes.withColumns({"status": status, "data_type": F.col("written_type")})
+        run_together(
+            spark,
+            lambda: load.record(outcomes),
+            lambda: registered.upsert(as_registry_rows(rows), load.batch),
+        )
+
+    upstream = []
+    if feed.file_format != "routed":
+        notifications = feed.open(output, data_dir, "upload_messages", ["message_attributes"])
+        winners = service_tables.per_upload(output, "routed_files")
+        upstream.append(router_stream(notifications, winners, size_threshold, tells_all=True))
+        mailbox = service_tables.work_messages(output)
+        Location(spark, mailbox.path).create_folder()
+        feed = Feed(mailbox.path, "routed", interval=notifications.interval)
+    run_streams(*upstream, _worker_stream(feed, output, data_dir, work))
+
+    route = F.nullif("route", F.lit(WITHDRAWN)).alias("route")
+    statuses = registered.read().select(*UPLOAD_KEY, F.col("status").alias("registry_status"))
+    return (
+        output.read("announced_files")
+        .select(*UPLOAD_KEY, "s3_key", route)
+        .join(_destinations(output).drop("data_type", "file_format"), UPLOAD_KEY)
+        .join(statuses, UPLOAD_KEY)
+    )
+
+
 def stream_load_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
@@ -178,26 +236,46 @@ def stream_dead_letters(
     return dead.read().drop("delivery_id")
 
 
-def _consume_announcements(
+def _every_loader(
+    spark: SparkSession, data_dir: str, cleaning: Cleaning, models: str | None, now: datetime
+) -> list[Loader]:
+    lexicon = read_table(spark, data_dir, "word_lexicon")
+    annotator = choose_annotator(spark, models)
+    indexing = Indexing(lexicon, cleaning, subwords=True, annotator=annotator, now=now)
+    return [load_sales, load_other_csv, document_loader(indexing, refresh_profiles)]
+
+
+def _worker_stream(
     feed: Feed, output: OutputFolder, data_dir: str, work: Callable[[Load, DataFrame], None]
-) -> None:
+) -> Stream:
     """Call ``work`` with the files about which a micro-batch of work messages says anything new."""
     announced = service_tables.per_upload(output, "announced_files")
-    bad_messages = service_tables.rejected_messages(output)
+    from_router = feed.file_format == "routed"
 
-    def accept(messages: DataFrame, batch: int | None) -> None:
-        checked = checkpointed(check_work_messages(messages))
-        winners, corrected = merge_winners(
-            announced, batch, announced_files(checked), DELIVERY_ORDER, MESSAGE_FIELDS.values()
-        )
+    def load_news(files: DataFrame, batch: int | None, order: list[str], *more: str) -> None:
+        content = [*MESSAGE_FIELDS.values(), *more]
+        winners, corrected = merge_winners(announced, batch, files, order, content)
+        load = Load(output, corrected, batch, from_router)
         run_together(
             output.spark,
-            lambda: work(Load(output, corrected, batch), winners.where(F.isnotnull("change"))),
+            lambda: work(load, winners.where(F.isnotnull("change"))),
             lambda: announced.upsert(winners.drop("change"), batch),
-            lambda: bad_messages.upsert(invalid_messages(checked), batch),
         )
 
-    feed.consume(output, data_dir, "work_messages", accept)
+    def accept_routed(messages: DataFrame, batch: int | None) -> None:
+        load_news(as_files(messages), batch, REVISION_ORDER, "route")
+
+    def accept_queued(messages: DataFrame, batch: int | None) -> None:
+        checked = checkpointed(check_work_messages(messages))
+        invalid = invalid_messages(checked)
+        run_together(
+            output.spark,
+            lambda: load_news(announced_files(checked), batch, DELIVERY_ORDER),
+            lambda: service_tables.rejected_messages(output).upsert(invalid, batch),
+        )
+
+    arrivals = feed.open(output, data_dir, "work_messages")
+    return arrivals.into(accept_routed if from_router else accept_queued)
 
 
 def _destinations(output: OutputFolder) -> DataFrame:
@@ -207,11 +285,10 @@ def _destinations(output: OutputFolder) -> DataFrame:
     target = (
         F.when(F.col("error_code").isNotNull(), None)
         .when(processors.is_text(), "documents")
-        .when(F.col("data_type").isin(WORKER_ROUTES), F.col("data_type"))
+        .when(F.col("data_type").isin(routing.WORKER_ROUTES), F.col("data_type"))
     )
     return (
-        output.read("announced_files")
-        .join(output.read("file_outcomes"), UPLOAD_KEY)
+        output.read("file_outcomes")
         .join(hashes, UPLOAD_KEY, "left")
         .select(
             *UPLOAD_KEY,

@@ -249,7 +249,7 @@ def indexed_upload_chunks(tables):
                 yield pick(chunk, f"{UPLOAD} batch_id {context} {text}")
 
 
-def run_batch_tier(tables):
+def try_batch_tier(tables):
     for file in (processed(tables, f) for f in route_uploads(tables) if f["file_size"] > 2048):
         if file["data_type"] not in ("sales", "inventory", "marketing"):
             file |= dict(ending="Failed", error_code="UNRECOGNIZED_TYPE", rows=[], rows_stored=0)

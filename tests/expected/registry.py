@@ -89,8 +89,8 @@ def expire_registry_rows(tables):
             yield pick(file, f"{UPLOAD} s3_key status") | {"seconds_left": left}
 
 
-def find_stalled_files(tables):
-    updates, announced = histories(tables), grouped(deliveries_of(tables), UPLOAD)
+def stalled(tables):
+    updates = histories(tables)
     for file in expire_registry_rows(tables):
         key = key_of(file, UPLOAD)
         status, active = key_of(file, "status upload_timestamp")
@@ -98,8 +98,13 @@ def find_stalled_files(tables):
             status, active = key_of(updates[key][-1], "new_status updated_at")
         is_open = status in ("Received", "Routed", "BatchProcessing")
         if is_open and SNAPSHOT_TIME - active > timedelta(days=4):
-            state = dict(status=status, last_activity=active, has_work_message=key in announced)
-            yield pick(file, f"{UPLOAD} s3_key") | state
+            yield pick(file, f"{UPLOAD} s3_key") | dict(status=status, last_activity=active)
+
+
+def find_stalled_files(tables):
+    announced = grouped(deliveries_of(tables), UPLOAD)
+    for file in stalled(tables):
+        yield file | {"has_work_message": key_of(file, UPLOAD) in announced}
 
 
 def latencies(tables):

@@ -28,21 +28,56 @@ def stream_worker_queue(tables):
             yield pick(ended, f"{UPLOAD} status error_code rows_read rows_stored")
 
 
+def destination(tables, file):
+    target, stored = None, 0
+    hashes = [chunk["text_hash"] for chunk in files.subword_chunks(tables, file)]
+    if "text" in file:
+        target, stored = "documents", len(hashes)
+    elif not file["error_code"] and file["data_type"] in ("sales", "inventory", "marketing"):
+        target, stored = key_of(file, "data_type rows_stored")
+    return {
+        "status": file["ending"],
+        "error_code": file["error_code"],
+        "target": target,
+        "records_stored": stored,
+        "text_hashes": hashes,
+    }
+
+
 def stream_announced_files(tables):
     for file in files.worked_files(tables):
-        target, stored = None, 0
-        hashes = [chunk["text_hash"] for chunk in files.subword_chunks(tables, file)]
-        if "text" in file:
-            target, stored = "documents", len(hashes)
-        elif not file["error_code"] and file["data_type"] in ("sales", "inventory", "marketing"):
-            target, stored = key_of(file, "data_type rows_stored")
-        yield pick(file, f"{UPLOAD} data_type file_format") | {
-            "status": file["ending"],
-            "error_code": file["error_code"],
-            "target": target,
-            "records_stored": stored,
-            "text_hashes": hashes,
-        }
+        yield pick(file, f"{UPLOAD} data_type file_format") | destination(tables, file)
+
+
+def stream_uploads_end_to_end(tables):
+    for file in messages.route_uploads(tables):
+        if file["data_type"].lower() not in ("sales", "inventory", "marketing"):
+            worked = {"ending": "Failed", "error_code": "UNRECOGNIZED_TYPE"}
+        elif file["file_size"] <= 0:
+            worked = {"ending": "Failed", "error_code": "INVALID_MESSAGE"}
+        else:
+            worked = files.processed(tables, file)
+        registered = file["status"] if worked["ending"] == "Skipped" else worked["ending"]
+        ended = destination(tables, worked) | {"registry_status": registered}
+        yield pick(file, f"{UPLOAD} s3_key route") | ended
+
+
+def stream_lifecycle_alerts(tables):
+    def alert(file, *values):
+        names = "alert step_no from_status to_status alert_at".split()
+        return pick(file, UPLOAD) | dict(zip(names, values))
+
+    histories, audit = registry.histories(tables), registry.audit_status_transitions(tables)
+    allowed = {key_of(step, "from_status to_status") for step in audit if step["allowed"]}
+    for key, file in registry.registered(tables).items():
+        status = file["status"]
+        for number, update in enumerate(histories[key], 1):
+            step, status = (status, update["new_status"]), update["new_status"]
+            if step not in allowed:
+                yield alert(file, "illegal_step", number, *step, update["updated_at"])
+    for file in registry.stalled(tables):
+        steps, idle_at = len(histories[key_of(file, UPLOAD)]), file["last_activity"] + timedelta(4)
+        yield alert(file, "stalled", steps, file["status"], None, idle_at)
 
 
 def stream_load_sales(tables):

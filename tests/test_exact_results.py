@@ -52,7 +52,7 @@ JOBS = {
         workers.run_worker_queue,
         workers.load_sales_files,
         workers.ingest_uploads_end_to_end,
-        workers.run_batch_tier,
+        workers.try_batch_tier,
     ],
     expected_sales: [
         sales.clean_sales_rows,

@@ -96,12 +96,13 @@ def statuses(rows):
     "job, commits",
     [
         (router.route_uploads, 2),
+        (router.route_uploads, 4),
         (workers.run_worker_queue, 4),
         (workers.load_sales_files, 3),
         (workers.index_text_files, 2),
         (workers.ingest_uploads_end_to_end, 10),
         (workers.index_uploads_end_to_end, 6),
-        (workers.run_batch_tier, 5),
+        (workers.try_batch_tier, 4),
         (sales.load_sales_records, 1),
         (sales.upsert_sales_records, 3),
         (store.load_inventory_files, 1),

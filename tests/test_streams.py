@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.sources import service_tables
 from ledgerloom.sources.history import History
 from ledgerloom.sources.outputs import OutputFolder
-from ledgerloom.streaming import registry, texts, workers
+from ledgerloom.streaming import registry, router, texts, workers
 from ledgerloom.streaming.feeds import Feed
 from tests.expected import files, messages, sales, streams
 from tests.expected import registry as expected_registry
@@ -72,6 +73,34 @@ def check_tables_of_all_workers(output, tables):
     assert all(profiled.count(f["business_id"]) == 1 for f in ended.values() if f["text_hashes"])
 
 
+def check_tables_of_the_whole_service(output, tables):
+    ended = {key_of(f, messages.UPLOAD): f for f in streams.stream_uploads_end_to_end(tables)}
+    targets = {"sales": "sales_records", "documents": "text_documents"}
+    for target in ("sales", "inventory", "marketing", "documents"):
+        stored = sum(file["records_stored"] for file in ended.values() if file["target"] == target)
+        assert output.read(targets.get(target, target)).count() == stored > 0
+    rows = expected_registry.registered(tables)
+    for file in messages.route_uploads(tables):
+        key = key_of(file, messages.UPLOAD)
+        rows[key] = file | {"status": ended[key]["registry_status"], "ttl": None}
+    registered = (pick(row, expected_registry.COLUMNS) for row in rows.values())
+    assert_same_rows(output.read("registry"), registered)
+    failed = sum(bool(file["error_code"]) for file in ended.values())
+    assert output.read("rejected_files").count() == failed
+    profiled = [profile["business_id"] for profile in json_lines(f"{output.path}/noise_profiles")]
+    with_text = {file["business_id"] for file in ended.values() if file["text_hashes"]}
+    assert sorted(profiled) == sorted(with_text)
+    check_router_tables(output, tables)
+
+
+def check_lifecycle_tables(output, tables):
+    check_status_tables(output, tables)
+    steps = output.read("status_steps").groupBy("from_status", "to_status").count()
+    audit = expected_registry.audit_status_transitions(tables)
+    counts = {key_of(row, "from_status to_status transitions") for row in audit}
+    assert set(steps.collect()) == counts
+
+
 def check_sales_tables(output, tables):
     written = rows_of(output.read("sales_records")) + rows_of(output.read("rejected_sales_rows"))
     assert sorted(key_of(row, sales.ROW) for row in written) == sorted(
@@ -86,10 +115,12 @@ def check_failed_deliveries(output, tables):
 
 
 STREAMS = {
-    registry.stream_route_uploads: ("upload_messages", check_router_tables),
+    router.stream_route_uploads: ("upload_messages", check_router_tables),
     registry.stream_file_status: ("status_updates", check_status_tables),
     workers.stream_worker_queue: ("work_messages", check_worker_tables),
     workers.stream_announced_files: ("work_messages", check_tables_of_all_workers),
+    workers.stream_uploads_end_to_end: ("upload_messages", check_tables_of_the_whole_service),
+    registry.stream_lifecycle_alerts: ("status_updates", check_lifecycle_tables),
     workers.stream_load_sales: ("raw_sales_rows", check_sales_tables),
     workers.stream_dead_letters: ("work_messages", check_failed_deliveries),
     texts.stream_index_notes: ("business_notes", None),
@@ -124,8 +155,14 @@ def test_shuffled_arrival_with_a_restart_and_a_crash(
     arrive(0)
     run()
     arrive(1)
-    with dying_machine(output.path, 1), pytest.raises(StreamingQueryException, match="is gone"):
+    if stream is texts.stream_index_notes:
+        # Spark's own sink commits by itself, so the crash is a batch without a record of its end.
         run()
+        for record in (folder / "output" / "note_chunks_progress" / "commits").glob("*1*"):
+            record.unlink()
+    else:
+        with dying_machine(output.path, 1), pytest.raises(StreamingQueryException, match="is gone"):
+            run()
     arrive(2)
     assert_same_rows(run(), getattr(streams, stream.__name__)(odd))
     if check_tables:
@@ -201,7 +238,7 @@ def test_a_redelivery_sends_no_second_work_message(spark, odd, tmp_path, output_
     write_rows(inbox / "first.parquet", "upload_messages", odd.upload_messages)
     write_rows(inbox / "again.parquet", "upload_messages", again)
     feed = Feed(str(inbox), files_per_batch=1)
-    routed = registry.stream_route_uploads(spark, odd.path, output_dir, feed=feed)
+    routed = router.stream_route_uploads(spark, odd.path, output_dir, feed=feed)
     lines = spark.read.text(f"{output_dir}/work_messages", recursiveFileLookup=True)
     assert lines.count() == routed.where("route is not null").count()
 
@@ -210,4 +247,7 @@ def test_a_redelivery_sends_no_second_work_message(spark, odd, tmp_path, output_
 @pytest.mark.parametrize("stream", STREAMS)
 def test_nothing_has_arrived_yet(spark, odd, tmp_path_factory, stream):
     rows = stream(spark, odd.path, feed=Feed(str(tmp_path_factory.mktemp(stream.__name__))))
-    assert rows.count() == (len(odd.file_registry) if stream is registry.stream_file_status else 0)
+    without_updates = SimpleNamespace(file_registry=odd.file_registry, status_updates=[])
+    follows_updates = STREAMS[stream][0] == "status_updates"
+    expected = getattr(streams, stream.__name__)(without_updates) if follows_updates else []
+    assert_same_rows(rows, expected)
