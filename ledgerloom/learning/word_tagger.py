@@ -1,13 +1,13 @@
-"""A naive Bayes tagger that labels each word of a sequence by the words around it.
+"""A naive Bayes tagger that labels each word by the words around it and by the label before it.
 
-The model is a table of counts per hashed feature and label. Training is one aggregation, and
-models of separate data add up. Only pairs that occurred carry any weight, so the model stays sparse
-however many labels there are.
+The model is a table of counts per hashed feature and label, and per label and the one it follows.
+Training is one aggregation, and models of separate data add up. Only pairs that occurred carry any
+weight, so the model stays sparse however many labels there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,27 +15,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import computed_once, or_empty
-from ledgerloom.operators.relational import exploded, join_hot_keys
+from ledgerloom.learning.viterbi import Transitions
+from ledgerloom.operators.relational import collect_if_small, exploded, join_hot_keys
 
 FEATURE_BUCKETS = 2**20
 MOST_BROADCAST_WEIGHTS = 4_000_000
+MOST_TRANSITIONS = 1_000_000
+
+# A word's features overlap and so repeat their evidence. The label before it counts like so many.
+TRANSITION_WEIGHT = 3.0
 
 _FEATURES_PER_WORD = 14
 _SCORES_PER_BLOCK = 200_000
+_SCORES_DECODED_TOGETHER = 2_000_000
 # Weights are whole numbers of this fraction, so their sums do not depend on the order of adding.
 _WEIGHT_UNIT = 2.0**-16
 
 
 def fit_tagger(sequences: DataFrame) -> DataFrame:
-    """The model for sequences of ``words`` and ``labels``. A null in either teaches nothing."""
-    word, place = F.col("word"), F.col("place")
+    """The model for sequences of ``words`` and ``labels``. A null in either teaches nothing.
+
+    A row has the ``uses`` of a ``label`` either with a ``feature`` or where it ``follows`` another.
+    """
+    word, place, feature = F.col("word"), F.col("place"), F.col("feature")
+    follows = F.when(feature.isNull(), F.get("labels", place - 1)).alias("follows")
     return (
         exploded(_described(sequences), "words", "place", "word")
         .where(word.isNotNull())
-        .select(F.get("labels", place).alias("label"), F.explode(_features(word, place)))
-        .groupBy(F.col("col").alias("feature"), "label")
-        .agg(F.count("label").alias("uses"))
-        .where(F.col("uses") > 0)
+        .withColumn("feature", F.explode(F.concat(_features(word, place), F.array(F.lit(None)))))
+        .groupBy(feature, follows, F.get("labels", place).alias("label"))
+        .agg(F.count("*").alias("uses"))
+        .where("label IS NOT NULL AND (feature IS NOT NULL OR follows IS NOT NULL)")
     )
 
 
@@ -48,27 +58,34 @@ def with_features(sequences: DataFrame) -> DataFrame:
 class Tagger:
     """A model made ready for use. A small one is broadcast and needs no shuffle; a large is joined.
 
-    Each feature's label shares are smoothed towards the priors, so a rare one says little. Ties go
-    to the label that sorts first.
+    Each feature's label shares are smoothed towards the priors, so a rare one says little, and so
+    are those after each label. A sequence gets the labels with the best total. Labels and their
+    transitions always go to every task, so more than ``MOST_TRANSITIONS`` raise an error.
     """
 
-    def __init__(self, model: DataFrame):
-        def in_units(weight: Column) -> Column:
-            return F.round(weight / _WEIGHT_UNIT).cast("int")
-
-        prior = F.col("total") / model.select(F.sum("uses")).scalar()
-        totals = model.groupBy("label").agg(F.sum("uses").alias("total"))
-        self._priors = totals.select(
-            "label", prior.alias("prior"), in_units(F.log(prior)).alias("bias")
-        )
-        self._weights = join_hot_keys(model, self._priors, ["label"]).select(
-            "feature", "label", "bias", in_units(F.expr("log1p(uses / prior)")).alias("weight")
-        )
-        self._size = model.count()
+    def __init__(self, model: DataFrame, transition_weight: float = TRANSITION_WEIGHT):
+        spark, of_features = model.sparkSession, model.where(F.col("feature").isNotNull())
+        per_label = model.groupBy("label", "follows").agg(F.sum("uses"), F.count("feature"))
+        counts = collect_if_small(per_label.coalesce(1), MOST_TRANSITIONS)
+        if counts is None:
+            raise ValueError(f"The model has more than {MOST_TRANSITIONS} labels and transitions.")
+        totals = dict(sorted((label, n) for label, follows, n, _ in counts if follows is None))
+        self._size = sum(features for *_, features in counts)
+        if not self._size:
+            return
+        priors = np.array(list(totals.values())) / sum(totals.values())
+        labels = pa.array(list(totals), pa.string())
+        transitions = _transitions(counts, list(totals), priors, transition_weight)
+        self._chain = spark.sparkContext.broadcast((labels, _in_units(np.log(priors)), transitions))
+
+        numbers = np.arange(len(labels), dtype=np.int32)
+        numbered = pa.table({"label": labels, "number": numbers, "prior": priors})
+        weight = F.round(F.expr("log1p(uses / prior)") / _WEIGHT_UNIT).cast("int")
+        weighed = of_features.join(F.broadcast(spark.createDataFrame(numbered)), "label")
+        self._weights = weighed.select("feature", "number", weight.alias("weight"))
         self._shared = None
-        if 0 < self._size <= MOST_BROADCAST_WEIGHTS:
-            sparse = _by_feature(self._weights.toArrow())
-            self._shared = model.sparkSession.sparkContext.broadcast(sparse)
+        if self._size <= MOST_BROADCAST_WEIGHTS:
+            self._shared = spark.sparkContext.broadcast(_by_feature(self._weights.toArrow()))
 
     def with_labels(self, sequences: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Add to rows with ``features`` one label per word: null for a null word or empty model."""
@@ -84,59 +101,85 @@ class Tagger:
     def _in_row(self) -> Column:
         shared = self._shared
 
-        @F.arrow_udf("array<string>")
-        def likeliest(feature_lists: pa.Array) -> pa.Array:
-            labels, *sparse = shared.value
-            words = feature_lists.flatten().to_numpy().reshape(-1, _FEATURES_PER_WORD)
-            blocks = np.array_split(words, 1 + len(words) * len(labels) // _SCORES_PER_BLOCK)
-            best = np.concatenate([_best_labels(block, *sparse) for block in blocks])
-            offsets = feature_lists.offsets.to_numpy() // _FEATURES_PER_WORD
-            return pa.ListArray.from_arrays(offsets - offsets[0], labels.take(best))
+        def evidence(features: pa.Array, labels: int) -> np.ndarray:
+            words = features.to_numpy().reshape(-1, _FEATURES_PER_WORD)
+            blocks = np.array_split(words, 1 + len(words) * labels // _SCORES_PER_BLOCK)
+            return np.vstack([_summed_weights(block, labels, *shared.value) for block in blocks])
 
-        return likeliest("features")
+        return self._decoded("features", _FEATURES_PER_WORD, evidence)
 
     def _by_join(self, sequences: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        """Weights are positive, so of the labels without any only the commonest could win."""
+        def evidence(words: pa.Array, labels: int) -> np.ndarray:
+            scores, (number, weight) = np.zeros((len(words), labels)), words.flatten().flatten()
+            word = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
+            scores[word, number.to_numpy()] = weight.to_numpy()
+            return scores
+
         slots = exploded(sequences.select(*keys, "features"), "features", "_slot", "feature")
         uses = slots.select(*keys, F.expr(f"_slot DIV {_FEATURES_PER_WORD} AS _word"), "feature")
-        commonest = self._priors.orderBy(F.desc("bias"), "label").first()
-        in_order = F.sort_array(F.collect_list(F.struct("_word", "label")))["label"]
         return (
-            join_hot_keys(uses, self._weights, ["feature"])
-            .unionByName(uses, allowMissingColumns=True)
-            .fillna({"label": commonest.label, "bias": commonest.bias, "weight": 0})
-            .groupBy(*keys, "_word", "label")
-            .agg((F.max("bias") + F.sum("weight")).alias("_score"))
+            join_hot_keys(uses, self._weights, ["feature"], "left")
+            .fillna(0, ["number", "weight"])
+            .groupBy(*keys, "_word", "number")
+            .agg(F.sum("weight").alias("weight"))
             .groupBy(*keys, "_word")
-            .agg(F.min(F.struct(-F.col("_score"), "label"))["label"].alias("label"))
+            .agg(F.collect_list(F.struct("number", "weight")).alias("weights"))
             .groupBy(*keys)
-            .agg(in_order.alias(name))
+            .agg(F.sort_array(F.collect_list(F.struct("_word", "weights"))).alias("_words"))
+            .select(*keys, self._decoded("_words.weights", 1, evidence).alias(name))
         )
 
+    def _decoded(
+        self, lists: str, per_word: int, evidence: Callable[[pa.Array, int], np.ndarray]
+    ) -> Column:
+        """Labels for lists of whose elements ``evidence`` makes a score per word and label."""
+        chain = self._chain
+
+        @F.arrow_udf("array<string>")
+        def likeliest(sequences: pa.Array) -> pa.Array:
+            labels, biases, transitions = chain.value
+            decoder, best = Transitions(*transitions), []
+            lengths = sequences.value_lengths().to_numpy() // per_word
+            group = lengths.cumsum() * len(labels) // _SCORES_DECODED_TOGETHER
+            for rows in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(group)) + 1):
+                scores = evidence(sequences.slice(rows[0], len(rows)).flatten(), len(labels))
+                best.append(decoder.best_labels(scores + biases, lengths[rows]))
+            offsets = np.append(0, lengths.cumsum()).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, labels.take(np.concatenate(best)))
+
+        return likeliest(lists)
+
+
+def _transitions(counts: list, labels: list[str], priors: np.ndarray, weight: float) -> tuple:
+    """The arguments of ``Transitions``, for how much likelier a label is after another."""
+    number = {label: at for at, label in enumerate(labels)}
+    seen = [(number[last], number[label], n) for label, last, n, _ in counts if last in number]
+    sources, targets, uses = np.array(seen, np.int64).reshape(-1, 3).T
+    tolls = np.log1p(np.bincount(sources, uses, len(labels)))
+    gains = np.log1p(uses / priors[targets])
+    return _in_units(weight * tolls), sources, targets, _in_units(weight * gains)
+
+
+def _in_units(weights: np.ndarray) -> np.ndarray:
+    return np.round(weights / _WEIGHT_UNIT).astype(np.int64)
+
 
 def _by_feature(weights: pa.Table) -> tuple:
-    """The labels, their biases, where a feature's entries start, and their labels and weights."""
-    weights = weights.sort_by("label")
-    labels = weights["label"].combine_chunks().dictionary_encode()
-    numbers, features = labels.indices.to_numpy(), weights["feature"].to_numpy()
-    biases = np.zeros(len(labels.dictionary))
-    biases[numbers] = weights["bias"].to_numpy()
-    order = np.argsort(features)
-    starts = features[order].searchsorted(np.arange(FEATURE_BUCKETS + 1)).astype(np.int32)
-    return labels.dictionary, biases, starts, numbers[order], weights["weight"].to_numpy()[order]
-
-
-def _best_labels(
-    words: np.ndarray, biases: np.ndarray, starts: np.ndarray, *entries: np.ndarray
+    """Where a feature's entries start, and their labels and weights."""
+    features, *entries = (column.to_numpy() for column in weights.sort_by("feature").columns)
+    return features.searchsorted(np.arange(FEATURE_BUCKETS + 1)).astype(np.int32), *entries
+
+
+def _summed_weights(
+    words: np.ndarray, labels: int, starts: np.ndarray, *entries: np.ndarray
 ) -> np.ndarray:
-    """For each row of features, the number of the label with the highest score."""
+    """For each row of features, the sum of their weights for each label."""
     firsts = starts[words.ravel()]
     counts = starts[words.ravel() + 1] - firsts
     found = np.arange(counts.sum()) + np.repeat(firsts - (counts.cumsum() - counts), counts)
-    labels, weights = (column[found] for column in entries)
+    numbers, weights = (column[found] for column in entries)
     owners = np.repeat(np.arange(words.size) // _FEATURES_PER_WORD, counts)
-    scores = np.bincount(owners * len(biases) + labels, weights, len(words) * len(biases))
-    return (scores.reshape(-1, len(biases)) + biases).argmax(axis=1)
+    return np.bincount(owners * labels + numbers, weights, len(words) * labels).reshape(-1, labels)
 
 
 def _described(sequences: DataFrame) -> DataFrame:
