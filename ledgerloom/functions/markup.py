@@ -6,6 +6,7 @@ These functions read their argument several times, so it should be a plain colum
 from __future__ import annotations
 
 import html
+import re
 import unicodedata
 from collections.abc import Callable
 from functools import partial
@@ -54,7 +55,7 @@ RTF_SPANS = Spans([(r"\{\\\*\\(?!\})", r"\}")], filler="}")
 
 def decode_entities(text: Column) -> Column:
     """Decode HTML5 character references, once."""
-    return _in_python(text, html.unescape, needed=text.contains("&"))
+    return _in_python(text, _unescape, needed=text.contains("&"))
 
 
 def normalize_unicode(text: Column, form: str) -> Column:
@@ -80,6 +81,11 @@ def strip_rtf(text: Column) -> Column:
     return replace_in_order(without_controls, ((pattern, "") for pattern in _RTF_RESIDUE))
 
 
+def _unescape(text: str) -> str:
+    """Python refuses a number of thousands of digits. Eight already name no character."""
+    return html.unescape(re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 def _through_last(text: Column, closer: str) -> tuple[Column, Column]:
     """Cut after the last ``closer``, so that no opener searches the rest for one in vain."""
     rest = F.substring_index(text, closer, -1)

@@ -129,14 +129,9 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 
 
 def touched_files(claims: DataFrame) -> DataFrame:
-    """The files with a line that ``is_incoming``. One ``is_resent`` if several uploads claim it."""
+    """The files of some lines. One ``is_resent`` if several uploads claim it."""
     is_resent = F.min("upload_timestamp") < F.max("upload_timestamp")
-    return (
-        claims.groupBy(*FILE_KEY)
-        .agg(is_resent.alias("is_resent"), F.bool_or("is_incoming").alias("is_touched"))
-        .where("is_touched")
-        .drop("is_touched")
-    )
+    return claims.groupBy(*FILE_KEY).agg(is_resent.alias("is_resent"))
 
 
 def winning_lines(claims: DataFrame) -> DataFrame:

@@ -88,19 +88,21 @@ def upsert_sales_records(
 
 
 def merge_sales_lines(output: OutputFolder, rows: DataFrame) -> None:
-    """Merge raw rows into ``sales_lines``, rewriting only the files that they belong to.
+    """Merge raw rows into ``sales_lines``, reading and rewriting only their own files.
 
     Each row is parsed once. The lines of a file sent once only lose their copies. For the files
     sent again there is a winner to choose, and ``sales_line_writes`` lists every upload that wrote
     each line. Writes are counted from that list rather than incremented, so a replayed or resumed
     merge changes nothing.
     """
-    table = output.table("sales_lines", FILE_KEY)
-    ledger = output.table("sales_line_writes", FILE_KEY)
-    with cached(sales.storable_lines(rows)) as incoming:
-        claims = incoming.withColumn("is_incoming", F.lit(True))
-        for earlier in (each.read() for each in (table, ledger) if each.exists()):
-            claims = claims.unionByName(earlier.drop("writes"), allowMissingColumns=True)
+    table = output.table("sales_lines", FILE_KEY, located_by="file_name")
+    ledger = output.table("sales_line_writes", FILE_KEY, located_by="file_name")
+    with cached(sales.storable_lines(rows)) as claims:
+        if table.exists():
+            history = History(claims.select(*FILE_KEY).distinct(), None, FILE_KEY)
+            writes = history.of(ledger, like=claims.select(*LINE_KEY, "upload_timestamp"))
+            earlier = history.of(table, like=claims).unionByName(writes, allowMissingColumns=True)
+            claims = claims.union(checkpointed(earlier))
         touched = join_hot_keys(claims, as_lookup(sales.touched_files(claims)), FILE_KEY)
         resent = checkpointed(touched.where("is_resent").select(*LINE_COLUMNS))
         ledger.upsert(resent.select(*LINE_KEY, "upload_timestamp").distinct())

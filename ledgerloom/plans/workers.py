@@ -289,7 +289,8 @@ def _announced(
         return
     with Mailbox(output.spark, queue).unread(output, worker) as messages:
         own = messages.where(F.col("route").isin(routing.WORKER_ROUTES))
-        withdrawn = as_files(messages).where(processors.refusal().isNotNull())
+        withdrawn = as_files(messages.where(F.col("route") != routing.BATCH_ROUTE))
+        withdrawn = withdrawn.where(processors.refusal().isNotNull())
         yield _accept_messages(output, as_deliveries(own)), withdrawn.select(*UPLOAD_KEY)
 
 

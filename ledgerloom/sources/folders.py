@@ -9,15 +9,17 @@ from __future__ import annotations
 import errno
 import io
 import math
+import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any, BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -27,6 +29,7 @@ from ledgerloom.operators.relational import measured_checkpoint, union_all
 from ledgerloom.sources.filesystem import Location
 
 TASK_BYTES = 128 * 1024 * 1024
+PAGE_ENTRIES = 10_000
 
 _BATCH_BYTES = 16 * 1024 * 1024
 _LISTING = "key string, size bigint, modified timestamp, is_folder boolean"
@@ -49,14 +52,15 @@ class Folder:
         def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = FileSystem.from_uri(self.uri)
             for key in (key for batch in batches for key in batch["key"].to_pylist()):
-                found = system.get_file_info(FileSelector(f"{root}/{key}" if key else root))
-                columns = [
-                    [entry.path[len(root) + 1 :] for entry in found],
-                    [entry.size for entry in found],
-                    [entry.mtime for entry in found],
-                    [entry.type == FileType.Directory for entry in found],
-                ]
-                yield pa.record_batch(columns, schema)
+                found = _children(system, f"{root}/{key}" if key else root)
+                while page := list(islice(found, PAGE_ENTRIES)):
+                    columns = [
+                        [entry.path[len(root) + 1 :] for entry in page],
+                        [entry.size for entry in page],
+                        [entry.mtime for entry in page],
+                        [entry.type == FileType.Directory for entry in page],
+                    ]
+                    yield pa.record_batch(columns, schema)
 
         levels, folders, unopened = [], spark.sql("SELECT '' AS key"), 1
         while unopened:
@@ -156,5 +160,14 @@ def whole_file(size: Column | str) -> Column:
     return F.array(F.array(F.lit(0), size))
 
 
+def _children(system: FileSystem, path: str) -> Iterator[FileInfo]:
+    """A mounted folder is read entry by entry. Arrow can list any other only all at once."""
+    if system.type_name != "local":
+        yield from system.get_file_info(FileSelector(path))
+        return
+    with os.scandir(path) as entries:
+        yield from (system.get_file_info(entry.path) for entry in entries)
+
+
 def _open(system: FileSystem, path: str) -> BinaryIO:
     return io.BufferedReader(system.open_input_file(path))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
@@ -126,7 +127,7 @@ class Feed:
             rows, (folder,) = copy.read(), copy.live_folders()
         if order:
             # The names of a sorted table's files are in its order, but a stream goes by their age.
-            for second, file in enumerate(sorted(rows.inputFiles()), 1):
+            for second, file in enumerate(sorted(rows.inputFiles(), key=_place_in_table), 1):
                 Location(output.spark, unquote(file)).date_at(second)
         return Feed(folder, files_per_batch=math.ceil(len(rows.inputFiles()) / self.replay_batches))
 
@@ -202,6 +203,11 @@ class Arrivals:
         return writer.option("checkpointLocation", f"{self.output.path}/{progress}")
 
 
+def _place_in_table(file: str) -> list[int]:
+    """The number of the task that wrote a file, and the file's among that task's."""
+    return [int(number) for number in re.search(r"/part-(\d+)-[^/]*c(\d+)\.[^/]*$", file).groups()]
+
+
 def _sound_rows(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("row").isNotNull()).select("row.*")
 

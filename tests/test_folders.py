@@ -13,7 +13,7 @@ from ledgerloom.functions.csv_text import RECORD
 from ledgerloom.operators import storage
 from ledgerloom.operators.storage import fetch_contents, versions_under_keys
 from ledgerloom.plans import store, workers
-from ledgerloom.sources import csv_ranges, stores
+from ledgerloom.sources import csv_ranges, folders, stores
 from ledgerloom.sources.inputs import read_envelopes
 from ledgerloom.sources.outputs import OutputFolder
 from tests import awkward
@@ -169,3 +169,11 @@ def test_no_envelope_vanishes(spark, tmp_path):
 def test_a_folder_store_needs_its_location(spark):
     with pytest.raises(ValueError, match="with the folder as location"):
         stores.open_store(spark, "any", None, "files")
+
+
+def test_a_flat_folder_is_listed_in_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "PAGE_ENTRIES", 7)
+    files = {f"{number}.json": b"x" * number for number in range(30)} | {"below/last": b""}
+    put(tmp_path, files)
+    listed = folders.Folder.at(spark, str(tmp_path)).listing(spark).select("key", "size")
+    assert dict(listed.collect()) == {key: len(content) for key, content in files.items()}

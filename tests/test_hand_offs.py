@@ -4,12 +4,15 @@ import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from ledgerloom.plans import router, workers
+from ledgerloom.plans import router, sales, workers
 from ledgerloom.sources import service_tables
+from ledgerloom.sources.inputs import read_table
 from ledgerloom.sources.outputs import OutputFolder
 from ledgerloom.streaming.feeds import Feed
 from ledgerloom.streaming.router import stream_route_uploads
@@ -152,3 +155,15 @@ def test_a_posting_reads_no_more_of_a_mailbox_ten_times_as_full(spark, output_di
         with mailbox.unread(output, "anyone") as taken:
             assert taken.count() == unread
         mailbox.send(mailbox.news(messages(50)))
+
+
+def test_a_sales_merge_reads_no_more_of_a_table_six_times_as_large(spark, odd, output_dir):
+    output, rows = OutputFolder(spark, output_dir), read_table(spark, odd.path, "raw_sales_rows")
+
+    def scanned_by_merging(name):
+        with patch.object(sales, "checkpointed", wraps=sales.checkpointed) as saving:
+            sales.merge_sales_lines(output, rows.withColumn("file_name", F.lit(name)))
+        return rows_scanned(saving.call_args_list[0].args[0].select("*"))
+
+    _, at_first, *_, at_last = map(scanned_by_merging, "aabcdeff")
+    assert 0 < at_last <= at_first

@@ -36,6 +36,7 @@ PHRASES = [
     "pay 25000000 , 2,50,00,000 ₹ now and Rs 1,20,000 then 123456 1,23,456 more",
     "my PAN 中 Number is 1234 5678 9012 or Ref AB12345 or +91 98765 43210 today",
     "we sold two hundred thousand and five crore twenty lakh for ₹1.5 ☺ crore",
+    f"&#{'0' * 20}65; is a letter, and &#{'1' * 5000}; is none",
     "spam " * 40 + '( so " it goes ) . next one ! ends',
     "e<b a c>́ \\ab{\\*\\x y z}cd " + "17 " * 30,
 ]
