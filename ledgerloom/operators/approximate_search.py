@@ -7,24 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.conventions import INDEX_DIMENSION
 from ledgerloom.functions.matrices import as_matrix
-from ledgerloom.operators.relational import top_per_group
-from ledgerloom.operators.vector_cells import divide, fit_cells, nearest_anchor, per_vector
+from ledgerloom.operators.vector_cells import ROUGHLY_STABLE, divide, per_vector
 from ledgerloom.operators.vector_search import VectorSearch, nearest_entries, nearest_in_cells
 from ledgerloom.session import checkpointed
 
-NEIGHBORS = 24
-TARGET_RECALL = 0.92
-FEWEST_VISITS = 8
 REACH = 4.0
 
-# Cells for searching need only be compact, not final.
-ROUGHLY_STABLE = 0.15
-
-_ADJACENT_CELLS = 12
-_BISECTIONS = 14
-
 
 def index_rows(vectors: DataFrame) -> DataFrame:
     """The rows of a vector index, of ``kind`` centre or member.
@@ -78,111 +67,3 @@ def search_vector_index(
     visitors = checkpointed(requests.withColumn("cell_id", F.explode(chosen)))
     visited = [row.cell_id for row in visitors.select("cell_id").distinct().collect()]
     return nearest_in_cells(members.where(F.col("cell_id").isin(visited)), visitors, search)
-
-
-def neighbor_graph(
-    entries: DataFrame,
-    k: int = NEIGHBORS,
-    target_recall: float = TARGET_RECALL,
-    dimension: int = INDEX_DIMENSION,
-) -> DataFrame:
-    """Link each entry to about its ``k`` most similar others by cosine.
-
-    Each entry decides for itself how many cells it must visit to expect ``target_recall`` of its
-    neighbours. Copies tie and ties go to smaller ids, so of each vector only the first ``k + 1``
-    copies can be anyone's neighbour; the others visit but are not scored.
-    """
-    search = VectorSearch(k, cosine=True, skip_own_id=True, dimension=dimension)
-    placed = checkpointed(with_visits(search.usable_entries(entries), k + 1, target_recall))
-    members = top_per_group(
-        placed.withColumn("digest", F.xxhash64("embedding")),
-        ["digest", "embedding"],
-        ["entry_id"],
-        k + 1,
-    ).select("entry_id", "embedding", "cell_id")
-    visitors = placed.select(
-        F.col("entry_id").alias("request_id"), "embedding", F.explode("visits").alias("cell_id")
-    )
-    links = nearest_in_cells(members, visitors, search)
-    return links.toDF("entry_id", "hit_rank", "neighbor_id", "score")
-
-
-def with_visits(vectors: DataFrame, wanted: int, target_recall: float) -> DataFrame:
-    """Add each vector's own ``cell_id``, and the cells that it ``visits`` for its neighbours.
-
-    It goes through the cells by the chance that a member is one of the ``wanted``, and stops once
-    it expects to have met ``target_recall`` of them, but not before it has been to a few cells and
-    seen twice their number.
-    """
-    vectors = checkpointed(vectors)
-    count = vectors.count()
-    if not count:
-        return vectors.withColumns({"cell_id": F.lit(0), "visits": F.lit([0])})
-    cells = fit_cells(vectors, count, None, True, ROUGHLY_STABLE)
-    shared = vectors.sparkSession.sparkContext.broadcast(
-        (cells.anchors, cells.centres, cells.sizes, cells.spreads)
-    )
-
-    def plan(points: np.ndarray) -> pa.Array:
-        anchors, centres, sizes, spreads = shared.value
-        homes, expected = nearest_anchor(points, anchors).astype(np.int32), points @ centres.T
-        scatter = spreads * _widening(points, homes, centres, expected)
-        leads = _leads_over_bar(expected, scatter, sizes, wanted)
-        order = np.argsort(-leads, axis=1)
-        seen = sizes[order]
-        met = seen * _chance(np.take_along_axis(leads, order, axis=1))
-        goes_on = met.cumsum(axis=1) - met < target_recall * met.sum(axis=1, keepdims=True)
-        goes_on |= seen.cumsum(axis=1) - seen < 2 * wanted
-        goes_on[:, :FEWEST_VISITS] = True
-        is_visited = np.empty(leads.shape, bool)
-        np.put_along_axis(is_visited, order, goes_on, axis=1)
-        is_visited[np.arange(len(homes)), homes] = True
-        visits = pa.array(map(np.flatnonzero, is_visited), pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([homes, visits], ["cell_id", "visits"])
-
-    planned = per_vector(plan, "struct<cell_id: int, visits: array<int>>", True, len(cells.sizes))
-    return vectors.select("*", F.inline(F.array(planned)))
-
-
-def _widening(
-    points: np.ndarray, homes: np.ndarray, centres: np.ndarray, expected: np.ndarray
-) -> np.ndarray:
-    """Per point and cell, how much more the scores scatter than the spread along one axis says.
-
-    Vectors that fill few dimensions deviate from their centres mostly towards other cells, and a
-    point's own deviation shows how much. As members stop at their cell's border, the truth lies
-    between that and an even scatter, so the geometric mean of the two is taken.
-    """
-
-    def directions(offsets: np.ndarray) -> np.ndarray:
-        return offsets / np.maximum(np.linalg.norm(offsets, axis=1, keepdims=True), 1e-9)
-
-    squared_distances = 1 - 2 * expected + (centres**2).sum(axis=1)
-    adjacent = np.argsort(squared_distances, axis=1)[:, 1 : _ADJACENT_CELLS + 1].T
-    deviations, alignment = directions(points - centres[homes]), np.zeros(len(points))
-    for cells in adjacent:
-        towards = directions(centres[cells] - centres[homes])
-        alignment += np.einsum("ij,ij->i", deviations, towards) ** 2 / len(adjacent)
-    return np.maximum(points.shape[1] * alignment[:, None] * squared_distances, 1) ** 0.25
-
-
-def _leads_over_bar(
-    expected: np.ndarray, spreads: np.ndarray, sizes: np.ndarray, wanted: int
-) -> np.ndarray:
-    """Per point and cell, by how many spreads the centre's score exceeds the point's bar.
-
-    A cell's scores are taken to scatter normally around that of its centre. Bisection finds the
-    bar: the score that ``wanted`` members of all cells together are expected to beat.
-    """
-    expected, sizes = expected.astype(np.float32), sizes.astype(np.float32)
-    spreads = np.maximum(spreads, 2.0**-_BISECTIONS).astype(np.float32)
-    bar = np.zeros((len(expected), 1), np.float32)
-    for step in range(_BISECTIONS):
-        beaten_by = _chance((expected - bar) / spreads) @ sizes
-        bar[:, 0] += np.where(beaten_by > wanted, 0.5, -0.5) / 2**step
-    return (expected - bar) / spreads
-
-
-def _chance(lead: np.ndarray) -> np.ndarray:
-    """The normal distribution function, in Page's approximation (1977)."""
-    return (1 + np.tanh(0.7988 * lead * (1 + 0.04417 * lead * lead))) / 2

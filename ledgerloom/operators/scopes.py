@@ -6,10 +6,12 @@ An entry is in scope if it equals each non-null filter exactly and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXACT_FILTERS = ["business_id", "business_region", "data_type"]
@@ -31,6 +33,22 @@ def in_scope() -> Column:
     return passes
 
 
+def meet_in_scope(offered: DataFrame, asked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows of entries to those of the requests in whose ``scope`` they are.
+
+    The business is part of the join's key, so a request for one never meets the rows of another.
+    An entry is offered twice: to its own business, and to the requests that name none.
+    """
+    anyone = F.lit("")
+    own, wanted = (F.concat(F.lit("="), name) for name in ("business_id", "scope.business_id"))
+    return (
+        offered.withColumn("_audience", F.explode(F.array(anyone, own)))
+        .join(asked.withColumn("_audience", F.coalesce(wanted, anyone)), [*keys, "_audience"])
+        .where(in_scope())
+        .drop("_audience")
+    )
+
+
 def in_period(instant: Column) -> Column:
     start, end = F.col("scope.from_time"), F.col("scope.to_time")
     return (start.isNull() | (start <= instant)) & (end.isNull() | (instant < end))

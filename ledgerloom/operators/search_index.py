@@ -1,4 +1,4 @@
-"""Written search indexes: postings, their statistics and documents as the rows of one table.
+"""Written search indexes: postings, score bounds, statistics and documents in one table.
 
 Being one table, they change in one commit. Each kind has its own folders, and the postings are
 bucketed by term, so a search reads little else than what it asks for. Statistics are sums, of which
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.conventions import INDEX_DIMENSION
-from ledgerloom.operators import layout, text_search
+from ledgerloom.operators import bm25, layout, phrases, text_search
 from ledgerloom.operators.fusion import fuse
 from ledgerloom.operators.layout import BUCKET
 from ledgerloom.operators.relational import collect_if_small, join_hot_keys, union_all
@@ -24,7 +24,7 @@ MOST_LISTED_TERMS = 2_000
 # Where documents come from. Of two that tie, the one of the earlier origin wins.
 ORIGINS = ["entry", "chunk"]
 
-_STATISTICS, _DOCUMENTS = -1, -2
+_STATISTICS, _DOCUMENTS, _BOUNDS = -1, -2, -3
 
 
 def text_index_rows(entries: DataFrame, postings: DataFrame, buckets: int) -> DataFrame:
@@ -33,8 +33,13 @@ def text_index_rows(entries: DataFrame, postings: DataFrame, buckets: int) -> Da
         F.struct("entries", "terms", F.lit(buckets).alias("buckets")).alias("statistics"),
         F.lit(_STATISTICS).alias(BUCKET),
     )
-    by_term = layout.bucketed(postings, "term", "entry_id", buckets=buckets)
-    return by_term.unionByName(statistics, allowMissingColumns=True)
+    postings = bm25.with_block(postings)
+    bounds = bm25.block_bounds(postings).withColumn(BUCKET, F.lit(_BOUNDS))
+    return (
+        layout.bucketed(postings, "term", "block", "entry_id", buckets=buckets)
+        .unionByName(bounds.sortWithinPartitions("term"), allowMissingColumns=True)
+        .unionByName(statistics, allowMissingColumns=True)
+    )
 
 
 def postings_in(index: DataFrame) -> DataFrame:
@@ -56,19 +61,17 @@ def statistics_of(index: DataFrame) -> Row:
 
 
 def full_text_hits(index: DataFrame, requests: DataFrame, k: int = HITS) -> DataFrame:
-    """Each request's ``k`` best entries in scope by BM25, from nothing but the index.
-
-    A short list of asked terms goes into the scan as a filter on folders and row groups.
-    """
+    """Each request's ``k`` best entries in scope by BM25, from nothing but the index."""
     statistics, asked = statistics_of(index), text_search.asked_terms(requests)
-    bucket = layout.bucket_of(F.col("term"), statistics.buckets).alias(BUCKET)
-    listed = collect_if_small(asked.select("term", bucket).distinct(), MOST_LISTED_TERMS)
-    if listed is None:
-        held = join_hot_keys(postings_in(index), asked, ["term"], "left_semi")
-    else:
-        terms, buckets = ({row[name] for row in listed} for name in ("term", BUCKET))
-        held = index.where(F.col(BUCKET).isin(buckets) & F.col("term").isin(terms))
-    return text_search.ranked_by_bm25(held, asked, statistics, k)
+    held, bounds = _of_asked_terms(index, asked, statistics.buckets)
+    return text_search.ranked_by_bm25(bm25.leading_scores(held, bounds, asked, statistics, k), k)
+
+
+def phrase_hits(index: DataFrame, requests: DataFrame, k: int = HITS) -> DataFrame:
+    """Each request's ``k`` entries in scope that best hold its words together, from the index."""
+    asked = text_search.asked_terms(requests)
+    held, _ = _of_asked_terms(index, asked, statistics_of(index).buckets)
+    return phrases.phrase_hits(held, requests, k)
 
 
 def as_documents(entries: DataFrame, origin: str) -> DataFrame:
@@ -84,7 +87,7 @@ def as_documents(entries: DataFrame, origin: str) -> DataFrame:
 
 def bulk_rows(documents: DataFrame, buckets: int) -> DataFrame:
     """The rows that make some documents searchable in every way, to be partitioned likewise."""
-    postings = text_search.postings(documents).drop("positions")
+    postings = text_search.postings(documents).drop("positions", "sentence_nos")
     return text_index_rows(documents, postings, buckets).unionByName(
         documents.withColumn(BUCKET, F.lit(_DOCUMENTS)), allowMissingColumns=True
     )
@@ -128,5 +131,21 @@ def hybrid_hits(
     )
 
 
+def _of_asked_terms(index: DataFrame, asked: DataFrame, buckets: int) -> list[DataFrame]:
+    """The postings and the bounds of the asked terms.
+
+    A short list of terms goes into the scans as a filter on folders and row groups.
+    """
+    bounds = index.where(F.col(BUCKET) == _BOUNDS)
+    bucket = layout.bucket_of(F.col("term"), buckets).alias(BUCKET)
+    listed = collect_if_small(asked.select("term", bucket).distinct(), MOST_LISTED_TERMS)
+    if listed is None:
+        kinds = postings_in(index), bounds
+        return [join_hot_keys(rows, asked, ["term"], "left_semi") for rows in kinds]
+    terms, folders = ({row[name] for row in listed} for name in ("term", BUCKET))
+    kinds = index.where(F.col(BUCKET).isin(folders)), bounds
+    return [rows.where(F.col("term").isin(terms)) for rows in kinds]
+
+
 def _document_id(doc_id: Column, origin: int) -> Column:
     return F.struct(F.lit(origin).alias("origin"), doc_id.alias("doc_id"))

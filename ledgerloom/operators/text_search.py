@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_empty
 from ledgerloom.functions.segments import joined, search_terms
-from ledgerloom.operators.relational import as_lookup, exploded, join_hot_keys, top_per_group
-from ledgerloom.operators.scopes import ENTRY_SCOPE, EXACT_FILTERS, in_scope, packed_scope
+from ledgerloom.operators import bm25
+from ledgerloom.operators.relational import (
+    exploded,
+    join_hot_keys,
+    measured_checkpoint,
+    top_per_group,
+)
+from ledgerloom.operators.scopes import ENTRY_SCOPE, EXACT_FILTERS, meet_in_scope, packed_scope
 from ledgerloom.session import checkpointed
 
 HITS = 10
 
-# The BM25 parameters: how soon repeats of a term stop counting, and how much length matters.
-SATURATION = 1.2
-LENGTH_WEIGHT = 0.75
+# Without an index, so many pairs of request and posting are scored sooner than they are pruned.
+MOST_PAIRS_SCORED_OUTRIGHT = 50_000_000
 
 # The facets with one value per entry, and their columns.
 SINGLE_FACETS = {
@@ -35,14 +40,20 @@ def query_terms() -> Column:
 
 
 def postings(entries: DataFrame) -> DataFrame:
-    """One row per term and entry that holds it, with positions, length and scope.
+    """One row per term and entry that holds it, with positions, their sentences, length and scope.
 
     An entry's occurrences are grouped by sorting them inside its row, which saves a shuffle.
     """
     in_order = F.col("occurrences")
-    occurrences = F.transform(
-        _entry_terms(), lambda term, at: F.struct(term.alias("term"), (at + 1).alias("position"))
-    )
+
+    def terms_of(sentence: Column, at: Column) -> Column:
+        terms = or_empty(search_terms(sentence))
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), (at + 1).alias("no")))
+
+    def placed(use: Column, at: Column) -> Column:
+        return use.withField("position", at + 1)
+
+    occurrences = F.transform(F.flatten(F.transform("sentences", terms_of)), placed)
     run_ends = F.transform(
         in_order,
         lambda this, at: F.when(~this["term"].eqNullSafe(F.get(in_order, at + 1)["term"]), at + 1),
@@ -52,6 +63,7 @@ def postings(entries: DataFrame) -> DataFrame:
         *ENTRY_SCOPE,
         "occurrences.term",
         "occurrences.position",
+        "occurrences.no",
         F.array_compact(run_ends).alias("ends"),
     )
     start = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(0))
@@ -60,6 +72,7 @@ def postings(entries: DataFrame) -> DataFrame:
         "entry_id",
         (F.col("end") - start).alias("term_count"),
         F.slice("position", start + 1, F.col("end") - start).alias("positions"),
+        F.slice("no", start + 1, F.col("end") - start).alias("sentence_nos"),
         F.size("term").alias("entry_length"),
         *ENTRY_SCOPE,
     )
@@ -88,8 +101,17 @@ def full_text_hits(entries: DataFrame, requests: DataFrame, k: int = HITS) -> Da
     counts = checkpointed(_counts_of_asked_terms(entries, asked))
     is_census = F.col("term") == _EVERY_ENTRY
     census = counts.where(is_census)
-    statistics = census.selectExpr("count(*) AS entries", "avg(entry_length) AS mean_length")
-    return ranked_by_bm25(counts.where(~is_census), asked, statistics.first(), k)
+    census = census.selectExpr("count(*) AS entries", "avg(entry_length) AS mean_length")
+    held, statistics = counts.where(~is_census), census.first()
+    rarities = held.groupBy("term").count()
+    rarities = rarities.withColumn("rarity", bm25.rarity(F.col("count"), statistics))
+    weighted, is_small, pairs = measured_checkpoint(asked.join(rarities, "term"), F.sum("count"))
+    if (pairs or 0) <= MOST_PAIRS_SCORED_OUTRIGHT:
+        scores = bm25.all_scores(held, F.broadcast(weighted) if is_small else weighted, statistics)
+    else:
+        held = bm25.with_block(held)
+        scores = bm25.leading_scores(held, bm25.block_bounds(held), asked, statistics, k)
+    return ranked_by_bm25(scores, k)
 
 
 def keyword_hits(entries: DataFrame, requests: DataFrame, k: int = HITS) -> DataFrame:
@@ -102,7 +124,7 @@ def keyword_hits(entries: DataFrame, requests: DataFrame, k: int = HITS) -> Data
     )
     asked = requests.select("request_id", packed_scope(), "min_score", query_terms().alias("asked"))
     scored = (
-        _sharing_a_term(keywords, asked)
+        sharing_a_term(keywords, asked)
         .where(F.col("min_score").isNull() | (score >= F.col("min_score")))
         .groupBy("request_id", "entry_id")
         .agg(F.max(score).alias("score"), F.count("*").cast("int").alias("matched_keywords"))
@@ -139,7 +161,7 @@ def facet_counts(entries: DataFrame, requests: DataFrame) -> DataFrame:
         ).alias("facets"),
     )
     return (
-        _sharing_a_term(offered, asked)
+        sharing_a_term(offered, asked)
         .select("request_id", F.inline_outer("facets"))
         .where(F.col("facet_value").isNotNull())
         .groupBy("request_id", "facet", "facet_value")
@@ -159,21 +181,8 @@ def asked_terms(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", packed_scope(), F.explode(query_terms()).alias("term"))
 
 
-def ranked_by_bm25(held: DataFrame, asked: DataFrame, statistics: Row, k: int) -> DataFrame:
-    """``held`` has every posting of the asked terms, in scope or not, with its entry's context."""
-    holders, uses = F.count("*"), F.col("term_count")
-    rarities = held.groupBy("term").agg(
-        F.log1p((statistics.entries - holders + 0.5) / (holders + 0.5)).alias("rarity")
-    )
-    relative_length = F.col("entry_length") / statistics.mean_length
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
-    scored = (
-        held.join(as_lookup(asked.join(rarities, "term")), "term")
-        .where(in_scope())
-        .groupBy("request_id", "entry_id")
-        .agg(F.sum(F.col("rarity") * (SATURATION + 1) * uses / (uses + damping)).alias("score"))
-    )
-    return ranked_hits(scored, [F.round("score", 9).desc()], k)
+def ranked_by_bm25(scores: DataFrame, k: int) -> DataFrame:
+    return ranked_hits(scores, [F.round("score", bm25.TIE_DECIMALS).desc()], k)
 
 
 def _entry_terms() -> Column:
@@ -200,7 +209,7 @@ def _counts_of_asked_terms(entries: DataFrame, asked: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_term(offered: DataFrame, requests: DataFrame) -> DataFrame:
+def sharing_a_term(offered: DataFrame, requests: DataFrame) -> DataFrame:
     """The pairs in scope of a row with ``terms`` and a request that ``asked`` for one of them.
 
     A pair is kept only at the first term that the two share, so none comes twice and no shuffle
@@ -208,8 +217,6 @@ def _sharing_a_term(offered: DataFrame, requests: DataFrame) -> DataFrame:
     """
     by_term = exploded(requests, "asked", "place", "term")
     by_term = by_term.withColumn("asked_before", F.slice("asked", 1, F.col("place")))
-    return (
-        offered.withColumn("term", F.explode(F.array_distinct("terms")))
-        .join(by_term, "term")
-        .where(in_scope() & ~F.arrays_overlap("terms", "asked_before"))
-    )
+    offered = offered.withColumn("term", F.explode(F.array_distinct("terms")))
+    met = meet_in_scope(offered, by_term, ["term"])
+    return met.where(~F.arrays_overlap("terms", "asked_before"))

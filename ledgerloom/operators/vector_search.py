@@ -6,7 +6,7 @@ out only each request's best ``k``, which Spark then merges.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from ledgerloom.conventions import INDEX_DIMENSION
 from ledgerloom.functions.matrices import as_matrix, unit_rows
 from ledgerloom.functions.vectors import is_usable
+from ledgerloom.operators.relational import as_lookup
 from ledgerloom.operators.scopes import ENTRY_SCOPE, REQUEST_SCOPE, scope_mask
 from ledgerloom.operators.text_search import HITS, ranked_hits
 
 MOST_BROADCAST_REQUESTS = 20_000
 TILE_ROWS = 20_000
+HIT_SCHEMA = "request_id bigint, entry_id bigint, score double"
 
-_HIT_SCHEMA = "request_id bigint, entry_id bigint, score double"
 _SCORES_PER_BLOCK = 2_000_000
 _PAIRS_PER_BLOCK = 8_192
 _ROUNDING_MARGIN = 1e-12
@@ -75,12 +76,9 @@ class VectorSearch:
         margin = _ROUNDING_MARGIN * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
         bar = np.partition(rough, last_place, axis=1)[:, last_place] - margin
         asker, found = np.nonzero(rough >= np.nan_to_num(bar)[:, None])
-        scores = np.empty(len(asker))
-        for start in range(0, len(asker), _PAIRS_PER_BLOCK):
-            part = slice(start, start + _PAIRS_PER_BLOCK)
-            scores[part] = np.einsum("ij,ij->i", queries[asker[part]], vectors[found[part]])
+        scores = pair_scores(queries, asker, vectors, found)
         hits = {"request_id": request_ids[asker], "entry_id": entry_ids[found], "score": scores}
-        return _first_per_request(pa.table(hits), self.k)
+        return first_per_request(pa.table(hits), self.k)
 
     def _matrix(self, rows: pa.Table) -> np.ndarray:
         matrix = as_matrix(rows["embedding"])
@@ -108,22 +106,32 @@ def nearest_entries(entries: DataFrame, requests: DataFrame, search: VectorSearc
         best: list[pa.Table] = []
         for batch in batches:
             found = search.best_matches(shared.value, pa.table(batch))
-            best = [_first_per_request(pa.concat_tables([*best, found]), search.k)]
+            best = [first_per_request(pa.concat_tables([*best, found]), search.k)]
         for hits in best:
             yield from hits.to_batches()
 
-    return ranked_hits(entries.mapInArrow(scan, _HIT_SCHEMA), [F.desc("score")], search.k)
+    return ranked_hits(entries.mapInArrow(scan, HIT_SCHEMA), [F.desc("score")], search.k)
 
 
 def nearest_in_cells(members: DataFrame, visitors: DataFrame, search: VectorSearch) -> DataFrame:
-    """Each request's best entries among those of the cells that it visits.
+    """Each request's best entries among those of the cells that it visits."""
+    hits = compared_in_tiles(members, visitors, search.best_matches, HIT_SCHEMA)
+    return ranked_hits(hits, [F.desc("score")], search.k)
+
+
+def compared_in_tiles(
+    members: DataFrame,
+    visitors: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``compare`` makes of each cell's visiting requests and member entries, tile by tile.
 
     Both sides have usable vectors and a ``cell_id``; a request has one row per cell. A large cell
     is cut into slices on both sides, and each pair of slices is one task's tile, so no task holds
     more than about ``TILE_ROWS`` of either.
     """
-    # One row per cell, and vector_cells.fit_cells bounds their number.
-    grid = (
+    grid = as_lookup(
         members.select("cell_id", F.lit(True).alias("is_member"))
         .union(visitors.select("cell_id", F.lit(False)))
         .groupBy("cell_id")
@@ -142,7 +150,7 @@ def nearest_in_cells(members: DataFrame, visitors: DataFrame, search: VectorSear
 
     def in_tiles(rows: DataFrame, member_slice: Column, visitor_slice: Column) -> GroupedData:
         return (
-            rows.join(F.broadcast(grid), "cell_id")
+            rows.join(grid, "cell_id")
             .select(*rows.columns, member_slice, visitor_slice)
             .toDF(*rows.columns, "across", "down")
             .groupBy("cell_id", "across", "down")
@@ -150,13 +158,21 @@ def nearest_in_cells(members: DataFrame, visitors: DataFrame, search: VectorSear
 
     visiting = in_tiles(visitors, every("member_slices"), own("request_id", "visitor_slices"))
     resident = in_tiles(members, own("entry_id", "member_slices"), every("visitor_slices"))
-    hits = visiting.cogroup(resident).applyInArrow(
-        lambda requests, entries: search.best_matches(requests, entries), _HIT_SCHEMA
-    )
-    return ranked_hits(hits, [F.desc("score")], search.k)
+    return visiting.cogroup(resident).applyInArrow(lambda some, own: compare(some, own), schema)
+
+
+def pair_scores(
+    queries: np.ndarray, asker: np.ndarray, vectors: np.ndarray, found: np.ndarray
+) -> np.ndarray:
+    """The inner products of listed pairs of rows, to the same last bit wherever the rows stand."""
+    scores = np.empty(len(asker))
+    for start in range(0, len(asker), _PAIRS_PER_BLOCK):
+        part = slice(start, start + _PAIRS_PER_BLOCK)
+        scores[part] = np.einsum("ij,ij->i", queries[asker[part]], vectors[found[part]])
+    return scores
 
 
-def _first_per_request(hits: pa.Table, k: int) -> pa.Table:
+def first_per_request(hits: pa.Table, k: int) -> pa.Table:
     request_ids, entry_ids, scores = (column.to_numpy() for column in hits.columns)
     order = np.lexsort((entry_ids, -scores, request_ids))
     askers = request_ids[order]

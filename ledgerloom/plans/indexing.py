@@ -14,7 +14,9 @@ from ledgerloom.operators import (
     documents,
     embeddings,
     layout,
+    neighbor_descent,
     search_index,
+    similar_vectors,
     vector_cells,
 )
 from ledgerloom.operators.processors import FILE_CONTEXT
@@ -129,8 +131,8 @@ def build_text_index(
 ) -> DataFrame:
     """Build the full-text index: each term's entries, positions and ranking statistics.
 
-    Writes ``text_index``: postings with their entries' scope in ``buckets`` folders by term, and
-    the statistics of the whole. It is one commit, so they always belong together.
+    Writes ``text_index``: postings with their entries' scope in ``buckets`` folders by term, bounds
+    of their scores, and the statistics of the whole. It is one commit, so they belong together.
     """
     indexed = read_entries(spark, data_dir, entries)
     held = with_holder_counts(postings(indexed), indexed)
@@ -197,13 +199,33 @@ def approx_neighbor_graph(
     data_dir: str,
     *,
     entries: str | None = None,
-    k: int = approximate_search.NEIGHBORS,
-    target_recall: float = approximate_search.TARGET_RECALL,
+    k: int = neighbor_descent.NEIGHBORS,
+    target_recall: float = neighbor_descent.TARGET_RECALL,
     dimension: int = INDEX_DIMENSION,
 ) -> DataFrame:
-    """Link every entry to about its ``k`` most similar others, for related-document look-ups."""
+    """Link every entry to about its ``k`` most similar others, for related-document look-ups.
+
+    The graph is refined until a sample shows ``target_recall``. A target of 1 makes it exact.
+    """
     indexed = read_entries(spark, data_dir, entries)
-    return approximate_search.neighbor_graph(indexed, k, target_recall, dimension)
+    return neighbor_descent.neighbor_graph(indexed, k, target_recall, dimension).links
+
+
+def group_similar_entries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    entries: str | None = None,
+    least_cosine: float = similar_vectors.LEAST_COSINE,
+    recall: float = similar_vectors.RECALL,
+    dimension: int = INDEX_DIMENSION,
+) -> DataFrame:
+    """Group the entries that chains of close vectors connect, so a search can show a subject once.
+
+    Two are close from ``least_cosine`` on, and are then linked with a chance of ``recall`` or more.
+    """
+    indexed = read_entries(spark, data_dir, entries).select("entry_id", "business_id", "embedding")
+    return similar_vectors.similarity_groups(indexed, least_cosine, recall, dimension)
 
 
 def _vectors(

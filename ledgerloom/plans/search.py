@@ -85,12 +85,28 @@ def search_text_index(
 ) -> DataFrame:
     """Give the hits of ``search_full_text`` from the written ``text_index`` alone.
 
-    The index is built first if ``output_dir`` has none; ``build_text_index`` refreshes it.
+    Its stored bounds spare the search most postings of common words. The index is built first if
+    ``output_dir`` has none; ``build_text_index`` refreshes it.
     """
-    output = OutputFolder(spark, output_dir)
-    if not output.table("text_index").exists():
-        build_text_index(spark, data_dir, output.path, entries=entries)
-    return search_index.full_text_hits(output.read("text_index"), _requests(spark, data_dir), k)
+    index = _text_index(spark, data_dir, output_dir, entries)
+    return search_index.full_text_hits(index, _requests(spark, data_dir), k)
+
+
+def search_phrases(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    entries: str | None = None,
+    k: int = HITS,
+) -> DataFrame:
+    """Find each search's ``k`` entries that best hold its words as a phrase or close together.
+
+    An entry competes with its best sentence, whose number and measures are returned. The answer
+    comes from the written ``text_index`` alone, which is built first if ``output_dir`` has none.
+    """
+    index = _text_index(spark, data_dir, output_dir, entries)
+    return search_index.phrase_hits(index, _requests(spark, data_dir), k)
 
 
 def extend_search_index(
@@ -197,6 +213,15 @@ def entity_sentiment_trend(
     return insights.entity_sentiment_by_month(read_entries(spark, data_dir, entries))
 
 
+def _text_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None, entries: str | None
+) -> DataFrame:
+    output = OutputFolder(spark, output_dir)
+    if not output.table("text_index").exists():
+        build_text_index(spark, data_dir, output.path, entries=entries)
+    return output.read("text_index")
+
+
 def _inputs(spark: SparkSession, data_dir: str, entries: str | None) -> tuple[DataFrame, DataFrame]:
     return read_entries(spark, data_dir, entries), _requests(spark, data_dir)
 

@@ -175,6 +175,35 @@ def search_full_text(tables):
 search_text_index = search_full_text
 
 
+def search_phrases(tables):
+    def standing(query, terms):
+        def stretches(words):
+            ends = range(len(words) + 1)
+            return {tuple(words[start:end]) for end in ends for start in range(end)}
+
+        matched = set(query) & set(terms)
+        joined = f" {' '.join(terms)} "
+        longest = max(len(run) for run in stretches(query) if f" {' '.join(run)} " in joined)
+        places = [at for at, term in enumerate(terms) if term in matched]
+        spans = (b - a + 1 for a in places for b in places if matched <= set(terms[a : b + 1]))
+        return -longest, -len(matched), min(spans)
+
+    entries = tables.search_entries
+    sentences = {entry["entry_id"]: [*map(terms_of, entry["sentences"] or [])] for entry in entries}
+    for request in tables.search_requests:
+        query, hits = terms_of(request["query_text"]), []
+        for entry in (entry for entry in entries if in_scope(request, entry)):
+            own = enumerate(sentences[entry["entry_id"]], 1)
+            rivals = [(*standing(query, terms), no) for no, terms in own if set(query) & set(terms)]
+            for longest, matched, span, number in sorted(rivals)[:1]:
+                hit = pick(entry, "entry_id") | {"sentence_no": number, "phrase_length": -longest}
+                hit |= dict(matched_terms=-matched, span=span, whole_phrase=-longest == len(query))
+                hits.append(hit)
+        yield from top_hits(
+            request, hits, lambda hit: (-hit["phrase_length"], -hit["matched_terms"], hit["span"])
+        )
+
+
 def search_facets(tables):
     for request in tables.search_requests:
         asked, counts = set(terms_of(request["query_text"])), Counter()

@@ -1,15 +1,11 @@
 """The approximate jobs stay within their stated error of a brute-force answer."""
 
 from bisect import bisect_left, bisect_right
-from collections import Counter
 
 import numpy as np
 import pytest
 
-from ledgerloom.operators.approximate_search import NEIGHBORS, TARGET_RECALL, with_visits
-from ledgerloom.operators.vector_search import VectorSearch
 from ledgerloom.plans import annotation, indexing, registry, sales, search
-from ledgerloom.sources.inputs import read_entries
 from ledgerloom.sources.outputs import OutputFolder
 from tests.expected import annotation as expected_annotation
 from tests.expected import registry as expected_registry
@@ -144,7 +140,7 @@ def assert_good_graph(spark, vectors):
         scores = np.array([link["score"] for link in own])
         assert np.allclose(scores, cosines[[row_of[link["neighbor_id"]] for link in own]])
         correct += (scores >= np.sort(cosines)[-24] - 1e-9).sum()
-    assert correct >= 0.85 * 24 * len(units)
+    assert correct >= 0.9 * 24 * len(units)
 
 
 def test_neighbor_graph(spark, vectors):
@@ -158,18 +154,6 @@ def test_neighbor_graph_of_vectors_that_fill_few_dimensions(spark, tmp_path, dim
     assert_good_graph(spark, vector_tables(tmp_path, flat))
 
 
-def test_entries_in_clusters_visit_few_cells_and_scattered_ones_many(spark, tmp_path):
-    random = np.random.default_rng(0)
-    clustered = random.normal(size=(40, 64)).repeat(100, axis=0) + random.normal(0, 0.3, (4000, 64))
-    tables = vector_tables(tmp_path, [*clustered, *random.normal(size=(4000, 64))])
-    vectors = VectorSearch().usable_entries(read_entries(spark, tables.path))
-    rows = rows_of(with_visits(vectors, NEIGHBORS + 1, TARGET_RECALL).orderBy("entry_id"))
-    sizes = Counter(row["cell_id"] for row in rows)
-    scored = np.array([sum(map(sizes.get, row["visits"])) for row in rows]) / len(rows)
-    assert scored[:4000].mean() < 0.1
-    assert scored[4000:].mean() < 0.7
-
-
 def assert_stable_cells(spark, tables, output_dir, cell_count, **options):
     row_of, units = unit_vectors(tables)
     rows = rows_of(indexing.partition_vector_index(spark, tables.path, output_dir, **options))

@@ -104,6 +104,7 @@ JOBS = {
         search.knn_cosine_scoped,
         search.search_full_text,
         search.search_text_index,
+        search.search_phrases,
         search.search_facets,
         search.search_ranked_keywords,
         search.fuse_search_results,

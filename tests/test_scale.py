@@ -4,6 +4,7 @@ import re
 from contextlib import contextmanager
 from threading import Timer
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from ledgerloom import cli, session
 from ledgerloom.functions.markup import strip_tags
 from ledgerloom.operators import (
+    bm25,
     chunking,
     csv_files,
     lexicon,
     relational,
     search_index,
+    text_search,
     vector_search,
 )
 from ledgerloom.plans import (
@@ -100,13 +103,21 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, lopsided):
         assert "skew=true" in plan_of(joined)
 
 
+def contenders_in_the_text_index(spark, data_dir):
+    """The step of ``search_text_index`` in which requests meet postings by term."""
+    with patch.object(bm25, "contenders", wraps=bm25.contenders) as step:
+        search.search_text_index(spark, data_dir)
+    return bm25.contenders(*step.call_args.args)
+
+
 @pytest.mark.parametrize(
     "job",
     [
         annotation.score_sentiment,
         annotation.chunk_subwords,
         search.search_full_text,
-        search.search_text_index,
+        contenders_in_the_text_index,
+        search.search_phrases,
         search.search_facets,
         search.search_ranked_keywords,
     ],
@@ -149,6 +160,7 @@ def test_top_rows_are_cut_before_a_group_gathers(lopsided, k):
         (vector_search, "MOST_BROADCAST_REQUESTS", search.knn_inner_product, expected_search),
         (vector_search, "MOST_BROADCAST_REQUESTS", search.knn_cosine_scoped, expected_search),
         (search_index, "MOST_LISTED_TERMS", search.search_text_index, expected_search),
+        (text_search, "MOST_PAIRS_SCORED_OUTRIGHT", search.search_full_text, expected_search),
         (relational, "MOST_BROADCAST_BYTES", search.fuse_search_results, expected_search),
         (relational, "MOST_BROADCAST_BYTES", text.correct_spelling, expected_text),
         (relational, "MOST_BROADCAST_BYTES", workers.load_sales_files, expected_files),
