@@ -1,6 +1,7 @@
 """Operators that turn a corpus of documents into training data for language models.
 
 They take a DataFrame with an integer ``doc_id`` and a ``text``, and read no column that they do not
-name. Unless an operator says otherwise, a null text counts as empty, every input row gets one
-answer, also a repeated row or one without an id, and an empty table gives an empty result.
+name. Unless an operator says otherwise, a null text counts as empty, a very long one is treated
+whole and like any other, every input row gets one answer, also a repeated row or one without an id,
+and an empty table gives an empty result.
 """

@@ -54,7 +54,8 @@ def plan_mix(
     the number of words that the schedules want before the middle of the document.
 
     Null is a source like any other. Documents without words and sources without a schedule are not
-    taken. Rows with the same id and text are one document, of the first of their sources.
+    taken. Rows with the same id and text are one document, of the first of their sources. A text
+    of any length is taken whole or not at all.
     """
     schedules = checkpointed(schedules.select(F.struct("source").alias("origin"), "weights"))
     knots = _knots(schedules)

@@ -56,6 +56,7 @@ def remove_repeats(
     a smaller id. Repeats within one document stay, and so do texts shorter than the window. A cut
     may fall inside a character, which is why ``kept`` is binary. Rows without an id neither lose
     bytes nor cost others any. Rows that share an id are one document and lose the same spans.
+    Every window of a text counts, however long it is.
     """
     texts = docs.select(F.col("doc_id").cast("long"), as_bytes().alias("text"))
     spans = _repeated_spans(texts.where(F.col("doc_id").isNotNull()), window, bucketing)

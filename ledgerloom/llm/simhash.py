@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerloom.llm.components import connected_components, spanning_links
 from ledgerloom.llm.corpus import boxed, doc_key
 from ledgerloom.llm.texts import as_bytes, per_row, shingles, word_slices
+from ledgerloom.operators.components import connected_components, spanning_links
 from ledgerloom.operators.relational import join_hot_keys
 from ledgerloom.session import checkpointed
 
@@ -40,7 +40,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``distance`` bits are linked. A group is all that links
     connect, and is known by its smallest id, or by null if none of its rows has one. Texts without
-    words, null ones too, have the fingerprint zero and are linked like any other.
+    words, null ones too, have the fingerprint zero and are linked like any other. Every shingle of
+    a text counts, however long it is.
     """
     fingerprint = per_row(partial(_fingerprint, length=shingle_words), "long", as_bytes())
     rows = checkpointed(docs.select(doc_key(), fingerprint.alias("node")))

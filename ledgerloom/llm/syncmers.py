@@ -114,7 +114,8 @@ def fingerprint_documents(
     """Add each row's ``fingerprint``, and compare its text with other versions in the same row.
 
     For a version ``old``, the column ``old_text`` gives ``old_fingerprint`` and ``near_old``, its
-    likeness to the text. Columns of these names are replaced.
+    likeness to the text. Columns of these names are replaced. A fingerprint covers its whole text,
+    and grows with it.
     """
     others = {f"{name}_fingerprint": syncmers.fingerprint(f"{name}_text") for name in versions}
     likenesses = {

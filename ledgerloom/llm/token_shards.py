@@ -52,7 +52,8 @@ def write_token_shards(
     """Encode every row's text, append ``end_id``, and write the ids to a new folder.
 
     Rows follow the numeric ``order``, with nulls first and ties by id and then by content. A null
-    or empty text is the end id alone, and a repeated row is written each time.
+    or empty text is the end id alone, a long one is encoded whole, and a repeated row is written
+    each time.
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary(spark, tokenizer, end_id)

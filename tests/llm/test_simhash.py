@@ -5,9 +5,9 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.queries import near_duplicates
 from ledgerloom.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
+from ledgerloom.operators.components import connected_components
 from tests.llm.corpora import document, frame, numbered, odd_rows, prose, stored, with_extras
 from tests.support import assert_same_rows, rows_of
 

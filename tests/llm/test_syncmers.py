@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,31 @@ def test_the_anchors_of_odd_rows_are_their_closed_syncmers(spark, k, s):
         assert np.diff(places).max(initial=0) <= k - s
 
 
+def likeness_by_walking(text, other, k=32, s=6):
+    ours, theirs = closed_syncmers(text, k, s), closed_syncmers(other, k, s)
+    waiting = defaultdict(list)
+    for at in theirs:
+        waiting[other[at : at + k]].append(at)
+    passages, last = [], None
+    for at in ours:
+        if partners := waiting[text[at : at + k]]:
+            shift = partners.pop(0) - at
+            if not passages or shift != passages[-1][0] or at - last > k:
+                passages.append([])
+            passages[-1].append(shift)
+            last = at
+    shared = sum(len(shifts) for shifts in passages if len(shifts) > 1 or shifts == [0])
+    return 1.0 if text == other else 2 * shared / (len(ours) + len(theirs) + 2)
+
+
+def test_likeness_equals_matching_the_anchors_one_by_one(spark):
+    a, b, c = (prose(seed, 40) for seed in range(3))
+    pairs = [(a + b, b + c + a), (a * 3, a * 2), (a, a.replace("ka", "ko", 2)), (a, b), (a, a)]
+    pairs += [("", ""), ("", a), ("z" * 90, "z" * 70)]
+    expected = [likeness_by_walking(text.encode(), other.encode()) for text, other in pairs]
+    assert [row["near_old"] for row in compared(spark, *pairs)] == pytest.approx(expected)
+
+
 def test_a_moved_passage_is_found_at_both_its_places(spark):
     passage = prose(1, 100)
     text, old_text = prose(2) + passage + prose(3), prose(4, 20_000) + passage

@@ -87,3 +87,12 @@ def test_the_job_lists_what_the_files_hold(spark, sample):
         for row in encoded_one_by_one(stored(sample, "documents"), vocabulary_file())
     ]
     assert_same_rows(token_files(spark, sample.path), expected)
+
+
+def test_texts_under_one_id_have_one_order_however_they_come(spark, tmp_path):
+    def written(name, rows):
+        write_token_shards(frame(spark, rows, len(name)), str(tmp_path / name))
+        return rows_of(read_token_shards(spark, str(tmp_path / name)).orderBy("start"))
+
+    rows = [row | {"doc_id": 7} for row in numbered(map(prose, range(9)))]
+    assert written("a", rows) == written("back", rows[::-1])
