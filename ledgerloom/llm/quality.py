@@ -8,14 +8,15 @@ towards that of the corpus. How hard each level shrinks is estimated from how mu
 from __future__ import annotations
 
 import math
-import operator
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
+from ledgerloom.llm.arrays import extend_hashes, runs
 from ledgerloom.llm.corpus import MOST_LABELLED, doc_key, labelled_sample, without
 from ledgerloom.llm.texts import as_bytes, byte_slices, per_row, word_slices
 from ledgerloom.operators.relational import join_hot_keys
@@ -55,12 +56,16 @@ def text_signals(text: bytes) -> list[float]:
     byte_counts = np.zeros(256)
     for _, part in byte_slices(text, 1):
         byte_counts += np.bincount(np.frombuffer(part, np.uint8), minlength=256)
-    n_words, repeats = 0, np.zeros(3)
-    for _, words in word_slices(text):
-        phrases = list(zip(words, words[1:], words[2:]))
-        doubled = sum(map(operator.eq, words, words[1:]))
-        repeats += (doubled, len(words) - len(set(words)), len(phrases) - len(set(phrases)))
-        n_words += len(words)
+    n_words, doubled, words_seen, phrases_seen = 0, 0, [], []
+    for first, words in word_slices(text, 3):
+        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        unpaired = hashes[max(n_words - first - 1, 0) :]
+        doubled += np.count_nonzero(unpaired[1:] == unpaired[:-1])
+        words_seen.append(hashes)
+        phrases_seen.append(extend_hashes(extend_hashes(hashes[:-2], hashes[1:-1]), hashes[2:]))
+        n_words = first + len(words)
+    repeats = np.array([doubled, n_words, max(n_words - 2, 0)])
+    repeats[1:] -= [_distinct(words_seen), _distinct(phrases_seen)]
     return [
         *(_KINDS_OF_BYTES @ byte_counts / max(len(text), 1)),
         *(repeats / max(n_words, 1)),
@@ -109,7 +114,8 @@ def score_quality(
 
     All are chances of being good, and a document is kept from a ``score`` of one half. A null host
     or path counts as the empty one. A document is never part of its own priors, so one that is
-    alone on its site has the prior of the level above.
+    alone on its site has the prior of the level above. A text of any length is judged whole, so
+    repeats count however far apart they are.
     """
     judged = checkpointed(
         docs.select(doc_key(), host, path, per_row(classifier.log_odds, "double", as_bytes()))
@@ -163,6 +169,10 @@ def drop_low_quality(
     return without(docs, score_quality(docs, classifier, host, path).where(~F.col("keep")))
 
 
+def _distinct(hashes: list[np.ndarray]) -> int:
+    return len(runs(np.sort(np.concatenate(hashes)))[0])
+
+
 def _features(signals: np.ndarray, steps: np.ndarray) -> np.ndarray:
     above = (signals[:, None, :] > steps).reshape(len(signals), steps.size)
     return np.hstack([np.ones((len(signals), 1)), 10 * signals, above])

@@ -1,10 +1,17 @@
+import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pytest
 
-from ledgerloom.llm.quality import drop_low_quality, fit_text_classifier, score_quality, site_of
+from ledgerloom.llm.quality import (
+    drop_low_quality,
+    fit_text_classifier,
+    score_quality,
+    site_of,
+    text_signals,
+)
 from ledgerloom.llm.queries import document_quality
 from tests.llm.corpora import (
     document,
@@ -65,6 +72,37 @@ def test_host_priors_equal_the_textbook_estimate(spark):
     assert [row["host_prior"] for row in scores] == pytest.approx(expected.ravel())
 
 
+def test_path_priors_and_scores_equal_the_textbook_estimate(spark):
+    odds = np.random.default_rng(0).normal(np.arange(6)[:, None] / 3, 2, (6, 30))
+    scores = scores_by_id(spark, [("", str(at), each) for at in range(6) for each in odds[at]])
+    chances = 1 / (1 + np.exp(-odds))
+    within = chances.var(axis=1, ddof=1).mean()
+    strength = within / (chances.mean(axis=1).var(ddof=1) - within / 30)
+    others = (chances.sum(axis=1, keepdims=True) - chances).ravel()
+    prior = (others + strength * np.array([row["host_prior"] for row in scores])) / (29 + strength)
+    assert [row["path_prior"] for row in scores] == pytest.approx(prior)
+    good, bad = prior * chances.ravel(), (1 - prior) * (1 - chances.ravel())
+    assert [row["score"] for row in scores] == pytest.approx(good / (good + bad))
+
+
+@pytest.mark.parametrize(
+    "text",
+    [*(row["text"] or "" for row in odd_rows()), "a a", "h " * 70_000, f"{prose(1, 13_000)}\n" * 3],
+    ids=lambda text: str(len(text)),
+)
+def test_signals_equal_plain_counts_at_any_length(text):
+    text = text.encode()
+    words = text.split()
+    phrases = list(zip(words, words[1:], words[2:]))
+    kinds = [b"a-z", b"A-Z", b"0-9", b".,;:'\"()-", rb"!#$%&*+/<=>?@[\\\]^_`{|}~", b"\n"]
+    doubled = sum(first == second for first, second in zip(words, words[1:]))
+    repeats = [doubled, len(words) - len(set(words)), len(phrases) - len(set(phrases))]
+    expected = [len(re.findall(b"[%s]" % kind, text)) / (len(text) or 1) for kind in kinds]
+    expected += [count / (len(words) or 1) for count in repeats]
+    expected += [len(words) / (len(text) or 1), (1 + len(words)) ** -0.5]
+    assert text_signals(text) == pytest.approx(expected, abs=1e-12)
+
+
 def test_sites_that_do_not_differ_get_the_prior_of_the_corpus(spark):
     scores = scores_by_id(spark, [(host, "", odds) for host in "abc" for odds in (3, 3, -3)])
     assert np.ptp([row["path_prior"] for row in scores]) < 1e-9
