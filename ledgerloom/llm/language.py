@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import constant_map
 from ledgerloom.llm.arrays import mix, octets
 from ledgerloom.llm.texts import SLICE_BYTES, as_string, in_blocks, per_row, rows_in
+from ledgerloom.operators.relational import measured_checkpoint
 from ledgerloom.session import checkpointed
 
 UNDETERMINED = "und"
-LEAST_SHARE = 1e-5
-SLOTS = 1 << 20
 MOST_LANGUAGES = 256
 
+# The filters are broadcast. At this size they stop growing and fill up, but still lose no n-gram.
+MOST_FILTER_BYTES = 32 * 1024 * 1024
+
+_SLOTS_PER_NGRAM = 32
 _NGRAM_BYTES = (3, 5)
 _PROBE_SHIFTS = (0, 32)
 _STRAY_RATIO = 4
@@ -46,18 +49,16 @@ class LanguageFilters(NamedTuple):
 
 
 def learn_languages(
-    docs: DataFrame,
-    least_share: float = LEAST_SHARE,
-    slots: int = SLOTS,
-    most_languages: int = MOST_LANGUAGES,
+    docs: DataFrame, slots: int | None = None, most_languages: int = MOST_LANGUAGES
 ) -> LanguageFilters:
     """Build the filters from all texts whose ``lang`` is not null.
 
-    A language has an n-gram that makes up ``least_share`` of its own, unless it is several times as
-    common in another. Without that, quotations would in time put every n-gram into every filter.
-    ``slots`` is a power of two. More than ``most_languages`` raise an error rather than be dropped.
+    A language has every n-gram of its texts, unless that is several times as common in another.
+    Without that rule, quotations would in time put every n-gram into every filter. The ``slots``, a
+    power of two, follow the language with the most n-grams unless they are given. More than
+    ``most_languages`` raise an error rather than be dropped.
     """
-    if slots.bit_count() != 1:
+    if slots is not None and slots.bit_count() != 1:
         raise ValueError("The number of slots must be a power of two.")
     counts = checkpointed(
         docs.where(F.col("lang").isNotNull())
@@ -73,20 +74,27 @@ def learn_languages(
 
     lang, share = F.col("lang"), F.col("share")
     number = constant_map({name: at for at, name in enumerate(totals)}, "int")[lang]
-    probes = [F.shiftright("ngram", shift).bitwiseAND(slots - 1) for shift in _PROBE_SHIFTS]
-    filled = (
+    members, _, *sizes = measured_checkpoint(
         counts.withColumn("share", F.col("n") / constant_map(totals, "long")[lang])
-        .where(share >= least_share)
         .withColumn("greatest", F.max(share).over(Window.partitionBy("ngram")))
         .where(share * _STRAY_RATIO >= F.col("greatest"))
-        .select(number.alias("number"), F.explode(F.array(*probes)).alias("slot"))
-        .groupBy("slot", F.shiftright("number", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, number % 64)")).alias("bits"))
+        .select(number.alias("number"), "ngram"),
+        *(F.count_if(F.col("number") == each) for each in range(len(totals))),
+    )
+    mask_bytes = max(-(-len(totals) // 8), 1)
+    wanted = min(_SLOTS_PER_NGRAM * max([1, *sizes]), MOST_FILTER_BYTES // mask_bytes)
+    slots = slots or 1 << wanted.bit_length() - 1
+    probes = [F.shiftright("ngram", shift).bitwiseAND(slots - 1) for shift in _PROBE_SHIFTS]
+    bits = F.array(*(slot * 8 * mask_bytes + F.col("number") for slot in probes))
+    filled = (
+        members.select(F.explode(bits).alias("bit"))
+        .groupBy(F.shiftright("bit", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits"))
         .toArrow()
     )
-    words = np.zeros((slots, -(-len(totals) // 64)), "<i8")
-    words[filled["slot"].to_numpy(), filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    masks = words.view(np.uint8)[:, : -(-len(totals) // 8)].copy()
+    words = np.zeros(-(-slots * mask_bytes // 8), "<i8")
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    masks = words.view(np.uint8)[: slots * mask_bytes].reshape(slots, mask_bytes)
     fill = _popcounts(masks, len(totals)) / slots
     return LanguageFilters(list(totals), masks, fill ** len(_PROBE_SHIFTS))
 
@@ -95,7 +103,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Per row ``doc_id``, ``lang_pred`` and as ``score`` its share of the corrected counts.
 
     A text without a letter is ``und`` with a score of 0, as is every text if no language was
-    learned. A tie goes to the language that had more training text.
+    learned. A tie goes to the language that had more training text, and then to the first by name.
+    Every n-gram of a text counts, however long it is.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(filters))
     verdict = per_row(

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -45,6 +46,40 @@ def test_a_nearly_full_filter_does_not_win_by_false_positives(spark):
     assert predictions(spark, uncorrected, [text]) == ["varied"]
 
 
+def ngrams_of(text):
+    spaced = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    return [spaced[at : at + n] for n in (3, 5) for at in range(len(spaced) - n + 1)]
+
+
+def test_roomy_filters_answer_like_plain_sets_of_ngrams(spark):
+    taught = {name: f"{speech(name, 0, 300)} {speech('a', 1, 20)}" for name in "abc"}
+    taught["d"] = f"{speech('d', 0, 30_000)} qxqxq"
+    counts = {name: Counter(ngrams_of(text)) for name, text in taught.items()}
+    totals = {name: own.total() for name, own in counts.items()}
+
+    def has(name, ngram):
+        shares = {other: own[ngram] / totals[other] for other, own in counts.items()}
+        return 0 < max(shares.values()) <= 4 * shares[name]
+
+    rows = [document(0, text, name) for name, text in taught.items()]
+    filters = learn_languages(frame(spark, rows), slots=1 << 22)
+    texts = ["Qxqxq!", *(f"{speech(name, 2, 9)}, {speech('b', 3, 4)} 42" for name in "acdz")]
+    found = rows_of(identify_languages(frame(spark, numbered(texts)), filters).orderBy("doc_id"))
+    for text, row in zip(texts, found):
+        held = Counter(name for ngram in ngrams_of(text) for name in taught if has(name, ngram))
+        ((best, most),) = held.most_common(1)
+        assert (row["lang_pred"], row["score"]) == (best, pytest.approx(most / held.total(), 1e-4))
+
+
+def test_filters_grow_with_the_ngrams_and_ties_go_to_more_text(spark):
+    rows = [document(0, "same words", name) for name in "abbcc"]
+    small = learn_languages(frame(spark, rows))
+    assert predictions(spark, small, ["same words"]) == ["b"]
+    varied = " ".join(speech(number, 0, 20) for number in range(50))
+    large = learn_languages(frame(spark, [document(0, varied)]))
+    assert len(large.masks) > 50 * len(small.masks) and large.false_positive_rates[0] < 0.02
+
+
 def test_odd_rows(spark):
     docs = frame(spark, odd_rows())
     found = rows_of(identify_languages(docs, learn_languages(docs)))
