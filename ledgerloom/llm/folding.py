@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from itertools import groupby
+
+import numpy as np
+
+SENTENCE_END = "."
 
 # Cyrillic, Greek and phonetic letters, each before the Latin letter that it looks like.
 _HOMOGLYPHS = """
@@ -12,9 +17,9 @@ _HOMOGLYPHS = """
 """
 # Greek capitals that look like another Latin letter than their small forms do.
 _CAPITAL_HOMOGLYPHS = "ΖZ ΗH ΜM ΝN ΥY"
-# Digits and signs, each before the letter that it stands in for.
-_DIGITS = "0o 1i 3e 4a 5s 7t 8b 9g"
-_SIGNS = str.maketrans("@$!", "asi")
+# Digits and signs, each before the letter that it stands in for. A 1 may be an i or an l.
+_DIGITS = "0o 3e 4a 5s 7t 8b 9g"
+_SIGNS = str.maketrans("@$!", "as1")
 
 _READINGS = dict(_HOMOGLYPHS.split() + _DIGITS.split())
 # A sign is a letter only within a word. Longer runs and closing marks are punctuation.
@@ -26,6 +31,8 @@ _WORD = re.compile(r"\w+")
 _LATIN = re.compile("[A-Za-z]")
 _ACCENTS = range(0x300, 0x370)
 _SPELLED_OUT = re.compile(r"\b[^\W_]([.*_-])[^\W_](?:\1[^\W_](?![^\W_])){2,}+")
+_AFTER_SENTENCE = re.compile(r"""[.!?।]["')’”]*+\s|。""")
+_LONGEST_STRETCH = 200
 _STRETCHED = re.compile(r"([^ ])\1\1++")
 
 
@@ -41,23 +48,48 @@ class _Readings(dict):
         return self[code]
 
 
-_CHARACTERS = _Readings()
+_CHARACTERS = _Readings({ord("\x03"): SENTENCE_END})
 
 
-def folded(text: str) -> str:
+def unmasked(text: str) -> str:
     """The text in plain lower-case letters, without invisible characters, marks as spaces.
 
-    Four or more single letters with the same mark between them are one word, and a letter that is
-    written three times or more in a row is read once.
+    Four or more single letters with the same mark between them are one word. Whatever could be an i
+    as well as an l is a 1, and ``SENTENCE_END`` stands as a word between sentences.
     """
     text = unicodedata.normalize("NFKD", text)
     if any(capital in text for capital in _CAPITALS):
         text = _WORD.sub(_with_latin_capitals, text)
-    text = text.lower()
+    text = text.replace("I", "1").lower()
     if "@" in text or "$" in text or "!" in text:
         text = _SIGNS_IN_WORDS.sub(lambda signs: signs[0].translate(_SIGNS), text)
     text = _SPELLED_OUT.sub(lambda letters: letters[0][::2], text)
-    return _STRETCHED.sub(r"\1", text.translate(_CHARACTERS))
+    return _AFTER_SENTENCE.sub(" \x03 ", text).translate(_CHARACTERS)
+
+
+def folded(text: str) -> str:
+    """The likeliest reading of the words: a 1 is an i, and a letter thrice in a row is one."""
+    return _STRETCHED.sub(r"\1", unmasked(text).replace("1", "i").replace(SENTENCE_END, " "))
+
+
+def skeleton(plain: str) -> tuple[str, np.ndarray]:
+    """What all spellings of an unmasked text share, and where each of its characters began.
+
+    It has one letter for i, l and 1, and one for a run of any length.
+    """
+    codes = np.frombuffer(plain.replace("l", "i").replace("1", "i").encode("utf-32-le"), "<u4")
+    starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+    return codes[starts].tobytes().decode("utf-32-le"), starts
+
+
+def spellings(plain: str) -> str:
+    """A pattern for an unmasked term, in which any letter may be stretched to three or more."""
+
+    def run(letter: str, length: int) -> str:
+        alike = {"i": "[i1]", "l": "[l1]", "1": "[il1]"}.get(letter, re.escape(letter))
+        return " +" if letter == " " else f"(?:{alike}{{{length}}}|{alike}{{3,{_LONGEST_STRETCH}}})"
+
+    return "".join(run(letter, len(list(same))) for letter, same in groupby(plain))
 
 
 def _with_latin_capitals(word: re.Match) -> str:

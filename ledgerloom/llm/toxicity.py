@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerloom.llm.corpus import MOST_LABELLED, labelled_sample
-from ledgerloom.llm.folding import folded
+from ledgerloom.llm.folding import SENTENCE_END, folded, skeleton, spellings, unmasked
 from ledgerloom.llm.texts import as_bytes, as_string, per_row, shingles, word_slices
 from ledgerloom.operators.models import Model, apply_model
 from ledgerloom.operators.relational import latest_per_key, union_all
 from ledgerloom.session import checkpointed
 
-LEAST_SHARE = 1e-5
-
 # A text counts as this much longer than it is, so that one word does not condemn a short one.
 _PADDING_WORDS = 50
 _STEM_LETTERS = 5
@@ -74,8 +72,10 @@ STARTER_LEXICON = Lexicon(
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFrame:
     """Per row ``doc_id``, a ``score`` from 0 to 1, and the distinct ``terms`` behind it.
 
-    Of the terms that start at one word the heaviest counts, unless it starts inside an exception.
-    The score is one half at the lexicon's threshold, and 0 for a text without terms or words.
+    Of the terms that start at one word the heaviest counts, and of equally heavy ones that which
+    sorts last, unless it starts inside an exception. No phrase reaches across a sentence's end. The
+    score is one half at the lexicon's threshold, and 0 for a text without terms or words. A long
+    text is searched whole, and needs more terms for the same score.
     """
     squared = F.pow("found.density", 2)
     return docs.select("doc_id", _matches(docs.sparkSession, lexicon).alias("found")).select(
@@ -88,12 +88,10 @@ def learn_lexicon(
     labels: DataFrame,
     starter: Lexicon = STARTER_LEXICON,
     most_labelled: int = MOST_LABELLED,
-    least_share: float = LEAST_SHARE,
 ) -> Lexicon:
     """Fit ``starter`` to up to ``most_labelled`` documents whose ``label`` is 1 (toxic) or 0.
 
-    A word or stem weighs what can safely be said of its uses in toxic documents beyond chance. It
-    must make up ``least_share`` of the toxic documents' terms, which bounds the lexicon's size.
+    A word or stem weighs what can safely be said of its uses in toxic documents beyond chance.
     Starter terms go if the labels show them harmless. The threshold is the one that errs least on
     documents scored by lexicons learned without them. Unless both labels occur, nothing is learned.
     """
@@ -109,7 +107,7 @@ def learn_lexicon(
     toxic, total = examples.agg(F.count_if("label"), F.count("*")).first()
     if not 0 < toxic < total:
         return starter
-    counts, chance = _term_counts(examples, list(starter.weights), least_share)
+    counts, chance = _term_counts(examples, list(starter.weights))
 
     def learned_from(folds: Sequence[int]) -> Lexicon:
         weights = dict(_weights(counts, folds, starter.weights, chance))
@@ -130,36 +128,36 @@ def _matches(spark: SparkSession, lexicon: Lexicon) -> Column:
 
 
 def _matcher(lexicon: Lexicon) -> Model:
+    """The automaton finds the terms' skeletons, and each hit is then checked as it is spelled."""
     automaton = ahocorasick.Automaton()
     for term, weight in [*lexicon.weights.items(), *((each, None) for each in lexicon.exceptions)]:
-        pattern = _spaced_words(term).removesuffix(" " if term.endswith("*") else "")
-        # A 1 is read as an i, but may as well stand for an l.
-        for spelling in {pattern, pattern.replace("l", "i")} if pattern.strip() else ():
-            if spelling == pattern or spelling not in automaton:
-                automaton.add_word(spelling, (len(spelling), term, weight))
+        if words := unmasked(term.lower()).split():
+            plain = " ".join(["", *words]) + ("" if term.endswith("*") else " ")
+            bones, _ = skeleton(plain)
+            entry = len(bones), re.compile(spellings(plain)), term, weight
+            automaton.add_word(bones, [*automaton.get(bones, []), entry])
     automaton.make_automaton()
 
     def match(text: str) -> tuple[float, list[str]]:
-        words, heaviest, excused = _spaced_words(text), {}, set()
-        for last, (length, term, weight) in automaton.iter(words) if len(automaton) else ():
-            start = last - length + 1
-            if weight is None:
-                excused.update(range(start, last))
-            else:
-                heaviest[start] = max((weight, term), heaviest.get(start, (weight, term)))
+        plain, heaviest, excused = f" {unmasked(text)} ", {}, set()
+        bones, places = skeleton(plain)
+        for last, entries in automaton.iter(bones) if len(automaton) else ():
+            for length, spelled, term, weight in entries:
+                start = last - length + 1
+                if not spelled.match(plain, places[start]):
+                    continue
+                if weight is None:
+                    excused.update(range(start, last))
+                else:
+                    heaviest[start] = max((weight, term), heaviest.get(start, (weight, term)))
         counted = [found for start, found in heaviest.items() if start not in excused]
-        density = sum(weight for weight, _ in counted) / (words.count(" ") - 1 + _PADDING_WORDS)
+        n_words = bones.count(" ") - 1 - bones.count(SENTENCE_END)
+        density = sum(weight for weight, _ in counted) / (n_words + _PADDING_WORDS)
         return density, sorted({term for _, term in counted})
 
     return partial(map, match)
 
 
-def _spaced_words(text: str) -> str:
-    """The folded words, with one space before, between and after them."""
-    parts = (b" ".join(words) for _, words in word_slices(folded(text).encode()) if words)
-    return b" ".join([b"", *parts, b""]).decode()
-
-
 def _least_shingle(text: bytes) -> int:
     slices = (shingles(words, _SHINGLE_WORDS) for _, words in word_slices(text, _SHINGLE_WORDS))
     return min(map(xxh3_64_intdigest, chain([text], chain.from_iterable(slices)))) >> 1
@@ -174,10 +172,11 @@ def _terms(text: str) -> list[str]:
     return [*words, *(f"{word[:_STEM_LETTERS]}*" for word in words if len(word) >= _STEM_LETTERS)]
 
 
-def _term_counts(
-    examples: DataFrame, starter_terms: list[str], least_share: float
-) -> tuple[list[Row], float]:
-    """Promising terms' ``toxic`` and ``all`` uses per fold, and the toxic share of all uses."""
+def _term_counts(examples: DataFrame, starter_terms: list[str]) -> tuple[list[Row], float]:
+    """The toxic share of all uses, after the ``toxic`` and ``all`` uses per fold of some terms.
+
+    They are the starter's, and those that earn a weight from all folds or from all but one.
+    """
     in_fold = [F.col("fold") == fold for fold in range(_FOLDS)]
     terms = F.explode_outer(per_row(_terms, "array<string>", as_string())).alias("term")
     counts = checkpointed(
@@ -192,9 +191,11 @@ def _term_counts(
         )
     )
     toxic, total = counts.agg(F.sum("toxic_uses"), F.sum("uses")).first()
-    least_uses = F.greatest(F.lit(max(least_share * toxic, 2)), _LEAST_WEIGHT * F.col("uses"))
-    wanted = (F.col("toxic_uses") >= least_uses) | F.col("term").isin(starter_terms)
-    return counts.where(wanted).collect(), toxic / total
+    chance = toxic / total
+    left_out = [(0, 0), *((F.col("toxic")[fold], F.col("all")[fold]) for fold in range(_FOLDS))]
+    shares = (_share_bounds(F.col("toxic_uses") - a, F.col("uses") - b)[0] for a, b in left_out)
+    earns_weight = (F.greatest(*shares) - chance) / (1 - chance) >= _LEAST_WEIGHT
+    return counts.where(earns_weight | F.col("term").isin(starter_terms)).collect(), chance
 
 
 def _weights(
@@ -211,11 +212,11 @@ def _weights(
             yield term, max(learned, starter.get(term, 0.0))
 
 
-def _share_bounds(some: int, total: int) -> tuple[float, float]:
-    """Wilson's confidence interval for a share."""
+def _share_bounds(some: int | Column, total: int | Column) -> tuple:
+    """Wilson's confidence interval for a share, of numbers or of columns."""
     squared = _CONFIDENCE_Z**2
     middle = some + squared / 2
-    margin = _CONFIDENCE_Z * math.sqrt(some * (total - some) / max(total, 1) + squared / 4)
+    margin = _CONFIDENCE_Z * (some * (total - some) / (total + 1e-12) + squared / 4) ** 0.5
     return (middle - margin) / (total + squared), (middle + margin) / (total + squared)
 
 

@@ -1,6 +1,7 @@
 """The insults here are made up for the tests and aimed at nobody."""
 
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -50,11 +51,49 @@ def test_terms_match_whole_words_outside_exceptions(spark):
         "An oxymoron about trashy dumbbells.": [],
         "An idiot-proof trash can for the garbage collector.": [],
         "Take out the trash, trash.": ["trash"],
+        "ki11 yourself": ["kill yourself"],
+        "kil1 yourself, go to hel1": ["go to hell", "kill yourself"],
+        "jackasss, Ioser, STUUUPID": ["jackass*", "loser", "stupid*"],
+        "A looser kiln; go to heil.": [],
+        "You are trash. Can you leave?": ["trash"],
+        'It said "drop!" Dead leaves fell.': [],
         f"{prose(0, 30_000)} moron": ["moron*"],
     }
     assert [row["terms"] for row in scored(spark, cases)] == list(cases.values())
 
 
+def test_the_automaton_finds_what_trying_every_term_at_every_word_does(spark):
+    weights = {"ab": 1.0, "ab*": 1.0, "abb*": 2.0, "ab ba": 1.5, "il": 0.5, "li b*": 0.75}
+    lexicon, draw = Lexicon(weights, ["ba ab", "il a*"], threshold=0.05), Random(1)
+    stock = "a b ab ba abb aab abba il li ill bb .".split()
+    texts = [draw.choices(stock, k=draw.randrange(25)) for _ in range(300)]
+
+    def starts_with(words, term):
+        own = " ".join(words[: len(term.split())])
+        return own.startswith(term[:-1]) if term.endswith("*") else own == term
+
+    for words, row in zip(texts, scored(spark, (" ".join([*each, ""]) for each in texts), lexicon)):
+        found, free_from = [], 0
+        for at in range(len(words)):
+            if any(starts_with(words[at:], each) for each in lexicon.exceptions):
+                free_from = at + 2
+            here = [(weights[term], term) for term in weights if starts_with(words[at:], term)]
+            found += sorted(here)[-1:] if at >= free_from else []
+        density = sum(weight for weight, _ in found) / (len(words) - words.count(".") + 50)
+        assert row["terms"] == sorted({term for _, term in found})
+        assert row["score"] == pytest.approx(density**2 / (density**2 + 0.05**2))
+
+
+def test_a_rare_insult_is_learned_however_many_words_the_toxic_texts_have(spark):
+    def rare_words(seed):
+        draw = Random(seed)
+        return " ".join("".join(draw.choices("bcdfghjkmnpqrvwxz", k=8)) for _ in range(6000))
+
+    texts = [rare_words(at) + " snurf" * (at < 8) for at in range(210)]
+    labels = labels_frame(spark, ((at, int(at < 70)) for at in range(210)))
+    assert "snurf" in learn_lexicon(frame(spark, numbered(texts)), labels).weights
+
+
 def test_the_score_follows_weight_per_word(spark):
     lexicon = Lexicon({"grok": 1.0, "gro*": 0.25}, threshold=0.02)
     texts = ["grok grok" + " a" * 48, "grok grok" + " a" * 148, "growl " * 8 + "a " * 42]
