@@ -6,18 +6,20 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from ipaddress import AddressValueError, IPv6Address
+from itertools import takewhile
 from typing import NamedTuple
 
 import regex
 
-from ledgerloom.llm.names import FAMILY, TITLES
+from ledgerloom.llm.names import CALENDAR_WORDS, FAMILY, NAME_PARTICLES, TITLES
 
 SECRET, EMAIL, IBAN, CARD, SSN, PHONE = "secret email iban card ssn phone".split()
+PAN, AADHAAR = "pan", "aadhaar"
 IP_ADDRESS, IPV6_ADDRESS, MAC_ADDRESS, STREET_ADDRESS = (
     "ip_address ipv6_address mac_address street_address".split()
 )
 # These are the same entity however their characters are grouped and punctuated.
-GROUPED_KINDS = (IBAN, CARD, SSN, PHONE, MAC_ADDRESS)
+GROUPED_KINDS = (IBAN, CARD, SSN, AADHAAR, PHONE, MAC_ADDRESS)
 
 # Words for kinds of street: English ones follow the name, French and Spanish ones lead it, with
 # particles in between, and German ones end it.
@@ -45,6 +47,17 @@ def luhn_remainder(digits: str) -> int:
     return sum(sum(divmod(value, 10)) for value in doubled) % 10
 
 
+def verhoeff_remainder(digits: str) -> int:
+    """The product, among the symmetries of a pentagon, of the digits permuted once per place."""
+    product = 0
+    for place, digit in enumerate(map(int, reversed(digits))):
+        for _ in range(place % 8):
+            digit = (1, 5, 7, 6, 2, 8, 3, 0, 9, 4)[digit]
+        turn = product + digit if product < 5 else product - digit
+        product = turn % 5 + 5 * ((product < 5) != (digit < 5))
+    return product
+
+
 def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
@@ -89,11 +102,13 @@ _PATTERNS = [
     (MAC_ADDRESS, "digit", rf"(?<![\w:-])({_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}})(?![:-]?\w)"),
     (IPV6_ADDRESS, "colons", rf"(?<![\w:])((?:{_HEX}{{0,4}}:){{2,7}}{_HEX}{{1,4}})(?![:.]?\w)"),
     (SSN, "digit", r"(?<![\w-])(\d{3}-\d\d-\d{4})(?!-?\w)"),
+    (PAN, "digit", r"\b([A-Z]{5}\d{4}[A-Z])\b"),
+    (AADHAAR, "digit", r"(\d(?<![\w+.].)(?<!\d[ -].)\d{3}(?:(?:[ -]\d{4}){2}|\d{8}))(?!\w|[ -]\d)"),
     (IP_ADDRESS, "digit", r"(?<!\w)(?<!\d\.)(\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)"),
     (
         PHONE,
         "digit",
-        r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?((?:\(\d{3}\)\ ?|\d{3}[.-])\d{3}[ .-]\d{4})(?!\w)",
+        r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?((?:\(\d{3}\)\ ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)",
     ),
     (PHONE, "digit", r"(?<!\w)\+\d{1,3}?(\d{7,10})(?!\w)"),
     (PHONE, "digit", r"(?<!\w)\+\d{1,3}[ .-](\(?\d(?:\)?[ .-]?\d){6,11})(?!\w)"),
@@ -122,7 +137,8 @@ _IS_VALID: dict[str, Callable[[str], bool]] = {
 
 _NAME = r"\b\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]{1,40}+(?:-\p{Lu}[\p{L}\p{M}]{1,40}+)?\b"
 _CAPITALISED = regex.compile(_NAME)
-_CAPITALISED_RUN = regex.compile(rf"({_NAME}\.?) ({_NAME})(?: ({_NAME}))?")
+_WITHIN_NAME = rf" (?:\p{{Lu}}\. ?|(?:{'|'.join(NAME_PARTICLES)}) ){{0,3}}"
+_CAPITALISED_RUN = regex.compile(rf"({_NAME}\.?)(?:{_WITHIN_NAME}({_NAME})){{1,5}}")
 
 
 def find_mentions(text: str, given_names: Mapping[str, str]) -> list[Mention]:
@@ -156,19 +172,23 @@ def _canonical(kind: str, written: str) -> str:
 
 
 def _names(text: str, given_names: Mapping[str, str]) -> Iterator[Mention]:
-    """A title or a known given name announces a name, whose words are then names everywhere."""
+    """A title or a known given name announces a name, whose words are then names everywhere.
+
+    A name goes on over initials and particles, which themselves stay as they are.
+    """
     kinds = {}
     for run in _CAPITALISED_RUN.finditer(text, overlapped=True):
-        first, second, third = (word and word.lower() for word in run.groups())
-        if first == second or second in TITLES:
+        first, second, *more = map(str.lower, [run[1], *run.captures(2)])
+        if first == second or second in TITLES or not (first in given_names or first in TITLES):
             continue
+        more = list(takewhile(lambda word: word not in TITLES.keys() | CALENDAR_WORDS, more))
         if first in given_names:
-            kinds |= {first: given_names[first], second: given_names.get(second, FAMILY)}
-        elif first in TITLES and third:
+            kinds[first] = given_names[first]
+        elif more:
             kinds[second] = given_names.get(second, TITLES[first])
-            kinds[third] = given_names.get(third, FAMILY)
-        elif first in TITLES:
-            kinds.setdefault(second, given_names.get(second, FAMILY))
+        if first in TITLES or second not in CALENDAR_WORDS:
+            for word in [second, *more]:
+                kinds.setdefault(word, given_names.get(word, FAMILY))
     for word in _CAPITALISED.finditer(text) if kinds else ():
         if (name := word[0].lower()) in kinds:
             yield Mention(*word.span(), kinds[name], name)

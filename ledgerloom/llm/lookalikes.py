@@ -10,7 +10,7 @@ from string import digits
 from unicodedata import category, normalize
 
 from ledgerloom.llm import entities
-from ledgerloom.llm.names import draw_name, script_of
+from ledgerloom.llm.names import SOUNDS, draw_name, script_of
 
 # After so many collisions a format counts as used up, and candidates start to grow out of it.
 _ATTEMPTS_PER_FORMAT = 16
@@ -41,6 +41,12 @@ def candidate(key: bytes, kind: str, value: str, attempt: int) -> str:
         case entities.SSN:
             area, group, serial = (draw.randrange(1, end) for end in (666, 100, 10_000))
             return f"{area:03d}{group:02d}{serial:04d}{extra}"
+        case entities.PAN:
+            # The fourth letter tells what kind of holder it is.
+            return _scrambled(value[:3], draw) + value[3] + _scrambled(value[4:], draw) + extra
+        case entities.AADHAAR:
+            body = draw.choice(digits[2:]) + _scrambled(value[1:-1], draw) + extra
+            return min((body + check for check in digits), key=entities.verhoeff_remainder)
         case entities.PHONE:
             first = value[0] if value[0] == "0" else draw.choice(digits[2:])
             return first + _scrambled(value[1:], draw) + extra
@@ -57,6 +63,10 @@ def candidate(key: bytes, kind: str, value: str, attempt: int) -> str:
             return _WORD.sub(lambda word: _street_word(word[0], key, draw, extra), value)
         case entities.SECRET:
             return _scrambled(value, draw, bool(_HEXADECIMAL.fullmatch(value))) + extra
+    if script_of(value[0]) not in SOUNDS:
+        # Endings tell gender in most languages, so a name of some length keeps its own.
+        stem = value[: max(len(value) - 2, 3)]
+        return _scrambled(stem + value[0] * len(extra), draw) + value[len(stem) :]
     return draw_name(kind, value, attempt, draw)
 
 

@@ -9,6 +9,7 @@ FEMALE = "female_name"
 MALE = "male_name"
 UNKNOWN_GENDER = "given_name"
 FAMILY = "family_name"
+NAME_KINDS = [FEMALE, MALE, UNKNOWN_GENDER, FAMILY]
 
 # Common given names that are not also everyday words, in Latin, Cyrillic and Greek letters.
 _FEMALE_NAMES = """
@@ -41,9 +42,16 @@ TITLES = {
     **dict.fromkeys(["господин", "κύριος"], MALE),
 }
 
+# Small words within a name, and words that have a capital without being part of one.
+NAME_PARTICLES = "al bin da de del della den der di du el ibn la le ter van von y zu".split()
+CALENDAR_WORDS = frozenset(
+    """monday tuesday wednesday thursday friday saturday sunday
+    january february july september october november december""".split()
+)
+
 # Per script, the consonants and vowels of invented names, and then the endings of women's and men's
 # given names and of their family names.
-_SOUNDS = {
+SOUNDS = {
     "LATIN": ("bdfgklmnprstv", "aeiou"),
     "CYRILLIC": ("бвгдклмнпрст", "аеиоу"),
     "GREEK": ("βγδκλμνπρστ", "αειο"),
@@ -66,8 +74,8 @@ def script_of(letter: str) -> str:
 
 
 def draw_name(kind: str, name: str, attempt: int, draw: Random) -> str:
-    """Another name of the same kind, gender and script: at first a real one, then made up."""
-    script = script_of(name[0]) if script_of(name[0]) in _SOUNDS else "LATIN"
+    """Another name of its kind, gender and script of ``SOUNDS``: first real, then made up."""
+    script = script_of(name[0])
     if kind == UNKNOWN_GENDER:
         kind = draw.choice([FEMALE, MALE])
     if kind != FAMILY and attempt < 3:
@@ -75,5 +83,5 @@ def draw_name(kind: str, name: str, attempt: int, draw: Random) -> str:
         return draw.choice([each for each in stock if script_of(each[0]) == script])
     feminine, masculine = (_FAMILY_ENDINGS if kind == FAMILY else _GIVEN_ENDINGS)[script]
     is_feminine = name.endswith(_FEMININE_FAMILY_ENDINGS) if kind == FAMILY else kind == FEMALE
-    stem = "".join(map(draw.choice, _SOUNDS[script] * (2 + attempt // 6)))
+    stem = "".join(map(draw.choice, SOUNDS[script] * (2 + attempt // 6)))
     return stem + draw.choice((feminine if is_feminine else masculine).split())

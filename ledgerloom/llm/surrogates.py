@@ -18,10 +18,10 @@ from ledgerloom.functions.columns import or_empty
 from ledgerloom.llm.corpus import doc_key
 from ledgerloom.llm.entities import find_mentions
 from ledgerloom.llm.lookalikes import candidate, written_like
-from ledgerloom.llm.names import GIVEN_NAMES
+from ledgerloom.llm.names import GIVEN_NAMES, NAME_KINDS, UNKNOWN_GENDER
 from ledgerloom.llm.texts import as_string, per_row
 from ledgerloom.operators.relational import as_lookup, join_hot_keys, union_all
-from ledgerloom.session import checkpointed, scratch_folder
+from ledgerloom.session import checkpointed, scratch_folder, shuffle_partitions
 
 _ENTITY = ["kind", "value"]
 _ATTEMPTS_AT_ONCE = 6
@@ -34,9 +34,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Per row ``doc_id``, the rewritten ``text``, and where in it the ``entities`` now stand.
 
-    Replaced are names; street, e-mail, IP and MAC addresses; phone, card, IBAN and social security
-    numbers; and passwords, tokens and keys. ``given_names`` maps lower-case names to ``FEMALE`` or
-    ``MALE``. Other texts are returned as they are, and a null text stays null.
+    Replaced are names; street, e-mail, IP and MAC addresses; phone, card, IBAN, PAN, Aadhaar and
+    social security numbers; and passwords, tokens and keys. ``given_names`` maps lower-case names
+    to ``FEMALE`` or ``MALE``. A text of any length is searched whole. Other texts are returned as
+    they are, and a null text stays null.
 
     The same ``key`` gives an entity the same surrogate in another corpus too, unless that collides
     there. Without one, the key is a digest of all entities found, so that reruns agree and no
@@ -47,10 +48,12 @@ def replace_personal_data(
     mentions = checkpointed(
         texts.select("doc_key", F.inline_outer(found)).where(F.isnotnull("kind")).distinct()
     )
-    entities = checkpointed(mentions.select(*_ENTITY).distinct())
+    entities = checkpointed(_entities(mentions))
+    surrogates = assign_surrogates(entities, key or _digest(entities))
+    surrogates = _with_sort(surrogates).drop("kind")
     edit = F.struct("start", "end", "kind", "surrogate")
     edits = as_lookup(
-        join_hot_keys(mentions, assign_surrogates(entities, key or _digest(entities)), _ENTITY)
+        join_hot_keys(_with_sort(mentions), surrogates, ["sort", "value"])
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     )
@@ -80,7 +83,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         for first in count(0, _ATTEMPTS_AT_ONCE):
             attempts = F.explode(F.lit(list(range(first, first + _ATTEMPTS_AT_ONCE))))
             won = (
-                waiting.withColumn("attempt", attempts)
+                waiting.repartition(shuffle_partitions(spark), *_ENTITY)
+                .withColumn("attempt", attempts)
                 .withColumn("surrogate", proposal)
                 .join(in_use, "surrogate", "left_anti")
                 .groupBy("surrogate")
@@ -99,6 +103,18 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         return checkpointed(union_all(settled))
 
 
+def _entities(mentions: DataFrame) -> DataFrame:
+    """The distinct entities. A name is one, of the definite kind it is most often taken for."""
+    weight = F.struct(F.col("kind") != UNKNOWN_GENDER, "count", "kind")
+    counted = _with_sort(mentions.groupBy(*_ENTITY).count())
+    return counted.groupBy("sort", "value").agg(F.max_by("kind", weight).alias("kind")).drop("sort")
+
+
+def _with_sort(rows: DataFrame) -> DataFrame:
+    kind = F.col("kind")
+    return rows.withColumn("sort", F.when(kind.isin(NAME_KINDS), "name").otherwise(kind))
+
+
 def _digest(entities: DataFrame) -> bytes:
     parts = entities.agg(*(F.bit_xor(F.xxhash64(F.lit(part), *_ENTITY)) for part in range(4)))
     return hashlib.sha256(repr(tuple(parts.first())).encode()).digest()
