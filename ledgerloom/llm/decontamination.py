@@ -52,7 +52,8 @@ def benchmark_overlap(
     a shorter item. ``spans`` are the runs of hit words, from 0 and without their end. A document
     is contaminated if at least one word in ``one_word_in`` is hit. Texts without words neither hit
     nor are hit. An item without an id hits but is not listed, and a repeated id is listed once.
-    ``gram``, the words in a fingerprint, changes only the cost.
+    Long texts and items are searched whole. ``gram``, the words in a fingerprint, changes only the
+    cost.
     """
     gram = min(gram, window)
     items = checkpointed(_item_marks(benchmark, window, gram))
@@ -132,19 +133,34 @@ def _item_marks(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _hits(marks: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document with any, the sorted ``places`` of its hit words and the items that hit them."""
+    """Per document with any, the sorted ``places`` of its hit words and the items that hit them.
+
+    A window stands for its items by the digest of their list. So one that thousands share, such as
+    an instruction, still gives one row per occurrence, and a document looks up each list once.
+    """
     shared = join_hot_keys(marks, items.select("fingerprint", "needs").distinct(), ["fingerprint"])
-    holders = _extended(items).select("window", "item_id").distinct()
+    holders = checkpointed(
+        _extended(items)
+        .groupBy("window")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("list_id", F.sha2(F.to_json("item_ids"), 256))
+    )
     start = F.col("place") + F.col("skipped")
     runs = F.collect_set(F.array(start, start + F.col("needs") - 1))
-    covered = F.transform(runs, lambda run: F.sequence(run[0], run[1]))
+    covered = F.flatten(F.transform(runs, lambda run: F.sequence(run[0], run[1])))
+    found = (
+        join_hot_keys(_extended(shared), holders.drop("item_ids"), ["window"])
+        .groupBy("doc_key")
+        .agg(F.sort_array(F.array_distinct(covered)), F.collect_set("list_id"))
+        .toDF("doc_key", "places", "lists")
+        .select("doc_key", "places", F.posexplode_outer("lists").alias("nth", "list_id"))
+        .withColumn("places", F.when(F.col("nth") == 0, F.col("places")))
+    )
+    all_items = F.array_distinct(F.flatten(F.collect_list("item_ids")))
     return (
-        join_hot_keys(_extended(shared), holders, ["window"])
+        join_hot_keys(found, holders.drop("window").dropDuplicates(["list_id"]), ["list_id"])
         .groupBy("doc_key")
-        .agg(
-            F.sort_array(F.array_distinct(F.flatten(covered))).alias("places"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        .agg(F.max("places").alias("places"), F.sort_array(all_items).alias("item_ids"))
     )
 
 

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import defaultdict
+from time import monotonic
 
 import pytest
 
@@ -88,3 +89,18 @@ def test_the_job_equals_its_statement(spark, sample):
     expected = rows_from_sql(sample, BENCHMARK_CONTAMINATION_SQL)
     assert any(row["contaminated"] for row in expected)
     assert_same_rows(benchmark_contamination(spark, sample.path), expected)
+
+
+def test_thousands_of_items_with_one_instruction_cost_little_more_than_ten(spark):
+    instruction = prose("instruction", 30)
+    rows = numbered([f"{instruction} " * 600, f"{instruction} {prose(3, 20)}"])
+
+    def seconds_against(count):
+        items = [(at, f"{instruction} {prose(at, 20)}") for at in range(count)]
+        benchmark, start = spark.createDataFrame(items, "item_id long, text string"), monotonic()
+        found = rows_of(benchmark_overlap(frame(spark, rows), benchmark).orderBy("doc_id"))
+        assert [row["n_hit"] for row in found] == [18_000, 50]
+        assert all(row["item_ids"] == list(range(count)) for row in found)
+        return monotonic() - start
+
+    assert 4 * seconds_against(10) + 10 > seconds_against(2000)
