@@ -3,12 +3,14 @@
     python corpus_pipeline.py run /data --output-dir /out
 
 Every stage takes ``(spark, docs, data_dir)``. All but the last return rows of ``docs`` with all
-their columns, whatever those are called, and an empty table passes through as one.
+their columns, whatever those are called, and an empty table passes through as one. Every stage
+reads a text whole, however long it is.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from hashlib import sha1
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,9 @@ from ledgerloom.llm.queries import token_checksums
 from ledgerloom.llm.simhash import drop_near_duplicates
 from ledgerloom.llm.token_shards import read_token_shards, write_token_shards
 from ledgerloom.session import fresh_folder
-from ledgerloom.sources.outputs import OutputFolder
+from ledgerloom.sources.filesystem import Location
+from ledgerloom.sources.inputs import table_path
+from ledgerloom.sources.outputs import OutputFolder, OutputTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,9 +62,9 @@ def mix_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def write_tokens(
     spark: SparkSession, docs: DataFrame, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write every row's token ids in the order in which the rows are stored, and list them.
+    """Write every row's token ids in the order in which the rows are stored or come; list them.
 
-    A null text is the end id alone. Rows that come from no files are written by their ids.
+    A null text is the end id alone, and a repeated row is written each time.
     """
     folder = folder or fresh_folder(spark)
     write_token_shards(with_stored_order(docs), folder, order="order")
@@ -80,19 +84,34 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     """Apply the stages to the documents, and list what the token files hold.
 
     Each stage's rows go to a Parquet table of its name, and the token files to the folder that
-    the result names. A run into the same ``output_dir`` resumes after the last finished stage.
+    the result names. A run into the same ``output_dir`` resumes after the last stage that was
+    finished from the same input files.
     """
     output = OutputFolder(spark, output_dir)
-    docs = read_documents(spark, data_dir)
+    docs, origin = read_documents(spark, data_dir), _stamp_of_inputs(spark, data_dir)
     for name, stage in STAGES:
         if stage is write_tokens:
             stage = partial(stage, folder=f"{output.path}/token_files/{uuid4().hex}")
         table = output.table(name)
-        if not table.exists():
+        if not (table.exists() and _record(table, origin).exists()):
             table.replace(stage(spark, docs, data_dir))
-        docs = table.read()
+            _record(table, origin).create_text(origin)
+        docs, (origin,) = table.read(), table.live_folders()
     return docs
 
 
+def _stamp_of_inputs(spark: SparkSession, data_dir: str) -> str:
+    """A number that changes whenever a file of the input tables does."""
+    tables = [table_path(data_dir, name) for name in ("documents", "labels", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def _record(table: OutputTable, origin: str) -> Location:
+    """The file that says that the table's rows were made from ``origin``."""
+    (folder,) = table.live_folders()
+    return Location(table.spark, f"{folder}/_from_{sha1(origin.encode()).hexdigest()}")
+
+
 if __name__ == "__main__":
     main(offered={"run": run})

@@ -62,13 +62,13 @@ def with_stored_order(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and an ``order`` that follows Parquet files by name and their rows.
 
     A sorted table is written in this order, but Spark does not read it back so. Rows that do not
-    come straight from Parquet files are ordered by their ids.
+    come straight from Parquet files keep the order in which they come; compute those only once.
     """
     try:
         stored = docs.metadataColumn("_metadata")
         rows = docs.select("doc_id", "text", stored["file_name"], stored["row_index"])
     except AnalysisException:
-        return docs.select("doc_id", "text", F.col("doc_id").alias("order"))
+        return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("order"))
     names = sorted({posixpath.basename(file) for file in docs.inputFiles()})
     files = docs.sparkSession.createDataFrame(
         pa.table({"file": pa.array(names, pa.string()), "first": np.arange(len(names)) << 32})

@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import COLUMNS, document, frame, odd_rows, prose, with_extras
-from tests.support import assert_same_rows, rows_of
+from tests.support import MANY_SMALL_TASKS, assert_same_rows, configured, rows_of
 
 STAGES = dict(corpus_pipeline.STAGES)
 CLEAN, JUNK, COPY, NEAR_COPY, LEAK = range(60), range(60, 80), 80, 81, 82
@@ -54,8 +55,33 @@ def test_every_decision_reaches_the_token_files(spark, data_dir, output_dir, dyi
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, name):
     assert rows_of(STAGES[name](spark, frame(spark, []), data_dir)) == []
     rows = rows_of(STAGES[name](spark, frame(spark, odd_rows()), data_dir))
-    assert {104, None, 106} <= {row["doc_id"] for row in rows}
-    if name == "tokens":
-        assert len(rows) == len(odd_rows())
+    ids = Counter(row["doc_id"] for row in rows)
+    everything, wordless = Counter(row["doc_id"] for row in odd_rows()), (100, 101, 102)
+    assert {104, None, 106, 108} <= set(ids)
+    assert name == "tokens" or all(row in map(with_extras, odd_rows()) for row in rows)
+    if name == "quality":
+        assert (ids[100], ids[106]) == (ids[101], 2)
+    elif name == "near_duplicates":
+        assert ids == everything - Counter([101, 102, 106, 107])
+    elif name == "mixing":
+        assert not set(wordless) & set(ids) and max(ids.values()) == 2
     else:
-        assert all(row in map(with_extras, odd_rows()) for row in rows)
+        assert ids == everything
+    if name == "tokens":
+        assert [row["n_tokens"] for row in rows if row["doc_id"] in wordless[:2]] == [1, 1]
+
+
+def test_the_mix_keeps_its_order_without_being_stored(spark, data_dir):
+    rows = [document(at, prose(at), source=f"source{at % 3}") for at in range(90)]
+    mixed = STAGES["mixing"](spark, frame(spark, rows), data_dir)
+    with configured(spark, MANY_SMALL_TASKS):
+        written = STAGES["tokens"](spark, mixed, data_dir).orderBy("start")
+    assert written.select("doc_id").collect() == mixed.select("doc_id").collect()
+
+
+def test_a_run_does_not_resume_from_other_input(spark, data_dir, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda _, d, __: d) for name in "ab"])
+    other = shutil.copytree(data_dir, tmp_path / "other")
+    assert corpus_pipeline.run(spark, str(other), output_dir).count() == LEAK + 1
+    pq.write_table(pa.Table.from_pylist([document(1, "new")], COLUMNS), other / "documents.parquet")
+    assert corpus_pipeline.run(spark, str(other), output_dir).count() == 1
