@@ -22,8 +22,9 @@ FEATURE_BUCKETS = 2**20
 MOST_BROADCAST_WEIGHTS = 4_000_000
 MOST_TRANSITIONS = 1_000_000
 
-# A word's features overlap and so repeat their evidence. The label before it counts like so many.
-TRANSITION_WEIGHT = 3.0
+# The label before a word counts like one of its features. Given more weight, it draws names out
+# over unfamiliar words.
+TRANSITION_WEIGHT = 1.0
 
 _FEATURES_PER_WORD = 14
 _SCORES_PER_BLOCK = 200_000

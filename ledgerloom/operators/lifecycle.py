@@ -27,11 +27,18 @@ ILLEGAL_STEP, STALLED = "illegal_step", "stalled"
 STEP_KEY = [*UPLOAD_KEY, "step_no"]
 ALERT_KEY = [*UPLOAD_KEY, "alert", "step_no"]
 
+# Calling Python costs far more per key of the state than per file, so files share keys.
+FILES_PER_KEY = 128
+
 # Alarms are in milliseconds. This one lies beyond the year 9999.
 _NEVER = 2**48
 _BEFORE_ALL = -(2**63)
 _FILE = ["business_id", "uploaded"]
 _ALARMS = ["issued", "update_id", "idle_at", "expires_at"]
+_STATE = """
+    business_id array<string>, uploaded array<long>, issued array<long>, update_id array<long>,
+    idle_at array<long>, expires_at array<long>"""
+_DUE = "business_id string, uploaded long, clock long"
 
 
 def first_steps(files: DataFrame) -> DataFrame:
@@ -88,12 +95,13 @@ def stall_alerts(files: DataFrame, idle_days: int) -> DataFrame:
 
 
 def files_to_review(
-    updates: DataFrame, files: DataFrame, ticks: DataFrame, now: Column, idle_days: int
+    updates: DataFrame, files: DataFrame, ticks: DataFrame, now: Column, idle_days: int, keys: int
 ) -> DataFrame:
     """From three streams, the files that got an update, ran idle or expired, with the ``clock``.
 
     The clock is the watermark. It follows the times of the updates, in whole milliseconds and no
-    further than ``now``, and those of the ``ticks``. No update is ever dropped as late.
+    further than ``now``, and those of the ``ticks``. No update is ever dropped as late. The files
+    share so many ``keys`` of the state, a number that must not change when the stream resumes.
     """
 
     def event(status: str, active_at: str, order: list, expiry: Column, clock: Column) -> list:
@@ -119,39 +127,44 @@ def files_to_review(
     )
     return (
         timed.select(*_FILE, *_ALARMS, punctual)
-        .groupBy(*_FILE)
-        .applyInPandasWithState(
-            _set_alarms,
-            "business_id string, uploaded long, clock long",
-            ", ".join(f"{name} long" for name in _ALARMS),
-            "append",
-            "EventTimeTimeout",
-        )
+        .withColumn("state_key", F.pmod(F.xxhash64(*_FILE), keys))
+        .groupBy("state_key")
+        .applyInPandasWithState(_set_alarms, _DUE, _STATE, "append", "EventTimeTimeout")
         .select("business_id", F.timestamp_micros("uploaded"), F.timestamp_millis("clock"))
         .toDF(*UPLOAD_KEY, "clock")
     )
 
 
 def _set_alarms(
-    file: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Wait for the newest update to run idle and for the file to expire; then forget the file.
+    """Wait for a file's newest update to run idle and for the file to expire; then forget it.
 
-    A late update of a forgotten file may set an alarm in vain, which only costs a review.
+    The key times out at the first alarm of its files. A late update of a forgotten file may set an
+    alarm in vain, which only costs a review.
     """
-    events = [row for frame in frames for row in zip(*(frame[name].tolist() for name in _ALARMS))]
-    is_updated = any(issued > _BEFORE_ALL for issued, *_ in events)
-    events += [state.get] if state.exists else []
-    *newest, idle_at, _ = max(events)
-    clock, alarms = state.getCurrentWatermarkMs(), [idle_at, min(event[-1] for event in events)]
-    pending = [alarm if alarm >= clock else _NEVER for alarm in alarms]
-    if min(pending) < _NEVER:
-        state.update((*newest, *pending))
-        state.setTimeoutTimestamp(max(min(pending), 1))
+    files = {row[:2]: row[2:] for row in zip(*state.get)} if state.exists else {}
+    due, waiting, clock = set(), [], state.getCurrentWatermarkMs()
+    for frame in frames:
+        for row in zip(*(frame[name].tolist() for name in (*_FILE, *_ALARMS))):
+            file, event = row[:2], row[2:]
+            known = files.get(file, event)
+            files[file] = *max(known, event)[:-1], min(known[-1], event[-1])
+            if event[0] > _BEFORE_ALL:
+                due.add(file)
+    for file, (issued, update_id, *alarms) in files.items():
+        pending = [alarm if alarm >= clock else _NEVER for alarm in alarms]
+        if pending != alarms:
+            due.add(file)
+        if min(pending) < _NEVER:
+            waiting.append((*file, issued, update_id, *pending))
+    if waiting:
+        state.update(tuple(map(list, zip(*waiting))))
+        state.setTimeoutTimestamp(max(min(min(row[-2:]) for row in waiting), 1))
     elif state.exists:
         state.remove()
-    if is_updated or pending != alarms:
-        yield pd.DataFrame([(*file, clock)], columns=[*_FILE, "clock"])
+    if due:
+        yield pd.DataFrame(list(due), columns=_FILE).assign(clock=clock)
 
 
 def _alerts(steps: DataFrame, alert: str, at: Column) -> DataFrame:

@@ -125,6 +125,7 @@ def stream_lifecycle_alerts(
         spark.readStream.schema("clock timestamp").parquet(clock),
         F.current_timestamp() if arrivals.interval else F.lit(now),
         idle_days,
+        keys=watched.read().count() // lifecycle.FILES_PER_KEY + 1,
     )
     stream = arrivals.with_signals(due, review)
     run_streams(stream)

@@ -2,7 +2,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom import cli
-from ledgerloom.sources.outputs import OutputFolder
 
 
 @pytest.fixture(autouse=True)
@@ -25,7 +24,7 @@ def test_feed_options_reach_a_stream(odd, tmp_path, output_dir, capsys):
 
 def test_cleaning_switches_reach_a_job(spark, odd, output_dir):
     cli.main(["stream_index_notes", odd.path, "--output-dir", output_dir, "--mask-pii"])
-    stored = str(OutputFolder(spark, output_dir).read("note_chunks").collect())
+    stored = str(spark.read.parquet(f"{output_dir}/note_chunks").collect())
     assert "<TXN_ID>" in stored
 
 

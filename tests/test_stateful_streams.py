@@ -17,8 +17,8 @@ from tests.support import Tables, grouped, instant, json_lines, key_of, rows_of,
 HORIZON = timedelta(days=4)
 
 
-def state_rows(spark, output_dir):
-    return spark.read.format("statestore").load(f"{output_dir}/progress").count()
+def state_of(spark, output_dir):
+    return spark.read.format("statestore").load(f"{output_dir}/progress")
 
 
 def test_alerts_come_and_go_with_the_clock_and_with_late_updates(spark, odd, tmp_path, output_dir):
@@ -42,12 +42,13 @@ def test_alerts_come_and_go_with_the_clock_and_with_late_updates(spark, odd, tmp
 
     skipped_step = ("busy", "illegal_step", 1, "Received")
     assert alerts_on(4, ("busy", "Processed", 2)) == {skipped_step}
-    assert state_rows(spark, output_dir) == 2
+    ((waiting,),) = state_of(spark, output_dir).select("value.groupState.business_id").collect()
+    assert sorted(waiting) == ["expiring", "quiet"]
     stalled = {(name, "stalled", 0, "Received") for name in ("quiet", "expiring")}
     assert alerts_on(5) == {skipped_step, *stalled}
     late = [("busy", "Routed", 1), ("quiet", "Routed", 0.5)]
     assert alerts_on(20, *late) == {("quiet", "stalled", 1, "Routed")}
-    assert state_rows(spark, output_dir) == 0
+    assert state_of(spark, output_dir).isEmpty()
 
 
 def assert_lawful_verdicts(output, tables, verdicts):
@@ -110,4 +111,4 @@ def test_old_ids_are_forgotten_and_a_crash_repeats_nothing(spark, odd, tmp_path,
         run()
     tables = Tables.write(tmp_path / "all", upload_messages=rows)
     assert assert_lawful_verdicts(output, tables, run()) == {"passed", "repeat", "late"}
-    assert 20 <= state_rows(spark, output.path) <= 2 * 21
+    assert 20 <= state_of(spark, output.path).count() <= 2 * 21
