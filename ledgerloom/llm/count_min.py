@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm.arrays import mix, runs
+from ledgerloom.session import shuffle_partitions
 
 PART = "block int, shard int, addresses binary, counts binary"
 MOST_COUNTED = 2**16 - 1
@@ -36,7 +37,7 @@ class CountMin:
 
     shards: int
     width: int
-    depth: int = 3
+    depth: int = 4
 
     def sketch(self, block: int, hashes: np.ndarray) -> pa.Table:
         """Inside a task: the parts of the sketch of one block's unsigned 64-bit hashes."""
@@ -47,7 +48,9 @@ class CountMin:
 
     def merged(self, parts: DataFrame) -> DataFrame:
         """The parts with the merged sketch's estimates as counts, less the items at 1."""
-        return parts.groupBy("shard").applyInArrow(lambda shard: self.merge_shard(shard), PART)
+        tasks = min(self.shards, shuffle_partitions(parts.sparkSession))
+        shards = parts.repartitionById(tasks, "shard").groupBy("shard")
+        return shards.applyInArrow(lambda shard: self.merge_shard(shard), PART)
 
     def merge_shard(self, parts: pa.Table) -> pa.Table:
         """Inside a task: ``merged`` for all parts of one shard."""

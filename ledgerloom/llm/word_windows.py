@@ -23,7 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
@@ -32,13 +32,13 @@ from ledgerloom.llm.arrays import mix, runs, sliding_min
 from ledgerloom.llm.corpus import doc_key
 from ledgerloom.llm.count_min import PART, CountMin
 from ledgerloom.llm.texts import as_bytes, in_blocks, rows_in, shingles, word_slices
+from ledgerloom.session import shuffle_partitions
 
 WINDOW_WORDS = 20
 BLOCK_BYTES = 8 * 1024 * 1024
 CROWDED_RUNS = 10_000
 
 _ANCHOR_WORDS = 6
-_BYTES_PER_COUNTER = 2
 _MOST_REMEMBERED_WINDOWS = 400_000
 _ROWS_PER_BATCH = 8_192
 
@@ -82,18 +82,24 @@ def remove_repeated_windows(
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(total_bytes / block_bytes), cores)
-    counts = CountMin(n_blocks, total_bytes // n_blocks // _BYTES_PER_COUNTER + 1)
+    tasks = min(n_blocks, shuffle_partitions(docs.sparkSession))
+    # With a counter for each byte of text, about one in six is used.
+    counts = CountMin(n_blocks, total_bytes // n_blocks + 1)
     passes = _Passes(window, crowded_runs, counts)
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks, "block").groupBy("block")
+
     # The three passes are one query, so they share this one shuffle of the texts.
     blocks = (
         docs.select(doc_key(), as_bytes().alias("text"))
         .select(F.pmod(F.hash("doc_key"), n_blocks).alias("block"), "doc_key.*", "text")
-        .repartition("block")
+        .repartitionById(tasks, "block")
         .dropDuplicates(["block", *_KEY.names])
         .groupBy("block")
     )
     estimates = counts.merged(blocks.applyInArrow(lambda block: passes.sketch(block), PART))
-    suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
+    suspects = blocks.cogroup(by_block(estimates)).applyInArrow(
         lambda block, merged: passes.suspects(block, merged), from_arrow_schema(_RUN)
     )
     repeats = (
@@ -102,7 +108,7 @@ def remove_repeated_windows(
         .drop(*_KEY.names)
         .mapInArrow(passes.repeats, from_arrow_schema(_SPAN))
     )
-    cut = blocks.cogroup(repeats.groupBy("block")).applyInArrow(_cut, from_arrow_schema(_RESULT))
+    cut = blocks.cogroup(by_block(repeats)).applyInArrow(_cut, from_arrow_schema(_RESULT))
     return cut.withColumn("kept", F.col("kept").cast("string"))
 
 
@@ -151,15 +157,15 @@ class _Passes:
                 seen.clear()
             windows = (b" ".join(words[at : at + self.window]) for at in places.tolist())
             is_known = np.array(_seen_before(windows, seen))
-            is_crowded = estimate(anchors[places]) >= self.crowded_runs
-            routes = np.where(is_crowded, hashes[places], anchors[places]).view(np.int64)
+            is_spread = is_known | (estimate(anchors[places]) >= self.crowded_runs)
+            routes = np.where(is_spread, hashes[places], anchors[places]).view(np.int64)
             is_edge = (np.diff(places) > 1) | np.diff(is_known)
             is_edge |= (routes[1:] != routes[:-1]) & ~is_known[1:]
             heads, lasts = np.append(True, is_edge), np.append(is_edge, True)
             columns = (routes[heads], is_known[heads], places[heads], places[lasts] + self.window)
             for route, known, start, end in zip(*(column.tolist() for column in columns)):
-                sent = (number, None) if known else (route, b" ".join(words[start:end]))
-                yield *sent, number, doc, first + start, first + end, *key
+                sent = None if known else b" ".join(words[start:end])
+                yield route, sent, number, doc, first + start, first + end, *key
 
     def _repeats_among(self, group: Iterable[tuple]) -> Iterator[tuple]:
         seen: set[bytes] = set()
