@@ -28,7 +28,7 @@ from pyspark.sql.types import DataType
 from ledgerloom.operators.relational import measured_checkpoint, union_all
 from ledgerloom.sources.filesystem import Location
 
-TASK_BYTES = 128 * 1024 * 1024
+TASK_BYTES = 32 * 1024 * 1024
 PAGE_ENTRIES = 10_000
 
 _BATCH_BYTES = 16 * 1024 * 1024
