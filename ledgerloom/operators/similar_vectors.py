@@ -132,7 +132,8 @@ def _connect(vectors: DataFrame, buckets: Column, least_cosine: float) -> DataFr
     crowded, is_small, crowded_count = measured_checkpoint(
         placed.groupBy("cell_id").agg(slices).where(F.col("slices") > 1), F.count("*")
     )
-    placed = placed.join(F.broadcast(crowded) if is_small else crowded, "cell_id", "left")
+    crowded = F.broadcast(crowded) if is_small else crowded
+    placed = join_hot_keys(placed, crowded, ["cell_id"], "left")
     roots = connected_components(
         placed.withColumn("slice", F.pmod(F.xxhash64("node", "cell_id"), "slices"))
         .groupBy("cell_id", "slice")

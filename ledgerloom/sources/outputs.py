@@ -29,6 +29,7 @@ MOST_LIVE_FOLDERS = 16
 
 _VERSION = re.compile(r"v(\d{6,})")
 _WITHDRAWN = "-withdrawn"
+_FOLLOWED = "_followed"
 _SLOT = "lookup_slot"
 
 _highest_seen: dict[str, int] = {}
@@ -154,7 +155,9 @@ class OutputTable:
     def _write(
         self, rows: DataFrame, withdraw: DataFrame | None, live: list[dict], batch: int | None
     ) -> list[dict]:
-        name = _name(self._highest_number() + 1)
+        if last := self._highest_number():
+            Location(self.spark, f"{self.path}/{_FOLLOWED}/{_name(last)}").create_folder()
+        name, _highest_seen[self.path] = _name(last + 1), last + 1
         folder = f"{self.path}/{name}"
         writer = rows.write
         if self.located_by:
@@ -214,14 +217,12 @@ class OutputTable:
         )
 
     def _highest_number(self) -> int:
-        """Numbers are used in turn, so after one listing it is enough to look for the next."""
-        table, number = Location(self.spark, self.path), _highest_seen.get(self.path)
-        if not (number and table.has(_name(number))):
-            number = max(map(_number, table.children()), default=0)
-        while table.has(_name(number + 1)):
-            number += 1
-        _highest_seen[self.path] = number
-        return number
+        """A folder is marked before the next is begun, so the last one seen spares a listing."""
+        table, name = Location(self.spark, self.path), _name(_highest_seen.get(self.path, 0))
+        if not table.has(name) or table.has(f"{_FOLLOWED}/{name}"):
+            name = max(table.children(), key=_number, default="")
+        _highest_seen[self.path] = _number(name)
+        return _number(name)
 
     def _last_commit(self, before_batch: int | None = None) -> dict | None:
         for number in range(self._highest_number(), 0, -1):

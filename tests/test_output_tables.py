@@ -1,4 +1,5 @@
 import os
+import shutil
 from random import Random
 
 import pytest
@@ -100,3 +101,12 @@ def test_misuse_is_refused(output, frame):
         table.append(frame())
     with pytest.raises(ValueError, match="other columns"):
         table.upsert(frame()).upsert(frame().drop("amount"))
+
+
+def test_a_reader_follows_another_process_past_a_gap_in_the_numbers(spark, tmp_path):
+    reader = OutputTable(spark, f"{tmp_path}/t").append(spark.range(1))
+    # What is remembered of a table goes by the spelling of its path.
+    writer = OutputTable(spark, f"{tmp_path}/./t").append(spark.range(2)).append(spark.range(3))
+    for folder in writer.compact(keep=1).superseded_folders():
+        shutil.rmtree(folder)
+    assert reader.read().count() == 6
