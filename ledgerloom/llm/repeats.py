@@ -22,6 +22,7 @@ from ledgerloom.llm.arrays import mix
 from ledgerloom.llm.bitmaps import bitmap_of
 from ledgerloom.llm.pieces import Lengths, Pieces, merge_spans
 from ledgerloom.llm.texts import SLICE_BYTES, as_bytes, byte_slices, in_blocks, per_row, rows_in
+from ledgerloom.operators.relational import as_lookup, join_hot_keys, with_row_numbers
 from ledgerloom.session import checkpointed, shuffle_partitions
 
 WINDOW_BYTES = 50
@@ -55,13 +56,15 @@ def remove_repeats(
     A byte of the UTF-8 text goes if it lies in ``window`` bytes that also occur in a document with
     a smaller id. Repeats within one document stay, and so do texts shorter than the window. A cut
     may fall inside a character, which is why ``kept`` is binary. Rows without an id neither lose
-    bytes nor cost others any. Rows that share an id are one document and lose the same spans.
-    Every window of a text counts, however long it is.
+    bytes nor cost others any. Rows equal in id and text are one document and lose the same spans;
+    other texts under one id are documents of their own, ordered by their hash. Every window of a
+    text counts, however long it is.
     """
     texts = docs.select(F.col("doc_id").cast("long"), as_bytes().alias("text"))
-    spans = _repeated_spans(texts.where(F.col("doc_id").isNotNull()), window, bucketing)
+    texts, documents = _numbered(texts)
+    spans = _repeated_spans(documents.toDF("doc_id", "text"), window, bucketing)
     cut = per_row(_without_spans, "binary", F.when(F.isnotnull("spans"), F.col("text")), "spans")
-    return texts.join(spans, "doc_id", "left").select(
+    return texts.join(spans.toDF("number", "spans"), "number", "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         or_empty("spans").alias("spans"),
@@ -69,6 +72,23 @@ def remove_repeats(
     )
 
 
+def _numbered(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows with their document's ``number``, and the number and text of each document once.
+
+    Numbers follow the ids, which themselves serve where none comes twice.
+    """
+    uses = texts.select("doc_id").dropna().groupBy("doc_id").count()
+    if uses.where(F.col("count") > 1).isEmpty():
+        rows = texts.withColumn("number", F.col("doc_id"))
+        return rows, rows.where("number IS NOT NULL").select("number", "text")
+    key = ["doc_id", "text_hash"]
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    numbers = with_row_numbers(hashed.select(*key).dropna().distinct(), [], key, "number")
+    rows = join_hot_keys(hashed, as_lookup(numbers), key, "left")
+    documents = rows.where("number IS NOT NULL").select("number", "text")
+    return rows, documents.dropDuplicates(["number"])
+
+
 def _repeated_spans(texts: DataFrame, window: int, bucketing: Bucketing) -> DataFrame:
     spark = texts.sparkSession
     lengths = Lengths(window, min(bucketing.anchor_bytes, window))

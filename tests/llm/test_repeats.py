@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from xxhash import xxh64_digest
 
 from ledgerloom.llm.arrays import octets
 from ledgerloom.llm.pieces import Lengths, Pieces
@@ -76,6 +77,22 @@ def test_any_bucketing_gives_the_brute_force_result(spark, window, bucketing):
     assert_same_rows(removed, by_brute_force(rows, window))
 
 
+def test_texts_under_one_id_lose_only_their_own_repeats(spark):
+    old, shared = prose(1, 40), prose(2, 40)
+    texts = [old + prose(3), prose(4), prose(4), shared + prose(5), prose(6) + shared, None]
+    rows = [(1, old), *((2, text) for text in texts), (3, prose(4)), (None, old)]
+
+    def key(doc_id, text):
+        return doc_id, int.from_bytes(xxh64_digest(text or "", seed=42), signed=True)
+
+    keys = sorted({key(*row) for row in rows if row[0]})
+    apart = [{"doc_id": row[0] and keys.index(key(*row)), "text": row[1]} for row in rows]
+    expected = [each | {"doc_id": row[0]} for row, each in zip(rows, by_brute_force(apart, 50))]
+    assert expected[1]["spans"] and not expected[2]["spans"] and not expected[3]["spans"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert_same_rows(remove_repeats(docs), expected)
+
+
 def test_copies_and_long_runs_leave_a_task_only_once():
     copies = [(doc_id, 0, prose(1).encode()) for doc_id in range(100)]
     one, all_of_them = (Pieces.cut(some, Lengths(50, 16), None) for some in (copies[:1], copies))
