@@ -2,22 +2,46 @@
 
 from __future__ import annotations
 
-from math import inf
+from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+KEYS_PER_RANGE = 2_000
+MOST_DRAWN_KEYS = 1_000_000
 
-def with_ranges(rows: DataFrame, order: str, ranges: int) -> DataFrame:
-    """Add ``range``, a number that never falls as the numeric column ``order`` rises; nulls first.
 
-    The ranges hold about equally many rows. Unlike those of ``repartitionByRange`` they are known
-    before any shuffle, so totals per range need no stored copy of the shuffled rows.
+def with_ranges(rows: DataFrame, order: str, ranges: int, ties: Sequence[str] = ()) -> DataFrame:
+    """Add ``range``, a number that never falls along ``order`` and then ``ties``; nulls first.
+
+    The ranges hold about equally many rows, and part the rows of a crowded ``order`` value by their
+    ``ties``. Unlike those of ``repartitionByRange`` they are known before any shuffle, so totals
+    per range need no stored copy of the shuffled rows.
     """
-    shares = [part / ranges for part in range(1, ranges)] or [0.0]
-    bounds = sorted(set(rows.approxQuantile(order, shares, 0.05 / ranges))) or [0.0]
-    numbering = Bucketizer(splits=[-inf, *bounds, inf], inputCol="_order", outputCol="range")
-    placed = rows.withColumn("_order", F.coalesce(F.col(order).cast("double"), F.lit(-inf)))
-    number = F.least(F.col("range").cast("int"), F.lit(ranges - 1))
-    return numbering.transform(placed).withColumn("range", number).drop("_order")
+    key = F.struct(order, *ties)
+    bounds = _bounds(rows.select(key.alias("key")), ranges)
+
+    def stride_on(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+    # A binary search for the number of bounds that the key has reached.
+    strides = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
+    return rows.withColumn("range", F.aggregate(strides, F.lit(0), stride_on))
+
+
+def _bounds(keys: DataFrame, ranges: int) -> Column:
+    """The first key of each range but the first, from a sample, as a constant list."""
+    wanted = min(KEYS_PER_RANGE * ranges, MOST_DRAWN_KEYS)
+    sample = keys.sample(wanted / max(keys.count(), wanted), seed=0)
+    drawn = F.col("drawn")
+    firsts = F.transform(
+        F.sequence(F.lit(1), F.lit(ranges)),
+        lambda part: F.get(drawn, (part / ranges * F.size(drawn)).cast("int")),
+    )
+    (listed,) = (
+        sample.agg(F.sort_array(F.collect_list("key")).alias("drawn"))
+        .select(F.to_json(F.array_compact(firsts)))
+        .first()
+    )
+    return F.from_json(F.lit(listed), ArrayType(keys.schema["key"].dataType))

@@ -51,9 +51,9 @@ def write_token_shards(
 ) -> None:
     """Encode every row's text, append ``end_id``, and write the ids to a new folder.
 
-    Rows follow the numeric ``order``, with nulls first and ties by id and then by content. A null
-    or empty text is the end id alone, a long one is encoded whole, and a repeated row is written
-    each time.
+    Rows follow the numeric ``order``, with nulls first and ties by id and then by a hash of their
+    tokens. However many rows tie, they are shared out over the tasks. A null or empty text is the
+    end id alone, a long one is encoded whole, and a repeated row is written each time.
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary(spark, tokenizer, end_id)
@@ -62,11 +62,13 @@ def write_token_shards(
         docs.select(order, F.col("doc_id").cast("long"), vocabulary.ids("text"))
         .toDF("order", "doc_id", "ids")
         .withColumn("n_tokens", (F.length("ids") / id_type.itemsize).cast("long"))
+        .withColumns({"content": F.xxhash64("ids"), "copy": F.monotonically_increasing_id()})
     )
     with scratch_folder(spark) as scratch:
         # Ranks depend on the whole corpus, so the ids wait here instead of being computed twice.
         encoded.write.parquet(scratch, compression="zstd")
-        encoded = with_ranges(spark.read.schema(encoded.schema).parquet(scratch), "order", ranges)
+        encoded = spark.read.schema(encoded.schema).parquet(scratch)
+        encoded = with_ranges(encoded, "order", ranges, ties=["doc_id", "content", "copy"])
 
         ranks = _ranks(encoded, id_type, vocabulary.size)
         spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{folder}/ranks")
@@ -79,9 +81,9 @@ def write_token_shards(
         )
         pack = partial(_pack_blocks, starts=_range_starts(encoded), block_bytes=block_bytes)
         (
-            encoded.select("range", "order", "doc_id", "n_tokens", coded.alias("coded"))
+            encoded.select("range", "order", "doc_id", "content", "n_tokens", coded.alias("coded"))
             .repartitionById(ranges, "range")
-            .sortWithinPartitions("range", "order", "doc_id", "coded")
+            .sortWithinPartitions("range", "order", "doc_id", "content")
             .select("range", "doc_id", "n_tokens", "coded.*")
             .mapInArrow(pack, "block binary")
             .select(F.col("block").cast("string"))

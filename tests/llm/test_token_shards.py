@@ -96,3 +96,13 @@ def test_texts_under_one_id_have_one_order_however_they_come(spark, tmp_path):
 
     rows = [row | {"doc_id": 7} for row in numbered(map(prose, range(9)))]
     assert written("a", rows) == written("back", rows[::-1])
+
+
+def test_copies_of_one_row_are_written_by_all_tasks(spark, output_dir):
+    rows = numbered([prose(1, 5), prose(2, 5)])
+    rows = [rows[0]] * 399 + [rows[1]]
+    write_token_shards(frame(spark, rows), output_dir)
+    expected = encoded_one_by_one(rows, vocabulary_file())
+    assert_same_rows(read_token_shards(spark, output_dir), expected)
+    sizes = [file.stat().st_size for file in Path(output_dir, "shards").glob("part-*")]
+    assert max(sizes) < 0.3 * sum(sizes)
