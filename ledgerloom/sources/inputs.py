@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-import json
 import math
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import Literal
 from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.conventions import ROW_KEY
-from ledgerloom.functions.json_values import is_json
-from ledgerloom.operators.relational import exploded
 from ledgerloom.operators.routing import WORKER_ROUTES
 from ledgerloom.operators.work_messages import as_deliveries
+from ledgerloom.sources.envelopes import read_envelopes
 from ledgerloom.sources.filesystem import Location
-from ledgerloom.sources.folders import Folder, whole_file
 from ledgerloom.sources.mailbox import Mailbox
 from ledgerloom.sources.outputs import OutputTable
 from ledgerloom.sources.schemas import TABLE_SCHEMAS
@@ -29,10 +24,6 @@ QueueFormat = Literal["parquet", "envelopes", "routed"]
 
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
-ENVELOPE_SCHEMA = "Records array<struct<messageId: string, body: string>>"
-
-_NOT_SPACE = re.compile(r"[^ \t\r\n\ufeff]")
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -89,50 +80,6 @@ def read_entries(spark: SparkSession, data_dir: str, location: str | None = None
     return read_spread(spark, data_dir, "search_entries", location)
 
 
-def read_envelopes(spark: SparkSession, location: str) -> DataFrame:
-    """One delivery per element of ``Records`` in each envelope of each file below a folder.
-
-    A delivery is received when its file was written. Its id is stable across runs, and grows with
-    its place in the file. Whatever in a file is no envelope becomes a delivery of its own text, so
-    that it reaches the quarantine instead of vanishing.
-    """
-
-    @F.arrow_udf("array<string>")
-    def json_values(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_json_values(text)) for text in texts.to_pylist()])
-
-    def records_of(text: Column) -> Column:
-        stray = F.struct(F.lit(None).cast("string").alias("messageId"), text.alias("body"))
-        records = F.when(is_json(text), F.from_json(text, ENVELOPE_SCHEMA)["Records"])
-        return F.coalesce(records, F.array(stray))
-
-    folder = Folder.at(spark, location)
-    listed = folder.listing(spark).withColumn("spans", whole_file("size"))
-    files = folder.with_content(listed, "key")
-    values = json_values(F.make_valid_utf8(F.col("content").cast("string")))
-    records = F.flatten(F.transform("values", records_of))
-    return exploded(files.withColumn("values", values), records, "place", "record").select(
-        (F.shiftrightunsigned(F.xxhash64("key"), 2) + F.col("place")).alias("delivery_id"),
-        F.col("record.messageId").alias("message_id"),
-        F.col("modified").alias("received_at"),
-        F.col("record.body").alias("body"),
-    )
-
-
-def _json_values(text: str) -> Iterator[str]:
-    """The JSON values that follow one another in a text, and then whatever is left of it."""
-    start, decoder = 0, json.JSONDecoder()
-    while value := _NOT_SPACE.search(text, start):
-        try:
-            _, end = decoder.raw_decode(text, value.start())
-        except (ValueError, RecursionError):
-            end = len(text)
-        yield text[value.start() : end]
-        start = end
-    if not start:
-        yield text
-
-
 def _scan_tasks(spark: SparkSession, file: str) -> int:
     """Spark splits a Parquet file neither inside a row group nor into very small pieces."""
     stored = Location(spark, unquote(file))

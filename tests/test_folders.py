@@ -14,7 +14,7 @@ from ledgerloom.operators import storage
 from ledgerloom.operators.storage import fetch_contents, versions_under_keys
 from ledgerloom.plans import store, workers
 from ledgerloom.sources import csv_ranges, folders, stores
-from ledgerloom.sources.inputs import read_envelopes
+from ledgerloom.sources.envelopes import read_envelopes
 from ledgerloom.sources.outputs import OutputFolder
 from tests import awkward
 from tests.expected import files as expected_files
