@@ -1,7 +1,14 @@
 """Phrase and proximity search, by intersecting the positions in a text index's postings.
 
 The postings of the asked terms are shuffled once, which puts together what each sentence holds of
-them. Requests then meet sentences by term, and each pair is measured inside its row.
+them. A request then looks for three kinds of sentence, of which each outranks the next, and stops
+as soon as it has enough entries:
+
+1. Those with two of its terms side by side, which are joined on that pair of terms.
+2. Those with any two of its terms, which are joined on all its terms but the commonest.
+3. Those with one. They all tie, so the first postings of each term settle it.
+
+So a common word does not make a request measure every sentence that holds it.
 """
 
 from __future__ import annotations
@@ -10,9 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.segments import search_terms
-from ledgerloom.operators.relational import as_lookup, exploded
-from ledgerloom.operators.scopes import ENTRY_SCOPE, packed_scope
-from ledgerloom.operators.text_search import HITS, query_terms, ranked_hits, sharing_a_term
+from ledgerloom.operators.relational import as_lookup, exploded, top_per_group, union_all
+from ledgerloom.operators.scopes import ENTRY_SCOPE, meet_in_scope, packed_scope
+from ledgerloom.operators.text_search import HITS, ranked_hits, sharing_a_term
+from ledgerloom.session import checkpointed
+
+_PAIR = ["request_id", "entry_id"]
+_MEASURES = ["phrase_length", "matched_terms", "span"]
+_VERDICT = ["sentence_no", *_MEASURES, "whole_phrase"]
 
 
 def phrase_hits(held: DataFrame, requests: DataFrame, k: int = HITS) -> DataFrame:
@@ -22,42 +34,93 @@ def phrase_hits(held: DataFrame, requests: DataFrame, k: int = HITS) -> DataFram
     side, then by the number of ``matched_terms``, then by the shortest ``span`` that holds those.
     """
     wording = search_terms(F.col("query_text")).alias("wording")
-    asked = requests.select("request_id", packed_scope(), wording, query_terms().alias("asked"))
-    hits, matched = F.col("hits"), F.col("matched")
-    is_lone = F.size(hits) == 1
-    standing = F.struct(
-        F.when(is_lone, 1).otherwise(_longest_run(hits, F.col("wording"))).alias("phrase_length"),
-        F.size(matched).alias("matched_terms"),
-        (-F.when(is_lone, 1).otherwise(_shortest_span(hits, matched))).alias("tightness"),
-        (-F.col("sentence_no")).alias("earliness"),
+    asked = requests.select("request_id", packed_scope(), wording)
+    sentences = checkpointed(_sentences(held).where(F.size("found") > 1))
+
+    def unanswered(leaders: DataFrame) -> DataFrame:
+        return asked.join(leaders.where(F.col("hit_rank") == k), "request_id", "left_anti")
+
+    leaders = checkpointed(_leaders(k, measured(_side_by_side(sentences, asked))))
+    nearby = measured(_in_one_sentence(sentences, unanswered(leaders)))
+    leaders = checkpointed(_leaders(k, leaders, nearby))
+    return _leaders(k, leaders, _lone_terms(held, unanswered(leaders), k))
+
+
+def measured(pairs: DataFrame) -> DataFrame:
+    """Add how well what was ``found`` in a sentence matches a request's ``wording``."""
+    hits, matched, wording = F.col("hits"), F.col("matched"), F.col("wording")
+    own = F.filter("found", lambda each: F.array_contains(wording, each["term"]))
+    return (
+        pairs.withColumn("hits", own)
+        .withColumn("matched", F.array_distinct(hits["term"]))
+        .withColumn("phrase_length", _longest_run(hits, wording))
+        .withColumns({"matched_terms": F.size(matched), "span": _shortest_span(hits, matched)})
+        .withColumn("whole_phrase", F.col("phrase_length") == F.size(wording))
+    )
+
+
+def _side_by_side(sentences: DataFrame, asked: DataFrame) -> DataFrame:
+    """The pairs of request and sentence that share two consecutive terms."""
+    found, wording = F.col("found"), F.col("wording")
+
+    def asked_pair(term: Column, at: Column) -> Column:
+        return F.concat(term, F.lit(" "), F.get(wording, at + 1))
+
+    def found_pair(hit: Column, at: Column) -> Column:
+        following = F.get(found, at + 1)
+        both = F.concat(hit["term"], F.lit(" "), following["term"])
+        return F.when(following["position"] == hit["position"] + 1, both)
+
+    wanted = F.array_distinct(F.array_compact(F.transform(wording, asked_pair)))
+    offered = sentences.withColumn("terms", F.array_compact(F.transform(found, found_pair)))
+    return sharing_a_term(offered, as_lookup(asked.withColumn("asked", wanted)))
+
+
+def _in_one_sentence(sentences: DataFrame, asked: DataFrame) -> DataFrame:
+    """The pairs that share two different terms, of which one cannot be the request's commonest."""
+    offered = sentences.withColumn("terms", F.col("found.term"))
+    uses = offered.select(F.explode("terms").alias("term")).groupBy("term").count()
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "term")))["term"]
+    rarer = (
+        asked.withColumn("term", F.explode(F.array_distinct("wording")))
+        .join(uses, "term")
+        .groupBy(*asked.columns)
+        .agg(F.slice(rarest_first, 1, F.count("*").cast("int") - 1).alias("asked"))
     )
+    shared = F.array_intersect("terms", "wording")
+    return sharing_a_term(offered, as_lookup(rarer)).where(F.size(shared) > 1)
+
+
+def _lone_terms(held: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` entries in scope of each asked term, judged by that term alone."""
+    by_term = as_lookup(asked).withColumn("term", F.explode(F.array_distinct("wording")))
+    first_sentence = F.array_min("sentence_nos").alias("sentence_no")
+    postings = held.select("term", "entry_id", *ENTRY_SCOPE, first_sentence)
+    met = meet_in_scope(postings, by_term, ["term"])
+    met = met.select(*_PAIR, "term", "sentence_no", (F.size("wording") == 1).alias("whole_phrase"))
+    first = top_per_group(met, ["request_id", "term"], ["entry_id"], k)
+    return first.withColumns(dict.fromkeys(_MEASURES, F.lit(1)))
+
+
+def _leaders(k: int, *candidates: DataFrame) -> DataFrame:
+    """Each request's first ``k`` entries, each with its best sentence among the candidates."""
+    standing = F.struct("phrase_length", "matched_terms", -F.col("span"), -F.col("sentence_no"))
     best = (
-        sharing_a_term(_sentences(held), as_lookup(asked))
-        .withColumn("hits", F.filter("found", lambda each: F.array_contains("asked", each["term"])))
-        .withColumn("matched", F.array_distinct(hits["term"]))
-        .groupBy("request_id", "entry_id", F.size("wording").alias("query_length"))
-        .agg(F.max(standing).alias("best"))
-        .select(
-            "request_id",
-            "entry_id",
-            (-F.col("best.earliness")).alias("sentence_no"),
-            "best.phrase_length",
-            "best.matched_terms",
-            (-F.col("best.tightness")).alias("span"),
-            (F.col("best.phrase_length") == F.col("query_length")).alias("whole_phrase"),
-        )
+        union_all(rows.select(*_PAIR, *_VERDICT) for rows in candidates)
+        .groupBy(*_PAIR)
+        .agg(F.max_by(F.struct(*_VERDICT), standing).alias("best"))
+        .select(*_PAIR, "best.*")
     )
     return ranked_hits(best, [F.desc("phrase_length"), F.desc("matched_terms"), F.asc("span")], k)
 
 
 def _sentences(held: DataFrame) -> DataFrame:
-    """Each sentence with what is ``found`` in it, in order of position, and those ``terms``."""
+    """Each sentence with what is ``found`` in it, in order of position."""
     postings = held.select("entry_id", *ENTRY_SCOPE, "term", "positions", "sentence_nos")
     return (
         exploded(postings.repartition("entry_id"), "positions", "nth", "position")
         .groupBy("entry_id", *ENTRY_SCOPE, F.get("sentence_nos", "nth").alias("sentence_no"))
         .agg(F.sort_array(F.collect_list(F.struct("position", "term"))).alias("found"))
-        .withColumn("terms", F.col("found.term"))
     )
 
 

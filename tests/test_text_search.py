@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import bm25
+from ledgerloom.operators import bm25, phrases
 from ledgerloom.plans import indexing, search
 from tests.expected import search as expected
 from tests.support import Tables, assert_same_rows, instant
@@ -52,6 +52,20 @@ def test_pruning_skips_most_postings_and_loses_no_hit(spark, zipf):
     assert scored < 0.15 * held
 
 
+def test_phrase_search_measures_few_sentences_and_loses_no_hit(spark, zipf):
+    with patch.object(phrases, "measured", wraps=phrases.measured) as step:
+        hits = search.search_phrases(spark, zipf.path)
+    assert_same_rows(hits, expected.search_phrases(zipf))
+    words = [(row["business_id"], set(row["sentences"][0].split())) for row in zipf.search_entries]
+    sharing_a_word = sum(
+        asked["business_id"] in (None, owner) and not own.isdisjoint(asked["query_text"].split())
+        for asked in zipf.search_requests
+        for owner, own in words
+    )
+    measured = sum(call.args[0].count() for call in step.call_args_list)
+    assert measured < 0.25 * sharing_a_word
+
+
 def test_phrases_of_few_words_come_from_the_index_alone(spark, tmp_path, output_dir):
     draw = Random(2)
 
