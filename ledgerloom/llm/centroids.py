@@ -5,18 +5,19 @@ Two vectors are at least as far apart as their means, and their deviations from
 scans them outwards from its own. The first whose mean alone is too far off ends the scan, one whose
 deviation adds too much is passed over, and only the others get an exact distance.
 
-All sums are of integers, so the result is the same however the rows are partitioned. Vectors are
-never shuffled: a round sends one sum per centroid and task.
+All sums are of integers, so the result is the same however the rows are partitioned. The rare
+vector that would overflow 64 bits is reckoned with Python's integers, and the others beside it are
+not. Vectors are never shuffled: a round sends one sum per centroid and task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.matrices import as_lists, as_matrix
@@ -28,10 +29,11 @@ ROUNDS = 3
 DIMENSION = 64
 SCALE = 64
 
-# While no vector's components could add up to more, all bounds and distances fit in 64 bits.
+# A vector is huge if its components could add up to more, so that squares may not fit in 64 bits.
 _GREATEST_SUM = 2**30
-# More than the error of two square roots of such numbers.
-_ROOT_ERROR = 1e-3
+# More than the relative error of a few steps in floating point.
+_ROUNDING = 1e-14
+_LONG = np.iinfo(np.int64)
 
 
 class Clustering(NamedTuple):
@@ -39,6 +41,7 @@ class Clustering(NamedTuple):
 
     A member has its ``vec_id``, ``cluster``, squared ``distance``, and the number of centroids that
     it was ``compared`` with exactly. A cluster has its ``centroid``, ``size`` and ``inertia``.
+    A distance or inertia too large for 64 bits is null.
     """
 
     members: DataFrame
@@ -61,7 +64,7 @@ def cluster_vectors(
 
     A vector takes part only if it has ``dimension`` finite components. Repeated rows count as often
     as they come, rows without an id are the last to be drawn, and no rows give empty tables. A
-    component too large for 64-bit distances, 262,144 by default, raises an error.
+    scaled component beyond 64 bits counts as the nearest number within them; all else is exact.
     """
     if k < 1:
         raise ValueError("There must be at least one cluster.")
@@ -77,19 +80,32 @@ def cluster_vectors(
     members = checkpointed(assign_vectors(kept, centroids, scale))
     listed = {"cluster": np.arange(len(centroids), dtype=np.int32), "centroid": as_lists(centroids)}
     totals = members.groupBy("cluster").agg(
-        F.count("*").alias("size"), F.sum("distance").alias("inertia")
+        F.count("*").alias("size"), total_distance("distance").alias("inertia")
+    )
+    clusters = (
+        spark.createDataFrame(pa.table(listed))
+        .join(totals, "cluster", "left")
+        .withColumn("inertia", F.when(F.col("size").isNull(), 0).otherwise(F.col("inertia")))
+        .fillna(0, ["size"])
     )
-    clusters = spark.createDataFrame(pa.table(listed)).join(totals, "cluster", "left").fillna(0)
     return Clustering(members, clusters)
 
 
+def total_distance(distances: str) -> Column:
+    """Their sum, or null if it or any of them is too large for 64 bits."""
+    return F.when(F.count(distances) == F.count("*"), F.try_sum(distances))
+
+
 def assign_vectors(vectors: DataFrame, centroids: np.ndarray, scale: int = SCALE) -> DataFrame:
     """The ``members`` of given centroids, for vectors that all have their dimension."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
     @F.arrow_udf("cluster int, distance long, compared int")
     def nearest(embeddings: pa.Array) -> pa.Array:
-        found = nearest_centroids(_on_grid(as_matrix(embeddings), scale), shared.value)
+        points = _on_grid(as_matrix(embeddings), scale)
+        cluster, least, compared = nearest_centroids(points, shared.value)
+        distance = pa.array(np.minimum(least, _LONG.max).astype(np.int64), mask=least > _LONG.max)
+        found = [pa.array(cluster), distance, pa.array(compared)]
         return pa.StructArray.from_arrays(found, ["cluster", "distance", "compared"])
 
     return vectors.select("vec_id", nearest("embedding").alias("found")).select("vec_id", "found.*")
@@ -104,48 +120,73 @@ def nearest_centroids(
     is rejected only if it is surely further than the best so far, so ties are all looked at.
     """
     n_points, dimension = points.shape
-    (own_sum, own_deviation), (sums, deviations) = _moments(points), _moments(centroids)
+    huge_points, huge_centroids = _is_huge(points), _is_huge(centroids)
+    own_sum, own_deviation = _moments(points, huge_points)
+    sums, deviations = _moments(centroids, huge_centroids)
     by_mean = np.argsort(sums, kind="stable")
     above = np.searchsorted(sums[by_mean], own_sum)
     below = above - 1
     nearest, compared = np.zeros(n_points, np.int32), np.zeros(n_points, np.int32)
-    least = np.full(n_points, np.iinfo(np.int64).max // dimension)
+    may_overflow = huge_points.any() or huge_centroids.any()
+    least = np.full(n_points, np.inf, object) if may_overflow else np.full(n_points, _LONG.max)
     scanning = np.arange(n_points)
     for _ in centroids:
         lower, upper = below[scanning], above[scanning]
         sides = by_mean.take([lower, upper], mode="clip")
-        gaps = np.abs(sums[sides] - own_sum[scanning])
+        gaps = _least_gap(sums[sides], own_sum[scanning])
         goes_up = (lower < 0) | (upper < len(centroids)) & (gaps[1] < gaps[0])
         below[scanning], above[scanning] = lower - ~goes_up, upper + goes_up
 
-        room = dimension * least[scanning] - np.choose(goes_up, gaps) ** 2
+        room = dimension * least[scanning].astype(float) - np.choose(goes_up, gaps) ** 2
         goes_on = room >= 0
         scanning, tried, room = scanning[goes_on], np.choose(goes_up, sides)[goes_on], room[goes_on]
         if not len(scanning):
             break
-        apart = np.abs(deviations[tried] - own_deviation[scanning]) - _ROOT_ERROR
-        may_win = apart.astype(np.int64) ** 2 <= room
+        may_win = _least_gap(deviations[tried], own_deviation[scanning]) ** 2 <= room
         point, tried = scanning[may_win], tried[may_win]
 
-        offsets = points[point] - centroids[tried]
-        distance = np.einsum("ij,ij->i", offsets, offsets)
+        is_huge = huge_points[point] | huge_centroids[tried]
+        distance = _exactly(lambda a, b: _squares(a - b), is_huge, points[point], centroids[tried])
         wins = (distance < least[point]) | (distance == least[point]) & (tried < nearest[point])
         least[point[wins]], nearest[point[wins]] = distance[wins], tried[wins]
         compared[point] += 1
     return nearest, least, compared
 
 
-def _moments(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's mean and standard deviation, both times the dimension."""
-    sums = points.sum(axis=1)
-    return sums, np.sqrt(points.shape[1] * np.einsum("ij,ij->i", points, points) - sums**2)
+def _moments(points: np.ndarray, is_huge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's mean and standard deviation, both times the dimension, rounded only at last."""
+    sums = _exactly(lambda rows: rows.sum(axis=1), is_huge, points)
+    spread = points.shape[1] * _exactly(_squares, is_huge, points) - sums**2
+    return sums.astype(float), np.sqrt(spread.astype(float))
+
+
+def _least_gap(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How far apart rounded numbers surely are."""
+    return np.maximum(np.abs(some - others) - _ROUNDING * (np.abs(some) + np.abs(others)), 0)
+
+
+def _exactly(measure: Callable, is_huge: np.ndarray, *matrices: np.ndarray) -> np.ndarray:
+    """A measure of each row in 64 bits, and of the huge rows again in unbounded integers."""
+    values = measure(*matrices)
+    if is_huge.any():
+        values = values.astype(object)
+        values[is_huge] = measure(*(rows[is_huge].astype(object) for rows in matrices))
+    return values
+
+
+def _squares(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
+def _is_huge(points: np.ndarray) -> np.ndarray:
+    limit = _GREATEST_SUM // points.shape[1]
+    return ((points > limit) | (points < -limit)).any(axis=1)
 
 
 def _on_grid(points: np.ndarray, scale: int) -> np.ndarray:
-    scaled = np.floor(points * scale)
-    if np.abs(scaled).max(initial=0) * points.shape[1] > _GREATEST_SUM:
-        raise ValueError("A component is too large for exact distances; choose a smaller scale.")
-    return scaled.astype(np.int64)
+    scaled = np.floor(points * scale).clip(min=float(_LONG.min))
+    is_beyond = scaled >= -float(_LONG.min)
+    return np.where(is_beyond, _LONG.max, np.where(is_beyond, 0, scaled).astype(np.int64))
 
 
 def _moved(vectors: DataFrame, centroids: np.ndarray, scale: int) -> np.ndarray:
@@ -154,22 +195,25 @@ def _moved(vectors: DataFrame, centroids: np.ndarray, scale: int) -> np.ndarray:
     shape = len(centroids), centroids.shape[1] + 1
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape, np.int64)
+        sums, huge_sums = np.zeros(shape, np.int64), np.zeros(shape, object)
         for batch in batches:
             points = _on_grid(as_matrix(batch["embedding"]), scale)
             nearest, _, _ = nearest_centroids(points, shared.value)
-            np.add.at(sums, nearest, np.pad(points, [(0, 0), (0, 1)], constant_values=1))
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "total": sums.flat[cells]})
+            counted, is_huge = np.pad(points, [(0, 0), (0, 1)], constant_values=1), _is_huge(points)
+            np.add.at(sums, nearest[~is_huge], counted[~is_huge])
+            np.add.at(huge_sums, nearest[is_huge], counted[is_huge].astype(object))
+        both = (huge_sums + sums).ravel()
+        cells = np.flatnonzero(both)
+        yield pa.record_batch({"cell": cells, "total": pa.array(both[cells], pa.decimal128(38))})
 
     merged = (
         vectors.select("embedding")
-        .mapInArrow(task_sums, "cell long, total long")
+        .mapInArrow(task_sums, "cell long, total decimal(38, 0)")
         .groupBy("cell")
         .agg(F.sum("total").alias("total"))
         .toArrow()
     )
-    totals = np.zeros(shape, np.int64)
-    totals.flat[merged["cell"].to_numpy()] = merged["total"].to_numpy()
+    totals = np.zeros(shape, object)
+    totals.flat[merged["cell"].to_numpy()] = [int(total) for total in merged["total"].to_pylist()]
     sums, counts = totals[:, :-1], totals[:, -1:]
-    return np.where(counts > 0, sums // np.maximum(counts, 1), centroids)
+    return np.where(counts > 0, sums // np.maximum(counts, 1), centroids).astype(np.int64)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.centroids import CLUSTERS, ROUNDS, cluster_vectors
+from ledgerloom.llm.centroids import CLUSTERS, ROUNDS, cluster_vectors, total_distance
 from ledgerloom.llm.corpus import MOST_LABELLED, fold, read_benchmark, read_documents, read_labels
 from ledgerloom.llm.curriculum import plan_mix, schedules_in_turn
 from ledgerloom.llm.decontamination import benchmark_overlap
@@ -233,7 +233,7 @@ def embedding_clusters(
     """Give every sound embedding its cluster, and tell how tight the clusters are."""
     vectors = spread(spark.read.parquet(table_path(data_dir, "embeddings")), ["vec_id"])
     members, clusters = cluster_vectors(vectors, k, rounds)
-    (inertia,) = members.agg(F.sum("distance")).first()
+    (inertia,) = members.agg(total_distance("distance")).first()
     listed = F.array_join(F.col("centroid").cast("array<string>"), ",")
     described = clusters.select(
         "cluster",

@@ -11,6 +11,8 @@ from ledgerloom.llm.centroids import cluster_vectors, nearest_centroids
 from tests.llm.corpora import stored
 from tests.support import assert_same_rows, pick, rows_of
 
+LONGEST = 2**63 - 1
+
 
 def closest(point, centroids):
     distances = [sum((a - b) ** 2 for a, b in zip(point, centroid)) for centroid in centroids]
@@ -19,7 +21,7 @@ def closest(point, centroids):
 
 def by_trying_every_centroid(rows, k=16, rounds=3, dimension=64):
     kept = [
-        (vec_id, [math.floor(64 * x) for x in vector])
+        (vec_id, [min(max(math.floor(64 * x), -LONGEST - 1), LONGEST) for x in vector])
         for vec_id, vector in rows
         if len(vector or []) == dimension and None not in vector and all(map(math.isfinite, vector))
     ]
@@ -50,6 +52,19 @@ def test_the_scan_finds_what_trying_every_centroid_does(seed, dimension, k, reac
     assert list(zip(nearest.tolist(), distances.tolist())) == expected
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.integers(0, 10**6), st.integers(1, 6), st.sampled_from([2**29, 2**32, 2**54, LONGEST - 2]))
+def test_the_scan_tells_near_ties_apart_among_huge_and_small_vectors(seed, dimension, reach):
+    draw = np.random.default_rng(seed)
+    points, centroids = (
+        draw.choice([-reach, 0, 0, reach], (n, dimension)) + draw.integers(-2, 3, (n, dimension))
+        for n in (40, 12)
+    )
+    nearest, distances, _ = nearest_centroids(points, centroids)
+    expected = [closest(point, centroids.tolist()) for point in points.tolist()]
+    assert list(zip(nearest.tolist(), distances.tolist())) == expected
+
+
 @pytest.mark.parametrize("pattern", [[1] * 8, [1, -1] * 4], ids=["means", "deviations"])
 def test_each_inequality_spares_distances(pattern):
     draw = np.random.default_rng(2)
@@ -81,9 +96,21 @@ def test_no_sound_vectors(spark, rows):
     assert [rows_of(table) for table in cluster_vectors(vectors(spark, rows))] == [[], []]
 
 
-def test_distances_never_wrap_around(spark):
-    with pytest.raises(ValueError, match="too large"):
-        cluster_vectors(vectors(spark, [(1, [3e38] * 64)]))
+@pytest.mark.concurrent
+@pytest.mark.parametrize("power, k, rounds", [(20, 4, 3), (25, 1, 1), (40, 4, 3), (127, 2, 1)])
+def test_distances_never_wrap_around(spark, power, k, rounds):
+    def as_long(number):
+        return number if number <= LONGEST else None
+
+    huge, grid = 2.0**power, (np.random.default_rng(4).integers(-60, 61, (40, 3)) / 128).tolist()
+    rows = list(enumerate([*grid, *[[huge, 0.5, 0.0]] * 3, [1.0, -huge, 0.0]]))
+    centroids, expected = by_trying_every_centroid(rows, k, rounds, 3)
+    members, clusters = cluster_vectors(vectors(spark, rows), k, rounds, 3)
+    stated = [row | {"distance": as_long(row["distance"])} for row in expected]
+    assert_same_rows(members.drop("compared"), stated)
+    for cluster, centroid in zip(rows_of(clusters.orderBy("cluster")), centroids, strict=True):
+        own = sum(row["distance"] for row in expected if row["cluster"] == cluster["cluster"])
+        assert pick(cluster, "centroid inertia") == {"centroid": centroid, "inertia": as_long(own)}
 
 
 def test_the_job_on_the_sample(spark, sample):
