@@ -20,6 +20,7 @@ from ledgerloom.operators.relational import collect_if_small, exploded, join_hot
 
 FEATURE_BUCKETS = 2**20
 MOST_BROADCAST_WEIGHTS = 4_000_000
+MOST_TABLE_SLICES = 16
 MOST_TRANSITIONS = 1_000_000
 
 # The label before a word counts like one of its features. Given more weight, it draws names out
@@ -57,7 +58,11 @@ def with_features(sequences: DataFrame) -> DataFrame:
 
 
 class Tagger:
-    """A model made ready for use. A small one is broadcast and needs no shuffle; a large is joined.
+    """A model made ready for use, which goes to the words so that they need no shuffle.
+
+    A few weights are broadcast as a list. More fill a table of all features by all labels, which
+    takes 4 MB a label however much text was learned, and is fetched in slices. Only a model with so
+    many labels that this needs more than ``MOST_TABLE_SLICES`` is joined.
 
     Each feature's label shares are smoothed towards the priors, so a rare one says little, and so
     are those after each label. A sequence gets the labels with the best total. Labels and their
@@ -85,8 +90,12 @@ class Tagger:
         weighed = of_features.join(F.broadcast(spark.createDataFrame(numbered)), "label")
         self._weights = weighed.select("feature", "number", weight.alias("weight"))
         self._shared = None
+        slices = -(-FEATURE_BUCKETS * len(labels) // MOST_BROADCAST_WEIGHTS)
         if self._size <= MOST_BROADCAST_WEIGHTS:
             self._shared = spark.sparkContext.broadcast(_by_feature(self._weights.toArrow()))
+        elif slices <= MOST_TABLE_SLICES:
+            table = _as_table(self._weights, len(labels), slices)
+            self._shared = spark.sparkContext.broadcast(table)
 
     def with_labels(self, sequences: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Add to rows with ``features`` one label per word: null for a null word or empty model."""
@@ -104,6 +113,8 @@ class Tagger:
 
         def evidence(features: pa.Array, labels: int) -> np.ndarray:
             words = features.to_numpy().reshape(-1, _FEATURES_PER_WORD)
+            if isinstance(shared.value, np.ndarray):
+                return sum(shared.value.take(feature, axis=0) for feature in words.T)
             blocks = np.array_split(words, 1 + len(words) * labels // _SCORES_PER_BLOCK)
             return np.vstack([_summed_weights(block, labels, *shared.value) for block in blocks])
 
@@ -171,6 +182,16 @@ def _by_feature(weights: pa.Table) -> tuple:
     return features.searchsorted(np.arange(FEATURE_BUCKETS + 1)).astype(np.int32), *entries
 
 
+def _as_table(weights: DataFrame, labels: int, slices: int) -> np.ndarray:
+    """Each feature's weight for each label; zero for a pair that never occurred."""
+    table = np.zeros((FEATURE_BUCKETS, labels), np.int32)
+    for number in range(slices):
+        some = weights.where(F.col("feature") % slices == number).toArrow()
+        features, numbers, values = (column.to_numpy() for column in some.columns)
+        np.add.at(table, (features, numbers), values)
+    return table
+
+
 def _summed_weights(
     words: np.ndarray, labels: int, starts: np.ndarray, *entries: np.ndarray
 ) -> np.ndarray:
