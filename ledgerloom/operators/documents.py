@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,7 +22,7 @@ from ledgerloom.operators.processors import FILE_CONTEXT, process_texts
 from ledgerloom.operators.relational import join_hot_keys
 from ledgerloom.operators.sales import UNREGISTERED
 from ledgerloom.operators.sentiment import with_sentiment
-from ledgerloom.session import checkpointed
+from ledgerloom.session import staged
 
 CHUNK_KEY = [*UPLOAD_KEY, "batch_id"]
 
@@ -61,10 +63,20 @@ class Indexing:
     dimension: int = INDEX_DIMENSION
     now: datetime = SNAPSHOT_TIME
 
-    def drafts(self, fetched: DataFrame) -> DataFrame:
-        """Draft documents from the fetched text files, with the distinct ``names`` in each."""
+    @contextmanager
+    def drafts(self, fetched: DataFrame) -> Iterator[DataFrame]:
+        """Draft documents from the fetched text files, with the distinct ``names`` in each.
+
+        They are computed once, and can be read until the block ends.
+        """
         chunks = process_texts(fetched, self.cleaning, self.lexicon if self.subwords else None)
-        annotated = self.annotator(checkpointed(chunks), CHUNK_KEY)
+        with ExitStack() as kept:
+            with staged(chunks) as cleaned:
+                drafts = kept.enter_context(staged(self._drafted(cleaned)))
+            yield drafts
+
+    def _drafted(self, chunks: DataFrame) -> DataFrame:
+        annotated = self.annotator(chunks, CHUNK_KEY)
         named = F.filter("annotation.entities", lambda entity: entity["label"].isin(NAME_LABELS))
         tagged = with_new_embedding(annotated, self.load_embedder, self.dimension).withColumns(
             {

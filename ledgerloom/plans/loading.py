@@ -110,14 +110,15 @@ def document_loader(
     """Text files become searchable ``text_documents``. ``profile`` gets the annotated chunks."""
 
     def load_documents(load: Load, fetched: DataFrame) -> DataFrame:
-        drafts = checkpointed(indexing.drafts(fetched))
-        sound = documents.search_documents(drafts, indexing.now, "piece_count", "names")
-        faulty = documents.rejected_chunks(drafts)
-        run_together(
-            load.output.spark,
-            lambda: load.store(text_documents=sound, rejected_chunks=faulty),
-            lambda: profile(load, drafts),
-        )
-        return processors.chunk_counts(drafts)
+        with indexing.drafts(fetched) as drafts:
+            sound = documents.search_documents(drafts, indexing.now, "piece_count", "names")
+            faulty = documents.rejected_chunks(drafts)
+            counts, *_ = run_together(
+                load.output.spark,
+                lambda: checkpointed(processors.chunk_counts(drafts)),
+                lambda: load.store(text_documents=sound, rejected_chunks=faulty),
+                lambda: profile(load, drafts),
+            )
+        return counts
 
     return load_documents

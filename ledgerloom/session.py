@@ -77,6 +77,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute bulky ``rows`` once, into compressed files that are removed when the block ends.
+
+    A checkpoint holds rows as they are in memory, where a list of words is many times its text.
+    """
+    spark = rows.sparkSession
+    with scratch_folder(spark) as folder:
+        rows.write.parquet(folder, compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
 def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The rows under the settings of ``spark``. A stateful stream's own forbid adaptive plans."""
     return spark.createDataFrame([], rows.schema).limit(0).union(rows)
