@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import computed_once, or_empty
+from ledgerloom.learning.tallies import count_uses
 from ledgerloom.learning.viterbi import Transitions
 from ledgerloom.operators.relational import collect_if_small, exploded, join_hot_keys
 
@@ -39,15 +40,13 @@ def fit_tagger(sequences: DataFrame) -> DataFrame:
 
     A row has the ``uses`` of a ``label`` either with a ``feature`` or where it ``follows`` another.
     """
-    word, place, feature = F.col("word"), F.col("place"), F.col("feature")
-    follows = F.when(feature.isNull(), F.get("labels", place - 1)).alias("follows")
-    return (
+    word, place = F.col("word"), F.col("place")
+    label, follows = F.get("labels", place), F.get("labels", place - 1)
+    return count_uses(
         exploded(_described(sequences), "words", "place", "word")
-        .where(word.isNotNull())
-        .withColumn("feature", F.explode(F.concat(_features(word, place), F.array(F.lit(None)))))
-        .groupBy(feature, follows, F.get("labels", place).alias("label"))
-        .agg(F.count("*").alias("uses"))
-        .where("label IS NOT NULL AND (feature IS NOT NULL OR follows IS NOT NULL)")
+        .where(word.isNotNull() & label.isNotNull())
+        .select(_features(word, place), follows, label)
+        .toDF("features", "follows", "label")
     )
 
 
