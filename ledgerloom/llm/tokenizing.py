@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.arrays import runs
+from ledgerloom.llm.plain_words import PlainWords
 from ledgerloom.llm.texts import as_string
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -64,6 +65,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._id_type = id_type
         self._end = np.array(end_id, id_type).tobytes()
+        self._plain_words = PlainWords(self._tokenizer, id_type)
         self._separator = self._ids(_SEPARATOR)
         word_by_word = np.concatenate(list(map(self._ids, _SPACING_PROBE.split())))
         self._ignores_spacing = np.array_equal(self._ids(_SPACING_PROBE), word_by_word)
@@ -86,13 +88,19 @@ class _Encoder:
             self._known = _KNOWN_WORDS.empty_table()
         met = self._known.filter(pc.is_in(self._known["word"], words))
         new = words.filter(pc.invert(pc.is_in(words, met["word"])))
-        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
-        new_ids = pa.chunked_array(map(self._ids_of_each, calls), pa.binary()).combine_chunks()
-        learned = pa.table([new, new_ids], schema=_KNOWN_WORDS)
+        learned = self._learn(new)
         self._known = pa.concat_tables([self._known, learned])
         asked = pa.concat_tables([met, learned])
         return asked["ids"].combine_chunks().take(pc.index_in(words, asked["word"]))
 
+    def _learn(self, words: pa.Array) -> pa.Table:
+        plain = pa.table([words, self._plain_words.ids(words)], schema=_KNOWN_WORDS)
+        rest = words.filter(plain["ids"].combine_chunks().is_null())
+        calls = (rest.slice(at, _WORDS_PER_CALL) for at in range(0, len(rest), _WORDS_PER_CALL))
+        ids = pa.chunked_array(map(self._ids_of_each, calls), pa.binary())
+        both = [plain.drop_null(), pa.table([rest, ids], schema=_KNOWN_WORDS)]
+        return pa.concat_tables(both).combine_chunks()
+
     def _ids_of_each(self, some: pa.Array) -> list[bytes]:
         """One call for many words costs half as much, but fails if one holds the separator."""
         words = some.to_pylist()

@@ -4,12 +4,13 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from ledgerloom.llm import stream_vbyte, tokenizing
 from ledgerloom.llm.queries import token_files
@@ -106,3 +107,43 @@ def test_copies_of_one_row_are_written_by_all_tasks(spark, output_dir):
     assert_same_rows(read_token_shards(spark, output_dir), expected)
     sizes = [file.stat().st_size for file in Path(output_dir, "shards").glob("part-*")]
     assert max(sizes) < 0.3 * sum(sizes)
+
+
+def encoder_of(tokenizer):
+    return tokenizing._Encoder(tokenizer.to_str(), np.dtype("<u4"), 1)
+
+
+def assert_encodes_like(tokenizer, encoder, texts):
+    found = encoder.encode(pa.array(texts)).to_pylist()
+    for text, ids in zip(texts, found, strict=True):
+        expected = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        assert np.frombuffer(ids, "<u4").tolist() == expected, text
+
+
+def test_plain_words_need_only_the_model_of_the_tokenizer(monkeypatch):
+    tokenizer = Tokenizer.from_file(vocabulary_file())
+    encoder = encoder_of(tokenizer)
+    monkeypatch.setattr(encoder, "_ids", pytest.fail)
+    for texts in (["Tea, TEA!! tea... Größe señor? Чай ΟΔΟΣ --", " ", ""], ["tea"], ["tea"]):
+        assert_encodes_like(tokenizer, encoder, texts)
+
+
+def test_every_character_is_encoded_alike_in_any_place_of_a_word():
+    tokenizer = Tokenizer.from_file(vocabulary_file())
+    texts = [f"{c} A{c} {c}b a{c}{c}. a.{c} a{c}s .{c}s" for c in map(chr, range(0x600))]
+    texts += ["a<|endoftext|>. <|ENDOFTEXT|> a</w> </w> IT'S " + "long" * 500]
+    assert_encodes_like(tokenizer, encoder_of(tokenizer), texts)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: tokenizer.add_tokens(["eap"]),
+        lambda tokenizer: tokenizer.add_special_tokens(["Tea"]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFD()),
+    ],
+)
+def test_a_tokenizer_with_other_rules_keeps_them(change):
+    tokenizer = Tokenizer.from_file(vocabulary_file())
+    change(tokenizer)
+    assert_encodes_like(tokenizer, encoder_of(tokenizer), ["Teapot, TEAPOT café."])
