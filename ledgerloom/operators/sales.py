@@ -11,7 +11,7 @@ from ledgerloom.conventions import PARTIALLY_PROCESSED, PROCESSED, ROW_KEY, SKIP
 from ledgerloom.functions.cells import number_or_zero, parse_date
 from ledgerloom.functions.characters import is_blank, trim_to_null
 from ledgerloom.functions.columns import all_present, computed_once, names_where
-from ledgerloom.operators.relational import join_hot_keys, latest_per_key
+from ledgerloom.operators.relational import latest_per_key
 
 # The cells of a sales row, and their headers in a sales file.
 SALES_HEADERS = {
@@ -50,6 +50,28 @@ UNREGISTERED = "unregistered_upload"
 
 ROW_COUNTS = ["rows_read", "rows_skipped", "rows_failed", "rows_stored"]
 
+ROWS_PER_TASK = 250_000
+
+# An upload's rows travel in blocks of 4,096 row numbers, so a long one is shared by many tasks.
+BLOCK = "row_block"
+_BLOCK_BITS = 12
+_BLOCK_KEY = [*UPLOAD_KEY, BLOCK]
+
+
+def without_repeats(rows: DataFrame, row_count: int, keys: Sequence[str] = ROW_KEY) -> DataFrame:
+    """Each of about ``row_count`` rows once, dealt out by ``keys``. More rows make more tasks.
+
+    A plain ``distinct`` first holds all rows of a scan's split in memory, and they are many times
+    the size of their file. Here they are compared only after the shuffle.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-row_count // ROWS_PER_TASK))
+    return rows.repartition(tasks, *keys).distinct()
+
+
+def distinct_in_blocks(rows: DataFrame, row_count: int) -> DataFrame:
+    """The rows without repeats, each with its ``BLOCK``, and each block in one task."""
+    return without_repeats(_with_block(rows), row_count, _BLOCK_KEY)
+
 
 def with_trimmed_cells(rows: DataFrame) -> DataFrame:
     """Trim the required cells, making blank ones null."""
@@ -83,10 +105,19 @@ def check_sales_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_registry_context(checked: DataFrame, registry: DataFrame) -> DataFrame:
-    """Stamp rows with their upload's region, tier and status, and reject those without one."""
+def block_contexts(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """For each block of ``rows`` whose upload is registered, its region, tier and status."""
     context = registry.select(*UPLOAD_KEY, "business_region", "subscription_type", "status")
-    return join_hot_keys(checked, context, UPLOAD_KEY, "left").withColumn(
+    return _with_block(rows).select(*_BLOCK_KEY).distinct().join(context, UPLOAD_KEY)
+
+
+def with_registry_context(checked: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Stamp rows with their ``block_contexts``, and reject those without one.
+
+    Where ``distinct_in_blocks`` made more tasks than a shuffle has, the rows stay in them.
+    """
+    stamped = checked.join(contexts, _BLOCK_KEY, "left").drop(BLOCK)
+    return stamped.withColumn(
         "reason", F.coalesce("reason", F.when(F.col("status").isNull(), UNREGISTERED))
     )
 
@@ -166,3 +197,7 @@ def load_status() -> Column:
         .when(F.col("rows_stored") > 0, PROCESSED)
         .otherwise(SKIPPED)
     )
+
+
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BLOCK, F.coalesce(F.shiftright("row_no", _BLOCK_BITS), F.lit(0)))

@@ -17,6 +17,7 @@ from ledgerloom.operators.sales import (
     load_status,
     row_fates,
     with_trimmed_cells,
+    without_repeats,
 )
 
 MISMATCH_TOLERANCE = 0.005
@@ -69,7 +70,9 @@ def control_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def sales_profile(checked: DataFrame, register_bits: int = 14, accuracy: int = 1000) -> DataFrame:
+def sales_profile(
+    checked: DataFrame, rows_read: int, register_bits: int = 14, accuracy: int = 1000
+) -> DataFrame:
     """Sketches of each business's complete rows: distinct customers and products, and amounts.
 
     With 14 register bits a distinct count is off by about 0.8%. A quantile is within
@@ -82,7 +85,7 @@ def sales_profile(checked: DataFrame, register_bits: int = 14, accuracy: int = 1
         return F.hll_sketch_estimate(F.hll_sketch_agg(name, register_bits))
 
     return (
-        rows.distinct()
+        without_repeats(rows, rows_read)
         .groupBy("business_id")
         .agg(
             F.count("*").alias("row_count"),

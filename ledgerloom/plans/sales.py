@@ -19,7 +19,8 @@ from ledgerloom.sources.outputs import OutputFolder, OutputTable
 def clean_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the complete rows' cells, read their numbers, and read dates in four layouts."""
     complete = sales.complete_rows(_checked_rows(spark, data_dir))
-    return complete.select(*ROW_KEY, *sales.SALE_COLUMNS).distinct()
+    cleaned = complete.select(*ROW_KEY, *sales.SALE_COLUMNS)
+    return sales.without_repeats(cleaned, _row_count(spark, data_dir))
 
 
 def rejected_sales_rows(
@@ -29,7 +30,8 @@ def rejected_sales_rows(
 
     Writes them, with all their cells as typed, to ``unstorable_sales_rows``.
     """
-    rejected = sales.rejected_rows(_checked_rows(spark, data_dir), "file_name").distinct()
+    rejected = sales.rejected_rows(_checked_rows(spark, data_dir), "file_name")
+    rejected = sales.without_repeats(rejected, _row_count(spark, data_dir))
     return (
         OutputFolder(spark, output_dir)
         .publish("unstorable_sales_rows", rejected)
@@ -53,9 +55,10 @@ def load_sales_records(
         for name in ("bulk_sales_records", "bulk_sales_rejects")
     )
     counts = service_tables.per_upload(output, "bulk_sales_counts")
-    rows = sales.check_sales_rows(read_spread(spark, data_dir, "raw_sales_rows").distinct())
-    registry = read_table(spark, data_dir, "file_registry")
-    with cached(sales.with_registry_context(rows, registry)) as checked:
+    raw = read_table(spark, data_dir, "raw_sales_rows")
+    rows = sales.check_sales_rows(sales.distinct_in_blocks(raw, raw.count()))
+    contexts = sales.block_contexts(raw, read_table(spark, data_dir, "file_registry"))
+    with cached(sales.with_registry_context(rows, contexts)) as checked:
         fates, turned = checked.select(*ROW_KEY, "reason"), None
         if records.exists() and rejects.exists():
             fates, turned = _with_earlier_fates(fates, records, rejects)
@@ -106,7 +109,8 @@ def merge_sales_lines(output: OutputFolder, rows: DataFrame) -> None:
         touched = join_hot_keys(claims, as_lookup(sales.touched_files(claims)), FILE_KEY)
         resent = checkpointed(touched.where("is_resent").select(*LINE_COLUMNS))
         ledger.upsert(resent.select(*LINE_KEY, "upload_timestamp").distinct())
-        sent_once = touched.where("NOT is_resent").select(*LINE_COLUMNS).distinct()
+        sent_once = touched.where("NOT is_resent").select(*LINE_COLUMNS)
+        sent_once = sales.without_repeats(sent_once, claims.count())
         lines = sales.winning_lines(resent).unionByName(sent_once.withColumn("writes", F.lit(1)))
         table.upsert(lines)
 
@@ -129,7 +133,7 @@ def sales_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch each business's distinct customers and products, and its typical and top amounts."""
-    return sales_reports.sales_profile(_checked_rows(spark, data_dir))
+    return sales_reports.sales_profile(_checked_rows(spark, data_dir), _row_count(spark, data_dir))
 
 
 def _with_earlier_fates(
@@ -154,3 +158,7 @@ def _with_earlier_fates(
 
 def _checked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.check_sales_rows(read_spread(spark, data_dir, "raw_sales_rows"))
+
+
+def _row_count(spark: SparkSession, data_dir: str) -> int:
+    return read_table(spark, data_dir, "raw_sales_rows").count()
