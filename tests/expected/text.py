@@ -1,5 +1,6 @@
 import html
 import re
+import sys
 import unicodedata
 from collections import Counter
 from fractions import Fraction
@@ -47,9 +48,19 @@ SECRETS = [
 PLACEHOLDER = f"<(?:{'|'.join(MASKS)})>"
 
 
+def unescaped(text):
+    """A character reference may have more digits than Python reads by default."""
+    limit = sys.get_int_max_str_digits()
+    sys.set_int_max_str_digits(0)
+    try:
+        return html.unescape(text)
+    finally:
+        sys.set_int_max_str_digits(limit)
+
+
 def without_html(text):
     markup = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>])[^>]*>.*?</\1\s*>|<(?a:[a-z/!?])[^>]*>"
-    return unicodedata.normalize("NFKC", re.sub(markup, "", html.unescape(text)))
+    return unicodedata.normalize("NFKC", re.sub(markup, "", unescaped(text)))
 
 
 def without_markup(text):
